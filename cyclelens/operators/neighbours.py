@@ -101,6 +101,8 @@ def _meet(
     loads = checkpoint(loads.join(residents.select("cell").distinct(), "cell"))
     dealt = lookup(visitors, loads, ["cell"]).withColumn("batch", F.pmod(F.xxhash64("id"), "batches"))
     copied = lookup(residents, loads, ["cell"]).withColumn("batch", F.expr("explode(sequence(0, batches - 1))"))
+    # Both sides may stem from one table, and a cogroup needs columns that it can tell apart.
+    copied = copied.toDF(*copied.columns)
     return dealt.groupBy("cell", "batch").cogroup(copied.groupBy("cell", "batch")).applyInArrow(work, schema)
 
 

@@ -7,15 +7,18 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cyclelens.functions.sql_text import quoted
+from cyclelens.functions.times import parse_time
 from cyclelens.session import run_together
 from cyclelens.sources.schemas import SCHEMAS
 from cyclelens.sources.storage import scratch_folder
 
-# RFC 4180 quoting, with padding, line breaks and microseconds kept.
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# RFC 4180 quoting, with padding and line breaks kept.
 _CSV_READING = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 _CSV_WRITING = {
     "header": True,
@@ -23,7 +26,6 @@ _CSV_WRITING = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
@@ -43,23 +45,35 @@ def nulls_for_non_finite(df: DataFrame) -> DataFrame:
     return df.selectExpr(*(cleaned(quoted(name), dtype) for name, dtype in df.dtypes))
 
 
+def _read_untyped_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Infer the types, but read times as UTC; Spark would take them in the session's zone."""
+    inferred = spark.read.csv(path, inferSchema=True, **_CSV_READING).dtypes
+    times = {name: F.col(quoted(name)) for name, dtype in inferred if dtype == "timestamp"}
+    schema = ", ".join(f"{quoted(name)} {'string' if name in times else dtype}" for name, dtype in inferred)
+    parsed = {name: F.coalesce(parse_time(text), text.try_cast("timestamp_ntz")) for name, text in times.items()}
+    return spark.read.csv(path, schema, **_CSV_READING).withColumns(parsed)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a file or folder: CSV or JSON Lines if its name ends that way, otherwise Parquet.
 
     Types are inferred unless a schema is given. Empty CSV fields and non-finite numbers become null.
     """
-    table_format = _format_of(path)
-    options = {**_CSV_READING, "inferSchema": schema is None} if table_format == "csv" else {}
-    return nulls_for_non_finite(spark.read.load(path, table_format, schema, **options))
+    if _format_of(path) != "csv":
+        rows = spark.read.load(path, _format_of(path), schema)
+    elif schema is None:
+        rows = _read_untyped_csv(spark, path)
+    else:
+        rows = spark.read.csv(path, schema, **_CSV_READING)
+    return nulls_for_non_finite(rows)
 
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write the rows as a folder in the format that its name tells, in place of an earlier result."""
-    table_format = _format_of(path)
-    if table_format == "csv":
-        nulls_for_non_finite(df).write.save(path, table_format, "overwrite", **_CSV_WRITING)
+    if _format_of(path) == "csv":
+        nulls_for_non_finite(df).write.save(path, "csv", "overwrite", timestampNTZFormat=_MICROSECONDS, **_CSV_WRITING)
     else:
-        df.write.save(path, table_format, "overwrite")
+        df.write.save(path, _format_of(path), "overwrite", timestampNTZFormat=_MICROSECONDS)
 
 
 def store(df: DataFrame, path: str | None = None) -> DataFrame:

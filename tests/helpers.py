@@ -50,7 +50,7 @@ def assert_matches_sql(result, sql, data_dir):
 def report(output, section):
     """The rows of one section of a job's report, as dicts."""
     parts = sorted((Path(output) / "report" / f"{section}.json").glob("part-*"))
-    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
 def by_cycle(df):
