@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 EPSILON = 1e-6
 
 
-def finite(value: Column) -> Column:
-    """The value, or null if it is NaN or infinite."""
-    return F.when(F.abs(value) < math.inf, value)
-
-
 def constant(value: float | None) -> Column:
     """A double literal that keeps its type when the value is missing."""
     return F.lit(value).cast("double")

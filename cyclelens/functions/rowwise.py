@@ -77,14 +77,10 @@ def array_mean(values: str) -> Column:
 
 
 def array_variance(values: str, ddof: int = 1) -> Column:
-    """The variance of an array column without nulls, by Welford's update; null up to ``ddof`` values."""
+    """The variance of an array column without nulls; null up to ``ddof`` values, and exactly 0 for equal ones."""
+    array, size = quoted(values), f"array_size({quoted(values)})"
+    squares = f"aggregate({array}, 0D, (_squares, _x) -> _squares + pow(_x - _total / {size}, 2))"
     return F.expr(
-        f"""aggregate(
-            {quoted(values)},
-            named_struct('n', 0D, 'mean', 0D, 'squares', 0D),
-            (s, x) -> named_struct(
-                'n', s.n + 1,
-                'mean', s.mean + (x - s.mean) / (s.n + 1),
-                'squares', s.squares + (x - s.mean) * s.n / (s.n + 1) * (x - s.mean)),
-            s -> if(s.n > {ddof}, s.squares / (s.n - {ddof}), null))"""
+        f"""case when {size} <= {ddof} then null when array_min({array}) = array_max({array}) then 0D
+            else aggregate({array}, 0D, (_total, _x) -> _total + _x, _total -> {squares}) / ({size} - {ddof}) end"""
     )

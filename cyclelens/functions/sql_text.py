@@ -23,6 +23,11 @@ def double_literal(value: float) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
+def finite_sql(value: str) -> str:
+    """The value, or null if it is NaN or infinite."""
+    return f"if(abs({value}) < double('inf'), {value}, null)"
+
+
 def double_array(values: Iterable[float]) -> Column:
     """A constant array of doubles."""
     return F.expr(f"cast(array({', '.join(map(double_literal, values))}) as array<double>)")

@@ -10,10 +10,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cyclelens.functions.numeric import finite
+from cyclelens.functions.sql_text import finite_sql, quoted
 
-# A decimal with optional sign, exponent and padding. A bare cast would also take "1d" and "0x1p3".
-_DECIMAL = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 _MISSING = r"\A\s*+(?i:nan)?+\s*+\z"
 _ASCII_SPACE = " \t\n\v\f\r"
 # The characters with the Unicode White_Space property.
@@ -22,14 +20,23 @@ _UNICODE_SPACE = (
 )
 
 
-def parse_number(text: Column) -> Column:
-    """The text as a double if, trimmed, it is a finite decimal; otherwise null."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+def _number_sql(text: str) -> str:
+    """A cast takes decimals, and also hexadecimal (0x1p3) and suffixed (1d, 1f) numbers, which their letters betray.
 
+    Words sort after ":" and are turned away first, as a failing cast is slow. A pattern would cost four times as much.
+    """
+    foreign = " or ".join(f"contains({text}, '{letter}')" for letter in "xXdDfF")
+    return f"if({text} > '' and {text} < ':' and not ({foreign}), {finite_sql(f'try_cast({text} as double)')}, null)"
 
-def parse_numbers(texts: Column) -> Column:
-    """The numbers among an array of texts."""
-    return F.array_compact(F.transform(texts, parse_number))
+
+def parse_number(text: str) -> Column:
+    """A text column as a double where, trimmed, it is a finite decimal with optional sign and exponent."""
+    return F.expr(_number_sql(quoted(text)))
+
+
+def parse_numbers(texts: str) -> Column:
+    """``parse_number`` for each element of an array column."""
+    return F.expr(f"transform({quoted(texts)}, _text -> {_number_sql('_text')})")
 
 
 def is_missing(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,14 +17,14 @@ from cyclelens.operators.readings import (
     KEY_SENSOR_WORDS,
     discover_sensors,
     once_per_reading,
-    sensor_number,
     timed_readings,
     with_equipment_stats,
     with_parsed_values,
+    with_sensors,
 )
 from cyclelens.operators.series import Series
 from cyclelens.operators.sheets import station_parameters
-from cyclelens.operators.skew import lookup
+from cyclelens.operators.skew import among_heavy_keys, lookup
 from cyclelens.sources.schemas import EQUIPMENT_STATISTICS, USUAL_SENSORS
 from cyclelens.sources.storage import checkpoint
 from cyclelens.sources.tables import store
@@ -55,21 +55,38 @@ def list_cycles(readings: DataFrame) -> DataFrame:
     return assign_cycles(timed_readings(readings)).select(*CYCLE_KEY).distinct()
 
 
+def _per_cycle(placed: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``summarize``, which groups by cycle, to the readings without their repeats.
+
+    Repeats share their cycle, so one shuffle by cycle serves both steps. Only the readings of a heavy
+    cycle, as a stuck clock makes one, are spread by id and then aggregated in parts.
+    """
+    is_heavy = among_heavy_keys(placed, CYCLE_KEY)
+    light = placed if is_heavy is None else placed.where(~is_heavy)
+    summary = summarize(light.repartition(*CYCLE_KEY).dropDuplicates([*CYCLE_KEY, "reading_id"]))
+    return summary if is_heavy is None else summary.unionByName(summarize(once_per_reading(placed.where(is_heavy))))
+
+
 def _key_sensor_stats(placed: DataFrame) -> DataFrame:
     """Statistics per cycle and key sensor. Readings without key sensors are kept under a null sensor."""
-    key_values = F.map_filter("sensor_values", lambda name, _: contains_any(name, KEY_SENSOR_WORDS))
     identity = ("reading_id", *CYCLE_KEY, "reading_at")
-    distinct = once_per_reading(placed.select(*identity, key_values.alias("key_values")))
-    values = with_parsed_values(distinct.select(*identity, F.explode_outer("key_values").alias("sensor", "text")))
-    return values.groupBy(*CYCLE_KEY, "sensor").agg(
-        F.min("reading_id").alias("first_reading_id"),
-        F.min_by("reading_at", "reading_id").alias("first_reading_at"),
-        F.bool_or("is_text").alias("has_text"),
-        F.count("number").alias("value_count"),
-        F.avg("number").alias("value_mean"),
-        F.stddev_samp("number").alias("value_std"),
-        F.max("number").alias("value_max"),
-    )
+
+    def summarize(distinct: DataFrame) -> DataFrame:
+        values = with_parsed_values(distinct.select(*identity, F.explode_outer("key_values").alias("sensor", "text")))
+        stats = values.groupBy(*CYCLE_KEY, "sensor").agg(
+            F.min("reading_id").alias("first_id"),
+            F.min_by("reading_at", "reading_id").alias("first_at"),
+            F.bool_or("is_text").alias("has_text"),
+            F.count("number").alias("value_count"),
+            F.avg("number").alias("value_mean"),
+            F.stddev_samp("number").alias("value_std"),
+            F.max("number").alias("value_max"),
+        )
+        started_at = F.min_by("first_at", "first_id").over(Window.partitionBy(*CYCLE_KEY))
+        return stats.withColumn("started_at", started_at).drop("first_id", "first_at")
+
+    key_values = F.map_filter("sensor_values", lambda name, _: contains_any(name, KEY_SENSOR_WORDS))
+    return _per_cycle(placed.select(*identity, key_values.alias("key_values")), summarize)
 
 
 def rollup_key_sensors(readings: DataFrame) -> DataFrame:
@@ -77,11 +94,9 @@ def rollup_key_sensors(readings: DataFrame) -> DataFrame:
 
     A sensor that sends text anywhere in a station's readings is not trusted for that station.
     """
-    stats = checkpoint(_key_sensor_stats(assign_cycles(timed_readings(readings))))
+    stats = store(_key_sensor_stats(assign_cycles(timed_readings(readings))))
     untrusted = stats.where("has_text").select("station_id", "sensor").distinct()
-    started_at = F.min_by("first_reading_at", "first_reading_id").over(Window.partitionBy(*CYCLE_KEY))
-    dated = stats.withColumn("started_at", started_at).where("value_count > 0")
-    return lookup(dated, untrusted, ["station_id", "sensor"], "left_anti").select(
+    return lookup(stats.where("value_count > 0"), untrusted, ["station_id", "sensor"], "left_anti").select(
         *CYCLE_KEY, "sensor", "started_at", "value_count", "value_mean", "value_std", "value_max"
     )
 
@@ -146,23 +161,26 @@ def rollup_sensors(readings: DataFrame) -> dict[str, str]:
     if len(found) > _MAX_ROLLUP_SENSORS:
         raise ValueError(f"over {_MAX_ROLLUP_SENSORS} key sensors are too many columns; name the ones to keep")
     extras = [sensor for sensor in found if sensor not in USUAL_SENSORS]
-    stems = column_names(extras, taken=[*USUAL_SENSORS.values(), *EQUIPMENT_STATISTICS])
+    taken = [*USUAL_SENSORS.values(), *EQUIPMENT_STATISTICS, *readings.columns]
+    stems = column_names(extras, taken)
     return {sensor: stem for sensor, stem in USUAL_SENSORS.items() if sensor in found} | dict(zip(extras, stems))
 
 
 def rollup_cycles(readings: DataFrame, sensors: Mapping[str, str], seconds: int = CYCLE_SECONDS) -> DataFrame:
     """A row per cycle with the mean, deviation and maximum of each sensor and equipment statistic."""
-    placed = with_equipment_stats(assign_cycles(timed_readings(readings), seconds=seconds))
-    numbers = (sensor_number(sensor).alias(stem) for sensor, stem in sensors.items())
-    distinct = once_per_reading(placed.select("reading_id", *CYCLE_KEY, "reading_at", *numbers, *EQUIPMENT_STATISTICS))
-    statistics = (
-        F.expr(f"{function}({quoted(stem)}) as {quoted(f'{stem}_{statistic}')}")
-        for stem in (*sensors.values(), *EQUIPMENT_STATISTICS)
-        for statistic, function in _ROLLUP_FUNCTIONS.items()
-    )
-    return distinct.groupBy(*CYCLE_KEY).agg(
-        F.min_by("reading_at", "reading_id").alias("started_at"), F.count("*").alias("readings"), *statistics
-    )
+    stems = [*sensors.values(), *EQUIPMENT_STATISTICS]
+    statistics = [
+        F.min_by("reading_at", "reading_id").alias("started_at"),
+        F.count("*").alias("readings"),
+        *(
+            F.expr(f"{function}({quoted(stem)}) as {quoted(f'{stem}_{statistic}')}")
+            for stem in stems
+            for statistic, function in _ROLLUP_FUNCTIONS.items()
+        ),
+    ]
+    placed = with_sensors(with_equipment_stats(assign_cycles(timed_readings(readings), seconds=seconds)), sensors)
+    values = placed.select("reading_id", *CYCLE_KEY, "reading_at", *stems)
+    return _per_cycle(values, lambda distinct: distinct.groupBy(*CYCLE_KEY).agg(*statistics))
 
 
 def build_cycles(

@@ -19,7 +19,7 @@ from cyclelens.functions.sql_text import quoted
 from cyclelens.functions.times import work_shift
 from cyclelens.operators.columns import present, select_columns, sensor_columns
 from cyclelens.operators.indicators import DRIVE_TEMPERATURE, VIBRATION_LIMIT, WEAR_LIMIT, with_indicators
-from cyclelens.operators.series import Series
+from cyclelens.operators.series import Lookback, Series
 from cyclelens.operators.statistics import exact_quantiles, table_stats
 
 _LEVELS = ("low", "medium", "high")
@@ -321,8 +321,8 @@ def history_features(
         return columns
 
     running = {"cumulative_tool_wear": F.col("tool_wear")} if wear else {}
-    lookback = max(1, length - 1) if rolled else 1
-    scanned = station_history(df).scan(df, running, framed=framed, lookback=lookback)
+    lookback = Lookback(framed, max(1, length - 1) if rolled else 1, [*rolled, *present(df, ["tool_wear"])])
+    scanned = station_history(df).scan(df, running, lookback=lookback)
     return scanned.withColumns({name: _where_worn(name) for name in running})
 
 

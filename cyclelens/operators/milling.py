@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cyclelens.functions.numeric import Bins, constant, ratio
 from cyclelens.functions.rowwise import array_variance, row_max, with_row_variances
-from cyclelens.functions.text import column_names, contains_any, parse_number
+from cyclelens.functions.text import column_names, contains_any, parse_numbers
 from cyclelens.operators.columns import select_columns
 from cyclelens.operators.series import Series
 from cyclelens.operators.skew import lookup
@@ -98,9 +98,8 @@ def describe_run_files(lines: DataFrame) -> DataFrame:
 def parse_run_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The samples of readable files: ``signals`` under their own ``header``, with magnitude and peak."""
     headers = files.where("readable").select("filename", "header")
-    samples = lookup(lines.where("line_no >= 0"), headers, ["filename"]).select(
-        "filename", "line_no", "header", F.transform(F.split("line", ","), parse_number).alias("signals")
-    )
+    fields = lookup(lines.where("line_no >= 0"), headers, ["filename"]).withColumn("fields", F.split("line", ","))
+    samples = fields.select("filename", "line_no", "header", parse_numbers("fields").alias("signals"))
     channels = F.zip_with("header", "signals", lambda name, value: F.when(contains_any(name, CHANNEL_WORDS), value))
     return (
         samples.withColumn("_channels", F.array_compact(channels))

@@ -81,11 +81,11 @@ def family_catalog(df: DataFrame) -> DataFrame:
 
 def coerce_numeric(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Turn text columns into doubles where every value is a number or missing; leave the others alone."""
-    texts = {name: F.col(quoted(name)) for name, dtype in df.dtypes if dtype == "string" and name not in exclude}
+    texts = [name for name, dtype in df.dtypes if dtype == "string" and name not in exclude]
     if not texts:
         return df
-    strays = df.agg(*(F.count_if(~is_missing(text) & parse_number(text).isNull()) for text in texts.values())).first()
-    return df.withColumns({name: parse_number(texts[name]) for name, count in zip(texts, strays) if not count})
+    strays = (F.count_if(~is_missing(F.col(quoted(name))) & parse_number(name).isNull()) for name in texts)
+    return df.withColumns({name: parse_number(name) for name, count in zip(texts, df.agg(*strays).first()) if not count})
 
 
 def screen_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,6 +6,8 @@ A readings table has ``reading_id``, ``station_id``, ``reading_time`` (the stati
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,27 +59,22 @@ def has_images() -> Column:
     return F.array_size("images") > 0
 
 
-def sensor_text(sensor: str) -> Column:
-    """What one sensor sent; null if the reading lacks it."""
-    return F.try_element_at("sensor_values", F.lit(sensor))
-
+def with_sensors(readings: DataFrame, columns: Mapping[str, str], texts: Collection[str] = ()) -> DataFrame:
+    """Add a column for each sensor, named as ``columns`` says: its number, or for the sensors in ``texts`` its text."""
+    sent = {name: F.try_element_at("sensor_values", F.lit(sensor)) for sensor, name in columns.items()}
+    numbers = {name: parse_number(name) for sensor, name in columns.items() if sensor not in texts}
+    return readings.withColumns(sent).withColumns(numbers)
 
-def sensor_number(sensor: str) -> Column:
-    """One sensor's value if it is a number."""
-    return parse_number(sensor_text(sensor))
 
-
-def sensor_numbers(words: tuple[str, ...]) -> Column:
-    """The numbers sent by all sensors whose names contain all the words."""
-    return parse_numbers(F.map_values(F.map_filter("sensor_values", lambda name, _: contains_all(name, words))))
+def _sent_by(words: tuple[str, ...]) -> Column:
+    return F.map_values(F.map_filter("sensor_values", lambda name, _: contains_all(name, words)))
 
 
 def with_equipment_stats(readings: DataFrame) -> DataFrame:
     """Add drive temperature and gripper load statistics over whichever sensors each reading carries."""
-    grouped = readings.withColumns(
-        {"_drives": sensor_numbers(DRIVE_TEMPERATURE_WORDS), "_loads": sensor_numbers(GRIPPER_LOAD_WORDS)}
-    )
-    return grouped.withColumns(
+    groups = {"_drives": _sent_by(DRIVE_TEMPERATURE_WORDS), "_loads": _sent_by(GRIPPER_LOAD_WORDS)}
+    numbers = readings.withColumns(groups).withColumns({name: F.array_compact(parse_numbers(name)) for name in groups})
+    return numbers.withColumns(
         {
             "avg_vfd_temperature": array_mean("_drives"),
             "vfd_temperature_variance": array_variance("_drives", ddof=0),
@@ -85,12 +82,12 @@ def with_equipment_stats(readings: DataFrame) -> DataFrame:
             "total_gripper_load": array_sum("_loads"),
             "gripper_load_imbalance": F.sqrt(array_variance("_loads", ddof=0)),
         }
-    ).drop("_drives", "_loads")
+    ).drop(*groups)
 
 
 def with_parsed_values(values: DataFrame) -> DataFrame:
     """To rows with a sensor's ``text``, add its ``number``, and ``is_text`` if it is neither that nor missing."""
-    numbered = values.withColumn("number", parse_number(F.col("text")))
+    numbered = values.withColumn("number", parse_number("text"))
     return numbered.withColumn("is_text", F.col("number").isNull() & ~is_missing(F.col("text")))
 
 
@@ -164,17 +161,15 @@ def flatten_sensors(readings: DataFrame, max_extra_columns: int = 500) -> DataFr
     """
     unusual = ~F.col("sensor").isin(*USUAL_SENSORS)
     found = discover_sensors(readings, unusual).limit(max_extra_columns + 1).collect()
-    values = {sensor: sensor_number(sensor) for sensor in USUAL_SENSORS}
-    for extra in found[:max_extra_columns]:
-        values[extra.sensor] = sensor_text(extra.sensor) if extra.sends_text else sensor_number(extra.sensor)
+    extras = found[:max_extra_columns]
+    sensors = [*USUAL_SENSORS, *(extra.sensor for extra in extras)]
 
     leading, trailing = ["reading_id", "station_id", "reading_at"], ["images", has_images().alias("has_images")]
     if len(found) > max_extra_columns:
-        rest = F.map_filter("sensor_values", lambda name, _: ~name.isin(*values))
-        trailing.append(rest.alias("other_sensors"))
-    names = column_names(values, taken=[*leading, "images", "has_images", "other_sensors"])
-    sensors = (value.alias(name) for name, value in zip(names, values.values()))
-    return once_per_reading(with_reading_time(readings).select(*leading, *sensors, *trailing))
+        trailing.append(F.map_filter("sensor_values", lambda name, _: ~name.isin(*sensors)).alias("other_sensors"))
+    names = column_names(sensors, taken=[*readings.columns, *leading, "has_images", "other_sensors"])
+    wide = with_sensors(readings, dict(zip(sensors, names)), [extra.sensor for extra in extras if extra.sends_text])
+    return once_per_reading(with_reading_time(wide).select(*leading, *names, *trailing))
 
 
 def leading_readings(readings: DataFrame, count: int | None) -> DataFrame:

@@ -56,10 +56,10 @@ def check_labels(
     """Count, per group of ``keys``, violations of: label present, numeric, 0 or 1, and enough anomalies."""
     require_columns(df, label)
     text = F.coalesce(trim_unicode(F.col(label).cast("string")), F.lit(""))
-    parsed = df.select(*keys, (text == "").alias("is_blank"), parse_number(text).alias("number"))
+    parsed = df.select(*keys, text.alias("text")).withColumn("number", parse_number("text"))
     violations = {
-        "not_null": F.count_if("is_blank"),
-        "numeric": F.expr("count_if(not is_blank and number is null)"),
+        "not_null": F.expr("count_if(text = '')"),
+        "numeric": F.expr("count_if(text != '' and number is null)"),
         "binary": F.expr("count_if(number != 0 and number != 1)"),
         "min_positives": F.expr(f"greatest({min_positives} - count_if(number = 1), 0)"),
     }

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cyclelens.functions.sql_text import double_array, double_literal, quoted
-from cyclelens.operators.skew import among_heaviest_keys, lookup, top_per_group
+from cyclelens.operators.skew import among_heavy_keys, lookup, top_per_group
 from cyclelens.session import task_count
 from cyclelens.sources.storage import checkpoint
 from cyclelens.sources.tables import literal_table
@@ -25,6 +25,18 @@ from cyclelens.sources.tables import literal_table
 _OPENING, _BORROWED, _OWN = 0, 1, 2
 
 
+@dataclass(frozen=True)
+class Lookback:
+    """Window ``columns`` whose frames reach ``rows`` rows back, and the columns that they read there.
+
+    Their functions must skip nulls, as ``avg`` does, or treat them like no row, as ``lag`` does.
+    """
+
+    columns: Callable[[WindowSpec], Mapping[str, Column]]
+    rows: int
+    reads: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Series:
     """How rows form series: one per value of ``keys``, in the order of ``order_by``.
@@ -47,32 +59,29 @@ class Series:
         df: DataFrame,
         running: Mapping[str, Column] | None = None,
         totals: Mapping[str, Column] | None = None,
-        framed: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
-        lookback: int = 0,
+        lookback: Lookback | None = None,
     ) -> DataFrame:
         """Add columns computed along each series. ``df`` is read more than once.
 
         Args:
             running: values to sum up to and including each row, by output name.
             totals: values to sum over the row's whole series, by output name.
-            framed: builds further columns from the ordered window. Its functions must skip nulls, as
-                ``avg`` does, or treat them like no row, as ``lag`` does.
-            lookback: how many earlier rows the frames of ``framed`` reach.
+            lookback: columns that depend on the last few rows.
         """
         running, totals = dict(running or {}), dict(totals or {})
-        slices = self.slices or task_count(df.sparkSession)
-        rows = df.withColumns({"_slice": self._slice_no(df, slices), "_role": F.lit(_OWN), **running, **totals})
+        slice_no = self._slice_no(df)
+        rows = df.withColumns({"_slice": F.lit(slice_no).cast("int"), "_role": F.lit(_OWN), **running, **totals})
         sliced = rows.where(F.col("_slice").isNotNull())
-        if slices > 1 and (running or totals):
-            rows = rows.unionByName(self._openings(sliced, list(running), list(totals)), True)
-        if slices > 1 and lookback:
-            rows = rows.unionByName(self._borrowed(sliced.drop(*running, *totals), lookback), True)
+        if slice_no is not None and (running or totals):
+            rows = rows.unionByName(self._openings(sliced, list(running), list(totals)), allowMissingColumns=True)
+        if slice_no is not None and lookback:
+            rows = rows.unionByName(self._borrowed(sliced, lookback), allowMissingColumns=True)
 
         window = Window.partitionBy(*self.keys, "_slice").orderBy("_role", *self._order())
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         columns = {
-            **(framed(window) if framed else {}),
+            **(lookback.columns(window) if lookback else {}),
             **{name: F.sum(name).over(so_far) for name in running},
             **{name: F.sum(name).over(whole) for name in totals},
         }
@@ -82,11 +91,14 @@ class Series:
     def _order(self, reverse: bool = False) -> list[Column]:
         return [F.desc(name) if self.descending != reverse else F.asc(name) for name in self.order_by]
 
-    def _slice_no(self, df: DataFrame, slices: int) -> Column:
-        """The row's slice, rising along the series; null in series short enough to stay whole."""
+    def _slice_no(self, df: DataFrame) -> Column | None:
+        """The row's slice, rising along its series, and null in a short series. None if all are short."""
+        slices = self.slices or task_count(df.sparkSession)
         if slices == 1:
-            return F.lit(0)
-        is_long = among_heaviest_keys(df, self.keys, slices) if self.keys else F.lit(True)
+            return None
+        is_long = among_heavy_keys(df, self.keys, slices) if self.keys else F.lit(True)
+        if is_long is None:
+            return None
         leading = quoted(self.order_by[0])
         if dict(df.dtypes)[self.order_by[0]] == "timestamp_ntz":
             leading = f"({leading} - timestamp_ntz'1970-01-01') div interval '0.000001' second"
@@ -119,10 +131,11 @@ class Series:
             openings = _single_series_openings(sums)
         return openings.withColumn("_role", F.lit(_OPENING))
 
-    def _borrowed(self, sliced: DataFrame, lookback: int) -> DataFrame:
-        """Copies of the rows that lie within ``lookback`` rows before a slice, addressed to that slice."""
-        tails = top_per_group(sliced, [*self.keys, "_slice"], self._order(reverse=True), lookback, "_from_end")
-        following = Window.partitionBy(*self.keys).orderBy(*self._order()).rowsBetween(1, lookback)
+    def _borrowed(self, sliced: DataFrame, lookback: Lookback) -> DataFrame:
+        """Copies of the rows that a slice's first rows look back on, addressed to that slice."""
+        needed = sliced.selectExpr(*map(quoted, dict.fromkeys([*self.keys, *self.order_by, "_slice", *lookback.reads])))
+        tails = top_per_group(needed, [*self.keys, "_slice"], self._order(reverse=True), lookback.rows, "_from_end")
+        following = Window.partitionBy(*self.keys).orderBy(*self._order()).rowsBetween(1, lookback.rows)
         return (
             tails.withColumn("_reached", F.collect_set("_slice").over(following))
             .withColumn("_slice", F.explode(F.array_remove("_reached", F.col("_slice"))))

@@ -39,7 +39,7 @@ def clean_sheets(sheet_rows: DataFrame, min_numeric_share: float = 0.5) -> DataF
     counted = chosen.select("row_id", *_SHEET_KEY, params.alias("params")).withColumns(
         {
             "filled_cells": F.array_size(F.array_compact("params")),
-            "number_cells": F.array_size(parse_numbers(F.col("params"))),
+            "number_cells": F.array_size(F.array_compact(parse_numbers("params"))),
         }
     )
     text_cells, width = F.col("filled_cells") - F.col("number_cells"), F.array_size("params")
@@ -57,7 +57,7 @@ def parameter_stats(sheet_rows: DataFrame, count: int = 3) -> DataFrame:
     """Count, mean and deviation of each station's first ``count`` cleaned columns that hold no text."""
     cells = clean_sheets(sheet_rows).select("station_id", F.posexplode("params").alias("param_no", "cell"))
     columns = (
-        cells.withColumn("number", parse_number(F.col("cell")))
+        cells.withColumn("number", parse_number("cell"))
         .groupBy("station_id", "param_no")
         .agg(
             F.count("cell").alias("filled_cells"),

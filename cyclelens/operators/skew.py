@@ -12,20 +12,23 @@ from cyclelens.functions.sql_text import quoted
 from cyclelens.session import task_count
 from cyclelens.sources.storage import checkpoint
 
-BROADCAST_LIMIT_SETTING = "spark.cyclelens.maxBroadcastBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 << 20
+# The session settings that tell what is too large, with their defaults.
+_BROADCAST_LIMIT = ("spark.cyclelens.maxBroadcastBytes", str(64 << 20))
+_HEAVY_KEY_ROWS = ("spark.cyclelens.heavyKeyRows", "5000")
 _CELL_BYTES = 16
 
 
-def among_heaviest_keys(df: DataFrame, keys: Sequence[str], count: int) -> Column:
-    """A condition that holds for the ``count`` most frequent keys of ``df``.
+def among_heavy_keys(df: DataFrame, keys: Sequence[str], count: int | None = None) -> Column | None:
+    """A condition that holds for the keys of ``df`` with too many rows for one task; None if there are none.
 
-    Any other key has at most ``1 / count`` of the rows.
+    At most ``count`` keys are taken, by default the session's task count. Any other key then has at most
+    ``1 / count`` of the rows, which is no more than one task's share.
     """
-    fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
+    spark, fingerprint = df.sparkSession, f"xxhash64({', '.join(map(quoted, keys))})"
     sizes = df.groupBy(F.expr(fingerprint).alias("key")).count()
-    heaviest = [f"{row.key}L" for row in sizes.orderBy(F.desc("count"), "key").limit(count).collect()]
-    return F.expr(f"{fingerprint} in ({', '.join(heaviest)})" if heaviest else "false")
+    heavy = sizes.where(F.col("count") > int(spark.conf.get(*_HEAVY_KEY_ROWS))).orderBy(F.desc("count"), "key")
+    listed = ", ".join(f"{row.key}L" for row in heavy.limit(count or task_count(spark)).collect())
+    return F.expr(f"{fingerprint} in ({listed})") if listed else None
 
 
 def _variable_bytes(field: StructField) -> str | None:
@@ -38,7 +41,7 @@ def _variable_bytes(field: StructField) -> str | None:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    limit = int(table.sparkSession.conf.get(*_BROADCAST_LIMIT))
     parts = [f"{_CELL_BYTES * (len(table.columns) + 1)}L", *filter(None, map(_variable_bytes, table.schema))]
     return table.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0] <= limit
 
@@ -54,7 +57,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     table = checkpoint(table)
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    is_heavy = among_heaviest_keys(rows, keys, task_count(rows.sparkSession))
+    is_heavy = among_heavy_keys(rows, keys)
+    if is_heavy is None:
+        return rows.join(table, keys, how)
     heavy_entries = table.where(is_heavy)
     if _fits_broadcast(heavy_entries):
         heavy_entries = F.broadcast(heavy_entries)

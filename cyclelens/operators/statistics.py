@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cyclelens.functions.sql_text import double_array, pack
+from cyclelens.functions.sql_text import double_array, pack, quoted
 from cyclelens.operators.series import Series
-from cyclelens.session import task_count
+from cyclelens.session import ship_with_tasks, task_count
 from cyclelens.sources.storage import checkpoint
 from cyclelens.sources.tables import literal_table
 
 _SKETCH_ACCURACY = 1000
 _GRID_STEPS = 1000
-# Spark keeps sketches in a hash table for up to 128 groups, and sorts all rows beyond that.
-_SKETCHES_PER_SCAN = 120
+# From this many columns on, sorting batches with NumPy and sketching only every 16th value is much faster.
+_COLUMNS_WORTH_THINNING, _STRIDE = 8, 16
 _CANDIDATES_PER_TASK = 2_000_000
 
 
@@ -29,9 +30,16 @@ def table_stats(df: DataFrame, **aggregates: Column) -> Row:
     return df.agg(*(value.alias(name) for name, value in aggregates.items())).first()
 
 
+def _in_long_tasks(df: DataFrame) -> DataFrame:
+    """Fewer, longer tasks bound the number of partial results that a column's reducer has to merge."""
+    return df.coalesce(4 * task_count(df.sparkSession))
+
+
 def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
     """A row per cell, with ``column_no`` and ``value``, so that one small aggregate serves all columns."""
-    return df.select(*keep, F.posexplode(pack(columns)).alias("column_no", "value"))
+    # Coalescing also ends the generated code of the wide rows, so the narrow loop after it stays compilable.
+    packed = _in_long_tasks(df.select(*keep, pack(columns).alias("_cells")))
+    return packed.select("*", F.posexplode_outer("_cells").alias("column_no", "value")).drop("_cells")
 
 
 def with_column_names(summary: DataFrame, columns: Sequence[str], name: str = "measure") -> DataFrame:
@@ -81,27 +89,42 @@ def interpolate(value_at: Callable[[int], float], count: int, share: float) -> f
     return lower + (upper - lower) * float(Fraction(str(share)) * (count - 1) % 1)
 
 
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's counts and evenly spaced sorted values, extremes included, which misplace a rank by a stride or two."""
+    for batch in batches:
+        ordered = [np.sort(column.drop_null().to_numpy()) for column in batch.columns]
+        yield pa.record_batch(
+            {
+                "column_no": pa.array(range(len(ordered)), pa.int32()),
+                "rows": [len(batch)] * len(ordered),
+                "value_count": [len(values) for values in ordered],
+                "kept": [np.concatenate([values[:-1:_STRIDE], values[-1:]]) for values in ordered],
+            }
+        )
+
+
 def _sketch_columns(df: DataFrame, columns: Sequence[str]) -> list[Row]:
-    """Per column, exact counts and a grid of approximate quantiles."""
-    shares = double_array(step / _GRID_STEPS for step in range(_GRID_STEPS + 1))
-    # Fewer, longer tasks bound the number of partial sketches that a column's reducer has to merge.
-    source = df.coalesce(4 * task_count(df.sparkSession))
-    scans = (
-        melt(source, columns[start : start + _SKETCHES_PER_SCAN])
-        .groupBy((F.col("column_no") + start).alias("column_no"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.count("value").alias("value_count"),
-            F.percentile_approx("value", shares, _SKETCH_ACCURACY).alias("grid"),
+    """Per column: exact counts, a grid of approximate quantiles, and the rank error that thinning adds to it."""
+    if len(columns) < _COLUMNS_WORTH_THINNING:
+        cells, totals = melt(df, columns), ["count(*) as rows", "count(value) as value_count", "0 as thinning_error"]
+    else:
+        batches = df.selectExpr(*(f"double({quoted(name)}) as _{no}" for no, name in enumerate(columns))).mapInArrow(
+            _thinned, "column_no int, rows bigint, value_count bigint, kept array<double>"
         )
-        for start in range(0, len(columns), _SKETCHES_PER_SCAN)
-    )
-    return reduce(DataFrame.union, scans).collect()
+        cells = _in_long_tasks(batches).select("*", F.posexplode_outer("kept").alias("place", "value"))
+        totals = [
+            "sum(rows) filter (where coalesce(place, 0) = 0) as rows",
+            "sum(value_count) filter (where coalesce(place, 0) = 0) as value_count",
+            f"count_if(place = 0) * {2 * _STRIDE} as thinning_error",
+        ]
+    shares = double_array(step / _GRID_STEPS for step in range(_GRID_STEPS + 1))
+    grid = F.percentile_approx("value", shares, _SKETCH_ACCURACY).alias("grid")
+    return cells.groupBy("column_no").agg(*map(F.expr, totals), grid).collect()
 
 
 def _brackets(sketch: Row, ranks: Sequence[int]) -> list[list[int]]:
     """Disjoint spans of the sketch's grid that are certain to hold the values of the sorted ranks."""
-    slack = 2 / _SKETCH_ACCURACY + 2 / sketch.value_count
+    slack = 2 / _SKETCH_ACCURACY + 2 * (sketch.thinning_error + 1) / sketch.value_count
     spans: list[list[int]] = []
     for rank in ranks:
         first = max(0, math.floor((rank / sketch.value_count - slack) * _GRID_STEPS))
@@ -189,3 +212,6 @@ def exact_quantiles(
 def exact_quantile(df: DataFrame, column: str, share: float) -> float | None:
     """One exact, linearly interpolated quantile of one column."""
     return exact_quantiles(df, [column], [share])[column][0]
+
+
+ship_with_tasks(__name__)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cyclelens.functions.times import time_literal
 from cyclelens.operators.cycles import CYCLE_KEY, CYCLE_SECONDS, assign_cycles, cycle_origins
-from cyclelens.operators.readings import once_per_reading, sensor_number, timed_readings, untimed_readings
+from cyclelens.operators.readings import once_per_reading, timed_readings, untimed_readings, with_sensors
 from cyclelens.session import run_together
 from cyclelens.sources.schemas import SCHEMAS
 from cyclelens.sources.storage import scratch_folder
@@ -45,7 +45,7 @@ def _daily_parts(delivered: DataFrame, output: str) -> DataFrame:
     """What each day brings to each cycle, from one pass over the readings, kept in a folder per day."""
     timed = timed_readings(delivered)
     placed = assign_cycles(timed, _settle_origins(timed, output))
-    values = placed.select("reading_id", "day", *CYCLE_KEY, "reading_at", sensor_number(_TRACKED_SENSOR).alias("x"))
+    values = with_sensors(placed, {_TRACKED_SENSOR: "x"}).select("reading_id", "day", *CYCLE_KEY, "reading_at", "x")
     parts = (
         once_per_reading(values)
         .groupBy("day", *CYCLE_KEY)

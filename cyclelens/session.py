@@ -16,12 +16,11 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles longer methods, and wide cycle tables generate them.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+_LONGEST_COMPILED_METHOD = 8000
 
 
 def build_session(app_name: str = "cyclelens", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,6 +28,16 @@ def build_session(app_name: str = "cyclelens", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def keep_wide_plans_compiled(spark: SparkSession) -> None:
+    """Have Spark split generated methods that are too long for the JVM to compile, unless the user chose a limit.
+
+    Tables of some 80 columns generate such methods, and interpreted they run four to ten times slower.
+    """
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(_LONGEST_COMPILED_METHOD))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session expects a shuffled stage to have."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

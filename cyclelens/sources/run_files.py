@@ -19,11 +19,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     require_columns(manifest, "filename", "wear")
     if "entry_id" not in manifest.columns:
         manifest = checkpoint(manifest.withColumn("entry_id", F.monotonically_increasing_id()))
-    return manifest.select(
-        F.col("entry_id").cast("bigint"),
-        F.col("filename").cast("string"),
-        parse_number(F.col("wear").cast("string")).alias("wear"),
-    )
+    typed = manifest.selectExpr("bigint(entry_id) as entry_id", "string(filename) as filename", "string(wear) as wear")
+    return typed.withColumn("wear", parse_number("wear"))
 
 
 def read_run_lines(spark: SparkSession, folder: str, encoded_names: bool = False) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cyclelens.functions.sql_text import quoted
+from cyclelens.functions.sql_text import finite_sql, quoted
 from cyclelens.functions.times import parse_time
-from cyclelens.session import run_together
+from cyclelens.session import keep_wide_plans_compiled, run_together
 from cyclelens.sources.schemas import SCHEMAS
 from cyclelens.sources.storage import scratch_folder
 
@@ -36,13 +36,8 @@ def _format_of(path: str) -> str:
 
 def nulls_for_non_finite(df: DataFrame) -> DataFrame:
     """Turn NaN and infinity into null, the library's only missing value."""
-
-    def cleaned(name: str, dtype: str) -> str:
-        if dtype not in ("double", "float"):
-            return name
-        return f"if(abs({name}) < double('inf'), {name}, null) as {name}"
-
-    return df.selectExpr(*(cleaned(quoted(name), dtype) for name, dtype in df.dtypes))
+    names = ((quoted(name), dtype in ("double", "float")) for name, dtype in df.dtypes)
+    return df.selectExpr(*(f"{finite_sql(name)} as {name}" if is_float else name for name, is_float in names))
 
 
 def _read_untyped_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -59,6 +54,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
 
     Types are inferred unless a schema is given. Empty CSV fields and non-finite numbers become null.
     """
+    keep_wide_plans_compiled(spark)
     if _format_of(path) != "csv":
         rows = spark.read.load(path, _format_of(path), schema)
     elif schema is None:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cyclelens.functions.times import time_literal
 from cyclelens.operators.statistics import table_stats
+from cyclelens.session import keep_wide_plans_compiled
 from cyclelens.sources.schemas import SCHEMAS
 from cyclelens.sources.storage import is_file
 from cyclelens.sources.stored_table import StoredTable
@@ -25,6 +26,7 @@ from cyclelens.sources.tables import nulls_for_non_finite
 
 def open_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet folder, or a single file, as a stream with the declared schema of ``table``."""
+    keep_wide_plans_compiled(spark)
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -51,9 +51,13 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    """Make every table count as too large to broadcast, as it may be in production."""
-    settings = {"spark.cyclelens.maxBroadcastBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+def as_if_huge(spark):
+    """Take the paths meant for large data: no table is small enough to broadcast, and any key may be heavy."""
+    settings = {
+        "spark.cyclelens.maxBroadcastBytes": "0",
+        "spark.cyclelens.heavyKeyRows": "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

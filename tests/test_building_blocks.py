@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cyclelens.ml.scaling import Scaler
 from cyclelens.operators import statistics
-from cyclelens.operators.series import Series, number_across_parts
+from cyclelens.operators.series import Lookback, Series, number_across_parts
 from cyclelens.operators.skew import lookup, top_per_group
 from cyclelens.operators.statistics import exact_quantiles
 from cyclelens.sources.tables import literal_table, nulls_for_non_finite
@@ -46,7 +46,7 @@ def physical_plan(df):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize(("slices", "descending"), [(1, False), (4, True), (120, False)])
-def test_sliced_series_equal_plain_windows(events, keys, slices, descending):
+def test_sliced_series_equal_plain_windows(events, as_if_huge, keys, slices, descending):
     def framed(window):
         return {"previous": F.lag("value").over(window), "recent": F.stddev("value").over(window.rowsBetween(-3, 0))}
 
@@ -54,7 +54,8 @@ def test_sliced_series_equal_plain_windows(events, keys, slices, descending):
     expected = events.withColumns(
         {**framed(plain), "so_far": F.sum(value).over(plain), "total": F.sum(value).over(Window.partitionBy(*keys))}
     )
-    actual = Series(["at"], keys, descending, slices).scan(events, {"so_far": value}, {"total": value}, framed, 3)
+    series = Series(["at"], keys, descending, slices)
+    actual = series.scan(events, {"so_far": value}, {"total": value}, Lookback(framed, 3, ["value"]))
     assert actual.columns == expected.columns
     assert_same_rows(actual.collect(), expected.collect())
 
@@ -77,12 +78,12 @@ def test_a_heavy_series_is_spread_over_tasks(spark, uncoalesced):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_without_a_broadcast_equals_a_join(spark, events, no_broadcasts, how):
+def test_lookup_without_a_broadcast_equals_a_join(spark, events, as_if_huge, how):
     table = literal_table(spark, [(1, "a"), (1, "b"), (None, "c"), *zip(range(5, 30), "x" * 25)], "key bigint, tag string")
     assert_same_rows(lookup(events, table, ["key"], how).collect(), events.join(table, "key", how).collect())
 
 
-def test_lookup_broadcasts_only_what_it_measured_as_small(spark, no_broadcasts, uncoalesced):
+def test_lookup_broadcasts_only_what_it_measured_as_small(spark, as_if_huge, uncoalesced):
     rows = spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 10 < 9, 1, id) as key")
     table = spark.range(30_000).selectExpr("id as key", "string(id) as tag")
     assert "Broadcast" not in physical_plan(lookup(rows, table, ["key"]))
@@ -116,11 +117,13 @@ def odd_columns(size):
 
 
 @pytest.mark.parametrize(("size", "candidates_per_task"), [(1, 10**6), (2, 10**6), (21, 10**6), (60_000, 10**6), (9_000, 50)])
-def test_quantiles_are_exact(spark, monkeypatch, size, candidates_per_task):
+def test_quantiles_are_exact(spark, as_if_huge, monkeypatch, size, candidates_per_task):
     monkeypatch.setattr(statistics, "_CANDIDATES_PER_TASK", candidates_per_task)
     frame, shares = odd_columns(size), [0, 0.001, 0.25, 0.5, 0.85, 0.999, 1]
-    found = exact_quantiles(nulls_for_non_finite(spark.createDataFrame(frame)), list(frame), shares)
-    np.testing.assert_allclose(pd.DataFrame(found, dtype=float), frame.quantile(shares), rtol=1e-11)
+    table = nulls_for_non_finite(spark.createDataFrame(frame))
+    for columns in (list(frame), list(frame)[1:]):
+        found = pd.DataFrame(exact_quantiles(table, columns, shares), dtype=float)
+        np.testing.assert_allclose(found, frame[columns].quantile(shares), rtol=1e-11)
 
 
 @pytest.mark.parametrize("size", [1, 4, 7, 500])

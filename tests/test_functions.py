@@ -1,7 +1,9 @@
 """Column expressions at their edges."""
 
 import math
+import re
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -23,7 +25,15 @@ def applied(spark, function, values, dtype):
 def test_only_finite_decimals_are_numbers(spark):
     numbers = {"1": 1.0, " -2.5 ": -2.5, "+.5": 0.5, "7.": 7.0, "1E+3": 1000.0, "\t3\n": 3.0}
     others = [None, "", "NaN", "inf", "1e999", "1d", "1f", "0x1p3", "12,5", "1 2", "１", ".", "e5", "1e"]
-    assert applied(spark, parse_number, [*numbers, *others], "string") == [*numbers.values(), *[None] * len(others)]
+    parsed = applied(spark, lambda _: parse_number("x"), [*numbers, *others], "string")
+    assert parsed == [*numbers.values(), *[None] * len(others)]
+
+
+def test_number_parsing_agrees_with_the_decimal_grammar_on_all_short_texts(spark):
+    texts = ["".join(letters) for size in range(5) for letters in product("07.+-eEdfx N", repeat=size)]
+    decimal = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *")
+    expected = [float(text) if decimal.fullmatch(text) else None for text in texts]
+    assert applied(spark, lambda _: parse_number("x"), texts, "string") == expected
 
 
 def test_times_are_read_as_utc(spark):

@@ -26,6 +26,6 @@ def test_query_matches_its_sql(spark, request, query, sql, tables):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries("telemetry", "machining", "evaluation")))
-def test_query_matches_its_sql_when_nothing_can_be_broadcast(spark, awkward_dir, no_broadcasts, query, sql):
+@pytest.mark.parametrize(("query", "sql"), list(stated_queries(*AREAS)))
+def test_query_matches_its_sql_on_the_paths_for_large_data(spark, awkward_dir, as_if_huge, query, sql):
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
