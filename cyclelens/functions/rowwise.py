@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cyclelens.functions.sql_text import quoted
 
+_IS_FILLED = "int({x} is not null)"
+
 
 def _added(template: str, columns: Sequence[str]) -> str:
     """The sum of ``template`` over the columns, as a balanced tree so that wide tables nest shallowly."""
@@ -18,14 +20,14 @@ def _added(template: str, columns: Sequence[str]) -> str:
     return f"({_added(template, columns[:half])} + {_added(template, columns[half:])})"
 
 
-def _extreme(function: str, columns: Sequence[str]) -> Column:
+def _across(function: str, columns: Sequence[str]) -> Column:
     operands = ", ".join(map(quoted, columns)) or "null"
     return F.expr(f"{function}({operands}, double(null))")
 
 
 def row_count(columns: Sequence[str]) -> Column:
     """How many of the columns are not null."""
-    return F.expr(_added("int({x} is not null)", columns))
+    return F.expr(_added(_IS_FILLED, columns))
 
 
 def row_sum(columns: Sequence[str]) -> Column:
@@ -40,30 +42,27 @@ def row_mean(columns: Sequence[str]) -> Column:
 
 def row_min(columns: Sequence[str]) -> Column:
     """The lowest of the non-null columns."""
-    return _extreme("least", columns)
+    return _across("least", columns)
 
 
 def row_max(columns: Sequence[str]) -> Column:
     """The highest of the non-null columns."""
-    return _extreme("greatest", columns)
+    return _across("greatest", columns)
 
 
 def with_row_variances(df: DataFrame, groups: Mapping[str, Sequence[str]], ddof: int = 1) -> DataFrame:
     """Add, under each group's name, the variance of its non-null columns; null up to ``ddof`` values.
 
-    The mean goes in a projection of its own, so it is computed once and the squares lose no digits.
-    Equal values give exactly 0.
+    Values are measured from the row's first one, so the squares lose no digits and equal values give exactly 0.
     """
 
-    def variance(mean: str, columns: Sequence[str]) -> Column:
-        offset = f"({{x}} - {quoted(mean)})"
-        squares = F.expr(_added(f"coalesce({offset} * {offset}, 0D)", columns))
-        freedom = row_count(columns) - ddof
-        all_equal = row_min(columns) == row_max(columns)
-        return F.when(freedom <= 0, None).when(all_equal, 0.0).otherwise(squares / freedom)
+    def variance(first: str, columns: Sequence[str]) -> Column:
+        offset, count = f"{{x}} - {quoted(first)}", _added(_IS_FILLED, columns)
+        total, squares = _added(f"coalesce({offset}, 0D)", columns), _added(f"coalesce(pow({offset}, 2), 0D)", columns)
+        return F.expr(f"try_divide({squares} - try_divide(pow({total}, 2), {count}), greatest({count} - {ddof}, 0))")
 
-    centred = df.withColumns({name: row_mean(columns) for name, columns in groups.items()})
-    return centred.withColumns({name: variance(name, columns) for name, columns in groups.items()})
+    anchored = df.withColumns({name: _across("coalesce", columns) for name, columns in groups.items()})
+    return anchored.withColumns({name: variance(name, columns) for name, columns in groups.items()})
 
 
 def array_sum(values: str) -> Column:

@@ -70,11 +70,15 @@ class IsolationForest:
         depth = max(1, math.ceil(math.log2(sample_size)))
         pool_size = min(row_count, wanted * trees)
         draws = Draws(seed, ("id",))
+
+        def ticket(tree: Column) -> Column:
+            return draws.within(tree).uniform("tree")
+
+        own_trees = F.filter(F.expr(f"sequence(0, {trees - 1})"), lambda tree: ticket(tree) < wanted / pool_size)
         dealt = (
             points.where(draws.uniform("pool") < pool_size / row_count)
-            .select("id", "features", F.expr(f"explode(sequence(0, {trees - 1})) as tree"))
-            .select("tree", "features", draws.within(F.col("tree")).uniform("tree").alias("ticket"))
-            .where(F.col("ticket") < wanted / pool_size)
+            .select("id", "features", F.explode(own_trees).alias("tree"))
+            .select("tree", "features", ticket(F.col("tree")).alias("ticket"))
         )
 
         def grow(rows: pa.Table) -> pa.Table:

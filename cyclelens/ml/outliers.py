@@ -13,7 +13,7 @@ from cyclelens.functions.numeric import Bins, constant, flag
 from cyclelens.ml.isolation import IsolationForest
 from cyclelens.ml.scaling import Scaler
 from cyclelens.operators.columns import select_columns
-from cyclelens.operators.statistics import exact_quantile
+from cyclelens.operators.quantiles import exact_quantile
 from cyclelens.sources.storage import checkpoint
 
 ANOMALY_SEVERITY = Bins((-math.inf, -0.1, 0.1, math.inf), ("severe", "moderate", "normal"))

@@ -14,14 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclelens.functions.sql_text import double_literal, quoted
-from cyclelens.operators.statistics import (
-    SortedColumn,
-    column_moments,
-    exact_quantiles,
-    interpolate,
-    order_statistics,
-    quantile_ranks,
-)
+from cyclelens.operators.quantiles import SortedColumn, exact_quantiles, interpolate, order_statistics, quantile_ranks
+from cyclelens.operators.statistics import column_moments
 
 _QUARTILES = (0.25, 0.75)
 

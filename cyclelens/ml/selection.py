@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cyclelens.functions.sql_text import double_array, double_literal, quoted
 from cyclelens.ml.scaling import Scaler
-from cyclelens.operators.statistics import exact_quantiles, melt
+from cyclelens.operators.quantiles import exact_quantiles
+from cyclelens.operators.statistics import melt
 from cyclelens.sources.tables import literal_table
 
 

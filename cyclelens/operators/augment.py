@@ -78,7 +78,9 @@ def source_cycles(
     return cycles.orderBy(order, "cycle_id").limit(count)
 
 
-def _rewrite(df: DataFrame, columns: Sequence[str], draws: Draws, change: Callable[[Column, Draws], Column]) -> DataFrame:
+def _rewrite(
+    df: DataFrame, columns: Sequence[str], draws: Draws, change: Callable[[Column, Draws], Column]
+) -> DataFrame:
     """Replace each of the columns by ``change(value, draws)``, with independent draws per column."""
     changed = F.transform(pack(columns), lambda value, position: change(value, draws.within(position)))
     replacements = {name: f"_changed[{position}] as {quoted(name)}" for position, name in enumerate(columns)}
@@ -150,7 +152,13 @@ def inject_gripper_overload(df: DataFrame, draws: Draws) -> DataFrame:
     return spread.withColumn("gripper_load_asymmetry", F.sqrt("gripper_load_asymmetry"))
 
 
-_INJECTIONS = dict(zip(FAULTS, (inject_wear, inject_vibration, inject_drive_heat, inject_waste, inject_gripper_overload)))
+_INJECTIONS = {
+    "tool_wear": inject_wear,
+    "vibration": inject_vibration,
+    "vfd": inject_drive_heat,
+    "waste": inject_waste,
+    "gripper": inject_gripper_overload,
+}
 
 
 def _marked(df: DataFrame, label: str, draws: Draws) -> DataFrame:

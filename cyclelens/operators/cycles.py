@@ -11,6 +11,7 @@ from cyclelens.functions.draws import DEFAULT_SEED, Draws
 from cyclelens.functions.sql_text import quoted
 from cyclelens.functions.text import column_names, contains_any
 from cyclelens.functions.times import periods_between
+from cyclelens.operators.columns import present
 from cyclelens.operators.indicators import with_indicators
 from cyclelens.operators.milling import RUN_MEASURES, global_wear_stats, match_runs
 from cyclelens.operators.readings import (
@@ -25,6 +26,7 @@ from cyclelens.operators.readings import (
 from cyclelens.operators.series import Series
 from cyclelens.operators.sheets import station_parameters
 from cyclelens.operators.skew import among_heavy_keys, lookup
+from cyclelens.session import run_together
 from cyclelens.sources.schemas import EQUIPMENT_STATISTICS, USUAL_SENSORS
 from cyclelens.sources.storage import checkpoint
 from cyclelens.sources.tables import store
@@ -183,6 +185,17 @@ def rollup_cycles(readings: DataFrame, sensors: Mapping[str, str], seconds: int
     return _per_cycle(values, lambda distinct: distinct.groupBy(*CYCLE_KEY).agg(*statistics))
 
 
+def _numbered_cycles(readings: DataFrame, sensors: Mapping[str, str] | None, variants: int) -> DataFrame:
+    """The sensor rollups and their noisy copies, with a ``cycle_id`` that orders them in time."""
+    sensors = rollup_sensors(readings) if sensors is None else sensors
+    cycles = store(rollup_cycles(readings, sensors))
+    if variants:
+        cycles = with_jittered_cycles(cycles, [*sensors.values(), *EQUIPMENT_STATISTICS], variants=variants)
+    is_synthetic = F.col("variant") > 0 if variants else F.lit(False)
+    in_time = Series(["started_at", *CYCLE_KEY, *present(cycles, ["variant"])])
+    return in_time.number(cycles, "cycle_id").select("cycle_id", is_synthetic.alias("is_synthetic"), *cycles.columns)
+
+
 def build_cycles(
     readings: DataFrame,
     sheet_rows: DataFrame | None = None,
@@ -199,19 +212,16 @@ def build_cycles(
         sensors: the column stem of each sensor to roll up; by default all key sensors.
         variants: how many noisy copies to add of each cycle of a station with under ten cycles.
     """
-    sensors = rollup_sensors(readings) if sensors is None else sensors
-    cycles = store(rollup_cycles(readings, sensors))
-    if variants:
-        cycles = with_jittered_cycles(cycles, [*sensors.values(), *EQUIPMENT_STATISTICS], variants=variants)
-    in_time = Series(["started_at", *CYCLE_KEY, *(["variant"] if variants else [])])
-    cycles = in_time.number(cycles, "cycle_id").select(
-        "cycle_id", (F.col("variant") > 0 if variants else F.lit(False)).alias("is_synthetic"), *cycles.columns
+    cycles, parameters, runs = run_together(
+        readings.sparkSession,
+        lambda: _numbered_cycles(readings, sensors, variants),
+        lambda: None if sheet_rows is None else checkpoint(station_parameters(sheet_rows)),
+        lambda: None if runs is None else checkpoint(runs),
     )
     leading = cycles.columns
-    if sheet_rows is not None:
-        cycles = lookup(cycles, station_parameters(sheet_rows), ["station_id"], "left")
+    if parameters is not None:
+        cycles = lookup(cycles, parameters, ["station_id"], "left")
     if runs is not None:
-        runs = checkpoint(runs)
         cycles = match_runs(cycles, runs.select("run_no", *RUN_MEASURES)).drop("wanted_run_no", "matched")
         cycles = cycles.withColumns(global_wear_stats(runs))
-    return with_indicators(cycles.select(*leading, *(name for name in cycles.columns if name not in leading)))
+    return with_indicators(cycles.selectExpr(*map(quoted, dict.fromkeys([*leading, *cycles.columns]))))

@@ -19,8 +19,9 @@ from cyclelens.functions.sql_text import quoted
 from cyclelens.functions.times import work_shift
 from cyclelens.operators.columns import present, select_columns, sensor_columns
 from cyclelens.operators.indicators import DRIVE_TEMPERATURE, VIBRATION_LIMIT, WEAR_LIMIT, with_indicators
+from cyclelens.operators.quantiles import exact_quantiles
 from cyclelens.operators.series import Lookback, Series
-from cyclelens.operators.statistics import exact_quantiles, table_stats
+from cyclelens.operators.statistics import table_stats
 
 _LEVELS = ("low", "medium", "high")
 TOOL_WEAR_SEVERITY = Bins((0, 30, 70, 120, 160), (1.0, 2.0, 3.0, 4.0))

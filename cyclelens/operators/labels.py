@@ -69,7 +69,8 @@ def derive_efficiency(df: DataFrame) -> DataFrame:
         measures["motion"] = ratio(F.col("total_kinetic_energy"), F.col("total_heat_generation") + EPSILON)
     highest = table_stats(df, **{name: F.max(value) for name, value in measures.items()})
     relative = {name: ratio(value, highest[name]) for name, value in measures.items()}
-    return df.withColumn(EFFICIENCY, plain_mean(1 - share if name == "heat" else share for name, share in relative.items()))
+    terms = (1 - share if name == "heat" else share for name, share in relative.items())
+    return df.withColumn(EFFICIENCY, plain_mean(terms))
 
 
 def derive_stability(df: DataFrame) -> DataFrame:

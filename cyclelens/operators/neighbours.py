@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cyclelens.functions.draws import DEFAULT_SEED, Draws
 from cyclelens.functions.matrices import to_matrix
@@ -87,7 +89,7 @@ def _nearest_in_cell(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Arra
         owners.append(row[best])
         distances.append(exact[best])
         neighbours.append(point_ids[column[best]])
-    found = pa.StructArray.from_arrays([np.concatenate(distances), np.concatenate(neighbours)], ["distance", "neighbour_id"])
+    found = pa.StructArray.from_arrays(map(np.concatenate, (distances, neighbours)), ["distance", "neighbour_id"])
     offsets = np.searchsorted(np.concatenate(owners), np.arange(len(queries) + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), found)
 
@@ -98,12 +100,21 @@ def _meet(
     """Run ``work`` on every cell's visitors and residents; a busy cell's visitors are dealt into batches."""
     visitors = checkpoint(visitors)
     loads = visitors.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("batches"))
-    loads = checkpoint(loads.join(residents.select("cell").distinct(), "cell"))
-    dealt = lookup(visitors, loads, ["cell"]).withColumn("batch", F.pmod(F.xxhash64("id"), "batches"))
-    copied = lookup(residents, loads, ["cell"]).withColumn("batch", F.expr("explode(sequence(0, batches - 1))"))
+    busy = checkpoint(loads.where("batches > 1"))
     # Both sides may stem from one table, and a cogroup needs columns that it can tell apart.
-    copied = copied.toDF(*copied.columns)
-    return dealt.groupBy("cell", "batch").cogroup(copied.groupBy("cell", "batch")).applyInArrow(work, schema)
+    sides = (visitors, residents.toDF(*residents.columns))
+    if busy.isEmpty():
+        visitors, residents = (side.withColumn("batches", F.lit(1).cast("bigint")) for side in sides)
+    else:
+        visitors, residents = (lookup(side, busy, ["cell"], "left").fillna({"batches": 1}) for side in sides)
+    dealt = visitors.withColumn("batch", F.pmod(F.xxhash64("id"), "batches"))
+    copied = residents.withColumn("batch", F.expr("explode(sequence(0, batches - 1))"))
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def work_if_both(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        return work(guests, hosts) if len(guests) and len(hosts) else nothing
+
+    return dealt.groupBy("cell", "batch").cogroup(copied.groupBy("cell", "batch")).applyInArrow(work_if_both, schema)
 
 
 def _follow(branched: DataFrame) -> DataFrame:
@@ -164,7 +175,8 @@ class NeighbourIndex:
                 break
             candidates = lookup(placed, crowded, ["cell"])
             drawn = top_per_group(candidates, ["cell"], [draws.ticket(f"level {level}")], _MAX_PIVOTS, "draw")
-            levels.append(checkpoint(drawn.where(F.col("draw") <= F.col("count") / cell_size).select("cell", "features")))
+            pivots = drawn.where(F.col("draw") <= F.col("count") / cell_size)
+            levels.append(checkpoint(pivots.select("cell", "features")))
             staying, moved = _descend(placed, levels[-1])
             settled.append(staying)
             placed = checkpoint(moved)

@@ -85,7 +85,8 @@ def coerce_numeric(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     if not texts:
         return df
     strays = (F.count_if(~is_missing(F.col(quoted(name))) & parse_number(name).isNull()) for name in texts)
-    return df.withColumns({name: parse_number(name) for name, count in zip(texts, df.agg(*strays).first()) if not count})
+    numeric = [name for name, count in zip(texts, df.agg(*strays).first()) if not count]
+    return df.withColumns({name: parse_number(name) for name in numeric})
 
 
 def screen_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,7 +96,8 @@ def screen_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for no, name in enumerate(columns):
         count = moments[no].value_count if no in moments else 0
         varies = count > 1 and moments[no].low < moments[no].high
-        rows.append((name, count, moments[no].squares / (count - 1) if count > 1 else None, varies, kept if varies else None))
+        variance = moments[no].squares / (count - 1) if count > 1 else None
+        rows.append((name, count, variance, varies, kept if varies else None))
         kept += varies
     schema = "measure string, value_count bigint, value_variance double, kept boolean, feature_no int"
     return literal_table(df.sparkSession, rows, schema)
@@ -138,7 +140,8 @@ def approx_quantiles(
     return (
         with_column_names(sketched, columns)
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "quantile_pct"))
-        .selectExpr("measure", "quantile_pct", "coalesce(value_count, 0) as value_count", "estimates[place] as estimate")
+        .selectExpr("measure", "quantile_pct", "value_count", "estimates[place] as estimate")
+        .fillna({"value_count": 0})
     )
 
 

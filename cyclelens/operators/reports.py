@@ -12,8 +12,9 @@ from cyclelens.functions.rowwise import row_count
 from cyclelens.functions.times import work_shift
 from cyclelens.operators.columns import present, select_columns
 from cyclelens.operators.indicators import INDICATORS
+from cyclelens.operators.quantiles import exact_quantile
 from cyclelens.operators.skew import top_per_group
-from cyclelens.operators.statistics import exact_quantile, melt, with_column_names
+from cyclelens.operators.statistics import melt, with_column_names
 from cyclelens.sources.storage import checkpoint
 from cyclelens.sources.tables import literal_table
 
@@ -140,7 +141,8 @@ def class_distribution(df: DataFrame, labels: Mapping[str, tuple[Column, Sequenc
     classified = df.select(
         *(F.when(text.isin(*classes), text).otherwise(rest).alias(name) for name, (text, classes) in labels.items())
     )
-    counts = classified.unpivot([], list(labels), "label_name", "class_name").groupBy("label_name", "class_name").count()
+    cells = classified.unpivot([], list(labels), "label_name", "class_name")
+    counts = cells.groupBy("label_name", "class_name").count()
     listed = literal_table(
         df.sparkSession,
         [(name, each, no) for name, (_, classes) in labels.items() for no, each in enumerate((*classes, rest), 1)],

@@ -1,36 +1,23 @@
-"""Whole-table statistics of many columns at once, exact quantiles included."""
+"""Whole-table statistics of many columns at once."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cyclelens.functions.sql_text import double_array, pack, quoted
-from cyclelens.operators.series import Series
-from cyclelens.session import ship_with_tasks, task_count
-from cyclelens.sources.storage import checkpoint
+from cyclelens.functions.sql_text import pack
+from cyclelens.session import task_count
 from cyclelens.sources.tables import literal_table
 
-_SKETCH_ACCURACY = 1000
-_GRID_STEPS = 1000
-# From this many columns on, sorting batches with NumPy and sketching only every 16th value is much faster.
-_COLUMNS_WORTH_THINNING, _STRIDE = 8, 16
-_CANDIDATES_PER_TASK = 2_000_000
-
 
 def table_stats(df: DataFrame, **aggregates: Column) -> Row:
     """One row of whole-table aggregates, for use as constants in later expressions."""
     return df.agg(*(value.alias(name) for name, value in aggregates.items())).first()
 
 
-def _in_long_tasks(df: DataFrame) -> DataFrame:
+def in_long_tasks(df: DataFrame) -> DataFrame:
     """Fewer, longer tasks bound the number of partial results that a column's reducer has to merge."""
     return df.coalesce(4 * task_count(df.sparkSession))
 
@@ -38,7 +25,7 @@ def _in_long_tasks(df: DataFrame) -> DataFrame:
 def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
     """A row per cell, with ``column_no`` and ``value``, so that one small aggregate serves all columns."""
     # Coalescing also ends the generated code of the wide rows, so the narrow loop after it stays compilable.
-    packed = _in_long_tasks(df.select(*keep, pack(columns).alias("_cells")))
+    packed = in_long_tasks(df.select(*keep, pack(columns).alias("_cells")))
     return packed.select("*", F.posexplode_outer("_cells").alias("column_no", "value")).drop("_cells")
 
 
@@ -66,152 +53,3 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.when(low < high, F.var_pop("value") * values).otherwise(0.0).alias("squares"),
         )
     )
-
-
-@dataclass(frozen=True)
-class SortedColumn:
-    """Chosen ranks of a column's non-null values in rising order, counted from 0."""
-
-    rows: int
-    value_count: int
-    at_rank: Mapping[int, float]
-
-
-def quantile_ranks(count: int, share: float) -> tuple[int, int]:
-    """The two ranks between which a quantile of ``count`` values lies."""
-    place = Fraction(str(share)) * (count - 1)
-    return math.floor(place), math.ceil(place)
-
-
-def interpolate(value_at: Callable[[int], float], count: int, share: float) -> float:
-    """The linearly interpolated quantile of ``count`` values that are given by rank."""
-    lower, upper = map(value_at, quantile_ranks(count, share))
-    return lower + (upper - lower) * float(Fraction(str(share)) * (count - 1) % 1)
-
-
-def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's counts and evenly spaced sorted values, extremes included, which misplace a rank by a stride or two."""
-    for batch in batches:
-        ordered = [np.sort(column.drop_null().to_numpy()) for column in batch.columns]
-        yield pa.record_batch(
-            {
-                "column_no": pa.array(range(len(ordered)), pa.int32()),
-                "rows": [len(batch)] * len(ordered),
-                "value_count": [len(values) for values in ordered],
-                "kept": [np.concatenate([values[:-1:_STRIDE], values[-1:]]) for values in ordered],
-            }
-        )
-
-
-def _sketch_columns(df: DataFrame, columns: Sequence[str]) -> list[Row]:
-    """Per column: exact counts, a grid of approximate quantiles, and the rank error that thinning adds to it."""
-    if len(columns) < _COLUMNS_WORTH_THINNING:
-        cells, totals = melt(df, columns), ["count(*) as rows", "count(value) as value_count", "0 as thinning_error"]
-    else:
-        batches = df.selectExpr(*(f"double({quoted(name)}) as _{no}" for no, name in enumerate(columns))).mapInArrow(
-            _thinned, "column_no int, rows bigint, value_count bigint, kept array<double>"
-        )
-        cells = _in_long_tasks(batches).select("*", F.posexplode_outer("kept").alias("place", "value"))
-        totals = [
-            "sum(rows) filter (where coalesce(place, 0) = 0) as rows",
-            "sum(value_count) filter (where coalesce(place, 0) = 0) as value_count",
-            f"count_if(place = 0) * {2 * _STRIDE} as thinning_error",
-        ]
-    shares = double_array(step / _GRID_STEPS for step in range(_GRID_STEPS + 1))
-    grid = F.percentile_approx("value", shares, _SKETCH_ACCURACY).alias("grid")
-    return cells.groupBy("column_no").agg(*map(F.expr, totals), grid).collect()
-
-
-def _brackets(sketch: Row, ranks: Sequence[int]) -> list[list[int]]:
-    """Disjoint spans of the sketch's grid that are certain to hold the values of the sorted ranks."""
-    slack = 2 / _SKETCH_ACCURACY + 2 * (sketch.thinning_error + 1) / sketch.value_count
-    spans: list[list[int]] = []
-    for rank in ranks:
-        first = max(0, math.floor((rank / sketch.value_count - slack) * _GRID_STEPS))
-        last = min(_GRID_STEPS, math.ceil((rank / sketch.value_count + slack) * _GRID_STEPS))
-        if spans and first <= spans[-1][1]:
-            spans[-1][1] = last
-        else:
-            spans.append([first, last])
-    return spans
-
-
-def _values_at_ranks(df: DataFrame, columns: Sequence[str], wanted: list[tuple[Row, list[int]]]) -> list[Row]:
-    """Count the values inside each column's brackets, and read the wanted ranks off the running count."""
-    spark = df.sparkSession
-    spans = [(sketch, _brackets(sketch, ranks)) for sketch, ranks in wanted]
-    bounds = literal_table(
-        spark,
-        [(sketch.column_no, [sketch.grid[step] for span in own for step in span]) for sketch, own in spans],
-        "column_no int, bounds array<double>",
-    )
-    # A value between brackets counts as the top of the bracket below it, which moves no wanted rank.
-    clamped = (
-        f"if(value >= get(bounds, {2 * span}), least(value, get(bounds, {2 * span + 1})), null)"
-        for span in range(max(len(own) for _, own in spans))
-    )
-    counted = (
-        melt(df, columns)
-        .where("value is not null")
-        .join(F.broadcast(bounds), "column_no")
-        .groupBy("column_no", F.expr(f"greatest(double('-inf'), {', '.join(clamped)})").alias("value"))
-        .agg(F.count("*").alias("copies"))
-    )
-    most_candidates = max(
-        sketch.value_count * sum(last - first + 2 for first, last in own) / _GRID_STEPS for sketch, own in spans
-    )
-    slices = math.ceil(most_candidates / _CANDIDATES_PER_TASK)
-    if slices > 1:
-        counted, slices = checkpoint(counted), slices * len(wanted)
-    ranked = Series(["value"], ["column_no"], slices=slices).scan(counted, {"through": F.col("copies")})
-    ranks = literal_table(
-        spark, [(sketch.column_no, rank) for sketch, own in wanted for rank in own], "column_no int, rank bigint"
-    )
-    hits = ranked.join(F.broadcast(ranks), "column_no").where("through - copies <= rank and rank < through")
-    return hits.select("column_no", "rank", "value").collect()
-
-
-def order_statistics(
-    df: DataFrame, columns: Sequence[str], ranks_of: Callable[[int, int], Iterable[int]]
-) -> dict[str, SortedColumn]:
-    """The exact values at chosen ranks of each column, in two scans and without sorting the table.
-
-    ``ranks_of(rows, value_count)`` names the ranks. A sketch with a guaranteed rank error brackets each
-    of them, and only the distinct values inside the brackets, under 1% of the column per rank, are
-    shuffled. Spark's exact ``percentile`` would gather every distinct value in one task.
-    """
-    sketches = _sketch_columns(df, columns) if columns else []
-    wanted = [
-        (sketch, sorted(set(ranks_of(sketch.rows, sketch.value_count))))
-        for sketch in sketches
-        if sketch.value_count
-    ]
-    found: list[dict[int, float]] = [{} for _ in columns]
-    for column_no, rank, value in _values_at_ranks(df, columns, wanted) if wanted else ():
-        found[column_no][rank] = value
-    sizes = {sketch.column_no: (sketch.rows, sketch.value_count) for sketch in sketches}
-    return {name: SortedColumn(*sizes.get(no, (0, 0)), found[no]) for no, name in enumerate(columns)}
-
-
-def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], shares: Sequence[float]
-) -> dict[str, list[float | None]]:
-    """Exact, linearly interpolated quantiles of each column's non-null values; None if it has none."""
-    ordered = order_statistics(
-        df, columns, lambda _, count: (rank for share in shares for rank in quantile_ranks(count, share))
-    )
-    return {
-        name: [
-            interpolate(column.at_rank.__getitem__, column.value_count, share) if column.value_count else None
-            for share in shares
-        ]
-        for name, column in ordered.items()
-    }
-
-
-def exact_quantile(df: DataFrame, column: str, share: float) -> float | None:
-    """One exact, linearly interpolated quantile of one column."""
-    return exact_quantiles(df, [column], [share])[column][0]
-
-
-ship_with_tasks(__name__)

@@ -56,7 +56,15 @@ def score_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's score range, and its alarms and F1 at four thresholds, on validation and test rows."""
     scored = _at_saved_thresholds(spark, data_dir, "validation", "test")
     return metrics.score_diagnostics(scored, _MODEL_AND_SPLIT).select(
-        *_MODEL_AND_SPLIT, "threshold_name", "threshold", "positives", "min_score", "max_score", "mean_score", "flagged", "f1"
+        *_MODEL_AND_SPLIT,
+        "threshold_name",
+        "threshold",
+        "positives",
+        "min_score",
+        "max_score",
+        "mean_score",
+        "flagged",
+        "f1",
     )
 
 

@@ -20,6 +20,11 @@ def _with_efficiency_and_stability(cycles: DataFrame) -> DataFrame:
     return labels.derive_stability(cycles.withColumn(labels.EFFICIENCY, energy_efficiency(cycles)))
 
 
+def _with_regimes(cycles: DataFrame) -> DataFrame:
+    rated = with_indicators(cycles)
+    return clustering.operating_regimes(rated, stability="process_stability", waste="predicted_material_waste")
+
+
 def waste_severity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A waste score from wear, vibration, inefficiency and instability, with its severity and flag."""
     labelled = labels.waste_labels(_with_efficiency_and_stability(load_history(spark, data_dir)))
@@ -68,11 +73,21 @@ def isolation_anomaly_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four clusters of cycles, each named from its average efficiency, stability and waste."""
-    cycles = with_indicators(load_history(spark, data_dir))
-    regimes = clustering.operating_regimes(cycles, stability="process_stability", waste="predicted_material_waste")
+    regimes = _with_regimes(load_history(spark, data_dir))
     return regimes.select("cycle_id", "operational_regime", "operational_regime_name")
 
 
+def regime_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each operating regime, and the averages from which it has its name."""
+    regimes = _with_regimes(load_history(spark, data_dir)).groupBy("operational_regime", "operational_regime_name")
+    return regimes.agg(
+        F.count("*").alias("cycles"),
+        F.avg("energy_efficiency").alias("mean_efficiency"),
+        F.avg("process_stability").alias("mean_stability"),
+        F.avg("predicted_material_waste").alias("mean_waste"),
+    )
+
+
 def define_cycle_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main labels of every family, from the written labelled table."""
     return define_labels(spark, history_path(data_dir), scratch_folder(spark, "labels")).select(
@@ -95,6 +110,17 @@ def normalize_anomaly_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalized.select("review_id", "cycle_id", "spelling", "is_anomaly", "unmapped")
 
 
+def unmapped_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty commonest verdicts that can't be read, so that their spellings can be taught or corrected."""
+    verdicts = load(spark, data_dir, "label_reviews").select("review_id", "is_anomaly").distinct()
+    return reviews.unmapped_spellings(reviews.normalize_labels(verdicts)).withColumnRenamed("rows", "reviews")
+
+
+def check_cycle_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the cycles' own anomaly labels are present, numeric, binary and positive often enough to train on."""
+    return reviews.check_labels(load_history(spark, data_dir), "anomaly_label")
+
+
 def check_label_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each returned review sheet has labels that are present, numeric, binary and positive often enough."""
     verdicts = load(spark, data_dir, "label_reviews").select("review_id", "batch_id", "is_anomaly")

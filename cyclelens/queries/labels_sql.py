@@ -84,9 +84,21 @@ FROM scored"""
 
 NORMALIZE_ANOMALY_LABELS = f"""
 WITH {_REVIEWS}
-SELECT review_id, cycle_id, spelling, verdict AS is_anomaly, coalesce(spelling, '') <> '' AND verdict IS NULL AS unmapped
+SELECT review_id, cycle_id, spelling, verdict AS is_anomaly,
+    coalesce(spelling, '') <> '' AND verdict IS NULL AS unmapped
 FROM reviews"""
 
+UNMAPPED_LABEL_SPELLINGS = f"""
+SELECT spelling, count(*) AS reviews FROM ({NORMALIZE_ANOMALY_LABELS}) WHERE unmapped
+GROUP BY spelling ORDER BY reviews DESC, spelling LIMIT 20"""
+
+CHECK_CYCLE_LABELS = """
+SELECT *, violations = 0 AS passed FROM (
+    SELECT unnest(['not_null', 'numeric', 'binary', 'min_positives']) AS check_name,
+        unnest([count(*) - count(anomaly_label), 0, count(*) FILTER (anomaly_label NOT IN (0, 1)),
+            greatest(5 - count(*) FILTER (anomaly_label = 1), 0)]) AS violations
+    FROM cycle_history)"""
+
 CHECK_LABEL_BATCHES = f"""
 WITH {_REVIEWS},
 counts AS (

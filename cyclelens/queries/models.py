@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclelens.ml import clustering, detector
+from cyclelens.ml.components import PrincipalComponents
 from cyclelens.ml.supervised import Ridge, rank_anomaly_features, urgency_target
 from cyclelens.plans.detection import diagnose_detector, score_cycles, train_detector
 from cyclelens.plans.engineering import extract_components
@@ -19,6 +20,11 @@ def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_components(spark, history_path(data_dir), scratch_folder(spark, "components"))
 
 
+def component_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the measures' total variance that each of the five principal components explains."""
+    return PrincipalComponents.fit(load_history(spark, data_dir), CYCLE_MEASURES).variance_report(spark)
+
+
 def equipment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cycle's equipment state, one of three clusters, and its distance from that state's mean."""
     clustered = clustering.equipment_clusters(load_history(spark, data_dir), with_distance=True)
@@ -100,5 +106,10 @@ def score_cycles_with_saved_detector(spark: SparkSession, data_dir: str) -> Data
     cycles, folder = history_path(data_dir), scratch_folder(spark, "scoring")
     train_detector(spark, cycles, f"{folder}/training", test_share=0.0)
     return score_cycles(spark, f"{folder}/training/detector", cycles, folder).selectExpr(
-        "cycle_id", "(anomaly_label in (0, 1)) is true as inspected", "filled_inputs", "probability", "threshold", "flagged"
+        "cycle_id",
+        "(anomaly_label in (0, 1)) is true as inspected",
+        "filled_inputs",
+        "probability",
+        "threshold",
+        "flagged",
     )

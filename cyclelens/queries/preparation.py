@@ -16,6 +16,7 @@ from cyclelens.operators.indicators import with_indicators
 from cyclelens.operators.neighbours import nearest_neighbours
 from cyclelens.operators.profiling import screen_features
 from cyclelens.operators.reports import WASTE
+from cyclelens.operators.reviews import check_synthetic
 from cyclelens.operators.sampling import split_with_folds
 from cyclelens.plans.augmentation import add_anomalies, labelled_points, rebalance_cycles
 from cyclelens.plans.engineering import write_feature_list
@@ -111,6 +112,12 @@ def generate_synthetic_anomalies(spark: SparkSession, data_dir: str) -> DataFram
     return made.select("synthetic_id", "source_cycle_id", "anomaly_label", "is_synthetic", measures)
 
 
+def check_synthetic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a freshly written table of synthetic anomalies is non-empty and flagged throughout."""
+    made = add_anomalies(spark, history_path(data_dir), scratch_folder(spark, "synthetic"), faults=FAULTS)
+    return check_synthetic(made, "anomaly_label")
+
+
 def append_targeted_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cycles followed by synthetic ones with wear, vibration, drive, waste and gripper faults."""
     output = scratch_folder(spark, "augmented")

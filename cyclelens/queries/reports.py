@@ -66,6 +66,12 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.class_distribution(load_history(spark, data_dir), classes)
 
 
+def rule_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cycles per class of each rule-based label, which shows whether its bins suit the plant."""
+    classes = {name: (F.col(name), bins.labels) for name, bins in labels.LABEL_BINS.items()}
+    return reports.class_distribution(labels.rule_labels(load_history(spark, data_dir)), classes)
+
+
 def station_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each station's cycles are flagged for waste, maintenance, energy, quality and anomalies."""
     flagged = (

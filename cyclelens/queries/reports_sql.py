@@ -95,7 +95,8 @@ FROM classes LEFT JOIN counts USING (label_name, class_order)"""
 STATION_FLAG_RATES = f"""
 WITH flags AS (
     SELECT station_id,
-        unnest(['high_waste_binary', 'maintenance_required', 'energy_waste', 'quality_issue', 'is_anomaly']) AS flag_name,
+        unnest(['high_waste_binary', 'maintenance_required', 'energy_waste', 'quality_issue', 'is_anomaly'])
+            AS flag_name,
         unnest([high_waste_binary, maintenance_required, energy_waste, quality_issue,
             {flag("anomaly_label = 1")}]) AS raised
     FROM ({DEFINED_RULE_LABELS}) JOIN cycle_history USING (cycle_id))

@@ -33,7 +33,8 @@ def binned(value: str, edges: Iterable[float], labels: Iterable[str | float]) ->
     """The label of the left-open interval that the value lies in."""
     edges = list(edges)
     cases = (
-        f"WHEN {value} > {low} AND {value} <= {high} THEN {label!r}" for low, high, label in zip(edges, edges[1:], labels)
+        f"WHEN {value} > {low} AND {value} <= {high} THEN {label!r}"
+        for low, high, label in zip(edges, edges[1:], labels)
     )
     return f"(CASE {' '.join(cases)} END)"
 

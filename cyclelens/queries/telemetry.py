@@ -49,7 +49,11 @@ def cycle_sensor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def leading_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 1,000 records, as a trial extract."""
     return readings.leading_readings(load(spark, data_dir, _READINGS), 1000).select(
-        "reading_id", "record_no", "station_id", "reading_time", F.array_size(F.map_keys("sensor_values")).alias("sensor_count")
+        "reading_id",
+        "record_no",
+        "station_id",
+        "reading_time",
+        F.array_size(F.map_keys("sensor_values")).alias("sensor_count"),
     )
 
 

@@ -61,6 +61,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def holds_only_table_parts(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder with nothing in it but what a table write leaves there."""
+    file_system, location = _locate(spark, path)
+    _, parts = _locate(spark, path + "/{part-*,_SUCCESS,_temporary,.*.crc}")
+    return len(file_system.listStatus(location)) == len(file_system.globStatus(parts) or ())
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from its file system's root, without scheme or host."""
     file_system, location = _locate(spark, path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from cyclelens.functions.sql_text import finite_sql, quoted
 from cyclelens.functions.times import parse_time
 from cyclelens.session import keep_wide_plans_compiled, run_together
 from cyclelens.sources.schemas import SCHEMAS
-from cyclelens.sources.storage import scratch_folder
+from cyclelens.sources.storage import absolute_path, exists, holds_only_table_parts, scratch_folder
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # RFC 4180 quoting, with padding and line breaks kept.
@@ -64,12 +65,26 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return nulls_for_non_finite(rows)
 
 
+def _save_mode(df: DataFrame, path: str) -> str:
+    """A write may replace an earlier result, but neither its own input nor anything else."""
+    spark = df.sparkSession
+    if not exists(spark, path):
+        return "errorifexists"
+    if not holds_only_table_parts(spark, path):
+        raise FileExistsError(f"{path} holds something other than an earlier result")
+    folder = absolute_path(spark, path)
+    if any(unquote(urlsplit(file).path).startswith(f"{folder}/") for file in df.inputFiles()):
+        raise FileExistsError(f"{path} is the input of what would replace it")
+    return "overwrite"
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write the rows as a folder in the format that its name tells, in place of an earlier result."""
+    mode = _save_mode(df, path)
     if _format_of(path) == "csv":
-        nulls_for_non_finite(df).write.save(path, "csv", "overwrite", timestampNTZFormat=_MICROSECONDS, **_CSV_WRITING)
+        nulls_for_non_finite(df).write.save(path, "csv", mode, timestampNTZFormat=_MICROSECONDS, **_CSV_WRITING)
     else:
-        df.write.save(path, _format_of(path), "overwrite", timestampNTZFormat=_MICROSECONDS)
+        df.write.save(path, _format_of(path), mode, timestampNTZFormat=_MICROSECONDS)
 
 
 def store(df: DataFrame, path: str | None = None) -> DataFrame:
@@ -78,7 +93,7 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     For a wide table that is scanned many times this beats a checkpoint: each scan reads only its columns.
     """
     path = path or scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path, mode="overwrite")
+    df.write.parquet(path, _save_mode(df, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cyclelens.operators.skew import lookup
+from cyclelens.operators.skew import lookup, top_per_group
+from cyclelens.session import task_count
 from cyclelens.sources.stored_table import StoredTable
 from cyclelens.sources.telemetry_dumps import parse_dumps
 from cyclelens.streaming.runner import open_stream, start_batches
@@ -44,13 +45,11 @@ def current_readings(spark: SparkSession, output: str) -> DataFrame:
 
 
 def load_uploads(uploads: DataFrame, batch_no: int, output: str) -> None:
-    """Parse the uploads that are newer than any seen for their path, and enter them in the ledger."""
+    """Parse the uploads, reading each text once, and enter those that are their path's latest in the ledger."""
     spark = uploads.sparkSession
     ledger, entries = file_ledger(spark, output), _entries(spark, output)
-    newest = uploads.groupBy("file_path").agg(F.max("file_id").alias("file_id"))
-    known = ledger.read(before=batch_no).selectExpr("file_path", "file_id as known_id")
-    newer = newest.join(known, "file_path", "left").where("known_id is null or known_id < file_id")
-    entries.write(batch_no, parse_dumps(lookup(uploads, newer.select("file_id"), ["file_id"], "left_semi")))
+    # Parsing costs far more than shuffling, and a micro-batch may come from a single file.
+    entries.write(batch_no, parse_dumps(uploads.repartition(task_count(spark), "file_id")))
 
     parsed = entries.batch(batch_no)
     broken_files(spark, output).write(batch_no, parsed.where("reason is not null"))
@@ -61,7 +60,9 @@ def load_uploads(uploads: DataFrame, batch_no: int, output: str) -> None:
         F.min("reading_at").alias("earliest_at"),
         F.max("reading_at").alias("latest_at"),
     )
-    ledger.write(batch_no, summaries)
+    latest = top_per_group(summaries, ["file_path"], [F.desc("file_id")], 1, "place")
+    known = ledger.read(before=batch_no).selectExpr("file_path", "file_id as known_id")
+    ledger.write(batch_no, latest.join(known, "file_path", "left").where("known_id is null or known_id < file_id"))
 
 
 def start_dump_loader(

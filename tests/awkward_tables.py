@@ -17,7 +17,7 @@ START = datetime(2025, 3, 9, 1, 58)
 _ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0)
 _ODD_VALUES = (None, "", " ", "NaN", " nan ", "0", " 61.5 ", "+6e1", ".5", "7.")
 _TEXT_VALUES = ("ERR", "1e999", "Infinity", "1d", "0x1p3", "12,5", "1_0")
-_BAD_TIMES = (None, "", "clock not set", "2025-02-30T08:15:00Z", "2025-03-04T24:00:00", "2025-03-04", "2025-03-04 10:00")
+_BAD_TIMES = (None, "", "not set", "2025-02-30T08:15:00Z", "2025-03-04T24:00:00", "2025-03-04", "2025-03-04 10:00")
 
 
 def write_rows(path, table, rows):
@@ -74,7 +74,8 @@ def dumps(rng):
     texts = [
         whole,
         f" \n{{{repeated}, {repeated}}}\r\n",
-        '{"junk": null, "": 5, "2025-03-09 02:30:00": {"Sensor_values": [1], "Images": "x"}, "b": {"sensor_values": {}}}',
+        '{"junk": null, "": 5, "b": {"sensor_values": {}}}',
+        '{"2025-03-09 02:30:00": {"Sensor_values": [1], "Images": "x"}}',
         '{"2025-03-09 02:31:00": {"Sensor_values": {}, "Images": [null]}}',
         "{}",
         whole[:-1],
@@ -96,7 +97,8 @@ def sheet_rows(rng):
     cells = (None, "", " ", "1", " 2.5 ", "-3E+2", "7", "8", "9")
     sheets = {
         (1, 0): [["small"]],
-        (1, 1): [["Title"], [], ["a", "b", None, "d", "e"], *(["x", *rng.choices(cells, k=rng.randrange(5))] for _ in range(40))],
+        (1, 1): [["Title"], [], ["a", "b", None, "d", "e"]]
+        + [["x", *rng.choices(cells, k=rng.randrange(5))] for _ in range(40)],
         (2, 2): [["1", None, "2"], ["1", None, "2"], ["a", None, "3"]],
         (2, 1): [["4", "", "12,5", "5"], ["a", "", "b", "6"], [None, None]],
         (3, 0): [[], [None, " "]],
@@ -140,7 +142,8 @@ def samples(rng):
 
 
 def cycles(rng):
-    urgencies = (None, "", "none", "LOW", "low ", "Critical", "urgent", "high", 'a,"b"\\', " two\r\nlines\n", "a\rb", "点検")
+    urgencies = (None, "", "none", "LOW", "low ", "Critical", "urgent", "high")
+    urgencies += ('a,"b"\\', " two\r\nlines\n", "a\rb", "点検")
     rows = []
     for no in range(150):
         row = {name: _measure(rng, 1, 90) for name in CYCLE_MEASURES}
@@ -167,10 +170,11 @@ def cycles(rng):
 
 
 def reviews(rng):
-    verdicts = (None, "", " ", "1", "1.0", "1e0", "-1", "-0", " 0", "TRUE\n", " yes\xa0", "\x85N", "y e s", "ｙｅｓ", "１", "2")
+    verdicts = (None, "", " ", "1", "1.0", "1e0", "-1", "-0", " 0", "TRUE\n")
+    verdicts += ("\N{EM SPACE}yes\xa0", "\x85N", "y e s", "ｙｅｓ", "１", "2")
     times = (None, START, START, START + timedelta(hours=1))
     cycle_ids = (None, 404, *range(2**60, 2**60 + 200, 5))
-    rows = [(no, no // 70, rng.choice(cycle_ids), rng.choice(times), rng.choice(verdicts), 'a, "b"\n') for no in range(213)]
+    rows = [(no, no // 70, *map(rng.choice, (cycle_ids, times, verdicts)), 'a, "b"\n') for no in range(213)]
     return _with_repeats(rows, rng)
 
 

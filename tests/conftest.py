@@ -6,6 +6,7 @@ import pytest
 
 from cyclelens.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.helpers import paths_for_large_data
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +18,9 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -Xms2g -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -52,14 +55,5 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths meant for large data: no table is small enough to broadcast, and any key may be heavy."""
-    settings = {
-        "spark.cyclelens.maxBroadcastBytes": "0",
-        "spark.cyclelens.heavyKeyRows": "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with paths_for_large_data(spark):
+        yield

@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,23 @@ from cyclelens.sources.schemas import CYCLE_MEASURES, SCHEMAS
 MEASURES = list(CYCLE_MEASURES)
 
 
+@contextmanager
+def paths_for_large_data(spark):
+    """Count no table as small enough to broadcast, and any key as heavy."""
+    settings = {
+        "spark.cyclelens.maxBroadcastBytes": "0",
+        "spark.cyclelens.heavyKeyRows": "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def _close(actual, expected):
     if isinstance(actual, (list, tuple)) and isinstance(expected, (list, tuple)):
         return len(actual) == len(expected) and all(map(_close, actual, expected))

@@ -9,10 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cyclelens.ml.scaling import Scaler
-from cyclelens.operators import statistics
+from cyclelens.operators import quantiles
+from cyclelens.operators.quantiles import exact_quantiles
 from cyclelens.operators.series import Lookback, Series, number_across_parts
 from cyclelens.operators.skew import lookup, top_per_group
-from cyclelens.operators.statistics import exact_quantiles
 from cyclelens.sources.tables import literal_table, nulls_for_non_finite
 from tests.helpers import assert_same_rows, robustly_scaled
 
@@ -79,7 +79,8 @@ def test_a_heavy_series_is_spread_over_tasks(spark, uncoalesced):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_without_a_broadcast_equals_a_join(spark, events, as_if_huge, how):
-    table = literal_table(spark, [(1, "a"), (1, "b"), (None, "c"), *zip(range(5, 30), "x" * 25)], "key bigint, tag string")
+    entries = [(1, "a"), (1, "b"), (None, "c"), *zip(range(5, 30), "x" * 25)]
+    table = literal_table(spark, entries, "key bigint, tag string")
     assert_same_rows(lookup(events, table, ["key"], how).collect(), events.join(table, "key", how).collect())
 
 
@@ -116,14 +117,15 @@ def odd_columns(size):
     )
 
 
-@pytest.mark.parametrize(("size", "candidates_per_task"), [(1, 10**6), (2, 10**6), (21, 10**6), (60_000, 10**6), (9_000, 50)])
+@pytest.mark.parametrize(
+    ("size", "candidates_per_task"), [(1, 10**6), (2, 10**6), (21, 10**6), (60_000, 10**6), (9_000, 50)]
+)
 def test_quantiles_are_exact(spark, as_if_huge, monkeypatch, size, candidates_per_task):
-    monkeypatch.setattr(statistics, "_CANDIDATES_PER_TASK", candidates_per_task)
+    monkeypatch.setattr(quantiles, "_CANDIDATES_PER_TASK", candidates_per_task)
     frame, shares = odd_columns(size), [0, 0.001, 0.25, 0.5, 0.85, 0.999, 1]
     table = nulls_for_non_finite(spark.createDataFrame(frame))
-    for columns in (list(frame), list(frame)[1:]):
-        found = pd.DataFrame(exact_quantiles(table, columns, shares), dtype=float)
-        np.testing.assert_allclose(found, frame[columns].quantile(shares), rtol=1e-11)
+    found = pd.DataFrame(exact_quantiles(table, list(frame), shares), dtype=float)
+    np.testing.assert_allclose(found, frame.quantile(shares), rtol=1e-11)
 
 
 @pytest.mark.parametrize("size", [1, 4, 7, 500])

@@ -45,7 +45,8 @@ def test_the_threshold_gives_the_best_out_of_fold_f1(training):
 
 
 def test_the_summary_records_the_training(training, medium_dir):
-    test, summary = training[0].query("split_name == 'test'"), json.loads((training[1] / "training_summary.json").read_text())
+    test = training[0].query("split_name == 'test'")
+    summary = json.loads((training[1] / "training_summary.json").read_text())
     assert summary["final_confusion_matrix"] == pd.crosstab(test.label, test.flagged).values.tolist()
     assert (summary["n_features"], summary["feature_sample"], summary["random_seed"]) == (72, MEASURES[:20], 42)
     assert (summary["test_support"], summary["test_positive_support"]) == (len(test), test.label.sum())
@@ -105,7 +106,8 @@ def test_streamed_scores_equal_batch_scores_across_a_restart(spark, saved, small
 def test_folds_never_see_their_own_rows_and_ignore_row_order(spark, medium_dir):
     shuffled = load_history(spark, medium_dir).withColumn("coin", F.pmod(F.xxhash64("cycle_id"), F.lit(2)))
     examples = labelled_examples(shuffled, MEASURES[:6], "coin")
-    first, second = (by_cycle(out_of_fold_scores(rows, MEASURES[:6], QUICK)) for rows in (examples, examples.repartition(5)))
+    first = by_cycle(out_of_fold_scores(examples, MEASURES[:6], QUICK))
+    second = by_cycle(out_of_fold_scores(examples.repartition(5), MEASURES[:6], QUICK))
     assert first.equals(second) and roc_area(first.label, first.probability) == pytest.approx(0.5, abs=0.05)
     sizes = pd.crosstab(first.fold_no, first.label)
     assert len(sizes) == 3 and (sizes.max() - sizes.min() <= 1).all()

@@ -13,7 +13,7 @@ from cyclelens.queries import features as feature_queries
 from cyclelens.queries import labels as label_queries
 from cyclelens.queries.features_sql import ENGINEERED_FORMULA_FEATURES
 from cyclelens.queries.labels_sql import DEFINED_RULE_LABELS
-from cyclelens.queries.reports import feature_and_label_catalog
+from cyclelens.queries.reports import feature_and_label_catalog, rule_label_distribution
 from cyclelens.sources.tables import history_path, literal_table, load_history, write_table
 from tests.helpers import MEASURES, assert_matches_sql, by_cycle, report
 
@@ -63,14 +63,16 @@ def test_the_formulas_on_a_worked_cycle(spark):
 
 
 def test_a_table_without_stations_is_one_series(spark):
-    wear = literal_table(spark, zip([0, 1, 2, 3, 100], [61.0, 68.0, 76.0, 42.0, 65.0]), "cycle_id int, tool_wear double")
+    rows = [(0, 61.0), (1, 68.0), (2, 76.0), (3, 42.0), (100, 65.0)]
+    wear = literal_table(spark, rows, "cycle_id int, tool_wear double")
     result = by_cycle(features.history_features(wear.repartition(3)))
     assert result.tool_wear_rate.tolist() == [0, 7, 8, -34, 23]
     assert result.cumulative_tool_wear.tolist() == [61, 129, 205, 247, 312]
 
 
 def test_sensor_groups_take_in_new_sensors_and_no_derived_columns(spark, small_dir):
-    cycles = features.formula_features(load_history(spark, small_dir).withColumn("Q_VFD5_Temperature_max", F.lit(500.0)))
+    fifth_drive = load_history(spark, small_dir).withColumn("Q_VFD5_Temperature_max", F.lit(500.0))
+    cycles = features.formula_features(fifth_drive)
     assert sensor_columns(cycles, "vfd", "temperature") == [*MEASURES[:12], "Q_VFD5_Temperature_max"]
     assert cycles.select("max_vfd_temperature").distinct().collect() == [(500.0,)]
     assert not {"cycle_id", "station_id", "waste_label", "anomaly_label", *ALL_LABELS} & set(model_inputs(cycles))
@@ -134,7 +136,8 @@ def test_scores_are_reweighted_and_labels_stay_null_for_absent_inputs(spark, sma
 
 def test_any_set_of_sensors_gets_the_features_that_it_allows(spark, small_dir, tmp_path):
     renamed = [f"{name} as {name.replace('conv', 'Lift')}" for name in MEASURES[12:18]]
-    write_table(load_history(spark, small_dir).selectExpr("cycle_id", "vibration_level", *renamed), history_path(tmp_path))
+    lifts = load_history(spark, small_dir).selectExpr("cycle_id", "vibration_level", *renamed)
+    write_table(lifts, history_path(tmp_path))
     with pytest.warns(UserWarning, match="capability_level"):
         result = by_cycle(feature_queries.features_for_any_sensor_set(spark, str(tmp_path)))
     assert {"speed_stability", "Lift1_speed_mean_trend", "pca_component_5", *ALL_LABELS} <= set(result)
@@ -143,6 +146,13 @@ def test_any_set_of_sensors_gets_the_features_that_it_allows(spark, small_dir, t
     assert result.is_anomaly.sum() > 0
 
 
+def test_rule_label_classes_are_counted(spark, awkward_dir):
+    labelled = labels.rule_labels(load_history(spark, awkward_dir)).select(*labels.LABEL_BINS).toPandas()
+    counted = rule_label_distribution(spark, awkward_dir).where("cycles > 0").collect()
+    expected = labelled.fillna("unclassified").melt().value_counts().to_dict()
+    assert {(row.label_name, row.class_name): row.cycles for row in counted} == expected
+
+
 def test_the_catalog_covers_every_family(spark, small_dir):
     catalog = feature_and_label_catalog(spark, small_dir).toPandas()
     assert catalog.groupby("role").family.nunique().to_dict() == {"feature": 8, "label": 7, "input": 1}

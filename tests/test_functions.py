@@ -37,7 +37,8 @@ def test_number_parsing_agrees_with_the_decimal_grammar_on_all_short_texts(spark
 
 
 def test_times_are_read_as_utc(spark):
-    same_instant = ["2025-03-09T02:30:00", "2025-03-09 02:30:00Z", "2025-03-09T04:30:00+02:00", "2025-03-08T23:00:00-03:30"]
+    same_instant = ["2025-03-09T02:30:00", "2025-03-09 02:30:00Z"]
+    same_instant += ["2025-03-09T04:30:00+02:00", "2025-03-08T23:00:00-03:30"]
     assert applied(spark, parse_time, same_instant, "string") == [datetime(2025, 3, 9, 2, 30)] * 4
     assert applied(spark, parse_time, ["2024-02-29T00:00:00.1234567-00:30"], "string") == [
         datetime(2024, 2, 29, 0, 30, 0, 123456)
@@ -52,7 +53,8 @@ def test_unreal_and_partial_times_are_null(spark):
 
 def test_periods_are_floored_to_the_microsecond(spark):
     origin = time_literal(datetime(1969, 12, 31, 23, 59, 30))
-    moments = [datetime(1970, 1, 1, 0, 0, 29, 999999), datetime(1970, 1, 1, 0, 0, 30), datetime(1969, 12, 31, 23, 59, 29)]
+    moments = [datetime(1970, 1, 1, 0, 0, 29, 999999), datetime(1970, 1, 1, 0, 0, 30)]
+    moments.append(datetime(1969, 12, 31, 23, 59, 29))
     assert applied(spark, lambda x: periods_between(origin, x, 60), moments, "timestamp_ntz") == [0, 1, -1]
     assert applied(spark, clock_minute, moments[2:], "timestamp_ntz") == [datetime(1969, 12, 31, 23, 59)]
 
@@ -95,7 +97,8 @@ def test_unicode_space_is_trimmed_only_at_the_ends(spark):
 
 
 def test_column_names_never_clash():
-    assert column_names(["Oil Load", "oil.load", "", "Time"], taken=["time"]) == ["oil_load", "oil_load_2", "unnamed", "time_2"]
+    names = column_names(["Oil Load", "oil.load", "", "Time"], taken=["time"])
+    assert names == ["oil_load", "oil_load_2", "unnamed", "time_2"]
 
 
 def test_draws_have_their_distribution_and_ignore_partitioning(spark):

@@ -49,7 +49,8 @@ def test_merging_writes_its_side_outputs_and_a_rerun_gives_the_same_table(spark,
     assert set(pd.read_parquet(tmp_path / "skipped_runs").reason) == {"missing", "not_csv"}
     sections = ("overview", "indicators", "high_waste_cohort", "top_waste_drivers")
     assert [len(report(tmp_path, section)) for section in sections] == [3, 5, 1, 5]
-    pd.testing.assert_frame_equal(merge_cycles(spark, readings, str(tmp_path), *others).orderBy("cycle_id").toPandas(), cycles)
+    rerun = merge_cycles(spark, readings, str(tmp_path), *others)
+    pd.testing.assert_frame_equal(rerun.orderBy("cycle_id").toPandas(), cycles)
 
 
 def test_merging_needs_only_telemetry_and_can_add_variants(spark, awkward_dir, tmp_path):

@@ -35,7 +35,8 @@ def test_full_reach_is_exact_with_ties_copies_and_outliers(spark, monkeypatch, m
     monkeypatch.setattr(neighbours, "_MAX_PIVOTS", max_pivots)
     monkeypatch.setattr(neighbours, "_QUERIES_PER_TASK", 100)
     rng = np.random.default_rng(3)
-    groups = [rng.integers(5, size=(300, 3)), rng.normal(20, 3, (300, 3)), np.ones((300, 3)), [[1e5, 0, 0], [0, -1e4, 0]]]
+    outliers = [[1e5, 0, 0], [0, -1e4, 0]]
+    groups = [rng.integers(5, size=(300, 3)), rng.normal(20, 3, (300, 3)), np.ones((300, 3)), outliers]
     matrix = rng.permutation(np.vstack(groups))
     points = as_points(spark, matrix)
     index = NeighbourIndex.build(points, 3, cell_size=16)
@@ -65,7 +66,8 @@ def test_anomaly_neighbours(spark, medium_dir, scaled):
     found = preparation.approx_anomaly_neighbours(spark, medium_dir).orderBy("cycle_id", "neighbour_rank").toPandas()
     distances = distance_matrix(anomalies)
     np.testing.assert_allclose(found.distance, np.sort(distances, axis=1)[:, :5].ravel(), atol=1e-9)
-    assert found.neighbour_cycle_id.tolist() == anomalies.index[distances.argsort(kind="stable")[:, :5].ravel()].tolist()
+    nearest = distances.argsort(kind="stable")[:, :5]
+    assert found.neighbour_cycle_id.tolist() == anomalies.index[nearest.ravel()].tolist()
 
 
 def test_new_points_lie_between_near_minority_points(spark, medium_dir, scaled):

@@ -2,30 +2,43 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
-from tests.helpers import assert_matches_sql
+from cyclelens.sources.storage import checkpoint
+from tests.helpers import assert_matches_sql, paths_for_large_data
 
 AREAS = ("telemetry", "machining", "features", "labels", "reports", "preparation", "evaluation", "live")
 
 
-def stated_queries(*areas):
+def stated_queries():
     """Each query with the SQL constant of the same name from the module beside it."""
-    for area in areas:
+    for area in AREAS:
         queries, statements = (importlib.import_module(f"cyclelens.queries.{area}{end}") for end in ("", "_sql"))
         for name, query in inspect.getmembers(queries, inspect.isfunction):
             if not name.startswith("_") and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+                yield name, (query, getattr(statements, name.upper()))
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries(*AREAS)))
-def test_query_matches_its_sql(spark, request, query, sql, tables):
+STATED = dict(stated_queries())
+
+
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir", "awkward_dir as if huge"])
+def outcomes(spark, request):
+    """The data folder, and every query's finished run on it. The queries are small, so they run side by side."""
+    tables, _, as_if_huge = request.param.partition(" ")
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    def run(query):
+        return checkpoint(query(spark, data_dir))
+
+    with paths_for_large_data(spark) if as_if_huge else nullcontext(), ThreadPoolExecutor(6) as pool:
+        return data_dir, {name: pool.submit(run, query) for name, (query, _) in STATED.items()}
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries(*AREAS)))
-def test_query_matches_its_sql_on_the_paths_for_large_data(spark, awkward_dir, as_if_huge, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(outcomes, name):
+    data_dir, runs = outcomes
+    assert_matches_sql(runs[name].result(), STATED[name][1], data_dir)

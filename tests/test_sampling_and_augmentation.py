@@ -57,7 +57,10 @@ def test_faults_have_their_stated_sizes(spark):
         "id as cycle_id",
         "1 as is_anomaly",
         "2 as equipment_cluster",
-        *(f"100D as {name}" for name in ("tool_wear", "vfd1_temperature_mean", "gripper1_load_mean", "gripper2_load_max")),
+        "100D as tool_wear",
+        "100D as vfd1_temperature_mean",
+        "100D as gripper1_load_mean",
+        "100D as gripper2_load_max",
         "10D as vibration_level",
         "0.6D as waste_label",
         "1e4D as vfd_conv_correlation",
@@ -78,9 +81,11 @@ def test_faults_have_their_stated_sizes(spark):
     assert made[list(expected)].corr().to_numpy() == pytest.approx(np.eye(5), abs=0.06)
     assert made.waste_label.between(0.8, 1).all() and (made.waste_label == 1).mean() == pytest.approx(0.5, abs=0.04)
     assert (made.max_vfd_temperature == made.vfd1_temperature_mean).all()
-    np.testing.assert_allclose(made.gripper_load_asymmetry, (made.gripper1_load_mean - made.gripper2_load_max).abs() / 2)
+    load_gap = (made.gripper1_load_mean - made.gripper2_load_max).abs()
+    np.testing.assert_allclose(made.gripper_load_asymmetry, load_gap / 2)
     constants = ["vfd_temperature_anomaly", "gripper_overload_flag", "equipment_cluster", "vfd_conv_correlation"]
-    assert made[[*constants, "anomaly_severity"]].drop_duplicates().values.tolist() == [[1, 1, 2, 1e4, "synthetic_targeted"]]
+    assert made[constants].drop_duplicates().values.tolist() == [[1, 1, 2, 1e4]]
+    assert set(made.anomaly_severity) == {"synthetic_targeted"}
 
 
 def test_synthetic_rows_depend_on_the_seed_and_not_on_row_order(spark, small_dir):
@@ -109,13 +114,18 @@ def test_without_known_anomalies_the_most_extreme_cycles_are_the_sources(spark):
 
 def test_the_job_validates_and_counts_what_it_wrote(spark, small_dir, empty_dir, tmp_path):
     add_anomalies(spark, history_path(small_dir), str(tmp_path), count=12)
-    assert report(tmp_path, "counts") == [{"original_anomalies": history(small_dir).anomaly_label.sum(), "added_rows": 12}]
+    anomalies = history(small_dir).anomaly_label.sum()
+    assert report(tmp_path, "counts") == [{"original_anomalies": anomalies, "added_rows": 12}]
     assert [check["passed"] for check in report(tmp_path, "checks")] == [True] * 4
 
     assert add_anomalies(spark, history_path(empty_dir), str(tmp_path)).count() == 0
     assert [check["check_name"] for check in report(tmp_path, "checks") if not check["passed"]] == ["not_empty"]
 
 
+def test_faulty_rows_from_awkward_cycles_pass_validation(spark, awkward_dir):
+    assert [check.passed for check in preparation.check_synthetic_anomalies(spark, awkward_dir).collect()] == [True] * 4
+
+
 def test_validation_counts_unmarked_rows_and_absent_flags(spark):
     checks = check_synthetic(literal_table(spark, [(1,), (0,), (None,)], "is_anomaly int"))
     violations = dict(checks.select("check_name", "violations").collect())
@@ -128,7 +138,8 @@ def test_short_stations_get_five_shifted_variants(spark, request, tables):
     cycles = telemetry.assign_reading_cycles(spark, data_dir).toPandas().groupby("station_id").cycle_no.nunique()
     rows = telemetry.jitter_short_stations(spark, data_dir).toPandas()
     assert set(rows.station_id) == set(cycles.index[cycles.between(1, 9)]) != set()
-    assert (rows.is_synthetic == (rows.variant > 0)).all() and rows.variant.value_counts().tolist() == [len(rows) // 6] * 6
+    assert (rows.is_synthetic == (rows.variant > 0)).all()
+    assert rows.variant.value_counts().tolist() == [len(rows) // 6] * 6
 
     pairs = rows[rows.is_synthetic].merge(rows[~rows.is_synthetic], on=["station_id", "cycle_no", "sensor"])
     offsets = pairs.value_mean_x - pairs.value_mean_y

@@ -1,6 +1,7 @@
 """Tables on disk: formats, upserts and the shared folder."""
 
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,13 +18,33 @@ from cyclelens.sources.tables import literal_table, read_table, write_table
 @pytest.mark.parametrize("name", ["table.csv", "table.json", "table"])
 def test_a_table_survives_a_round_trip_and_a_rewrite(spark, tmp_path, name):
     schema = "id bigint, x double, at timestamp_ntz, note string, ok boolean"
-    rows = [(2**62 + 1, 0.1 + 0.2, datetime(2025, 3, 9, 2, 30, 0, 7), ' a,"b"\r\n点検\\ ', True), (2, None, None, "none", None)]
+    rows = [
+        (2**62 + 1, 0.1 + 0.2, datetime(2025, 3, 9, 2, 30, 0, 7), ' a,"b"\r\n点検\\ ', True),
+        (2, None, None, "none", None),
+    ]
     path = str(tmp_path / name)
     write_table(literal_table(spark, [(9, 9.0, None, "old", False)], schema), path)
     write_table(literal_table(spark, rows, schema), path)
     assert sorted(map(tuple, read_table(spark, path, schema).collect()), reverse=True) == rows
 
 
+def test_csv_keeps_every_short_text_of_troublesome_characters(spark, tmp_path):
+    texts = ["".join(letters) for size in (1, 2, 3) for letters in product('a,"\\\r\n\t #', repeat=size)]
+    rows, schema = [(text, no, text) for no, text in enumerate(texts)], "first string, no int, last string"
+    write_table(literal_table(spark, rows, schema), str(tmp_path / "texts.csv"))
+    assert read_table(spark, str(tmp_path / "texts.csv"), schema).orderBy("no").collect() == rows
+
+
+def test_a_write_replaces_neither_foreign_files_nor_its_own_input(spark, tmp_path):
+    table, notes = str(tmp_path / "my table"), tmp_path / "notes.txt"
+    notes.write_text("keep")
+    write_table(spark.range(3), table)
+    for target in (tmp_path, notes, table):
+        with pytest.raises(FileExistsError):
+            write_table(read_table(spark, table), str(target))
+    assert notes.read_text() == "keep" and read_table(spark, table).count() == 3
+
+
 def test_exported_cycle_tables_get_types_and_standard_names(spark, tmp_path):
     path = tmp_path / "cycles.csv"
     path.write_text(
@@ -40,7 +61,8 @@ def test_exported_cycle_tables_get_types_and_standard_names(spark, tmp_path):
 
 
 def test_only_wholly_numeric_text_columns_are_coerced(spark):
-    table = literal_table(spark, [("1", "1", "1"), (" 2e0", "x", "2"), ("", None, "3")], "a string, b string, id string")
+    rows = [("1", "1", "1"), (" 2e0", "x", "2"), ("", None, "3")]
+    table = literal_table(spark, rows, "a string, b string, id string")
     assert list(map(tuple, coerce_numeric(table, exclude=["id"]).collect())) == [
         (1.0, "1", "1"),
         (2.0, "x", "2"),

@@ -16,7 +16,12 @@ from tests.helpers import assert_matches_sql
 
 JOBS = {
     "ledger": (dumps.start_dump_loader, dumps.file_ledger, "telemetry_files", live_sql.STREAM_TELEMETRY_FILES),
-    "minutes": (minutes.start_minute_rollup, minutes.station_minutes, "telemetry_readings", live_sql.STREAM_CYCLE_ROLLUP),
+    "minutes": (
+        minutes.start_minute_rollup,
+        minutes.station_minutes,
+        "telemetry_readings",
+        live_sql.STREAM_CYCLE_ROLLUP,
+    ),
     "episodes": (alerts.start_limit_alerts, alerts.alert_episodes, "telemetry_readings", live_sql.STREAM_LIMIT_ALERTS),
     "stations": (wear.start_wear_monitor, wear.station_wear, "cycle_history", live_sql.STREAM_WEAR_MONITOR),
 }
@@ -66,7 +71,7 @@ def test_a_late_reading_joins_two_episodes(spark, tmp_path):
         rows = [(second, 1, time, START, [("Q_VFD1_Temperature", "60")], None) for second, time in zip(seconds, times)]
         deliver(spark, alerts.start_limit_alerts, tmp_path, "telemetry_readings", rows)
         stored = alerts.alert_episodes(spark, str(tmp_path)).read().collect()
-        return sorted(((row.started_at - START).seconds, (row.ended_at - START).seconds, row.breaches) for row in stored)
+        return sorted(((start - START).seconds, (end - START).seconds, count) for _, _, start, end, count, _ in stored)
 
     assert episodes_after(100, 160, 280, 1000) == [(100, 160, 2), (280, 280, 1), (1000, 1000, 1)]
     assert episodes_after(220, 280) == [(100, 280, 4), (1000, 1000, 1)]
@@ -91,5 +96,6 @@ def test_a_newer_upload_replaces_the_readings_of_its_path(spark, tmp_path):
 def test_a_reading_without_a_time_is_quarantined_once(spark, tmp_path):
     for _ in range(2):
         deliver(spark, minutes.start_minute_rollup, tmp_path, "telemetry_readings", [(1, 1, "noon", START, [], None)])
-    assert [row.reason for row in minutes.quarantined_readings(spark, str(tmp_path)).read().collect()] == ["invalid_time"]
+    quarantine = minutes.quarantined_readings(spark, str(tmp_path)).read()
+    assert [row.reason for row in quarantine.collect()] == ["invalid_time"]
     assert minutes.station_minutes(spark, str(tmp_path)).read().isEmpty()

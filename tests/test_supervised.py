@@ -77,7 +77,7 @@ def test_one_class_gives_no_classifier_and_no_labels_give_no_estimates(spark, sm
     cycles = load_history(spark, small_dir).withColumns({"anomaly_label": F.lit(0), "waste_label": F.lit(None)})
     assert train_classifier(cycles, MEASURES[:3], "anomaly_label").predictions.isEmpty()
     estimates = train_waste_regressor(cycles, MEASURES[:3], "waste_label").predictions
-    assert estimates.count() == estimates.where("prediction is null and split_name = 'unlabelled'").count() == cycles.count()
+    assert estimates.groupBy("split_name", "prediction").count().collect() == [("unlabelled", None, cycles.count())]
 
 
 def test_the_models_cope_with_awkward_rows(spark, awkward_dir):
@@ -110,7 +110,8 @@ def test_ridge_weights_solve_the_normal_equations(spark, request, tables):
     penalty, target = np.diag([1.0] * len(MEASURES) + [0.0]), cycles.urgency_label.str.lower().map(levels).fillna(0)
     weights = dict(models.fit_maintenance_weights(spark, data_dir).collect())
     assert list(weights) == list(design)
-    np.testing.assert_allclose(list(weights.values()), np.linalg.solve(design.T @ design + penalty, design.T @ target), atol=1e-8)
+    solution = np.linalg.solve(design.T @ design + penalty, design.T @ target)
+    np.testing.assert_allclose(list(weights.values()), solution, atol=1e-8)
 
 
 def test_important_measures_are_those_that_faults_touch(spark, medium_dir):
@@ -133,12 +134,13 @@ def test_each_detector_gets_its_optimal_sigmoid(spark, request, tables):
     log = pd.read_parquet(f"{data_dir}/detector_scores.parquet").drop_duplicates("score_id")
     log = log[np.isfinite(log.score)]
     fitting = log[(log.split_name == "validation") & log.true_label.isin([0, 1])]
-    fitting = fitting.groupby("model_id").filter(lambda rows: rows.true_label.nunique() == 2 and rows.score.nunique() > 1)
+    fitting = fitting.groupby("model_id").filter(lambda rows: rows[["true_label", "score"]].nunique().min() > 1)
     test = log[(log.split_name == "test") & log.model_id.isin(fitting.model_id)].sort_values("score_id")
 
     found = evaluation.calibrate_detector_scores(spark, data_dir).orderBy("score_id").toPandas()
     assert found.score_id.tolist() == test.score_id.tolist()
-    np.testing.assert_allclose(found.probability, 1 / (1 + np.exp(-(found.slope * test.score.values + found.intercept))))
+    log_odds = found.slope * test.score.values + found.intercept
+    np.testing.assert_allclose(found.probability, 1 / (1 + np.exp(-log_odds)))
     for model, rows in fitting.groupby("model_id"):
         fitted = found[found.model_id == model].iloc[0]
         assert_optimal_sigmoid(rows.true_label, rows.score, fitted.slope, fitted.intercept)

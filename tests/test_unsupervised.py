@@ -21,16 +21,20 @@ def cluster_quality(points, clusters):
     centres = points.groupby(clusters).mean().to_numpy()
     distances = np.linalg.norm(points.to_numpy()[:, None] - centres, axis=2)
     own = distances[np.arange(len(points)), clusters]
-    return (distances.argmin(axis=1) == clusters).mean(), (own**2).sum() / ((points - points.mean()) ** 2).values.sum(), own
+    unexplained = (own**2).mean() / points.var(ddof=0).sum()
+    return (distances.argmin(axis=1) == clusters).mean(), unexplained, own
 
 
 @pytest.mark.parametrize("tables", ALL_TABLES)
 def test_components_equal_those_of_a_singular_value_decomposition(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     points = standardized(history(data_dir)[MEASURES]).to_numpy()
-    axes = np.linalg.svd(points, full_matrices=False)[2][:5].T
+    _, lengths, directions = np.linalg.svd(points, full_matrices=False)
+    axes = directions[:5].T
     axes *= np.sign(axes[np.abs(axes).argmax(axis=0), range(5)])
     np.testing.assert_allclose(by_cycle(models.principal_components(spark, data_dir)), points @ axes, atol=1e-8)
+    shares = models.component_variance(spark, data_dir).toPandas().variance_share
+    np.testing.assert_allclose(shares, lengths[:5] ** 2 / (lengths**2).sum())
 
 
 def test_an_axis_without_variance_gives_zero(spark):
@@ -62,13 +66,19 @@ def test_operating_regimes_are_tight(spark, medium_dir):
     nearest, unexplained, _ = cluster_quality(standardized(inputs), found.operational_regime)
     assert set(found.operational_regime) == {0, 1, 2, 3} and nearest >= 0.95 and unexplained <= 0.6
     means = indicators.groupby(found.operational_regime).transform("mean")
-    expected = np.select([(means > 0.7).all(axis=1), means.process_stability < 0.4], ["optimal", "high_waste"], "normal")
+    conditions = [(means > 0.7).all(axis=1), means.process_stability < 0.4]
+    expected = np.select(conditions, ["optimal", "high_waste"], "normal")
     assert (found.operational_regime_name == expected).all()
+    profiles = labels.regime_profiles(spark, medium_dir).toPandas().set_index("operational_regime")
+    np.testing.assert_allclose(profiles.loc[found.operational_regime, ["mean_efficiency", "mean_stability"]], means)
 
 
 def test_the_first_fitting_name_wins_and_absent_scores_are_neutral(spark):
     rows = [(0, 0.8, 0.8, 0.9), (1, 0.3, 0.8, 0.7), (2, 0.3, 0.8, 0.1), (3, 0.7, 0.9, None)]
-    schema = "operational_regime int, energy_efficiency double, overall_process_stability double, waste_prediction_score double"
+    schema = (
+        "operational_regime int, energy_efficiency double, "
+        "overall_process_stability double, waste_prediction_score double"
+    )
     regimes = literal_table(spark, rows, schema)
     assert [row[-1] for row in name_regimes(regimes).collect()] == ["optimal", "high_waste", "inefficient", "normal"]
     assert {row[-1] for row in name_regimes(regimes.select("operational_regime")).collect()} == {"normal"}
@@ -144,7 +154,8 @@ def test_cardinality_estimates_are_close_and_the_rest_is_exact(spark, request, t
     data_dir = request.getfixturevalue(tables)
     cells = history(data_dir).melt("station_id", MEASURES, "measure")
     exact = cells.groupby(["station_id", "measure"]).value.agg(["count", "size", "nunique"])
-    found = reports.approx_column_cardinality(spark, data_dir).toPandas().set_index(["station_id", "measure"]).sort_index()
+    found = reports.approx_column_cardinality(spark, data_dir).toPandas()
+    found = found.set_index(["station_id", "measure"]).sort_index()
     assert (found.value_count == exact["count"]).all() and (found.value_count + found.n_missing == exact["size"]).all()
     assert (found.stuck == ((exact["count"] > 1) & (exact["nunique"] == 1))).all()
     np.testing.assert_allclose(found.distinct_estimate, exact["nunique"], rtol=0.05)
