@@ -33,7 +33,6 @@ from cyclelens.sources.tables import store
 
 CYCLE_SECONDS = 60
 CYCLE_KEY = ("station_id", "cycle_no")
-_MAX_ROLLUP_SENSORS = 500
 _ROLLUP_FUNCTIONS = {"mean": "avg", "std": "stddev_samp", "max": "max"}
 
 
@@ -156,16 +155,14 @@ def with_jittered_cycles(
     return cycles.withColumn("variant", F.lit(0)).unionByName(copies.withColumns(shifted))
 
 
-def rollup_sensors(readings: DataFrame) -> dict[str, str]:
-    """The key sensors that send numbers, with their column stems: the usual ones first, then as first seen."""
+def rollup_sensors(readings: DataFrame, limit: int) -> dict[str, str]:
+    """Up to ``limit`` key sensors that send numbers, with their column stems; the usual ones come first."""
     candidates = discover_sensors(readings, contains_any(F.col("sensor"), KEY_SENSOR_WORDS))
-    found = [row.sensor for row in candidates.where("sends_numbers").limit(_MAX_ROLLUP_SENSORS + 1).collect()]
-    if len(found) > _MAX_ROLLUP_SENSORS:
-        raise ValueError(f"over {_MAX_ROLLUP_SENSORS} key sensors are too many columns; name the ones to keep")
+    found = [row.sensor for row in candidates.where("sends_numbers").limit(limit).collect()]
     extras = [sensor for sensor in found if sensor not in USUAL_SENSORS]
     taken = [*USUAL_SENSORS.values(), *EQUIPMENT_STATISTICS, *readings.columns]
-    stems = column_names(extras, taken)
-    return {sensor: stem for sensor, stem in USUAL_SENSORS.items() if sensor in found} | dict(zip(extras, stems))
+    stems = USUAL_SENSORS | dict(zip(extras, column_names(extras, taken)))
+    return {sensor: stems[sensor] for sensor in found}
 
 
 def rollup_cycles(readings: DataFrame, sensors: Mapping[str, str], seconds: int = CYCLE_SECONDS) -> DataFrame:
@@ -185,9 +182,8 @@ def rollup_cycles(readings: DataFrame, sensors: Mapping[str, str], seconds: int
     return _per_cycle(values, lambda distinct: distinct.groupBy(*CYCLE_KEY).agg(*statistics))
 
 
-def _numbered_cycles(readings: DataFrame, sensors: Mapping[str, str] | None, variants: int) -> DataFrame:
+def _numbered_cycles(readings: DataFrame, sensors: Mapping[str, str], variants: int) -> DataFrame:
     """The sensor rollups and their noisy copies, with a ``cycle_id`` that orders them in time."""
-    sensors = rollup_sensors(readings) if sensors is None else sensors
     cycles = store(rollup_cycles(readings, sensors))
     if variants:
         cycles = with_jittered_cycles(cycles, [*sensors.values(), *EQUIPMENT_STATISTICS], variants=variants)
@@ -198,18 +194,18 @@ def _numbered_cycles(readings: DataFrame, sensors: Mapping[str, str] | None, var
 
 def build_cycles(
     readings: DataFrame,
+    sensors: Mapping[str, str],
     sheet_rows: DataFrame | None = None,
     runs: DataFrame | None = None,
-    sensors: Mapping[str, str] | None = None,
     variants: int = 0,
 ) -> DataFrame:
     """The cycle table: sensor rollups, machining parameters, tool wear and the five indicators.
 
     Args:
         readings: the telemetry; readings without a valid time are left out.
+        sensors: the column stem of each sensor to roll up, as from ``rollup_sensors``.
         sheet_rows: the stations' machining workbooks, if any.
         runs: the milling runs from ``summarize_runs``, if any.
-        sensors: the column stem of each sensor to roll up; by default all key sensors.
         variants: how many noisy copies to add of each cycle of a station with under ten cycles.
     """
     cycles, parameters, runs = run_together(

@@ -138,7 +138,11 @@ def sensor_catalog(readings: DataFrame) -> DataFrame:
 
 
 def discover_sensors(readings: DataFrame, wanted: Column) -> DataFrame:
-    """The sensors that meet a condition on ``sensor``, in first-seen order, with the kinds of value they send."""
+    """The sensors that meet a condition on ``sensor``, with the kinds of value that they send.
+
+    The usual sensors come first, in their fixed order, and the others follow as they were first seen.
+    """
+    usual_place = F.nullifzero(F.array_position(F.lit(list(USUAL_SENSORS)), F.col("sensor")))
     return (
         _sensor_entries(readings)
         .where(wanted)
@@ -148,7 +152,7 @@ def discover_sensors(readings: DataFrame, wanted: Column) -> DataFrame:
             (F.count("number") > 0).alias("sends_numbers"),
             F.bool_or("is_text").alias("sends_text"),
         )
-        .orderBy("reading_id", "position")
+        .orderBy(usual_place.asc_nulls_last(), "reading_id", "position")
         .select("sensor", "sends_numbers", "sends_text")
     )
 

@@ -20,9 +20,9 @@ def class_sizes(df: DataFrame, label: str = "label") -> tuple[int, int]:
 
 def _shuffled(df: DataFrame, by: str | None, key: str, seed: int, purpose: str) -> DataFrame:
     """Add each row's ``_place``, from 1, in a random order of its class, and the class's ``_size``."""
-    ticketed = df.withColumns({"_ticket": Draws(seed, (key,)).ticket(purpose), "_class": F.col(by) if by else F.lit(0)})
-    placed = Series(["_ticket", key], ["_class"]).scan(ticketed, {"_place": F.lit(1)}, {"_size": F.lit(1)})
-    return placed.drop("_ticket", "_class")
+    ticketed = df.withColumn("_ticket", Draws(seed, (key,)).ticket(purpose))
+    classes = Series(["_ticket", key], [by] if by else [])
+    return classes.scan(ticketed, running={"_place": F.lit(1)}, totals={"_size": F.lit(1)}).drop("_ticket")
 
 
 def split(

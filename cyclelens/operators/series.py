@@ -117,19 +117,18 @@ class Series:
     def _openings(self, sliced: DataFrame, running: list[str], totals: list[str]) -> DataFrame:
         """A row per slice with the sums of the earlier slices, or for ``totals`` of all other slices."""
         sums = sliced.groupBy(*self.keys, "_slice").agg(*(F.sum(name).alias(name) for name in running + totals))
-        if self.keys or totals:
-            series = Window.partitionBy(*self.keys).orderBy("_slice")
-            earlier = series.rowsBetween(Window.unboundedPreceding, -1)
-            whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            openings = sums.withColumns(
-                {
-                    **{name: F.sum(name).over(earlier) for name in running},
-                    **{name: F.sum(name).over(whole) - F.coalesce(name, F.lit(0)) for name in totals},
-                }
-            )
-        else:
-            openings = _single_series_openings(sums)
-        return openings.withColumn("_role", F.lit(_OPENING))
+        if not self.keys:
+            return _single_series_openings(sums, running, totals).withColumn("_role", F.lit(_OPENING))
+        series = Window.partitionBy(*self.keys).orderBy("_slice")
+        earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+        whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return sums.withColumns(
+            {
+                **{name: F.sum(name).over(earlier) for name in running},
+                **{name: F.sum(name).over(whole) - F.coalesce(name, F.lit(0)) for name in totals},
+                "_role": F.lit(_OPENING),
+            }
+        )
 
     def _borrowed(self, sliced: DataFrame, lookback: Lookback) -> DataFrame:
         """Copies of the rows that a slice's first rows look back on, addressed to that slice."""
@@ -144,15 +143,22 @@ class Series:
         )
 
 
-def _single_series_openings(sums: DataFrame) -> DataFrame:
-    """The opening balances of a table that is one series; ``sums`` has one row per slice."""
+def _single_series_openings(sums: DataFrame, running: list[str], totals: list[str]) -> DataFrame:
+    """The opening balances of a table that is one series; ``sums`` has just one row per slice."""
 
-    def add(balance: Sequence, amounts: Sequence) -> list:
-        return [a if b is None else b if a is None else a + b for a, b in zip(balance, amounts)]
+    def add(balance: float | None, amount: float | None) -> float | None:
+        return balance if amount is None else amount + (balance or 0)
 
-    ordered = sorted(sums.collect(), key=lambda row: row["_slice"])
-    balances = accumulate((row[1:] for row in ordered), add)
-    openings = [(row["_slice"], *balance) for row, balance in zip(ordered[1:], balances)]
+    slices = sorted(sums.collect(), key=lambda row: row["_slice"])
+    before = {name: list(accumulate([None, *(row[name] for row in slices)], add)) for name in running + totals}
+    openings = [
+        (
+            row["_slice"],
+            *(before[name][no] for name in running),
+            *(add(before[name][-1], row[name] and -row[name]) for name in totals),
+        )
+        for no, row in enumerate(slices)
+    ]
     return literal_table(sums.sparkSession, openings, sums.schema)
 
 

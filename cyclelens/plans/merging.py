@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclelens.operators import milling, reports
-from cyclelens.operators.cycles import build_cycles
+from cyclelens.operators.cycles import build_cycles, rollup_key_sensors, rollup_sensors
 from cyclelens.operators.readings import untimed_readings
 from cyclelens.plans.ingest import read_sheets
 from cyclelens.session import run_together
@@ -15,17 +15,32 @@ from cyclelens.sources.run_files import read_manifest
 from cyclelens.sources.schemas import SCHEMAS
 from cyclelens.sources.tables import read_table, store, write_report, write_table
 
+MAX_SENSOR_COLUMNS = 200
+
 
 def write_cycles(
-    readings: DataFrame, sheet_rows: DataFrame | None, runs: DataFrame | None, output: str, variants: int = 0
+    readings: DataFrame,
+    sheet_rows: DataFrame | None,
+    runs: DataFrame | None,
+    output: str,
+    variants: int = 0,
+    max_sensors: int = MAX_SENSOR_COLUMNS,
 ) -> DataFrame:
-    """Write ``cycles``, their ``report`` and the ``quarantine`` of readings without a valid time."""
+    """Write ``cycles``, their ``report`` and the ``quarantine`` of readings without a valid time.
+
+    Up to ``max_sensors`` key sensors get columns. If there are more, ``sensor_rollups`` has rows for all.
+    """
     spark = readings.sparkSession
-    cycles, _ = run_together(
-        spark,
-        lambda: store(build_cycles(readings, sheet_rows, runs, variants=variants), f"{output}/cycles"),
-        partial(write_table, untimed_readings(readings), f"{output}/quarantine"),
-    )
+
+    def write_rollups() -> DataFrame:
+        sensors = rollup_sensors(readings, max_sensors + 1)
+        if len(sensors) > max_sensors:
+            sensors.popitem()
+            write_table(rollup_key_sensors(readings), f"{output}/sensor_rollups")
+        return store(build_cycles(readings, sensors, sheet_rows, runs, variants), f"{output}/cycles")
+
+    quarantine = partial(write_table, untimed_readings(readings), f"{output}/quarantine")
+    cycles, _ = run_together(spark, write_rollups, quarantine)
     sections = {
         "overview": partial(reports.production_overview, cycles),
         "indicators": partial(reports.kpi_summary, cycles),
@@ -48,6 +63,7 @@ def merge_cycles(
     manifest: str | None = None,
     samples: str | None = None,
     variants: int = 0,
+    max_sensors: int = MAX_SENSOR_COLUMNS,
 ) -> DataFrame:
     """Merge readings, machining sheets and milling runs into one-minute cycles with waste indicators.
 
@@ -63,4 +79,5 @@ def merge_cycles(
         listings.append(partial(_list_skipped, entries, signals, output))
     telemetry = read_table(spark, readings, SCHEMAS["telemetry_readings"])
     sheet_rows = read_sheets(spark, sheets) if sheets else None
-    return run_together(spark, partial(write_cycles, telemetry, sheet_rows, runs, output, variants), *listings)[0]
+    merge = partial(write_cycles, telemetry, sheet_rows, runs, output, variants, max_sensors)
+    return run_together(spark, merge, *listings)[0]

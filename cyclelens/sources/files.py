@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclelens.sources.storage import absolute_path
 
 
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    prefix = absolute_path(spark, folder).rstrip("/") + "/"
+    return F.substr(location, F.instr(location, prefix) + len(prefix)).alias("path")
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``path``, relative to the folder, of each matching non-empty file at any depth; none is opened."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select(_relative_path(spark, folder))
+
+
 def read_texts(spark: SparkSession, folder: str, pattern: str, whole_files: bool) -> DataFrame:
-    """The ``text`` of the matching files at any depth, a row per file or per line. Empty files give none.
+    """The ``path`` and ``text`` of the files that ``list_files`` finds, a row per file or per line.
 
-    ``path`` is relative to the folder, and ``block`` is the byte at which the row's part of its file begins.
+    ``block`` is the byte at which the row's part of its file begins.
     """
     reader = spark.read.schema("text string").options(recursiveFileLookup=True, pathGlobFilter=pattern)
     rows = reader.text(folder, wholetext=whole_files, lineSep="\n")
-    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    prefix = absolute_path(spark, folder).rstrip("/") + "/"
-    return rows.select(
-        F.substr(location, F.instr(location, prefix) + len(prefix)).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        "text",
-    )
+    return rows.select(_relative_path(spark, folder), F.col("_metadata.file_block_start").alias("block"), "text")

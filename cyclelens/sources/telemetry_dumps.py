@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cyclelens.functions.times import parse_time
 from cyclelens.operators.series import Series, number_across_parts
 from cyclelens.operators.skew import lookup
-from cyclelens.sources.files import read_texts
+from cyclelens.sources.files import list_files, read_texts
 from cyclelens.sources.storage import checkpoint, exists
 from cyclelens.sources.tables import read_table
 
@@ -34,9 +34,9 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """
     if exists(spark, f"{folder}/{UPLOAD_LOG}"):
         return read_table(spark, f"{folder}/{UPLOAD_LOG}", UPLOAD_SCHEMA)
-    station = F.coalesce(F.regexp_extract("stored_as", r"station_(\d+)", 1).try_cast("bigint"), F.lit(0))
-    files = read_dump_texts(spark, folder).select(
-        station.alias("station_id"), F.col("stored_as").alias("file_path"), "stored_as"
+    station = F.coalesce(F.regexp_extract("path", r"station_(\d+)", 1).try_cast("bigint"), F.lit(0))
+    files = list_files(spark, folder, "*.json").select(
+        station.alias("station_id"), F.col("path").alias("file_path"), F.col("path").alias("stored_as")
     )
     return Series(["station_id", "file_path"]).number(checkpoint(files), "file_id")
 

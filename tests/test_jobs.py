@@ -53,8 +53,11 @@ def test_merging_writes_its_side_outputs_and_a_rerun_gives_the_same_table(spark,
     pd.testing.assert_frame_equal(rerun.orderBy("cycle_id").toPandas(), cycles)
 
 
-def test_merging_needs_only_telemetry_and_can_add_variants(spark, awkward_dir, tmp_path):
-    cycles = merge_cycles(spark, table_path(awkward_dir, "telemetry_readings"), str(tmp_path), variants=2).toPandas()
+def test_merging_only_telemetry_with_variants_and_few_sensor_columns(spark, awkward_dir, tmp_path):
+    readings = table_path(awkward_dir, "telemetry_readings")
+    cycles = merge_cycles(spark, readings, str(tmp_path), variants=2, max_sensors=2).toPandas()
+    assert list(cycles.filter(regex=r"\d_.*_max")) == ["vfd1_temperature_max", "vfd2_temperature_max"]
+    assert pd.read_parquet(tmp_path / "sensor_rollups").sensor.nunique() == 20
     assert "tool_wear" not in cycles and cycles[list(INDICATORS)].notna().all(axis=None) and cycles.cycle_id.is_unique
     real, synthetic = (counts for _, counts in pd.crosstab(cycles.station_id, cycles.is_synthetic).items())
     assert set(real < 10) == {True, False} and (synthetic == 2 * real * (real < 10)).all()
