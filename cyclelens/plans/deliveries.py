@@ -30,7 +30,7 @@ _CYCLE_SCHEMA = (
 
 def delivered_cycles(spark: SparkSession, output: str) -> StoredTable:
     """The stored cycles. A batch's number is the ordinal of its delivery day."""
-    return StoredTable(spark, f"{output}/cycles", _CYCLE_SCHEMA, CYCLE_KEY)
+    return StoredTable(spark, f"{output}/cycles", _CYCLE_SCHEMA, CYCLE_KEY, "seen_at")
 
 
 def _settle_origins(timed: DataFrame, output: str) -> DataFrame:

@@ -18,12 +18,17 @@ class StoredTable:
     Each batch writes just its changed rows to a folder of its own, and readers take the newest row of
     each key from the finished folders. So a batch costs what it changes, a half-written batch is never
     seen, and a batch that is applied again after a restart changes nothing.
+
+    Every ``compact_every`` batches the table is written as one snapshot, which bounds the folders that a
+    read opens. Snapshots are sorted by ``time_column``, so that a read of a span of time skips the rest.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...] = ()
+    time_column: str | None = None
+    compact_every: int = 500
 
     @property
     def columns(self) -> list[str]:
@@ -40,6 +45,8 @@ class StoredTable:
         if removed is not None:
             changes = changes.union(removed.select(*self.columns, F.lit(True)))
         self._write_once("batch", batch_no, changes)
+        if len(self._folders()) > self.compact_every:
+            self.compact()
 
     def batch(self, batch_no: int) -> DataFrame:
         """The rows that one batch upserted."""
@@ -66,7 +73,7 @@ class StoredTable:
         """Write the current rows as a snapshot, so that later reads skip the batches it covers."""
         if batches := self.batches():
             current = self.read(before=batches[-1] + 1).withColumn("_removed", F.lit(False))
-            self._write_once("snapshot", batches[-1], current)
+            self._write_once("snapshot", batches[-1], current.sort(self.time_column) if self.time_column else current)
 
     def _write_once(self, kind: str, number: int, rows: DataFrame) -> None:
         folder = numbered_folder(self.path, kind, number)
@@ -74,7 +81,7 @@ class StoredTable:
             rows.withColumn("_batch", F.lit(number).cast("bigint")).write.parquet(folder, mode="overwrite")
             mark_finished(self.spark, folder)
 
-    def _folders(self, before: int | None) -> list[str]:
+    def _folders(self, before: int | None = None) -> list[str]:
         def visible(kind: str) -> list[int]:
             numbers = finished_numbers(self.spark, self.path, kind)
             return [number for number in numbers if before is None or number < before]

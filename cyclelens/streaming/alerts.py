@@ -31,7 +31,7 @@ _LEDGER_SCHEMA = "reading_id bigint, station_id bigint, reading_at timestamp_ntz
 
 def alert_episodes(spark: SparkSession, output: str) -> StoredTable:
     """A row per episode."""
-    return StoredTable(spark, f"{output}/episodes", _EPISODE_SCHEMA, _EPISODE_KEY)
+    return StoredTable(spark, f"{output}/episodes", _EPISODE_SCHEMA, _EPISODE_KEY, "ended_at")
 
 
 def find_breaches(readings: DataFrame) -> DataFrame:
@@ -66,7 +66,8 @@ def _joined_up(spans: DataFrame) -> DataFrame:
 def update_episodes(readings: DataFrame, batch_no: int, output: str) -> None:
     """Open, extend or join episodes with the breaches not yet counted; absorbed episodes are withdrawn."""
     spark = readings.sparkSession
-    episodes, ledger = alert_episodes(spark, output), StoredTable(spark, f"{output}/breaches", _LEDGER_SCHEMA)
+    episodes = alert_episodes(spark, output)
+    ledger = StoredTable(spark, f"{output}/breaches", _LEDGER_SCHEMA, time_column="reading_at")
     breaches, first, last = admit_readings(find_breaches(readings), ledger, batch_no, _MAX_PAUSE, ["limit_name"])
     fresh = breaches.groupBy(*_WATCH, clock_minute(F.col("reading_at")).alias("minute")).agg(
         F.min("reading_at").alias("started_at"),

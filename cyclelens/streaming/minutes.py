@@ -38,7 +38,7 @@ _SUMS = {
 
 def station_minutes(spark: SparkSession, output: str) -> StoredTable:
     """A row per station and minute that has readings."""
-    return StoredTable(spark, f"{output}/minutes", _MINUTE_SCHEMA, _MINUTE_KEY)
+    return StoredTable(spark, f"{output}/minutes", _MINUTE_SCHEMA, _MINUTE_KEY, "minute_start")
 
 
 def quarantined_readings(spark: SparkSession, output: str) -> StoredTable:
@@ -49,7 +49,8 @@ def quarantined_readings(spark: SparkSession, output: str) -> StoredTable:
 
 def _update_minutes(readings: DataFrame, batch_no: int, output: str) -> None:
     spark = readings.sparkSession
-    minutes, ledger = station_minutes(spark, output), StoredTable(spark, f"{output}/counted", _LEDGER_SCHEMA)
+    minutes = station_minutes(spark, output)
+    ledger = StoredTable(spark, f"{output}/counted", _LEDGER_SCHEMA, time_column="reading_at")
     measured = with_equipment_stats(timed_readings(readings))
     fresh, first, last = admit_readings(measured, ledger, batch_no, timedelta(minutes=1))
     added = fresh.groupBy("station_id", clock_minute(F.col("reading_at")).alias("minute_start")).agg(

@@ -107,6 +107,14 @@ def test_reads_after_compaction_skip_the_covered_batches(stock):
     assert dict(stock.read(before=1).collect()) == {"a": 1, "b": 2}
 
 
+def test_a_table_compacts_itself_into_time_order(spark, tmp_path):
+    log = StoredTable(spark, str(tmp_path), "at int", time_column="at", compact_every=2)
+    for batch_no, times in enumerate([[5, 1], [4, 2], [3, 0]]):
+        log.write(batch_no, literal_table(spark, zip(times), log.schema))
+    assert {Path(file).parent.name for file in log.read().inputFiles()} == {"snapshot-00000002"}
+    assert [row.at for row in log.read().collect()] == list(range(6))
+
+
 def test_checkpoints_and_scratch_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert checkpoint(spark.range(3)).count() == 3
