@@ -5,7 +5,8 @@ tree (Uhlmann 1991) whose levels are DataFrames. A query searches its own cell f
 its k-th neighbour there tells which other cells lie close enough to hold a nearer one, and it is sent
 to just those. Every task works on a bounded batch of queries and one bounded cell.
 
-Points have a unique ``id`` and ``features``, an array of doubles without nulls.
+Points have a unique ``id`` and ``features``, an array of doubles without nulls. A query on its way is a
+visitor, with the ``home`` cell that it has searched and the ``radius`` within which it looks for others.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ _FOUND = "found array<struct<distance: double, neighbour_id: bigint>>"
 _NEAREST_ONLY = -1.0
 _MAX_PIVOTS = 512
 _MAX_LEVELS = 12
+# A cell is divided again if it has this many times the intended size.
 _CROWDING = 8
 _QUERIES_PER_TASK = 8192
 _QUERIES_PER_PRODUCT = 128
@@ -42,30 +44,35 @@ _PRODUCT_ERROR = 1e-12
 
 
 def _squared_distances(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For small blocks of queries: the block's start, its squared distances and their possible error."""
-    centre = points.mean(axis=0)
+    """For small blocks of queries: the block's start, its squared distances, and those to the points' centre."""
+    centre = np.median(points, axis=0)
     points = points - centre
     lengths = np.einsum("ij,ij->i", points, points)
     for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
         block = queries[start : start + _QUERIES_PER_PRODUCT] - centre
-        own = np.einsum("ij,ij->i", block, block)[:, None]
+        to_centre = np.einsum("ij,ij->i", block, block)[:, None]
         squares = (-2 * block) @ points.T
         squares += lengths
-        squares += own
-        yield start, squares, _PRODUCT_ERROR * (own + lengths.max())
+        squares += to_centre
+        yield start, squares, to_centre
+
+
+def _with_margin(limit: np.ndarray, to_centre: np.ndarray) -> np.ndarray:
+    """A limit on squared distances, widened by the error that they may have."""
+    return limit + _PRODUCT_ERROR * (np.abs(limit) + to_centre)
 
 
 def _choose_branches(visitors: pa.Table, pivots: np.ndarray) -> pa.Table:
     """Repeat each visitor for its nearest pivot, and for each pivot whose border lies within its radius."""
     pivots = np.unique(pivots, axis=0)
-    gaps = np.sqrt(np.vstack([squares.clip(0) for _, squares, _ in _squared_distances(pivots, pivots)]))
+    gaps = np.array([np.linalg.norm(pivots - pivot, axis=1) for pivot in pivots]).clip(np.finfo(float).tiny)
     radii = visitors["radius"].to_numpy()[:, None]
     rows, branches = [], []
-    for start, squares, error in _squared_distances(to_matrix(visitors["features"]), pivots):
+    for start, squares, to_centre in _squared_distances(to_matrix(visitors["features"]), pivots):
         nearest, radius = squares.argmin(axis=1), radii[start : start + len(squares)]
         # The border between two pivots lies at (difference of squared distances) / (2 * their gap).
-        lead = squares - squares.min(axis=1, keepdims=True)
-        visit = (radius >= 0) & (lead - error <= 2 * np.maximum(gaps[nearest], np.finfo(float).tiny) * radius)
+        limit = _with_margin(squares.min(axis=1, keepdims=True), to_centre) + 2 * gaps[nearest] * radius
+        visit = (radius >= 0) & (squares <= limit)
         visit[np.arange(len(visit)), nearest] = True
         row, branch = np.nonzero(visit)
         rows.append(row + start)
@@ -74,18 +81,22 @@ def _choose_branches(visitors: pa.Table, pivots: np.ndarray) -> pa.Table:
 
 
 def _nearest_in_cell(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Array:
-    """Each visitor's k nearest other residents, with exact distances; ties go to the lower id."""
+    """Each visitor's k nearest other residents; ties go to the lower id.
+
+    The fast distances pick k + 1 candidates, as one may be the visitor itself, and any that could tie with
+    them. Exact distances then decide.
+    """
     queries, query_ids = to_matrix(visitors["features"]), visitors["id"].to_numpy()
     points, point_ids = to_matrix(residents["features"]), residents["id"].to_numpy()
     last = min(k, len(points) - 1)
     owners, distances, neighbours = [], [], []
-    for start, squares, error in _squared_distances(queries, points):
-        row, column = np.nonzero(squares <= np.partition(squares, last, axis=1)[:, [last]] + error)
-        row += start
-        row, column = (index[query_ids[row] != point_ids[column]] for index in (row, column))
+    for start, squares, to_centre in _squared_distances(queries, points):
+        row, column = np.nonzero(squares <= _with_margin(np.partition(squares, last, axis=1)[:, [last]], to_centre))
+        is_other = query_ids[row + start] != point_ids[column]
+        row, column = row[is_other] + start, column[is_other]
         exact = np.linalg.norm(queries[row] - points[column], axis=1)
-        order = np.lexsort((point_ids[column], exact, row))
-        best = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
+        place_in_row = np.arange(len(row)) - np.searchsorted(row, row)
+        best = np.lexsort((point_ids[column], exact, row))[place_in_row < k]
         owners.append(row[best])
         distances.append(exact[best])
         neighbours.append(point_ids[column[best]])

@@ -105,13 +105,7 @@ class Series:
         place = f"double({leading})"
         shares = double_array(step / slices for step in range(1, slices))
         cuts = df.where(is_long).agg(F.percentile_approx(F.expr(place), shares, 10 * slices)).first()[0]
-        edges = sorted(set(cuts or [0.0]))
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(edges).bit_length())))
-        edges_passed = F.expr(
-            f"""aggregate(array({strides}), 0, (_passed, _stride) -> if(
-                {place} > get(array({", ".join(map(double_literal, edges))}), _passed + _stride - 1),
-                _passed + _stride, _passed))"""
-        )
+        edges_passed = _edges_below(place, sorted(set(cuts or [0.0])))
         return F.when(is_long, -edges_passed if self.descending else edges_passed)
 
     def _openings(self, sliced: DataFrame, running: list[str], totals: list[str]) -> DataFrame:
@@ -143,6 +137,14 @@ class Series:
         )
 
 
+def _edges_below(value: str, edges: Sequence[float]) -> Column:
+    """How many of the sorted edges lie below an SQL value, by binary search."""
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(edges).bit_length())))
+    next_edge = f"get(array({', '.join(map(double_literal, edges))}), _count + _stride - 1)"
+    step = f"(_count, _stride) -> if({value} > {next_edge}, _count + _stride, _count)"
+    return F.expr(f"aggregate(array({strides}), 0, {step})")
+
+
 def _single_series_openings(sums: DataFrame, running: list[str], totals: list[str]) -> DataFrame:
     """The opening balances of a table that is one series; ``sums`` has just one row per slice."""
 

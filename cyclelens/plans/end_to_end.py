@@ -13,7 +13,7 @@ from cyclelens.ml.detector import DetectorSettings
 from cyclelens.operators.reviews import check_labels
 from cyclelens.plans.detection import train_detector
 from cyclelens.plans.engineering import define_labels, engineer_features
-from cyclelens.plans.ingest import ingest_dumps, load_run_files
+from cyclelens.plans.ingest import ingest_dumps, ingested_readings, load_run_files
 from cyclelens.plans.merging import write_cycles
 from cyclelens.session import run_together
 from cyclelens.sources.sheet_files import read_sheet_files
@@ -32,7 +32,7 @@ def _runs(samples: DataFrame) -> DataFrame:
 
 
 def _merge(spark: SparkSession, raw: str, output: str, folder: str) -> None:
-    readings = as_readings(read_table(spark, f"{output}/telemetry/readings"))
+    readings = as_readings(ingested_readings(spark, f"{output}/telemetry"))
     sheet_rows = read_sheet_files(spark, f"{raw}/sheets") if exists(spark, f"{raw}/sheets") else None
     runs = _runs(read_table(spark, f"{output}/milling/samples")) if is_finished(spark, f"{output}/milling") else None
     write_cycles(readings, sheet_rows, runs, folder)

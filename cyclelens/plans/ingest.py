@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,23 +18,23 @@ from cyclelens.sources.tables import read_table, store, write_table
 from cyclelens.sources.telemetry_dumps import latest_uploads, parse_dumps, read_dump_texts, read_uploads
 
 
+def ingested_readings(spark: SparkSession, output: str) -> DataFrame:
+    """The readings that ``ingest_dumps`` wrote, with all their sensor values and image paths."""
+    return read_table(spark, f"{output}/entries").where("entry_no is not null").drop("stored_as", "reason")
+
+
 def ingest_dumps(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Read a folder of JSON dumps into ``readings``, and list broken ones in ``quarantine``.
+    """Read a folder of JSON dumps into ``entries``, and list broken ones in ``quarantine``.
 
-    Only the latest upload of each path counts. Returns the readings.
+    Only the latest upload of each path counts. ``entries`` has a row per reading, and one for each dump
+    without any, so that every dump is read and parsed just once. Returns the readings.
     """
     uploads = checkpoint(latest_uploads(read_uploads(spark, folder)))
-    entries = store(parse_dumps(lookup(read_dump_texts(spark, folder), uploads, ["stored_as"])))
+    entries = store(parse_dumps(lookup(read_dump_texts(spark, folder), uploads, ["stored_as"])), f"{output}/entries")
     verdicts = entries.where("coalesce(entry_no, 0) = 0").select("file_id", "reason", F.lit(True).alias("found"))
-    broken = (
-        uploads.join(verdicts, "file_id", "left")
-        .select(*uploads.columns, F.expr("if(found, reason, 'empty_file') as reason"))
-        .where("reason is not null")
-    )
-    readings = entries.where("entry_no is not null").drop("stored_as", "reason")
-    return run_together(
-        spark, partial(store, readings, f"{output}/readings"), partial(write_table, broken, f"{output}/quarantine")
-    )[0]
+    judged = uploads.join(verdicts, "file_id", "left").withColumn("reason", F.expr("if(found, reason, 'empty_file')"))
+    write_table(judged.where("reason is not null").drop("found"), f"{output}/quarantine")
+    return ingested_readings(spark, output)
 
 
 def flatten_readings(spark: SparkSession, readings: str, output: str) -> DataFrame:

@@ -13,13 +13,18 @@ from cyclelens.operators.indicators import energy_efficiency, with_indicators
 from cyclelens.plans.curation import export_review, merge_reviews, normalize_verdicts
 from cyclelens.plans.engineering import define_labels
 from cyclelens.sources.storage import scratch_folder
-from cyclelens.sources.tables import history_path, load, load_history, table_path
+from cyclelens.sources.tables import history_path, load_history, read_table, table_path
 
 
 def _with_efficiency_and_stability(cycles: DataFrame) -> DataFrame:
     return labels.derive_stability(cycles.withColumn(labels.EFFICIENCY, energy_efficiency(cycles)))
 
 
+def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review once, with the columns that its files really have, so that an absent label is noticed."""
+    return reviews.once_per_review(read_table(spark, table_path(data_dir, "label_reviews")))
+
+
 def _with_regimes(cycles: DataFrame) -> DataFrame:
     rated = with_indicators(cycles)
     return clustering.operating_regimes(rated, stability="process_stability", waste="predicted_material_waste")
@@ -112,8 +117,8 @@ def normalize_anomaly_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty commonest verdicts that can't be read, so that their spellings can be taught or corrected."""
-    verdicts = load(spark, data_dir, "label_reviews").select("review_id", "is_anomaly").distinct()
-    return reviews.unmapped_spellings(reviews.normalize_labels(verdicts)).withColumnRenamed("rows", "reviews")
+    normalized = reviews.normalize_labels(_verdicts(spark, data_dir))
+    return reviews.unmapped_spellings(normalized).withColumnRenamed("rows", "reviews")
 
 
 def check_cycle_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +128,7 @@ def check_cycle_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_label_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each returned review sheet has labels that are present, numeric, binary and positive often enough."""
-    verdicts = load(spark, data_dir, "label_reviews").select("review_id", "batch_id", "is_anomaly")
-    return reviews.check_labels(verdicts.distinct(), keys=["batch_id"])
+    return reviews.check_labels(_verdicts(spark, data_dir), keys=["batch_id"])
 
 
 def merge_label_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

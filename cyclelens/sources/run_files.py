@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cyclelens.functions.text import parse_number
 from cyclelens.operators.columns import require_columns
 from cyclelens.operators.series import Series
+from cyclelens.operators.skew import lookup
 from cyclelens.sources.files import read_texts
 from cyclelens.sources.storage import checkpoint
 from cyclelens.sources.tables import read_table
@@ -26,15 +27,18 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 def read_run_lines(spark: SparkSession, folder: str, encoded_names: bool = False) -> DataFrame:
     """The non-empty lines of the folder's CSV files: ``filename, line, line_no``, with the header at -1.
 
-    Long files are read and numbered in parallel blocks. ``encoded_names`` is for stores that keep file
-    names percent-encoded.
+    Long files are read in parallel blocks. Only the blocks' sizes are sorted to number the lines.
+    ``encoded_names`` is for stores that keep file names percent-encoded.
     """
-    lines = read_texts(spark, folder, "*.csv", whole_files=False).select(
+    texts = read_texts(spark, folder, "*.csv", whole_files=False).select(
         (F.url_decode("path") if encoded_names else F.col("path")).alias("filename"),
         F.regexp_replace("text", r"\r\z", "").alias("line"),
         "block",
-        F.monotonically_increasing_id().alias("_read_order"),
     )
-    in_file = Series(["block", "_read_order"], ["filename"])
-    numbered = in_file.number(checkpoint(lines.where("line != ''")), "line_no")
-    return checkpoint(numbered.selectExpr("filename", "line", "line_no - 1 as line_no"))
+    # A task reads a block in one go, so the ids of a block's lines follow each other.
+    lines = checkpoint(texts.where("line != ''").withColumn("line_id", F.monotonically_increasing_id()))
+    blocks = lines.groupBy("filename", "block").agg(F.max("line_id").alias("last_id"), F.count("*").alias("lines"))
+    ends = Series(["block"], ["filename"]).scan(checkpoint(blocks), {"lines_so_far": F.col("lines")})
+    return lookup(lines, ends, ["filename", "block"]).selectExpr(
+        "filename", "line", "lines_so_far - (last_id - line_id) - 2 as line_no"
+    )

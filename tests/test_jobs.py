@@ -13,10 +13,10 @@ from cyclelens.__main__ import JOBS, build_parser, main
 from cyclelens.operators.indicators import INDICATORS
 from cyclelens.operators.milling import match_runs
 from cyclelens.operators.readings import flatten_sensors, leading_readings, untimed_readings
-from cyclelens.operators.reviews import check_labels
 from cyclelens.plans import curation, end_to_end, ingest
 from cyclelens.plans.deliveries import apply_deliveries, delivered_cycles
 from cyclelens.plans.merging import merge_cycles
+from cyclelens.queries.labels import check_label_batches
 from cyclelens.queries.labels_sql import MERGE_LABEL_REVIEWS
 from cyclelens.queries.machining import cnc_param_stats
 from cyclelens.queries.telemetry_sql import UPSERT_LATE_CYCLES
@@ -165,8 +165,9 @@ def test_normalizing_keeps_other_columns_and_is_idempotent(spark, awkward_dir, t
 def test_label_jobs_fail_clearly_without_the_label(spark, small_dir, tmp_path):
     with pytest.raises(ValueError, match="is_anomaly"):
         curation.normalize_verdicts(spark, history_path(small_dir), str(tmp_path))
+    write_table(load(spark, small_dir, "label_reviews").drop("is_anomaly"), table_path(tmp_path, "label_reviews"))
     with pytest.raises(ValueError, match="is_anomaly"):
-        check_labels(spark.range(1))
+        check_label_batches(spark, str(tmp_path))
 
 
 def test_the_review_sheet_is_in_row_order_and_replaces_the_last(spark, small_dir, medium_dir, tmp_path):

@@ -35,7 +35,7 @@ def test_full_reach_is_exact_with_ties_copies_and_outliers(spark, monkeypatch, m
     monkeypatch.setattr(neighbours, "_MAX_PIVOTS", max_pivots)
     monkeypatch.setattr(neighbours, "_QUERIES_PER_TASK", 100)
     rng = np.random.default_rng(3)
-    outliers = [[1e5, 0, 0], [0, -1e4, 0]]
+    outliers = [[1e5, 0, 0], [0, -1e4, 0], [0, 0, 1e12], [1, 0, 1e12], [0, 2, 1e12], [3, 3, 1e12]]
     groups = [rng.integers(5, size=(300, 3)), rng.normal(20, 3, (300, 3)), np.ones((300, 3)), outliers]
     matrix = rng.permutation(np.vstack(groups))
     points = as_points(spark, matrix)
