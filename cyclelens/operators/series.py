@@ -8,14 +8,18 @@ results of a window over the series, with a single shuffle of the data.
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cyclelens.functions.sql_text import double_array, double_literal, quoted
+from cyclelens.functions.sql_text import double_array, quoted
+from cyclelens.functions.times import epoch_micros
 from cyclelens.operators.skew import among_heavy_keys, lookup, top_per_group
 from cyclelens.session import task_count
 from cyclelens.sources.storage import checkpoint
@@ -41,8 +45,8 @@ class Lookback:
 class Series:
     """How rows form series: one per value of ``keys``, in the order of ``order_by``.
 
-    ``order_by`` must be unique within a series and begin with a number or a time. ``slices`` defaults
-    to the session's task count; no slice holds much more than that fraction of all rows.
+    ``order_by`` must be unique within a series and begin with a number or a time that is never null.
+    ``slices`` defaults to the session's task count; no slice holds much more than that fraction of all rows.
     """
 
     order_by: Sequence[str]
@@ -69,13 +73,15 @@ class Series:
             lookback: columns that depend on the last few rows.
         """
         running, totals = dict(running or {}), dict(totals or {})
-        slice_no = self._slice_no(df)
-        rows = df.withColumns({"_slice": F.lit(slice_no).cast("int"), "_role": F.lit(_OWN), **running, **totals})
-        sliced = rows.where(F.col("_slice").isNotNull())
-        if slice_no is not None and (running or totals):
-            rows = rows.unionByName(self._openings(sliced, list(running), list(totals)), allowMissingColumns=True)
-        if slice_no is not None and lookback:
-            rows = rows.unionByName(self._borrowed(sliced, lookback), allowMissingColumns=True)
+        sliced = self._with_slices(df)
+        rows = df.withColumn("_slice", F.lit(0)) if sliced is None else sliced
+        rows = rows.withColumns({"_role": F.lit(_OWN), **running, **totals})
+        in_long_series = rows.where(F.col("_slice").isNotNull())
+        if sliced is not None and (running or totals):
+            openings = self._openings(in_long_series, list(running), list(totals))
+            rows = rows.unionByName(openings, allowMissingColumns=True)
+        if sliced is not None and lookback:
+            rows = rows.unionByName(self._borrowed(in_long_series, lookback), allowMissingColumns=True)
 
         window = Window.partitionBy(*self.keys, "_slice").orderBy("_role", *self._order())
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -91,22 +97,22 @@ class Series:
     def _order(self, reverse: bool = False) -> list[Column]:
         return [F.desc(name) if self.descending != reverse else F.asc(name) for name in self.order_by]
 
-    def _slice_no(self, df: DataFrame) -> Column | None:
-        """The row's slice, rising along its series, and null in a short series. None if all are short."""
+    def _with_slices(self, df: DataFrame) -> DataFrame | None:
+        """Add ``_slice``, rising along a long series and null in a short one. None if all series are short."""
         slices = self.slices or task_count(df.sparkSession)
         if slices == 1:
             return None
         is_long = among_heavy_keys(df, self.keys, slices) if self.keys else F.lit(True)
         if is_long is None:
             return None
-        leading = quoted(self.order_by[0])
-        if dict(df.dtypes)[self.order_by[0]] == "timestamp_ntz":
-            leading = f"({leading} - timestamp_ntz'1970-01-01') div interval '0.000001' second"
-        place = f"double({leading})"
+        leading = F.col(self.order_by[0])
+        place = (epoch_micros(leading) if (self.order_by[0], "timestamp_ntz") in df.dtypes else leading).cast("double")
+        placed = df.withColumn("_at", F.when(is_long, -place if self.descending else place))
         shares = double_array(step / slices for step in range(1, slices))
-        cuts = df.where(is_long).agg(F.percentile_approx(F.expr(place), shares, 10 * slices)).first()[0]
-        edges_passed = _edges_below(place, sorted(set(cuts or [0.0])))
-        return F.when(is_long, -edges_passed if self.descending else edges_passed)
+        cuts = placed.agg(F.percentile_approx("_at", shares, 10 * slices)).first()[0]
+        edges = sorted({-math.inf, *(cuts or ()), sys.float_info.max, math.inf})
+        bucketed = Bucketizer(splits=edges, inputCol="_at", outputCol="_slice").transform(placed)
+        return bucketed.withColumn("_slice", F.col("_slice").cast("int")).drop("_at")
 
     def _openings(self, sliced: DataFrame, running: list[str], totals: list[str]) -> DataFrame:
         """A row per slice with the sums of the earlier slices, or for ``totals`` of all other slices."""
@@ -137,14 +143,6 @@ class Series:
         )
 
 
-def _edges_below(value: str, edges: Sequence[float]) -> Column:
-    """How many of the sorted edges lie below an SQL value, by binary search."""
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(edges).bit_length())))
-    next_edge = f"get(array({', '.join(map(double_literal, edges))}), _count + _stride - 1)"
-    step = f"(_count, _stride) -> if({value} > {next_edge}, _count + _stride, _count)"
-    return F.expr(f"aggregate(array({strides}), 0, {step})")
-
-
 def _single_series_openings(sums: DataFrame, running: list[str], totals: list[str]) -> DataFrame:
     """The opening balances of a table that is one series; ``sums`` has just one row per slice."""
 
