@@ -14,7 +14,7 @@ from cyclelens.functions.rowwise import row_max, row_sum, with_row_variances
 from cyclelens.functions.sql_text import pack, quoted
 from cyclelens.operators.columns import present, select_columns, sensor_columns
 from cyclelens.operators.indicators import DRIVE_TEMPERATURE
-from cyclelens.operators.sampling import draw_with_replacement
+from cyclelens.operators.sampling import draw_with_replacement, unused_id
 from cyclelens.operators.skew import lookup, top_per_group
 
 FAULTS = ("tool_wear", "vibration", "vfd", "waste", "gripper")
@@ -161,12 +161,12 @@ _INJECTIONS = {
 }
 
 
-def _marked(df: DataFrame, label: str, draws: Draws) -> DataFrame:
+def _marked(df: DataFrame, label: str, new_id: Column, draws: Draws) -> DataFrame:
     """Mark rows as synthetic anomalies, and lift their anomaly score out of the range of measured ones."""
     marks = {
         "synthetic_id": F.concat(F.lit(f"synth_{draws.seed}_"), "sample_no"),
         "source_cycle_id": F.col("cycle_id"),
-        "cycle_id": F.lit(None).cast("bigint"),
+        "cycle_id": new_id,
         "is_synthetic": F.lit(True),
         label: F.lit(1),
     }
@@ -186,7 +186,7 @@ def synthesize_anomalies(
     seed: int = DEFAULT_SEED,
     source_faults: Iterable[str] = (),
 ) -> DataFrame:
-    """New anomalous rows with the table's columns, plus ``synthetic_id`` and ``source_cycle_id``.
+    """New anomalous rows with the table's columns and new ids, plus ``synthetic_id`` and ``source_cycle_id``.
 
     Args:
         label: the 0/1 anomaly column.
@@ -200,4 +200,4 @@ def synthesize_anomalies(
     draws = Draws(seed, ("sample_no",))
     rows = perturb(draw_with_replacement(sources, count, "cycle_id", seed), draws, strength)
     faulty = reduce(lambda df, fault: _INJECTIONS[fault](df, draws), fault_names(faults), rows)
-    return _marked(faulty, label, draws)
+    return _marked(faulty, label, unused_id(cycles, "cycle_id"), draws)

@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from cyclelens.functions.draws import DEFAULT_SEED, Draws
 from cyclelens.operators.neighbours import NeighbourIndex, nearest_neighbours
-from cyclelens.operators.sampling import class_sizes, draw_with_replacement
+from cyclelens.operators.sampling import class_sizes, draw_with_replacement, unused_id
 from cyclelens.operators.skew import lookup
-from cyclelens.operators.statistics import table_stats
 from cyclelens.sources.storage import checkpoint
 
 _MIN_ANOMALIES_TO_CLEAN = 6
-_LAST_ID_WITH_ROOM = 2**63 - 2**40
 
 
 def interpolate_points(points: DataFrame, count: int, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -56,10 +54,8 @@ def oversample_minority(points: DataFrame, k: int = 3, seed: int = DEFAULT_SEED)
 
 
 def with_new_points(points: DataFrame, made: DataFrame) -> DataFrame:
-    """The points followed by the made ones, which get ids above those in use, or below if there is no room."""
-    lowest, highest = (end or 0 for end in table_stats(points, lowest=F.min("id"), highest=F.max("id")))
-    new_id = highest + 1 + F.col("sample_no") if highest < _LAST_ID_WITH_ROOM else lowest - 1 - F.col("sample_no")
-    return points.unionByName(made.withColumn("id", new_id), allowMissingColumns=True)
+    """The points followed by the made ones, which get ids of their own."""
+    return points.unionByName(made.withColumn("id", unused_id(points, "id")), allowMissingColumns=True)
 
 
 def tomek_links(points: DataFrame) -> DataFrame:

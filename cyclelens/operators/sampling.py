@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclelens.functions.draws import DEFAULT_SEED, Draws
 from cyclelens.operators.series import Series
 from cyclelens.operators.skew import lookup
+from cyclelens.operators.statistics import table_stats
 from cyclelens.sources.storage import checkpoint
 
+_LAST_ID_WITH_ROOM = 2**63 - 2**40
+
 
 def class_sizes(df: DataFrame, label: str = "label") -> tuple[int, int]:
     """How many rows are labelled 0, and how many 1."""
@@ -68,3 +71,9 @@ def draw_with_replacement(pool: DataFrame, count: int, key: str, seed: int = DEF
     picks = pool.sparkSession.range(count if size else 0).toDF("sample_no")
     picks = picks.withColumn("_position", Draws(seed, ("sample_no",)).index("source", max(size, 1)))
     return lookup(picks, Series([key]).number(pool, "_position"), ["_position"]).drop("_position")
+
+
+def unused_id(df: DataFrame, key: str) -> Column:
+    """An id for each ``sample_no`` that no row of ``df`` has: above those in use, or below if there is no room."""
+    lowest, highest = (end or 0 for end in table_stats(df, lowest=F.min(key), highest=F.max(key)))
+    return highest + 1 + F.col("sample_no") if highest < _LAST_ID_WITH_ROOM else lowest - 1 - F.col("sample_no")

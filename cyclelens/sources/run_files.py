@@ -28,10 +28,10 @@ def read_run_lines(spark: SparkSession, folder: str, encoded_names: bool = False
     """The non-empty lines of the folder's CSV files: ``filename, line, line_no``, with the header at -1.
 
     Long files are read in parallel blocks. Only the blocks' sizes are sorted to number the lines.
-    ``encoded_names`` is for stores that keep file names percent-encoded.
+    ``encoded_names`` is for stores that keep file names percent-encoded, and cut long ones into folders.
     """
     texts = read_texts(spark, folder, "*.csv", whole_files=False).select(
-        (F.url_decode("path") if encoded_names else F.col("path")).alias("filename"),
+        (F.url_decode(F.replace("path", F.lit("/"))) if encoded_names else F.col("path")).alias("filename"),
         F.regexp_replace("text", r"\r\z", "").alias("line"),
         "block",
     )

@@ -23,12 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _checkpoint_setup:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if folder is None:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="cyclelens-")
-        if context.getCheckpointDir() is None:
+        if in_use is None or absolute_path(spark, folder) not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -113,6 +113,7 @@ RUN_TEXTS = {
     "runs/plain.csv": "time,vibration_x,vibration_y,force_z\n0,1,2,3\n1,-1,-2,-3\n1,-1,-2,-3\n\n2,NaN,,4\n3\n",
     "runs/prüf lauf+1.csv": "\r\nAccel_X,Time,FORCE,temp\r\n 1 ,0,2e0,x\r\n\r\n5,1,1d,\r\n,,,",
     "_hidden/a:b%20.csv": "vib,vib\n1,3\n",
+    f"../{'点検' * 30}.csv": "vib\n4\n",
     "runs/overlong.csv": "time,vib\n0,1\n1,2,3\n",
     "runs/header_only.csv": "time,vib\n",
     "runs/no_channels.csv": "time,temperature\n0,30\n \n",

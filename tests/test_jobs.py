@@ -2,14 +2,17 @@
 
 import json
 import random
+import subprocess
+import sys
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cyclelens.__main__ import JOBS, build_parser, main
+from cyclelens.__main__ import JOBS, build_parser
 from cyclelens.operators.indicators import INDICATORS
 from cyclelens.operators.milling import match_runs
 from cyclelens.operators.readings import flatten_sensors, leading_readings, untimed_readings
@@ -221,12 +224,16 @@ def test_the_whole_chain_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     assert all(check["passed"] for check in report(tmp_path / "training", "label_checks"))
 
 
-def test_the_command_line_offers_every_job(spark, small_dir, tmp_path, monkeypatch):
+def test_the_command_line_offers_every_job():
     parser = build_parser()
     assert all(job.__name__.replace("_", "-") in parser.format_help() for job in JOBS)
     options = parser.parse_args("add-anomalies --cycles a --output b --count 3 --faults vfd wear --append".split())
     assert (options.count, options.faults, options.append, options.strength) == (3, ["vfd", "wear"], True, 0.25)
 
-    monkeypatch.setattr("cyclelens.__main__.build_session", lambda name: spark)
-    main(["convert-table", "--source", history_path(small_dir), "--target", str(tmp_path / "cycles.csv")])
-    assert len(pd.concat(map(pd.read_csv, (tmp_path / "cycles.csv").glob("part-*")))) == 200
+
+def test_a_job_runs_as_the_first_query_of_a_fresh_process(tmp_path):
+    folder = write_files(tmp_path / "runs", {"filelist.csv": "filename,wear\na.csv,7\n", "a.csv": "vib\n1\n2\n"})
+    options = ["--folder", folder, "--manifest", f"{folder}/filelist.csv", "--output", str(tmp_path)]
+    command = [sys.executable, "-m", "cyclelens", "load-run-files", *options]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    assert sorted(pd.read_parquet(tmp_path / "samples").peak_vibration) == [1, 2]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cyclelens.operators.augment import FAULTS, source_cycles, synthesize_anomalies
 from cyclelens.operators.reviews import check_synthetic
 from cyclelens.operators.sampling import split_with_folds
-from cyclelens.plans.augmentation import add_anomalies
+from cyclelens.plans.augmentation import add_anomalies, rebalance_cycles
 from cyclelens.queries import preparation, telemetry
 from cyclelens.sources.tables import history_path, literal_table, load_history
 from tests.helpers import MEASURES, assert_share_per_class, by_cycle, history, inspected, report
@@ -122,6 +122,14 @@ def test_the_job_validates_and_counts_what_it_wrote(spark, small_dir, empty_dir,
     assert [check["check_name"] for check in report(tmp_path, "checks") if not check["passed"]] == ["not_empty"]
 
 
+def test_an_augmented_table_can_be_augmented_and_rebalanced_in_turn(spark, small_dir, tmp_path):
+    add_anomalies(spark, history_path(small_dir), str(tmp_path / "first"), count=7, append=True)
+    twice = add_anomalies(spark, str(tmp_path / "first" / "augmented"), str(tmp_path), count=5, seed=1, append=True)
+    cycles = by_cycle(twice)
+    assert cycles.index.nunique() == len(history(small_dir)) + 12 and report(tmp_path, "counts")[0]["added_rows"] == 5
+    assert rebalance_cycles(spark, str(tmp_path / "augmented"), str(tmp_path)).toPandas().label.mean() == 0.5
+
+
 def test_faulty_rows_from_awkward_cycles_pass_validation(spark, awkward_dir):
     assert [check.passed for check in preparation.check_synthetic_anomalies(spark, awkward_dir).collect()] == [True] * 4
 
