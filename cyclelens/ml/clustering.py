@@ -16,7 +16,7 @@ from cyclelens.functions.sql_text import double_array
 from cyclelens.ml.scaling import Scaler
 from cyclelens.ml.vectors import VECTOR, training_vectors, with_vector
 from cyclelens.operators.columns import select_columns, sensor_columns
-from cyclelens.operators.labels import EFFICIENCY, STABILITY, WASTE
+from cyclelens.operators.labels import EFFICIENCY, STABILITY, WASTE_SCORE
 from cyclelens.session import run_together
 
 _EQUIPMENT_WORDS = ("vfd", "conv", "gripper", "joint")
@@ -89,7 +89,7 @@ def regime_inputs(df: DataFrame) -> list[str]:
     return chosen[:_MAX_REGIME_INPUTS]
 
 
-def name_regimes(df: DataFrame, stability: str = STABILITY, waste: str = WASTE) -> DataFrame:
+def name_regimes(df: DataFrame, stability: str = STABILITY, waste: str = WASTE_SCORE) -> DataFrame:
     """Add ``operational_regime_name`` from each regime's means; a score that is absent counts as 0.5."""
     efficient, stable, wasteful = (
         F.avg(score) if score in df.columns else F.lit(0.5) for score in (EFFICIENCY, stability, waste)
@@ -110,7 +110,7 @@ def operating_regimes(
     columns: Sequence[str] | None = None,
     count: int = 4,
     stability: str = STABILITY,
-    waste: str = WASTE,
+    waste: str = WASTE_SCORE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add ``operational_regime``, a cluster of the standardized inputs, and its name. Needs three inputs."""

@@ -1,39 +1,16 @@
-"""Production cycles: placing readings in them, rolling readings up, and merging in the other sources."""
+"""Placing readings in production cycles: fixed periods, counted from each station's first record."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclelens.functions.draws import DEFAULT_SEED, Draws
-from cyclelens.functions.sql_text import quoted
-from cyclelens.functions.text import column_names, contains_any
 from cyclelens.functions.times import periods_between
-from cyclelens.operators.columns import present
-from cyclelens.operators.indicators import with_indicators
-from cyclelens.operators.milling import RUN_MEASURES, global_wear_stats, match_runs
-from cyclelens.operators.readings import (
-    KEY_SENSOR_WORDS,
-    discover_sensors,
-    once_per_reading,
-    timed_readings,
-    with_equipment_stats,
-    with_parsed_values,
-    with_sensors,
-)
-from cyclelens.operators.series import Series
-from cyclelens.operators.sheets import station_parameters
-from cyclelens.operators.skew import among_heavy_keys, lookup
-from cyclelens.session import run_together
-from cyclelens.sources.schemas import EQUIPMENT_STATISTICS, USUAL_SENSORS
-from cyclelens.sources.storage import checkpoint
-from cyclelens.sources.tables import store
+from cyclelens.operators.readings import timed_readings
+from cyclelens.operators.skew import lookup
 
 CYCLE_SECONDS = 60
 CYCLE_KEY = ("station_id", "cycle_no")
-_ROLLUP_FUNCTIONS = {"mean": "avg", "std": "stddev_samp", "max": "max"}
 
 
 def cycle_origins(readings: DataFrame, first_by: Column | str = "reading_id") -> DataFrame:
@@ -42,9 +19,7 @@ def cycle_origins(readings: DataFrame, first_by: Column | str = "reading_id") ->
     return timed.groupBy("station_id").agg(F.min_by("reading_at", first_by).alias("origin"))
 
 
-def assign_cycles(
-    readings: DataFrame, origins: DataFrame | None = None, seconds: int = CYCLE_SECONDS
-) -> DataFrame:
+def assign_cycles(readings: DataFrame, origins: DataFrame | None = None, seconds: int = CYCLE_SECONDS) -> DataFrame:
     """Add ``cycle_no``, the whole cycles from the station's origin to ``reading_at``; null without a time."""
     placed = lookup(readings, cycle_origins(readings) if origins is None else origins, ["station_id"], "left")
     cycle_no = periods_between(F.col("origin"), F.col("reading_at"), seconds)
@@ -54,170 +29,3 @@ def assign_cycles(
 def list_cycles(readings: DataFrame) -> DataFrame:
     """The station and number of every cycle that has readings."""
     return assign_cycles(timed_readings(readings)).select(*CYCLE_KEY).distinct()
-
-
-def _per_cycle(placed: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``summarize``, which groups by cycle, to the readings without their repeats.
-
-    Repeats share their cycle, so one shuffle by cycle serves both steps. Only the readings of a heavy
-    cycle, as a stuck clock makes one, are spread by id and then aggregated in parts.
-    """
-    is_heavy = among_heavy_keys(placed, CYCLE_KEY)
-    light = placed if is_heavy is None else placed.where(~is_heavy)
-    summary = summarize(light.repartition(*CYCLE_KEY).dropDuplicates([*CYCLE_KEY, "reading_id"]))
-    return summary if is_heavy is None else summary.unionByName(summarize(once_per_reading(placed.where(is_heavy))))
-
-
-def _key_sensor_stats(placed: DataFrame) -> DataFrame:
-    """Statistics per cycle and key sensor. Readings without key sensors are kept under a null sensor."""
-    identity = ("reading_id", *CYCLE_KEY, "reading_at")
-
-    def summarize(distinct: DataFrame) -> DataFrame:
-        values = with_parsed_values(distinct.select(*identity, F.explode_outer("key_values").alias("sensor", "text")))
-        stats = values.groupBy(*CYCLE_KEY, "sensor").agg(
-            F.min("reading_id").alias("first_id"),
-            F.min_by("reading_at", "reading_id").alias("first_at"),
-            F.bool_or("is_text").alias("has_text"),
-            F.count("number").alias("value_count"),
-            F.avg("number").alias("value_mean"),
-            F.stddev_samp("number").alias("value_std"),
-            F.max("number").alias("value_max"),
-        )
-        started_at = F.min_by("first_at", "first_id").over(Window.partitionBy(*CYCLE_KEY))
-        return stats.withColumn("started_at", started_at).drop("first_id", "first_at")
-
-    key_values = F.map_filter("sensor_values", lambda name, _: contains_any(name, KEY_SENSOR_WORDS))
-    return _per_cycle(placed.select(*identity, key_values.alias("key_values")), summarize)
-
-
-def rollup_key_sensors(readings: DataFrame) -> DataFrame:
-    """The count, mean, deviation and maximum of each key sensor in each cycle, a row per sensor.
-
-    A sensor that sends text anywhere in a station's readings is not trusted for that station.
-    """
-    stats = store(_key_sensor_stats(assign_cycles(timed_readings(readings))))
-    untrusted = stats.where("has_text").select("station_id", "sensor").distinct()
-    return lookup(stats.where("value_count > 0"), untrusted, ["station_id", "sensor"], "left_anti").select(
-        *CYCLE_KEY, "sensor", "started_at", "value_count", "value_mean", "value_std", "value_max"
-    )
-
-
-def _of_short_stations(rows: DataFrame, min_cycles: int) -> DataFrame:
-    cycles = rows.select(*CYCLE_KEY).distinct().groupBy("station_id").count()
-    return lookup(rows, cycles.where(F.col("count") < min_cycles).drop("count"), ["station_id"], "left_semi")
-
-
-def _jitter(deviation: str, draws: Draws, strength: float) -> Column:
-    """One offset for a sensor's whole cycle: it moves the mean and the maximum, and leaves the spread."""
-    return draws.normal("jitter") * F.coalesce(deviation, F.lit(0.0)) * strength
-
-
-def jitter_short_stations(
-    readings: DataFrame, min_cycles: int = 10, variants: int = 5, strength: float = 0.1, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Key sensor statistics of stations with too few cycles: the real ones as variant 0, and noisy copies."""
-    placed = _of_short_stations(assign_cycles(timed_readings(readings)), min_cycles)
-    stats = _key_sensor_stats(placed).where("value_count > 0")
-    is_synthetic = F.col("variant") > 0
-    offset = _jitter("value_std", Draws(seed, (*CYCLE_KEY, "sensor", "variant")), strength)
-    return (
-        stats.withColumn("variant", F.expr(f"explode(sequence(0, {variants}))"))
-        .withColumn("offset", F.when(is_synthetic, offset).otherwise(0.0))
-        .select(
-            *CYCLE_KEY,
-            "sensor",
-            "variant",
-            is_synthetic.alias("is_synthetic"),
-            (F.col("value_mean") + F.col("offset")).alias("value_mean"),
-            "value_std",
-            (F.col("value_max") + F.col("offset")).alias("value_max"),
-        )
-    )
-
-
-def with_jittered_cycles(
-    cycles: DataFrame,
-    stems: list[str],
-    min_cycles: int = 10,
-    variants: int = 5,
-    strength: float = 0.1,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """A wide cycle table as ``variant`` 0, plus noisy copies of the cycles of stations that have too few."""
-    copies = _of_short_stations(cycles, min_cycles).withColumn("variant", F.expr(f"explode(sequence(1, {variants}))"))
-    draws = Draws(seed, (*CYCLE_KEY, "variant"))
-    offsets = {stem: _jitter(f"{stem}_std", draws.within(F.lit(stem)), strength) for stem in stems}
-    shifted = {
-        f"{stem}_{statistic}": F.col(f"{stem}_{statistic}") + offset
-        for stem, offset in offsets.items()
-        for statistic in ("mean", "max")
-    }
-    return cycles.withColumn("variant", F.lit(0)).unionByName(copies.withColumns(shifted))
-
-
-def rollup_sensors(readings: DataFrame, limit: int) -> dict[str, str]:
-    """Up to ``limit`` key sensors that send numbers, with their column stems; the usual ones come first."""
-    candidates = discover_sensors(readings, contains_any(F.col("sensor"), KEY_SENSOR_WORDS))
-    found = [row.sensor for row in candidates.where("sends_numbers").limit(limit).collect()]
-    extras = [sensor for sensor in found if sensor not in USUAL_SENSORS]
-    taken = [*USUAL_SENSORS.values(), *EQUIPMENT_STATISTICS, *readings.columns]
-    stems = USUAL_SENSORS | dict(zip(extras, column_names(extras, taken)))
-    return {sensor: stems[sensor] for sensor in found}
-
-
-def rollup_cycles(readings: DataFrame, sensors: Mapping[str, str], seconds: int = CYCLE_SECONDS) -> DataFrame:
-    """A row per cycle with the mean, deviation and maximum of each sensor and equipment statistic."""
-    stems = [*sensors.values(), *EQUIPMENT_STATISTICS]
-    statistics = [
-        F.min_by("reading_at", "reading_id").alias("started_at"),
-        F.count("*").alias("readings"),
-        *(
-            F.expr(f"{function}({quoted(stem)}) as {quoted(f'{stem}_{statistic}')}")
-            for stem in stems
-            for statistic, function in _ROLLUP_FUNCTIONS.items()
-        ),
-    ]
-    placed = with_sensors(with_equipment_stats(assign_cycles(timed_readings(readings), seconds=seconds)), sensors)
-    values = placed.select("reading_id", *CYCLE_KEY, "reading_at", *stems)
-    return _per_cycle(values, lambda distinct: distinct.groupBy(*CYCLE_KEY).agg(*statistics))
-
-
-def _numbered_cycles(readings: DataFrame, sensors: Mapping[str, str], variants: int) -> DataFrame:
-    """The sensor rollups and their noisy copies, with a ``cycle_id`` that orders them in time."""
-    cycles = store(rollup_cycles(readings, sensors))
-    if variants:
-        cycles = with_jittered_cycles(cycles, [*sensors.values(), *EQUIPMENT_STATISTICS], variants=variants)
-    is_synthetic = F.col("variant") > 0 if variants else F.lit(False)
-    in_time = Series(["started_at", *CYCLE_KEY, *present(cycles, ["variant"])])
-    return in_time.number(cycles, "cycle_id").select("cycle_id", is_synthetic.alias("is_synthetic"), *cycles.columns)
-
-
-def build_cycles(
-    readings: DataFrame,
-    sensors: Mapping[str, str],
-    sheet_rows: DataFrame | None = None,
-    runs: DataFrame | None = None,
-    variants: int = 0,
-) -> DataFrame:
-    """The cycle table: sensor rollups, machining parameters, tool wear and the five indicators.
-
-    Args:
-        readings: the telemetry; readings without a valid time are left out.
-        sensors: the column stem of each sensor to roll up, as from ``rollup_sensors``.
-        sheet_rows: the stations' machining workbooks, if any.
-        runs: the milling runs from ``summarize_runs``, if any.
-        variants: how many noisy copies to add of each cycle of a station with under ten cycles.
-    """
-    cycles, parameters, runs = run_together(
-        readings.sparkSession,
-        lambda: _numbered_cycles(readings, sensors, variants),
-        lambda: None if sheet_rows is None else checkpoint(station_parameters(sheet_rows)),
-        lambda: None if runs is None else checkpoint(runs),
-    )
-    leading = cycles.columns
-    if parameters is not None:
-        cycles = lookup(cycles, parameters, ["station_id"], "left")
-    if runs is not None:
-        cycles = match_runs(cycles, runs.select("run_no", *RUN_MEASURES)).drop("wanted_run_no", "matched")
-        cycles = cycles.withColumns(global_wear_stats(runs))
-    return with_indicators(cycles.selectExpr(*map(quoted, dict.fromkeys([*leading, *cycles.columns]))))

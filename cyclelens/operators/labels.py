@@ -17,7 +17,7 @@ from cyclelens.operators.features import first_sensor, process_capability, share
 from cyclelens.operators.indicators import DRIVE_TEMPERATURE, VIBRATION_LIMIT, WEAR_LIMIT
 from cyclelens.operators.statistics import table_stats
 
-WASTE, EFFICIENCY, STABILITY = "waste_prediction_score", "energy_efficiency", "overall_process_stability"
+WASTE_SCORE, EFFICIENCY, STABILITY = "waste_prediction_score", "energy_efficiency", "overall_process_stability"
 
 # The classes of each binned label.
 LABEL_BINS = {
@@ -55,7 +55,7 @@ def derive_waste_score(df: DataFrame) -> DataFrame:
         EFFICIENCY: (1 - F.col(EFFICIENCY), 0.2),
         STABILITY: (1 - F.col(STABILITY), 0.25),
     }
-    return df if WASTE in df.columns else _with_weighted(df, WASTE, terms)
+    return df if WASTE_SCORE in df.columns else _with_weighted(df, WASTE_SCORE, terms)
 
 
 def derive_efficiency(df: DataFrame) -> DataFrame:
@@ -83,9 +83,10 @@ def derive_stability(df: DataFrame) -> DataFrame:
 def waste_labels(df: DataFrame) -> DataFrame:
     """A five-step waste severity and a high-waste flag."""
     df = derive_waste_score(df)
-    if WASTE not in df.columns:
+    if WASTE_SCORE not in df.columns:
         return df
-    return df.withColumns({**_classes("waste_severity", WASTE), "high_waste_binary": flag(F.col(WASTE) > _HIGH_WASTE)})
+    wasteful = flag(F.col(WASTE_SCORE) > _HIGH_WASTE)
+    return df.withColumns({**_classes("waste_severity", WASTE_SCORE), "high_waste_binary": wasteful})
 
 
 def failure_labels(df: DataFrame, quantile: float = 0.85) -> DataFrame:
@@ -133,7 +134,7 @@ def improvement_areas(df: DataFrame) -> list[str]:
     shortfalls = {
         EFFICIENCY: ("energy_efficiency", F.avg(EFFICIENCY) < 0.6),
         STABILITY: ("process_stability", F.avg(STABILITY) < 0.7),
-        WASTE: ("waste_reduction", F.avg(WASTE) > 0.4),
+        WASTE_SCORE: ("waste_reduction", F.avg(WASTE_SCORE) > 0.4),
     }
     checks = dict(shortfalls[score] for score in present(df, shortfalls))
     return [area for area, falls_short in table_stats(df, **checks).asDict().items() if falls_short] if checks else []
@@ -141,7 +142,11 @@ def improvement_areas(df: DataFrame) -> list[str]:
 
 def optimization_labels(df: DataFrame) -> DataFrame:
     """An overall score and class per cycle, and the areas that the whole plant should improve first."""
-    terms = {EFFICIENCY: (F.col(EFFICIENCY), 0.3), STABILITY: (F.col(STABILITY), 0.4), WASTE: (1 - F.col(WASTE), 0.3)}
+    terms = {
+        EFFICIENCY: (F.col(EFFICIENCY), 0.3),
+        STABILITY: (F.col(STABILITY), 0.4),
+        WASTE_SCORE: (1 - F.col(WASTE_SCORE), 0.3),
+    }
     if not present(df, terms):
         return df
     priority = ", ".join(improvement_areas(df)) or "balanced_improvement"

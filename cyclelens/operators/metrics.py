@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclelens.functions.numeric import ratio_or_zero
+from cyclelens.functions.numeric import constant, ratio_or_zero
 from cyclelens.functions.sql_text import double_array
 from cyclelens.operators.series import Series
 from cyclelens.operators.skew import lookup, top_per_group
@@ -154,21 +154,29 @@ def roc_area(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return totals.withColumn("roc_area", F.expr("try_divide(roc_area, double(positives) * negatives)"))
 
 
+def _with_model_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each row's model's figures, null if it has none. Without keys there is one model, so they are constants."""
+    if keys:
+        return lookup(rows, figures, keys, "left")
+    found = figures.first()
+    return rows.withColumns({name: constant(found[name] if found else None) for name in figures.columns})
+
+
 def tune_and_evaluate(validation: DataFrame, test: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Choose the best-F1 threshold on validation rows, the default without any, and judge it on test rows."""
-    if not keys:
-        as_one_model = (rows.withColumn("_model", F.lit(0)) for rows in (validation, test))
-        return tune_and_evaluate(*as_one_model, ["_model"]).drop("_model")
     chosen = best_f1_threshold(validation, keys).withColumnRenamed("f1", "best_val_f1")
-    judged = lookup(test, chosen, keys, "left").fillna({"threshold": DEFAULT_THRESHOLD, "best_val_f1": 0.0})
+    judged = _with_model_figures(test, chosen, keys).fillna({"threshold": DEFAULT_THRESHOLD, "best_val_f1": 0.0})
     counts = with_f1_and_accuracy(confusion_counts(judged, [*keys, "best_val_f1"]))
-    return counts.join(roc_area(test, keys), list(keys)).selectExpr(
+    return _with_model_figures(counts, roc_area(test, keys).select(*keys, "roc_area"), keys).selectExpr(
         *keys,
         "threshold as best_threshold",
         "best_val_f1",
         "f1 as test_f1",
         "roc_area as test_roc_area",
-        *("tn", "fp", "fn", "tp"),
+        "tn",
+        "fp",
+        "fn",
+        "tp",
     )
 
 

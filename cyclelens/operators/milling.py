@@ -63,10 +63,12 @@ def summarize_runs(samples: DataFrame, manifest: DataFrame) -> DataFrame:
 def global_wear_stats(runs: DataFrame) -> dict[str, Column]:
     """Constant columns with the mean and deviation of wear over all samples, so long runs weigh more."""
     measured, wear, weight = runs.where("tool_wear is not null"), F.col("tool_wear"), F.col("samples")
-    weighted = ratio(F.sum(wear * weight), F.sum(weight))
-    mean = constant(table_stats(measured, mean=F.when(F.min(wear) < F.max(wear), weighted).otherwise(F.min(wear))).mean)
-    variance = table_stats(measured, variance=ratio(F.sum((wear - mean) ** 2 * weight), F.sum(weight) - 1)).variance
-    return {"global_tool_wear_mean": mean, "global_tool_wear_std": F.sqrt(constant(variance))}
+    # A single level of wear is its own mean exactly, so that its deviation is exactly 0.
+    weighted_mean = F.when(F.min(wear) < F.max(wear), F.sum(wear * weight) / F.sum(weight)).otherwise(F.min(wear))
+    mean = constant(table_stats(measured, mean=weighted_mean).mean)
+    variance = ratio(F.sum((wear - mean) ** 2 * weight), F.sum(weight) - 1)
+    deviation = constant(table_stats(measured, deviation=F.sqrt(variance)).deviation)
+    return {"global_tool_wear_mean": mean, "global_tool_wear_std": deviation}
 
 
 def match_runs(cycles: DataFrame, runs: DataFrame, run_key: str | None = None) -> DataFrame:
@@ -124,22 +126,29 @@ def align_signals(samples: DataFrame, files: DataFrame, max_columns: int = 500)
     return aligned if len(titles) > max_columns else aligned.drop("header", "signals")
 
 
-def audit_manifest(
-    manifest: DataFrame, files: DataFrame | None = None, samples: DataFrame | None = None
-) -> DataFrame:
+def _facts_by_name(manifest: DataFrame, files: DataFrame | None, samples: DataFrame | None) -> DataFrame:
+    """A row per file name: its first listing, and whatever the samples and the files tell of it."""
+    facts = manifest.groupBy("filename").agg(
+        F.min("entry_id").alias("first_entry_id"),
+        F.expr("bigint(null) as sample_rows"),
+        F.expr("bigint(null) as data_lines"),
+        F.expr("boolean(null) as readable"),
+    )
+    if samples is not None:
+        counted = samples.groupBy("filename").agg(F.count("*").alias("sample_rows"))
+        facts = facts.unionByName(counted, allowMissingColumns=True)
+    if files is not None:
+        described = files.selectExpr("filename", "samples as data_lines", "readable")
+        facts = facts.unionByName(described, allowMissingColumns=True)
+    return facts.groupBy("filename").agg(*(F.max(name).alias(name) for name in facts.columns[1:]))
+
+
+def audit_manifest(manifest: DataFrame, files: DataFrame | None = None, samples: DataFrame | None = None) -> DataFrame:
     """Tell for each entry whether its run is loaded, or else missing, not_csv or unreadable.
 
     A run is looked for among the typed ``samples`` first, then among the described ``files``.
     """
-    facts = manifest.groupBy("filename").agg(F.min("entry_id").alias("first_entry_id"))
-    facts = facts.selectExpr("*", "bigint(null) as typed", "bigint(null) as samples", "boolean(null) as readable")
-    if samples is not None:
-        facts = facts.unionByName(samples.groupBy("filename").agg(F.count("*").alias("typed")), True)
-    if files is not None:
-        facts = facts.unionByName(files.select("filename", "samples", "readable"), True)
-    per_name = facts.groupBy("filename").agg(*(F.max(name).alias(name) for name in facts.columns[1:]))
-
-    untyped = F.col("typed").isNull()
+    untyped = F.col("sample_rows").isNull()
     status = (
         F.when(untyped & F.col("readable").isNull(), "missing")
         .when(~_is_csv(), "not_csv")
@@ -147,14 +156,14 @@ def audit_manifest(
         .otherwise("loaded")
     )
     return (
-        lookup(number_entries(manifest), per_name, ["filename"], "left")
+        lookup(number_entries(manifest), _facts_by_name(manifest, files, samples), ["filename"], "left")
         .withColumn("status", status)
         .selectExpr(
             "entry_id",
             "run_no",
             "filename",
             "status",
-            "if(status = 'loaded', coalesce(typed, samples), 0) as samples",
+            "if(status = 'loaded', coalesce(sample_rows, data_lines), 0) as samples",
             "coalesce(first_entry_id < entry_id, false) as listed_before",
         )
     )

@@ -18,7 +18,7 @@ from cyclelens.operators.statistics import melt, with_column_names
 from cyclelens.sources.storage import checkpoint
 from cyclelens.sources.tables import literal_table
 
-WASTE = "predicted_material_waste"
+MATERIAL_WASTE = "predicted_material_waste"
 # The wear above which a tool is due for replacement.
 WORN_TOOL = 100.0
 # Weaker correlations are noise, and stronger ones are restatements of the target.
@@ -73,9 +73,9 @@ def kpi_summary(cycles: DataFrame) -> DataFrame:
 
 def high_waste_cohort(cycles: DataFrame, quantile: float = 0.75) -> DataFrame:
     """One row on the cycles strictly above the waste quantile: their number, wear and energy efficiency."""
-    threshold = constant(exact_quantile(cycles, WASTE, quantile))
+    threshold = constant(exact_quantile(cycles, MATERIAL_WASTE, quantile))
     wear = F.col("tool_wear") if "tool_wear" in cycles.columns else constant(None)
-    return cycles.where(F.col(WASTE) > threshold).agg(
+    return cycles.where(F.col(MATERIAL_WASTE) > threshold).agg(
         threshold.alias("waste_threshold"),
         F.count("*").alias("cycles"),
         F.avg(wear).alias("mean_tool_wear"),
@@ -83,7 +83,7 @@ def high_waste_cohort(cycles: DataFrame, quantile: float = 0.75) -> DataFrame:
     )
 
 
-def target_correlations(cycles: DataFrame, columns: Sequence[str], target: str = WASTE) -> DataFrame:
+def target_correlations(cycles: DataFrame, columns: Sequence[str], target: str = MATERIAL_WASTE) -> DataFrame:
     """Each column's absolute Pearson correlation with the target, over the rows that have both.
 
     It is null where either side is constant. A table of under ten cycles gives no rows.
@@ -104,7 +104,7 @@ def target_correlations(cycles: DataFrame, columns: Sequence[str], target: str =
 
 def waste_correlations(cycles: DataFrame, columns: Sequence[str] | None = None, count: int = 5) -> DataFrame:
     """``target_correlations`` with waste, with the ``count`` strongest meaningful ones ranked from 1."""
-    columns = select_columns(cycles, none_of=[WASTE]) if columns is None else columns
+    columns = select_columns(cycles, none_of=[MATERIAL_WASTE]) if columns is None else columns
     impacts = checkpoint(target_correlations(cycles, columns))
     weakest, strongest = _MEANINGFUL_IMPACT
     meaningful = impacts.where((F.col("impact") > weakest) & (F.col("impact") < strongest))
@@ -116,18 +116,18 @@ def waste_correlations(cycles: DataFrame, columns: Sequence[str] | None = None,
 def top_waste_cycles(cycles: DataFrame, count: int = 10) -> DataFrame:
     """Each station's ``count`` most wasteful real cycles, numbered in ``waste_rank``."""
     real, _ = split_real_synthetic(cycles)
-    return top_per_group(real, ["station_id"], [F.desc(WASTE), "cycle_id"], count, "waste_rank")
+    return top_per_group(real, ["station_id"], [F.desc(MATERIAL_WASTE), "cycle_id"], count, "waste_rank")
 
 
 def shift_waste_report(cycles: DataFrame, quantile: float = 0.75) -> DataFrame:
     """Waste, efficiency and worn-tool running of the real cycles of each station and shift."""
     real = split_real_synthetic(cycles)[0].where("started_at is not null")
-    high_waste = constant(exact_quantile(real, WASTE, quantile))
+    high_waste = constant(exact_quantile(real, MATERIAL_WASTE, quantile))
     return real.groupBy("station_id", work_shift(F.col("started_at")).alias("shift_type")).agg(
         F.count("*").alias("cycles"),
-        F.avg(WASTE).alias("mean_waste"),
+        F.avg(MATERIAL_WASTE).alias("mean_waste"),
         F.avg("overall_efficiency").alias("mean_overall_efficiency"),
-        F.count_if(F.col(WASTE) > high_waste).alias("high_waste_cycles"),
+        F.count_if(F.col(MATERIAL_WASTE) > high_waste).alias("high_waste_cycles"),
         F.count_if(F.col("tool_wear") > WORN_TOOL).alias("worn_tool_cycles"),
     )
 

@@ -62,7 +62,8 @@ def split_with_folds(
     parts = checkpoint(split(df, held_out, by, seed=seed))
     learning = parts.where("split_name != 'test'")
     folds = max(2, min(folds, *class_sizes(learning, by)))
-    return assign_folds(learning, folds, by, seed=seed).unionByName(parts.where("split_name = 'test'"), True)
+    dealt = assign_folds(learning, folds, by, seed=seed)
+    return dealt.unionByName(parts.where("split_name = 'test'"), allowMissingColumns=True)
 
 
 def draw_with_replacement(pool: DataFrame, count: int, key: str, seed: int = DEFAULT_SEED) -> DataFrame:

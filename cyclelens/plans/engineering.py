@@ -16,7 +16,7 @@ from cyclelens.operators.columns import LABEL_FAMILIES, select_columns
 from cyclelens.operators.features import formula_features
 from cyclelens.operators.labels import FLAG_LABELS, LABEL_BINS, rule_labels, with_absent_labels
 from cyclelens.operators.profiling import column_families, family_catalog
-from cyclelens.operators.reports import WASTE, class_distribution, flag_rates, production_overview
+from cyclelens.operators.reports import MATERIAL_WASTE, class_distribution, flag_rates, production_overview
 from cyclelens.session import run_together
 from cyclelens.sources.cycle_tables import read_cycles
 from cyclelens.sources.storage import write_text
@@ -56,7 +56,7 @@ def write_feature_list(selected: DataFrame, path: str) -> None:
 
 
 def engineer_features(
-    spark: SparkSession, cycles: str, output: str, target: str = WASTE, seed: int = DEFAULT_SEED
+    spark: SparkSession, cycles: str, output: str, target: str = MATERIAL_WASTE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Write the ``features`` table, the names that tell most about ``target`` and a ``report``.
 

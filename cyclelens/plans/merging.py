@@ -2,22 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cyclelens.functions.sql_text import quoted
 from cyclelens.operators import milling, reports
-from cyclelens.operators.cycles import build_cycles, rollup_key_sensors, rollup_sensors
+from cyclelens.operators.columns import present
+from cyclelens.operators.cycles import CYCLE_KEY
+from cyclelens.operators.indicators import with_indicators
+from cyclelens.operators.jitter import with_jittered_cycles
 from cyclelens.operators.readings import untimed_readings
+from cyclelens.operators.rollups import rollup_cycles, rollup_key_sensors, rollup_sensors
+from cyclelens.operators.series import Series
+from cyclelens.operators.sheets import station_parameters
+from cyclelens.operators.skew import lookup
 from cyclelens.plans.ingest import read_sheets
 from cyclelens.session import run_together
 from cyclelens.sources.run_files import read_manifest
-from cyclelens.sources.schemas import SCHEMAS
+from cyclelens.sources.schemas import EQUIPMENT_STATISTICS, SCHEMAS
+from cyclelens.sources.storage import checkpoint
 from cyclelens.sources.tables import read_table, store, write_report, write_table
 
 MAX_SENSOR_COLUMNS = 200
 
 
+def _numbered_cycles(readings: DataFrame, sensors: Mapping[str, str], variants: int) -> DataFrame:
+    """The sensor rollups and their noisy copies, with a ``cycle_id`` that orders them in time."""
+    cycles = store(rollup_cycles(readings, sensors))
+    if variants:
+        cycles = with_jittered_cycles(cycles, [*sensors.values(), *EQUIPMENT_STATISTICS], variants=variants)
+    is_synthetic = F.col("variant") > 0 if variants else F.lit(False)
+    in_time = Series(["started_at", *CYCLE_KEY, *present(cycles, ["variant"])])
+    return in_time.number(cycles, "cycle_id").select("cycle_id", is_synthetic.alias("is_synthetic"), *cycles.columns)
+
+
+def build_cycles(
+    readings: DataFrame,
+    sensors: Mapping[str, str],
+    sheet_rows: DataFrame | None = None,
+    runs: DataFrame | None = None,
+    variants: int = 0,
+) -> DataFrame:
+    """The cycle table: sensor rollups, machining parameters, tool wear and the five indicators.
+
+    Args:
+        readings: the telemetry; readings without a valid time are left out.
+        sensors: the column stem of each sensor to roll up, as from ``rollup_sensors``.
+        sheet_rows: the stations' machining workbooks, if any.
+        runs: the milling runs from ``summarize_runs``, if any.
+        variants: how many noisy copies to add of each cycle of a station with under ten cycles.
+    """
+    cycles, parameters, runs = run_together(
+        readings.sparkSession,
+        lambda: _numbered_cycles(readings, sensors, variants),
+        lambda: None if sheet_rows is None else checkpoint(station_parameters(sheet_rows)),
+        lambda: None if runs is None else checkpoint(runs),
+    )
+    leading = cycles.columns
+    if parameters is not None:
+        cycles = lookup(cycles, parameters, ["station_id"], "left")
+    if runs is not None:
+        matched = milling.match_runs(cycles, runs.select("run_no", *milling.RUN_MEASURES))
+        cycles = matched.drop("wanted_run_no", "matched").withColumns(milling.global_wear_stats(runs))
+    return with_indicators(cycles.selectExpr(*map(quoted, dict.fromkeys([*leading, *cycles.columns]))))
+
+
 def write_cycles(
     readings: DataFrame,
     sheet_rows: DataFrame | None,

@@ -33,7 +33,7 @@ def _with_regimes(cycles: DataFrame) -> DataFrame:
 def waste_severity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A waste score from wear, vibration, inefficiency and instability, with its severity and flag."""
     labelled = labels.waste_labels(_with_efficiency_and_stability(load_history(spark, data_dir)))
-    return labelled.select("cycle_id", labels.WASTE, "waste_severity", "high_waste_binary")
+    return labelled.select("cycle_id", labels.WASTE_SCORE, "waste_severity", "high_waste_binary")
 
 
 def equipment_failure_labels(spark: SparkSession, data_dir: str) -> DataFrame:

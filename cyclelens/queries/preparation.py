@@ -15,7 +15,7 @@ from cyclelens.operators.augment import FAULTS, extreme_cycles
 from cyclelens.operators.indicators import with_indicators
 from cyclelens.operators.neighbours import nearest_neighbours
 from cyclelens.operators.profiling import screen_features
-from cyclelens.operators.reports import WASTE
+from cyclelens.operators.reports import MATERIAL_WASTE
 from cyclelens.operators.reviews import check_synthetic
 from cyclelens.operators.sampling import split_with_folds
 from cyclelens.plans.augmentation import add_anomalies, labelled_points, rebalance_cycles
@@ -136,6 +136,6 @@ def append_targeted_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_informative_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty measures that share most information with estimated waste; their names are written too."""
-    selected = select_features(with_indicators(load_history(spark, data_dir)), CYCLE_MEASURES, WASTE)
+    selected = select_features(with_indicators(load_history(spark, data_dir)), CYCLE_MEASURES, MATERIAL_WASTE)
     write_feature_list(selected, f"{scratch_folder(spark, 'selection')}/selected_features.txt")
     return selected

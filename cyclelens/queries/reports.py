@@ -41,7 +41,7 @@ def waste_driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_waste_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's ten real cycles that waste the most material."""
     return reports.top_waste_cycles(_rated_cycles(spark, data_dir)).select(
-        "cycle_id", "station_id", "waste_rank", reports.WASTE, "started_at", "tool_wear", "vibration_level"
+        "cycle_id", "station_id", "waste_rank", reports.MATERIAL_WASTE, "started_at", "tool_wear", "vibration_level"
     )
 
 
@@ -52,7 +52,7 @@ def shift_waste_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def waste_estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the rule-based waste estimate is from the inspectors' measurements, per station."""
-    return regression_metrics(_rated_cycles(spark, data_dir), "waste_label", reports.WASTE, ["station_id"])
+    return regression_metrics(_rated_cycles(spark, data_dir), "waste_label", reports.MATERIAL_WASTE, ["station_id"])
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclelens.operators import cycles, readings
+from cyclelens.operators import cycles, jitter, readings, rollups
 from cyclelens.operators.cycles import CYCLE_KEY
 from cyclelens.plans.deliveries import apply_deliveries
 from cyclelens.plans.ingest import flatten_readings
@@ -43,7 +43,7 @@ def assign_reading_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycle_sensor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean, deviation and maximum of every key sensor in every cycle."""
-    return cycles.rollup_key_sensors(load(spark, data_dir, _READINGS))
+    return rollups.rollup_key_sensors(load(spark, data_dir, _READINGS))
 
 
 def leading_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def leading_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jitter_short_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cycles of stations that have under ten, each with five noisy variants."""
-    return cycles.jitter_short_stations(load(spark, data_dir, _READINGS))
+    return jitter.jitter_short_stations(load(spark, data_dir, _READINGS))
 
 
 def upsert_late_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

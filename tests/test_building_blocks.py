@@ -14,7 +14,7 @@ from cyclelens.operators.quantiles import exact_quantiles
 from cyclelens.operators.series import Lookback, Series, number_across_parts
 from cyclelens.operators.skew import lookup, top_per_group
 from cyclelens.sources.tables import literal_table, nulls_for_non_finite
-from tests.helpers import assert_same_rows, robustly_scaled
+from tests.helpers import assert_same_rows, physical_plan, robustly_scaled
 
 
 @pytest.fixture(scope="module")
@@ -40,10 +40,6 @@ def largest_task_share(df):
     return sizes.max() / sizes.sum()
 
 
-def physical_plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize(("slices", "descending"), [(1, False), (4, True), (120, False)])
 def test_sliced_series_equal_plain_windows(events, as_if_huge, keys, slices, descending):

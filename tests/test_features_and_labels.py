@@ -114,7 +114,7 @@ def test_labels_build_on_the_written_features_and_reruns_agree(spark, small_dir,
 
     output = tmp_path / "labelling"
     labelled = by_cycle(define_labels(spark, str(tmp_path / "features"), str(output)))
-    scores = [labels.WASTE, labels.EFFICIENCY, labels.STABILITY]
+    scores = [labels.WASTE_SCORE, labels.EFFICIENCY, labels.STABILITY]
     pd.testing.assert_frame_equal(labelled[scores], first[scores])
     assert set(labelled) == {*first, *ALL_LABELS} and set(labelled.maintenance_urgency.dropna()) == {"medium", "high"}
     assert sum(row["labels"] for row in report(output, "families")) == 21
