@@ -35,10 +35,9 @@ def with_clusters(
     row_count = df.count()
     if not row_count:
         return df.withColumn(name, F.lit(0))
-    starts = [
-        KMeans(k=count, initSteps=count, maxIter=100, tol=tolerance, seed=seed + start, featuresCol=VECTOR)
-        for start in range(_STARTS)
-    ]
+    # MLlib's block solver fails if there are fewer distinct points than clusters.
+    learner = partial(KMeans, k=count, initSteps=count, maxIter=100, tol=tolerance, solver="row", featuresCol=VECTOR)
+    starts = [learner(seed=seed + start) for start in range(_STARTS)]
     points = df.select(F.col("cycle_id").alias("id"), features.alias("features"))
     with training_vectors(points, row_count) as vectors:
         fits = run_together(df.sparkSession, *(partial(start.fit, vectors) for start in starts))

@@ -59,6 +59,13 @@ def test_rare_distinct_points_get_clusters_of_their_own(spark, distinct):
     assert [row.cluster for row in found.orderBy("x").collect()] == list(range(distinct))
 
 
+@pytest.mark.parametrize(("size", "distinct"), [(1, 1), (3, 3), (30, 1)])
+def test_fewer_distinct_cycles_than_clusters_are_no_error(spark, size, distinct):
+    rows = spark.range(size).selectExpr("id as cycle_id", f"double(id % {distinct}) as x")
+    found = with_clusters(rows, F.array("x", "x", "x", "x"), 4, "cluster")
+    assert {(row.x, row.cluster) for row in found.collect()} == {(no, no) for no in range(distinct)}
+
+
 def test_operating_regimes_are_tight(spark, medium_dir):
     indicators = by_cycle(features.waste_indicators(spark, medium_dir))[["energy_efficiency", "process_stability"]]
     inputs = history(medium_dir)[["avg_vfd_temperature_mean", "vfd_temperature_variance_mean"]].join(indicators)
