@@ -75,6 +75,18 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, as a program outside Spark needs it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, and those above it."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file, such as a summary or a list of names."""
     file_system, location = _locate(spark, path)
