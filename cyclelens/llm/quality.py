@@ -14,14 +14,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cyclelens.llm.batches import Batches, as_batches, in_tasks, pieces, run_bounds, with_text_columns
+from cyclelens.llm.batches import Batches, as_batches, in_tasks, pieces, with_text_columns
 from cyclelens.llm.heuristics import LABELLERS, Labeller, Profile, cast_votes, hash_words
 from cyclelens.llm.words import HashIndex, mix
 from cyclelens.operators.skew import lookup
@@ -33,7 +29,9 @@ _FEATURE_BITS = 16
 _MEASURE_STEPS = 20
 # Every rule starts as if it had been right 8 times out of 10.
 _PRIOR_RIGHT, _PRIOR_VOTES = 8, 10
-_EXAMPLES_PER_TASK = 5000
+_EXAMPLES_PER_TASK = 2500
+_GRADIENT_STEPS, _PENALTY = 150, 1e-4
+_WEIGHTS = pa.schema({"slot": pa.int64(), "weight": pa.float64()})
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -42,34 +40,38 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and for each labeller the probability that a vote of it is right."""
+    """For each labeller, the probability that a vote of it is right (Ratner et al., NeurIPS 2016).
+
+    Good and bad count as equally likely before any vote. With a learned balance, rules that only ever vote one
+    way could be explained perfectly by calling every document good and every objection wrong.
+    """
 
-    good_share: float
     accuracies: np.ndarray
 
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray, tolerance: float = 1e-7) -> LabelModel:
-        """Estimate both from distinct patterns of votes and how often each occurs, until neither moves."""
-        model = cls(0.5, np.full(patterns.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES))
+        """Estimate the accuracies from distinct patterns of votes and how often each occurs."""
+        model = cls(np.full(patterns.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES))
         while True:
             good = model.posterior(patterns)
             right = (counts * good) @ (patterns > 0) + (counts * (1 - good)) @ (patterns < 0)
-            accuracies = (right + _PRIOR_RIGHT) / (counts @ (patterns != 0) + _PRIOR_VOTES)
-            previous, model = model, cls(float((counts @ good + 1) / (counts.sum() + 2)), accuracies)
-            if max(abs(model.good_share - previous.good_share), *abs(accuracies - previous.accuracies)) < tolerance:
+            previous, model = model, cls((right + _PRIOR_RIGHT) / (counts @ (patterns != 0) + _PRIOR_VOTES))
+            if abs(model.accuracies - previous.accuracies).max() < tolerance:
                 return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a document is good, for each row of votes."""
-        evidence = votes @ np.log(self.accuracies / (1 - self.accuracies))
-        return _sigmoid(evidence + np.log(self.good_share / (1 - self.good_share)))
+        return _sigmoid(votes @ np.log(self.accuracies / (1 - self.accuracies)))
 
 
 def _features(profile: Profile, measures: Mapping[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, slot and value of the hashed features: word frequencies, and each step that a measure has reached."""
+    """Row, slot and value of the hashed features: word frequencies, and each step that a measure has reached.
+
+    Every text reaches step 0, which serves as the intercept.
+    """
     rows, hashes, counts = profile.tally(profile.bare)
     levels = np.column_stack([*measures.values(), np.log2(profile.n_words + 1) / _MEASURE_STEPS])
-    reached = levels[:, :, None] * _MEASURE_STEPS >= np.arange(1, _MEASURE_STEPS + 1)
+    reached = levels[:, :, None] * _MEASURE_STEPS >= np.arange(_MEASURE_STEPS)
     step_rows, steps = np.nonzero(reached.reshape(len(levels), -1))
     step_slots = (mix(steps.astype(np.uint64) + 1) >> 64 - _FEATURE_BITS).view(np.int64)
     return (
@@ -96,23 +98,26 @@ def _fit_label_model(texts: DataFrame, labellers: Sequence[Labeller]) -> tuple[L
     return LabelModel.fit(patterns, counts), int(counts.sum())
 
 
-def _examples(labellers: Sequence[Labeller], labels: LabelModel, vector: pa.DataType, batches: Batches) -> Batches:
+def _fit_scorer(labellers: Sequence[Labeller], labels: LabelModel, batches: Batches) -> Batches:
+    """The logistic regression of one task's texts on their soft labels, by accelerated gradient descent."""
+    features, targets = [], np.zeros(0)
     for piece in pieces(batches):
         profile = Profile(piece["text"])
         measures = profile.measures()
         rows, slots, values = _features(profile, measures)
-        order = np.argsort(cells := rows << _FEATURE_BITS | slots, kind="stable")
-        firsts = run_bounds(cells[order])[:-1]
-        bounds = np.searchsorted(rows[order[firsts]], np.arange(len(piece) + 1)).astype(np.int32)
-        fields = [
-            np.zeros(len(piece), np.int8),
-            np.full(len(piece), 1 << _FEATURE_BITS, np.int32),
-            pa.ListArray.from_arrays(bounds, slots[order[firsts]].astype(np.int32), vector["indices"].type),
-            pa.ListArray.from_arrays(bounds, np.add.reduceat(values[order], firsts), vector["values"].type),
-        ]
-        good = labels.posterior(cast_votes(labellers, measures, profile.n_words))
-        examples = pa.record_batch({"features": pa.StructArray.from_arrays(fields, fields=list(vector)), "good": good})
-        yield examples.filter(profile.n_words > 0)
+        features.append((rows + len(targets), slots, values))
+        targets = np.append(targets, labels.posterior(cast_votes(labellers, measures, profile.n_words)))
+    if not features:
+        return
+    rows, slots, values = map(np.concatenate, zip(*features))
+    curvature = values @ values / len(targets) / 4 + _PENALTY
+    weights = ahead = np.zeros(1 << _FEATURE_BITS)
+    for step in range(_GRADIENT_STEPS):
+        errors = _sigmoid(np.bincount(rows, ahead[slots] * values)) - targets
+        slope = np.bincount(slots, errors[rows] * values, len(weights)) / len(targets) + _PENALTY * ahead
+        previous, weights = weights, ahead - slope / curvature
+        ahead = weights + step / (step + 3) * (weights - previous)
+    yield pa.record_batch([np.arange(len(weights)), weights], _WEIGHTS)
 
 
 @dataclass(frozen=True)
@@ -122,7 +127,6 @@ class QualityClassifier:
     labellers: Sequence[Labeller]
     label_model: LabelModel
     weights: np.ndarray
-    intercept: float
 
     @classmethod
     def fit(
@@ -130,22 +134,21 @@ class QualityClassifier:
     ) -> QualityClassifier:
         """Fit the label model on all documents, and the scorer on about ``max_examples`` of them at most.
 
-        Examples are drawn by a hash of the row, so they don't depend on the partitioning. Without any text that
-        has words, the scorer gives every text a score of one half.
+        Examples are drawn by a hash of the row, so they don't depend on the partitioning. Each task fits a share
+        of them, and the weights are averaged. Without any text that has words, all weights are 0.
         """
         if not 0 < len(labellers) <= MAX_LABELLERS:
             raise ValueError(f"there must be between 1 and {MAX_LABELLERS} labellers")
         labels, count = _fit_label_model(docs.select("text"), labellers)
-        if not count:
-            return cls(labellers, labels, np.zeros(1 << _FEATURE_BITS), 0.0)
-        drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), count) < max_examples).select("text")
-        schema = StructType([StructField("features", VectorUDT()), StructField("good", DoubleType())])
-        examples = drawn.mapInArrow(partial(_examples, labellers, labels, to_arrow_type(VectorUDT())), schema)
-        examples = checkpoint(examples.repartition(-(-min(count, max_examples) // _EXAMPLES_PER_TASK)))
-        both_ways = examples.select("features", F.expr("stack(2, 1d, good, 0d, 1 - good) as (label, weight)"))
-        trainer = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4)
-        scorer = trainer.fit(both_ways.withColumn("weight", F.greatest("weight", F.lit(1e-9))))
-        return cls(labellers, labels, scorer.coefficients.toArray(), scorer.intercept)
+        tasks = max(1, -(-min(count, max_examples) // _EXAMPLES_PER_TASK))
+        ticket = F.pmod(F.xxhash64("doc_id", "text"), max(count, 1))
+        drawn = docs.where((ticket < max_examples) & F.col("text").rlike(r"\S"))
+        dealt = drawn.select("text", (ticket % tasks).cast("int").alias("task")).repartitionById(tasks, "task")
+        fitted = in_tasks(dealt, partial(_fit_scorer, labellers, labels), _WEIGHTS)
+        means = fitted.groupBy("slot").agg(F.avg("weight").alias("weight")).toArrow()
+        weights = np.zeros(1 << _FEATURE_BITS)
+        weights[means["slot"].to_numpy()] = means["weight"].to_numpy()
+        return cls(labellers, labels, weights)
 
     def apply(self, docs: DataFrame, threshold: float = 0.5, blocklist: Sequence[str] = (), max_blocked: int = 1) -> DataFrame:
         """Add ``quality_score`` (0 to 1), ``n_blocked`` (uses of words on the blocklist) and ``keep``.
@@ -153,7 +156,7 @@ class QualityClassifier:
         A document is kept if its score reaches the threshold and it has at most ``max_blocked`` blocked words, for
         abuse can be perfectly good prose. A null text, or one without words, scores 0.
         """
-        weights, intercept, blocked = self.weights, self.intercept, hash_words(blocklist)
+        weights, blocked = self.weights, hash_words(blocklist)
 
         def start() -> Callable:
             index = HashIndex(blocked)
@@ -161,7 +164,7 @@ class QualityClassifier:
             def judge(texts: pa.StringArray) -> list[np.ndarray]:
                 profile = Profile(texts)
                 rows, slots, values = _features(profile, profile.measures())
-                margins = np.bincount(rows, weights[slots] * values, len(texts)) + intercept
+                margins = np.bincount(rows, weights[slots] * values, len(texts))
                 scores = np.where(profile.n_words > 0, _sigmoid(margins), 0.0)
                 uses = np.bincount(profile.owners[index.find(profile.bare)[0]], minlength=len(texts))
                 return [scores, uses, (scores >= threshold) & (uses <= max_blocked)]
@@ -177,17 +180,23 @@ def learn_blocklist(
 ) -> list[str]:
     """The words that set the documents labelled ``toxic`` (1, against 0) apart, the most frequent first.
 
-    A word is listed if at least ``min_texts`` toxic texts and 2% of them have it, and it is 200 times as common in
-    them as in the others. About ``max_examples`` labelled rows are used at most. Rows with a null id or label are
-    left out, and a document with several labels is toxic if any says so.
+    A word is listed if at least ``min_texts`` toxic texts and one in 300 of them have it, and it is 200 times as
+    common in them as in the others. Near copies count once, or every rare word of a much copied text would be
+    listed. About ``max_examples`` labelled rows are used at most. Rows with a null id or label are left out, a
+    document with several labels is toxic if any says so, and without both classes no word is listed.
     """
-    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = known.withColumn("doc_id", F.col("doc_id").cast("long"))
+    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy(F.expr("bigint(doc_id) as doc_id"))
+    known = known.agg(F.max("toxic").alias("toxic"))
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), max(known.count(), 1)) < max_examples)
-    toxic, clean = drawn.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    texts = lookup(docs.select(F.col("doc_id").cast("long"), "text"), drawn, ["doc_id"])
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
-    counts = texts.select("toxic", F.explode(words).alias("word")).groupBy("word")
-    counts = counts.agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
-    telling = (F.col("in_toxic") >= max(min_texts, 0.02 * toxic)) & (F.col("in_toxic") * clean >= F.col("in_clean") * 200 * toxic)
-    return [row.word for row in counts.where(telling).orderBy(F.desc("in_toxic"), "word").limit(max_words).collect()] if clean else []
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("words")
+    texts = lookup(docs.select(F.col("doc_id").cast("long"), "text"), drawn, ["doc_id"]).select("toxic", words)
+    sketch = F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, 3)
+    examples = checkpoint(texts.groupBy("toxic", sketch.alias("sketch")).agg(F.max("words").alias("words")))
+    classes = F.count_if(F.col("toxic") == 1).alias("in_toxic"), F.count_if(F.col("toxic") == 0).alias("in_clean")
+    toxic, clean = examples.agg(*classes).first()
+    if not (toxic and clean):
+        return []
+    counts = examples.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(*classes)
+    telling = counts.where(F.col("in_toxic") >= max(min_texts, toxic / 300))
+    telling = telling.where(F.col("in_toxic") / toxic >= 200 * F.col("in_clean") / clean)
+    return [row.word for row in telling.orderBy(F.desc("in_toxic"), "word").limit(max_words).collect()]
