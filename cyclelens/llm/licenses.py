@@ -24,7 +24,7 @@ from cyclelens.llm.license_templates import TEMPLATES, Template
 from cyclelens.llm.words import ALPHANUMERIC, HashIndex, eight_bytes_from, mix, sliding_min
 
 _WINDOW = 8
-_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+_SCATTER, _POSITION = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFFFFFFFF)
 # A place is aligned if this share of a template's fingerprints lies there, on diagonals this many letters apart.
 _CANDIDATE_SHARE, _DIAGONAL_GAP = 0.2, 48
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
@@ -36,11 +36,12 @@ _FINDING = pa.struct(
 
 
 def winnow(letters: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprints of a string, and for each the start of the first window in which it is the smallest."""
+    """The fingerprints of a string and their positions. Of equal hashes in a window, the first is taken."""
     stretches = eight_bytes_from(np.frombuffer(letters, np.uint8))[: max(len(letters) - 7, 0)]
-    smallest = sliding_min((stretches * _SCATTER >> 32).astype(np.uint32), _WINDOW)
-    places = run_bounds(smallest)[:-1]
-    return mix(smallest[places].astype(np.uint64)), places
+    placed = stretches * _SCATTER & ~_POSITION | np.arange(len(stretches), dtype=np.uint64)
+    smallest = sliding_min(placed, _WINDOW)
+    chosen = smallest[run_bounds(smallest)[:-1]]
+    return mix(chosen >> 32), (chosen & _POSITION).view(np.int64)
 
 
 class Alignment(NamedTuple):
@@ -115,7 +116,7 @@ class _Scanner:
         counts = np.diff(self._bounds)[entries]
         postings = np.arange(counts.sum()) + np.repeat(self._bounds[entries] - np.cumsum(counts) + counts, counts)
         in_text, in_template, templates = np.repeat(places[hits], counts), self._places[postings], self._owners[postings]
-        rows = np.searchsorted(starts, in_text + _WINDOW - 1, side="right") - 1
+        rows = np.searchsorted(starts, in_text, side="right") - 1
         in_text -= starts[rows]
         diagonals, pairs = in_text - in_template, rows * len(self._templates) + templates
         order = np.lexsort((diagonals, pairs))
@@ -132,9 +133,11 @@ class _Scanner:
         template = self._wordings[number]
         diagonals = [text.word_at(in_text) - template.word_at(in_template) for in_text, in_template in hits]
         lowest, highest = min(diagonals), max(diagonals)
-        edges = [*range(lowest, highest + 1, max(len(template.words) // 2, self._band, 1)), highest + 1]
+        # A band stays narrower than the template is long, so that it can't hold two copies.
+        reach = min(self._band, len(template.words) // 4)
+        edges = [*range(lowest, highest + 1, max(len(template.words) // 2, 1)), highest + 1]
         for low, high in pairwise(edges):
-            alignment = align_in_band(template.words, text.words, low - self._band, high - 1 + self._band)
+            alignment = align_in_band(template.words, text.words, low - reach, high - 1 + reach)
             matched = [template.words[row] for row, _ in alignment.pairs]
             if len(matched) / len(template.words) >= self._min_coverage and self._key_words[number] <= set(matched):
                 yield alignment
