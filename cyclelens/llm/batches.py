@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cyclelens.session import task_count
 from cyclelens.sources.tables import store
@@ -31,9 +31,13 @@ def pieces(batches: Batches, text_bytes: int = _PIECE_BYTES) -> Iterator[pa.Reco
             yield batch.slice(start, stop - start)
 
 
-def in_tasks(df: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
-    """Run a function from batches to batches of the given Arrow schema over each partition."""
-    return df.mapInArrow(function, from_arrow_schema(schema))
+def in_tasks(
+    df: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema, leading: Iterable[StructField] = ()
+) -> DataFrame:
+    """Run a function over each partition's batches. Its own have the ``leading`` columns, and then ``schema``."""
+    # PySpark looks the input columns up by name, and would take dots and backticks for syntax.
+    names = [name if name.isidentifier() else f"column {place}" for place, name in enumerate(df.columns)]
+    return df.toDF(*names).mapInArrow(function, StructType([*leading, *from_arrow_schema(schema)]))
 
 
 def with_text_columns(
@@ -51,7 +55,7 @@ def with_text_columns(
             results = pa.record_batch(list(derive(piece["text"].fill_null(""))), added)
             yield pa.record_batch(piece.columns + results.columns, piece.schema.names + added.names)
 
-    return kept.mapInArrow(extend, StructType([*kept.schema, *from_arrow_schema(added)]))
+    return in_tasks(kept, extend, added, kept.schema)
 
 
 def as_rows(batches: Batches) -> Iterator[tuple]:

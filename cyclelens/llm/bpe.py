@@ -20,10 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from cyclelens.llm.batches import Batches, flat_bytes, with_text_columns
+from cyclelens.llm.batches import Batches, flat_bytes, in_tasks, with_text_columns
 from cyclelens.sources.storage import read_text
 
 # Symbols are bytes. In vocabularies that mark word ends, a word's last byte is another symbol, 256 higher.
@@ -37,7 +36,7 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 }
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Beyond Latin, Greek, Cyrillic and punctuation, Unicode versions disagree on classes, cases and composition.
-_VERSION_DEPENDENT = r"[^\x00-ԯ -⁯]"
+_VERSION_DEPENDENT = r"[^\x00-\u052f\u2000-\u206f]"
 
 
 class _Memo(dict):
@@ -296,4 +295,4 @@ class BytePairCodec:
                     ids = piece["token_ids"] if pa.types.is_list(piece["token_ids"].type) else _id_lists(piece["token_ids"])
                     yield piece.append_column("decoded", _decode(decoding.value, ids))
 
-        return kept.mapInArrow(extend, StructType([*kept.schema, StructField("decoded", StringType())]))
+        return in_tasks(kept, extend, pa.schema({"decoded": pa.string()}), kept.schema)

@@ -23,9 +23,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
+from cyclelens.functions.sql_text import quoted
 from cyclelens.llm.batches import Batches, as_batches, as_rows, flat_bytes, in_tasks, pieces, settle
 from cyclelens.llm.common_shingles import broadcast_common, locally_common
 from cyclelens.llm.words import HashIndex, Words, sliding_min
@@ -185,7 +184,7 @@ def _repeated_spans(docs: DataFrame, window: int, common_from: int) -> DataFrame
     return settle(by_row.groupBy(*_ROW_KEY).agg(F.sort_array(F.collect_set(packed)).alias("removed_spans")))
 
 
-def _cut(names: list[str], batches: Batches) -> Batches:
+def _cut(batches: Batches) -> Batches:
     for piece in pieces(batches):
         words, (_, offsets) = Words.of(piece["text"]), flat_bytes(piece["text"])
         texts, spans = piece["text"].cast(pa.binary()).to_pylist(), [[]] * len(piece)
@@ -197,8 +196,10 @@ def _cut(names: list[str], batches: Batches) -> Batches:
                 texts[row] = b"".join(texts[row][start:stop] for start, stop in zip(edges[::2], edges[1::2])).strip()
         removed = [sum(stop - start for start, stop in some) for some in spans]
         cut = pa.array(texts, pa.binary()).cast(piece["text"].type, safe=False)
+        names = piece.schema.names[:-1]
         kept = [cut if name == "text" else piece[name] for name in names]
-        yield pa.record_batch(kept + pa.record_batch([words.counts, removed, spans], _OUTCOME).columns, names + _OUTCOME.names)
+        outcome = pa.record_batch([words.counts, removed, spans], _OUTCOME)
+        yield pa.record_batch(kept + outcome.columns, names + _OUTCOME.names)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, common_from: int = 500) -> DataFrame:
@@ -214,4 +215,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, common_from: int
         raise ValueError("window must be positive")
     keyed = docs.drop(*_OUTCOME.names).withColumn("text_hash", F.xxhash64("text"))
     marked = lookup(keyed, _repeated_spans(keyed, window, common_from), _ROW_KEY, "left")
-    return marked.mapInArrow(partial(_cut, keyed.columns), StructType([*keyed.schema, *from_arrow_schema(_OUTCOME)]))
+    return in_tasks(marked.select(*map(quoted, keyed.columns), "removed_spans"), _cut, _OUTCOME, keyed.schema)
