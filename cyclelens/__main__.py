@@ -30,21 +30,27 @@ JOBS = (
     ingest.load_run_files,
     ingest.convert_table,
     merging.merge_cycles,
+    merging.rate_joint_health,
     deliveries.apply_deliveries,
     engineering.engineer_features,
     engineering.extract_components,
     engineering.define_labels,
+    engineering.engineer_and_label,
     curation.export_review,
     curation.normalize_verdicts,
     curation.merge_reviews,
     augmentation.add_anomalies,
+    augmentation.audit_synthetic,
     augmentation.rebalance_cycles,
     training.train_models,
     detection.train_detector,
+    detection.retrain_detector,
     detection.score_cycles,
+    detection.score_readings,
     detection.diagnose_detector,
     end_to_end.raw_to_detector,
     dumps.start_dump_loader,
+    dumps.compact_readings,
     minutes.start_minute_rollup,
     alerts.start_limit_alerts,
     wear.start_wear_monitor,
@@ -58,7 +64,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         option, hint = "--" + parameter.name.replace("_", "-"), hints[parameter.name]
         if hint is bool:
-            command.add_argument(option, action="store_true")
+            command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
             continue
         required = parameter.default is parameter.empty
         command.add_argument(
@@ -82,14 +88,16 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         _add_options(command, job)
+        command.add_argument("--shared-folder", help="for checkpoints and scratch tables; default: spark.checkpoint.dir")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job to its end."""
     options = vars(build_parser().parse_args(arguments))
-    job = options.pop("job")
-    result = job(build_session(f"cyclelens {job.__name__}"), **options)
+    job, shared = options.pop("job"), options.pop("shared_folder")
+    spark = build_session(f"cyclelens {job.__name__}", {"spark.checkpoint.dir": shared} if shared else {})
+    result = job(spark, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cyclelens.functions.draws import DEFAULT_SEED
 from cyclelens.functions.sql_text import double_array
-from cyclelens.ml.scaling import Scaler
+from cyclelens.ml.scaling import Moments
 from cyclelens.ml.vectors import VECTOR, training_vectors, with_vector
 from cyclelens.operators.columns import select_columns, sensor_columns
 from cyclelens.operators.labels import EFFICIENCY, STABILITY, WASTE_SCORE
@@ -21,7 +21,7 @@ from cyclelens.session import run_together
 
 _EQUIPMENT_WORDS = ("vfd", "conv", "gripper", "joint")
 _REGIME_WORDS = ("efficiency", "stability", "wear", "vibration", "temperature")
-_MIN_EQUIPMENT_INPUTS, _MIN_REGIME_INPUTS, _MAX_REGIME_INPUTS = 4, 3, 8
+_MIN_EQUIPMENT_INPUTS, _MIN_REGIME_INPUTS = 4, 3
 # A single start sometimes settles on a poor optimum.
 _STARTS = 3
 # A fit ends when no centre moves by more than this share of a typical column's deviation.
@@ -29,10 +29,16 @@ _TOLERANCE = 0.01
 
 
 def with_clusters(
-    df: DataFrame, features: Column, count: int, name: str, tolerance: float = _TOLERANCE, seed: int = DEFAULT_SEED
+    df: DataFrame,
+    features: Column,
+    count: int,
+    name: str,
+    tolerance: float = _TOLERANCE,
+    seed: int = DEFAULT_SEED,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add each cycle's cluster from the best of several starts, numbered in the order of their centres."""
-    row_count = df.count()
+    row_count = df.count() if row_count is None else row_count
     if not row_count:
         return df.withColumn(name, F.lit(0))
     # MLlib's block solver fails if there are fewer distinct points than clusters.
@@ -59,18 +65,20 @@ def _distance_to_cluster_mean(df: DataFrame, features: Column, cluster: str) ->
 
 
 def equipment_clusters(
-    df: DataFrame, count: int = 3, with_distance: bool = False, seed: int = DEFAULT_SEED
+    df: DataFrame, count: int = 3, with_distance: bool = False, seed: int = DEFAULT_SEED, moments: Moments | None = None
 ) -> DataFrame:
     """Add ``equipment_cluster`` from the mean-filled, unscaled drive, belt, gripper and joint measures.
 
-    ``with_distance`` also adds ``centre_distance``, to the mean of the cycles in the cluster.
+    ``with_distance`` also adds ``centre_distance``, to the mean of the cycles in the cluster. ``moments`` that
+    cover the measures save a scan.
     """
     columns = [name for name in sensor_columns(df) if any(word in name.lower() for word in _EQUIPMENT_WORDS)]
     if len(columns) < _MIN_EQUIPMENT_INPUTS:
         return df
-    scaler = Scaler.standard(df, columns)
+    moments = moments.only(columns) if moments else Moments.of(df, columns)
+    scaler = moments.scaler
     tolerance = _TOLERANCE * math.sqrt(fmean(scale**2 for scale in scaler.scales))
-    clustered = with_clusters(df, scaler.filled(), count, "equipment_cluster", tolerance, seed)
+    clustered = with_clusters(df, scaler.filled(), count, "equipment_cluster", tolerance, seed, moments.rows)
     if not with_distance:
         return clustered
     distance = _distance_to_cluster_mean(clustered, scaler.filled(), "equipment_cluster")
@@ -80,12 +88,11 @@ def equipment_clusters(
 def regime_inputs(df: DataFrame) -> list[str]:
     """Efficiency, stability and the cycle-wide means of heat, wear and vibration; no single sensors."""
     sensors = sensor_columns(df)
-    chosen = [
+    return [
         name
         for name in select_columns(df, any_of=_REGIME_WORDS)
         if name in (EFFICIENCY, "process_stability") or (name.endswith("_mean") and name not in sensors)
     ]
-    return chosen[:_MAX_REGIME_INPUTS]
 
 
 def name_regimes(df: DataFrame, stability: str = STABILITY, waste: str = WASTE_SCORE) -> DataFrame:
@@ -116,5 +123,7 @@ def operating_regimes(
     columns = regime_inputs(df) if columns is None else columns
     if len(columns) < _MIN_REGIME_INPUTS:
         return df
-    clustered = with_clusters(df, Scaler.standard(df, columns).scaled(), count, "operational_regime", seed=seed)
+    moments = Moments.of(df, columns)
+    features = moments.scaler.scaled()
+    clustered = with_clusters(df, features, count, "operational_regime", seed=seed, row_count=moments.rows)
     return name_regimes(clustered, stability, waste)

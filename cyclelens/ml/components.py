@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclelens.functions.matrices import to_matrix
-from cyclelens.ml.scaling import Scaler
+from cyclelens.ml.scaling import Moments, Scaler
 from cyclelens.session import ship_with_tasks
 from cyclelens.sources.tables import literal_table
 
@@ -36,9 +36,11 @@ class PrincipalComponents:
     variance_shares: list[float]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], count: int = 5) -> PrincipalComponents:
-        """Find the exact axes from two scans. Each is signed so that its largest loading is positive."""
-        scaler, count = Scaler.standard(df, columns), min(count, len(columns))
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], count: int = 5, moments: Moments | None = None
+    ) -> PrincipalComponents:
+        """Find the exact axes from two scans, or from one given the ``moments``. Largest loadings are positive."""
+        scaler, count = (moments or Moments.of(df, columns)).only(columns).scaler, min(count, len(columns))
         partial = df.select(scaler.scaled().alias("features")).mapInArrow(
             _partial_products, "row bigint, column bigint, product double"
         )

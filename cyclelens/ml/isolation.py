@@ -57,13 +57,19 @@ class IsolationForest:
 
     @classmethod
     def fit(
-        cls, points: DataFrame, trees: int = 100, sample_size: int = 256, seed: int = DEFAULT_SEED
+        cls,
+        points: DataFrame,
+        trees: int = 100,
+        sample_size: int = 256,
+        seed: int = DEFAULT_SEED,
+        row_count: int | None = None,
     ) -> IsolationForest:
         """Grow each tree, on an executor, from its own sample of points (``id``, ``features``).
 
         One scan draws all samples. What it shuffles depends on the forest's size, not on the table's.
+        A known ``row_count`` saves counting the points.
         """
-        row_count = points.count()
+        row_count = points.count() if row_count is None else row_count
         if not row_count:
             return cls(0, [], [], [])
         wanted, sample_size = _SURPLUS * sample_size + 16, min(sample_size, row_count)

@@ -11,19 +11,26 @@ from pyspark.sql import functions as F
 from cyclelens.functions.draws import DEFAULT_SEED
 from cyclelens.functions.numeric import Bins, constant, flag
 from cyclelens.ml.isolation import IsolationForest
-from cyclelens.ml.scaling import Scaler
-from cyclelens.operators.columns import select_columns
+from cyclelens.ml.scaling import Moments
+from cyclelens.operators.columns import select_columns, sensor_columns
 from cyclelens.operators.quantiles import exact_quantile
-from cyclelens.sources.storage import checkpoint
+from cyclelens.sources.tables import store
 
 ANOMALY_SEVERITY = Bins((-math.inf, -0.1, 0.1, math.inf), ("severe", "moderate", "normal"))
 _INPUT_WORDS = ("temperature", "vibration", "wear", "load", "speed")
-_MIN_INPUTS, _MAX_INPUTS = 3, 10
+_INPUT_GROUPS = (("vfd", "temperature"), ("conv", "speed"))
+_MIN_INPUTS = 3
 
 
 def outlier_inputs(df: DataFrame) -> list[str]:
-    """The first ten means and deviations of temperature, vibration, wear, load or speed."""
-    return [name for name in select_columns(df, any_of=_INPUT_WORDS) if name.endswith(("_mean", "_std"))][:_MAX_INPUTS]
+    """The means and deviations of all drive temperatures and belt speeds.
+
+    A table with too few of those gives the ones of all its temperatures, vibrations, wear, loads and speeds.
+    """
+    usual = [name for words in _INPUT_GROUPS for name in sensor_columns(df, *words, statistics=("mean", "std"))]
+    if len(usual) >= _MIN_INPUTS:
+        return usual
+    return [name for name in select_columns(df, any_of=_INPUT_WORDS) if name.endswith(("_mean", "_std"))]
 
 
 def anomaly_labels(
@@ -37,10 +44,12 @@ def anomaly_labels(
     columns = outlier_inputs(df) if columns is None else columns
     if len(columns) < _MIN_INPUTS:
         return df
-    features = Scaler.standard(df, columns).scaled()
-    forest = IsolationForest.fit(df.select(F.col("cycle_id").alias("id"), features.alias("features")), seed=seed)
-    scored = df.withColumn("iso_score", forest.score(features))
-    cut_off = exact_quantile(checkpoint(scored.select("iso_score")), "iso_score", round(1 - contamination, 12))
+    moments = Moments.of(df, columns)
+    features = moments.scaler.scaled()
+    points = df.select(F.col("cycle_id").alias("id"), features.alias("features"))
+    forest = IsolationForest.fit(points, seed=seed, row_count=moments.rows)
+    scored = store(df.withColumn("iso_score", forest.score(features)))
+    cut_off = exact_quantile(scored, "iso_score", round(1 - contamination, 12))
     score = F.col("anomaly_score")
     return scored.withColumn("anomaly_score", constant(cut_off) - F.col("iso_score")).withColumns(
         {"is_anomaly": flag(score < 0), "anomaly_severity": ANOMALY_SEVERITY(score)}

@@ -31,11 +31,7 @@ class Scaler:
     @classmethod
     def standard(cls, df: DataFrame, columns: Sequence[str]) -> Scaler:
         """Means, and population deviations of the mean-filled columns; 0 and 1 where there are none."""
-        centres, scales = [0.0] * len(columns), [1.0] * len(columns)
-        for column in column_moments(df, columns).where("value_count > 0").collect():
-            centres[column.column_no] = column.mean
-            scales[column.column_no] = math.sqrt(column.squares / column.rows) or 1.0
-        return cls(columns, centres, scales)
+        return Moments.of(df, columns).scaler
 
     @classmethod
     def robust(cls, df: DataFrame, columns: Sequence[str]) -> Scaler:
@@ -66,6 +62,31 @@ class Scaler:
         return F.expr(f"cast(array({', '.join(elements)}) as array<double>)")
 
 
+@dataclass(frozen=True)
+class Moments:
+    """A table's number of ``rows`` and its standard ``scaler``, from one scan that several models can share."""
+
+    rows: int
+    scaler: Scaler
+
+    @classmethod
+    def of(cls, df: DataFrame, columns: Sequence[str]) -> Moments:
+        """Scan the columns."""
+        rows, centres, scales = 0, [0.0] * len(columns), [1.0] * len(columns)
+        for column in column_moments(df, columns).collect():
+            rows = column.rows
+            if column.value_count:
+                centres[column.column_no] = column.mean
+                scales[column.column_no] = math.sqrt(column.squares / rows) or 1.0
+        return cls(rows, Scaler(columns, centres, scales))
+
+    def only(self, columns: Sequence[str]) -> Moments:
+        """The moments of some of the columns."""
+        places = [self.scaler.columns.index(name) for name in columns]
+        parts = ([values[place] for place in places] for values in (self.scaler.centres, self.scaler.scales))
+        return Moments(self.rows, Scaler(columns, *parts))
+
+
 def _rank_before_filling(rank: int, rows: int, value_count: int) -> int | None:
     """Filling inserts a run of medians in the middle of the sorted values; None for a rank in that run."""
     middle, gaps = value_count // 2, rows - value_count

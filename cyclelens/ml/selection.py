@@ -4,28 +4,56 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cyclelens.functions.sql_text import double_array, double_literal, quoted
-from cyclelens.ml.scaling import Scaler
 from cyclelens.operators.quantiles import exact_quantiles
 from cyclelens.operators.statistics import melt
 from cyclelens.sources.tables import literal_table
 
+# A histogram cell spans a 256th of an octave, so its values differ by under 0.3%.
+_CELLS_PER_OCTAVE = 256
 
-def mutual_information(df: DataFrame, columns: Sequence[str], target: str, bins: int = 10) -> list[float]:
+
+def _histogram_edges(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, Row]:
+    """From one scan, each column's ``mean`` and the ``edges`` of its mean-filled values' quantile bins.
+
+    An edge is the highest value in the cell where the quantile lies. Where a cell with different values holds
+    over half a bin, that is too ``coarse``. A table without rows gives nothing.
+    """
+    value, rows = F.col("value"), F.col("rows")
+    cell = F.signum(value).alias("sign"), F.floor(F.log2(F.abs(value)) * _CELLS_PER_OCTAVE).alias("step")
+    summaries = F.count("*").alias("rows"), F.sum(value).alias("sum"), F.min(value).alias("low"), F.max(value).alias("high")
+    cells, column = melt(df, columns).groupBy("column_no", *cell).agg(*summaries), Window.partitionBy("column_no")
+    mean = F.try_divide(F.sum("sum").over(column), F.sum(F.when(F.col("low").isNotNull(), rows)).over(column))
+    bounded = F.least(F.greatest(mean, F.min("low").over(column)), F.max("high").over(column))
+    cells = cells.withColumns({"mean": F.coalesce(bounded, F.lit(0.0)), "total": F.sum(rows).over(column)})
+    cells = cells.withColumn("top", F.coalesce("high", "mean"))
+    cells = cells.withColumn("through", F.sum(rows).over(column.orderBy("top")))
+    edges = (F.expr(f"min(if(through * {bins} > (total - 1) * {step}, top, null))") for step in range(1, bins))
+    coarse = F.expr(f"count_if(low < high and rows * {2 * bins} > total) > 0 as coarse")
+    found = cells.groupBy("column_no").agg(F.max("mean").alias("mean"), F.array(*edges).alias("edges"), coarse)
+    return {columns[row.column_no]: row for row in found.collect()}
+
+
+def mutual_information(
+    df: DataFrame, columns: Sequence[str], target: str, bins: int = 10, exact: bool = False
+) -> list[float]:
     """Each mean-filled column's mutual information with the target, in nats, over all rows with a target.
 
-    Both sides are cut at their exact quantiles, so equal values share a bin and the result is repeatable.
+    Both sides are cut at their quantiles, so equal values share a bin and the result is repeatable. The cuts come
+    from a fine histogram; only columns too narrow for it, or all if ``exact``, take the scans for exact quantiles.
     The table is reduced to at most ``bins`` squared counts per column before the shuffle.
     """
     rows = df.where(F.col(target).isNotNull())
-    means = zip(map(quoted, columns), map(double_literal, Scaler.standard(rows, columns).centres))
-    filled = rows.selectExpr(quoted(target), *(f"coalesce({name}, {mean}) as {name}" for name, mean in means))
-    edges = exact_quantiles(filled, [*columns, target], [step / bins for step in range(1, bins)])
-    if None in edges[target]:
+    if not (histograms := _histogram_edges(rows, [*columns, target], bins)):
         return [0.0] * len(columns)
+    means = ((quoted(name), double_literal(histogram.mean)) for name, histogram in histograms.items())
+    filled = rows.selectExpr(*(f"coalesce({name}, {mean}) as {name}" for name, mean in means))
+    edges = {name: histogram.edges for name, histogram in histograms.items()}
+    narrow = [name for name, histogram in histograms.items() if exact or histogram.coarse]
+    edges |= exact_quantiles(filled, narrow, [step / bins for step in range(1, bins)])
 
     def bin_of(value: str) -> str:
         return " + ".join(f"int({value} > edges[{edge}])" for edge in range(bins - 1))
@@ -47,10 +75,12 @@ def mutual_information(df: DataFrame, columns: Sequence[str], target: str, bins:
     return [max(0.0, round(sums[no], 12)) for no in range(len(columns))]
 
 
-def select_features(df: DataFrame, columns: Sequence[str], target: str, count: int = 20) -> DataFrame:
+def select_features(
+    df: DataFrame, columns: Sequence[str], target: str, count: int = 20, exact: bool = False
+) -> DataFrame:
     """The ``count`` most informative columns, ranked by information and numbered in column order."""
     columns = [name for name in columns if name != target]
-    information = mutual_information(df, columns, target)
+    information = mutual_information(df, columns, target, exact=exact)
     ranking = sorted(range(len(columns)), key=lambda no: -information[no])[:count]
     rows = [(columns[no], information[no], ranking.index(no) + 1, place) for place, no in enumerate(sorted(ranking), 1)]
     schema = "measure string, mutual_information double, information_rank int, list_no int"

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from cyclelens.sources.schemas import EQUIPMENT_STATISTICS, ROLLUP_STATISTICS
+from cyclelens.sources.schemas import CYCLE_MEASURES, EQUIPMENT_STATISTICS, ROLLUP_STATISTICS
 
 IDENTIFIERS = ("cycle_id", "station_id", "cycle_no", "variant", "source_cycle_id")
 # For each kind of target: the inspectors' label, and the defined label that stands in for it.
@@ -40,6 +40,7 @@ FEATURE_FAMILIES = {
 }
 # Columns named like a sensor's rollup that summarize something else.
 _NOT_SENSORS = (*EQUIPMENT_STATISTICS, "global_tool_wear", "cnc_param")
+_USUAL_PLACES = {name: place for place, name in enumerate(CYCLE_MEASURES)}
 
 
 def require_columns(df: DataFrame, *names: str) -> None:
@@ -64,9 +65,10 @@ def label_column(df: DataFrame, kind: str = "anomaly") -> str:
 def select_columns(
     df: DataFrame, all_of: Iterable[str] = (), any_of: Iterable[str] = (), none_of: Iterable[str] = ()
 ) -> list[str]:
-    """Numeric columns, in table order, chosen by the lower-case words that their names contain.
+    """Numeric columns, chosen by the lower-case words that their names contain.
 
-    Identifiers and inspectors' labels are never chosen.
+    The usual measures come first, in their usual order, and the others follow by name, so the order of a table's
+    columns never changes a result. Identifiers and inspectors' labels are never chosen.
     """
 
     def matches(name: str) -> bool:
@@ -77,7 +79,8 @@ def select_columns(
         )
 
     numeric = (field.name for field in df.schema if isinstance(field.dataType, NumericType))
-    return [name for name in numeric if name not in IDENTIFIERS + INSPECTOR_LABELS and matches(name.lower())]
+    chosen = (name for name in numeric if name not in IDENTIFIERS + INSPECTOR_LABELS and matches(name.lower()))
+    return sorted(chosen, key=lambda name: (_USUAL_PLACES.get(name, len(_USUAL_PLACES)), name))
 
 
 def sensor_columns(df: DataFrame, *words: str, statistics: Iterable[str] = ROLLUP_STATISTICS) -> list[str]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, WindowSpec
 from pyspark.sql import functions as F
 
 from cyclelens.functions.numeric import EPSILON, Bins, constant, damped, flag, plain_mean, ratio, weighted_mean
@@ -21,7 +21,6 @@ from cyclelens.operators.columns import present, select_columns, sensor_columns
 from cyclelens.operators.indicators import DRIVE_TEMPERATURE, VIBRATION_LIMIT, WEAR_LIMIT, with_indicators
 from cyclelens.operators.quantiles import exact_quantiles
 from cyclelens.operators.series import Lookback, Series
-from cyclelens.operators.statistics import table_stats
 
 _LEVELS = ("low", "medium", "high")
 TOOL_WEAR_SEVERITY = Bins((0, 30, 70, 120, 160), (1.0, 2.0, 3.0, 4.0))
@@ -57,6 +56,37 @@ def first_sensor(df: DataFrame, statistic: str, *words: str) -> Column | None:
     return F.col(quoted(names[0])) if names else None
 
 
+def _stability_groups(df: DataFrame) -> dict[str, list[str]]:
+    return {group: columns for group in _STABILITY_GROUPS if (columns := sensor_columns(df, group))}
+
+
+def _summary_sql(name: str) -> str:
+    """A column's mean, which is exact for a constant one, and its sample deviation."""
+    return f"struct(if(min({name}) = max({name}), min({name}), avg({name})), stddev_samp({name}))"
+
+
+def formula_statistics(df: DataFrame, *wanted: str, groups: Mapping[str, Sequence[str]] | None = None) -> Row:
+    """The whole-table statistics that the formulas refer to, or the ``wanted`` ones, from one aggregate.
+
+    A function that takes ``stats`` scans the table for its own if it is given none.
+    """
+    groups = _stability_groups(df) if groups is None else groups
+    spreads = {f"_{group}": columns for group, columns in groups.items()}
+    aggregates = {group: F.max(f"_{group}") for group in groups}
+    if drives := sensor_columns(df, "vfd", "temperature"):
+        spreads["_drives"] = drives
+        # Summing equal deviations can leave their mean a hair below them, which must not flag every row.
+        aggregates["drive_deviation"] = F.expr("greatest(avg(sqrt(_drives)), min(sqrt(_drives)))")
+    if loads := sensor_columns(df, "gripper", "load"):
+        aggregates["peak_load"] = F.max(row_max(loads))
+        aggregates["mean_loads"] = F.expr(f"array({', '.join(f'avg({quoted(name)})' for name in loads)})")
+    if _has(df, "cycle_count_mean"):
+        aggregates["counter_span"] = F.max("cycle_count_mean") - F.min("cycle_count_mean")
+    aggregates |= {name: F.expr(_summary_sql(name)) for name in present(df, OUTLIER_MEASURES)}
+    chosen = [value.alias(name) for name, value in aggregates.items() if name in wanted or not wanted]
+    return with_row_variances(df, spreads).agg(*chosen).first() if chosen else Row()
+
+
 def calendar_features(df: DataFrame) -> DataFrame:
     """The hour, weekday (Monday is 0), weekend flag and shift in which each cycle started."""
     if not _has(df, "started_at"):
@@ -78,21 +108,16 @@ def hottest_drive(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return df.withColumn("max_vfd_temperature", row_max(columns)) if columns else df
 
 
-def drive_health(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def drive_health(df: DataFrame, stats: Row | None = None) -> DataFrame:
     """The drives' highest temperature and range, and a flag where they differ more than they usually do."""
-    columns = columns or sensor_columns(df, "vfd", "temperature")
-    if not columns:
+    if not (columns := sensor_columns(df, "vfd", "temperature")):
         return df
-    df, deviation = with_row_variances(hottest_drive(df, columns), {"_variance": columns}), F.sqrt("_variance")
-    usual = table_stats(df, deviation=F.avg(deviation), lowest=F.min(deviation))
-    # Summing equal deviations can leave their mean a hair below them, which must not flag every row.
-    limit = F.greatest(constant(usual.deviation), constant(usual.lowest))
-    return df.withColumns(
-        {
-            "vfd_temperature_range": F.col("max_vfd_temperature") - row_min(columns),
-            "vfd_temperature_anomaly": flag(deviation > limit),
-        }
-    ).drop("_variance")
+    usual = constant((stats or formula_statistics(df, "drive_deviation")).drive_deviation)
+    health = {
+        "vfd_temperature_range": F.col("max_vfd_temperature") - row_min(columns),
+        "vfd_temperature_anomaly": flag(F.sqrt("_variance") > usual),
+    }
+    return with_row_variances(hottest_drive(df, columns), {"_variance": columns}).withColumns(health).drop("_variance")
 
 
 def conveyor_health(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -105,36 +130,38 @@ def conveyor_health(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
-def gripper_health(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def gripper_health(df: DataFrame, stats: Row | None = None) -> DataFrame:
     """How unevenly the grippers are loaded against the table's peak, and a flag above the typical load."""
-    columns = columns or sensor_columns(df, "gripper", "load")
-    if not columns:
+    if not (columns := sensor_columns(df, "gripper", "load")):
         return df
+    stats = stats or formula_statistics(df, "peak_load", "mean_loads")
+    means = [mean for mean in stats.mean_loads if mean is not None]
     highest = row_max(columns)
-    means = df.agg(F.max(highest).alias("_peak"), *(F.expr(f"avg({name}) as {name}") for name in map(quoted, columns)))
-    peak, typical = means.select("_peak", row_mean(columns)).first()
     asymmetry = highest - row_min(columns)
     return df.withColumns(
         {
             "gripper_load_asymmetry": asymmetry,
-            "gripper_health_score": 1 - ratio(asymmetry, peak),
-            "gripper_overload_flag": flag(highest > constant(typical)),
+            "gripper_health_score": 1 - ratio(asymmetry, stats.peak_load),
+            "gripper_overload_flag": flag(highest > constant(sum(means) / len(means) if means else None)),
         }
     )
 
 
-def joint_health(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The spread of the robot's joint angles, and the steadiness that follows from it."""
-    columns = columns or sensor_columns(df, "joint", "angle")
-    if not columns:
-        return df
+def joint_spread(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The spread of the given joint angle columns, and the steadiness that follows from it."""
     spread = with_row_variances(df, {"joint_angle_variance": columns})
     return spread.withColumn("robot_stability", damped(F.col("joint_angle_variance")))
 
 
-def equipment_health(df: DataFrame) -> DataFrame:
+def joint_health(df: DataFrame) -> DataFrame:
+    """``joint_spread`` over all the table's joints."""
+    return joint_spread(df, columns) if (columns := sensor_columns(df, "joint", "angle")) else df
+
+
+def equipment_health(df: DataFrame, stats: Row | None = None) -> DataFrame:
     """The health features of drives, conveyors, grippers and joints."""
-    return df.transform(drive_health).transform(conveyor_health).transform(gripper_health).transform(joint_health)
+    stats = stats or formula_statistics(df, "drive_deviation", "peak_load", "mean_loads")
+    return joint_health(gripper_health(conveyor_health(drive_health(df, stats)), stats))
 
 
 def energy_features(df: DataFrame) -> DataFrame:
@@ -153,12 +180,14 @@ def energy_features(df: DataFrame) -> DataFrame:
     return df.withColumns(totals).withColumns(ratios if temperatures else {})
 
 
-def stability_features(df: DataFrame) -> DataFrame:
+def stability_features(
+    df: DataFrame, stats: Row | None = None, groups: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """Stability and consistency of each sensor group, and the mean of all stabilities that the table has."""
-    groups = {group: columns for group in _STABILITY_GROUPS if (columns := sensor_columns(df, group))}
+    groups = _stability_groups(df) if groups is None else groups
     if groups:
+        widest = stats or formula_statistics(df, *groups, groups=groups)
         df = with_row_variances(df, {f"_{group}": columns for group, columns in groups.items()})
-        widest = table_stats(df, **{group: F.max(f"_{group}") for group in groups})
         scores = {}
         for group in groups:
             scores[f"{group}_stability"] = damped(F.sqrt(f"_{group}"))
@@ -168,11 +197,11 @@ def stability_features(df: DataFrame) -> DataFrame:
     return df.withColumn("overall_process_stability", row_mean(stabilities)) if stabilities else df
 
 
-def process_capability(df: DataFrame) -> DataFrame:
+def process_capability(df: DataFrame, stats: Row | None = None) -> DataFrame:
     """The table-wide range of the piece counter, in units of six of the cycle's own deviations."""
     if not _has(df, "cycle_count_mean", "cycle_count_std"):
         return df
-    span = table_stats(df, span=F.max("cycle_count_mean") - F.min("cycle_count_mean")).span
+    span = (stats or formula_statistics(df, "counter_span")).counter_span
     return df.withColumn("process_capability", ratio(constant(span), F.col("cycle_count_std") * 6 + EPSILON))
 
 
@@ -228,10 +257,10 @@ def waste_prediction_score(df: DataFrame, normalize: bool = False) -> DataFrame:
     return scored.withColumn("waste_risk_level", WASTE_RISK(F.col("waste_prediction_score")))
 
 
-def risk_features(df: DataFrame) -> DataFrame:
+def risk_features(df: DataFrame, normalize: bool = False) -> DataFrame:
     """Wear and vibration grades, waste risk, maintenance signs and the score that combines them."""
     graded = df.transform(wear_and_vibration_grades).transform(material_waste_risk)
-    return graded.transform(maintenance_signs).transform(waste_prediction_score)
+    return graded.transform(maintenance_signs).transform(waste_prediction_score, normalize)
 
 
 def optimization_potential(df: DataFrame) -> DataFrame:
@@ -262,18 +291,13 @@ def interaction_features(df: DataFrame) -> DataFrame:
     return df.withColumns(columns)
 
 
-def z_scores(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+def z_scores(df: DataFrame, columns: Sequence[str], stats: Row | None = None) -> dict[str, Column]:
     """Each column's distance from its table-wide mean, in sample deviations."""
     if not columns:
         return {}
-    summaries = (
-        f"struct(if(min({name}) = max({name}), min({name}), avg({name})), stddev_samp({name}))"
-        for name in map(quoted, columns)
-    )
-    return {
-        name: (F.col(quoted(name)) - constant(mean)) / (constant(deviation) + EPSILON)
-        for name, (mean, deviation) in zip(columns, df.selectExpr(*summaries).first())
-    }
+    stats = stats or df.selectExpr(*(f"{_summary_sql(name)} as {name}" for name in map(quoted, columns))).first()
+    summaries = ((name, *stats[name]) for name in columns)
+    return {name: (F.col(quoted(name)) - constant(mean)) / (constant(std) + EPSILON) for name, mean, std in summaries}
 
 
 def is_outlier(z_score: Column, limit: float = 2.0) -> Column:
@@ -281,9 +305,9 @@ def is_outlier(z_score: Column, limit: float = 2.0) -> Column:
     return flag(F.abs(z_score) > limit)
 
 
-def outlier_flags(df: DataFrame, columns: Sequence[str] = OUTLIER_MEASURES) -> DataFrame:
+def outlier_flags(df: DataFrame, columns: Sequence[str] = OUTLIER_MEASURES, stats: Row | None = None) -> DataFrame:
     """``<column>_anomaly`` flags for values more than two deviations from their mean."""
-    scores = z_scores(df, present(df, columns))
+    scores = z_scores(df, present(df, columns), stats)
     return df.withColumns({f"{name}_anomaly": is_outlier(score) for name, score in scores.items()})
 
 
@@ -303,10 +327,10 @@ def history_features(
 
     Args:
         rolled: the columns that get a rolling mean and deviation over ``length`` cycles, and a trend;
-            by default the first nine sensor columns.
+            by default those of all drive temperatures, or of all sensors in a table without drives.
         wear: whether to add the change of tool wear per cycle and its running total.
     """
-    rolled = sensor_columns(df)[:9] if rolled is None else rolled
+    rolled = (sensor_columns(df, "vfd", "temperature") or sensor_columns(df)) if rolled is None else rolled
     wear = wear and _has(df, "tool_wear")
     if not _has(df, "cycle_id") or not (rolled or wear):
         return df
@@ -340,18 +364,22 @@ def _where_worn(total: str) -> Column:
     return F.when(F.col("tool_wear").isNotNull(), F.col(total))
 
 
-def formula_features(cycles: DataFrame) -> DataFrame:
-    """The indicators and all formula features. The one shuffle comes last, after the statistics' scans."""
+def formula_features(cycles: DataFrame, normalize: bool = False) -> DataFrame:
+    """The indicators and all formula features; ``normalize`` scales wear in the waste score.
+
+    The one shuffle comes last, after the statistics' scans.
+    """
+    stats = formula_statistics(cycles)
     return (
         with_indicators(cycles)
         .transform(calendar_features)
-        .transform(equipment_health)
+        .transform(equipment_health, stats)
         .transform(energy_features)
-        .transform(stability_features)
-        .transform(process_capability)
-        .transform(risk_features)
+        .transform(stability_features, stats)
+        .transform(process_capability, stats)
+        .transform(risk_features, normalize)
         .transform(optimization_potential)
         .transform(interaction_features)
-        .transform(outlier_flags)
+        .transform(outlier_flags, stats=stats)
         .transform(history_features)
     )

@@ -111,19 +111,15 @@ def parse_run_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def align_signals(samples: DataFrame, files: DataFrame, max_columns: int = 500) -> DataFrame:
-    """Give every signal name in the files' headers a column, null for runs that lack the signal.
-
-    With more than ``max_columns`` names, the commonest get columns and ``header`` and ``signals`` are kept.
-    """
+def align_signals(samples: DataFrame, files: DataFrame) -> DataFrame:
+    """Give every signal name in the files' headers a column, the commonest first; null for runs that lack it."""
     uses = files.select(F.explode("header").alias("title")).groupBy("title").count()
-    titles = [row.title for row in uses.orderBy(F.desc("count"), "title").limit(max_columns + 1).collect()]
+    titles = [row.title for row in uses.orderBy(F.desc("count"), "title").collect()]
     columns = {
         name: F.get("signals", (F.array_position("header", title) - 1).cast("int"))
-        for name, title in zip(column_names(titles, taken=samples.columns), titles[:max_columns])
+        for name, title in zip(column_names(titles, taken=samples.columns), titles)
     }
-    aligned = samples.withColumns(columns)
-    return aligned if len(titles) > max_columns else aligned.drop("header", "signals")
+    return samples.withColumns(columns).drop("header", "signals")
 
 
 def _facts_by_name(manifest: DataFrame, files: DataFrame | None, samples: DataFrame | None) -> DataFrame:

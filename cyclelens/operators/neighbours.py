@@ -1,12 +1,12 @@
 """Nearest neighbours by Euclidean distance, without comparing all pairs.
 
-Points are divided among random pivots, and crowded cells are divided again: a generalized hyperplane
-tree (Uhlmann 1991) whose levels are DataFrames. A query searches its own cell first. The distance to
-its k-th neighbour there tells which other cells lie close enough to hold a nearer one, and it is sent
-to just those. Every task works on a bounded batch of queries and one bounded cell.
+Points are divided into k-means cells, and crowded cells are divided again until every one is bounded: a
+k-means tree (Muja and Lowe 2014) whose levels are DataFrames. A query searches the few cells whose centres are
+nearest to it, so its work doesn't grow with the table. How many that must be is measured for each search, by
+holding some of its queries against all points. Every task works on a bounded batch of queries and one cell.
 
 Points have a unique ``id`` and ``features``, an array of doubles without nulls. A query on its way is a
-visitor, with the ``home`` cell that it has searched and the ``radius`` within which it looks for others.
+visitor, with its ``cell`` and its squared distance ``to_centre``.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,12 +29,13 @@ from cyclelens.operators.skew import lookup, top_per_group
 from cyclelens.session import ship_with_tasks
 from cyclelens.sources.storage import checkpoint
 
-_VISITOR = "id bigint, features array<double>, home bigint, radius double, cell bigint"
-_FOUND = "found array<struct<distance: double, neighbour_id: bigint>>"
-# A radius that reaches no cell but the nearest.
-_NEAREST_ONLY = -1.0
-_MAX_PIVOTS = 512
-_MAX_LEVELS = 12
+_VISITOR = "id bigint, features array<double>, cell bigint, branch bigint, to_centre double"
+_FOUND = "id bigint, found array<struct<distance: double, neighbour_id: bigint, cell: bigint>>"
+_MAX_BRANCHES = 1024
+# Centres are trained on this many drawn points each. All points are then placed.
+_DRAWS_PER_CENTRE = 32
+_TRAINING_ROUNDS = 10
+_LEAST_PROBES, _TRIAL_QUERIES = 8, 200
 # A cell is divided again if it has this many times the intended size.
 _CROWDING = 8
 _QUERIES_PER_TASK = 8192
@@ -62,25 +63,33 @@ def _with_margin(limit: np.ndarray, to_centre: np.ndarray) -> np.ndarray:
     return limit + _PRODUCT_ERROR * (np.abs(limit) + to_centre)
 
 
-def _choose_branches(visitors: pa.Table, pivots: np.ndarray) -> pa.Table:
-    """Repeat each visitor for its nearest pivot, and for each pivot whose border lies within its radius."""
-    pivots = np.unique(pivots, axis=0)
-    gaps = np.array([np.linalg.norm(pivots - pivot, axis=1) for pivot in pivots]).clip(np.finfo(float).tiny)
-    radii = visitors["radius"].to_numpy()[:, None]
-    rows, branches = [], []
-    for start, squares, to_centre in _squared_distances(to_matrix(visitors["features"]), pivots):
-        nearest, radius = squares.argmin(axis=1), radii[start : start + len(squares)]
-        # The border between two pivots lies at (difference of squared distances) / (2 * their gap).
-        limit = _with_margin(squares.min(axis=1, keepdims=True), to_centre) + 2 * gaps[nearest] * radius
-        visit = (radius >= 0) & (squares <= limit)
-        visit[np.arange(len(visit)), nearest] = True
-        row, branch = np.nonzero(visit)
-        rows.append(row + start)
-        branches.append(branch)
-    return visitors.take(np.concatenate(rows)).append_column("branch", pa.array(np.concatenate(branches)))
-
-
-def _nearest_in_cell(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Array:
+def _train_centres(drawn: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` k-means centres of points in random order, each the nearest to some of them."""
+
+    def nearest_of(centres: np.ndarray) -> np.ndarray:
+        return np.concatenate([squares.argmin(axis=1) for _, squares, _ in _squared_distances(drawn, centres)])
+
+    _, firsts = np.unique(drawn, axis=0, return_index=True)
+    centres = drawn[np.sort(firsts)[:count]]
+    for _ in range(_TRAINING_ROUNDS):
+        order = np.argsort(nearest := nearest_of(centres), kind="stable")
+        _, starts, sizes = np.unique(nearest[order], return_index=True, return_counts=True)
+        centres = np.add.reduceat(drawn[order], starts) / sizes[:, None]
+    return centres[np.unique(nearest_of(centres))]
+
+
+def _choose_branches(visitors: pa.Table, centres: np.ndarray, probes: int) -> pa.Table:
+    """Repeat each visitor for its ``probes`` nearest centres."""
+    branches, distances = [], []
+    for _, squares, _ in _squared_distances(to_matrix(visitors["features"]), centres):
+        branches.append(np.argpartition(squares, min(probes, len(centres)) - 1, axis=1)[:, :probes])
+        distances.append(np.take_along_axis(squares, branches[-1], axis=1))
+    repeated = visitors.select(["id", "features", "cell"]).take(np.arange(len(visitors)).repeat(branches[0].shape[1]))
+    repeated = repeated.append_column("branch", pa.array(np.concatenate(branches).ravel()))
+    return repeated.append_column("to_centre", pa.array(np.concatenate(distances).ravel()))
+
+
+def _nearest_in_cell(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:
     """Each visitor's k nearest other residents; ties go to the lower id.
 
     The fast distances pick k + 1 candidates, as one may be the visitor itself, and any that could tie with
@@ -99,17 +108,18 @@ def _nearest_in_cell(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Arra
         best = np.lexsort((point_ids[column], exact, row))[place_in_row < k]
         owners.append(row[best])
         distances.append(exact[best])
-        neighbours.append(point_ids[column[best]])
-    found = pa.StructArray.from_arrays(map(np.concatenate, (distances, neighbours)), ["distance", "neighbour_id"])
+        neighbours.append(column[best])
+    chosen = np.concatenate(neighbours)
+    fields = np.concatenate(distances), point_ids[chosen], residents["cell"].to_numpy()[chosen]
+    found = pa.StructArray.from_arrays(fields, ["distance", "neighbour_id", "cell"])
     offsets = np.searchsorted(np.concatenate(owners), np.arange(len(queries) + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), found)
+    return visitors.select(["id"]).append_column("found", pa.ListArray.from_arrays(offsets.astype(np.int32), found))
 
 
 def _meet(
     visitors: DataFrame, residents: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Run ``work`` on every cell's visitors and residents; a busy cell's visitors are dealt into batches."""
-    visitors = checkpoint(visitors)
     loads = visitors.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("batches"))
     busy = checkpoint(loads.where("batches > 1"))
     # Both sides may stem from one table, and a cogroup needs columns that it can tell apart.
@@ -132,108 +142,134 @@ def _follow(branched: DataFrame) -> DataFrame:
     return branched.withColumn("cell", F.xxhash64("cell", "branch")).drop("branch")
 
 
-def _enter(visitors: DataFrame, root: np.ndarray) -> DataFrame:
-    """Send visitors to the first level's cells. Its few pivots travel with the task, so nothing is shuffled."""
+def _enter(points: DataFrame, root: np.ndarray, probes: int) -> DataFrame:
+    """Send points to the first level's cells. Its few centres travel with the task, so nothing is shuffled."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield from _choose_branches(pa.Table.from_batches([batch]), root).to_batches()
+        for batch in batches:
+            for start in range(0, len(batch), step := max(1, _QUERIES_PER_TASK // probes)):
+                yield from _choose_branches(pa.table(batch.slice(start, step)), root, probes).to_batches()
+
+    return _follow(points.selectExpr("id", "features", "0L as cell").mapInArrow(route, _VISITOR))
 
-    at_root = visitors.selectExpr("id", "features", "home", "radius", "0L as cell")
-    return _follow(at_root.mapInArrow(route, f"{_VISITOR}, branch bigint"))
 
+def _descend(visitors: DataFrame, centres: DataFrame, probes: int) -> tuple[DataFrame, DataFrame]:
+    """The visitors whose cell is not divided, and the others in their ``probes`` nearest cells one level down."""
 
-def _descend(visitors: DataFrame, pivots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The visitors whose cell is not divided, and the others after moving one level down."""
-    columns = visitors.columns
+    def route(batch: pa.Table, own: pa.Table) -> pa.Table:
+        return _choose_branches(batch, to_matrix(own.sort_by("branch")["features"]), probes)
 
-    def route(batch: pa.Table, cell_pivots: pa.Table) -> pa.Table:
-        return _choose_branches(batch.select(columns), to_matrix(cell_pivots["features"]))
+    visitors, divided = checkpoint(visitors), checkpoint(centres.select("cell").distinct())
+    moved = _follow(_meet(lookup(visitors, divided, ["cell"], "left_semi"), centres, route, _VISITOR))
+    if probes > 1:
+        moved = top_per_group(moved, ["id"], ["to_centre", "cell"], probes, "place").drop("place")
+    return lookup(visitors, divided, ["cell"], "left_anti"), checkpoint(moved)
 
-    visitors, divided = checkpoint(visitors), pivots.select("cell").distinct()
-    moving = lookup(visitors, divided, ["cell"], "left_semi")
-    moved = _follow(_meet(moving, pivots, route, f"{_VISITOR}, branch bigint"))
-    return lookup(visitors, divided, ["cell"], "left_anti").select(columns), moved
 
+def _divide(placed: DataFrame, crowded: DataFrame, cell_size: int, ticket: Column) -> DataFrame:
+    """The centres, as ``cell, branch, features``, of the cells into which the crowded ones are divided."""
+    candidates = lookup(placed, crowded, ["cell"]).withColumn("draw", ticket)
+    drawn = candidates.where(F.pmod("draw", "count") < _MAX_BRANCHES * _DRAWS_PER_CENTRE)
 
-def _homebound(points: DataFrame) -> DataFrame:
-    return points.selectExpr("id", "features", "0L as home", f"{_NEAREST_ONLY}D as radius")
+    def train(rows: pa.Table) -> pa.Table:
+        count = min(math.ceil(rows["count"][0].as_py() / cell_size), _MAX_BRANCHES)
+        centres = _train_centres(to_matrix(rows.sort_by("draw")["features"]), count)
+        return pa.table({"cell": rows["cell"][: len(centres)], "branch": range(len(centres)), "features": list(centres)})
+
+    return checkpoint(drawn.groupBy("cell").applyInArrow(train, "cell bigint, branch bigint, features array<double>"))
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    return top_per_group(found.select("id", F.inline("found")), ["id"], ["distance", "neighbour_id"], k, "rank")
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Points arranged in cells, ready for searches of their ``k`` nearest."""
+    """Points arranged in ``cell_count`` cells, ready for searches of their ``k`` nearest."""
 
     k: int
     root: np.ndarray
     levels: tuple[DataFrame, ...]
     cells: DataFrame
+    cell_count: int
 
     @classmethod
-    def build(cls, points: DataFrame, k: int, cell_size: int = 1024, seed: int = DEFAULT_SEED) -> NeighbourIndex:
+    def build(cls, points: DataFrame, k: int, cell_size: int = 128, seed: int = DEFAULT_SEED) -> NeighbourIndex:
         """Index a non-empty set of points in cells of about ``cell_size``."""
-        # Of many equal points only the lowest ids can be anyone's neighbours, and no pivot could part them.
+        # Of many equal points only the lowest ids can be anyone's neighbours, and no centres could part them.
         copies = [F.xxhash64("features"), "features"]
         points = checkpoint(top_per_group(points.select("id", "features"), copies, ["id"], k + 1, "copy").drop("copy"))
-        draws = Draws(seed, ("id",))
-        root_size = min(math.ceil(points.count() / cell_size), _MAX_PIVOTS)
-        root = np.array([row.features for row in points.orderBy(draws.ticket("root")).limit(root_size).collect()])
-
-        placed, settled, levels = checkpoint(_enter(_homebound(points), root)), [], []
-        for level in range(_MAX_LEVELS):
-            crowded = placed.groupBy("cell").count().where(F.col("count") > _CROWDING * max(cell_size, k + 1))
-            if crowded.isEmpty():
+        draws, size = Draws(seed, ("id",)), points.count()
+        root_size = min(math.ceil(size / cell_size), _MAX_BRANCHES)
+        drawn = points.orderBy(draws.ticket("root")).limit(root_size * _DRAWS_PER_CENTRE).toArrow()
+        root = _train_centres(to_matrix(drawn["features"]), root_size)
+
+        placed, settled, levels, cell_count, largest = checkpoint(_enter(points, root, 1)), [], [], 0, math.inf
+        is_crowded = F.col("count") > _CROWDING * max(cell_size, k + 1)
+        while True:
+            sizes, before = placed.groupBy("cell").count(), largest
+            bounded, largest = sizes.agg(F.count_if(~is_crowded), F.max(F.when(is_crowded, F.col("count")))).first()
+            cell_count += bounded
+            if largest is None:
                 break
-            candidates = lookup(placed, crowded, ["cell"])
-            drawn = top_per_group(candidates, ["cell"], [draws.ticket(f"level {level}")], _MAX_PIVOTS, "draw")
-            pivots = drawn.where(F.col("draw") <= F.col("count") / cell_size)
-            levels.append(checkpoint(pivots.select("cell", "features")))
-            staying, moved = _descend(placed, levels[-1])
+            if largest >= before:
+                raise ArithmeticError(f"{largest} points differ too little for their distances to be computed")
+            levels.append(_divide(placed, sizes.where(is_crowded), cell_size, draws.ticket(f"level {len(levels)}")))
+            staying, placed = _descend(placed, levels[-1], 1)
             settled.append(staying)
-            placed = checkpoint(moved)
         cells = reduce(DataFrame.unionByName, settled, placed).select("cell", "id", "features")
-        return cls(k, root, tuple(levels), checkpoint(cells) if levels else cells)
+        return cls(k, root, tuple(levels), checkpoint(cells) if levels else cells, cell_count)
+
+    def probes_for(self, queries: DataFrame, recall: float = 0.99) -> int:
+        """How many cells the queries must search to find this share of their true neighbours.
+
+        A few trial queries are compared with all points, in one scan, to see where theirs lie.
+        """
+        k, probes = self.k, max(_LEAST_PROBES, self.k + 1)
+        if probes >= self.cell_count:
+            return probes
+        ticket = Draws(DEFAULT_SEED, ("id",)).ticket("trial")
+        trials = queries.select("id", "features").orderBy(ticket).limit(_TRIAL_QUERIES).toArrow()
+        if not len(trials):
+            return probes
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                yield from _nearest_in_cell(trials, pa.table(batch), k).to_batches()
+
+        truth = _nearest(self.cells.mapInArrow(compare, _FOUND), k).select("id", "cell").collect()
+        tried = queries.sparkSession.createDataFrame(trials).coalesce(1)
+        while probes < self.cell_count:
+            visits = set(self.visits(tried, probes).select("id", "cell").collect())
+            if sum(pair in visits for pair in truth) >= recall * len(truth):
+                break
+            probes += probes // 2
+        return probes
 
-    def search(self, queries: DataFrame, reach: float = 0.4) -> DataFrame:
+    def search(self, queries: DataFrame, probes: int | None = None) -> DataFrame:
         """The nearest indexed points of each query but itself: ``id, rank, neighbour_id, distance``.
 
-        A further cell is searched if its border lies within ``reach`` times the distance to the k-th
-        neighbour in the query's own cell. With 1 the result is exact. Below that, no distance exceeds
-        the true one by more than a factor ``1 / reach``, and as a neighbour rarely lies straight
-        behind a border, the default finds about 99% of the true ones in a fraction of the cells.
+        Each query searches ``probes`` cells, by default as many as find 99% of the true neighbours. With
+        ``cell_count`` probes the result is exact. The queries are read several times.
         """
-        k = self.k
-
-        def at_home(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            found = _nearest_in_cell(visitors, residents, k)
-            return visitors.select(["id", "features", "cell"]).append_column("found", found)
-
-        def abroad(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            return visitors.select(["id"]).append_column("found", _nearest_in_cell(visitors, residents, k))
-
-        home_schema = f"id bigint, features array<double>, cell bigint, {_FOUND}"
-        first = checkpoint(_meet(self._route(_homebound(queries)), self.cells, at_home, home_schema))
-        radius = F.coalesce(F.get("found", k - 1)["distance"] * reach, F.lit(math.inf))
-        travellers = self._route(first.select("id", "features", F.col("cell").alias("home"), radius.alias("radius")))
-        second = _meet(travellers.where("cell != home"), self.cells, abroad, f"id bigint, {_FOUND}")
-        candidates = first.select("id", "found").union(second).select("id", F.inline("found"))
-        nearest = top_per_group(candidates, ["id"], ["distance", "neighbour_id"], k, "rank")
-        return nearest.select("id", "rank", "neighbour_id", "distance")
-
-    def _route(self, visitors: DataFrame) -> DataFrame:
-        """A row per visitor and undivided cell that it must search."""
-        visitors, arrived = _enter(visitors, self.root), []
-        for pivots in self.levels:
-            staying, visitors = _descend(visitors, pivots)
+        visits = self.visits(queries, probes or self.probes_for(queries))
+        found = _meet(visits, self.cells, partial(_nearest_in_cell, k=self.k), _FOUND)
+        return _nearest(found, self.k).select("id", "rank", "neighbour_id", "distance")
+
+    def visits(self, queries: DataFrame, probes: int) -> DataFrame:
+        """A row per query and undivided ``cell`` that it searches."""
+        visitors, arrived = _enter(queries, self.root, probes), []
+        for centres in self.levels:
+            staying, visitors = _descend(visitors, centres, probes)
             arrived.append(staying)
         return reduce(DataFrame.unionByName, arrived, visitors)
 
 
-def nearest_neighbours(points: DataFrame, k: int, reach: float = 0.4) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     """Each point's ``k`` nearest other points: ``id, rank, neighbour_id, distance``."""
     if points.isEmpty():
         return points.selectExpr("id", "1 as rank", "id as neighbour_id", "0D as distance")
-    return NeighbourIndex.build(points, k).search(points, reach)
+    return NeighbourIndex.build(points, k).search(points)
 
 
 ship_with_tasks(__name__)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclelens.functions.sql_text import double_array, quoted
@@ -19,6 +19,16 @@ ALARM_PERCENTILES = (25, 50, 75, 80, 85)
 _FLOATS, _INTEGERS = ("double", "float"), ("bigint", "int", "smallint", "tinyint")
 
 
+def _kind() -> Column:
+    dtype = F.col("dtype")
+    return (
+        F.when(dtype.isin(*_INTEGERS) & (F.col("n_values") == 2), "binary")
+        .when(dtype == "string", "categorical")
+        .when(dtype.isin(*_FLOATS), "continuous")
+        .otherwise("other")
+    )
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """A row per column: type, kind, missing values, and exact distinct values with missing as one of them.
 
@@ -47,21 +57,23 @@ def column_profile(df: DataFrame) -> DataFrame:
         [(no, name, dtype) for no, (name, dtype) in enumerate(df.dtypes)],
         "column_no int, column_name string, dtype string",
     )
-    dtype = F.col("dtype")
-    kind = (
-        F.when(dtype.isin(*_INTEGERS) & (F.col("n_values") == 2), "binary")
-        .when(dtype == "string", "categorical")
-        .when(dtype.isin(*_FLOATS), "continuous")
-        .otherwise("other")
-    )
     return (
         columns.join(counts, "column_no", "left")
         .fillna(0)
-        .withColumns({"kind": kind, "completeness": 1 - F.try_divide("n_missing", "n_rows")})
+        .withColumns({"kind": _kind(), "completeness": 1 - F.try_divide("n_missing", "n_rows")})
         .select("column_name", "dtype", "kind", "n_missing", "n_unique", "completeness")
     )
 
 
+def column_kinds(df: DataFrame) -> DataFrame:
+    """Each column's ``kind``. The schema tells it for all but integers, so only those are profiled."""
+    integers = [name for name, dtype in df.dtypes if dtype in _INTEGERS]
+    others = [(name, dtype, None) for name, dtype in df.dtypes if dtype not in _INTEGERS]
+    typed = literal_table(df.sparkSession, others, "column_name string, dtype string, n_values bigint")
+    kinds = typed.select("column_name", _kind().alias("kind"))
+    return kinds.union(column_profile(df.select(*map(quoted, integers))).select(kinds.columns)) if integers else kinds
+
+
 def column_families(df: DataFrame) -> DataFrame:
     """A row per column and each feature or label family that it is in; the rest are plain inputs."""
     members = []

@@ -31,6 +31,7 @@ from cyclelens.sources.storage import checkpoint
 KEY_SENSOR_WORDS = ("VFD", "Gripper", "Conv", "CycleCount", "temperature", "load", "speed")
 DRIVE_TEMPERATURE_WORDS = ("VFD", "Temperature")
 GRIPPER_LOAD_WORDS = ("Gripper_Load",)
+JOINT_SENSOR_WORD = "JointAngle"
 
 
 def once_per_reading(readings: DataFrame) -> DataFrame:
@@ -138,42 +139,24 @@ def sensor_catalog(readings: DataFrame) -> DataFrame:
 
 
 def discover_sensors(readings: DataFrame, wanted: Column) -> DataFrame:
-    """The sensors that meet a condition on ``sensor``, with the kinds of value that they send.
-
-    The usual sensors come first, in their fixed order, and the others follow as they were first seen.
-    """
-    usual_place = F.nullifzero(F.array_position(F.lit(list(USUAL_SENSORS)), F.col("sensor")))
-    return (
-        _sensor_entries(readings)
-        .where(wanted)
-        .groupBy("sensor")
-        .agg(
-            *_first_seen(),
-            (F.count("number") > 0).alias("sends_numbers"),
-            F.bool_or("is_text").alias("sends_text"),
-        )
-        .orderBy(usual_place.asc_nulls_last(), "reading_id", "position")
-        .select("sensor", "sends_numbers", "sends_text")
-    )
+    """The sensors that meet a condition on ``sensor``, as they were first seen, and whether each ``sends_text``."""
+    by_sensor = _sensor_entries(readings).where(wanted).groupBy("sensor")
+    found = by_sensor.agg(*_first_seen(), F.bool_or("is_text").alias("sends_text"))
+    return found.orderBy("reading_id", "position").select("sensor", "sends_text")
 
 
-def flatten_sensors(readings: DataFrame, max_extra_columns: int = 500) -> DataFrame:
-    """A wide table with a row per reading and a column per sensor, named like it in lower case.
+def flatten_sensors(readings: DataFrame) -> DataFrame:
+    """A wide table with a row per reading and a column for every sensor, named like it in lower case.
 
     The usual sensors are always there, as doubles. Any other is a double if all its values are numbers,
-    and otherwise text. Sensors beyond ``max_extra_columns`` are kept in the map ``other_sensors``.
+    and otherwise text.
     """
-    unusual = ~F.col("sensor").isin(*USUAL_SENSORS)
-    found = discover_sensors(readings, unusual).limit(max_extra_columns + 1).collect()
-    extras = found[:max_extra_columns]
-    sensors = [*USUAL_SENSORS, *(extra.sensor for extra in extras)]
-
-    leading, trailing = ["reading_id", "station_id", "reading_at"], ["images", has_images().alias("has_images")]
-    if len(found) > max_extra_columns:
-        trailing.append(F.map_filter("sensor_values", lambda name, _: ~name.isin(*sensors)).alias("other_sensors"))
-    names = column_names(sensors, taken=[*readings.columns, *leading, "has_images", "other_sensors"])
+    extras = discover_sensors(readings, ~F.col("sensor").isin(*USUAL_SENSORS)).collect()
+    sensors, leading = [*USUAL_SENSORS, *(extra.sensor for extra in extras)], ["reading_id", "station_id", "reading_at"]
+    names = column_names(sensors, taken=[*readings.columns, *leading, "has_images"])
     wide = with_sensors(readings, dict(zip(sensors, names)), [extra.sensor for extra in extras if extra.sends_text])
-    return once_per_reading(with_reading_time(wide).select(*leading, *names, *trailing))
+    flat = with_reading_time(wide).select(*leading, *names, "images", has_images().alias("has_images"))
+    return once_per_reading(flat)
 
 
 def leading_readings(readings: DataFrame, count: int | None) -> DataFrame:

@@ -44,10 +44,10 @@ def unmapped_spellings(normalized: DataFrame, count: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("rows"), "spelling").limit(count)
 
 
-def _as_checks(df: DataFrame, keys: Sequence[str], violations: dict[str, Column]) -> DataFrame:
-    counted = df.groupBy(*keys).agg(*(count.cast("bigint").alias(name) for name, count in violations.items()))
-    checks = counted.unpivot(list(keys), list(violations), "check_name", "violations")
-    return checks.withColumn("passed", F.col("violations") == 0)
+def _as_checks(df: DataFrame, keys: Sequence[str], violations: dict[str, Column], **context: Column) -> DataFrame:
+    counts = (count.cast("bigint").alias(name) for name, count in (context | violations).items())
+    checks = df.groupBy(*keys).agg(*counts).unpivot([*keys, *context], list(violations), "check_name", "violations")
+    return checks.select(*keys, "check_name", *context, "violations", (F.col("violations") == 0).alias("passed"))
 
 
 def check_labels(
@@ -67,19 +67,22 @@ def check_labels(
 
 
 def check_synthetic(df: DataFrame, label: str = "is_anomaly") -> DataFrame:
-    """Count violations of: not empty, both flag columns present, every row anomalous and synthetic."""
-
-    def rows_not_set(name: str) -> Column:
-        is_set = F.lower(F.col(name).cast("string")).isin("true", "1", "1.0") if name in df.columns else F.lit(False)
-        return F.count("*") - F.count_if(is_set)
+    """Count violations of: not empty, both flags present, and every row's label a number, 1, and marked synthetic.
 
+    An absent flag counts as null in every row. Each check also tells the ``rows_checked``.
+    """
+    label_text, mark = (
+        (F.col(name) if name in df.columns else F.lit(None)).cast("string") for name in (label, "is_synthetic")
+    )
+    rows = df.select(label_text.alias("text"), F.lower(mark).alias("mark")).withColumn("number", parse_number("text"))
     violations = {
-        "not_empty": (F.count("*") == 0).cast("int"),
+        "not_empty": F.expr("count(*) = 0"),
         "flag_columns": F.lit(2 - len(present(df, [label, "is_synthetic"]))),
-        "all_anomalous": rows_not_set(label),
-        "all_synthetic": rows_not_set("is_synthetic"),
+        "label_numeric": F.expr("count(*) - count(number)"),
+        "all_anomalous": F.expr("count(*) - count_if(number = 1)"),
+        "all_synthetic": F.expr("count(*) - count_if(mark in ('true', '1'))"),
     }
-    return _as_checks(df, (), violations)
+    return _as_checks(rows, (), violations, rows_checked=F.count("*"))
 
 
 def first_anomalies(cycles: DataFrame, label: str, count: int = 20, width: int = 12) -> DataFrame:

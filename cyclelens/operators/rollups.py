@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclelens.functions.sql_text import quoted
-from cyclelens.functions.text import column_names, contains_any
+from cyclelens.functions.text import column_names, contains_any, parse_numbers
 from cyclelens.operators.cycles import CYCLE_KEY, CYCLE_SECONDS, assign_cycles
 from cyclelens.operators.readings import (
     KEY_SENSOR_WORDS,
-    discover_sensors,
     once_per_reading,
     timed_readings,
+    untimed_readings,
     with_equipment_stats,
     with_parsed_values,
+    with_reading_time,
     with_sensors,
 )
 from cyclelens.operators.skew import among_heavy_keys, lookup
@@ -72,19 +74,8 @@ def rollup_key_sensors(readings: DataFrame) -> DataFrame:
     )
 
 
-def rollup_sensors(readings: DataFrame, limit: int) -> dict[str, str]:
-    """Up to ``limit`` key sensors that send numbers, with their column stems; the usual ones come first."""
-    candidates = discover_sensors(readings, contains_any(F.col("sensor"), KEY_SENSOR_WORDS))
-    found = [row.sensor for row in candidates.where("sends_numbers").limit(limit).collect()]
-    extras = [sensor for sensor in found if sensor not in USUAL_SENSORS]
-    taken = [*USUAL_SENSORS.values(), *EQUIPMENT_STATISTICS, *readings.columns]
-    stems = USUAL_SENSORS | dict(zip(extras, column_names(extras, taken)))
-    return {sensor: stems[sensor] for sensor in found}
-
-
-def rollup_cycles(readings: DataFrame, sensors: Mapping[str, str], seconds: int = CYCLE_SECONDS) -> DataFrame:
-    """A row per cycle with the mean, deviation and maximum of each sensor and equipment statistic."""
-    stems = [*sensors.values(), *EQUIPMENT_STATISTICS]
+def _wide_rollup(placed: DataFrame, sensor_stems: Iterable[str]) -> DataFrame:
+    stems = [*sensor_stems, *EQUIPMENT_STATISTICS]
     statistics = [
         F.min_by("reading_at", "reading_id").alias("started_at"),
         F.count("*").alias("readings"),
@@ -94,6 +85,55 @@ def rollup_cycles(readings: DataFrame, sensors: Mapping[str, str], seconds: int
             for statistic, function in _ROLLUP_FUNCTIONS.items()
         ),
     ]
-    placed = with_sensors(with_equipment_stats(assign_cycles(timed_readings(readings), seconds=seconds)), sensors)
-    values = placed.select("reading_id", *CYCLE_KEY, "reading_at", *stems)
+    values = placed.selectExpr("reading_id", *CYCLE_KEY, "reading_at", *map(quoted, stems))
     return _per_cycle(values, lambda distinct: distinct.groupBy(*CYCLE_KEY).agg(*statistics))
+
+
+def rollup_cycles(readings: DataFrame, sensors: Mapping[str, str], seconds: int = CYCLE_SECONDS) -> DataFrame:
+    """A row per cycle with the mean, deviation and maximum of each named sensor and equipment statistic."""
+    placed = with_equipment_stats(assign_cycles(timed_readings(readings), seconds=seconds))
+    return _wide_rollup(with_sensors(placed, sensors), sensors.values())
+
+
+@dataclass(frozen=True)
+class ParsedReadings:
+    """Readings whose times and numbers were parsed once and stored, for jobs that go over them several times.
+
+    Finding sensors, origins, heavy cycles and rejected readings then reads just a narrow column or two.
+    """
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, readings: DataFrame, words: Iterable[str] = KEY_SENSOR_WORDS) -> ParsedReadings:
+        """Scan the readings, keeping the sensors whose names contain one of the words."""
+        chosen = F.map_filter("sensor_values", lambda name, _: contains_any(name, words))
+        measured = with_equipment_stats(with_reading_time(readings)).withColumn("_chosen", chosen)
+        parsed = measured.withColumn("_texts", F.map_values("_chosen")).select(
+            "reading_id",
+            "station_id",
+            "reading_at",
+            *EQUIPMENT_STATISTICS,
+            F.map_keys("_chosen").alias("_sensors"),
+            parse_numbers("_texts").alias("_numbers"),
+            F.when(F.col("reading_at").isNull(), F.struct(*map(quoted, readings.columns))).alias("_rejected"),
+        )
+        return cls(store(parsed))
+
+    def untimed(self) -> DataFrame:
+        """The readings without a valid time as they came, each once and with a ``reason``."""
+        return untimed_readings(self.rows.where("reading_at is null").select("_rejected.*"))
+
+    def sensors(self) -> dict[str, str]:
+        """Every kept sensor that sends numbers, with its column stem: the usual ones, then the others by name."""
+        values = self.rows.selectExpr("inline(arrays_zip(_sensors, _numbers))").where("_numbers is not null")
+        found = {sensor for (sensor,) in values.select("_sensors").distinct().collect()}
+        extras = sorted(found - USUAL_SENSORS.keys())
+        stems = column_names(extras, [*USUAL_SENSORS.values(), *CYCLE_KEY, *self.rows.columns])
+        return {sensor: stem for sensor, stem in USUAL_SENSORS.items() if sensor in found} | dict(zip(extras, stems))
+
+    def rollup(self, sensors: Mapping[str, str]) -> DataFrame:
+        """As ``rollup_cycles``, for sensors that were kept."""
+        places = {stem: F.array_position("_sensors", sensor).cast("int") for sensor, stem in sensors.items()}
+        placed = assign_cycles(self.rows.where("reading_at is not null"))
+        return _wide_rollup(placed.withColumns({stem: F.get("_numbers", at - 1) for stem, at in places.items()}), places)

@@ -34,16 +34,20 @@ def split(
     by: str | None = None,
     key: str = "cycle_id",
     seed: int = DEFAULT_SEED,
+    train_place: str | None = None,
 ) -> DataFrame:
     """Add ``split_name``: each named part takes its share of every class ``by``, and the rest is train.
 
     Sizes are exact to the nearest row, which ``randomSplit`` doesn't give. ``key`` must be unique.
+    ``train_place`` names a further column with each training row's random place in its class, from 0.
     """
     end, names = F.lit(0), []
     for name, share in held_out.items():
         end += F.floor(F.col("_size") * share + 0.5)
         names.append(F.when(F.col("_place") <= end, name))
     named = _shuffled(df, by, key, seed, "split").withColumn("split_name", F.coalesce(*names, F.lit("train")))
+    if train_place:
+        named = named.withColumn(train_place, F.when(F.col("_place") > end, F.col("_place") - end - 1))
     return named.drop("_place", "_size")
 
 

@@ -27,6 +27,7 @@ from cyclelens.sources.tables import literal_table
 
 # Within a slice, the opening balance sorts first, then borrowed rows, then the slice's own rows.
 _OPENING, _BORROWED, _OWN = 0, 1, 2
+_DRAWS_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
@@ -110,10 +111,21 @@ class Series:
         placed = df.withColumn("_at", F.when(is_long, -place if self.descending else place))
         shares = double_array(step / slices for step in range(1, slices))
         cuts = placed.agg(F.percentile_approx("_at", shares, 10 * slices)).first()[0]
+        if len(self.order_by) > 1 and len(set(cuts or ())) < len(cuts or ()):
+            return df.withColumn("_slice", F.when(is_long, self._slice_by_whole_key(df.where(is_long), slices)))
         edges = sorted({-math.inf, *(cuts or ()), sys.float_info.max, math.inf})
         bucketed = Bucketizer(splits=edges, inputCol="_at", outputCol="_slice").transform(placed)
         return bucketed.withColumn("_slice", F.col("_slice").cast("int")).drop("_at")
 
+    def _slice_by_whole_key(self, df: DataFrame, slices: int) -> Column:
+        """For series in which one leading value fills whole slices: cut at evenly spaced keys of a random draw."""
+        keys = df.select(F.struct(*self.order_by).alias("key"))
+        drawn = keys.orderBy(F.xxhash64("key")).limit(_DRAWS_PER_SLICE * slices).agg(F.collect_list("key").alias("keys"))
+        stride = F.ceil(F.array_size("keys") / slices)
+        listed = drawn.select(F.to_json(F.filter(F.sort_array("keys"), lambda _, place: place % stride == 0))).first()[0]
+        cuts, key = F.from_json(F.lit(listed), drawn.schema["keys"].dataType), F.struct(*self.order_by)
+        return F.array_size(F.filter(cuts, lambda cut: cut > key if self.descending else cut <= key))
+
     def _openings(self, sliced: DataFrame, running: list[str], totals: list[str]) -> DataFrame:
         """A row per slice with the sums of the earlier slices, or for ``totals`` of all other slices."""
         sums = sliced.groupBy(*self.keys, "_slice").agg(*(F.sum(name).alias(name) for name in running + totals))

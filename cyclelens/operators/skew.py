@@ -40,7 +40,8 @@ def _variable_bytes(field: StructField) -> str | None:
     return None
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table, and tell whether it is within the session's limit for broadcasts."""
     limit = int(table.sparkSession.conf.get(*_BROADCAST_LIMIT))
     parts = [f"{_CELL_BYTES * (len(table.columns) + 1)}L", *filter(None, map(_variable_bytes, table.schema))]
     return table.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0] <= limit
@@ -55,13 +56,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     keys = list(keys)
     table = checkpoint(table)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     is_heavy = among_heavy_keys(rows, keys)
     if is_heavy is None:
         return rows.join(table, keys, how)
     heavy_entries = table.where(is_heavy)
-    if _fits_broadcast(heavy_entries):
+    if fits_broadcast(heavy_entries):
         heavy_entries = F.broadcast(heavy_entries)
     light = rows.where(~is_heavy).join(table.where(~is_heavy), keys, how)
     return light.unionByName(rows.where(is_heavy).join(heavy_entries, keys, how))

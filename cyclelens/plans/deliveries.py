@@ -1,36 +1,43 @@
 """The job that keeps a stored cycle table current from daily deliveries, however late a reading comes.
 
 A cycle keeps the count, mean and summed squares of its values. Those merge exactly, so a late reading
-corrects its cycle without any earlier reading being read again.
+corrects its cycle without any earlier value being read again. A ledger holds the readings that were applied, so
+that a day may be delivered in any number of parts, and any part any number of times.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclelens.functions.times import time_literal
 from cyclelens.operators.cycles import CYCLE_KEY, CYCLE_SECONDS, assign_cycles, cycle_origins
 from cyclelens.operators.readings import once_per_reading, timed_readings, untimed_readings, with_sensors
 from cyclelens.session import run_together
 from cyclelens.sources.schemas import SCHEMAS
-from cyclelens.sources.storage import scratch_folder
-from cyclelens.sources.stored_table import StoredTable
+from cyclelens.sources.storage import checkpoint, scratch_folder
+from cyclelens.sources.stored_table import StoredTable, day_number
 from cyclelens.sources.tables import read_table
 
 _TRACKED_SENSOR = "Q_VFD1_Temperature"
 _CYCLE_SCHEMA = (
-    "station_id bigint, cycle_no bigint, seen_at timestamp_ntz, readings bigint, vfd1_count bigint, "
+    "station_id bigint, cycle_no bigint, cycle_start timestamp_ntz, readings bigint, vfd1_count bigint, "
     "vfd1_mean double, vfd1_squares double, vfd1_std double, vfd1_max double, first_batch date, last_batch date"
 )
+_LEDGER_SCHEMA = "reading_id bigint, day date, station_id bigint, cycle_no bigint, cycle_start timestamp_ntz, x double"
 
 
 def delivered_cycles(spark: SparkSession, output: str) -> StoredTable:
-    """The stored cycles. A batch's number is the ordinal of its delivery day."""
-    return StoredTable(spark, f"{output}/cycles", _CYCLE_SCHEMA, CYCLE_KEY, "seen_at")
+    """The stored cycles. Each batch is what one run found new in one delivery day."""
+    return StoredTable(spark, f"{output}/cycles", _CYCLE_SCHEMA, CYCLE_KEY, "cycle_start")
+
+
+def undeliverable_readings(spark: SparkSession, output: str) -> StoredTable:
+    """The delivered readings without a valid time."""
+    schema = f"{SCHEMAS['telemetry_readings']}, reason string"
+    return StoredTable(spark, f"{output}/quarantine", schema, ("reading_id",), "received_at")
 
 
 def _settle_origins(timed: DataFrame, output: str) -> DataFrame:
@@ -41,26 +48,27 @@ def _settle_origins(timed: DataFrame, output: str) -> DataFrame:
     return origins.read()
 
 
-def _daily_parts(delivered: DataFrame, output: str) -> DataFrame:
-    """What each day brings to each cycle, from one pass over the readings, kept in a folder per day."""
+def _new_readings(delivered: DataFrame, applied: DataFrame, output: str) -> DataFrame:
+    """The timed readings that were not applied yet, placed in their cycles and kept in a folder per day."""
     timed = timed_readings(delivered)
-    placed = assign_cycles(timed, _settle_origins(timed, output))
-    values = with_sensors(placed, {_TRACKED_SENSOR: "x"}).select("reading_id", "day", *CYCLE_KEY, "reading_at", "x")
-    parts = (
-        once_per_reading(values)
-        .groupBy("day", *CYCLE_KEY)
-        .agg(
-            F.min("reading_at").alias("seen_at"),
-            F.count("*").alias("readings"),
-            F.count("x").alias("vfd1_count"),
-            F.avg("x").alias("vfd1_mean"),
-            F.expr("coalesce(var_pop(x) * count(x), 0)").alias("vfd1_squares"),
-            F.max("x").alias("vfd1_max"),
-        )
+    placed = assign_cycles(timed, _settle_origins(timed, output).withColumn("cycle_start", F.col("origin")))
+    start = F.expr(f"cycle_start + cycle_no * interval {CYCLE_SECONDS} seconds")
+    values = with_sensors(placed, {_TRACKED_SENSOR: "x"}).withColumn("cycle_start", start).select(applied.columns)
+    fresh = once_per_reading(values).join(applied, "reading_id", "left_anti")
+    folder = scratch_folder(delivered.sparkSession, "new-readings")
+    fresh.write.partitionBy("day").parquet(folder)
+    return delivered.sparkSession.read.schema(fresh.schema).parquet(folder)
+
+
+def _cycle_parts(readings: DataFrame) -> DataFrame:
+    """What the readings of one day bring to each cycle."""
+    return readings.groupBy("day", *CYCLE_KEY, "cycle_start").agg(
+        F.count("*").alias("readings"),
+        F.count("x").alias("vfd1_count"),
+        F.avg("x").alias("vfd1_mean"),
+        F.expr("coalesce(var_pop(x) * count(x), 0)").alias("vfd1_squares"),
+        F.max("x").alias("vfd1_max"),
     )
-    folder = scratch_folder(delivered.sparkSession, "daily-parts")
-    parts.write.partitionBy("day").parquet(folder)
-    return delivered.sparkSession.read.schema(parts.schema).parquet(folder)
 
 
 def _merged(parts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -68,7 +76,7 @@ def _merged(parts: DataFrame, stored: DataFrame) -> DataFrame:
     joined = parts.alias("new").join(stored.alias("old"), list(CYCLE_KEY), "left")
     return joined.selectExpr(
         *CYCLE_KEY,
-        "coalesce(old.seen_at, new.seen_at) as seen_at",
+        "new.cycle_start",
         "new.readings + coalesce(old.readings, 0) as readings",
         "new.vfd1_count + coalesce(old.vfd1_count, 0) as total",
         "new.vfd1_mean - old.vfd1_mean as shift",
@@ -80,33 +88,46 @@ def _merged(parts: DataFrame, stored: DataFrame) -> DataFrame:
         "squares as vfd1_squares",
         "if(total > 1, sqrt(squares / (total - 1)), null) as vfd1_std",
         "greatest(old.vfd1_max, new.vfd1_max) as vfd1_max",
-        "coalesce(old.first_batch, day) as first_batch",
-        "day as last_batch",
+        "least(old.first_batch, day) as first_batch",
+        "greatest(old.last_batch, day) as last_batch",
     )
 
 
-def _received_after(day_no: int) -> Column:
-    return F.col("received_at") >= time_literal(datetime.fromordinal(day_no + 1))
+def _enter_in_ledger(delivered: DataFrame, days: list[int], ledger: StoredTable, output: str) -> None:
+    """Add a batch for each day that has new readings, oldest first."""
+    fresh = _new_readings(delivered, ledger.read(parts=days), output)
+    for batch_no, (day,) in enumerate(sorted(fresh.select("day").distinct().collect()), len(ledger.batches())):
+        ledger.write(batch_no, fresh.where(F.col("day") == day))
+
+
+def _catch_up(cycles: StoredTable, ledger: StoredTable) -> None:
+    """Merge each batch of the ledger that the cycles lack."""
+    for batch_no in ledger.batches()[len(cycles.batches()) :]:
+        readings = ledger.batch(batch_no)
+        cycles.write(batch_no, _merged(_cycle_parts(readings), cycles.matching(readings, CYCLE_KEY, batch_no)))
 
 
 def apply_deliveries(spark: SparkSession, readings: str, output: str, through: str | None = None) -> DataFrame:
-    """Merge each delivery day that is not yet in ``cycles`` into that table, oldest first.
+    """Merge every reading that is not yet in ``cycles`` into that table, day by day and oldest first.
 
-    A day is applied once, so pass the last complete day as ``through`` while deliveries still come in.
-    Readings without a valid time go to ``quarantine``. Returns the stored cycles.
+    ``readings`` may be all deliveries so far, or just new ones. A day is looked at again whenever the count or the
+    checksum of its ids has changed, so the job may run at any time; ``through`` holds later days back. Readings
+    without a valid time go to ``quarantine``. Returns the stored cycles.
     """
-    cycles = delivered_cycles(spark, output)
+    cycles, quarantine = delivered_cycles(spark, output), undeliverable_readings(spark, output)
+    ledger = StoredTable(spark, f"{output}/applied", _LEDGER_SCHEMA, time_column="day")
+    seen = StoredTable(spark, f"{output}/days", "day_no int, rows bigint, checksum decimal(38, 0)")
     delivered = read_table(spark, readings, SCHEMAS["telemetry_readings"]).withColumn("day", F.to_date("received_at"))
-    if applied := cycles.batches():
-        delivered = delivered.where(_received_after(applied[-1]))
     if through:
-        delivered = delivered.where(~_received_after(date.fromisoformat(through).toordinal()))
-
-    by_day = untimed_readings(delivered).write.partitionBy("day").option("partitionOverwriteMode", "dynamic")
-    quarantine = partial(by_day.parquet, f"{output}/quarantine", "overwrite")
-    parts, _ = run_together(spark, partial(_daily_parts, delivered, output), quarantine)
-    margin = timedelta(seconds=CYCLE_SECONDS)
-    for day, earliest, latest in sorted(parts.groupBy("day").agg(F.min("seen_at"), F.max("seen_at")).collect()):
-        touched = F.col("seen_at").between(time_literal(earliest) - margin, time_literal(latest) + margin)
-        cycles.write(day.toordinal(), _merged(parts.where(F.col("day") == day), cycles.read(where=touched)))
+        delivered = delivered.where(F.col("day") <= date.fromisoformat(through))
+
+    day_no, checksum = day_number(F.col("day")), F.sum(F.xxhash64("reading_id").cast("decimal(28, 0)"))
+    contents = delivered.groupBy(day_no.alias("day_no")).agg(F.count("*").alias("rows"), checksum.alias("checksum"))
+    changed = checkpoint(contents.join(seen.read(), seen.columns, "left_anti"))
+    if days := [row.day_no for row in changed.collect()]:
+        delivered = delivered.where(day_no.isin(days))
+        set_aside = partial(quarantine.write, len(quarantine.batches()), untimed_readings(delivered))
+        run_together(spark, partial(_enter_in_ledger, delivered, days, ledger, output), set_aside)
+        seen.write(len(seen.batches()), changed)
+    _catch_up(cycles, ledger)
     return cycles.read()

@@ -3,31 +3,33 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclelens.functions.draws import DEFAULT_SEED
+from cyclelens.functions.draws import DEFAULT_SEED, Draws
+from cyclelens.functions.numeric import constant
 from cyclelens.functions.rowwise import row_count
-from cyclelens.ml.detector import Detector, DetectorSettings, fit_detector, labelled_examples
+from cyclelens.ml.detector import Detector, DetectorSettings, TrainingSet, fit_detector, labelled_examples, saved_splits
 from cyclelens.operators import metrics
+from cyclelens.operators.augment import synthesize_anomalies
 from cyclelens.operators.columns import label_column, model_inputs, present
-from cyclelens.operators.sampling import split
+from cyclelens.operators.cycles import CYCLE_KEY
+from cyclelens.operators.reviews import check_labels, latest_verdicts, screen_reviews
+from cyclelens.operators.rollups import ParsedReadings
+from cyclelens.operators.skew import lookup
 from cyclelens.session import run_together
 from cyclelens.sources.cycle_tables import read_cycles
+from cyclelens.sources.schemas import CYCLE_MEASURES, SCHEMAS, USUAL_SENSORS
 from cyclelens.sources.storage import checkpoint, write_text
-from cyclelens.sources.tables import literal_table, store, write_report
+from cyclelens.sources.tables import literal_table, read_table, store, write_report, write_table
 
 _SUMMARY_FEATURES = 20
 
 
-def _split_examples(examples: DataFrame, test_share: float, validation_share: float, seed: int) -> DataFrame:
-    """Test rows are taken first, so they are the same for any validation share."""
-    return checkpoint(split(examples, {"test": test_share, "validation": validation_share}, "label", seed=seed))
-
-
 def _summary(detector: Detector, test_counts: DataFrame, dataset: str, seed: int, set_aside: int) -> dict:
     tn, fp, fn, tp = test_counts.select("tn", "fp", "fn", "tp").first() or (0, 0, 0, 0)
     return {
@@ -44,6 +46,34 @@ def _summary(detector: Detector, test_counts: DataFrame, dataset: str, seed: int
     }
 
 
+def _unlabelled(table: DataFrame, label: str) -> DataFrame:
+    return table.where(f"(try_cast({label} as double) in (0, 1)) is not true").select("cycle_id", label)
+
+
+def _fit_and_save(
+    data: TrainingSet,
+    columns: Sequence[str],
+    settings: DetectorSettings,
+    unlabelled: DataFrame,
+    dataset: str,
+    output: str,
+) -> DataFrame:
+    spark = unlabelled.sparkSession
+    detector, training_scores = fit_detector(data, columns, settings)
+    training_scores = training_scores.withColumn("split_name", F.lit("train"))
+    test_scores = detector.score(data.examples.where("split_name = 'test'")).select(training_scores.columns)
+
+    def write_scores() -> DataFrame:
+        scores = store(training_scores.union(test_scores), f"{output}/scores")
+        counts = metrics.confusion_counts(scores.where("split_name = 'test'").withColumnRenamed("probability", "score"))
+        write_report({"confusion": counts, "per_class": metrics.classification_report(counts)}, f"{output}/report")
+        summary = _summary(detector, counts, dataset, settings.seed, store(unlabelled, f"{output}/unlabelled").count())
+        write_text(spark, f"{output}/training_summary.json", json.dumps(summary, indent=2))
+        return scores
+
+    return run_together(spark, write_scores, partial(detector.save, spark, f"{output}/detector", data.examples))[0]
+
+
 def train_detector(
     spark: SparkSession,
     cycles: str,
@@ -57,30 +87,65 @@ def train_detector(
 ) -> DataFrame:
     """Train, calibrate and save the anomaly detector, and judge it on cycles that it never saw.
 
-    Writes ``detector``, ``scores``, ``training_summary.json``, a ``report`` and the ids of the
+    Writes the ``detector`` with its split, ``scores``, ``training_summary.json``, a ``report`` and the ids of the
     ``unlabelled`` cycles. Validation rows are only held back, for ``diagnose_detector``. Returns the
     scores, which are out-of-fold for training rows.
     """
     table = read_cycles(spark, cycles)
     label, columns = label_column(table), model_inputs(table)
-    examples = _split_examples(labelled_examples(table, columns, label), test_share, validation_share, seed)
     settings = DetectorSettings(trees, max_depth, folds, seed)
-    detector, training_scores = fit_detector(examples.where("split_name = 'train'"), columns, settings)
-    training_scores = training_scores.withColumn("split_name", F.lit("train"))
-    test_scores = detector.score(examples.where("split_name = 'test'")).select(training_scores.columns)
-    unlabelled = table.where(f"(try_cast({label} as double) in (0, 1)) is not true").select("cycle_id", label)
+    # Test rows are taken first, so they are the same for any validation share.
+    held_out = {"test": test_share, "validation": validation_share}
+    data = TrainingSet.deal(labelled_examples(table, columns, label), held_out, settings)
+    return _fit_and_save(data, columns, settings, _unlabelled(table, label), cycles, output)
+
+
+def retrain_detector(
+    spark: SparkSession,
+    cycles: str,
+    reviews: str,
+    output: str,
+    test_share: float = 0.2,
+    strength: float = 0.25,
+    trees: int = DetectorSettings.trees,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Train the detector anew on reviewed labels, with noisy copies of the training anomalies added.
 
-    scores, set_aside, _ = run_together(
+    A cycle takes its latest readable verdict, or else keeps its own label. Copies, a tenth as many as the training
+    rows, stay in their source's fold, so no cycle is judged by a model that saw its copy. Writes what
+    ``train_detector`` does, and the curated ``labels``, the ``ignored_reviews`` and the ``copies``. Returns the
+    scores, with each cycle's number of ``copies``.
+    """
+    table, settings = read_cycles(spark, cycles), DetectorSettings(trees=trees, seed=seed)
+    label, columns = label_column(table), model_inputs(table)
+    screened = checkpoint(screen_reviews(read_table(spark, reviews, SCHEMAS["label_reviews"]), table))
+    verdicts = latest_verdicts(screened).selectExpr("cycle_id", "winner.verdict as _verdict")
+    curated = lookup(table, verdicts, ["cycle_id"], "left").withColumn(label, F.coalesce("_verdict", label))
+    labels, ignored, data = run_together(
         spark,
-        partial(store, training_scores.union(test_scores), f"{output}/scores"),
-        lambda: store(unlabelled, f"{output}/unlabelled").count(),
-        partial(detector.save, spark, f"{output}/detector"),
+        partial(store, curated.select("cycle_id", label), f"{output}/labels"),
+        partial(store, screened.where("reason is not null"), f"{output}/ignored_reviews"),
+        partial(TrainingSet.deal, labelled_examples(curated, columns, label), {"test": test_share}, settings),
     )
-    counts = metrics.confusion_counts(scores.where("split_name = 'test'").withColumnRenamed("probability", "score"))
-    write_report({"per_class": metrics.classification_report(counts)}, f"{output}/report")
-    summary = _summary(detector, counts, cycles, seed, set_aside)
-    write_text(spark, f"{output}/training_summary.json", json.dumps(summary, indent=2))
-    return scores
+    checks = {"label_checks": check_labels(labels, label), "ignored_reviews": ignored.groupBy("reason").count()}
+    write_report(checks, f"{output}/report")
+
+    count = max(10, sum(data.sizes) // 10) if data.sizes[1] else 0
+    made = synthesize_anomalies(data.training, "label", count, strength=strength, seed=seed)
+    copies = store(made.withColumnRenamed("label", label), f"{output}/copies").withColumnRenamed(label, "label")
+    scores = _fit_and_save(data.with_copies(copies), columns, settings, _unlabelled(labels, label), cycles, output)
+    per_source = copies.groupBy(F.col("source_cycle_id").alias("cycle_id")).agg(F.count("*").alias("copies"))
+    return scores.join(per_source, "cycle_id", "left").fillna({"copies": 0})
+
+
+def _write_scored(model: Detector, table: DataFrame, output: str, always: Sequence[str] = ()) -> DataFrame:
+    filled = len(model.scaler.columns) - row_count(present(table, model.scaler.columns))
+    added = {name: constant(None) for name in always if name not in table.columns} | {"filled_inputs": filled}
+    absent = literal_table(table.sparkSession, zip(model.absent_features(table)), "feature string")
+    scored = store(model.score(table).withColumns(added), f"{output}/scored")
+    write_report({"absent_features": absent}, f"{output}/report")
+    return scored
 
 
 def score_cycles(spark: SparkSession, detector: str, cycles: str, output: str) -> DataFrame:
@@ -88,32 +153,39 @@ def score_cycles(spark: SparkSession, detector: str, cycles: str, output: str) -
 
     ``filled_inputs`` counts the values that took their training median. Returns the scored cycles.
     """
-    model, table = Detector.load(spark, detector), read_cycles(spark, cycles)
-    filled = len(model.scaler.columns) - row_count(present(table, model.scaler.columns))
-    scored = store(model.score(table).withColumn("filled_inputs", filled), f"{output}/scored")
-    absent = literal_table(spark, zip(model.absent_features(table)), "feature string")
-    write_report({"absent_features": absent}, f"{output}/report")
-    return scored
+    return _write_scored(Detector.load(spark, detector), read_cycles(spark, cycles), output)
+
+
+def score_readings(spark: SparkSession, detector: str, readings: str, output: str) -> DataFrame:
+    """Roll new readings up to the measures of the cycle history, and apply a saved detector to them.
+
+    Writes the ``scored`` cycles, which are returned, and the ``quarantine`` of readings without a valid time. The
+    ``report`` names the trained inputs that readings can't supply, such as tool wear; they take their medians.
+    """
+    model = Detector.load(spark, detector)
+    parsed = ParsedReadings.of(read_table(spark, readings, SCHEMAS["telemetry_readings"]), USUAL_SENSORS)
+    rolled = parsed.rollup(USUAL_SENSORS)
+    cycles = rolled.select(*CYCLE_KEY, "started_at", "readings", *present(rolled, CYCLE_MEASURES))
+    quarantine = partial(write_table, parsed.untimed(), f"{output}/quarantine")
+    return run_together(spark, partial(_write_scored, model, cycles, output, CYCLE_MEASURES), quarantine)[0]
 
 
 def diagnose_detector(
-    spark: SparkSession,
-    detector: str,
-    cycles: str,
-    output: str,
-    test_share: float = 0.2,
-    validation_share: float = 0.2,
-    seed: int = DEFAULT_SEED,
+    spark: SparkSession, detector: str, cycles: str, output: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Show how a saved detector behaves on validation and test cycles at four thresholds.
+    """Show how a saved detector behaves at four thresholds, on validation and test cycles that it never saw.
 
-    With the shares and seed of its training, those are cycles that it never saw. The ``report`` also has
-    the most extreme test probabilities and the precision-recall curve. Returns the threshold trials.
+    They are the ones that its training held back, as saved with it. Cycles labelled since then join either part
+    at random. Writes them as ``scored``; the ``report`` also has the most extreme test probabilities and the
+    precision-recall curve. Returns the threshold trials.
     """
     model, table = Detector.load(spark, detector), read_cycles(spark, cycles)
     examples = labelled_examples(table, present(table, model.scaler.columns), label_column(table))
-    held_out = model.score(_split_examples(examples, test_share, validation_share, seed).where("split_name != 'train'"))
-    scored = checkpoint(held_out.selectExpr("cycle_id", "split_name", "label", "probability as score", "threshold"))
+    if_new = F.when(Draws(seed, ("cycle_id",)).uniform("diagnosis") < 0.5, "validation").otherwise("test")
+    placed = lookup(examples, saved_splits(spark, detector), ["cycle_id"], "left")
+    unseen = placed.withColumn("split_name", F.coalesce("split_name", if_new)).where("split_name != 'train'")
+    scored = model.score(unseen).selectExpr("cycle_id", "split_name", "label", "probability as score", "threshold")
+    scored = store(scored, f"{output}/scored")
     test = scored.where("split_name = 'test'").drop("threshold")
     sections = {
         "thresholds": metrics.score_diagnostics(scored, ["split_name"]),

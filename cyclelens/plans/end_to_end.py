@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,9 @@ from cyclelens.ml.detector import DetectorSettings
 from cyclelens.operators.reviews import check_labels
 from cyclelens.plans.detection import train_detector
 from cyclelens.plans.engineering import define_labels, engineer_features
-from cyclelens.plans.ingest import ingest_dumps, ingested_readings, load_run_files
+from cyclelens.plans.ingest import ingest_dumps, ingested_readings, load_run_files, read_sheets
 from cyclelens.plans.merging import write_cycles
 from cyclelens.session import run_together
-from cyclelens.sources.sheet_files import read_sheet_files
 from cyclelens.sources.storage import exists, is_finished, mark_finished
 from cyclelens.sources.tables import read_table, write_report
 from cyclelens.sources.telemetry_dumps import as_readings
@@ -31,11 +30,11 @@ def _runs(samples: DataFrame) -> DataFrame:
     )
 
 
-def _merge(spark: SparkSession, raw: str, output: str, folder: str) -> None:
+def _merge(spark: SparkSession, raw: str, output: str, sensors: Sequence[str], folder: str) -> None:
     readings = as_readings(ingested_readings(spark, f"{output}/telemetry"))
-    sheet_rows = read_sheet_files(spark, f"{raw}/sheets") if exists(spark, f"{raw}/sheets") else None
+    sheet_rows = read_sheets(spark, f"{raw}/sheets", folder) if exists(spark, f"{raw}/sheets") else None
     runs = _runs(read_table(spark, f"{output}/milling/samples")) if is_finished(spark, f"{output}/milling") else None
-    write_cycles(readings, sheet_rows, runs, folder)
+    write_cycles(readings, sheet_rows, runs, folder, sensors=sensors)
 
 
 def _train(spark: SparkSession, labelled: str, trees: int, seed: int, folder: str) -> None:
@@ -50,12 +49,15 @@ def raw_to_detector(
     encoded_names: bool = False,
     trees: int = DetectorSettings.trees,
     seed: int = DEFAULT_SEED,
+    sensors: Sequence[str] = (),
+    normalize: bool = False,
 ) -> DataFrame:
     """Run every stage from raw files to a saved detector, skipping those that an earlier run finished.
 
     ``raw`` holds ``telemetry`` with JSON dumps and, optionally, ``sheets`` with exported workbooks and
     ``milling`` with the runs that ``filelist.csv`` names. Each stage writes a folder of ``output`` that
-    the next one reads. Returns the labelled cycles with their ``split_name`` and ``probability``.
+    the next one reads. ``sensors`` and ``normalize`` are as for ``merge_cycles`` and ``engineer_features``.
+    Returns the labelled cycles with their ``split_name`` and ``probability``.
     """
 
     def stage(name: str, run: Callable[[str], object]) -> None:
@@ -71,8 +73,8 @@ def raw_to_detector(
         )
     labelled = f"{output}/labelling/labelled"
     run_together(spark, *(partial(stage, name, run) for name, run in loads.items()))
-    stage("merging", partial(_merge, spark, raw, output))
-    stage("engineering", partial(engineer_features, spark, f"{output}/merging/cycles", seed=seed))
+    stage("merging", partial(_merge, spark, raw, output, sensors))
+    stage("engineering", partial(engineer_features, spark, f"{output}/merging/cycles", seed=seed, normalize=normalize))
     stage("labelling", partial(define_labels, spark, f"{output}/engineering/features", seed=seed))
     stage("training", partial(_train, spark, labelled, trees, seed))
     scores = read_table(spark, f"{output}/training/scores").select("cycle_id", "split_name", "probability")

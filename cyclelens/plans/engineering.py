@@ -11,11 +11,12 @@ from cyclelens.functions.draws import DEFAULT_SEED
 from cyclelens.ml.clustering import equipment_clusters, operating_regimes
 from cyclelens.ml.components import PrincipalComponents
 from cyclelens.ml.outliers import ANOMALY_SEVERITY, anomaly_labels
+from cyclelens.ml.scaling import Moments
 from cyclelens.ml.selection import select_features
-from cyclelens.operators.columns import LABEL_FAMILIES, select_columns
+from cyclelens.operators.columns import LABEL_FAMILIES, select_columns, sensor_columns
 from cyclelens.operators.features import formula_features
 from cyclelens.operators.labels import FLAG_LABELS, LABEL_BINS, rule_labels, with_absent_labels
-from cyclelens.operators.profiling import column_families, family_catalog
+from cyclelens.operators.profiling import column_families, column_kinds
 from cyclelens.operators.reports import MATERIAL_WASTE, class_distribution, flag_rates, production_overview
 from cyclelens.session import run_together
 from cyclelens.sources.cycle_tables import read_cycles
@@ -29,16 +30,17 @@ _MIN_COMPONENT_INPUTS = 6
 _REGIME_NAMES = ("optimal", "high_waste", "inefficient", "normal")
 
 
-def all_features(cycles: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def all_features(cycles: DataFrame, seed: int = DEFAULT_SEED, normalize: bool = False) -> DataFrame:
     """The cycles with indicators, formula features, five principal components and an equipment cluster."""
-    features = store(formula_features(cycles))
+    features = store(formula_features(cycles, normalize))
     inputs = select_columns(features, none_of=_CONCLUSION_WORDS + _FINAL_SCORES)
     if len(inputs) < _MIN_COMPONENT_INPUTS:
         return equipment_clusters(features, seed=seed)
+    moments = Moments.of(features, list(dict.fromkeys([*inputs, *sensor_columns(features)])))
     components, clustered = run_together(
         cycles.sparkSession,
-        partial(PrincipalComponents.fit, features, inputs),
-        partial(equipment_clusters, features, seed=seed),
+        partial(PrincipalComponents.fit, features, inputs, moments=moments),
+        partial(equipment_clusters, features, seed=seed, moments=moments),
     )
     return components.transform(clustered)
 
@@ -56,15 +58,20 @@ def write_feature_list(selected: DataFrame, path: str) -> None:
 
 
 def engineer_features(
-    spark: SparkSession, cycles: str, output: str, target: str = MATERIAL_WASTE, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    cycles: str,
+    output: str,
+    target: str = MATERIAL_WASTE,
+    seed: int = DEFAULT_SEED,
+    normalize: bool = False,
 ) -> DataFrame:
     """Write the ``features`` table, the names that tell most about ``target`` and a ``report``.
 
     The names go to ``selected_features.txt``; if the target is absent, the first numeric column stands in.
-    Returns the feature table.
+    ``normalize`` scales wear in the waste score, which otherwise often exceeds 1. Returns the feature table.
     """
-    features = store(all_features(read_cycles(spark, cycles), seed), f"{output}/features")
-    candidates = select_columns(features)
+    features = store(all_features(read_cycles(spark, cycles), seed, normalize), f"{output}/features")
+    candidates = sorted(select_columns(features), key=features.columns.index)
     target = target if target in features.columns else candidates[0]
     families = column_families(features).where("role = 'feature'").groupBy("family")
     sections = {"families": families.agg(F.count("*").alias("features")), "completeness": production_overview(features)}
@@ -82,16 +89,27 @@ def define_labels(spark: SparkSession, cycles: str, output: str, seed: int = DEF
     classes = {name: bins.labels for name, bins in LABEL_BINS.items()}
     classes |= {"anomaly_severity": ANOMALY_SEVERITY.labels, "operational_regime_name": _REGIME_NAMES}
     labels = labelled.select(*(name for family in LABEL_FAMILIES.values() for name in family))
-    kinds = family_catalog(labels).where("role = 'label'").groupBy("family", "kind")
+    kinds = column_families(labels).where("role = 'label'").join(column_kinds(labels), "column_name")
     sections = {
         "classes": class_distribution(labelled, {name: (F.col(name), names) for name, names in classes.items()}),
         "flags": flag_rates(labelled, FLAG_LABELS),
-        "families": kinds.agg(F.count("*").alias("labels")),
+        "families": kinds.groupBy("family", "kind").agg(F.count("*").alias("labels")),
     }
     write_report(sections, f"{output}/report")
     return labelled
 
 
+def engineer_and_label(
+    spark: SparkSession, cycles: str, output: str, normalize: bool = True, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Write the features under ``engineering`` and the labels from them under ``labelling``; return those.
+
+    With wear scaled in the waste score, most cycles get a waste severity and an optimization class.
+    """
+    engineer_features(spark, cycles, f"{output}/engineering", seed=seed, normalize=normalize)
+    return define_labels(spark, f"{output}/engineering/features", f"{output}/labelling", seed)
+
+
 def extract_components(spark: SparkSession, cycles: str, output: str, count: int = 5) -> DataFrame:
     """Write each cycle's principal ``components`` and a ``report`` of their variance; return the components."""
     table = read_cycles(spark, cycles)

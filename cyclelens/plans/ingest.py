@@ -10,12 +10,13 @@ from cyclelens.operators.readings import flatten_sensors
 from cyclelens.operators.sheets import clean_sheets, with_parameter_columns
 from cyclelens.operators.skew import lookup
 from cyclelens.session import run_together
-from cyclelens.sources.run_files import read_manifest, read_run_lines
+from cyclelens.sources.files import list_files
+from cyclelens.sources.run_files import read_manifest, read_run_lines, run_name
 from cyclelens.sources.schemas import SCHEMAS
 from cyclelens.sources.sheet_files import read_sheet_files
 from cyclelens.sources.storage import checkpoint
 from cyclelens.sources.tables import read_table, store, write_table
-from cyclelens.sources.telemetry_dumps import latest_uploads, parse_dumps, read_dump_texts, read_uploads
+from cyclelens.sources.telemetry_dumps import current_uploads, parse_dumps, read_dump_texts
 
 
 def ingested_readings(spark: SparkSession, output: str) -> DataFrame:
@@ -24,16 +25,16 @@ def ingested_readings(spark: SparkSession, output: str) -> DataFrame:
 
 
 def ingest_dumps(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Read a folder of JSON dumps into ``entries``, and list broken ones in ``quarantine``.
+    """Read a folder of JSON dumps into ``entries``, and list every unusable file in ``quarantine``.
 
     Only the latest upload of each path counts. ``entries`` has a row per reading, and one for each dump
     without any, so that every dump is read and parsed just once. Returns the readings.
     """
-    uploads = checkpoint(latest_uploads(read_uploads(spark, folder)))
-    entries = store(parse_dumps(lookup(read_dump_texts(spark, folder), uploads, ["stored_as"])), f"{output}/entries")
-    verdicts = entries.where("coalesce(entry_no, 0) = 0").select("file_id", "reason", F.lit(True).alias("found"))
-    judged = uploads.join(verdicts, "file_id", "left").withColumn("reason", F.expr("if(found, reason, 'empty_file')"))
-    write_table(judged.where("reason is not null").drop("found"), f"{output}/quarantine")
+    files = list_files(spark, folder)
+    uploads = current_uploads(files, folder)
+    dumps = lookup(read_dump_texts(files, folder), uploads, ["stored_as"]).where("reason is null").drop("reason")
+    entries = store(parse_dumps(dumps), f"{output}/entries")
+    write_table(uploads.union(entries.select(uploads.columns)).where("reason is not null"), f"{output}/quarantine")
     return ingested_readings(spark, output)
 
 
@@ -43,16 +44,18 @@ def flatten_readings(spark: SparkSession, readings: str, output: str) -> DataFra
     return store(wide, f"{output}/wide_readings")
 
 
-def read_sheets(spark: SparkSession, sheets: str) -> DataFrame:
-    """Sheet rows from a ``.parquet`` table, or from any other folder as exported CSV sheets."""
+def read_sheets(spark: SparkSession, sheets: str, output: str) -> DataFrame:
+    """Sheet rows from a ``.parquet`` table, or from a folder of CSV sheets, listing the rest in ``skipped_sheets``."""
     if sheets.rstrip("/").endswith(".parquet"):
         return read_table(spark, sheets, SCHEMAS["cnc_sheet_rows"])
-    return read_sheet_files(spark, sheets)
+    rows, skipped = read_sheet_files(spark, sheets)
+    write_table(skipped, f"{output}/skipped_sheets")
+    return rows
 
 
 def clean_workbooks(spark: SparkSession, sheets: str, output: str) -> DataFrame:
     """Write the data rows of each station's largest sheet as ``machining_rows``, and return them."""
-    cleaned = checkpoint(clean_sheets(read_sheets(spark, sheets)))
+    cleaned = checkpoint(clean_sheets(read_sheets(spark, sheets, output)))
     return store(with_parameter_columns(cleaned), f"{output}/machining_rows")
 
 
@@ -61,21 +64,19 @@ def load_run_files(
 ) -> DataFrame:
     """Read the CSV runs that the manifest names into ``samples``, and list the others in ``skipped_runs``.
 
-    Each file is read by its own header, and a bad one is skipped whole. Returns the samples.
+    Each file is read by its own header, and a bad or empty one is skipped whole. Returns the samples.
     """
-    entries, lines = read_manifest(spark, manifest), read_run_lines(spark, folder, encoded_names)
-    listed = entries.select("filename").distinct()
-    files = checkpoint(milling.describe_run_files(lines).join(listed, "filename"))
+    entries, found = read_manifest(spark, manifest), list_files(spark, folder)
+    lines = read_run_lines(found, folder, encoded_names)
+    listed = found.select(run_name(encoded_names)).join(entries.select("filename").distinct(), "filename")
+    files = checkpoint(listed.join(milling.describe_run_files(lines), "filename", "left").fillna({"readable": False}))
 
     def write_samples() -> DataFrame:
         samples = milling.label_samples(milling.parse_run_lines(lines, files), entries)
         return store(milling.align_signals(samples, files.where("readable")), f"{output}/samples")
 
     def list_skipped() -> None:
-        # Only CSV files are looked for, so any other entry is skipped for its name, whether it exists or not.
-        reason = F.expr("if(not endswith(filename, '.csv'), 'not_csv', reason)")
-        skipped = milling.skipped_entries(milling.audit_manifest(entries, files))
-        write_table(skipped.withColumn("reason", reason), f"{output}/skipped_runs")
+        write_table(milling.skipped_entries(milling.audit_manifest(entries, files)), f"{output}/skipped_runs")
 
     return run_together(spark, write_samples, list_skipped)[0]
 

@@ -2,36 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclelens.functions.rowwise import row_count
 from cyclelens.functions.sql_text import quoted
-from cyclelens.operators import milling, reports
+from cyclelens.operators import features, milling, reports
 from cyclelens.operators.columns import present
 from cyclelens.operators.cycles import CYCLE_KEY
 from cyclelens.operators.indicators import with_indicators
 from cyclelens.operators.jitter import with_jittered_cycles
-from cyclelens.operators.readings import untimed_readings
-from cyclelens.operators.rollups import rollup_cycles, rollup_key_sensors, rollup_sensors
+from cyclelens.operators.readings import JOINT_SENSOR_WORD, KEY_SENSOR_WORDS
+from cyclelens.operators.rollups import ParsedReadings
 from cyclelens.operators.series import Series
 from cyclelens.operators.sheets import station_parameters
 from cyclelens.operators.skew import lookup
 from cyclelens.plans.ingest import read_sheets
 from cyclelens.session import run_together
 from cyclelens.sources.run_files import read_manifest
-from cyclelens.sources.schemas import EQUIPMENT_STATISTICS, SCHEMAS
+from cyclelens.sources.schemas import EQUIPMENT_STATISTICS, ROLLUP_STATISTICS, SCHEMAS
 from cyclelens.sources.storage import checkpoint
-from cyclelens.sources.tables import read_table, store, write_report, write_table
+from cyclelens.sources.tables import literal_table, read_table, store, write_report, write_table
 
-MAX_SENSOR_COLUMNS = 200
+_SENSOR_SCHEMA = "sensor string, stem string"
 
 
-def _numbered_cycles(readings: DataFrame, sensors: Mapping[str, str], variants: int) -> DataFrame:
+def _numbered_cycles(readings: ParsedReadings, sensors: Mapping[str, str], variants: int) -> DataFrame:
     """The sensor rollups and their noisy copies, with a ``cycle_id`` that orders them in time."""
-    cycles = store(rollup_cycles(readings, sensors))
+    cycles = store(readings.rollup(sensors))
     if variants:
         cycles = with_jittered_cycles(cycles, [*sensors.values(), *EQUIPMENT_STATISTICS], variants=variants)
     is_synthetic = F.col("variant") > 0 if variants else F.lit(False)
@@ -40,7 +41,7 @@ def _numbered_cycles(readings: DataFrame, sensors: Mapping[str, str], variants:
 
 
 def build_cycles(
-    readings: DataFrame,
+    readings: ParsedReadings,
     sensors: Mapping[str, str],
     sheet_rows: DataFrame | None = None,
     runs: DataFrame | None = None,
@@ -50,13 +51,13 @@ def build_cycles(
 
     Args:
         readings: the telemetry; readings without a valid time are left out.
-        sensors: the column stem of each sensor to roll up, as from ``rollup_sensors``.
+        sensors: the column stem of each sensor to roll up.
         sheet_rows: the stations' machining workbooks, if any.
         runs: the milling runs from ``summarize_runs``, if any.
         variants: how many noisy copies to add of each cycle of a station with under ten cycles.
     """
     cycles, parameters, runs = run_together(
-        readings.sparkSession,
+        readings.rows.sparkSession,
         lambda: _numbered_cycles(readings, sensors, variants),
         lambda: None if sheet_rows is None else checkpoint(station_parameters(sheet_rows)),
         lambda: None if runs is None else checkpoint(runs),
@@ -76,24 +77,18 @@ def write_cycles(
     runs: DataFrame | None,
     output: str,
     variants: int = 0,
-    max_sensors: int = MAX_SENSOR_COLUMNS,
+    sensors: Sequence[str] = (),
 ) -> DataFrame:
     """Write ``cycles``, their ``report`` and the ``quarantine`` of readings without a valid time.
 
-    Up to ``max_sensors`` key sensors get columns. If there are more, ``sensor_rollups`` has rows for all.
+    Every key sensor gets columns, and so does every sensor whose name contains one of ``sensors``. The readings
+    are scanned once.
     """
-    spark = readings.sparkSession
-
-    def write_rollups() -> DataFrame:
-        sensors = rollup_sensors(readings, max_sensors + 1)
-        if len(sensors) > max_sensors:
-            sensors.popitem()
-            write_table(rollup_key_sensors(readings), f"{output}/sensor_rollups")
-        return store(build_cycles(readings, sensors, sheet_rows, runs, variants), f"{output}/cycles")
-
-    quarantine = partial(write_table, untimed_readings(readings), f"{output}/quarantine")
-    cycles, _ = run_together(spark, write_rollups, quarantine)
+    spark, parsed = readings.sparkSession, ParsedReadings.of(readings, [*KEY_SENSOR_WORDS, *sensors])
+    stems, _ = run_together(spark, parsed.sensors, partial(write_table, parsed.untimed(), f"{output}/quarantine"))
+    cycles = store(build_cycles(parsed, stems, sheet_rows, runs, variants), f"{output}/cycles")
     sections = {
+        "sensors": partial(literal_table, spark, stems.items(), _SENSOR_SCHEMA),
         "overview": partial(reports.production_overview, cycles),
         "indicators": partial(reports.kpi_summary, cycles),
         "high_waste_cohort": partial(reports.high_waste_cohort, cycles),
@@ -115,12 +110,13 @@ def merge_cycles(
     manifest: str | None = None,
     samples: str | None = None,
     variants: int = 0,
-    max_sensors: int = MAX_SENSOR_COLUMNS,
+    sensors: Sequence[str] = (),
 ) -> DataFrame:
     """Merge readings, machining sheets and milling runs into one-minute cycles with waste indicators.
 
     Writes ``cycles``, ``report``, ``quarantine`` and, given milling data, ``skipped_runs``. Sheets and
-    milling data are optional. Returns the cycles.
+    milling data are optional. ``sensors`` are names, or parts of names, to roll up besides the key sensors.
+    Returns the cycles.
     """
     if (manifest is None) != (samples is None):
         raise ValueError("milling data needs both a manifest and samples")
@@ -130,6 +126,24 @@ def merge_cycles(
         runs = milling.summarize_runs(milling.with_vibration(signals), entries)
         listings.append(partial(_list_skipped, entries, signals, output))
     telemetry = read_table(spark, readings, SCHEMAS["telemetry_readings"])
-    sheet_rows = read_sheets(spark, sheets) if sheets else None
-    merge = partial(write_cycles, telemetry, sheet_rows, runs, output, variants, max_sensors)
+    sheet_rows = read_sheets(spark, sheets, output) if sheets else None
+    merge = partial(write_cycles, telemetry, sheet_rows, runs, output, variants, sensors)
     return run_together(spark, merge, *listings)[0]
+
+
+def rate_joint_health(
+    spark: SparkSession, readings: str, output: str, sensors: Sequence[str] = (JOINT_SENSOR_WORD,)
+) -> DataFrame:
+    """Merge readings into ``cycles`` with their robots' joints, and write each cycle's ``joint_health``.
+
+    Joints are the sensors whose names contain one of ``sensors``. Returns the health table, which tells how many
+    joints reported, how widely their statistics spread, and the steadiness that follows.
+    """
+    cycles = merge_cycles(spark, readings, output, sensors=sensors)
+    stems = read_table(spark, f"{output}/report/sensors.json", _SENSOR_SCHEMA).collect()
+    joints = sorted(stem for sensor, stem in stems if any(word in sensor for word in sensors))
+    columns = [f"{stem}_{statistic}" for stem in joints for statistic in ROLLUP_STATISTICS]
+    rated = features.stability_features(features.joint_spread(cycles, columns), groups={"angle": columns})
+    reporting = row_count([f"{stem}_mean" for stem in joints]).alias("joint_sensors")
+    health = ("joint_angle_variance", "robot_stability", "angle_stability", "angle_consistency")
+    return store(rated.select(*CYCLE_KEY, reporting, *health), f"{output}/joint_health")

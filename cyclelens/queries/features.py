@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclelens.functions.sql_text import pack
-from cyclelens.operators import features
+from cyclelens.operators import features, tools
 from cyclelens.operators.columns import INSPECTOR_LABELS
 from cyclelens.operators.indicators import with_indicators
 from cyclelens.plans.engineering import all_features, all_labels, engineer_features
 from cyclelens.plans.ingest import convert_table
 from cyclelens.sources.cycle_tables import read_cycles
-from cyclelens.sources.schemas import CYCLE_MEASURES
+from cyclelens.sources.schemas import CYCLE_MEASURES, ROLLUP_STATISTICS
 from cyclelens.sources.storage import scratch_folder
 from cyclelens.sources.tables import history_path, load_history, store
 
@@ -74,7 +74,7 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def wear_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change and running total of tool wear along each station's cycles, and through the whole plant."""
     wear = load_history(spark, data_dir).select("cycle_id", "station_id", "tool_wear")
-    return features.history_features(features.plant_wear_totals(wear)).select(
+    return features.history_features(features.plant_wear_totals(wear), rolled=()).select(
         "cycle_id", "station_id", "tool_wear_rate", "cumulative_tool_wear", "row_no", "plant_cumulative_wear"
     )
 
@@ -82,7 +82,13 @@ def wear_progression(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-cycle means, deviations and trends of the first three drives along each station's history."""
     cycles = load_history(spark, data_dir)
-    return _added(features.history_features(cycles, wear=False), cycles)
+    rolled = [f"vfd{drive}_temperature_{statistic}" for drive in (1, 2, 3) for statistic in ROLLUP_STATISTICS]
+    return _added(features.history_features(cycles, rolled, wear=False), cycles)
+
+
+def tool_life_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tool of every station: how many cycles it lasted, how worn it ended, and how much it wasted."""
+    return tools.tool_life_spans(load_history(spark, data_dir))
 
 
 def waste_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

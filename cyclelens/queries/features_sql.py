@@ -132,3 +132,14 @@ SELECT cycle_id, shift_type, list_max(temperatures) AS max_vfd_temperature,
     avg(vfd1_temperature_mean) OVER (station ROWS 2 PRECEDING) AS vfd1_rolling_mean,
     maintenance_urgency, material_waste_risk, waste_prediction_score
 FROM cycles JOIN ({WASTE_RISK_SCORES}) USING (cycle_id) {_STATION}"""
+
+TOOL_LIFE_SPANS = f"""
+WITH {CYCLES},
+marked AS (
+    SELECT *, {flag("tool_wear < lag(tool_wear IGNORE NULLS) OVER station")} AS changed
+    FROM cycles WHERE is_synthetic IS NOT TRUE {_STATION}),
+numbered AS (SELECT *, CAST(1 + sum(changed) OVER station AS BIGINT) AS tool_no FROM marked {_STATION})
+SELECT station_id, tool_no, min(cycle_id) AS first_cycle_id, max(cycle_id) AS last_cycle_id, count(*) AS cycles,
+    arg_max(tool_wear, cycle_id) AS final_wear, avg(w) AS mean_waste, avg(waste_label) AS mean_measured_waste,
+    tool_no < max(tool_no) OVER (PARTITION BY station_id) AS replaced
+FROM numbered GROUP BY station_id, tool_no"""

@@ -11,7 +11,7 @@ from cyclelens.operators import labels, reviews
 from cyclelens.operators.features import energy_features, hottest_drive
 from cyclelens.operators.indicators import energy_efficiency, with_indicators
 from cyclelens.plans.curation import export_review, merge_reviews, normalize_verdicts
-from cyclelens.plans.engineering import define_labels
+from cyclelens.plans.engineering import define_labels, engineer_and_label
 from cyclelens.sources.storage import scratch_folder
 from cyclelens.sources.tables import history_path, load_history, read_table, table_path
 
@@ -72,7 +72,9 @@ def optimization_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_anomaly_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most isolated tenth of the cycles, by drive temperatures and belt speed, with their severity."""
-    labelled = anomaly_labels(load_history(spark, data_dir))
+    sensors = [*(f"vfd{drive}_temperature" for drive in (1, 2, 3, 4)), "conv1_speed"]
+    inputs = [f"{sensor}_{statistic}" for sensor in sensors for statistic in ("mean", "std")]
+    labelled = anomaly_labels(load_history(spark, data_dir).select("cycle_id", *inputs), inputs)
     return labelled.select("cycle_id", "iso_score", "anomaly_score", "is_anomaly", "anomaly_severity")
 
 
@@ -109,6 +111,19 @@ def define_cycle_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def label_engineered_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waste severity and optimization class from the engineered scores, with wear scaled to its limit."""
+    return engineer_and_label(spark, history_path(data_dir), scratch_folder(spark, "engineered-labels")).select(
+        "cycle_id",
+        labels.WASTE_SCORE,
+        "waste_severity",
+        labels.EFFICIENCY,
+        labels.STABILITY,
+        "optimization_score",
+        "optimization_class",
+    )
+
+
 def normalize_anomaly_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hand-typed verdict as 0, 1 or null, with its spelling and whether that is unknown."""
     normalized = normalize_verdicts(spark, table_path(data_dir, "label_reviews"), scratch_folder(spark, "verdicts"))

@@ -1,5 +1,6 @@
 """The cycle labels and their review, stated in DuckDB SQL."""
 
+from cyclelens.queries.features_sql import STABILITY_FEATURES, WASTE_RISK_SCORES
 from cyclelens.queries.shared_sql import CYCLES, LEVELS, WASTE_CLASSES, binned, flag, group_columns, number
 
 _OPTIMIZATION_CLASSES = ((0, 0.5, 0.7, 0.9, 1), ("poor", "fair", "good", "excellent"))
@@ -128,3 +129,16 @@ WITH {CYCLES}
 SELECT cycle_id, row_no, station_id, is_synthetic, started_at, {", ".join(group_columns("vfd", "temperature")[:8])}
 FROM (SELECT *, row_number() OVER (ORDER BY cycle_id) - 1 AS row_no FROM history)
 WHERE anomaly_label = 1 ORDER BY cycle_id LIMIT 20"""
+
+ENGINEERED_CYCLE_LABELS = f"""
+WITH {CYCLES},
+scored AS (
+    SELECT cycle_id, e, overall_process_stability,
+        0.4 * material_waste_risk + 0.3 * (tool_wear_severity / 4) + 0.2 * (vibration_risk_score / 2 / 160)
+            + 0.1 * maintenance_urgency AS score
+    FROM cycles JOIN ({WASTE_RISK_SCORES}) USING (cycle_id) JOIN ({STABILITY_FEATURES}) USING (cycle_id))
+SELECT cycle_id, score AS waste_prediction_score, {binned("score", *WASTE_CLASSES)} AS waste_severity,
+    e AS energy_efficiency, overall_process_stability,
+    0.3 * e + 0.4 * overall_process_stability + 0.3 * (1 - score) AS optimization_score,
+    {binned("optimization_score", *_OPTIMIZATION_CLASSES)} AS optimization_class
+FROM scored"""

@@ -18,7 +18,7 @@ def stream_telemetry_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of uploaded dumps: for each path, what its latest upload brought."""
     output = scratch_folder(spark, "dumps")
     start_dump_loader(spark, table_path(data_dir, "telemetry_files"), output).awaitTermination()
-    return file_ledger(spark, output).read()
+    return file_ledger(spark, output).read().drop("received_at")
 
 
 def stream_cycle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

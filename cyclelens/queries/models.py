@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cyclelens.functions.rowwise import row_max
 from cyclelens.ml import clustering, detector
 from cyclelens.ml.components import PrincipalComponents
 from cyclelens.ml.supervised import Ridge, rank_anomaly_features, urgency_target
-from cyclelens.plans.detection import diagnose_detector, score_cycles, train_detector
+from cyclelens.plans.detection import diagnose_detector, retrain_detector, score_cycles, score_readings, train_detector
 from cyclelens.plans.engineering import extract_components
-from cyclelens.plans.training import CLASSIFIER, WASTE_REGRESSOR, train_models
+from cyclelens.plans.training import CLASSIFIER, WASTE_REGRESSOR, model_metrics, train_models
 from cyclelens.sources.schemas import CYCLE_MEASURES
 from cyclelens.sources.storage import scratch_folder
-from cyclelens.sources.tables import history_path, literal_table, load_history
+from cyclelens.sources.tables import history_path, literal_table, load_history, table_path
 
 
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,13 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.where("target is not null").drop("threshold")
 
 
+def baseline_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the three baseline models do on held-out cycles, the classifier at a low and at a free threshold."""
+    output = scratch_folder(spark, "model-metrics")
+    train_models(spark, history_path(data_dir), output)
+    return model_metrics(spark, output)
+
+
 def fit_maintenance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of every measure, and the intercept, in a ridge model of maintenance urgency."""
     cycles = load_history(spark, data_dir)
@@ -113,3 +121,20 @@ def score_cycles_with_saved_detector(spark: SparkSession, data_dir: str) -> Data
         "threshold",
         "flagged",
     )
+
+
+def retrain_with_curated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities from a detector that learned from reviewed labels and from noisy copies of the anomalies."""
+    reviews, output = table_path(data_dir, "label_reviews"), scratch_folder(spark, "retraining")
+    return retrain_detector(spark, history_path(data_dir), reviews, output).selectExpr(
+        "cycle_id", "label as anomaly_label", "split_name", "copies", "probability", "threshold"
+    )
+
+
+def score_new_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cycles of the new readings, scored by a detector that was saved from the cycle history."""
+    folder = scratch_folder(spark, "new-telemetry")
+    train_detector(spark, history_path(data_dir), f"{folder}/training", test_share=0.0)
+    scored = score_readings(spark, f"{folder}/training/detector", table_path(data_dir, "telemetry_readings"), folder)
+    restless = row_max([f"gripper{robot}_load_std" for robot in (1, 2, 3, 4)]).alias("highest_load_std")
+    return scored.select("station_id", "cycle_no", "filled_inputs", restless, "probability", "threshold", "flagged")

@@ -18,7 +18,7 @@ from cyclelens.operators.profiling import screen_features
 from cyclelens.operators.reports import MATERIAL_WASTE
 from cyclelens.operators.reviews import check_synthetic
 from cyclelens.operators.sampling import split_with_folds
-from cyclelens.plans.augmentation import add_anomalies, labelled_points, rebalance_cycles
+from cyclelens.plans.augmentation import add_anomalies, audit_synthetic, labelled_points, rebalance_cycles
 from cyclelens.plans.engineering import write_feature_list
 from cyclelens.sources.schemas import CYCLE_MEASURES
 from cyclelens.sources.storage import scratch_folder
@@ -118,6 +118,11 @@ def check_synthetic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_synthetic(made, "anomaly_label")
 
 
+def audit_synthetic_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules for synthetic anomalies the cycle history would break if it were handed in as such."""
+    return audit_synthetic(spark, history_path(data_dir), scratch_folder(spark, "audit"))
+
+
 def append_targeted_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cycles followed by synthetic ones with wear, vibration, drive, waste and gripper faults."""
     output = scratch_folder(spark, "augmented")

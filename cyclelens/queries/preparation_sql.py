@@ -54,3 +54,12 @@ picks AS (
     FROM scores WHERE score IS NOT NULL QUALIFY place <= 50)
 SELECT cycle_id, string_agg(fault, ',' ORDER BY fault) AS picked_by, CAST(min(place) AS INT) AS best_rank
 FROM picks GROUP BY cycle_id"""
+
+AUDIT_SYNTHETIC_TABLE = """
+SELECT *, violations = 0 AS passed
+FROM (
+    SELECT unnest(['not_empty', 'flag_columns', 'label_numeric', 'all_anomalous', 'all_synthetic']) AS check_name,
+        count(*) AS rows_checked,
+        unnest([CAST(count(*) = 0 AS BIGINT), 0, count(*) - count(anomaly_label),
+            count(*) FILTER (anomaly_label IS DISTINCT FROM 1), count(*) FILTER (is_synthetic IS NOT TRUE)]) AS violations
+    FROM cycle_history)"""

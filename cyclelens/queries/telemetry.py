@@ -9,7 +9,7 @@ from cyclelens.operators import cycles, jitter, readings, rollups
 from cyclelens.operators.cycles import CYCLE_KEY
 from cyclelens.plans.deliveries import apply_deliveries
 from cyclelens.plans.ingest import flatten_readings
-from cyclelens.plans.merging import merge_cycles
+from cyclelens.plans.merging import merge_cycles, rate_joint_health
 from cyclelens.sources.schemas import EQUIPMENT_STATISTICS, USUAL_SENSORS
 from cyclelens.sources.storage import scratch_folder
 from cyclelens.sources.tables import load, table_path
@@ -81,3 +81,8 @@ def merge_production_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(
         *CYCLE_KEY, "readings", "tool_wear", "vibration_level", "energy_efficiency", "predicted_material_waste"
     )
+
+
+def telemetry_joint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread and steadiness of the robot joints in every production cycle, from the raw readings."""
+    return rate_joint_health(spark, table_path(data_dir, _READINGS), scratch_folder(spark, "joints"))

@@ -62,3 +62,16 @@ rolled AS (
 SELECT station_id, cycle_no, rolled.readings, tool_wear, vibration_level, {efficiency("t")} AS energy_efficiency,
     {waste("g")} AS predicted_material_waste
 FROM rolled LEFT JOIN runs ON run_no = (cycle_no % n + n) % n"""
+
+TELEMETRY_JOINT_HEALTH = f"""
+WITH {READINGS},
+joints AS (
+    SELECT station_id, cycle_no, sensor, unnest([avg(x), stddev_samp(x), max(x)]) AS statistic
+    FROM placed JOIN entries USING (reading_id) WHERE contains(sensor, 'JointAngle') AND x IS NOT NULL
+    GROUP BY station_id, cycle_no, sensor),
+spread AS (
+    SELECT station_id, cycle_no, CAST(count(DISTINCT sensor) AS INT) AS joint_sensors, var_samp(statistic) AS v
+    FROM (SELECT DISTINCT station_id, cycle_no FROM placed) LEFT JOIN joints USING (station_id, cycle_no) GROUP BY ALL)
+SELECT station_id, cycle_no, joint_sensors, v AS joint_angle_variance, 1 / (1 + v) AS robot_stability,
+    1 / (1 + sqrt(v)) AS angle_stability, 1 - v / nullif(max(v) OVER (), 0) AS angle_consistency
+FROM spread"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cyclelens.functions.times import parse_time
 from cyclelens.operators.columns import require_columns
-from cyclelens.sources.schemas import USUAL_SENSORS
+from cyclelens.operators.profiling import coerce_numeric
+from cyclelens.sources.schemas import CYCLE_MEASURES, USUAL_SENSORS
 from cyclelens.sources.tables import read_table
 
 # Some exports put this before sensor columns, and call the start of a cycle "timestamp".
@@ -25,7 +26,8 @@ def _standard_name(name: str) -> str:
 def read_cycles(spark: SparkSession, path: str) -> DataFrame:
     """A cycle table with whichever columns it has, under the library's names; only ``cycle_id`` is required.
 
-    For example, ``ff_Q_VFD1_Temperature_mean`` is read as ``vfd1_temperature_mean``.
+    For example, ``ff_Q_VFD1_Temperature_mean`` is read as ``vfd1_temperature_mean``. A measure that an
+    export holds as text, be it padded or all empty, becomes a number.
     """
     cycles = read_table(spark, path)
     require_columns(cycles, "cycle_id")
@@ -34,4 +36,4 @@ def read_cycles(spark: SparkSession, path: str) -> DataFrame:
         cycles = cycles.toDF(*names)
     if ("started_at", "string") in cycles.dtypes:
         cycles = cycles.withColumn("started_at", parse_time(F.col("started_at")))
-    return cycles
+    return coerce_numeric(cycles, exclude=[name for name in cycles.columns if name not in CYCLE_MEASURES])

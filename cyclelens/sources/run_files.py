@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclelens.functions.text import parse_number
@@ -24,14 +24,21 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return typed.withColumn("wear", parse_number("wear"))
 
 
-def read_run_lines(spark: SparkSession, folder: str, encoded_names: bool = False) -> DataFrame:
-    """The non-empty lines of the folder's CSV files: ``filename, line, line_no``, with the header at -1.
+def run_name(encoded_names: bool) -> Column:
+    """The ``filename`` of the run at a ``path``.
 
-    Long files are read in parallel blocks. Only the blocks' sizes are sorted to number the lines.
     ``encoded_names`` is for stores that keep file names percent-encoded, and cut long ones into folders.
     """
-    texts = read_texts(spark, folder, "*.csv", whole_files=False).select(
-        (F.url_decode(F.replace("path", F.lit("/"))) if encoded_names else F.col("path")).alias("filename"),
+    return (F.try_url_decode(F.replace("path", F.lit("/"))) if encoded_names else F.col("path")).alias("filename")
+
+
+def read_run_lines(files: DataFrame, folder: str, encoded_names: bool = False) -> DataFrame:
+    """The non-empty lines of the CSV ones of the folder's ``files``: ``filename, line, line_no``, header at -1.
+
+    Long files are read in parallel blocks. Only the blocks' sizes are sorted to number the lines.
+    """
+    texts = read_texts(files, folder, ".csv", whole_files=False).select(
+        run_name(encoded_names),
         F.regexp_replace("text", r"\r\z", "").alias("line"),
         "block",
     )

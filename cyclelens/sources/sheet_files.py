@@ -1,52 +1,55 @@
-"""Workbook sheets that were exported as headerless CSV."""
+"""Workbook sheets that were exported as headerless CSV, as ``<station_id>/<sheet_no>_<name>.csv``.
+
+A sheet may also be a folder ``<sheet_no>_<name>`` of CSV parts, which are taken in name order.
+"""
 
 from __future__ import annotations
 
 import csv
-import io
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclelens.operators.series import number_across_parts
-from cyclelens.session import ship_with_tasks
-from cyclelens.sources.files import read_texts
-from cyclelens.sources.storage import checkpoint
+from cyclelens.session import ship_with_tasks, task_count
+from cyclelens.sources.files import has_suffix, list_files, open_text
+from cyclelens.sources.storage import checkpoint, qualified_path
 
-_SHEET_PATH = r"\A(-?\d+)/(-?\d+)_([^/]*?)(?:\.csv\z|/)"
+_SHEET_PATH = r"\A(-?\d+)/(-?\d+)_([^/]*?)(?:\.(?i:csv)\z|/)"
 _LONGEST_CELL = 2**31 - 1
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_RECORDS_PER_BATCH = 4096
 
 
-def _split_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_records(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spark's CSV reader needs a fixed width and drops blank lines, which count towards a sheet's size."""
     csv.field_size_limit(_LONGEST_CELL)
-    for batch in batches:
-        for file in batch.to_pylist():
-            records = list(csv.reader(io.StringIO(file["text"].removeprefix(_BYTE_ORDER_MARK), newline="")))
-            yield pa.record_batch(
-                {
-                    "path": pa.array([file["path"]] * len(records), pa.string()),
-                    "record_no": pa.array(range(len(records)), pa.int64()),
-                    "cells": pa.array(records, pa.list_(pa.string())),
-                }
-            )
-
-
-def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the sheets ``<station_id>/<sheet_no>_<name>.csv``, of any widths, as a sheet table.
-
-    A sheet may also be a folder ``<sheet_no>_<name>`` of CSV parts, which are taken in name order.
-    """
-    files = read_texts(spark, folder, "*.csv", whole_files=True).where(F.col("path").rlike(_SHEET_PATH))
-    records = files.mapInArrow(_split_records, "path string, record_no bigint, cells array<string>")
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with open_text(f"{root}/{path}", newline="") as file:
+            for some in batched(enumerate(csv.reader(file)), _RECORDS_PER_BATCH):
+                numbers, records = zip(*some)
+                cells = pa.array(records, pa.list_(pa.string()))
+                yield pa.record_batch({"path": [path] * len(some), "record_no": numbers, "cells": cells})
+
+
+def read_sheet_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the folder's sheets, of any widths, and the ``path`` and ``reason`` of each file that gave none."""
     station, number, name = (F.regexp_extract("path", _SHEET_PATH, group) for group in (1, 2, 3))
-    place = {"station_id": station.cast("bigint"), "sheet_no": number.cast("int"), "sheet_name": name}
-    rows = checkpoint(records.withColumns(place))
+    place = {"station_id": station.try_cast("bigint"), "sheet_no": number.try_cast("int"), "sheet_name": name}
+    reason = (
+        F.when(~has_suffix(".csv"), "not_csv")
+        .when(place["station_id"].isNull() | place["sheet_no"].isNull(), "misnamed")
+        .when(F.col("bytes") == 0, "empty_file")
+    )
+    files = list_files(spark, folder).select("path", reason.alias("reason"))
+    sheets = files.where("reason is null").repartition(task_count(spark))
+    split = partial(_split_records, qualified_path(spark, folder))
+    rows = checkpoint(sheets.mapInArrow(split, "path string, record_no bigint, cells array<string>").withColumns(place))
     numbered = number_across_parts(rows, ["station_id", "sheet_no", "path"], "record_no", "row_id")
-    return numbered.select("row_id", *place, "cells")
+    return numbered.select("row_id", *place, "cells"), files.where("reason is not null")
 
 
 ship_with_tasks(__name__)

@@ -6,29 +6,33 @@ Nothing here deletes anything.
 
 from __future__ import annotations
 
-import tempfile
+import os
 import threading
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The environment variable that names the folder for local sessions which were built without one.
+LOCAL_SCRATCH = "CYCLELENS_LOCAL_SCRATCH"
 _FINISHED = "_FINISHED"
 _checkpoint_setup = threading.Lock()
+_checkpoints = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session, whose tasks all run on one machine, falls back on a temporary folder.
+    For a local session, whose tasks all run on one machine, the variable ``CYCLELENS_LOCAL_SCRATCH`` will do.
     """
     context = spark.sparkContext
     with _checkpoint_setup:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-        if folder is None:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="cyclelens-")
+        if not folder and context.master.partition("[")[0] == "local":
+            folder = os.environ.get(LOCAL_SCRATCH)
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         if in_use is None or absolute_path(spark, folder) not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -41,8 +45,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in shared storage, where a lost executor can't take them."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    if df not in _checkpoints:
+        shared_folder(df.sparkSession)
+        df = df.checkpoint()
+        _checkpoints.add(df)
+    return df
 
 
 def _locate(spark: SparkSession, path: str):
@@ -62,6 +69,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of a folder's entries that match a glob pattern."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return [entry.getPath().getName() for entry in file_system.globStatus(location) or ()]
+
+
 def holds_only_table_parts(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder with nothing in it but what a table write leaves there."""
     file_system, location = _locate(spark, path)

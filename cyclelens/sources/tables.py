@@ -20,7 +20,7 @@ from cyclelens.sources.storage import absolute_path, exists, holds_only_table_pa
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # RFC 4180 quoting, with padding and line breaks kept.
-_CSV_READING = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+_CSV_READING = {"header": True, "escape": '"', "enforceSchema": False}
 _CSV_WRITING = {
     "header": True,
     "escape": '"',
@@ -41,13 +41,20 @@ def nulls_for_non_finite(df: DataFrame) -> DataFrame:
     return df.selectExpr(*(f"{finite_sql(name)} as {name}" if is_float else name for name, is_float in names))
 
 
+def _csv_options(spark: SparkSession, path: str) -> dict:
+    """Files are read in parallel blocks unless a quoted field spans lines, which leaves a line with an open quote."""
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return {**_CSV_READING, "multiLine": not open_quotes.isEmpty()}
+
+
 def _read_untyped_csv(spark: SparkSession, path: str) -> DataFrame:
     """Infer the types, but read times as UTC; Spark would take them in the session's zone."""
-    inferred = spark.read.csv(path, inferSchema=True, **_CSV_READING).dtypes
+    options = _csv_options(spark, path)
+    inferred = spark.read.csv(path, inferSchema=True, **options).dtypes
     times = {name: F.col(quoted(name)) for name, dtype in inferred if dtype == "timestamp"}
     schema = ", ".join(f"{quoted(name)} {'string' if name in times else dtype}" for name, dtype in inferred)
     parsed = {name: F.coalesce(parse_time(text), text.try_cast("timestamp_ntz")) for name, text in times.items()}
-    return spark.read.csv(path, schema, **_CSV_READING).withColumns(parsed)
+    return spark.read.csv(path, schema, **options).withColumns(parsed)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -61,7 +68,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     elif schema is None:
         rows = _read_untyped_csv(spark, path)
     else:
-        rows = spark.read.csv(path, schema, **_CSV_READING)
+        rows = spark.read.csv(path, schema, **_csv_options(spark, path))
     return nulls_for_non_finite(rows)
 
 

@@ -5,46 +5,54 @@ A dump can't be split, so the work spreads over files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclelens.functions.times import parse_time
 from cyclelens.operators.series import Series, number_across_parts
 from cyclelens.operators.skew import lookup
-from cyclelens.sources.files import list_files, read_texts
+from cyclelens.sources.files import has_suffix, read_texts
 from cyclelens.sources.storage import checkpoint, exists
 from cyclelens.sources.tables import read_table
 
 UPLOAD_LOG = "uploads.parquet"
 UPLOAD_SCHEMA = "file_id bigint, station_id bigint, file_path string, stored_as string"
 _ENTRY_SCHEMA = "Sensor_values map<string,string>, Images array<string>"
+# A colon and the quote of a string that begins like an object, however that is spaced or escaped.
+_OBJECT_IN_STRING = r':\s*+"(?:\s|\\[nrt]|\\u00(?:20|0[9aAdD]))*+(?:\{|\\u007[bB])'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_dump_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``json_text`` of each non-empty dump, by the name that it is ``stored_as`` in the folder."""
-    return read_texts(spark, folder, "*.json", whole_files=True).selectExpr("path as stored_as", "text as json_text")
+def read_dump_texts(files: DataFrame, folder: str) -> DataFrame:
+    """The ``json_text`` of each non-empty dump among the folder's ``files``, by the name it is ``stored_as``."""
+    return read_texts(files, folder, ".json", whole_files=True).selectExpr("path as stored_as", "text as json_text")
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's upload log, which tells each stored dump's id, station and the path it was sent under.
+def current_uploads(files: DataFrame, folder: str) -> DataFrame:
+    """The uploads that count, each with the ``reason`` why it can't be read, if there is one.
 
-    Without a log, every file is an upload of its own. Its station is the number after ``station_`` in
-    its path, or 0, and files are numbered by station and path.
+    The folder's upload log tells each stored dump's id, station and the path it was sent under, and only a path's
+    latest upload counts. Without a log, every file is an upload of its own. Its station is then the number after
+    ``station_`` in its path, or 0, and files are numbered by station and path.
     """
+    spark = files.sparkSession
+    stored = files.where(F.substring_index("path", "/", 1) != UPLOAD_LOG).withColumnRenamed("path", "stored_as")
     if exists(spark, f"{folder}/{UPLOAD_LOG}"):
-        return read_table(spark, f"{folder}/{UPLOAD_LOG}", UPLOAD_SCHEMA)
-    station = F.coalesce(F.regexp_extract("path", r"station_(\d+)", 1).try_cast("bigint"), F.lit(0))
-    files = list_files(spark, folder, "*.json").select(
-        station.alias("station_id"), F.col("path").alias("file_path"), F.col("path").alias("stored_as")
+        log = read_table(spark, f"{folder}/{UPLOAD_LOG}", UPLOAD_SCHEMA)
+        newest = F.max_by(F.struct(*log.columns), "file_id").alias("upload")
+        latest = log.groupBy("file_path").agg(newest).select("upload.*").join(stored, "stored_as", "left")
+        uploads = latest.unionByName(stored.join(log, "stored_as", "left_anti"), allowMissingColumns=True)
+    else:
+        station = F.coalesce(F.regexp_extract("stored_as", r"station_(\d+)", 1).try_cast("bigint"), F.lit(0))
+        named = stored.withColumns({"station_id": station, "file_path": F.col("stored_as")})
+        uploads = Series(["station_id", "file_path"]).number(named, "file_id")
+    reason = (
+        F.when(F.col("file_id").isNull(), "not_in_log")
+        .when(F.col("bytes").isNull(), "missing_file")
+        .when(~has_suffix(".json", "stored_as"), "not_json")
+        .when(F.col("bytes") == 0, "empty_file")
     )
-    return Series(["station_id", "file_path"]).number(checkpoint(files), "file_id")
-
-
-def latest_uploads(uploads: DataFrame) -> DataFrame:
-    """The upload with the highest ``file_id`` of each path. Only ids are shuffled to find it."""
-    latest = uploads.groupBy("file_path").agg(F.max("file_id").alias("file_id"))
-    return lookup(uploads, latest.select("file_id"), ["file_id"], "left_semi")
+    return checkpoint(uploads.select("file_id", "station_id", "file_path", "stored_as", reason.alias("reason")))
 
 
 def parse_dumps(dumps: DataFrame) -> DataFrame:
@@ -69,11 +77,18 @@ def parse_dumps(dumps: DataFrame) -> DataFrame:
     )
     kept = [name for name in dumps.columns if name != "json_text"]
     members = F.when(F.col("reason").isNull(), F.get("_listed", 0))
+    # As text, a member that is a string looks like the object that it quotes. Where a dump may have one, a copy
+    # with such strings spoiled tells them apart.
+    spoiled = F.regexp_replace(text, rf'(?={_OBJECT_IN_STRING})(:\s*")', "$1?")
+    bodies = F.map_values(F.from_json(spoiled, "map<string,string>", _STRICT_JSON))
+    places = F.transform(bodies, lambda body, place: F.when(body.startswith("?"), place))
+    quoting = F.when(text.rlike(_OBJECT_IN_STRING), F.array_compact(places))
+    body = F.when(F.array_contains("_quoting", F.col("entry_no")), None).otherwise(F.col("_body"))
     return (
-        dumps.withColumn("_listed", listed)
+        dumps.withColumns({"_listed": listed, "_quoting": quoting})
         .withColumn("reason", reason)
-        .select(*kept, "reason", F.posexplode_outer(members).alias("entry_no", "time_key", "_body"))
-        .withColumn("_entry", F.from_json("_body", _ENTRY_SCHEMA, _STRICT_JSON))
+        .select(*kept, "reason", "_quoting", F.posexplode_outer(members).alias("entry_no", "time_key", "_body"))
+        .withColumn("_entry", F.from_json(body, _ENTRY_SCHEMA, _STRICT_JSON))
         .select(
             *kept,
             "entry_no",

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cyclelens.functions.times import clock_minute
 from cyclelens.operators.readings import timed_readings, with_equipment_stats
-from cyclelens.sources.stored_table import StoredTable
+from cyclelens.sources.stored_table import StoredTable, day_number
 from cyclelens.streaming.runner import admit_readings, open_stream, start_batches
 
 # Each limit: the statistic of a reading that it watches, and when that is a breach.
@@ -31,7 +31,7 @@ _LEDGER_SCHEMA = "reading_id bigint, station_id bigint, reading_at timestamp_ntz
 
 def alert_episodes(spark: SparkSession, output: str) -> StoredTable:
     """A row per episode."""
-    return StoredTable(spark, f"{output}/episodes", _EPISODE_SCHEMA, _EPISODE_KEY, "ended_at")
+    return StoredTable(spark, f"{output}/episodes", _EPISODE_SCHEMA, _EPISODE_KEY, "started_at", "ended_at")
 
 
 def find_breaches(readings: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def _joined_up(spans: DataFrame) -> DataFrame:
     """Merge spans that overlap or follow each other closely. ``is_fresh`` marks results with a fresh part.
 
     A station has at most a few spans per minute, however many readings it sends, so its window is
-    bounded by the time that the batch covers.
+    bounded by the days that the batch touches.
     """
     in_time = Window.partitionBy(*_WATCH).orderBy("started_at", "is_fresh")
     reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -68,7 +68,7 @@ def update_episodes(readings: DataFrame, batch_no: int, output: str) -> None:
     spark = readings.sparkSession
     episodes = alert_episodes(spark, output)
     ledger = StoredTable(spark, f"{output}/breaches", _LEDGER_SCHEMA, time_column="reading_at")
-    breaches, first, last = admit_readings(find_breaches(readings), ledger, batch_no, _MAX_PAUSE, ["limit_name"])
+    breaches = admit_readings(find_breaches(readings), ledger, batch_no, ["limit_name"])
     fresh = breaches.groupBy(*_WATCH, clock_minute(F.col("reading_at")).alias("minute")).agg(
         F.min("reading_at").alias("started_at"),
         F.max("reading_at").alias("ended_at"),
@@ -76,7 +76,8 @@ def update_episodes(readings: DataFrame, batch_no: int, output: str) -> None:
         F.max("value").alias("peak_value"),
         F.lit(True).alias("is_fresh"),
     )
-    nearby = episodes.read(before=batch_no, where=(F.col("ended_at") >= first) & (F.col("started_at") <= last))
+    reach = (F.collect_set(day_number(F.col("reading_at") + pause)) for pause in (-_MAX_PAUSE, _MAX_PAUSE))
+    nearby = episodes.matching(breaches, _WATCH, batch_no, breaches.agg(F.array_union(*reach)).first()[0])
     merged = _joined_up(fresh.drop("minute").unionByName(nearby.withColumn("is_fresh", F.lit(False)))).persist()
     try:
         episodes.write(batch_no, merged.where("is_fresh"), removed=nearby.join(merged, list(_EPISODE_KEY), "left_anti"))

@@ -8,14 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cyclelens.operators.skew import lookup, top_per_group
 from cyclelens.session import task_count
+from cyclelens.sources.storage import checkpoint
 from cyclelens.sources.stored_table import StoredTable
 from cyclelens.sources.telemetry_dumps import parse_dumps
 from cyclelens.streaming.runner import open_stream, start_batches
 
-_UPLOAD_FIELDS = "file_id bigint, station_id bigint, file_path string"
+_UPLOAD_FIELDS = "file_id bigint, station_id bigint, file_path string, received_at timestamp_ntz"
+_LEDGER_BUCKETS = 16
 _LEDGER_SCHEMA = (
     "file_path string, file_id bigint, status string, readings bigint, bad_times bigint, "
-    "earliest_at timestamp_ntz, latest_at timestamp_ntz"
+    "earliest_at timestamp_ntz, latest_at timestamp_ntz, received_at timestamp_ntz"
 )
 _ENTRY_SCHEMA = (
     f"{_UPLOAD_FIELDS}, entry_no int, time_key string, reading_at timestamp_ntz, "
@@ -25,7 +27,7 @@ _ENTRY_SCHEMA = (
 
 def file_ledger(spark: SparkSession, output: str) -> StoredTable:
     """A row per path, on its latest upload."""
-    return StoredTable(spark, f"{output}/ledger", _LEDGER_SCHEMA, ("file_path",))
+    return StoredTable(spark, f"{output}/ledger", _LEDGER_SCHEMA, ("file_path",), buckets=_LEDGER_BUCKETS)
 
 
 def broken_files(spark: SparkSession, output: str) -> StoredTable:
@@ -33,27 +35,40 @@ def broken_files(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/quarantine", f"{_UPLOAD_FIELDS}, reason string")
 
 
-def _entries(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/readings", _ENTRY_SCHEMA)
+def stored_entries(spark: SparkSession, output: str) -> StoredTable:
+    """What each upload brought, by the day of its arrival. Compaction drops the uploads that were replaced."""
+
+    def not_replaced(entries: DataFrame) -> DataFrame:
+        known = file_ledger(spark, output).matching(entries, ["file_path"]).selectExpr("file_path", "file_id as newest")
+        return lookup(entries, known, ["file_path"], "left").where("newest is null or newest <= file_id").drop("newest")
+
+    return StoredTable(spark, f"{output}/readings", _ENTRY_SCHEMA, time_column="received_at", still_wanted=not_replaced)
+
+
+def compact_readings(spark: SparkSession, output: str) -> None:
+    """Drop replaced readings from a stopped dump loader's output now, instead of at its next compaction."""
+    stored_entries(spark, output).compact()
 
 
 def current_readings(spark: SparkSession, output: str) -> DataFrame:
     """The stored readings of each path's latest upload. The ledger decides, so a replacement is atomic."""
     latest = file_ledger(spark, output).read().select("file_id")
-    readings = _entries(spark, output).read().where("entry_no is not null").drop("reason")
+    readings = stored_entries(spark, output).read().where("entry_no is not null").drop("reason")
     return lookup(readings, latest, ["file_id"], "left_semi")
 
 
 def load_uploads(uploads: DataFrame, batch_no: int, output: str) -> None:
     """Parse the uploads, reading each text once, and enter those that are their path's latest in the ledger."""
     spark = uploads.sparkSession
-    ledger, entries = file_ledger(spark, output), _entries(spark, output)
+    ledger, entries = file_ledger(spark, output), stored_entries(spark, output)
+    known = checkpoint(ledger.matching(uploads, ["file_path"], batch_no).select("file_path", "file_id", "received_at"))
+    # Withdrawing the earlier uploads marks their days for the next compaction.
     # Parsing costs far more than shuffling, and a micro-batch may come from a single file.
-    entries.write(batch_no, parse_dumps(uploads.repartition(task_count(spark), "file_id")))
+    entries.write(batch_no, parse_dumps(uploads.repartition(task_count(spark), "file_id")), removed=known)
 
     parsed = entries.batch(batch_no)
     broken_files(spark, output).write(batch_no, parsed.where("reason is not null"))
-    summaries = parsed.groupBy("file_path", "file_id").agg(
+    summaries = parsed.groupBy("file_path", "file_id", "received_at").agg(
         F.expr("if(count(reason) > 0, 'broken', 'loaded') as status"),
         F.count("entry_no").alias("readings"),
         F.expr("count(entry_no) - count(reading_at) as bad_times"),
@@ -61,7 +76,7 @@ def load_uploads(uploads: DataFrame, batch_no: int, output: str) -> None:
         F.max("reading_at").alias("latest_at"),
     )
     latest = top_per_group(summaries, ["file_path"], [F.desc("file_id")], 1, "place")
-    known = ledger.read(before=batch_no).selectExpr("file_path", "file_id as known_id")
+    known = known.selectExpr("file_path", "file_id as known_id")
     ledger.write(batch_no, latest.join(known, "file_path", "left").where("known_id is null or known_id < file_id"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +43,7 @@ def station_minutes(spark: SparkSession, output: str) -> StoredTable:
 def quarantined_readings(spark: SparkSession, output: str) -> StoredTable:
     """The readings without a valid time."""
     schema = f"{SCHEMAS['telemetry_readings']}, reason string"
-    return StoredTable(spark, f"{output}/quarantine", schema, ("reading_id",))
+    return StoredTable(spark, f"{output}/quarantine", schema, ("reading_id",), "received_at")
 
 
 def _update_minutes(readings: DataFrame, batch_no: int, output: str) -> None:
@@ -52,12 +51,12 @@ def _update_minutes(readings: DataFrame, batch_no: int, output: str) -> None:
     minutes = station_minutes(spark, output)
     ledger = StoredTable(spark, f"{output}/counted", _LEDGER_SCHEMA, time_column="reading_at")
     measured = with_equipment_stats(timed_readings(readings))
-    fresh, first, last = admit_readings(measured, ledger, batch_no, timedelta(minutes=1))
+    fresh = admit_readings(measured, ledger, batch_no)
     added = fresh.groupBy("station_id", clock_minute(F.col("reading_at")).alias("minute_start")).agg(
         *(F.expr(f"{total} as {name}") for name, total in _SUMS.items()),
         F.max("avg_vfd_temperature").alias("temperature_max"),
     )
-    stored = minutes.read(before=batch_no, where=F.col("minute_start").between(first, last))
+    stored = minutes.matching(added, _MINUTE_KEY, batch_no)
     merged = (
         added.alias("new")
         .join(stored.alias("old"), list(_MINUTE_KEY), "left")

@@ -1,26 +1,24 @@
 """Opening a table as a stream, and running a micro-batch function over it.
 
 The jobs keep their state in stored tables instead of Spark's state store. A state store either drops
-readings behind its watermark or grows for ever; a table takes any lateness, and a micro-batch reads only
-the span of time that it touches. Every micro-batch reads the tables as they stood before it and writes
+readings behind its watermark or grows for ever; a table takes any lateness, and a micro-batch opens only
+the days that it touches. Every micro-batch reads the tables as they stood before it and writes
 under its own number, so one that is replayed after a stop neither loses nor repeats input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cyclelens.functions.times import time_literal
-from cyclelens.operators.statistics import table_stats
 from cyclelens.session import keep_wide_plans_compiled
 from cyclelens.sources.schemas import SCHEMAS
 from cyclelens.sources.storage import is_file
-from cyclelens.sources.stored_table import StoredTable
+from cyclelens.sources.stored_table import StoredTable, day_number
 from cyclelens.sources.tables import nulls_for_non_finite
 
 
@@ -49,21 +47,21 @@ def start_batches(
     return resumable(stream, output, interval).foreachBatch(lambda rows, no: apply_batch(rows, no, output)).start()
 
 
-def admit_readings(
-    readings: DataFrame, ledger: StoredTable, batch_no: int, margin: timedelta, per: Sequence[str] = ()
-) -> tuple[DataFrame, Column, Column]:
+def admit_readings(readings: DataFrame, ledger: StoredTable, batch_no: int, per: Sequence[str] = ()) -> DataFrame:
     """Enter the timed readings that the ledger doesn't hold yet, and return them, once for each ``per``.
 
-    Also returns the first and last time that the batch can affect, ``margin`` included. A repeated reading
-    has the time of its first delivery, so only that span of the ledger is searched.
+    A repeated reading has the time of its first delivery, so only the days of the batch's readings are searched,
+    and there only the batch's span of times and ids.
     """
     identity = ["reading_id", *per]
     distinct = readings.select(ledger.columns).dropDuplicates(identity).persist()
     try:
-        span = table_stats(distinct, first=F.min("reading_at"), last=F.max("reading_at"))
-        first, last = (F.lit(None).cast("timestamp_ntz") if end is None else time_literal(end) for end in span)
-        seen = ledger.read(before=batch_no, where=F.col("reading_at").between(first, last))
-        ledger.write(batch_no, distinct.join(seen, identity, "left_anti"))
+        extremes = (end(name) for name in ("reading_at", "reading_id") for end in (F.min, F.max))
+        days, first, last, *ids = distinct.agg(F.collect_set(day_number(F.col("reading_at"))), *extremes).first()
+        nearby = None
+        if days:
+            nearby = F.col("reading_at").between(*map(time_literal, (first, last))) & F.col("reading_id").between(*ids)
+        ledger.write(batch_no, distinct.join(ledger.read(batch_no, nearby, days), identity, "left_anti"))
     finally:
         distinct.unpersist()
-    return ledger.batch(batch_no), first - margin, last + margin
+    return ledger.batch(batch_no)
