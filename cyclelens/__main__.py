@@ -88,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         _add_options(command, job)
-        command.add_argument("--shared-folder", help="for checkpoints and scratch tables; default: spark.checkpoint.dir")
+        command.add_argument("--shared-folder", help="for intermediate tables; default: spark.checkpoint.dir")
     return parser
 
 

@@ -24,7 +24,7 @@ def _histogram_edges(df: DataFrame, columns: Sequence[str], bins: int) -> dict[s
     """
     value, rows = F.col("value"), F.col("rows")
     cell = F.signum(value).alias("sign"), F.floor(F.log2(F.abs(value)) * _CELLS_PER_OCTAVE).alias("step")
-    summaries = F.count("*").alias("rows"), F.sum(value).alias("sum"), F.min(value).alias("low"), F.max(value).alias("high")
+    summaries = map(F.expr, ("count(*) as rows", "sum(value) as sum", "min(value) as low", "max(value) as high"))
     cells, column = melt(df, columns).groupBy("column_no", *cell).agg(*summaries), Window.partitionBy("column_no")
     mean = F.try_divide(F.sum("sum").over(column), F.sum(F.when(F.col("low").isNotNull(), rows)).over(column))
     bounded = F.least(F.greatest(mean, F.min("low").over(column)), F.max("high").over(column))

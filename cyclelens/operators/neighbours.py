@@ -174,7 +174,8 @@ def _divide(placed: DataFrame, crowded: DataFrame, cell_size: int, ticket: Colum
     def train(rows: pa.Table) -> pa.Table:
         count = min(math.ceil(rows["count"][0].as_py() / cell_size), _MAX_BRANCHES)
         centres = _train_centres(to_matrix(rows.sort_by("draw")["features"]), count)
-        return pa.table({"cell": rows["cell"][: len(centres)], "branch": range(len(centres)), "features": list(centres)})
+        branches = np.arange(len(centres))
+        return pa.table({"cell": rows["cell"].take(branches), "branch": branches, "features": list(centres)})
 
     return checkpoint(drawn.groupBy("cell").applyInArrow(train, "cell bigint, branch bigint, features array<double>"))
 

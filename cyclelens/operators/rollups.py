@@ -136,4 +136,5 @@ class ParsedReadings:
         """As ``rollup_cycles``, for sensors that were kept."""
         places = {stem: F.array_position("_sensors", sensor).cast("int") for sensor, stem in sensors.items()}
         placed = assign_cycles(self.rows.where("reading_at is not null"))
-        return _wide_rollup(placed.withColumns({stem: F.get("_numbers", at - 1) for stem, at in places.items()}), places)
+        values = {stem: F.get("_numbers", place - 1) for stem, place in places.items()}
+        return _wide_rollup(placed.withColumns(values), values)

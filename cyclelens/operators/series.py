@@ -120,9 +120,10 @@ class Series:
     def _slice_by_whole_key(self, df: DataFrame, slices: int) -> Column:
         """For series in which one leading value fills whole slices: cut at evenly spaced keys of a random draw."""
         keys = df.select(F.struct(*self.order_by).alias("key"))
-        drawn = keys.orderBy(F.xxhash64("key")).limit(_DRAWS_PER_SLICE * slices).agg(F.collect_list("key").alias("keys"))
+        drawn = keys.orderBy(F.xxhash64("key")).limit(_DRAWS_PER_SLICE * slices)
+        drawn = drawn.agg(F.sort_array(F.collect_list("key")).alias("keys"))
         stride = F.ceil(F.array_size("keys") / slices)
-        listed = drawn.select(F.to_json(F.filter(F.sort_array("keys"), lambda _, place: place % stride == 0))).first()[0]
+        listed = drawn.select(F.to_json(F.filter("keys", lambda _, place: place % stride == 0))).first()[0]
         cuts, key = F.from_json(F.lit(listed), drawn.schema["keys"].dataType), F.struct(*self.order_by)
         return F.array_size(F.filter(cuts, lambda cut: cut > key if self.descending else cut <= key))
 

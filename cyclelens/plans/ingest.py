@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cyclelens.operators import milling
 from cyclelens.operators.readings import flatten_sensors

@@ -61,5 +61,6 @@ FROM (
     SELECT unnest(['not_empty', 'flag_columns', 'label_numeric', 'all_anomalous', 'all_synthetic']) AS check_name,
         count(*) AS rows_checked,
         unnest([CAST(count(*) = 0 AS BIGINT), 0, count(*) - count(anomaly_label),
-            count(*) FILTER (anomaly_label IS DISTINCT FROM 1), count(*) FILTER (is_synthetic IS NOT TRUE)]) AS violations
+            count(*) FILTER (anomaly_label IS DISTINCT FROM 1), count(*) FILTER (is_synthetic IS NOT TRUE)
+        ]) AS violations
     FROM cycle_history)"""

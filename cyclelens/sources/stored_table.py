@@ -76,7 +76,9 @@ class StoredTable:
         changes = self._scan([numbered_folder(self.path, "batch", batch_no)])
         return changes.where("not _removed").select(*self.columns)
 
-    def read(self, before: int | None = None, where: Column | None = None, parts: Collection | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, where: Column | None = None, parts: Collection | None = None
+    ) -> DataFrame:
         """The table now, or as it stood before batch ``before``; only the partitions ``parts`` if given.
 
         ``where`` reaches the Parquet scan, whose files are in time order. If it holds for one version of a row,

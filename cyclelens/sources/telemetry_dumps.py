@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cyclelens.functions.times import parse_time
 from cyclelens.operators.series import Series, number_across_parts
-from cyclelens.operators.skew import lookup
 from cyclelens.sources.files import has_suffix, read_texts
 from cyclelens.sources.storage import checkpoint, exists
 from cyclelens.sources.tables import read_table

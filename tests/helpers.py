@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from cyclelens.sources.schemas import CYCLE_MEASURES, SCHEMAS
+from cyclelens.sources.schemas import CYCLE_MEASURES
 
 MEASURES = list(CYCLE_MEASURES)
 
@@ -57,9 +57,8 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(result, sql, data_dir):
     """The DataFrame has the columns and rows that DuckDB computes from the same tables."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            database.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         expected = database.sql(sql)
         assert result.columns == expected.columns
         assert_same_rows(result.collect(), expected.fetchall())

@@ -56,6 +56,14 @@ def test_sliced_series_equal_plain_windows(events, as_if_huge, keys, slices, des
     assert_same_rows(actual.collect(), expected.collect())
 
 
+@pytest.mark.parametrize("descending", [False, True])
+def test_a_leading_value_that_most_rows_share_is_cut_too(spark, uncoalesced, descending):
+    files = spark.range(4000).selectExpr("if(id % 50 = 0, id, 7) as station", "concat('dump ', id) as path")
+    numbered = Series(["station", "path"], descending=descending, slices=32).number(files, "place")
+    assert largest_task_share(numbered) < 0.35
+    assert [row.place for row in sorted(numbered.collect(), reverse=descending)] == list(range(4000))
+
+
 def test_running_sum_of_one_series_stays_null_until_a_value_comes(spark):
     rows = literal_table(spark, [(at, None if at < 30 else 1.0) for at in range(60)], "at bigint, value double")
     sums = dict(Series(["at"]).scan(rows, {"sum": F.col("value")}).select("at", "sum").collect())

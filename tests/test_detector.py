@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclelens.ml.detector import Detector, DetectorSettings, fit_detector, labelled_examples, out_of_fold_scores
-from cyclelens.plans.detection import diagnose_detector, score_cycles, train_detector
-from cyclelens.queries import live, models
-from cyclelens.sources.tables import history_path, load_history, write_table
+from cyclelens.plans.detection import diagnose_detector, retrain_detector, score_cycles, train_detector
+from cyclelens.queries import labels, live, models, telemetry
+from cyclelens.session import run_together
+from cyclelens.sources.tables import history_path, load_history, table_path, write_table
 from cyclelens.streaming.scoring import live_scores, start_anomaly_scoring
-from tests.helpers import MEASURES, by_cycle, f1_score, history, inspected, report, roc_area
+from tests.helpers import MEASURES, assert_share_per_class, by_cycle, f1_score, history, inspected, report, roc_area
 
 QUICK = DetectorSettings(trees=10, max_depth=6, folds=3)
 
@@ -83,6 +85,82 @@ def test_diagnosis_tries_four_thresholds_on_unseen_cycles(spark, training, saved
     assert sorted(highest) == sorted(test.probability.nlargest(10))
 
 
+def test_no_training_cycle_is_diagnosed_as_unseen_even_after_the_table_has_grown(spark, small_dir, tmp_path):
+    write_table(load_history(spark, small_dir).where("pmod(xxhash64(cycle_id), 3) > 0"), str(tmp_path / "earlier"))
+    trained = by_cycle(train_detector(spark, str(tmp_path / "earlier"), str(tmp_path), trees=5, folds=2)).split_name
+    diagnose_detector(spark, str(tmp_path / "detector"), history_path(small_dir), str(tmp_path))
+    diagnosed = pd.read_parquet(tmp_path / "scored").set_index("cycle_id").split_name
+    assert set(diagnosed.index) == set(inspected(history(small_dir)).index) - set(trained.index[trained == "train"])
+    assert set(diagnosed[trained.index[trained == "test"]]) == {"test"} < set(diagnosed)
+
+
+def test_retraining_uses_reviewed_labels_and_keeps_copies_with_their_sources(spark, medium_dir, tmp_path):
+    reviews = table_path(medium_dir, "label_reviews")
+    rows = by_cycle(retrain_detector(spark, history_path(medium_dir), reviews, str(tmp_path), trees=30))
+    assert (rows.label == inspected(by_cycle(labels.merge_label_reviews(spark, medium_dir))).anomaly_label).all()
+    assert_share_per_class(rows, "label", "test", 0.2)
+    train, copies = rows[rows.split_name == "train"], pd.read_parquet(tmp_path / "copies")
+    assert rows.copies.sum() == train.copies[train.label == 1].sum() == len(train) // 10 == len(copies)
+    assert copies.is_synthetic.all() and copies.anomaly_label.all()
+    assert (copies.groupby("source_cycle_id").fold_no.nunique() == 1).all() and copies.fold_no.nunique() == 5
+    assert all(0.7 <= roc_area(part.label, part.probability) <= 0.99 for _, part in rows.groupby("split_name"))
+    by_copies = train[train.label == 1].groupby(train.copies > 0).probability.mean()
+    assert by_copies[True] == pytest.approx(by_copies[False], abs=0.15)
+    assert len(report(tmp_path, "label_checks")) == 4 and report(tmp_path, "ignored_reviews")
+
+
+@pytest.fixture(scope="module")
+def answers(spark, medium_dir):
+    """The rows of the queries that train a detector of their own, which run side by side."""
+    queries = (
+        models.out_of_fold_scores,
+        models.train_anomaly_detector,
+        models.diagnose_saved_detector,
+        models.score_cycles_with_saved_detector,
+        models.score_new_telemetry,
+        live.stream_anomaly_scoring,
+    )
+    results = run_together(spark, *(partial(query, spark, medium_dir) for query in queries))
+    return {query.__name__: result for query, result in zip(queries, results)}
+
+
+def test_the_query_for_out_of_fold_scores_covers_the_labelled_cycles(answers, medium_dir):
+    rows = by_cycle(answers["out_of_fold_scores"])
+    assert (rows.anomaly_label == inspected(history(medium_dir)).anomaly_label).all()
+    sizes = pd.crosstab(rows.fold_no, rows.anomaly_label)
+    assert len(sizes) == 5 and (sizes.max() - sizes.min() <= 1).all() and rows.iso_score.between(0, 1).all()
+    assert 0.85 <= roc_area(rows.anomaly_label, rows.probability) < 0.995
+
+
+def test_the_stream_marks_the_training_cycles_and_scores_the_others_as_the_batch_does(answers, medium_dir):
+    batch, streamed = (by_cycle(answers[name]) for name in ("train_anomaly_detector", "stream_anomaly_scoring"))
+    assert_share_per_class(batch, "anomaly_label", "test", 0.2)
+    test = batch[batch.split_name == "test"]
+    assert streamed.index.equals(history(medium_dir).index) and roc_area(test.anomaly_label, test.probability) >= 0.8
+    assert streamed.index[streamed.in_training].equals(batch.index.difference(test.index))
+    assert streamed.probability[test.index].values == pytest.approx(test.probability.values)
+
+
+def test_the_diagnosis_query_covers_two_fifths_of_the_labelled_cycles(answers, medium_dir):
+    best = answers["diagnose_saved_detector"].where("threshold_name = 'best'").toPandas()
+    assert sorted(best.split_name) == ["test", "validation"] and (best.f1 >= 0.5).all()
+    assert (abs(best.cycles - len(inspected(history(medium_dir))) / 5) <= 1).all()
+
+
+def test_the_scoring_query_tells_inspected_cycles_from_the_others(answers, medium_dir):
+    rows, known = by_cycle(answers["score_cycles_with_saved_detector"]), inspected(history(medium_dir))
+    assert rows.index[rows.inspected].equals(known.index) and 0.01 <= rows.flagged[~rows.inspected].mean() <= 0.25
+    assert roc_area(known.anomaly_label, rows.probability[known.index]) >= 0.85
+
+
+def test_new_telemetry_with_restless_grippers_scores_higher(spark, answers, medium_dir):
+    rows = answers["score_new_telemetry"].toPandas()
+    cycles = telemetry.assign_reading_cycles(spark, medium_dir).select("station_id", "cycle_no").dropna().distinct()
+    assert sorted(zip(rows.station_id, rows.cycle_no)) == sorted(cycles.collect()) and rows.filled_inputs.min() == 4
+    assert roc_area((rows.highest_load_std > 40).astype(int), rows.probability) >= 0.65
+    assert (rows.flagged == (rows.probability >= rows.threshold)).all()
+
+
 def test_a_half_saved_version_is_never_used(spark, saved, tmp_path):
     path = shutil.copytree(saved, tmp_path / "detector")
     (path / "version-00000002").mkdir()
@@ -134,6 +212,8 @@ def test_training_needs_a_label_column(spark, small_dir, tmp_path):
         models.train_anomaly_detector,
         models.diagnose_saved_detector,
         models.score_cycles_with_saved_detector,
+        models.retrain_with_curated_labels,
+        models.score_new_telemetry,
         live.stream_anomaly_scoring,
     ],
 )

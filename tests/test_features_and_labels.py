@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cyclelens.ml.outliers import outlier_inputs
 from cyclelens.operators import features, labels
 from cyclelens.operators.columns import LABEL_FAMILIES, model_inputs, sensor_columns
 from cyclelens.operators.indicators import with_indicators
@@ -12,7 +13,7 @@ from cyclelens.plans.engineering import define_labels, engineer_features
 from cyclelens.queries import features as feature_queries
 from cyclelens.queries import labels as label_queries
 from cyclelens.queries.features_sql import ENGINEERED_FORMULA_FEATURES
-from cyclelens.queries.labels_sql import DEFINED_RULE_LABELS
+from cyclelens.queries.labels_sql import DEFINED_RULE_LABELS, ENGINEERED_CYCLE_LABELS
 from cyclelens.queries.reports import feature_and_label_catalog, rule_label_distribution
 from cyclelens.sources.tables import history_path, literal_table, load_history, write_table
 from tests.helpers import MEASURES, assert_matches_sql, by_cycle, report
@@ -146,6 +147,21 @@ def test_any_set_of_sensors_gets_the_features_that_it_allows(spark, small_dir, t
     assert result.is_anomaly.sum() > 0
 
 
+def test_the_order_of_columns_changes_no_feature_and_no_label(spark, small_dir, tmp_path):
+    cycles = load_history(spark, small_dir)
+    write_table(cycles.select(sorted(cycles.columns)), history_path(tmp_path))
+    usual, shuffled = (feature_queries.features_for_any_sensor_set(spark, str(data)) for data in (small_dir, tmp_path))
+    pd.testing.assert_frame_equal(by_cycle(usual), by_cycle(shuffled))
+    assert "vfd4_temperature_max_trend" in usual.columns
+    assert outlier_inputs(cycles) == [name for name in MEASURES[:24] if not name.endswith("_max")]
+
+
+def test_with_scaled_wear_most_engineered_cycles_get_their_classes(spark, small_dir):
+    result = label_queries.label_engineered_cycles(spark, small_dir)
+    assert_matches_sql(result, ENGINEERED_CYCLE_LABELS, small_dir)
+    assert (result.toPandas()[["waste_severity", "optimization_class"]].notna().mean() > 0.8).all()
+
+
 def test_rule_label_classes_are_counted(spark, awkward_dir):
     labelled = labels.rule_labels(load_history(spark, awkward_dir)).select(*labels.LABEL_BINS).toPandas()
     counted = rule_label_distribution(spark, awkward_dir).where("cycles > 0").collect()

@@ -10,21 +10,21 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from cyclelens.__main__ import JOBS, build_parser
 from cyclelens.operators.indicators import INDICATORS
 from cyclelens.operators.milling import match_runs
 from cyclelens.operators.readings import flatten_sensors, leading_readings, untimed_readings
 from cyclelens.plans import curation, end_to_end, ingest
-from cyclelens.plans.deliveries import apply_deliveries, delivered_cycles
+from cyclelens.plans.deliveries import apply_deliveries, delivered_cycles, undeliverable_readings
 from cyclelens.plans.merging import merge_cycles
 from cyclelens.queries.labels import check_label_batches
 from cyclelens.queries.labels_sql import MERGE_LABEL_REVIEWS
 from cyclelens.queries.machining import cnc_param_stats
 from cyclelens.queries.telemetry_sql import UPSERT_LATE_CYCLES
+from cyclelens.sources import stored_table
 from cyclelens.sources.tables import history_path, load, table_path, write_table
-from tests.awkward_tables import START
+from tests.awkward_tables import START, write_rows
 from tests.helpers import assert_matches_sql, assert_same_rows, report
 
 
@@ -56,11 +56,10 @@ def test_merging_writes_its_side_outputs_and_a_rerun_gives_the_same_table(spark,
     pd.testing.assert_frame_equal(rerun.orderBy("cycle_id").toPandas(), cycles)
 
 
-def test_merging_only_telemetry_with_variants_and_few_sensor_columns(spark, awkward_dir, tmp_path):
+def test_merging_only_telemetry_with_variants_and_further_sensors(spark, awkward_dir, tmp_path):
     readings = table_path(awkward_dir, "telemetry_readings")
-    cycles = merge_cycles(spark, readings, str(tmp_path), variants=2, max_sensors=2).toPandas()
-    assert list(cycles.filter(regex=r"\d_.*_max")) == ["vfd1_temperature_max", "vfd2_temperature_max"]
-    assert pd.read_parquet(tmp_path / "sensor_rollups").sensor.nunique() == 20
+    cycles = merge_cycles(spark, readings, str(tmp_path), variants=2, sensors=["_SJoint"]).toPandas()
+    assert list(cycles.filter(regex="joint.*_max")) == ["joint1_angle_max"] and len(report(tmp_path, "sensors")) == 21
     assert "tool_wear" not in cycles and cycles[list(INDICATORS)].notna().all(axis=None) and cycles.cycle_id.is_unique
     real, synthetic = (counts for _, counts in pd.crosstab(cycles.station_id, cycles.is_synthetic).items())
     assert set(real < 10) == {True, False} and (synthetic == 2 * real * (real < 10)).all()
@@ -80,17 +79,48 @@ def test_deliveries_resume_and_apply_each_day_once(spark, awkward_dir, tmp_path)
     for _ in range(2):
         stored = apply_deliveries(spark, readings, output)
     assert len(delivered_cycles(spark, output).batches()) == 3
-    assert_matches_sql(stored.drop("seen_at", "vfd1_count", "vfd1_squares"), UPSERT_LATE_CYCLES, awkward_dir)
-    assert spark.read.parquet(f"{output}/quarantine").count() == untimed_readings(spark.read.parquet(readings)).count()
+    assert_matches_sql(stored.drop("cycle_start", "vfd1_count", "vfd1_squares"), UPSERT_LATE_CYCLES, awkward_dir)
+    set_aside = undeliverable_readings(spark, output).read()
+    assert set_aside.count() == untimed_readings(spark.read.parquet(readings)).count()
+
+
+def test_days_delivered_in_parts_and_a_stop_in_between_lose_no_reading(spark, awkward_dir, tmp_path, monkeypatch):
+    readings, output = table_path(awkward_dir, "telemetry_readings"), str(tmp_path / "output")
+    halves = [str(tmp_path / name) for name in ("morning", "evening")]
+    for parity, half in enumerate(halves):
+        write_table(spark.read.parquet(readings).where(f"int(minute(received_at) != 58) = {parity}"), half)
+
+    def stop_at_the_second_day(session, folder, finish=stored_table.mark_finished):
+        if Path(folder).parts[-2:] == ("cycles", "batch-00000001"):
+            raise OSError("stopped for the test")
+        finish(session, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(stored_table, "mark_finished", stop_at_the_second_day)
+        apply_deliveries(spark, halves[0], output)
+    for source in (halves[1], readings):
+        stored = apply_deliveries(spark, source, output).drop("cycle_start", "vfd1_count", "vfd1_squares")
+        assert_matches_sql(stored, UPSERT_LATE_CYCLES, awkward_dir)
 
 
 def test_unusual_sensors_get_columns_of_their_own_type(spark, small_dir):
     readings = load(spark, small_dir, "telemetry_readings")
     types = dict(flatten_sensors(readings).dtypes)
     assert (types["ambient_temperature"], types["i_r01_gripper_state"]) == ("double", "string")
-    narrow = flatten_sensors(readings, max_extra_columns=0)
-    kept_in_map = {row.key.lower() for row in narrow.select(F.explode("other_sensors")).collect()}
-    assert kept_in_map == set(types) - set(narrow.columns)
+
+
+def test_hundreds_of_sensors_and_signals_all_get_columns(spark, tmp_path):
+    values = [(f"{'load' if no < 250 else 'extra'}{no}", str(no)) for no in range(600)]
+    reading = (1, 1, START.isoformat(), START, values, None)
+    readings = write_rows(tmp_path / "readings.parquet", "telemetry_readings", [reading])
+    flat = flatten_sensors(spark.read.parquet(readings)).first()
+    assert [flat[name] for name, _ in values] == list(range(600))
+    cycle = merge_cycles(spark, readings, str(tmp_path / "merged")).first()
+    assert [cycle[f"load{no}_mean"] for no in range(250)] == list(range(250))
+    run = "\n".join(map(",".join, zip(*values)))
+    folder = write_files(tmp_path / "runs", {"filelist.csv": "filename,wear\na.csv,1\n", "a.csv": run})
+    sample = ingest.load_run_files(spark, folder, f"{folder}/filelist.csv", str(tmp_path / "loaded")).first()
+    assert [sample[name] for name, _ in values] == list(range(600))
 
 
 def test_no_limit_numbers_all_readings(spark, awkward_dir):
@@ -106,15 +136,36 @@ def test_a_plain_folder_of_dumps_is_ingested_once(spark, tmp_path):
         "cut.json": '{"2025-01-01T00:00:00": {}, "2025',
         "list.json": "[]",
         "notes.txt": "{}",
+        "empty.json": "",
+        "station_8/.late/_c.json": json.dumps({"a": json.dumps({"Sensor_values": {"a": 1}}), "b": {"Images": ["{"]}}),
+        "station_9/D.JSON": json.dumps({"a": {"Sensor_values": {"note": ' {"x": 1}'}}}),
     }
     for _ in range(2):
         readings = ingest.ingest_dumps(spark, write_files(tmp_path / "raw", texts), str(tmp_path))
-    assert readings.orderBy("file_id").select("station_id", "file_path", "sensor_values", "images").collect() == [
+    in_order = readings.orderBy("file_id", "entry_no")
+    assert in_order.select("station_id", "file_path", "sensor_values", "images").collect() == [
         (7, "station_7/a dump.json", None, None),
         (7, "station_7/b.json", {"a": "1.5", "b": "on"}, ["x.png"]),
+        (8, "station_8/.late/_c.json", None, None),
+        (8, "station_8/.late/_c.json", None, ["{"]),
+        (9, "station_9/D.JSON", {"note": ' {"x": 1}'}, None),
     ]
     quarantine = pd.read_parquet(tmp_path / "quarantine").set_index("file_path").reason.to_dict()
-    assert quarantine == {"cut.json": "malformed_json", "list.json": "not_an_object"}
+    assert quarantine == {
+        "cut.json": "malformed_json",
+        "list.json": "not_an_object",
+        "notes.txt": "not_json",
+        "empty.json": "empty_file",
+    }
+
+
+def test_an_upload_log_and_its_folder_are_held_against_each_other(spark, tmp_path):
+    folder = write_files(tmp_path / "raw", dict.fromkeys(["1.json", "2.json", "stray.json"], '{"a": {}}'))
+    log = pd.DataFrame({"file_id": [1, 2, 3], "station_id": 7, "file_path": list("aab")})
+    log.assign(stored_as=[f"{file_id}.json" for file_id in log.file_id]).to_parquet(f"{folder}/uploads.parquet")
+    assert [row.file_id for row in ingest.ingest_dumps(spark, folder, str(tmp_path)).collect()] == [2]
+    quarantine = pd.read_parquet(tmp_path / "quarantine").set_index("stored_as").reason.to_dict()
+    assert quarantine == {"3.json": "missing_file", "stray.json": "not_in_log"}
 
 
 def test_exported_sheets_of_any_width_are_cleaned(spark, tmp_path):
@@ -122,7 +173,10 @@ def test_exported_sheets_of_any_width_are_cleaned(spark, tmp_path):
         "4/0_short.csv": "9,9\n9,9\n9,9\n",
         "4/1_blank lines count.csv": 'rpm,,feed,note\r\n\r\n100,,2,"a, b\nc"\r\n200,, 3\r\n',
         "5/0_parts/part-2.csv": "2\n",
-        "5/0_parts/part-1.csv": "1\n",
+        "5/0_parts/_part-1.CSV": "1\n",
+        "5/Sheet1.csv": "7\n8\n9\n",
+        "5/1_empty.csv": "",
+        "5/2_book.xlsx": "?",
     }
     cleaned = ingest.clean_workbooks(spark, write_files(tmp_path / "sheets", texts), str(tmp_path))
     assert cleaned.orderBy("row_id").select("station_id", "cnc_param_0", "cnc_param_1", "cnc_param_2").collect() == [
@@ -131,14 +185,19 @@ def test_exported_sheets_of_any_width_are_cleaned(spark, tmp_path):
         (5, "1", None, None),
         (5, "2", None, None),
     ]
+    skipped = pd.read_parquet(tmp_path / "skipped_sheets").set_index("path").reason.to_dict()
+    assert skipped == {"5/Sheet1.csv": "misnamed", "5/1_empty.csv": "empty_file", "5/2_book.xlsx": "not_csv"}
 
 
 def test_run_files_are_aligned_by_name_and_long_ones_keep_their_order(spark, tmp_path):
     texts = {
-        "filelist.csv": "filename,wear\nlost.csv,1\na/long.csv,2\nb.csv,n/a\nbad.csv,4\nc.h5,5\n",
+        "filelist.csv": "filename,wear\nlost.csv,1\na/long.csv,2\nb.csv,n/a\nbad.csv,4\nc.h5,5\n_d.csv,6\ne.csv,7\n",
         "a/long.csv": "time,vib\n" + "".join(f"{no},1\n" for no in range(2000)),
         "b.csv": "Force,TIME\r\n3,0\r\n",
         "bad.csv": "time\n1,2\n",
+        "c.h5": "?",
+        "_d.csv": "time,vib\r\n0,8\r\n1,8",
+        "e.csv": "",
     }
     folder = write_files(tmp_path / "runs", texts)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
@@ -146,11 +205,11 @@ def test_run_files_are_aligned_by_name_and_long_ones_keep_their_order(spark, tmp
         samples = ingest.load_run_files(spark, folder, f"{folder}/filelist.csv", str(tmp_path))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert samples.count() == samples.where("line_no = time").count() == 2001
+    assert samples.count() == samples.where("line_no = time").count() == 2003
     runs = samples.select("run_no", "tool_wear_label", "vib", "force").distinct()
-    assert_same_rows(runs.collect(), [(1, 2.0, 1.0, None), (2, None, None, 3.0)])
+    assert_same_rows(runs.collect(), [(1, 2.0, 1.0, None), (2, None, None, 3.0), (5, 6.0, 8.0, None)])
     skipped = pd.read_parquet(tmp_path / "skipped_runs").set_index("run_no").reason.to_dict()
-    assert skipped == {0: "missing", 3: "unreadable", 4: "not_csv"}
+    assert skipped == {0: "missing", 3: "unreadable", 4: "not_csv", 6: "unreadable"}
 
 
 def test_normalizing_keeps_other_columns_and_is_idempotent(spark, awkward_dir, tmp_path):
@@ -187,7 +246,7 @@ def test_reviews_merge_in_any_batches_and_only_once(spark, awkward_dir, tmp_path
         curation.merge_reviews(spark, history_path(awkward_dir), str(tmp_path / "part"), output)
     merged = curation.merge_reviews(spark, history_path(awkward_dir), table_path(awkward_dir, "label_reviews"), output)
     assert_matches_sql(merged.drop("own_label", "winner"), MERGE_LABEL_REVIEWS, awkward_dir)
-    assert curation.stored_labels(spark, output).batches() == [0, 1, 2]
+    assert curation.stored_labels(spark, output).batches() == range(3)
     ignored = curation.ignored_reviews(spark, output).read().toPandas()
     assert ignored.review_id.is_unique and set(ignored.reason) == {"no_cycle", "unknown_cycle", "unreadable_verdict"}
 
@@ -234,6 +293,7 @@ def test_the_command_line_offers_every_job():
 def test_a_job_runs_as_the_first_query_of_a_fresh_process(tmp_path):
     folder = write_files(tmp_path / "runs", {"filelist.csv": "filename,wear\na.csv,7\n", "a.csv": "vib\n1\n2\n"})
     options = ["--folder", folder, "--manifest", f"{folder}/filelist.csv", "--output", str(tmp_path)]
+    options += ["--shared-folder", str(tmp_path / "shared")]
     command = [sys.executable, "-m", "cyclelens", "load-run-files", *options]
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
     assert sorted(pd.read_parquet(tmp_path / "samples").peak_vibration) == [1, 2]

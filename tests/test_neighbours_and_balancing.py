@@ -9,6 +9,7 @@ from cyclelens.operators.neighbours import NeighbourIndex, nearest_neighbours
 from cyclelens.operators.resampling import mark_tomek_links, oversample_minority, rebalance
 from cyclelens.plans.augmentation import rebalance_cycles
 from cyclelens.queries import preparation
+from cyclelens.sources.storage import checkpoint
 from cyclelens.sources.tables import history_path, literal_table
 from tests.helpers import MEASURES, by_cycle, distance_matrix, history, inspected, robustly_scaled
 
@@ -30,9 +31,9 @@ def scaled(medium_dir):
     return robustly_scaled(cycles[MEASURES]), cycles.anomaly_label
 
 
-@pytest.mark.parametrize("max_pivots", [512, 3])
-def test_full_reach_is_exact_with_ties_copies_and_outliers(spark, monkeypatch, max_pivots):
-    monkeypatch.setattr(neighbours, "_MAX_PIVOTS", max_pivots)
+@pytest.mark.parametrize("max_branches", [512, 3])
+def test_searching_all_cells_is_exact_with_ties_copies_and_outliers(spark, monkeypatch, max_branches):
+    monkeypatch.setattr(neighbours, "_MAX_BRANCHES", max_branches)
     monkeypatch.setattr(neighbours, "_QUERIES_PER_TASK", 100)
     rng = np.random.default_rng(3)
     outliers = [[1e5, 0, 0], [0, -1e4, 0], [0, 0, 1e12], [1, 0, 1e12], [0, 2, 1e12], [3, 3, 1e12]]
@@ -40,15 +41,15 @@ def test_full_reach_is_exact_with_ties_copies_and_outliers(spark, monkeypatch, m
     matrix = rng.permutation(np.vstack(groups))
     points = as_points(spark, matrix)
     index = NeighbourIndex.build(points, 3, cell_size=16)
-    assert bool(index.levels) == (max_pivots == 3)
+    assert bool(index.levels) == (max_branches == 3)
     assert index.cells.groupBy("cell").count().agg({"count": "max"}).first()[0] <= 8 * 16
 
-    found, distances = index.search(points, reach=1.0).orderBy("id", "rank").toPandas(), distance_matrix(matrix)
+    found, distances = index.search(points, index.cell_count).orderBy("id", "rank").toPandas(), distance_matrix(matrix)
     assert found.neighbour_id.tolist() == distances.argsort(axis=1, kind="stable")[:, :3].ravel().tolist()
     np.testing.assert_allclose(found.distance, np.sort(distances, axis=1)[:, :3].ravel())
 
 
-def test_the_default_reach_finds_nearly_all_neighbours_among_many_cells(spark, scaled):
+def test_the_default_search_finds_nearly_all_neighbours_among_many_cells(spark, scaled):
     points = as_points(spark, scaled[0])
     found = NeighbourIndex.build(points, 5, cell_size=32).search(points).toPandas()
     fifth = np.sort(distance_matrix(scaled[0]), axis=1)[:, 4]
@@ -56,6 +57,27 @@ def test_the_default_reach_finds_nearly_all_neighbours_among_many_cells(spark, s
     assert (found.distance <= fifth[found.id] + 1e-9).mean() > 0.97
 
 
+def test_comparisons_per_point_stay_flat_in_a_tenfold_plant(spark):
+    rng, comparisons = np.random.default_rng(4), []
+    for stations in (40, 400):
+        matrix = rng.normal(0, 2, (stations, 20)).repeat(100, axis=0) + rng.normal(size=(100 * stations, 20))
+        points = checkpoint(as_points(spark, matrix))
+        index, queries = NeighbourIndex.build(points, 1), points.where("id % 97 = 0")
+        visits = index.visits(queries, index.probes_for(queries))
+        comparisons.append(visits.join(index.cells, "cell").count() / stations)
+        found = index.search(queries).collect()
+        nearest = [np.partition(np.linalg.norm(matrix - matrix[row.id], axis=1), 1)[1] for row in found]
+        assert np.isclose([row.distance for row in found], nearest).mean() > 0.97
+    assert comparisons[1] < 1.5 * comparisons[0]
+
+
+def test_points_without_structure_get_more_probes_and_keep_their_recall(spark):
+    matrix = np.random.default_rng(5).normal(size=(1500, 30))
+    index = NeighbourIndex.build(points := as_points(spark, matrix), 1, cell_size=16)
+    found = index.search(points).orderBy("id").toPandas()
+    assert index.probes_for(points) > 8 and (found.neighbour_id == distance_matrix(matrix).argmin(axis=1)).mean() > 0.95
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 4])
 def test_few_points_give_as_many_neighbours_as_there_are(spark, size):
     assert nearest_neighbours(as_points(spark, np.zeros((size, 2))), 5).count() == size * max(size - 1, 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cyclelens.operators.augment import FAULTS, source_cycles, synthesize_anomalies
 from cyclelens.operators.reviews import check_synthetic
 from cyclelens.operators.sampling import split_with_folds
-from cyclelens.plans.augmentation import add_anomalies, rebalance_cycles
+from cyclelens.plans.augmentation import add_anomalies, audit_synthetic, rebalance_cycles
 from cyclelens.queries import preparation, telemetry
 from cyclelens.sources.tables import history_path, literal_table, load_history
 from tests.helpers import MEASURES, assert_share_per_class, by_cycle, history, inspected, report
@@ -116,7 +116,7 @@ def test_the_job_validates_and_counts_what_it_wrote(spark, small_dir, empty_dir,
     add_anomalies(spark, history_path(small_dir), str(tmp_path), count=12)
     anomalies = history(small_dir).anomaly_label.sum()
     assert report(tmp_path, "counts") == [{"original_anomalies": anomalies, "added_rows": 12}]
-    assert [check["passed"] for check in report(tmp_path, "checks")] == [True] * 4
+    assert [check["passed"] for check in report(tmp_path, "checks")] == [True] * 5
 
     assert add_anomalies(spark, history_path(empty_dir), str(tmp_path)).count() == 0
     assert [check["check_name"] for check in report(tmp_path, "checks") if not check["passed"]] == ["not_empty"]
@@ -137,7 +137,7 @@ def test_faulty_rows_from_awkward_cycles_pass_validation(spark, awkward_dir):
 def test_validation_counts_unmarked_rows_and_absent_flags(spark):
     checks = check_synthetic(literal_table(spark, [(1,), (0,), (None,)], "is_anomaly int"))
     violations = dict(checks.select("check_name", "violations").collect())
-    assert violations == {"not_empty": 0, "flag_columns": 1, "all_anomalous": 2, "all_synthetic": 3}
+    assert violations == {"not_empty": 0, "flag_columns": 1, "label_numeric": 1, "all_anomalous": 2, "all_synthetic": 3}
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -156,3 +156,13 @@ def test_short_stations_get_five_shifted_variants(spark, request, tables):
     has_spread = pairs.value_std_y > 0
     noise = offsets[has_spread] / (0.1 * pairs.value_std_y[has_spread])
     assert (offsets[~has_spread] == 0).all() and (noise.mean(), noise.std()) == pytest.approx((0, 1), abs=0.1)
+
+
+def test_a_bad_synthetic_table_is_reported_and_a_missing_one_is_an_error(spark, tmp_path):
+    table = tmp_path / "handed_in.csv"
+    with pytest.raises(FileNotFoundError, match="no table"):
+        audit_synthetic(spark, str(table), str(tmp_path))
+    table.write_text("anomaly_label,is_synthetic\n1.0,True\nyes,1\n0, true\n")
+    checks = audit_synthetic(spark, str(table), str(tmp_path)).where("not passed").collect()
+    assert checks == [("label_numeric", 3, 1, False), ("all_anomalous", 3, 2, False), ("all_synthetic", 3, 1, False)]
+    assert len(report(tmp_path, "checks")) == 5

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cyclelens.operators.profiling import coerce_numeric
 from cyclelens.sources.cycle_tables import read_cycles
-from cyclelens.sources.storage import checkpoint, scratch_folder, shared_folder
+from cyclelens.sources.storage import LOCAL_SCRATCH, checkpoint, scratch_folder, shared_folder
 from cyclelens.sources.stored_table import StoredTable
 from cyclelens.sources.tables import literal_table, read_table, write_table
 
@@ -75,6 +75,10 @@ def stock(spark, tmp_path):
     return StoredTable(spark, str(tmp_path / "stock"), "part string, amount int", ("part",))
 
 
+def folders_of(rows):
+    return {Path(file).parents[1].name for file in rows.inputFiles()}
+
+
 def amounts(table, **by_part):
     return literal_table(table.spark, by_part.items(), table.schema)
 
@@ -103,26 +107,42 @@ def test_reads_after_compaction_skip_the_covered_batches(stock):
     stock.compact()
     stock.write(2, amounts(stock, c=7))
     assert dict(stock.read().collect()) == {"a": 5, "c": 7}
-    assert {Path(file).parent.name for file in stock.read().inputFiles()} == {"snapshot-00000001", "batch-00000002"}
+    assert folders_of(stock.read()) == {"snapshot-00000001", "batch-00000002"}
     assert dict(stock.read(before=1).collect()) == {"a": 1, "b": 2}
 
 
-def test_a_table_compacts_itself_into_time_order(spark, tmp_path):
-    log = StoredTable(spark, str(tmp_path), "at int", time_column="at", compact_every=2)
-    for batch_no, times in enumerate([[5, 1], [4, 2], [3, 0]]):
-        log.write(batch_no, literal_table(spark, zip(times), log.schema))
-    assert {Path(file).parent.name for file in log.read().inputFiles()} == {"snapshot-00000002"}
-    assert [row.at for row in log.read().collect()] == list(range(6))
+def test_a_table_compacts_its_changed_days_into_time_order(spark, tmp_path):
+    log = StoredTable(spark, str(tmp_path), "at timestamp_ntz", time_column="at", compact_every=2)
+    for batch_no, times in enumerate([[(1, 5), (2, 9)], [(1, 3), (1, 4)], [(2, 0)]]):
+        log.write(batch_no, literal_table(spark, [(datetime(2025, 1, *time),) for time in times], log.schema))
+    assert log.batches() == range(3) and folders_of(log.read()) == {"snapshot-00000001", "snapshot-00000002"}
+    first_day = log.read(parts=[(datetime(2025, 1, 1) - datetime(1970, 1, 1)).days])
+    assert folders_of(first_day) == {"snapshot-00000001"} and [row.at.hour for row in first_day.collect()] == [3, 4, 5]
+    assert log.read().count() == 5
+
+
+def test_a_large_csv_file_without_quoted_line_breaks_is_read_in_blocks(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("no,note\n" + "".join(f'{no},"a,""b"""\n' for no in range(500)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = read_table(spark, str(tmp_path / "long.csv")).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(row[:2] for row in rows) == [(no, 'a,"b"') for no in range(500)]
+    assert len({row.task for row in rows}) > 5
 
 
 def test_checkpoints_and_scratch_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
-    assert checkpoint(spark.range(3)).count() == 3
+    kept = checkpoint(spark.range(3))
+    assert kept.count() == 3 and checkpoint(kept) is kept
     assert configured in spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "trial").startswith(configured)
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize(("master", "local_folder"), [("yarn", "/scratch"), ("local[2]", "")])
+def test_no_session_falls_back_on_a_folder_that_was_not_named_for_it(monkeypatch, master, local_folder):
+    monkeypatch.setenv(LOCAL_SCRATCH, local_folder)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

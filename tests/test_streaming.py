@@ -1,7 +1,7 @@
 """The streaming jobs reach the same state however their input is batched, stopped and replayed."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -30,7 +30,7 @@ ROWS = {
     "telemetry_readings": awkward_tables.readings,
     "cycle_history": awkward_tables.cycles,
 }
-WORKING_COLUMNS = ("temperatures", "temperature_sum", "imbalances", "imbalance_sum", "newest")
+WORKING_COLUMNS = ("temperatures", "temperature_sum", "imbalances", "imbalance_sum", "newest", "received_at")
 
 
 @pytest.mark.parametrize("result", JOBS)
@@ -54,7 +54,7 @@ def test_shuffled_batches_and_a_stop_in_mid_batch_change_nothing(spark, tmp_path
     start(*arguments, files_per_batch=1).awaitTermination()
 
     final = stored(spark, arguments[2])
-    assert final.batches() == [0, 1, 2]
+    assert final.batches() == range(3)
     assert_matches_sql(final.read().drop(*WORKING_COLUMNS), sql, write_tables(tmp_path / "whole", **{table: rows}))
 
 
@@ -80,7 +80,7 @@ def test_a_late_reading_joins_two_episodes(spark, tmp_path):
 
 def test_a_newer_upload_replaces_the_readings_of_its_path(spark, tmp_path):
     def keys_after(*uploads):
-        rows = [(file_id, 1, path, START, text) for file_id, path, text in uploads]
+        rows = [(file_id, 1, path, START + timedelta(days=file_id), text) for file_id, path, text in uploads]
         deliver(spark, dumps.start_dump_loader, tmp_path, "telemetry_files", rows)
         return sorted(row.time_key for row in dumps.current_readings(spark, str(tmp_path)).collect())
 
@@ -91,6 +91,39 @@ def test_a_newer_upload_replaces_the_readings_of_its_path(spark, tmp_path):
     assert [(row.file_id, row.reason) for row in dumps.broken_files(spark, str(tmp_path)).read().collect()] == [
         (5, "malformed_json")
     ]
+    dumps.compact_readings(spark, str(tmp_path))
+    files = dumps.stored_entries(spark, str(tmp_path)).read().inputFiles()
+    assert {row.file_id for row in spark.read.parquet(*files, recursiveFileLookup=True).collect()} == {4, 5}
+
+
+@pytest.mark.parametrize("result", ["minutes", "episodes"])
+def test_a_very_late_reading_opens_only_the_days_that_its_batch_touches(spark, tmp_path, monkeypatch, result):
+    start, stored, table, _ = JOBS[result]
+
+    def hot(reading_id, day):
+        return reading_id, 1, (START + timedelta(days=day)).isoformat(), START, [("Q_VFD1_Temperature", "70")], None
+
+    def record(self, folders, scan=stored_table.StoredTable._scan):
+        opened.update(Path(folder).name for folder in folders if "part=" in folder)
+        return scan(self, folders)
+
+    opened = set()
+    deliver(spark, start, tmp_path, table, [hot(day, day) for day in range(6)])
+    monkeypatch.setattr(stored_table.StoredTable, "_scan", record)
+    deliver(spark, start, tmp_path, table, [hot(10, 0), hot(5, 5), hot(11, 5)])
+    assert opened == {f"_part={(START - datetime(1970, 1, 1)).days + day}" for day in (0, 5)}
+    assert stored(spark, str(tmp_path)).read().count() == 6
+
+
+def test_an_episode_grows_across_midnight_from_either_day(spark, tmp_path):
+    midnight = datetime(2025, 3, 10)
+    for seconds in ([-50, 0, 50], [100], [-100]):
+        times = {second: (midnight + timedelta(seconds=second)).isoformat() for second in seconds}
+        rows = [(second, 1, time, START, [("Q_VFD1_Temperature", "60")], None) for second, time in times.items()]
+        deliver(spark, alerts.start_limit_alerts, tmp_path, "telemetry_readings", rows)
+        alerts.alert_episodes(spark, str(tmp_path)).compact()
+    (episode,) = alerts.alert_episodes(spark, str(tmp_path)).read().collect()
+    assert (episode.ended_at - episode.started_at, episode.breaches) == (timedelta(seconds=200), 5)
 
 
 def test_a_reading_without_a_time_is_quarantined_once(spark, tmp_path):

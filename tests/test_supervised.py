@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cyclelens.ml.calibration import fit_sigmoids
 from cyclelens.ml.supervised import train_classifier, train_maintenance_regressor, train_waste_regressor
-from cyclelens.operators.metrics import tune_and_evaluate
-from cyclelens.plans.training import train_models
+from cyclelens.operators.metrics import threshold_sweep, tune_and_evaluate
+from cyclelens.plans.training import model_metrics, train_models
 from cyclelens.queries import evaluation, models
 from cyclelens.sources.tables import history_path, literal_table, load_history
 from tests.helpers import (
@@ -53,6 +53,41 @@ def test_the_regressors_explain_unseen_cycles(trained, model, floor):
     assert metrics["r2"] == pytest.approx(r_squared(test.target, test.prediction)) and metrics["r2"] > floor
 
 
+def test_the_metrics_table_judges_the_classifier_at_both_thresholds(spark, trained):
+    table = model_metrics(spark, str(trained[1])).toPandas().set_index("model_name")
+    assert table.cycles.to_dict() == {name: rows.target.count() for name, rows in trained[0].items()}
+    assert table.test_rows.to_dict() == {name: len(held_out(rows)) for name, rows in trained[0].items()}
+    rows, metrics = trained[0]["anomaly_detection"], table.loc["anomaly_detection"]
+    train, test = rows[rows.split_name == "train"], held_out(rows)
+    candidates = np.unique(train.prediction)
+    best = candidates[np.argmax([f1_score(train.target, train.prediction >= value) for value in candidates])]
+    assert metrics.full_range_threshold == best and metrics[["mse", "r2"]].isna().all()
+    assert metrics.full_range_f1 == pytest.approx(f1_score(test.target, test.prediction >= best))
+    assert metrics.full_range_f1 >= 0.4 > metrics.f1 == f1_score(test.target, test.prediction >= metrics.threshold)
+    assert metrics.accuracy == pytest.approx(((test.prediction > 0.5) == test.target).mean())
+    confusion = pd.crosstab(test.target, test.prediction >= best)
+    assert metrics[["tn", "fp", "fn", "tp"]].tolist() == confusion.values.ravel().tolist()
+
+
+def test_the_single_model_queries_return_the_rows_of_the_whole_job(spark, trained, medium_dir):
+    names = ("anomaly_detection", "waste_severity")
+    anomaly, waste = (trained[0][name].set_index("cycle_id").sort_index() for name in names)
+    classified = by_cycle(models.train_anomaly_classifier(spark, medium_dir))
+    assert (classified.target == (history(medium_dir).anomaly_label == 1)).all()
+    assert classified.probability.equals(anomaly.prediction) and classified.split_name.equals(anomaly.split_name)
+    assert (classified.flagged == (classified.probability >= anomaly.threshold)).all()
+    estimated = by_cycle(models.train_waste_regressor(spark, medium_dir))
+    assert estimated.waste_label.equals(history(medium_dir).waste_label)
+    assert estimated.split_name.equals(waste.split_name)
+    np.testing.assert_allclose(estimated.prediction, waste.prediction)
+
+
+def test_the_sweep_takes_the_lowest_threshold_that_parts_the_classes(spark):
+    scored = literal_table(spark, [(0, 0.06), (0, 0.11), (1, 0.15), (1, 0.9)], "label int, score double")
+    (best,) = threshold_sweep(scored).where("is_best").collect()
+    assert (best.threshold, best.f1) == pytest.approx((np.linspace(0.05, 0.2, 30)[12], 1))
+
+
 def test_the_report_describes_the_classifier(trained):
     test, (counts,) = held_out(trained[0]["anomaly_detection"]), report(trained[1], "confusion")
     assert counts["tp"] == ((test.prediction >= test.threshold) & (test.target == 1)).sum()
@@ -90,6 +125,7 @@ def test_the_models_cope_with_awkward_rows(spark, awkward_dir):
     "query",
     [
         models.train_all_models,
+        models.baseline_model_metrics,
         models.train_anomaly_classifier,
         models.train_waste_regressor,
         models.fit_maintenance_weights,
@@ -161,6 +197,18 @@ def test_calibration_converges_on_separable_lopsided_and_shifted_scores(spark):
         assert_optimal_sigmoid(*map(np.array, cases[model]), slope, intercept)
 
 
+def test_a_sigmoid_that_has_not_converged_is_an_error(spark):
+    scored = spark.range(100).selectExpr("7 as model", "int(id >= 50) as label", "double(id) as score")
+    with pytest.raises(ArithmeticError, match="model 7"):
+        fit_sigmoids(scored, "model", max_steps=2)
+
+
+def test_more_models_than_fit_a_broadcast_are_calibrated(spark, as_if_huge):
+    scored = spark.range(240_000).selectExpr("id div 2 as model", "int(id % 2) as label", "double(id % 2) as score")
+    fitted = fit_sigmoids(scored, "model")
+    assert fitted.where("abs(slope - ln(4)) + abs(intercept + ln(2)) < 1e-8").count() == 120_000
+
+
 def test_a_single_model_is_tuned_without_keys(spark):
     validation = literal_table(spark, [(0, -1.0), (1, 2.0), (0, 3.0), (1, 4.0)], "label int, score double")
     test = literal_table(spark, [(0, 1.0), (0, 2.0), (1, 2.0), (1, 5.0)], "label int, score double")

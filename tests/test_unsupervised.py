@@ -9,8 +9,9 @@ from cyclelens.ml.clustering import name_regimes, with_clusters
 from cyclelens.ml.components import PrincipalComponents
 from cyclelens.ml.isolation import IsolationForest
 from cyclelens.ml.selection import select_features
+from cyclelens.operators.indicators import with_indicators
 from cyclelens.queries import features, labels, models, preparation, reports
-from cyclelens.sources.tables import literal_table
+from cyclelens.sources.tables import literal_table, load_history
 from tests.helpers import MEASURES, by_cycle, history, standardized
 
 ALL_TABLES = ["medium_dir", "awkward_dir"]
@@ -139,7 +140,12 @@ def test_the_selected_measures_are_the_most_informative(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     measures, waste = history(data_dir)[MEASURES], by_cycle(features.waste_indicators(spark, data_dir)).iloc[:, 1]
     expected = measures.fillna(measures.mean()).fillna(0).apply(information)
-    found = preparation.select_informative_features(spark, data_dir).orderBy("information_rank").toPandas()
+    estimated = preparation.select_informative_features(spark, data_dir).orderBy("information_rank").toPandas()
+    for yardstick in (expected[estimated.measure], expected.nlargest(20)):
+        np.testing.assert_allclose(estimated.mutual_information, yardstick, atol=0.05)
+    cycles = with_indicators(load_history(spark, data_dir))
+    exact = select_features(cycles, MEASURES, "predicted_material_waste", exact=True)
+    found = exact.orderBy("information_rank").toPandas()
     np.testing.assert_allclose(found.mutual_information, expected[found.measure], atol=1e-9)
     np.testing.assert_allclose(found.mutual_information, expected.nlargest(20), atol=1e-9)
 
