@@ -60,7 +60,8 @@ _SURVEY = pa.schema(
     }
 )
 _POSTINGS = pa.schema({"bucket": pa.int32(), "shingles": pa.binary(), "id_steps": pa.binary()})
-_SHARED = pa.schema({"doc_id": pa.int64(), "holders": _LONGS, "shingle": _LONGS})
+_SHARED = pa.schema({"bucket": pa.int32(), "triples": pa.binary()})
+_SETS = pa.schema({"doc_id": pa.int64(), "shingles": _LONGS})
 _LINKS = pa.schema({"doc_id": pa.int64(), "component_id": pa.int64()})
 _LINK_COUNTS = pa.schema({"doc_id": pa.int64(), "n_links": pa.int64()})
 _SHARD = ("home", "shard")
@@ -111,8 +112,8 @@ def _post(width: int, buckets: int, common: Broadcast, batches: Batches) -> Batc
         yield pa.record_batch([targets[order[cuts[:-1]]].astype(np.int32), *columns], _POSTINGS)
 
 
-def _keep_shared(common: Broadcast, batches: Batches) -> Batches:
-    """For each document, the shingles of one bucket that others hold too, with the number of their holders."""
+def _keep_shared(buckets: int, common: Broadcast, batches: Batches) -> Batches:
+    """Deal (document, number of holders, shingle) by document, for the bucket's shingles with several holders."""
     shingle_parts, id_parts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for batch in batches:
         steps, offsets = flat_bytes(batch["id_steps"])
@@ -125,10 +126,24 @@ def _keep_shared(common: Broadcast, batches: Batches) -> Batches:
     shared, first = np.unique(np.concatenate([common.value[0], repeated]), return_index=True)
     found, places = HashIndex(shared).find(hashes)
     holders = np.concatenate([common.value[1], repeats + 1])[first[places]]
-    order = np.argsort(ids[found])
-    found, cuts = found[order], run_bounds(ids[found[order]]).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(cuts, values) for values in (holders[order], hashes[found].view(np.int64))]
-    yield pa.record_batch([ids[found[cuts[:-1]]], *lists], _SHARED)
+    targets = bucket_of(mix(ids[found].view(np.uint64)), buckets)
+    order = np.argsort(targets, kind="stable")
+    triples, cuts = np.column_stack([ids[found], holders, hashes[found].view(np.int64)]), run_bounds(targets[order])
+    yield pa.record_batch([targets[order[cuts[:-1]]].astype(np.int32), blobs(triples[order].ravel(), 3 * cuts)], _SHARED)
+
+
+def _rarest_first(batches: Batches) -> Batches:
+    """Each document's shared shingles, each once, by their number of holders and then by their hash."""
+    parts = [flat_bytes(batch["triples"])[0].view(np.int64) for batch in batches]
+    if not parts:
+        return
+    ids, holders, shingles = np.concatenate(parts).reshape(-1, 3).T
+    del parts
+    order = np.argsort(shingles)
+    order = order[np.lexsort((holders[order], ids[order]))]
+    order = order[np.append(True, (np.diff(ids[order]) != 0) | (np.diff(shingles[order]) != 0))]
+    cuts = run_bounds(ids[order]).astype(np.int32)
+    yield pa.record_batch([ids[order[cuts[:-1]]], pa.ListArray.from_arrays(cuts, shingles[order])], _SETS)
 
 
 class _Shard:
@@ -274,19 +289,10 @@ def _linkable_sets(texts: DataFrame, firsts: DataFrame, common: Broadcast, width
     total = firsts.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = bucket_count(texts.sparkSession, total, _POSTINGS_PER_TASK)
     postings = in_tasks(texts, partial(_post, width, buckets, common), _POSTINGS).repartitionById(buckets, "bucket")
-    shared = in_tasks(postings, partial(_keep_shared, common), _SHARED)
-    gathered = shared.repartition("doc_id").groupBy("doc_id")
-    gathered = gathered.agg(F.collect_list(F.struct("holders", "shingle")).alias("parts")).join(firsts, "doc_id")
-    holders, shingles = F.flatten("parts.holders").alias("holders"), F.flatten("parts.shingle").alias("shingle")
-    return settle(
-        gathered.where(F.array_size(shingles).cast("long") * 100 >= F.col("n_shingles") * percent).select(
-            F.col("n_shingles").alias("size"),
-            "doc_id",
-            "copies",
-            F.array_distinct(F.sort_array(F.arrays_zip(holders, shingles))["shingle"]).alias("shingles"),
-            F.array_min(shingles).alias("home"),
-        )
-    )
+    shared = in_tasks(postings, partial(_keep_shared, buckets, common), _SHARED).repartitionById(buckets, "bucket")
+    sets = in_tasks(shared, _rarest_first, _SETS).join(firsts, "doc_id")
+    linkable = sets.where(F.array_size("shingles").cast("long") * 100 >= F.col("n_shingles") * percent)
+    return settle(linkable.selectExpr("n_shingles as size", "doc_id", "copies", "shingles", "array_min(shingles) as home"))
 
 
 def _components(sets: DataFrame, percent: int, shard_shingles: int) -> DataFrame:
