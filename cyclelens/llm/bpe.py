@@ -3,17 +3,19 @@
 A sequence of tokens is the encoding of its text exactly if every two neighbours are the encoding of theirs.
 So each prefix of a word has one last token: among the tokens that end there, which an Aho-Corasick automaton
 lists, the one that is compatible with the last token of the prefix before it. Following these tokens back from
-the word's end gives the same ids as merging by rank, in time linear in the word's length.
+the word's end gives the same ids as merging by rank, in time linear in the word's length. New words are taken in
+sorted order, so that each starts from the prefixes that it shares with the one before.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,9 @@ from cyclelens.sources.storage import read_text
 # Symbols are bytes. In vocabularies that mark word ends, a word's last byte is another symbol, 256 higher.
 _WORD_END = 256
 _NEVER = 1 << 31
-_CACHED_WORDS, _CACHED_PAIRS, _LONGEST_CACHED_WORD = 500_000, 400_000, 64
+# Pairs of numbers are packed into one key. With prime bases, unlike powers of two, keys rarely collide.
+_SYMBOLS, _IDS = 521, 15_485_863
+_CACHED_BYTES, _BYTES_PER_ENTRY, _CACHED_PAIRS = 96 << 20, 130, 400_000
 # The bytes that byte-level vocabularies spell as themselves; the others take the code points from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
@@ -42,16 +46,13 @@ _VERSION_DEPENDENT = r"[^\x00-\u052f\u2000-\u206f]"
 class _Memo(dict):
     """Remembers a function's results, and starts afresh when it holds ``limit`` of them."""
 
-    def __init__(self, function: Callable, limit: int, worth_keeping: Callable = lambda key: True):
-        self._function, self._limit, self._worth_keeping = function, limit, worth_keeping
+    def __init__(self, function: Callable, limit: int):
+        self._function, self._limit = function, limit
 
     def __missing__(self, key):
         if len(self) >= self._limit:
             self.clear()
-        value = self._function(key)
-        if self._worth_keeping(key):
-            self[key] = value
-        return value
+        return self.setdefault(key, self._function(key))
 
 
 def _compatible(merges: dict, ranks: list, parts: list, left: int, right: int, horizon: int = _NEVER) -> bool:
@@ -60,11 +61,11 @@ def _compatible(merges: dict, ranks: list, parts: list, left: int, right: int, h
     The merges are undone from the last to the first. At each stage, the two tokens at the border must not have
     a merge of their own that comes before the next merge that changes one of them.
     """
-    while merges.get(left << 32 | right, _NEVER) >= horizon:
+    while merges.get(left * _IDS + right, _NEVER) >= horizon:
         if ranks[left] > ranks[right]:
-            horizon, left = ranks[left], parts[left] & 0xFFFFFFFF
+            horizon, left = ranks[left], parts[left] % _IDS
         elif ranks[right] >= 0:
-            horizon, right = ranks[right] + 1, parts[right] >> 32
+            horizon, right = ranks[right] + 1, parts[right] // _IDS
         else:
             return True
     return False
@@ -76,7 +77,7 @@ def _automaton(spellings: dict[int, tuple[int, ...]]) -> dict:
     for token, symbols in spellings.items():
         state = 0
         for depth, symbol in enumerate(symbols):
-            if (move := state << 9 | symbol) not in moves:
+            if (move := state * _SYMBOLS + symbol) not in moves:
                 moves[move] = len(moves) + 1
                 levels.setdefault(depth, []).append(move)
             state = moves[move]
@@ -84,17 +85,17 @@ def _automaton(spellings: dict[int, tuple[int, ...]]) -> dict:
     fallbacks, endings = [0] * (len(moves) + 1), [()] * (len(moves) + 1)
     for depth in sorted(levels):
         for move in levels[depth]:
-            state, shorter = moves[move], fallbacks[move >> 9]
-            while shorter and shorter << 9 | move & 511 not in moves:
+            state, shorter = moves[move], fallbacks[move // _SYMBOLS]
+            while shorter and shorter * _SYMBOLS + move % _SYMBOLS not in moves:
                 shorter = fallbacks[shorter]
-            fallbacks[state] = moves[shorter << 9 | move & 511] if depth else 0
+            fallbacks[state] = moves[shorter * _SYMBOLS + move % _SYMBOLS] if depth else 0
             endings[state] = accepted.get(state, ()) + endings[fallbacks[state]]
     return {"moves": moves, "fallbacks": fallbacks, "endings": endings}
 
 
 def _compile_model(model: dict) -> dict:
     """The tables for encoding words. Tokens that merging never arrives at are left out of the automaton."""
-    if model["type"] != "BPE" or any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "ignore_merges")):
+    if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
         raise ValueError("only plain byte-level BPE models are supported")
     ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
     symbols = _BYTE_OF | {letter + suffix: byte + _WORD_END for letter, byte in _BYTE_OF.items() if suffix}
@@ -102,7 +103,7 @@ def _compile_model(model: dict) -> dict:
         raise ValueError("the vocabulary must have a token for every byte")
     spellings = {ids[name]: (symbol,) for name, symbol in symbols.items()}
     pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-    merges = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(pairs)}
+    merges = {ids[left] * _IDS + ids[right]: rank for rank, (left, right) in enumerate(pairs)}
     ranks, parts = [-1] * (max(ids.values()) + 1), [0] * (max(ids.values()) + 1)
     made = set(spellings)
     for rank, names in enumerate(pairs):
@@ -111,7 +112,7 @@ def _compile_model(model: dict) -> dict:
             raise ValueError("every merge must make a new token from earlier ones")
         made.add(token)
         if left in spellings and right in spellings and _compatible(merges, ranks, parts, left, right, rank):
-            spellings[token], ranks[token], parts[token] = spellings[left] + spellings[right], rank, left << 32 | right
+            spellings[token], ranks[token], parts[token] = spellings[left] + spellings[right], rank, left * _IDS + right
     lengths = [len(spellings.get(token, ())) for token in range(len(ranks))]
     tables = {"merges": merges, "ranks": ranks, "parts": parts, "lengths": lengths, "marks_ends": bool(suffix)}
     return tables | _automaton(spellings)
@@ -121,12 +122,31 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
     return [] if stage is None else stage[members] if stage["type"] == "Sequence" else [stage]
 
 
+def _spelled_out(pattern: str) -> str:
+    """The pattern with its Unicode classes as lists, for the faster ``re``.
+
+    The lists cover all that composing and lowering can make of version-independent letters.
+    """
+    letters = "".join(map(chr, range(0x3000)))
+    named_class = r"\\[pP]\{\w+\}|\\[sS]"
+
+    def members(escape: re.Match) -> str:
+        return re.escape("".join(regex.findall(escape[0], letters))) if escape[1] else escape[0]
+
+    def spell(item: re.Match) -> str:
+        spelled = re.sub(rf"({named_class})|\\.", members, item[0])
+        return f"[{spelled}]" if item[1] else spelled
+
+    return re.sub(rf"({named_class})|\\.|\[(?:\\.|[^]])+]", spell, pattern)
+
+
 def _compile_splitting(definition: dict) -> dict:
     """How texts are cut into words: by ``pattern`` if Python can follow the definition, else by its own library."""
     normalizers = _steps(definition["normalizer"], "normalizers")
     *splits, byte_level = _steps(definition["pre_tokenizer"], "pretokenizers") or [{"type": None}]
     added = definition["added_tokens"]
-    if byte_level["type"] != "ByteLevel" or any(token[key] for token in added for key in ("single_word", "lstrip", "rstrip")):
+    has_rules = any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
+    if byte_level["type"] != "ByteLevel" or has_rules:
         raise ValueError("only byte-level tokenizers with plain added tokens are supported")
     if normalizers and any(token["normalized"] for token in added):
         raise ValueError("added tokens that are matched after normalization are not supported")
@@ -136,13 +156,15 @@ def _compile_splitting(definition: dict) -> dict:
     elif [(step.get("behavior"), step.get("invert")) for step in splits] == [("Removed", True)]:
         pattern = None if byte_level.get("use_regex", True) else splits[0]["pattern"].get("Regex")
     collapse = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-    if byte_level["add_prefix_space"] or any(step not in ({"type": "NFC"}, {"type": "Lowercase"}, collapse) for step in normalizers):
+    known = ({"type": "NFC"}, {"type": "Lowercase"}, collapse)
+    if byte_level["add_prefix_space"] or any(step not in known for step in normalizers):
         pattern = None
     without_model = {**definition, "added_tokens": [], "post_processor": None}
     without_model["model"] = {"type": "BPE", "vocab": {}, "merges": []}
     return {
         "normalizers": [step["type"] for step in normalizers],
-        "pattern": pattern,
+        "pattern": pattern and _spelled_out(pattern),
+        "uneven_space": _spelled_out(r"\s(?:(?<! )\s*|\s+)"),
         "front_end": json.dumps(without_model),
         "added": {token["content"]: token["id"] for token in added},
     }
@@ -167,38 +189,50 @@ class _Encoder:
 
     def __init__(self, model: dict, splitting: dict):
         self._model, self._normalizers = model, splitting["normalizers"]
-        self._pattern = splitting["pattern"] and regex.compile(splitting["pattern"])
+        self._pattern = splitting["pattern"] and re.compile(splitting["pattern"])
         self._front_end = Tokenizer.from_str(splitting["front_end"])
-        self._version_dependent = regex.compile(_VERSION_DEPENDENT)
-        self._uneven_space = regex.compile(r"[^\S ]\s*| \s+")
+        self._version_dependent = re.compile(_VERSION_DEPENDENT)
+        self._uneven_space = re.compile(splitting["uneven_space"])
         self._added = {name: struct.pack("<I", token) for name, token in splitting["added"].items()}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         rules = model["merges"], model["ranks"], model["parts"]
-        self._pairs = _Memo(lambda pair: _compatible(*rules, pair >> 32, pair & 0xFFFFFFFF), _CACHED_PAIRS)
-        self._words = _Memo(self._encode_word, _CACHED_WORDS, lambda word: len(word) <= _LONGEST_CACHED_WORD)
+        self._pairs = _Memo(lambda pair: _compatible(*rules, *divmod(pair, _IDS)), _CACHED_PAIRS)
+        self._words, self._cached_bytes = {}, 0
 
-    def _encode_word(self, word: str | bytes) -> bytes:
+    def _encode_words(self, words: Iterable[bytes]) -> Iterator[bytes]:
+        """The packed ids of each word. ``states`` and ``last`` hold the automaton's state and last token by prefix."""
         model, fits = self._model, self._pairs
         moves, fallbacks, endings, lengths = model["moves"], model["fallbacks"], model["endings"], model["lengths"]
-        symbols = list(word.encode() if isinstance(word, str) else word)
-        if model["marks_ends"]:
-            symbols[-1] += _WORD_END
-        state, last = 0, [None]
-        for symbol in symbols:
-            while (following := moves.get(state << 9 | symbol)) is None:
-                state = fallbacks[state]
-            state = following
-            for token in endings[state]:
-                before = last[-lengths[token]]
-                if before is None or fits[before << 32 | token]:
-                    last.append(token)
-                    break
-        tokens, end = [], len(symbols)
-        while end:
-            tokens.append(last[end])
-            end -= lengths[last[end]]
-        return struct.pack(f"<{len(tokens)}I", *reversed(tokens))
+        previous, states, last, end_mark = b"\0", [0], [None], _WORD_END * model["marks_ends"]
+        for word in words:
+            inner = min(len(word), len(previous)) - 1
+            shared = inner - ((int.from_bytes(word[:inner]) ^ int.from_bytes(previous[:inner])).bit_length() + 7 >> 3)
+            del states[shared + 1 :], last[shared + 1 :]
+            previous, state = word, states[shared]
+            for symbol in (*word[shared:-1], word[-1] + end_mark):
+                while (following := moves.get(state * _SYMBOLS + symbol)) is None:
+                    state = fallbacks[state]
+                states.append(state := following)
+                for token in endings[state]:
+                    before = last[-lengths[token]]
+                    if before is None or fits[before * _IDS + token]:
+                        last.append(token)
+                        break
+            tokens, end = [], len(word)
+            while end:
+                tokens.append(token := last[end])
+                end -= lengths[token]
+            yield struct.pack(f"<{len(tokens)}I", *reversed(tokens))
+
+    def _learn(self, words: set[str | bytes]) -> None:
+        """Make sure that the ids of all these words are at hand."""
+        if self._cached_bytes > _CACHED_BYTES:
+            self._words, self._cached_bytes = {}, 0
+        new = sorted(words.difference(self._words), key=_as_bytes)
+        encoded = list(self._encode_words(map(_as_bytes, new)))
+        self._words.update(zip(new, encoded))
+        self._cached_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, chain(new, encoded)))
 
     def _split(self, text: str) -> Sequence[str | bytes]:
         if not self._pattern or not text.isascii() and self._version_dependent.search(text):
@@ -215,13 +249,22 @@ class _Encoder:
                 text = self._uneven_space.sub(" ", text)
         return self._pattern.findall(text)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit integers."""
-        stretches = self._around_added.split(text) if any(name in text for name in self._added) else [text]
-        return b"".join(
-            self._added[stretch] if place % 2 else b"".join(map(self._words.__getitem__, self._split(stretch)))
-            for place, stretch in enumerate(stretches)
-        )
+    def _stretches(self, text: str) -> list:
+        """Lists of words, in turn with the packed ids of the added tokens between them."""
+        parts = self._around_added.split(text) if any(name in text for name in self._added) else [text]
+        return [self._added[part] if place % 2 else self._split(part) for place, part in enumerate(parts)]
+
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        split = list(map(self._stretches, texts))
+        self._learn(set().union(*(words for stretches in split for words in stretches[::2])))
+        for stretches in split:
+            stretches[::2] = [b"".join(map(self._words.__getitem__, words)) for words in stretches[::2]]
+        return list(map(b"".join, split))
+
+
+def _as_bytes(word: str | bytes) -> bytes:
+    return word.encode() if isinstance(word, str) else word
 
 
 def _id_lists(packed: pa.BinaryArray) -> pa.ListArray:
@@ -248,7 +291,8 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, definition: dict):
-        self._encoding = spark.sparkContext.broadcast((_compile_model(definition["model"]), _compile_splitting(definition)))
+        tables = _compile_model(definition["model"]), _compile_splitting(definition)
+        self._encoding = spark.sparkContext.broadcast(tables)
         self._decoding = spark.sparkContext.broadcast(_compile_decoding(definition))
 
     @classmethod
@@ -272,7 +316,7 @@ class BytePairCodec:
             encoder = _Encoder(*encoding.value)
 
             def columns(texts: pa.StringArray) -> Iterator[pa.Array]:
-                encoded = pa.array(map(encoder.encode, texts.to_pylist()), pa.binary())
+                encoded = pa.array(encoder.encode(texts.to_pylist()), pa.binary())
                 ids = _id_lists(encoded)
                 yield encoded if packed else ids
                 yield pc.list_value_length(ids).cast(pa.int64())
@@ -292,7 +336,8 @@ class BytePairCodec:
             for batch in batches:
                 for start, stop in pairwise([*range(0, len(batch), 512), len(batch)]):
                     piece = batch.slice(start, stop - start)
-                    ids = piece["token_ids"] if pa.types.is_list(piece["token_ids"].type) else _id_lists(piece["token_ids"])
+                    ids = piece["token_ids"]
+                    ids = ids if pa.types.is_list(ids.type) else _id_lists(ids)
                     yield piece.append_column("decoded", _decode(decoding.value, ids))
 
         return in_tasks(kept, extend, pa.schema({"decoded": pa.string()}), kept.schema)
