@@ -57,7 +57,8 @@ class PartVisitor:
         """The piece that a part becomes. A part without a type is text, and one of an unknown type a ``file``."""
         kind = F.coalesce(F.lower(part["type"]), F.lit("text"))
         piece = F.when(kind == "text", _piece("text", escape(part["text"])))
-        for name, tokens in (("image", self.visit_image), ("audio", self.visit_audio), ("document", self.visit_document)):
+        counters = {"image": self.visit_image, "audio": self.visit_audio, "document": self.visit_document}
+        for name, tokens in counters.items():
             piece = piece.when(kind == name, _piece(name, uri=part["uri"], n_tokens=tokens(part)))
         return piece.otherwise(_piece("file", uri=part["uri"]))
 
@@ -134,7 +135,7 @@ def format_conversations(
         F.count_if(F.col("index") == 0).alias("n_turns"),
         F.array_join(listed(has_text, "text")["text"], "").alias("formatted"),
         listed(has_text & (kind == "text") & (F.col("role") == trained_role), "length").alias("loss_spans"),
-        listed(kind.isin(*attached), F.col("text").alias("placeholder"), "kind", "uri", "n_tokens").alias("attachments"),
+        listed(kind.isin(*attached), F.expr("text as placeholder"), "kind", "uri", "n_tokens").alias("attachments"),
         F.coalesce(F.try_sum("n_tokens"), F.lit(0)).alias("attachment_tokens"),
     )
 

@@ -92,7 +92,7 @@ class _Searcher:
         self._group_lengths = np.array([len(group) for group in groups], np.uint64)
         self._places = np.zeros((len(groups), 256), np.uint64)
         for number, group in enumerate(groups):
-            np.bitwise_or.at(self._places[number], _folded(group), np.uint64(1) << np.arange(len(group), dtype=np.uint64))
+            np.bitwise_or.at(self._places[number], _folded(group), 1 << np.arange(len(group), dtype=np.uint64))
 
     def _group_fits(self, letters: np.ndarray, ends: np.ndarray, uses: np.ndarray) -> np.ndarray:
         """For many hits at once, whether the piece's group occurs around the hit within the group's budget."""
@@ -171,7 +171,8 @@ def flag_contamination(
         keyed = docs.drop("matches").withColumn("contaminated", F.sha2("text", 256))
         found = None
         for block in range(blocks):
-            some = settle(search(keyed.select("contaminated", "text"), block).select("contaminated", F.explode("matches")))
+            searched = search(keyed.select("contaminated", "text"), block)
+            some = settle(searched.select("contaminated", F.explode("matches")))
             found = some if found is None else found.union(some)
         by_text = found.groupBy("contaminated").agg(F.collect_set("col").alias("matches"))
         flagged = lookup(keyed, by_text, ["contaminated"], "left")

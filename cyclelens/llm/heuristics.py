@@ -30,6 +30,11 @@ class Labeller(NamedTuple):
     at_most: float = math.inf
     min_words: int = 8
 
+    def votes(self, measures: Mapping[str, np.ndarray], n_words: np.ndarray) -> np.ndarray:
+        """This labeller's vote on each text, 0 where it abstains."""
+        value = measures[self.measure]
+        return self.vote * ((n_words >= self.min_words) & (self.at_least <= value) & (value <= self.at_most))
+
 
 LABELLERS = (
     Labeller("few_plain_words", BAD, "plain_words", at_most=0.7),
@@ -100,6 +105,7 @@ class Profile:
         owners, _, frequencies = self.tally(self.bare)
         top = np.zeros(len(self.n_words), np.int64)
         np.maximum.at(top, owners, frequencies)
+        breaks = self.ends_sentence & self._next(self.capitalised, True)
         counts = {
             "plain_words": self._count(plain),
             "symbol_words": self._count(self.symbolic),
@@ -110,17 +116,14 @@ class Profile:
             "distinct_triples": self._distinct(extend_hashes(pairs, self._next(following, 0))),
             "distinct_plain_pairs": self._distinct(pairs, plain_pair & ~doubled),
             "stop_word_contexts": self._distinct(pairs, plain_pair & is_stop & ~doubled),
-            "sentence_breaks": self._distinct(pairs, plain_pair & self.ends_sentence & self._next(self.capitalised, True)),
+            "sentence_breaks": self._distinct(pairs, plain_pair & breaks),
         }
         vocabulary = np.bincount(owners, minlength=len(self.n_words))
         growth = np.log1p(vocabulary) / np.log1p(np.maximum(self.n_words, 1))
-        return {name: count / np.maximum(self.n_words, 1) for name, count in counts.items()} | {"vocabulary_growth": growth}
+        shares = {name: count / np.maximum(self.n_words, 1) for name, count in counts.items()}
+        return shares | {"vocabulary_growth": growth}
 
 
 def cast_votes(labellers: Sequence[Labeller], measures: Mapping[str, np.ndarray], n_words: np.ndarray) -> np.ndarray:
     """A row per text and a column per labeller: 1 for good, -1 for bad and 0 for no opinion."""
-    columns = [
-        rule.vote * ((n_words >= rule.min_words) & (rule.at_least <= measures[rule.measure]) & (measures[rule.measure] <= rule.at_most))
-        for rule in labellers
-    ]
-    return np.column_stack(columns).astype(np.int8)
+    return np.column_stack([rule.votes(measures, n_words) for rule in labellers]).astype(np.int8)

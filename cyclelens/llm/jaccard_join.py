@@ -129,7 +129,8 @@ def _keep_shared(buckets: int, common: Broadcast, batches: Batches) -> Batches:
     targets = bucket_of(mix(ids[found].view(np.uint64)), buckets)
     order = np.argsort(targets, kind="stable")
     triples, cuts = np.column_stack([ids[found], holders, hashes[found].view(np.int64)]), run_bounds(targets[order])
-    yield pa.record_batch([targets[order[cuts[:-1]]].astype(np.int32), blobs(triples[order].ravel(), 3 * cuts)], _SHARED)
+    packed = blobs(triples[order].ravel(), 3 * cuts)
+    yield pa.record_batch([targets[order[cuts[:-1]]].astype(np.int32), packed], _SHARED)
 
 
 def _rarest_first(batches: Batches) -> Batches:
@@ -260,7 +261,8 @@ class _ShardedIndex:
         both = self._sets.withColumn("is_query", F.lit(False)).unionByName(visiting.withColumn("is_query", F.lit(True)))
         own_shard = F.array(F.pmod(F.xxhash64("doc_id"), "shards"))
         shards = F.when(F.col("is_query"), F.sequence(F.lit(0), F.col("shards") - 1)).otherwise(own_shard)
-        rows = both.join(self._homes, "home").select("home", F.explode(shards).alias("shard"), "is_query", *_Document._fields)
+        columns = "home", F.explode(shards).alias("shard"), "is_query", *_Document._fields
+        rows = both.join(self._homes, "home").select(*columns)
         dealt = rows.repartition(task_count(rows.sparkSession), *_SHARD).sortWithinPartitions(*_SHARD, "is_query")
         percent = self.percent
 
@@ -292,7 +294,8 @@ def _linkable_sets(texts: DataFrame, firsts: DataFrame, common: Broadcast, width
     shared = in_tasks(postings, partial(_keep_shared, buckets, common), _SHARED).repartitionById(buckets, "bucket")
     sets = in_tasks(shared, _rarest_first, _SETS).join(firsts, "doc_id")
     linkable = sets.where(F.array_size("shingles").cast("long") * 100 >= F.col("n_shingles") * percent)
-    return settle(linkable.selectExpr("n_shingles as size", "doc_id", "copies", "shingles", "array_min(shingles) as home"))
+    home = F.array_min("shingles").alias("home")
+    return settle(linkable.select(F.col("n_shingles").alias("size"), "doc_id", "copies", "shingles", home))
 
 
 def _components(sets: DataFrame, percent: int, shard_shingles: int) -> DataFrame:

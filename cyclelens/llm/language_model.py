@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 from cyclelens.llm.batches import Batches, as_batches, bucket_count, bucket_of, in_tasks, pieces, run_bounds, settle
 from cyclelens.llm.words import Words, extend_hashes
 
-MAX_ORDER = 5
 _START, _END = np.uint64(1), np.uint64(2)
 _KEYS_PER_TASK = 1_500_000
 # Context counts are bucketed by their bit length; the last bucket takes all larger ones.
 _FREQUENCY_BUCKETS = 24
-# Held-out estimates are tallied in steps of half a bit, as one byte each. The last step stands for zero.
-_STEPS_PER_BIT, _ZERO_STEP = 2, 255
+# Held-out estimates are tallied on a logarithmic grid, as one byte each; the last step stands for zero. Models of
+# higher order get a coarser grid, so that the tally stays within a few million cells for any corpus.
+_STEPS_PER_BIT, _ZERO_STEP = {1: 2, 2: 2, 3: 2, 4: 0.5, 5: 0.25}, 255
+MAX_ORDER = max(_STEPS_PER_BIT)
 _BLOCKS = pa.schema(
     {
         "doc_ids": pa.list_(pa.int64()),
@@ -166,7 +167,8 @@ def _encode_blocks(block_bytes: int, batches: Batches) -> Batches:
         coded = pa.array(tokens).dictionary_encode()
         trained = lengths[~piece["held_out"].to_numpy(zero_copy_only=False)]
         packed = map(_pack, (lengths, coded.dictionary.to_numpy(), coded.indices.to_numpy()))
-        row = (piece["doc_id"].to_pylist(), piece["held_out"].to_pylist(), *packed, len(tokens), trained.sum(), len(trained))
+        totals = len(tokens), trained.sum(), len(trained)
+        row = (piece["doc_id"].to_pylist(), piece["held_out"].to_pylist(), *packed, *totals)
         yield from as_batches([row], _BLOCKS)
 
 
@@ -210,7 +212,7 @@ def _tally_held_out(order: int, corpus: _Corpus, batches: Batches) -> Batches:
         cells = buckets[block.in_training].astype(np.int64)
         for estimate in estimates:
             with np.errstate(divide="ignore"):
-                steps = np.rint(-_STEPS_PER_BIT * np.log2(estimate[block.in_training].astype(np.float32)))
+                steps = np.rint(-_STEPS_PER_BIT[order] * np.log2(estimate[block.in_training].astype(np.float32)))
             cells = cells << 8 | np.minimum(steps, _ZERO_STEP).astype(np.uint8)
         yield pa.record_batch(list(np.unique(cells, return_counts=True)), _TALLY)
 
@@ -242,10 +244,11 @@ def _learn_weights(counted: DataFrame, order: int, corpus: _Corpus) -> np.ndarra
     tally = tallies.groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens")).toArrow().sort_by("cell")
     cells = tally["cell"].to_numpy()
     steps = cells >> 8 * np.arange(order)[::-1, None] & 255
-    estimates = np.where(steps == _ZERO_STEP, 0, 2.0 ** (-steps / _STEPS_PER_BIT))
+    estimates = np.where(steps == _ZERO_STEP, 0, 2.0 ** (-steps / _STEPS_PER_BIT[order]))
     uniform = np.full((1, len(cells)), 1 / (corpus.distinct + 1))
     usable = np.arange(order + 1)[:, None] <= np.arange((order + 1) * _FREQUENCY_BUCKETS) // _FREQUENCY_BUCKETS
-    return fit_mixture_weights(cells >> 8 * order, np.vstack([uniform, estimates]), tally["n_tokens"].to_numpy(), usable)
+    buckets, tokens = cells >> 8 * order, tally["n_tokens"].to_numpy()
+    return fit_mixture_weights(buckets, np.vstack([uniform, estimates]), tokens, usable)
 
 
 def _score(weights: np.ndarray, corpus: _Corpus, batches: Batches) -> Batches:

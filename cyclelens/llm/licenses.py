@@ -115,7 +115,8 @@ class _Scanner:
         hits, entries = self._index.find(hashes)
         counts = np.diff(self._bounds)[entries]
         postings = np.arange(counts.sum()) + np.repeat(self._bounds[entries] - np.cumsum(counts) + counts, counts)
-        in_text, in_template, templates = np.repeat(places[hits], counts), self._places[postings], self._owners[postings]
+        in_template, templates = self._places[postings], self._owners[postings]
+        in_text = np.repeat(places[hits], counts)
         rows = np.searchsorted(starts, in_text, side="right") - 1
         in_text -= starts[rows]
         diagonals, pairs = in_text - in_template, rows * len(self._templates) + templates

@@ -150,7 +150,9 @@ class QualityClassifier:
         weights[means["slot"].to_numpy()] = means["weight"].to_numpy()
         return cls(labellers, labels, weights)
 
-    def apply(self, docs: DataFrame, threshold: float = 0.5, blocklist: Sequence[str] = (), max_blocked: int = 1) -> DataFrame:
+    def apply(
+        self, docs: DataFrame, threshold: float = 0.5, blocklist: Sequence[str] = (), max_blocked: int = 1
+    ) -> DataFrame:
         """Add ``quality_score`` (0 to 1), ``n_blocked`` (uses of words on the blocklist) and ``keep``.
 
         A document is kept if its score reaches the threshold and it has at most ``max_blocked`` blocked words, for

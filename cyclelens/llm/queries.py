@@ -52,7 +52,10 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus_table(spark, data_dir).select("doc_id", "text")
     encoded = BytePairCodec.load(spark, TOKENIZER_FILE).encode(docs, packed=True, decode=True)
     return encoded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -65,7 +68,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes a benchmark item, and which ones with how many edits."""
     docs = corpus_table(spark, data_dir).select("doc_id", "text")
-    return flag_contamination(docs, corpus_table(spark, data_dir, "benchmark")).select("doc_id", "contaminated", "matches")
+    flagged = flag_contamination(docs, corpus_table(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "matches")
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +82,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as web archives, storing repeated payloads once, and list the records read back."""
     folder = scratch_folder(spark, "archives")
     write_warc(corpus_table(spark, data_dir, "pages"), folder)
-    page_id, refers_to = (F.substring_index(name, PAGE_ID_PREFIX, -1).try_cast("long") for name in ("record_id", "refers_to"))
+    names = ("record_id", "refers_to")
+    page_id, refers_to = (F.substring_index(name, PAGE_ID_PREFIX, -1).try_cast("long") for name in names)
+    # UTF-8 can't spell the gzip magic, so no payload is an archive.
     return read_warc(spark, folder, split_bytes=4 << 20, nested_archives=False).select(
         page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to")
     )

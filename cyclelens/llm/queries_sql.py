@@ -27,7 +27,9 @@ FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 
 REPEATED_PASSAGE_REMOVAL = f"""
 WITH split AS (SELECT doc_id, {_WORDS.format(text="text")} AS words FROM documents),
-placed AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+),
 windows AS (
     SELECT *, sha256(array_to_string(list(word) OVER ahead, ' ')) AS passage
     FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)

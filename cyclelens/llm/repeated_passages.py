@@ -13,7 +13,6 @@ just one copy of those.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import accumulate, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -44,7 +43,7 @@ _OUTCOME = pa.schema({"n_words": pa.int64(), "n_removed": pa.int64(), "removed_s
 
 
 class _Runs(NamedTuple):
-    """Run ``i`` covers the words ``starts[i]`` to ``stops[i]`` of text ``owners[i]``; common minimisers are negative."""
+    """Run ``i`` has the words ``starts[i]`` to ``stops[i]`` of text ``owners[i]``. Common minimisers are negative."""
 
     minimisers: np.ndarray
     owners: np.ndarray
@@ -113,7 +112,8 @@ def _travelling_runs(window: int, common: Broadcast, batches: Batches) -> Iterat
         begins, ends = words.starts[words.bounds[owners] + starts], words.ends[words.bounds[owners] + stops - 1]
         keys = (piece[name].to_numpy()[owners] for name in _ROW_KEY)
         data = words.data.tobytes()
-        for minimiser, begin, end, doc_id, *rest in zip(*(x.tolist() for x in (minimisers, begins, ends, *keys, starts, stops))):
+        columns = (values.tolist() for values in (minimisers, begins, ends, *keys, starts, stops))
+        for minimiser, begin, end, doc_id, *rest in zip(*columns):
             packed = b" ".join(data[begin:end].split())
             if first_with.get(packed, doc_id) < doc_id:
                 yield doc_id, None, doc_id, *rest

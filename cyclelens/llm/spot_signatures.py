@@ -43,7 +43,8 @@ def spot_signatures(text: Column, anchors: Sequence[str] = STOP_WORDS, chain: in
 
     def unanchored(words: Column) -> Column:
         steps = range(distance, (chain + 1) * distance, distance)
-        return F.array_distinct(F.transform(words, lambda word, at: F.xxhash64(word, *(F.get(words, at + s) for s in steps))))
+        chains = F.transform(words, lambda word, at: F.xxhash64(word, *(F.get(words, at + step) for step in steps)))
+        return F.array_distinct(chains)
 
     def of_words(words: Column) -> Column:
         places = F.transform(words, lambda word, place: F.when(word.isin(*anchors), -1).otherwise(place))
@@ -94,7 +95,8 @@ def _rarest_signatures(sets: DataFrame, threshold: float) -> DataFrame:
     """For each set that could match, the few signatures among which any match has its rarest common one."""
     postings = sets.select("doc_id", F.array_size("signatures").alias("size"), F.explode("signatures").alias("spot"))
     shared = lookup(postings, postings.groupBy("spot").count().where("count > 1"), ["spot"])
-    ranked = shared.groupBy("doc_id", "size").agg(F.sort_array(F.collect_list(F.struct("count", "spot"))).alias("spots"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "spot")))
+    ranked = shared.groupBy("doc_id", "size").agg(by_rarity.alias("spots"))
     spare = F.array_size("spots") - F.ceil(F.col("size") * threshold - 1e-9).cast("int")
     return ranked.where(spare >= 0).select(
         "doc_id",
@@ -125,13 +127,16 @@ def _unconnected_candidates(labelled: DataFrame) -> DataFrame:
 def group_by_spot_signatures(docs: DataFrame, threshold: float = 0.75, **signature_options) -> DataFrame:
     """Group documents whose signatures are at least ``threshold`` alike, directly or through others.
 
-    Returns for each row ``doc_id``, ``n_signatures`` and ``group_id``, the group's smallest id. No link is missed.
+    Returns ``doc_id``, ``n_signatures`` and ``group_id``, the group's smallest id. No link is missed.
     Equal sets are compared once, and each set is first tried against the most typical one of its neighbourhood;
     after that only pairs that aren't connected yet are formed, so a large group costs no more than its size.
-    Rows without signatures or without an id match nothing. Rows that share an id are in one group.
+    Rows that share an id are one document, with the largest of their sets. A document without signatures or
+    without an id matches nothing. Other columns are ignored.
     """
-    signatures = spot_signatures(F.col("text"), **signature_options)
-    rows = settle(docs.select(F.col("doc_id").cast("long").alias("id"), signatures.alias("signatures")))
+    signatures = spot_signatures(F.col("text"), **signature_options).alias("signatures")
+    by_id = docs.select(F.col("doc_id").cast("long").alias("id"), signatures).groupBy("id")
+    largest = F.max(F.struct(F.array_size("signatures"), "signatures"))["signatures"]
+    rows = settle(by_id.agg(largest.alias("signatures")))
     can_match = (F.array_size("signatures") > 0) & F.col("id").isNotNull()
     rows = rows.withColumn("digest", F.when(can_match, F.unhex(F.sha2(fingerprint(F.col("signatures")), 256))))
     by_digest = rows.where(can_match).groupBy("digest")
@@ -144,6 +149,8 @@ def group_by_spot_signatures(docs: DataFrame, threshold: float = 0.75, **signatu
     followers = lookup(rarest, leaders, ["home"]).select("doc_id", "other_id").where("doc_id != other_id")
     known = connected_components(_verified(followers, sets, threshold))
     labelled = settle(rarest.join(known, "doc_id", "left").withColumn("label", F.coalesce("component_id", "doc_id")))
-    groups = connected_components(_verified(_unconnected_candidates(labelled), sets, threshold).union(known).union(copies))
+    remaining = _verified(_unconnected_candidates(labelled), sets, threshold)
+    groups = connected_components(remaining.union(known).union(copies))
     sizes = rows.select(F.col("id").alias("doc_id"), F.array_size("signatures").cast("long").alias("n_signatures"))
-    return sizes.join(groups, "doc_id", "left").select(*sizes.columns, F.coalesce("component_id", "doc_id").alias("group_id"))
+    group_id = F.coalesce("component_id", "doc_id").alias("group_id")
+    return sizes.join(groups, "doc_id", "left").select(*sizes.columns, group_id)

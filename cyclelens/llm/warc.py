@@ -22,13 +22,13 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclelens.llm.batches import Batches, as_batches, as_rows, bucket_count, in_tasks, settle
 from cyclelens.operators.skew import lookup
+from cyclelens.sources.files import locate
 from cyclelens.sources.storage import create_folder, exists, qualified_path
 
 PAGE_ID_PREFIX = "urn:page:"
@@ -57,10 +57,6 @@ _RECORDS = pa.schema(
 _RANGES = pa.schema({"path": pa.string(), "start": pa.int64(), "stop": pa.int64(), "reach": pa.int64()})
 
 
-def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
-
-
 def _record(page_id: int | None, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if original is None else b"")
@@ -84,7 +80,7 @@ def _write_archive(folder: str, date: str, level: int, batches: Batches) -> Batc
     rows, task = as_rows(batches), TaskContext.get()
     if (first := next(rows, None)) is None:
         return
-    files, location = _locate(folder)
+    files, location = locate(folder)
     name, count = f"part-{task.partitionId():05d}.warc.gz", 0
     unfinished = f"{location}/.{name}.attempt-{task.taskAttemptId()}"
     with files.open_output_stream(unfinished, compression=None, buffer_size=_READ_BYTES) as archive:
@@ -114,7 +110,8 @@ def write_warc(
     keyed = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), digest.alias("digest"))
     groups = keyed.groupBy("digest").agg(F.max("page_id").alias("original"), F.min("page_id").alias("earliest"))
     repeated = groups.where(F.when(F.col("original") > F.col("earliest"), F.col("digest")).isNotNull()).drop("earliest")
-    records = lookup(keyed, repeated, ["digest"], "left").select("page_id", "url", "payload", F.nullif("original", "page_id"))
+    marked = lookup(keyed, repeated, ["digest"], "left")
+    records = marked.select("page_id", "url", "payload", F.nullif("original", "page_id"))
 
     create_folder(spark, folder)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -207,7 +204,7 @@ class _Archive:
 
 
 def _members(path: str, start: int, stop: int) -> Iterator[_Member]:
-    files, location = _locate(path)
+    files, location = locate(path)
     with files.open_input_file(location) as file:
         yield from _Archive(file).members(start, stop)
 
@@ -271,9 +268,11 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20, neste
     A payload may itself be an archive, whose members look like records to a task that starts inside it. So a
     first pass finds how far each range's last record reaches. Turn ``nested_archives`` off to save that pass.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True).where("length > 0")
+    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = reader.load(path, "binaryFile").where("length > 0")
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start")
-    ranges = files.select("path", starts, "length").select("path", "start", (F.col("start") + split_bytes).alias("stop"), "length")
+    stops = (F.col("start") + split_bytes).alias("stop")
+    ranges = files.select("path", starts, "length").select("path", "start", stops, "length")
     count, inner = ranges.agg(F.count("*"), F.count_if(F.col("start") > 0)).first()
     tasks = max(1, min(count, bucket_count(spark, count * split_bytes, 32 << 20)))
     ranges = ranges.repartition(tasks)

@@ -36,11 +36,11 @@ def assert_same_as_the_library(spark, definition, texts):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_awkward_texts(spark, name):
     rng = random.Random(8)
-    fragments = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "don't", "é", "̣", "ΟΔΟΣ"]
-    fragments += [*" \t\n\x1c\x85\xa0 ​\0İßẞ.!0½²'", "  ", "the", "aaaa", "2024"]
-    exotic = [*"漢字😀ﬁ՘᫁Ɤ", "한국어", "مرحبا"]
-    texts = ["".join(rng.choices(fragments + exotic * (number % 4 == 0), k=rng.randint(1, 12))) for number in range(1500)]
-    texts += [f"a{letter}̣b {letter}.{letter}" for letter in map(chr, [*range(0x600), *range(0x2000, 0x2100)])]
+    fragments = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "don't", "e\u0301", "\u0323", "ΟΔΟΣ"]
+    fragments += [*" \t\n\x1c\x85\xa0\u2003\u200b\0İßẞ.!0½²'", "  ", "the", "aaaa", "2024"]
+    exotic = [*"漢字😀ﬁ\u0558\u1ac1\ua7cb", "한국어", "مرحبا"]
+    texts = ["".join(rng.choices(fragments + exotic * (no % 4 == 0), k=rng.randint(1, 12))) for no in range(1500)]
+    texts += [f"a{letter}\u0323b {letter}.{letter}" for letter in map(chr, [*range(0x600), *range(0x2000, 0x2100)])]
     texts += [None, "", " ", "a" * 20_001, "-" * 999, "ab" * 3000, prose(rng, 3000)]
     rows = assert_same_as_the_library(spark, definition_of(name), texts)
     assert name.startswith("word") or all(row.decoded == (row.text or "") for row in rows)

@@ -41,13 +41,16 @@ def test_exactly_the_items_within_their_budget_are_found(spark, percent, block_c
     def quoting():
         _, item = rng.choice(items)
         quote = edited(rng, item, rng.randint(0, 1 + len(item) * percent // 40), letters)
-        return "".join(rng.choices(letters, k=rng.choice([0, 60])) + quote + rng.choices(letters, k=rng.choice([0, 60])))
+        before, after = (rng.choices(letters, k=rng.choice([0, 60])) for _ in range(2))
+        return "".join(before + quote + after)
 
     texts = [quoting() for _ in range(160)] + [items[5][1][:150], items[5][1][150:], quoting() + quoting()]
-    found = flag_contamination(documents(spark, texts, 1), benchmark(spark, items), percent / 100, block_chars=block_chars)
+    docs = documents(spark, texts, partitions=1)
+    found = flag_contamination(docs, benchmark(spark, items), percent / 100, block_chars=block_chars)
     rows = found.collect()
     for row in rows:
-        distances = [(number, by_table(plain := normalize(item), normalize(row.text)), len(plain)) for number, item in items]
+        plain = ((number, normalize(item)) for number, item in items)
+        distances = [(number, by_table(item, normalize(row.text)), len(item)) for number, item in plain]
         assert row.matches == [(number, edits) for number, edits, size in distances if edits <= size * percent // 100]
         assert row.contaminated == bool(row.matches)
     assert len(rows) == len(texts) and 40 < sum(row.contaminated for row in rows) < 150
@@ -69,7 +72,9 @@ def test_odd_rows_on_both_sides(spark):
 def test_the_query_flags_the_quoting_documents_and_no_others(spark, medium_dir):
     docs, items = (pd.read_parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "benchmark"))
     plain = [normalize(item) for item in items.text]
-    quoting = {doc_id for doc_id, text in zip(docs.doc_id, map(normalize, docs.text)) if any(map(text.__contains__, plain))}
+    texts = zip(docs.doc_id, map(normalize, docs.text))
+    quoting = {doc_id for doc_id, text in texts if any(item in text for item in plain)}
     rows = queries.benchmark_contamination(spark, medium_dir).collect()
-    assert len(rows) == len(docs) and quoting == {row.doc_id for row in rows if any(not edits for _, edits in row.matches)}
+    assert len(rows) == len(docs)
+    assert quoting == {row.doc_id for row in rows if any(not edits for _, edits in row.matches)}
     assert 0 < len(quoting) <= sum(row.contaminated for row in rows) <= len(quoting) + 3

@@ -73,7 +73,8 @@ def test_scores_and_weights_equal_those_from_dictionaries(spark, chain_texts, or
     counts, scores = Counts(training, order), scored.scores.drop("perplexity").collect()
     assert_same_rows(scores, [(key, held_out[key], *counts.summary(text, scored.weights)) for key, text in rows])
 
-    cases = [counts.estimates(token, own) for text in training for own in [Counts([text], order)] for token in ngrams(text, order)]
+    deleted = ((ngrams(text, order), Counts([text], order)) for text in training)
+    cases = [counts.estimates(token, own) for tokens, own in deleted for token in tokens]
     buckets = np.ravel_multi_index(np.transpose([bucket for bucket, _ in cases]), scored.weights.shape[1:])
     estimates, learned = np.transpose([some for _, some in cases]), scored.weights.reshape(order + 1, -1)
     best = fit_mixture_weights(buckets, estimates, np.ones(len(cases)), learned > 0)

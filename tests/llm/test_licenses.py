@@ -46,7 +46,8 @@ def test_every_template_is_told_from_its_relatives_and_located(spark):
     wordings = [template.text.strip().rstrip("./").upper().replace(" ", "\n# ") for template in TEMPLATES]
     texts = [f"Grüße 🙂 {prose(rng, 3)}\n{wording}\n{prose(rng, 3)}" for wording in wordings] + wordings
     for template, wording, text, found in zip(TEMPLATES * 2, wordings * 2, texts, findings(spark, texts)):
-        assert [(hit.license, hit.coverage, text[hit.start : hit.stop]) for hit in found] == [(template.license, 1, wording)]
+        (hit,) = found
+        assert (hit.license, hit.coverage, text[hit.start : hit.stop]) == (template.license, 1, wording)
 
 
 def test_coverage_measures_edits_and_near_misses_are_left_alone(spark):
@@ -54,7 +55,8 @@ def test_coverage_measures_edits_and_near_misses_are_left_alone(spark):
     altered = " ".join([*grant[:20], *"and its many other fine parts".split(), *grant[20:50], *grant[58:]])
     misses = [" ".join(grant[:40]), "Released under the Foo License", "Licensed under the Apache License, Version 1.0"]
     (hit,), *others = findings(spark, [altered, *misses, prose(random.Random(15), 500)])
-    assert (hit.license, hit.start, hit.stop, hit.coverage) == ("MIT", 0, len(altered), pytest.approx(1 - 8 / len(grant)))
+    assert (hit.license, hit.start, hit.stop) == ("MIT", 0, len(altered))
+    assert hit.coverage == pytest.approx(1 - 8 / len(grant))
     assert others == [[]] * 4
     assert findings(spark, misses[:1], min_coverage=0.4)[0][0].coverage == pytest.approx(40 / len(grant))
 

@@ -25,7 +25,8 @@ def test_the_label_model_recovers_accuracies_and_beats_a_majority_vote():
     votes = truth * np.where(rng.random((50_000, 5)) < accuracies, 1, -1) * (rng.random((50_000, 5)) < 0.7)
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
     np.testing.assert_allclose(model.accuracies, accuracies, atol=0.02)
-    learned, majority = (np.mean(good == (truth[:, 0] > 0)) for good in (model.posterior(votes) > 0.5, votes.sum(axis=1) >= 0))
+    verdicts = model.posterior(votes) > 0.5, votes.sum(axis=1) >= 0
+    learned, majority = (np.mean(good == (truth[:, 0] > 0)) for good in verdicts)
     assert learned > majority + 0.05
 
 

@@ -61,7 +61,7 @@ def test_what_is_left_keeps_its_spacing_and_other_columns(spark):
 
 def test_odd_rows_and_long_texts_without_any_broadcast(spark, as_if_huge):
     long = " ".join(random_words(random.Random(3), 150_000))
-    rows = [(1, "a b c d e f g"), (1, "a b c d e f g"), (1, "b c d e f g h"), (2, "x a b c d e f"), (2, "q r s t u v w")]
+    rows = [(1, "a b c d e f g")] * 2 + [(1, "b c d e f g h"), (2, "x a b c d e f"), (2, "q r s t u v w")]
     rows += [(2, "x a b c d e f"), (None, "a b c d e f g"), (2**62, "new " + long), (7, long), (8, "y" * 2_000_000)]
     assert_as_by_dictionary(documents(spark, rows), rows, 6)
 

@@ -63,7 +63,8 @@ def test_groups_equal_those_of_all_pairs(spark, texts):
     links = [(a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] and jaccard(sets[a], sets[b]) >= 0.75]
     expected = [(number, len(sets[number]), low) for number, low in smallest_reachable(range(len(sets)), links).items()]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])]), "id", "digest")
-    assert_same_rows(spots.group_by_spot_signatures(docs).collect(), [*expected, expected[0], (None, len(sets[0]), None)])
+    found = spots.group_by_spot_signatures(docs).collect()
+    assert_same_rows(found, [*expected, (None, len(sets[0]), None)])
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -29,7 +29,8 @@ def test_pages_come_back_with_repeated_payloads_stored_once(spark, tmp_path, as_
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     rows = [(1, large), (9, large), (9, large), (-3, large), (None, large), (2, small), (3, small), (4, None), (5, "")]
     rows += [(6, long), (7, tricky)]
-    pages = literal_table(spark, [(key, None if key == 4 else "http://a.example/ü x\r\n", html) for key, html in rows], PAGES)
+    url = "http://a.example/ü x\r\n"
+    pages = literal_table(spark, [(key, None if key == 4 else url, html) for key, html in rows], PAGES)
     folder, date = str(tmp_path / "my archives"), datetime(2025, 3, 9, tzinfo=UTC)
     assert write_warc(with_clashing_columns(pages, "payload", "digest", "original"), folder, date=date) == len(rows)
 
@@ -44,7 +45,8 @@ def test_pages_come_back_with_repeated_payloads_stored_once(spark, tmp_path, as_
     assert_same_rows([(name, *(row[field] for field in fields)) for name, row in zip(names, records)], expected)
     assert {row.target_uri for row in records} == {"about:blank", "http://a.example/ü%20x%0D%0A"}
     assert {row.date for row in records} == {"2025-03-09T00:00:00Z"}
-    assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in (tmp_path / "my archives").iterdir())
+    for file in (tmp_path / "my archives").iterdir():
+        assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n")
     with pytest.raises(FileExistsError):
         write_warc(pages, folder)
 
