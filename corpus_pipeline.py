@@ -42,7 +42,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, drop documents that had nothing else, and update ``n_chars``."""
-    cut = _keeping_columns(docs, lambda rows: remove_repeated_passages(rows).where("n_removed = 0 or n_removed < n_words"))
+    has_text_left = "n_removed = 0 or n_removed < n_words"
+    cut = _keeping_columns(docs, lambda rows: remove_repeated_passages(rows).where(has_text_left))
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
