@@ -122,8 +122,13 @@ def test_information_sees_curved_dependence_and_ignores_noise(spark):
     rows = spark.range(5000).selectExpr(
         "double(xxhash64(id)) as noise", "1D as flat", "pow(id - 2500, 2) as curved", "-id as a", "-id as b", "id as y"
     )
-    ranked = select_features(rows, rows.columns, "y", count=4).orderBy("information_rank").collect()
-    assert [(row.measure, row.list_no) for row in ranked] == [("a", 3), ("b", 4), ("curved", 2), ("noise", 1)]
+    estimated, ranked = (
+        select_features(rows, rows.columns, "y", 4, exact).orderBy("information_rank").collect()
+        for exact in (False, True)
+    )
+    for found in (estimated, ranked):
+        assert [(row.measure, row.list_no) for row in found] == [("a", 3), ("b", 4), ("curved", 2), ("noise", 1)]
+    assert [row[1] for row in estimated] == pytest.approx([row[1] for row in ranked], abs=0.1)
     assert [row.mutual_information for row in ranked] == pytest.approx([np.log(10), np.log(10), np.log(5), 0], abs=0.02)
 
 
