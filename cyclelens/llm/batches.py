@@ -19,6 +19,7 @@ Batches = Iterable[pa.RecordBatch]
 
 _PIECE_BYTES = 1 << 20
 _ROWS_PER_BATCH = 2048
+_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -26,7 +27,7 @@ def pieces(batches: Batches, text_bytes: int = _PIECE_BYTES) -> Iterator[pa.Reco
     """Cut batches into runs of whole rows that hold about ``text_bytes`` of ``text`` each."""
     for batch in filter(len, batches):
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // text_bytes)) + 1
+        cuts = np.flatnonzero(np.diff((np.cumsum(lengths, dtype=np.int64) - lengths) // text_bytes)) + 1
         for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
             yield batch.slice(start, stop - start)
 
@@ -34,10 +35,22 @@ def pieces(batches: Batches, text_bytes: int = _PIECE_BYTES) -> Iterator[pa.Reco
 def in_tasks(
     df: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema, leading: Iterable[StructField] = ()
 ) -> DataFrame:
-    """Run a function over each partition's batches. Its own have the ``leading`` columns, and then ``schema``."""
+    """Run a function over each partition's batches. Its own have the ``leading`` columns, and then ``schema``.
+
+    Batches are limited to a few megabytes unless the session has a limit of its own, as both the JVM and Python
+    hold several copies of each. Python workers outlive their tasks, so every task hands back what it has freed.
+    """
+    if df.sparkSession.conf.get(_BATCH_LIMIT[0], None) is None:
+        df.sparkSession.conf.set(*_BATCH_LIMIT)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     # PySpark looks the input columns up by name, and would take dots and backticks for syntax.
     names = [name if name.isidentifier() else f"column {place}" for place, name in enumerate(df.columns)]
-    return df.toDF(*names).mapInArrow(function, StructType([*leading, *from_arrow_schema(schema)]))
+    return df.toDF(*names).mapInArrow(run, StructType([*leading, *from_arrow_schema(schema)]))
 
 
 def with_text_columns(

@@ -20,6 +20,7 @@ from tests.llm.corpora import smallest_reachable, words_of
 repeatable = settings(deadline=None, database=None, derandomize=True, max_examples=200)
 fragments = st.sampled_from(["a", "B", "é", "\0", "12345678", " ", "\n", "\x0b", "\xa0", "\x1c"])
 texts = st.lists(st.none() | st.lists(fragments, max_size=25).map("".join), min_size=1, max_size=6)
+id_lists = st.sets(st.integers(0, 25), min_size=1).map(sorted)
 
 
 def assert_one_to_one(hashes, values):
@@ -56,11 +57,11 @@ def test_pieces_keep_every_row_and_stay_small():
     batch = pa.record_batch({"text": ["a" * 30, None, "b" * 500, "", *["c" * 40] * 10]})
     parts = list(pieces([batch.slice(0, 0), batch], 100))
     assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
-    assert all(sum(len(text or "") for text in part["text"].to_pylist()[1:]) < 100 for part in parts)
+    assert all(sum(len(text or "") for text in part["text"].to_pylist()[:-1]) < 100 for part in parts)
 
 
 @repeatable
-@given(st.lists(st.sets(st.integers(0, 25), min_size=1).map(sorted), max_size=60), st.integers(1, 40), st.integers(1, 3))
+@given(st.lists(id_lists, max_size=60), st.integers(1, 40), st.integers(1, 3))
 def test_divide_skip_finds_the_ids_in_enough_lists(lists, needed, stride):
     counts = sorted(Counter(number for ids in lists for number in ids).items())
     expected = [(number, count) for number, count in counts if count >= needed and number % stride == 0]
