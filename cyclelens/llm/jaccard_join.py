@@ -64,7 +64,9 @@ _SHARED = pa.schema({"bucket": pa.int32(), "triples": pa.binary()})
 _SETS = pa.schema({"doc_id": pa.int64(), "shingles": _LONGS})
 _LINKS = pa.schema({"doc_id": pa.int64(), "component_id": pa.int64()})
 _LINK_COUNTS = pa.schema({"doc_id": pa.int64(), "n_links": pa.int64()})
-_SHARD = ("home", "shard")
+_SEARCH = ("home", "shard", "lane")
+# A lane of queries is this many times as large as a shard, so that indexing the shard for each lane costs little.
+_SHARDS_PER_LANE = 4
 
 
 class _Document(NamedTuple):
@@ -180,11 +182,11 @@ class _Shard:
 
 
 def _searches(percent: int, batches: Batches) -> Iterator[tuple[_Shard, Iterator[_Document]]]:
-    """Each shard of a task with its queries, which stream past it."""
-    for _, rows in groupby(as_rows(batches), key=lambda row: row[:2]):
+    """Each shard of a task with a lane of queries, which stream past it."""
+    for _, rows in groupby(as_rows(batches), key=lambda row: row[:3]):
         shard = _Shard((), percent)
-        for is_query, some in groupby(rows, key=lambda row: row[2]):
-            documents = (_Document(*row[3:]) for row in some)
+        for is_query, some in groupby(rows, key=lambda row: row[3]):
+            documents = (_Document(*row[4:]) for row in some)
             if is_query:
                 yield shard, documents
             else:
@@ -222,18 +224,26 @@ def _link_counts(shard: _Shard, queries: Iterable[_Document]) -> Iterable[tuple[
     yield from counts.items()
 
 
+def _parts(count: str, to_all: Column) -> Column:
+    """A row for each of ``count`` parts where ``to_all`` holds, else one for the document's own part."""
+    own = F.array(F.pmod(F.xxhash64("doc_id"), count))
+    return F.explode(F.when(to_all, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(own))
+
+
 class _ShardedIndex:
     """Sets spread over shards, with a directory that tells which homes a query has to visit.
 
-    Sets with the same ``home`` are indexed together, in as many shards as their volume takes. Any choice of
-    homes gives the same links; a good one keeps near copies together, so that queries visit few shards.
+    Sets with the same ``home`` are indexed together, in as many shards as their volume takes. The queries that
+    visit a home are split into lanes likewise, so every search is of bounded size, and a home without visitors
+    is never indexed. Any choice of homes gives the same links; a good one keeps near copies together, so that
+    queries visit few shards.
     """
 
     def __init__(self, sets: DataFrame, percent: int, shard_shingles: int):
         self.percent = percent
         volume = F.sum(F.array_size("shingles"))
         self._homes = sets.groupBy("home").agg(F.ceil(volume / shard_shingles).alias("shards"))
-        self._sets = sets
+        self._sets, self._lane_shingles = sets, _SHARDS_PER_LANE * shard_shingles
 
     def _rarest(self, share_needed: str) -> Column:
         """Two sets that overlap enough have their rarest common shingle among these."""
@@ -253,17 +263,21 @@ class _ShardedIndex:
         small_enough = F.col("smallest") * (100 if earlier else self.percent) <= F.col("size") * 100
         large_enough = F.col("largest") * 100 >= F.col("size") * self.percent
         worthwhile = small_enough & large_enough & ~F.col("only_label").eqNullSafe(F.col("label"))
-        return probes.where(worthwhile).select("doc_id", "home").distinct()
+        return settle(probes.where(worthwhile).select("doc_id", "size", "home").distinct())
 
     def search(self, queries: DataFrame, earlier: bool, answer: Callable, schema: pa.Schema) -> DataFrame:
         """The rows that ``answer`` makes of each shard and the queries that may have partners in it."""
-        visiting = self._visits(queries, earlier).join(queries.drop("home"), "doc_id")
+        visits = self._visits(queries, earlier)
+        lanes = visits.groupBy("home").agg(F.ceil(F.sum("size") / self._lane_shingles).alias("lanes"))
+        visiting = visits.drop("size").join(queries.drop("home"), "doc_id")
         both = self._sets.withColumn("is_query", F.lit(False)).unionByName(visiting.withColumn("is_query", F.lit(True)))
-        own_shard = F.array(F.pmod(F.xxhash64("doc_id"), "shards"))
-        shards = F.when(F.col("is_query"), F.sequence(F.lit(0), F.col("shards") - 1)).otherwise(own_shard)
-        columns = "home", F.explode(shards).alias("shard"), "is_query", *_Document._fields
-        rows = both.join(self._homes, "home").select(*columns)
-        dealt = rows.repartition(task_count(rows.sparkSession), *_SHARD).sortWithinPartitions(*_SHARD, "is_query")
+        rows = (
+            lookup(both, self._homes.join(lanes, "home"), ["home"])
+            .withColumn("shard", _parts("shards", F.col("is_query")))
+            .withColumn("lane", _parts("lanes", ~F.col("is_query")))
+            .select(*_SEARCH, "is_query", *_Document._fields)
+        )
+        dealt = rows.repartition(task_count(rows.sparkSession), *_SEARCH).sortWithinPartitions(*_SEARCH, "is_query")
         percent = self.percent
 
         def run(batches: Batches) -> Batches:

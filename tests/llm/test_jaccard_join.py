@@ -51,6 +51,14 @@ def test_components_and_link_counts_equal_those_of_all_pairs(spark, width, perce
     assert sorted(found.collect()) == all_pairs(texts, width, percent)
 
 
+def test_no_link_is_lost_when_a_crowded_home_is_split_into_shards_and_lanes(spark):
+    rng = random.Random(11)
+    spare, base = random_words(rng, 30), random_words(rng, 70)
+    texts = [" ".join(edited(rng, base, rng.randint(1, 3), spare)) for _ in range(80)]
+    found = jaccard_components(documents(spark, texts), count_links=True, shard_shingles=100)
+    assert sorted(found.collect()) == all_pairs(texts, 5, 75)
+
+
 def test_odd_rows_and_long_texts_without_any_broadcast(spark, as_if_huge):
     long = random_words(random.Random(3), 200_000)
     rows = [(-5, " ".join(long)), (2**62, " ".join(long[9:])), (1, "a b"), (1, "a b"), (2, "a b"), (None, "a b")]
