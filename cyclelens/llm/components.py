@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclelens.sources.tables import store
@@ -26,8 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         far = F.coalesce("above", "lower")
         moved = (F.col("lower") != F.col("parent")) | F.col("above").isNotNull()
         grouped = placed.groupBy(F.greatest(near, far).alias("node"), F.least(near, far).alias("lower"))
-        changes = Observation()
-        step = grouped.agg(F.max(moved).alias("moved")).observe(changes, F.count_if("moved").alias("moved"))
-        edges = store(step).where("node != lower").drop("moved")
-        if not changes.get["moved"]:
+        step = store(grouped.agg(F.max(moved).alias("moved")))
+        edges = step.where("node != lower").drop("moved")
+        if step.where("moved").isEmpty():
             return edges.toDF("doc_id", "component_id")
