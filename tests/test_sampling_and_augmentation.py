@@ -131,7 +131,9 @@ def test_an_augmented_table_can_be_augmented_and_rebalanced_in_turn(spark, small
 
 
 def test_faulty_rows_from_awkward_cycles_pass_validation(spark, awkward_dir):
-    assert [check.passed for check in preparation.check_synthetic_anomalies(spark, awkward_dir).collect()] == [True] * 4
+    checks = preparation.check_synthetic_anomalies(spark, awkward_dir).collect()
+    rules = ["all_anomalous", "all_synthetic", "flag_columns", "label_numeric", "not_empty"]
+    assert sorted((check.check_name, check.passed) for check in checks) == [(rule, True) for rule in rules]
 
 
 def test_validation_counts_unmarked_rows_and_absent_flags(spark):
