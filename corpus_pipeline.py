@@ -7,7 +7,7 @@ the operators define, and an empty table stays empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +17,14 @@ from cyclelens.llm.batches import settle
 from cyclelens.llm.bpe import BytePairCodec
 from cyclelens.llm.decontamination import flag_contamination
 from cyclelens.llm.jaccard_join import drop_near_duplicates
+from cyclelens.llm.quality import language_column
 from cyclelens.llm.queries import TOKENIZER_FILE, corpus_table, judge_quality
 from cyclelens.llm.repeated_passages import remove_repeated_passages
 
 
-def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame], also: Sequence[str] = ()) -> DataFrame:
     """Run a step with the other columns packed away, so that none of its results can replace one of them."""
-    own = ("doc_id", "text")
+    own = ("doc_id", "text", *also)
     others = F.struct("doc_id", *(quoted(name) for name in docs.columns if name not in own))
     result = step(docs.select(*own, others.alias("others")))
     return result.select(*(F.col(name) if name in own else F.col("others")[name].alias(name) for name in docs.columns))
@@ -32,7 +33,7 @@ def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects: junk, abuse, and null or blank texts."""
     labels = corpus_table(spark, sf_dir, "labels")
-    return _keeping_columns(docs, lambda rows: judge_quality(rows, labels).where("keep"))
+    return _keeping_columns(docs, lambda rows: judge_quality(rows, labels).where("keep"), language_column(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,18 +8,29 @@ train a linear scorer on hashed features, which also judges texts that no rule h
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclelens.llm.batches import Batches, as_batches, in_tasks, pieces, with_text_columns
+from cyclelens.llm.batches import (
+    Batches,
+    as_batches,
+    blobs,
+    flat_bytes,
+    in_tasks,
+    pieces,
+    run_bounds,
+    with_text_columns,
+)
 from cyclelens.llm.heuristics import LABELLERS, Labeller, Profile, cast_votes, hash_words
-from cyclelens.llm.words import HashIndex, mix
+from cyclelens.llm.words import HashIndex, Words, mix
 from cyclelens.operators.skew import lookup
 from cyclelens.sources.storage import checkpoint
 
@@ -32,6 +43,10 @@ _PRIOR_RIGHT, _PRIOR_VOTES = 8, 10
 _EXAMPLES_PER_TASK = 2500
 _GRADIENT_STEPS, _PENALTY = 150, 1e-4
 _WEIGHTS = pa.schema({"slot": pa.int64(), "weight": pa.float64()})
+_SHORTEST_STEM, _LONGEST_STEM = 4, 12
+_LANGUAGE_RATIO = 20
+# A log-likelihood ratio that fewer than one harmless word in 20,000 reaches by chance.
+_MIN_EVIDENCE = 10
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -120,6 +135,69 @@ def _fit_scorer(labellers: Sequence[Labeller], labels: LabelModel, batches: Batc
     yield pa.record_batch([np.arange(len(weights)), weights], _WEIGHTS)
 
 
+@dataclass(frozen=True)
+class Blocklist:
+    """Lower-case words that are abusive ``everywhere``, and the ``words`` and ``stems`` that are so in one language.
+
+    Harmless words may begin like abusive ones, and a long text has a few of them by chance. So each stem comes with
+    the uses per distinct word of a text from which it counts. Listed words always count.
+    """
+
+    everywhere: Sequence[str] = ()
+    words: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    stems: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
+
+    def __contains__(self, word: str) -> bool:
+        return any(word in listed for listed in (self.everywhere, *self.words.values()))
+
+    def count(self, texts: pa.StringArray, langs: pa.Array) -> np.ndarray:
+        """How many runs of letters of each text are blocked. A text without a language is held against all lists."""
+        if not (len(self.everywhere) or self.words or self.stems):
+            return np.zeros(len(texts), np.int64)
+        runs, owners = _letter_runs(texts)
+        coded = runs.dictionary_encode()
+        forms, codes = coded.dictionary, coded.indices.to_numpy()
+        pairs = np.sort(owners << 32 | codes)
+        vocabulary = np.bincount(pairs[run_bounds(pairs)[:-1]] >> 32, minlength=len(texts))
+        suspect = self._may_block(forms)
+        at = np.flatnonzero(suspect[codes])
+        forms, codes, owners = forms.filter(suspect), np.cumsum(suspect)[codes[at]] - 1, owners[at]
+        langs = langs.cast(pa.string()).fill_null("")
+        blocked = _places(forms, self.everywhere)[codes] >= 0
+        for lang in self.words.keys() | self.stems.keys():
+            spoken = (_places(langs, [lang, ""]) >= 0)[owners]
+            blocked |= spoken & (_places(forms, self.words.get(lang, ())) >= 0)[codes]
+            stems = self.stems.get(lang, {})
+            shares = np.array(list(stems.values()))
+            for letters in set(map(len, stems)):
+                begins = _places(pc.utf8_slice_codeunits(forms, 0, letters), stems)[codes]
+                found = np.flatnonzero(spoken & (begins >= 0))
+                rows, which = owners[found], begins[found]
+                _, group, uses = np.unique(rows * len(stems) + which, return_inverse=True, return_counts=True)
+                blocked[found] |= uses[group] >= shares[which] * vocabulary[rows]
+        return np.bincount(owners[blocked], minlength=len(texts))
+
+    def _may_block(self, forms: pa.StringArray) -> np.ndarray:
+        """Which words are on any list or begin like any stem. The others need no closer look."""
+        stems = list(chain(*self.stems.values()))
+        letters = min(map(len, stems), default=0)
+        begins = _places(pc.utf8_slice_codeunits(forms, 0, letters), {stem[:letters] for stem in stems})
+        return (begins >= 0) | (_places(forms, chain(self.everywhere, *self.words.values())) >= 0)
+
+
+def _letter_runs(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The runs of letters of all texts in lower case, and the text that each belongs to."""
+    data, offsets = flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL]+", " "))
+    is_letter = (data > 127) | (data - np.uint8(ord("a")) < 26)
+    runs = Words.of(blobs(np.where(is_letter, data, np.uint8(ord(" "))), offsets))
+    return blobs(data[is_letter], np.append(0, np.cumsum(runs.ends - runs.starts))).view(pa.string()), runs.owners()
+
+
+def _places(values: pa.StringArray, among: Iterable[str]) -> np.ndarray:
+    """The position of each value in ``among``, or -1."""
+    return pc.index_in(values, pa.array(list(among), values.type)).fill_null(-1).to_numpy()
+
+
 @dataclass(frozen=True)
 class QualityClassifier:
     """A fitted label model with its labellers, and the linear scorer that it trained."""
@@ -151,54 +229,123 @@ class QualityClassifier:
         return cls(labellers, labels, weights)
 
     def apply(
-        self, docs: DataFrame, threshold: float = 0.5, blocklist: Sequence[str] = (), max_blocked: int = 1
+        self, docs: DataFrame, threshold: float = 0.5, blocklist: Blocklist | Sequence[str] = (), max_blocked: int = 1
     ) -> DataFrame:
         """Add ``quality_score`` (0 to 1), ``n_blocked`` (uses of words on the blocklist) and ``keep``.
 
         A document is kept if its score reaches the threshold and it has at most ``max_blocked`` blocked words, for
-        abuse can be perfectly good prose. A null text, or one without words, scores 0.
+        abuse can be perfectly good prose. Its ``lang``, if there is that column, tells which part of the blocklist
+        holds; a plain list of words holds in every language. A null text, or one without words, scores 0.
         """
-        weights, blocked = self.weights, hash_words(blocklist)
+        weights, blocked = self.weights, blocklist if isinstance(blocklist, Blocklist) else Blocklist(blocklist)
+        # Entries with digits or hyphens are no runs of letters, so they are looked up among the spaced words.
+        spelled = hash_words([word for word in blocked.everywhere if not word.isalpha()])
 
         def start() -> Callable:
-            index = HashIndex(blocked)
+            index = HashIndex(spelled)
 
-            def judge(texts: pa.StringArray) -> list[np.ndarray]:
+            def judge(texts: pa.StringArray, langs: pa.Array | None = None) -> list[np.ndarray]:
                 profile = Profile(texts)
                 rows, slots, values = _features(profile, profile.measures())
                 margins = np.bincount(rows, weights[slots] * values, len(texts))
                 scores = np.where(profile.n_words > 0, _sigmoid(margins), 0.0)
                 uses = np.bincount(profile.owners[index.find(profile.bare)[0]], minlength=len(texts))
+                uses += blocked.count(texts, pa.nulls(len(texts)) if langs is None else langs)
                 return [scores, uses, (scores >= threshold) & (uses <= max_blocked)]
 
             return judge
 
         added = pa.schema({"quality_score": pa.float64(), "n_blocked": pa.int64(), "keep": pa.bool_()})
-        return with_text_columns(docs, start, added)
+        return with_text_columns(docs, start, added, language_column(docs))
 
 
-def learn_blocklist(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, min_texts: int = 5, max_words: int = 10_000
-) -> list[str]:
-    """The words that set the documents labelled ``toxic`` (1, against 0) apart, the most frequent first.
+def language_column(docs: DataFrame) -> list[str]:
+    """The name of the column with the documents' language, in a list that is empty if they have none."""
+    return ["lang"] if "lang" in docs.columns else []
 
-    A word is listed if at least ``min_texts`` toxic texts and one in 300 of them have it, and it is 200 times as
-    common in them as in the others. Near copies count once, or every rare word of a much copied text would be
-    listed. About ``max_examples`` labelled rows are used at most. Rows with a null id or label are left out, a
-    document with several labels is toxic if any says so, and without both classes no word is listed.
+
+def _count_labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """How many toxic and clean texts of each language have each word. Every text has the empty word.
+
+    ``first`` and ``last`` are the lowest and the highest fingerprint of the toxic ones.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy(F.expr("bigint(doc_id) as doc_id"))
     known = known.agg(F.max("toxic").alias("toxic"))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), max(known.count(), 1)) < max_examples)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("words")
-    texts = lookup(docs.select(F.col("doc_id").cast("long"), "text"), drawn, ["doc_id"]).select("toxic", words)
-    sketch = F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, 3)
-    examples = checkpoint(texts.groupBy("toxic", sketch.alias("sketch")).agg(F.max("words").alias("words")))
-    classes = F.count_if(F.col("toxic") == 1).alias("in_toxic"), F.count_if(F.col("toxic") == 0).alias("in_clean")
-    toxic, clean = examples.agg(*classes).first()
+    lang = F.expr("coalesce(string(lang), '')" if language_column(docs) else "''").alias("lang")
+    texts = lookup(docs.select(F.col("doc_id").cast("long"), "text", lang), known, ["doc_id"])
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), 0))
+    sketch = F.xxhash64(F.slice(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), 1, 3))
+    examples = texts.withColumn("sketch", sketch).groupBy("lang", "toxic", "sketch").agg(F.max("text").alias("text"))
+    uses = examples.select("lang", "toxic", "sketch", F.explode(F.array_append(words, "")).alias("word"))
+    return uses.groupBy("lang", "word").agg(
+        F.expr("count_if(toxic = 1) as in_toxic"),
+        F.expr("count_if(toxic = 0) as in_clean"),
+        F.expr("min(if(toxic = 1, sketch, null)) as first"),
+        F.expr("max(if(toxic = 1, sketch, null)) as last"),
+    )
+
+
+def _count_stems(counts: DataFrame) -> DataFrame:
+    """The summed counts of each stem: what different words of different toxic texts share until they part."""
+    stems = counts.selectExpr("*", f"explode(sequence({_SHORTEST_STEM}, {_LONGEST_STEM})) as letters")
+    stems = stems.where("letters <= length(word)").withColumn("stem", F.expr("left(word, letters)"))
+    toxic = stems.where("in_toxic > 0").withColumn("next", F.expr("substr(word, letters + 1, 1)"))
+    shared = toxic.groupBy("lang", "stem").agg(
+        F.expr("min(first) < max(last) and min(ascii(next)) < max(ascii(next)) as is_shared")
+    )
+    stems = lookup(stems, shared.where("is_shared"), ["lang", "stem"], "left_semi")
+    return stems.groupBy("lang", F.col("stem").alias("word")).agg(*_class_sums())
+
+
+def _class_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("in_toxic", "in_clean")]
+
+
+def _telling_within_languages(counts: DataFrame) -> DataFrame:
+    """The words, and with ``is_stem`` and ``min_share`` the stems, that set a language's toxic texts apart."""
+    totals = counts.groupBy("lang").agg(
+        F.expr("sum(if(word = '', in_toxic, 0)) as toxic_texts"),
+        F.expr("sum(if(word = '', 0, in_toxic)) as toxic_words"),
+        F.expr("sum(if(word = '', 0, in_clean)) as clean_words"),
+    )
+    words = counts.where("word != ''").drop("first", "last").withColumn("is_stem", F.lit(False))
+    entries = words.unionByName(_count_stems(counts).withColumn("is_stem", F.lit(True)))
+    rated = lookup(entries.where("in_toxic > 1"), totals, ["lang"]).selectExpr(
+        "*",
+        "try_divide(in_toxic, toxic_words) as toxic_rate",
+        "try_divide(in_clean, clean_words) as clean_rate",
+        "try_divide(in_toxic + in_clean, toxic_words + clean_words) as rate",
+        "in_toxic * ln(toxic_rate / rate) + if(in_clean > 0, in_clean * ln(clean_rate / rate), 0) as evidence",
+        # Above the logarithmic mean of two Poisson rates, the higher one explains a text better.
+        "coalesce(try_divide(toxic_rate - clean_rate, ln(toxic_rate) - ln(clean_rate)), 0) as min_share",
+    )
+    frequent = rated.where("in_toxic >= toxic_texts / 300")
+    return frequent.where(f"toxic_rate >= {_LANGUAGE_RATIO} * clean_rate and evidence >= {_MIN_EVIDENCE}")
+
+
+def learn_blocklist(docs: DataFrame, labels: DataFrame, *, min_texts: int = 5) -> Blocklist:
+    """The words and stems that set the documents labelled ``toxic`` (1, against 0) apart.
+
+    A word is listed for all languages if at least ``min_texts`` toxic texts and one in 300 of them have it, and it
+    is 200 times as common in them as in the others. A small language seldom gets that far, so each ``lang`` is also
+    judged on its own texts: there a word must be 20 times as common, by more than chance explains. Few labels show
+    each form of an inflected word only once or twice, so stems are judged in that way too.
+
+    All labels are used. Near copies count once, or every rare word of a much copied text would be listed. Rows with
+    a null id or label are left out, a document with several labels is toxic if any says so, texts without a language
+    are judged together, and without both classes no word is listed.
+    """
+    counts = checkpoint(_count_labelled_words(docs, labels))
+    toxic, clean = counts.where("word = ''").agg(*_class_sums()).first()
     if not (toxic and clean):
-        return []
-    counts = examples.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(*classes)
-    telling = counts.where(F.col("in_toxic") >= max(min_texts, toxic / 300))
+        return Blocklist()
+    pooled = counts.where("word != ''").groupBy("word").agg(*_class_sums())
+    telling = pooled.where(F.col("in_toxic") >= max(min_texts, toxic / 300))
     telling = telling.where(F.col("in_toxic") / toxic >= 200 * F.col("in_clean") / clean)
-    return [row.word for row in telling.orderBy(F.desc("in_toxic"), "word").limit(max_words).collect()]
+    words, stems = {}, {}
+    for row in sorted(_telling_within_languages(counts).select("lang", "word", "is_stem", "min_share").collect()):
+        if row.is_stem:
+            stems.setdefault(row.lang, {})[row.word] = row.min_share
+        else:
+            words.setdefault(row.lang, []).append(row.word)
+    return Blocklist(sorted(row.word for row in telling.collect()), words, stems)

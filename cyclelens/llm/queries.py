@@ -10,7 +10,7 @@ from cyclelens.llm.decontamination import flag_contamination
 from cyclelens.llm.jaccard_join import jaccard_components
 from cyclelens.llm.language_model import score_by_deleted_interpolation
 from cyclelens.llm.licenses import scan_licenses
-from cyclelens.llm.quality import QualityClassifier, learn_blocklist
+from cyclelens.llm.quality import QualityClassifier, language_column, learn_blocklist
 from cyclelens.llm.repeated_passages import remove_repeated_passages
 from cyclelens.llm.spot_signatures import group_by_spot_signatures
 from cyclelens.llm.warc import PAGE_ID_PREFIX, read_warc, write_warc
@@ -92,5 +92,5 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether it is fit to keep."""
-    docs = corpus_table(spark, data_dir).select("doc_id", "text")
-    return judge_quality(docs, corpus_table(spark, data_dir, "labels")).drop("text")
+    docs, labels = corpus_table(spark, data_dir), corpus_table(spark, data_dir, "labels")
+    return judge_quality(docs.select("doc_id", "text", *language_column(docs)), labels).drop("text", "lang")

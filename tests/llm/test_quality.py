@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from cyclelens.llm import queries
 from cyclelens.llm.heuristics import LABELLERS, Profile, cast_votes
 from cyclelens.llm.quality import LabelModel, QualityClassifier, learn_blocklist
@@ -73,3 +74,45 @@ def test_the_query_keeps_clean_documents_and_rejects_junk_and_abuse(spark, mediu
     labelled = judged.merge(pd.read_parquet(f"{medium_dir}/labels.parquet"))
     kept = labelled.groupby(["quality", "toxic"]).keep.mean()
     assert judged.doc_id.is_unique and kept[1, 0] >= 0.99 and kept[0].max() <= 0.12 and kept[1, 1] <= 0.3
+
+
+@pytest.mark.parametrize("through", ["query", "stage"])
+def test_abuse_is_rejected_in_every_language(spark, medium_dir, through):
+    docs = queries.corpus_table(spark, medium_dir)
+    if through == "query":
+        good = queries.quality_scores(spark, medium_dir).where("keep")
+    else:
+        good = corpus_pipeline.keep_good_documents(spark, docs, medium_dir)
+    labelled = docs.select("doc_id", "lang").toPandas().merge(pd.read_parquet(f"{medium_dir}/labels.parquet"))
+    labelled["keep"] = labelled.doc_id.isin(good.select("doc_id").toPandas().doc_id)
+    kept = labelled.query("quality == 1").groupby(["toxic", "lang"]).keep.mean()
+    assert len(kept[1]) == 4 and kept[1].max() <= 0.1 and kept[0].min() >= 0.97
+
+
+def test_a_small_language_has_its_own_words_and_stems(spark, classifier):
+    # The languages and their insults are made up for the test.
+    rng, endings = random.Random(23), iter("abcdefghijklmnopqrstuvwx")
+    taught = [("big", 0, "")] * 50 + [("big", 0, "Wug wug.")] * 10 + [("big", 1, "Snollygoster! " * 2)] * 8
+    taught += [("small", 0, "")] * 60 + [("small", 0, "Wug."), ("small", 0, "Übzorkery.")]
+    taught += [("small", 1, " ".join(["Wug", *(f"übzork{next(endings)}" for _ in range(4))])) for _ in range(6)]
+    unseen = [
+        ("small", "Wug, you wug.", False),
+        ("big", "Wug, you wug.", True),
+        (None, "Wug, you wug.", False),
+        ("small", "¡Übzorkyn! «Übzorkzu».", False),
+        ("small", f"Übzorkyn. {prose(rng, 2000)} Übzorkzu.", True),
+        ("small", f"Wug. {prose(rng, 2000)} Wug.", False),
+        ("unlabelled", "Snollygoster, you snollygoster.", False),
+    ]
+    texts = [(lang, words) for lang, _, words in taught] + [(lang, words) for lang, words, _ in unseen]
+    rows = [(number, lang, f"{prose(rng, 20)} {words}") for number, (lang, words) in enumerate(texts)]
+    docs = literal_table(spark, rows, "doc_id bigint, lang string, text string")
+    labels = literal_table(spark, list(enumerate(toxic for _, toxic, _ in taught)), "doc_id bigint, toxic int")
+    judged = classifier.apply(docs, blocklist=learn_blocklist(docs, labels)).orderBy("doc_id").collect()
+    assert [row.keep for row in judged] == [not toxic for _, toxic, _ in taught] + [keep for *_, keep in unseen]
+
+
+def test_given_words_may_have_digits_and_hyphens(spark, classifier):
+    # The insults are made up for the test.
+    docs = documents(spark, ["You n1tw1t, you wug-face!"])
+    assert classifier.apply(docs, blocklist=["n1tw1t", "wug-face"]).first().n_blocked == 2
