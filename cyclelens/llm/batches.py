@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import batched, pairwise
 
 import numpy as np
@@ -117,12 +118,18 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting another value for the actions inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Store the rows in shared storage, and let Spark free the shuffle files that went into them at once."""
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_setting(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return store(df)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclelens.llm.bpe import BytePairCodec
+from cyclelens.llm.centroids import cluster_embeddings
 from cyclelens.llm.decontamination import flag_contamination
 from cyclelens.llm.jaccard_join import jaccard_components
 from cyclelens.llm.language_model import score_by_deleted_interpolation
 from cyclelens.llm.licenses import scan_licenses
+from cyclelens.llm.merkle import MerkleManifest, proof_digest
 from cyclelens.llm.quality import QualityClassifier, language_column, learn_blocklist
+from cyclelens.llm.repeated_bytes import remove_repeated_bytes
 from cyclelens.llm.repeated_passages import remove_repeated_passages
 from cyclelens.llm.spot_signatures import group_by_spot_signatures
 from cyclelens.llm.warc import PAGE_ID_PREFIX, read_warc, write_warc
@@ -22,7 +25,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations`` from a data folder."""
+    """Read ``documents``, ``labels``, ``benchmark``, ``pages``, ``conversations`` or ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -94,3 +97,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether it is fit to keep."""
     docs, labels = corpus_table(spark, data_dir), corpus_table(spark, data_dir, "labels")
     return judge_quality(docs.select("doc_id", "text", *language_column(docs)), labels).drop("text", "lang")
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the documents' manifest, and tell for each whether its row in the copy still folds to the root."""
+    checked = MerkleManifest.build(docs).verify(copy).withColumn("proof_sha256", proof_digest(F.col("proof")))
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses when every copy of a repeated 200-byte string goes, and what is left."""
+    cut = remove_repeated_bytes(corpus_table(spark, data_dir).select("doc_id", "text"), keep_first=False)
+    n_spans, digest = F.array_size("removed_spans").cast("long"), F.sha2("kept_bytes", 256)
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among sixteen after three rounds, with its distance and the clusters' inertia."""
+    return cluster_embeddings(corpus_table(spark, data_dir, "embeddings")).report()
