@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclelens.operators import milling
+from cyclelens.operators.cycles import assign_cycles, cycle_origins
 from cyclelens.operators.readings import flatten_sensors
 from cyclelens.operators.sheets import clean_sheets, with_parameter_columns
 from cyclelens.operators.skew import lookup
@@ -14,8 +17,9 @@ from cyclelens.sources.run_files import read_manifest, read_run_lines, run_name
 from cyclelens.sources.schemas import SCHEMAS
 from cyclelens.sources.sheet_files import read_sheet_files
 from cyclelens.sources.storage import checkpoint
-from cyclelens.sources.tables import read_table, store, write_table
+from cyclelens.sources.tables import has_line_breaks, is_csv, read_table, store, write_table
 from cyclelens.sources.telemetry_dumps import current_uploads, parse_dumps, read_dump_texts
+from cyclelens.sources.telemetry_log import read_log
 
 
 def ingested_readings(spark: SparkSession, output: str) -> DataFrame:
@@ -37,6 +41,22 @@ def ingest_dumps(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return ingested_readings(spark, output)
 
 
+def ingest_log(spark: SparkSession, log: str, output: str) -> DataFrame:
+    """Read one JSON Lines log of any size into ``readings``, and set its broken lines aside in ``quarantine``.
+
+    Readings are numbered in file order, and placed in cycles from their station's first valid time in that order.
+    A rerun replaces both tables. Returns the readings.
+    """
+    lines = read_log(spark, log)
+    readings = lines.where("reason is null").drop("reason", "text")
+    broken = lines.where("reason is not null").select("line_no", "reason", "text")
+    return run_together(
+        spark,
+        lambda: store(assign_cycles(readings, cycle_origins(readings, "reading_no")), f"{output}/readings"),
+        partial(write_table, broken, f"{output}/quarantine"),
+    )[0]
+
+
 def flatten_readings(spark: SparkSession, readings: str, output: str) -> DataFrame:
     """Write the readings as ``wide_readings``, with a typed column per sensor, and return them."""
     wide = flatten_sensors(read_table(spark, readings, SCHEMAS["telemetry_readings"]))
@@ -84,4 +104,4 @@ def convert_table(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy a table into the format that the target's name tells, and return it as read back."""
     table = read_table(spark, source)
     write_table(table, target)
-    return read_table(spark, target, table.schema)
+    return read_table(spark, target, table.schema, is_csv(target) and has_line_breaks(table))

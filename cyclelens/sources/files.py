@@ -1,74 +1,52 @@
-"""Folders of raw text files.
+"""Folders of raw text files, on any file system that the session can open.
 
 Spark's readers pass over empty files, and over names that begin with an underscore or a dot. Raw deliveries have
-both, and each must be loaded or reported. So tasks list the folders through ``pyarrow.fs``, and read the few
-files that Spark won't.
+both, and each must be loaded or reported. So folders are listed through Hadoop, with the session's own settings and
+credentials, and the few hidden files are read from copies with plain names in the shared folder.
 """
 
 from __future__ import annotations
 
-import io
+import json
 import re
-from collections.abc import Iterator
-from functools import partial
-from itertools import batched
-from urllib.parse import quote
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclelens.session import ship_with_tasks, task_count
-from cyclelens.sources.storage import absolute_path, checkpoint, exists, qualified_path
+from cyclelens.sources.lines import read_lines
+from cyclelens.sources.storage import absolute_path, checkpoint, copy_file, entries_of, exists, scratch_folder
 from cyclelens.sources.tables import literal_table
 
 # What writers leave beside their data: checksums, markers and unfinished attempts.
-_BOOKKEEPING = r"(\A|/)(\.[^/]*\.crc\z|_SUCCESS\z|_FINISHED\z|_temporary(/|\z))"
-# The path segments that Spark's file index skips.
+_BOOKKEEPING = re.compile(r"\..*\.crc|_SUCCESS|_FINISHED|_temporary")
+# The path segments that Spark's file index skips, or doesn't take for data.
 _HIDDEN = r"(\A|/)(_[^/=]*|\.[^/]*|[^/]*\._COPYING_)(/|\z)"
-_ENTRY_SCHEMA = "path string, bytes bigint"
-_ROWS_PER_BATCH = 4096
+_REQUESTS_AT_ONCE = 16
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
-    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    location = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     prefix = absolute_path(spark, folder).rstrip("/") + "/"
-    return F.substr(location, F.instr(location, prefix) + len(prefix)).alias("path")
-
-
-def locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """For use in a task: the file system and the path there of what ``qualified_path`` gives."""
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
-
-
-def open_text(uri: str, newline: str) -> io.TextIOWrapper:
-    """For use in a task: a UTF-8 file as a stream, without any byte order mark."""
-    files, path = locate(uri)
-    return io.TextIOWrapper(files.open_input_stream(path, compression=None), "utf-8-sig", "replace", newline)
-
-
-def _list_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The entries of the folders at ``path``; a folder has no size."""
-    files, top = locate(root)
-    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-        entries = files.get_file_info(pyarrow.fs.FileSelector(f"{top}/{folder}".rstrip("/"), recursive=recursive))
-        for some in batched(entries, _ROWS_PER_BATCH):
-            sizes = pa.array([entry.size for entry in some], pa.int64())
-            yield pa.record_batch({"path": [entry.path[len(top) + 1 :] for entry in some], "bytes": sizes})
+    return F.substr(location, F.instr(location, prefix) + len(prefix))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path`` and the ``bytes`` of every file at any depth. Subfolders are walked side by side."""
+    """The relative ``path`` and the ``bytes`` of every file at any depth. Subfolders are listed side by side."""
     if not exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
-    walk, is_data = partial(_list_folders, qualified_path(spark, folder)), ~F.col("path").rlike(_BOOKKEEPING)
-    start = literal_table(spark, [("",)], "path string")
-    top = checkpoint(start.mapInArrow(partial(walk, False), _ENTRY_SCHEMA).where(is_data))
-    if (subfolders := top.where("bytes is null")).isEmpty():
-        return top
-    deeper = subfolders.repartition(task_count(spark)).mapInArrow(partial(walk, True), _ENTRY_SCHEMA).where(is_data)
-    return checkpoint(top.union(deeper).where("bytes is not null"))
+
+    def listing(prefix: str) -> list[tuple[str, int | None]]:
+        entries = entries_of(spark, f"{folder}/{prefix}")
+        return [(prefix + name, size) for name, size in entries if not _BOOKKEEPING.fullmatch(name)]
+
+    files, prefixes = [], [""]
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        while prefixes:
+            entries = [entry for some in pool.map(listing, prefixes) for entry in some]
+            files += [(path, size) for path, size in entries if size is not None]
+            prefixes = [f"{path}/" for path, size in entries if size is None]
+    return checkpoint(literal_table(spark, files, "path string, bytes bigint"))
 
 
 def has_suffix(suffix: str, path: str = "path") -> Column:
@@ -76,29 +54,21 @@ def has_suffix(suffix: str, path: str = "path") -> Column:
     return F.lower(path).endswith(suffix)
 
 
-def _read_hidden(root: str, whole_files: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        with open_text(f"{root}/{path}", newline="\n") as file:
-            texts = [file.read()] if whole_files else (line.removesuffix("\n") for line in file)
-            for some in batched(texts, _ROWS_PER_BATCH):
-                yield pa.record_batch({"path": [path] * len(some), "block": [0] * len(some), "text": some})
+def _read_copies(spark: SparkSession, folder: str, paths: list[str], whole_files: bool) -> DataFrame:
+    copies = scratch_folder(spark, "hidden")
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        list(pool.map(lambda no: copy_file(spark, f"{folder}/{paths[no]}", f"{copies}/{no}"), range(len(paths))))
+    original = F.from_json(F.lit(json.dumps(paths)), "array<string>")[F.substring_index("path", "/", -1).cast("int")]
+    return read_lines(spark, copies, wholetext=whole_files).withColumn("path", original)
 
 
 def read_texts(files: DataFrame, folder: str, suffix: str, whole_files: bool) -> DataFrame:
-    """The ``path`` and ``text`` of the folder's non-empty ``files`` with a suffix, a row per file or per line.
-
-    ``block`` is the byte at which the row's part of its file begins.
-    """
+    """The relative ``path, block, text`` of the folder's non-empty ``files`` with a suffix, per file or per line."""
     spark, is_hidden = files.sparkSession, F.col("path").rlike(_HIDDEN)
     pattern = "*" + "".join(f"[{letter}{letter.upper()}]" if letter.isalpha() else letter for letter in suffix)
-    reader = spark.read.schema("text string").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    rows = reader.text(folder, wholetext=whole_files, lineSep="\n")
-    texts = rows.select(_relative_path(spark, folder), F.col("_metadata.file_block_start").alias("block"), "text")
-    if (hidden := files.where(is_hidden & has_suffix(suffix) & (F.col("bytes") > 0))).isEmpty():
+    rows = read_lines(spark, folder, recursiveFileLookup=True, pathGlobFilter=pattern, wholetext=whole_files)
+    texts = rows.withColumn("path", _relative_path(spark, folder))
+    hidden = files.where(is_hidden & has_suffix(suffix) & (F.col("bytes") > 0)).select("path").collect()
+    if not hidden:
         return texts
-    read = partial(_read_hidden, qualified_path(spark, folder), whole_files)
-    others = hidden.repartition(task_count(spark)).mapInArrow(read, "path string, block bigint, text string")
-    return texts.where(~is_hidden).union(others)
-
-
-ship_with_tasks(__name__)
+    return texts.where(~is_hidden).union(_read_copies(spark, folder, [path for (path,) in hidden], whole_files))

@@ -16,7 +16,7 @@ from cyclelens.sources.tables import read_table
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The list of runs, with ``filename`` and ``wear``. Without ``entry_id``, its stored order counts."""
-    manifest = read_table(spark, path)
+    manifest = read_table(spark, path, in_order=True)
     require_columns(manifest, "filename", "wear")
     if "entry_id" not in manifest.columns:
         manifest = checkpoint(manifest.withColumn("entry_id", F.monotonically_increasing_id()))

@@ -5,51 +5,29 @@ A sheet may also be a folder ``<sheet_no>_<name>`` of CSV parts, which are taken
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Iterator
-from functools import partial
-from itertools import batched
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclelens.operators.series import number_across_parts
-from cyclelens.session import ship_with_tasks, task_count
-from cyclelens.sources.files import has_suffix, list_files, open_text
-from cyclelens.sources.storage import checkpoint, qualified_path
+from cyclelens.sources.csv_records import join_records, split_cells
+from cyclelens.sources.files import has_suffix, list_files, read_texts
+from cyclelens.sources.storage import checkpoint
 
 _SHEET_PATH = r"\A(-?\d+)/(-?\d+)_([^/]*?)(?:\.(?i:csv)\z|/)"
-_LONGEST_CELL = 2**31 - 1
-_RECORDS_PER_BATCH = 4096
-
-
-def _split_records(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spark's CSV reader needs a fixed width and drops blank lines, which count towards a sheet's size."""
-    csv.field_size_limit(_LONGEST_CELL)
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        with open_text(f"{root}/{path}", newline="") as file:
-            for some in batched(enumerate(csv.reader(file)), _RECORDS_PER_BATCH):
-                numbers, records = zip(*some)
-                cells = pa.array(records, pa.list_(pa.string()))
-                yield pa.record_batch({"path": [path] * len(some), "record_no": numbers, "cells": cells})
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of the folder's sheets, of any widths, and the ``path`` and ``reason`` of each file that gave none."""
+    """The rows of the folder's sheets, of any widths, and the ``path`` and ``reason`` of each file that gave none.
+
+    Spark's CSV reader won't do: it needs a fixed width, and drops the blank lines that count towards a sheet's size.
+    """
     station, number, name = (F.regexp_extract("path", _SHEET_PATH, group) for group in (1, 2, 3))
     place = {"station_id": station.try_cast("bigint"), "sheet_no": number.try_cast("int"), "sheet_name": name}
-    reason = (
-        F.when(~has_suffix(".csv"), "not_csv")
-        .when(place["station_id"].isNull() | place["sheet_no"].isNull(), "misnamed")
-        .when(F.col("bytes") == 0, "empty_file")
-    )
-    files = list_files(spark, folder).select("path", reason.alias("reason"))
-    sheets = files.where("reason is null").repartition(task_count(spark))
-    split = partial(_split_records, qualified_path(spark, folder))
-    rows = checkpoint(sheets.mapInArrow(split, "path string, record_no bigint, cells array<string>").withColumns(place))
+    is_misnamed = place["station_id"].isNull() | place["sheet_no"].isNull()
+    reason = F.when(~has_suffix(".csv"), "not_csv").when(is_misnamed, "misnamed").when(F.col("bytes") == 0, "empty_file")
+    files = list_files(spark, folder)
+    records = join_records(read_texts(files, folder, ".csv", whole_files=False).where(~is_misnamed))
+    rows = checkpoint(records.withColumns({**place, "cells": split_cells(F.col("text"))}).drop("text"))
     numbered = number_across_parts(rows, ["station_id", "sheet_no", "path"], "record_no", "row_id")
-    return numbered.select("row_id", *place, "cells"), files.where("reason is not null")
-
-
-ship_with_tasks(__name__)
+    skipped = files.select("path", reason.alias("reason")).where("reason is not null")
+    return numbered.select("row_id", *place, "cells"), skipped

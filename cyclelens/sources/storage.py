@@ -52,9 +52,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df
 
 
+def _hadoop_settings(spark: SparkSession):
+    """What Spark's own readers use: the cluster's settings, and over them the session's."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(_hadoop_settings(spark)), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -75,6 +80,19 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.globStatus(location) or ()]
 
 
+def entries_of(spark: SparkSession, folder: str) -> list[tuple[str, int | None]]:
+    """The name and size of everything in a folder, hidden or not; a subfolder has no size."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location)
+    return [(entry.getPath().getName(), None if entry.isDirectory() else entry.getLen()) for entry in entries]
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file to a new path, which may be on another file system."""
+    settings = _hadoop_settings(spark)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_locate(spark, source), *_locate(spark, target), False, settings)
+
+
 def holds_only_table_parts(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder with nothing in it but what a table write leaves there."""
     file_system, location = _locate(spark, path)
@@ -88,10 +106,10 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and host, as a program outside Spark needs it."""
+def resolved_path(spark: SparkSession, path: str) -> str:
+    """Where an existing path really is, with scheme and host and without mounts, for a program outside Spark."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    return file_system.resolvePath(location).toString()
 
 
 def create_folder(spark: SparkSession, path: str) -> None:
@@ -130,13 +148,21 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_FINISHED}")
 
 
-def numbered_folder(parent: str, kind: str, number: int) -> str:
-    """The path of one of a sequence of folders, such as a table's batches or a model's versions."""
-    return f"{parent}/{kind}-{number:08d}"
+def finished_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
+    """The numbers that follow the prefix in the names of finished folders, in rising order."""
+    file_system, pattern = _locate(spark, f"{parent}/{prefix}*/{_FINISHED}")
+    folders = (marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
+    return sorted(int(name.removeprefix(prefix)) for name in folders)
 
 
-def finished_numbers(spark: SparkSession, parent: str, kind: str) -> list[int]:
-    """The numbers of the finished folders of a sequence, in rising order."""
-    file_system, pattern = _locate(spark, f"{parent}/{kind}-*/{_FINISHED}")
-    folders = (marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
-    return sorted(int(name.removeprefix(f"{kind}-")) for name in folders)
+def next_version(spark: SparkSession, path: str) -> str:
+    """An unused folder for a new version of what is saved under ``path``. It counts once it is marked finished."""
+    begun = (int(name.removeprefix("version-")) for name in names_in(spark, path, "version-" + "[0-9]" * 8))
+    return f"{path}/version-{max(begun, default=0) + 1:08d}"
+
+
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the last finished version under ``path``."""
+    if not (versions := finished_numbers(spark, path, "version-")):
+        raise FileNotFoundError(f"nothing was completely saved under {path}")
+    return f"{path}/version-{versions[-1]:08d}"

@@ -15,12 +15,12 @@ from pyspark.sql.types import StructType
 from cyclelens.functions.sql_text import finite_sql, quoted
 from cyclelens.functions.times import parse_time
 from cyclelens.session import keep_wide_plans_compiled, run_together
+from cyclelens.sources.csv_records import CsvLines, CsvRecords, ends_open
 from cyclelens.sources.schemas import SCHEMAS
 from cyclelens.sources.storage import absolute_path, exists, holds_only_table_parts, scratch_folder
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # RFC 4180 quoting, with padding and line breaks kept.
-_CSV_READING = {"header": True, "escape": '"', "enforceSchema": False}
 _CSV_WRITING = {
     "header": True,
     "escape": '"',
@@ -35,41 +35,60 @@ def _format_of(path: str) -> str:
     return {"csv": "csv", "json": "json", "jsonl": "json"}.get(suffix, "parquet")
 
 
+def is_csv(path: str) -> bool:
+    """Whether a table's name says that it is CSV."""
+    return _format_of(path) == "csv"
+
+
 def nulls_for_non_finite(df: DataFrame) -> DataFrame:
     """Turn NaN and infinity into null, the library's only missing value."""
     names = ((quoted(name), dtype in ("double", "float")) for name, dtype in df.dtypes)
     return df.selectExpr(*(f"{finite_sql(name)} as {name}" if is_float else name for name, is_float in names))
 
 
-def _csv_options(spark: SparkSession, path: str) -> dict:
-    """Files are read in parallel blocks unless a quoted field spans lines, which leaves a line with an open quote."""
-    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return {**_CSV_READING, "multiLine": not open_quotes.isEmpty()}
-
-
-def _read_untyped_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Infer the types, but read times as UTC; Spark would take them in the session's zone."""
-    options = _csv_options(spark, path)
-    inferred = spark.read.csv(path, inferSchema=True, **options).dtypes
+def _read_csv(
+    spark: SparkSession, path: str, schema: StructType | None, line_breaks: bool | None, in_order: bool
+) -> DataFrame:
+    if line_breaks is None:
+        line_breaks = not spark.read.text(path).where(ends_open(F.col("value"))).isEmpty()
+    files = CsvRecords.read(spark, path, in_order) if line_breaks else CsvLines(spark, path)
+    if schema is not None:
+        return files.rows(schema)
+    # Times are read as text and parsed as UTC; Spark would take them in the session's zone.
+    inferred = files.inferred_types()
     times = {name: F.col(quoted(name)) for name, dtype in inferred if dtype == "timestamp"}
-    schema = ", ".join(f"{quoted(name)} {'string' if name in times else dtype}" for name, dtype in inferred)
+    fields = ", ".join(f"{quoted(name)} {'string' if name in times else dtype}" for name, dtype in inferred)
     parsed = {name: F.coalesce(parse_time(text), text.try_cast("timestamp_ntz")) for name, text in times.items()}
-    return spark.read.csv(path, schema, **options).withColumns(parsed)
+    return files.rows(_as_struct(fields)).withColumns(parsed)
+
 
+def _as_struct(schema: StructType | str | None) -> StructType | None:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+
+def read_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    line_breaks: bool | None = None,
+    in_order: bool = False,
+) -> DataFrame:
     """Read a file or folder: CSV or JSON Lines if its name ends that way, otherwise Parquet.
 
-    Types are inferred unless a schema is given. Empty CSV fields and non-finite numbers become null.
+    Types are inferred unless a schema is given. Empty CSV fields and non-finite numbers become null. A large CSV file
+    is read by many tasks, also if quoted fields have ``line_breaks``; declaring whether they do saves a scan. Only
+    such a file's rows lose their stored order, unless they are wanted ``in_order``.
     """
     keep_wide_plans_compiled(spark)
-    if _format_of(path) != "csv":
-        rows = spark.read.load(path, _format_of(path), schema)
-    elif schema is None:
-        rows = _read_untyped_csv(spark, path)
-    else:
-        rows = spark.read.csv(path, schema, **_csv_options(spark, path))
-    return nulls_for_non_finite(rows)
+    if is_csv(path):
+        return nulls_for_non_finite(_read_csv(spark, path, _as_struct(schema), line_breaks, in_order))
+    return nulls_for_non_finite(spark.read.load(path, _format_of(path), schema))
+
+
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether the table would have quoted line breaks as CSV. Only its text columns are read."""
+    texts = [F.lit("".join(df.columns)), *(quoted(name) for name, dtype in df.dtypes if dtype == "string")]
+    return not df.where(F.concat_ws("", *texts).rlike(r"[\r\n]")).isEmpty()
 
 
 def _save_mode(df: DataFrame, path: str) -> str:
@@ -88,7 +107,7 @@ def _save_mode(df: DataFrame, path: str) -> str:
 def write_table(df: DataFrame, path: str) -> None:
     """Write the rows as a folder in the format that its name tells, in place of an earlier result."""
     mode = _save_mode(df, path)
-    if _format_of(path) == "csv":
+    if is_csv(path):
         nulls_for_non_finite(df).write.save(path, "csv", mode, timestampNTZFormat=_MICROSECONDS, **_CSV_WRITING)
     else:
         df.write.save(path, _format_of(path), mode, timestampNTZFormat=_MICROSECONDS)
@@ -132,6 +151,6 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of settings or fitted values. Sent as Arrow, they need no Python worker to be read."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = _as_struct(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1,6 +1,6 @@
 """Telemetry dumps: JSON objects from a time to ``{"Sensor_values": {...}, "Images": [...]}``.
 
-A dump can't be split, so the work spreads over files.
+A dump can't be split, so the work spreads over files. One too large for a task belongs in a log (``telemetry_log``).
 """
 
 from __future__ import annotations
@@ -54,11 +54,12 @@ def current_uploads(files: DataFrame, folder: str) -> DataFrame:
     return checkpoint(uploads.select("file_id", "station_id", "file_path", "stored_as", reason.alias("reason")))
 
 
-def parse_dumps(dumps: DataFrame) -> DataFrame:
+def parse_dumps(dumps: DataFrame, with_station: bool = False) -> DataFrame:
     """Replace ``json_text`` by a row per member, in file order and with repeated keys kept.
 
     The new columns are ``entry_no, time_key, reading_at, sensor_values, images`` and ``reason``. A dump
-    without members keeps one row with a null ``entry_no``; if it is broken, ``reason`` says how.
+    without members keeps one row with a null ``entry_no``; if it is broken, ``reason`` says how. ``with_station``
+    also reads each member's own ``station_id``.
     """
     text = F.col("json_text")
     # from_json ignores whatever follows the first value. Inside a list with a last element that the dump
@@ -83,13 +84,16 @@ def parse_dumps(dumps: DataFrame) -> DataFrame:
     places = F.transform(bodies, lambda body, place: F.when(body.startswith("?"), place))
     quoting = F.when(text.rlike(_OBJECT_IN_STRING), F.array_compact(places))
     body = F.when(F.array_contains("_quoting", F.col("entry_no")), None).otherwise(F.col("_body"))
+    schema = f"{_ENTRY_SCHEMA}, station_id string" if with_station else _ENTRY_SCHEMA
+    station = [F.col("_entry.station_id").try_cast("bigint").alias("station_id")] if with_station else []
     return (
         dumps.withColumns({"_listed": listed, "_quoting": quoting})
         .withColumn("reason", reason)
         .select(*kept, "reason", "_quoting", F.posexplode_outer(members).alias("entry_no", "time_key", "_body"))
-        .withColumn("_entry", F.from_json(body, _ENTRY_SCHEMA, _STRICT_JSON))
+        .withColumn("_entry", F.from_json(body, schema, _STRICT_JSON))
         .select(
             *kept,
+            *station,
             "entry_no",
             "time_key",
             parse_time(F.col("time_key")).alias("reading_at"),

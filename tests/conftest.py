@@ -1,6 +1,7 @@
 """Fixtures that all tests share: one local session and the folders of test tables."""
 
 import os
+import uuid
 
 import pytest
 
@@ -63,3 +64,12 @@ def empty_dir(spark, tmp_path_factory):
 def as_if_huge(spark):
     with paths_for_large_data(spark):
         yield
+
+
+@pytest.fixture
+def mount(spark, tmp_path):
+    """The test's folder under an address that is known only to this session's Hadoop settings."""
+    table = uuid.uuid4().hex
+    spark.conf.set(setting := f"fs.viewfs.mounttable.{table}.link./raw", tmp_path.as_uri())
+    yield f"viewfs://{table}/raw"
+    spark.conf.unset(setting)
