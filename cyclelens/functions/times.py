@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def parse_time(text: Column) -> Column:
     return wall_clock - offset * F.expr("interval 1 minute")
 
 
-def time_literal(moment: datetime) -> Column:
+def time_literal(moment: date) -> Column:
     """A zoneless timestamp literal; ``lit`` would read it in the machine's zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 

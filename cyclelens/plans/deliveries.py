@@ -7,18 +7,21 @@ that a day may be delivered in any number of parts, and any part any number of t
 
 from __future__ import annotations
 
-from datetime import date
-from functools import partial
+from collections.abc import Collection
+from datetime import date, timedelta
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclelens.functions.times import time_literal
 from cyclelens.operators.cycles import CYCLE_KEY, CYCLE_SECONDS, assign_cycles, cycle_origins
 from cyclelens.operators.readings import once_per_reading, timed_readings, untimed_readings, with_sensors
 from cyclelens.session import run_together
 from cyclelens.sources.schemas import SCHEMAS
 from cyclelens.sources.storage import checkpoint, scratch_folder
-from cyclelens.sources.stored_table import StoredTable, day_number
+from cyclelens.sources.stored_table import StoredTable
 from cyclelens.sources.tables import read_table
 
 _TRACKED_SENSOR = "Q_VFD1_Temperature"
@@ -93,9 +96,9 @@ def _merged(parts: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _enter_in_ledger(delivered: DataFrame, days: list[int], ledger: StoredTable, output: str) -> None:
+def _enter_in_ledger(delivered: DataFrame, days: Collection[date], ledger: StoredTable, output: str) -> None:
     """Add a batch for each day that has new readings, oldest first."""
-    fresh = _new_readings(delivered, ledger.read(parts=days), output)
+    fresh = _new_readings(delivered, ledger.read(days=days), output)
     for batch_no, (day,) in enumerate(sorted(fresh.select("day").distinct().collect()), len(ledger.batches())):
         ledger.write(batch_no, fresh.where(F.col("day") == day))
 
@@ -107,25 +110,40 @@ def _catch_up(cycles: StoredTable, ledger: StoredTable) -> None:
         cycles.write(batch_no, _merged(_cycle_parts(readings), cycles.matching(readings, CYCLE_KEY, batch_no)))
 
 
-def apply_deliveries(spark: SparkSession, readings: str, output: str, through: str | None = None) -> DataFrame:
+def received_on(days: Collection[date]) -> Column:
+    """Whether a reading came on one of the days, as ranges of ``received_at`` that can be pushed to the scan."""
+    one_day = timedelta(days=1)
+    firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-one_day, one_day))
+    return reduce(or_, (_since(first) & ~_since(last + one_day) for first, last in zip(firsts, lasts)))
+
+
+def _since(day: date) -> Column:
+    return F.col("received_at") >= time_literal(day)
+
+
+def apply_deliveries(
+    spark: SparkSession, readings: str, output: str, through: str | None = None, since: str | None = None
+) -> DataFrame:
     """Merge every reading that is not yet in ``cycles`` into that table, day by day and oldest first.
 
     ``readings`` may be all deliveries so far, or just new ones. A day is looked at again whenever the count or the
-    checksum of its ids has changed, so the job may run at any time; ``through`` holds later days back. Readings
-    without a valid time go to ``quarantine``. Returns the stored cycles.
+    checksum of its ids has changed, so the job may run at any time. ``through`` holds later days back, and ``since``
+    spares earlier ones that check. Readings without a valid time go to ``quarantine``. Returns the stored cycles.
     """
     cycles, quarantine = delivered_cycles(spark, output), undeliverable_readings(spark, output)
     ledger = StoredTable(spark, f"{output}/applied", _LEDGER_SCHEMA, time_column="day")
-    seen = StoredTable(spark, f"{output}/days", "day_no int, rows bigint, checksum decimal(38, 0)")
+    seen = StoredTable(spark, f"{output}/days", "day date, rows bigint, checksum decimal(38, 0)")
     delivered = read_table(spark, readings, SCHEMAS["telemetry_readings"]).withColumn("day", F.to_date("received_at"))
+    if since:
+        delivered = delivered.where(_since(date.fromisoformat(since)))
     if through:
-        delivered = delivered.where(F.col("day") <= date.fromisoformat(through))
+        delivered = delivered.where(~_since(date.fromisoformat(through) + timedelta(days=1)))
 
-    day_no, checksum = day_number(F.col("day")), F.sum(F.xxhash64("reading_id").cast("decimal(28, 0)"))
-    contents = delivered.groupBy(day_no.alias("day_no")).agg(F.count("*").alias("rows"), checksum.alias("checksum"))
+    checksum = F.sum(F.xxhash64("reading_id").cast("decimal(28, 0)"))
+    contents = delivered.groupBy("day").agg(F.count("*").alias("rows"), checksum.alias("checksum"))
     changed = checkpoint(contents.join(seen.read(), seen.columns, "left_anti"))
-    if days := [row.day_no for row in changed.collect()]:
-        delivered = delivered.where(day_no.isin(days))
+    if days := {row.day for row in changed.collect()}:
+        delivered = delivered.where(received_on(days))
         set_aside = partial(quarantine.write, len(quarantine.batches()), untimed_readings(delivered))
         run_together(spark, partial(_enter_in_ledger, delivered, days, ledger, output), set_aside)
         seen.write(len(seen.batches()), changed)

@@ -1,38 +1,26 @@
-"""A partitioned Parquet table that takes changes in numbered batches."""
+"""Changes kept as ordinary Parquet, partitioned by batch and by day. The current row of a key is its newest."""
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cyclelens.sources.storage import is_finished, mark_finished, names_in, numbered_folder, read_text, write_text
-
-Layout = dict[str, list[str]]
-
-
-def day_number(moment: Column) -> Column:
-    """The partition that holds a time."""
-    return F.unix_date(moment.cast("date"))
+from cyclelens.sources.storage import finished_numbers, is_finished, mark_finished
+from cyclelens.sources.tables import literal_table
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table whose rows are upserted by ``keys``, or only appended if it has no keys.
+    """Rows under ``path/batch_no=N/stored_day=D``, upserted by ``keys``, or only appended if there are none.
 
-    Batches are numbered from 0 without gaps. Each writes just its changed rows to a folder of its own, with a list
-    of the folders that now make up each partition, and readers take the newest row of each key. So a batch costs
-    what it changes, a half-written batch is never seen, and one that is applied again changes nothing.
-
-    Rows are partitioned by the day of ``time_column``, and kept in every day up to that of ``until_column``. Without
-    one, they are dealt to ``buckets`` by their keys. A new version of a row must cover the old one's partitions.
-    When a partition has ``compact_every`` folders, the changed partitions are rewritten with the rows that are
-    ``still_wanted``; the others are left alone.
+    A batch writes just its changed rows and then a marker, so a half-written batch is never read and one that is
+    applied again changes nothing. A row is stored under the day of ``time_column``, if there is one, and under every
+    further day up to that of ``until_column``. A new version of a row must cover the old one's days.
     """
 
     spark: SparkSession
@@ -41,9 +29,6 @@ class StoredTable:
     keys: tuple[str, ...] = ()
     time_column: str | None = None
     until_column: str | None = None
-    buckets: int = 1
-    compact_every: int = 100
-    still_wanted: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -51,105 +36,54 @@ class StoredTable:
         return StructType.fromDDL(self.schema).names
 
     def batches(self) -> range:
-        """The numbers of the finished batches, found by bisection instead of a listing."""
-
-        def is_open(number: int) -> bool:
-            return not is_finished(self.spark, numbered_folder(self.path, "batch", number))
-
-        beyond = 0
-        while not is_open(beyond):
-            beyond = 2 * beyond + 1
-        return range(bisect_left(range(beyond), True, beyond // 2, key=is_open))
+        """The numbers of the finished batches."""
+        return range(max(finished_numbers(self.spark, self.path, "batch_no="), default=-1) + 1)
 
     def write(self, batch_no: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Upsert ``rows`` and withdraw ``removed`` rows as one batch, unless that batch is finished."""
-        changes = rows.select(*self.columns, F.lit(False).alias("_removed"))
+        if is_finished(self.spark, folder := f"{self.path}/batch_no={batch_no}"):
+            return
+        changes = rows.select(*self.columns, F.lit(False).alias("is_removed"))
         if removed is not None:
-            withdrawn = removed.select(*set(self.columns) & set(removed.columns), F.lit(True).alias("_removed"))
-            changes = changes.unionByName(withdrawn, allowMissingColumns=True)
-        self._write_once("batch", batch_no, self._with_parts(changes), self._layout(batch_no))
-        if any(len(folders) >= self.compact_every for folders in self._layout(batch_no + 1).values()):
-            self.compact()
+            changes = changes.union(removed.select(*self.columns, F.lit(True)))
+        if self.time_column:
+            days = F.sequence(F.to_date(self.time_column), F.to_date(self.until_column or self.time_column))
+            changes = changes.withColumn("stored_day", F.explode_outer(days))
+            changes = changes.sortWithinPartitions("stored_day", self.time_column)
+        changes.write.parquet(folder, "overwrite", ["stored_day"] if self.time_column else [])
+        mark_finished(self.spark, folder)
 
     def batch(self, batch_no: int) -> DataFrame:
-        """The rows that one batch upserted."""
-        changes = self._scan([numbered_folder(self.path, "batch", batch_no)])
-        return changes.where("not _removed").select(*self.columns)
+        """The rows that one finished batch upserted."""
+        return self._changes(batch_no + 1).where(f"batch_no = {batch_no} and not is_removed").select(*self.columns)
 
     def read(
-        self, before: int | None = None, where: Column | None = None, parts: Collection | None = None
+        self, before: int | None = None, where: Column | None = None, days: Collection[date] | None = None
     ) -> DataFrame:
-        """The table now, or as it stood before batch ``before``; only the partitions ``parts`` if given.
+        """The table now, or as it stood before batch ``before``; only the partitions of ``days`` if given.
 
-        ``where`` reaches the Parquet scan, whose files are in time order. If it holds for one version of a row,
-        it must hold for all later ones.
+        ``where`` reaches the Parquet scan. If it holds for one version of a row, it must hold for all later ones.
         """
-        versions = self._versions(before, parts)
-        return self._newest(versions if where is None else versions.where(where))
+        changes = self._changes(before, days)
+        return self._newest(changes if where is None else changes.where(where))
 
     def matching(
-        self, wanted: DataFrame, on: Sequence[str], before: int | None = None, parts: Collection | None = None
+        self, wanted: DataFrame, on: Sequence[str], before: int | None = None, days: Collection[date] | None = None
     ) -> DataFrame:
-        """The rows that agree in ``on`` with a wanted one; no other version of any row is merged.
+        """The rows that agree in ``on`` with a wanted one, among ``days`` or else among the wanted rows' own days."""
+        if days is None and self.time_column and before != 0:
+            days = wanted.agg(F.collect_set(F.to_date(self.time_column))).first()[0]
+        return self._newest(self._changes(before, days).join(wanted.select(*on).distinct(), list(on), "left_semi"))
 
-        Only ``parts`` are opened, by default the partitions that the wanted rows would be stored in.
-        """
-        if not self._layout(before):
-            return self.read(before)
-        if parts is None:
-            parts = [part for (part,) in self._with_parts(wanted).select("_part").distinct().collect()]
-        return self._newest(self._versions(before, parts).join(wanted.select(*on).distinct(), list(on), "left_semi"))
-
-    def compact(self) -> None:
-        """Rewrite each partition that has changed since its last compaction as a single folder."""
-        count = len(self.batches())
-        layout = self._layout(count)
-        settled = {part: folders for part, folders in layout.items() if folders[-1].startswith("snapshot")}
-        if changed := [int(part) for part in layout.keys() - settled.keys()]:
-            current = self.read(count, parts=changed).transform(self.still_wanted or (lambda rows: rows))
-            rows = self._with_parts(current.withColumn("_removed", F.lit(False))).where(F.col("_part").isin(changed))
-            self._write_once("snapshot", count - 1, rows.repartitionByRange(*self._order()), settled)
-
-    def _with_parts(self, rows: DataFrame) -> DataFrame:
-        if self.until_column:
-            days = F.sequence(day_number(F.col(self.time_column)), day_number(F.col(self.until_column)))
-            return rows.withColumn("_part", F.explode(days))
-        if self.time_column:
-            return rows.withColumn("_part", F.coalesce(day_number(F.col(self.time_column)), F.lit(0)))
-        return rows.withColumn("_part", F.pmod(F.hash(F.lit(0), *self.keys), self.buckets))
-
-    def _order(self) -> list[str]:
-        return ["_part", *filter(None, [self.time_column]), *self.keys]
-
-    def _write_once(self, kind: str, number: int, rows: DataFrame, layout: Layout) -> None:
-        folder = numbered_folder(self.path, kind, number)
-        if not is_finished(self.spark, folder):
-            stamped = rows.withColumn("_batch", F.lit(number).cast("bigint")).sortWithinPartitions(*self._order())
-            stamped.write.parquet(folder, mode="overwrite", partitionBy="_part")
-            for name in names_in(self.spark, folder, "_part=*"):
-                layout.setdefault(name.removeprefix("_part="), []).append(folder.rpartition("/")[2])
-            write_text(self.spark, f"{folder}/_LAYOUT", json.dumps(layout))
-            mark_finished(self.spark, folder)
-
-    def _layout(self, before: int | None) -> Layout:
-        """The folders that hold each partition."""
+    def _changes(self, before: int | None, days: Collection[date] | None = None) -> DataFrame:
+        schema = f"{self.schema}, is_removed boolean, batch_no bigint, stored_day date"
         if not (count := len(self.batches()) if before is None else before):
-            return {}
-        snapshot, batch = (numbered_folder(self.path, kind, count - 1) for kind in ("snapshot", "batch"))
-        return json.loads(read_text(self.spark, f"{snapshot if is_finished(self.spark, snapshot) else batch}/_LAYOUT"))
-
-    def _versions(self, before: int | None, parts: Collection | None) -> DataFrame:
-        layout = self._layout(before)
-        opened = layout if parts is None else layout.keys() & set(map(str, parts))
-        return self._scan([f"{self.path}/{folder}/_part={part}" for part in opened for folder in layout[part]])
+            return literal_table(self.spark, [], schema)
+        changes = self.spark.read.schema(schema).parquet(self.path).where(F.col("batch_no") < count)
+        return changes if days is None else changes.where(F.col("stored_day").isin(list(days)))
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _newest(self, changes: DataFrame) -> DataFrame:
         if self.keys:
-            values = [name for name in (*self.columns, "_removed") if name not in self.keys]
-            newest = (F.expr(f"max_by({name}, _batch) as {name}") for name in values)
-            versions = versions.groupBy(*self.keys).agg(*newest)
-        return versions.where("not _removed").select(*self.columns)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _batch bigint")
-        return reader.parquet(*folders, recursiveFileLookup=True) if folders else reader.parquet().limit(0)
+            values = [name for name in (*self.columns, "is_removed") if name not in self.keys]
+            changes = changes.groupBy(*self.keys).agg(*(F.max_by(name, "batch_no").alias(name) for name in values))
+        return changes.where("not is_removed").select(*self.columns)

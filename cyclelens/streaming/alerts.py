@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cyclelens.functions.times import clock_minute
 from cyclelens.operators.readings import timed_readings, with_equipment_stats
-from cyclelens.sources.stored_table import StoredTable, day_number
+from cyclelens.sources.stored_table import StoredTable
 from cyclelens.streaming.runner import admit_readings, open_stream, start_batches
 
 # Each limit: the statistic of a reading that it watches, and when that is a breach.
@@ -76,7 +76,7 @@ def update_episodes(readings: DataFrame, batch_no: int, output: str) -> None:
         F.max("value").alias("peak_value"),
         F.lit(True).alias("is_fresh"),
     )
-    reach = (F.collect_set(day_number(F.col("reading_at") + pause)) for pause in (-_MAX_PAUSE, _MAX_PAUSE))
+    reach = (F.collect_set(F.to_date(F.col("reading_at") + pause)) for pause in (-_MAX_PAUSE, _MAX_PAUSE))
     nearby = episodes.matching(breaches, _WATCH, batch_no, breaches.agg(F.array_union(*reach)).first()[0])
     merged = _joined_up(fresh.drop("minute").unionByName(nearby.withColumn("is_fresh", F.lit(False)))).persist()
     try:

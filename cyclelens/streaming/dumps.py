@@ -8,13 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cyclelens.operators.skew import lookup, top_per_group
 from cyclelens.session import task_count
-from cyclelens.sources.storage import checkpoint
 from cyclelens.sources.stored_table import StoredTable
+from cyclelens.sources.tables import write_table
 from cyclelens.sources.telemetry_dumps import parse_dumps
 from cyclelens.streaming.runner import open_stream, start_batches
 
 _UPLOAD_FIELDS = "file_id bigint, station_id bigint, file_path string, received_at timestamp_ntz"
-_LEDGER_BUCKETS = 16
 _LEDGER_SCHEMA = (
     "file_path string, file_id bigint, status string, readings bigint, bad_times bigint, "
     "earliest_at timestamp_ntz, latest_at timestamp_ntz, received_at timestamp_ntz"
@@ -27,7 +26,7 @@ _ENTRY_SCHEMA = (
 
 def file_ledger(spark: SparkSession, output: str) -> StoredTable:
     """A row per path, on its latest upload."""
-    return StoredTable(spark, f"{output}/ledger", _LEDGER_SCHEMA, ("file_path",), buckets=_LEDGER_BUCKETS)
+    return StoredTable(spark, f"{output}/ledger", _LEDGER_SCHEMA, ("file_path",))
 
 
 def broken_files(spark: SparkSession, output: str) -> StoredTable:
@@ -36,18 +35,13 @@ def broken_files(spark: SparkSession, output: str) -> StoredTable:
 
 
 def stored_entries(spark: SparkSession, output: str) -> StoredTable:
-    """What each upload brought, by the day of its arrival. Compaction drops the uploads that were replaced."""
+    """What each upload brought, by the day of its arrival, whether or not it was replaced since."""
+    return StoredTable(spark, f"{output}/readings", _ENTRY_SCHEMA, time_column="received_at")
 
-    def not_replaced(entries: DataFrame) -> DataFrame:
-        known = file_ledger(spark, output).matching(entries, ["file_path"]).selectExpr("file_path", "file_id as newest")
-        return lookup(entries, known, ["file_path"], "left").where("newest is null or newest <= file_id").drop("newest")
 
-    return StoredTable(spark, f"{output}/readings", _ENTRY_SCHEMA, time_column="received_at", still_wanted=not_replaced)
-
-
-def compact_readings(spark: SparkSession, output: str) -> None:
-    """Drop replaced readings from a stopped dump loader's output now, instead of at its next compaction."""
-    stored_entries(spark, output).compact()
+def compact_readings(spark: SparkSession, output: str, target: str) -> None:
+    """Copy a dump loader's current readings, without the replaced ones, to one table in order of arrival."""
+    write_table(current_readings(spark, output).orderBy("received_at", "file_id", "entry_no"), target)
 
 
 def current_readings(spark: SparkSession, output: str) -> DataFrame:
@@ -61,10 +55,8 @@ def load_uploads(uploads: DataFrame, batch_no: int, output: str) -> None:
     """Parse the uploads, reading each text once, and enter those that are their path's latest in the ledger."""
     spark = uploads.sparkSession
     ledger, entries = file_ledger(spark, output), stored_entries(spark, output)
-    known = checkpoint(ledger.matching(uploads, ["file_path"], batch_no).select("file_path", "file_id", "received_at"))
-    # Withdrawing the earlier uploads marks their days for the next compaction.
     # Parsing costs far more than shuffling, and a micro-batch may come from a single file.
-    entries.write(batch_no, parse_dumps(uploads.repartition(task_count(spark), "file_id")), removed=known)
+    entries.write(batch_no, parse_dumps(uploads.repartition(task_count(spark), "file_id")))
 
     parsed = entries.batch(batch_no)
     broken_files(spark, output).write(batch_no, parsed.where("reason is not null"))
@@ -76,7 +68,7 @@ def load_uploads(uploads: DataFrame, batch_no: int, output: str) -> None:
         F.max("reading_at").alias("latest_at"),
     )
     latest = top_per_group(summaries, ["file_path"], [F.desc("file_id")], 1, "place")
-    known = known.selectExpr("file_path", "file_id as known_id")
+    known = ledger.matching(parsed, ["file_path"], batch_no).selectExpr("file_path", "file_id as known_id")
     ledger.write(batch_no, latest.join(known, "file_path", "left").where("known_id is null or known_id < file_id"))
 
 

@@ -18,7 +18,7 @@ from cyclelens.functions.times import time_literal
 from cyclelens.session import keep_wide_plans_compiled
 from cyclelens.sources.schemas import SCHEMAS
 from cyclelens.sources.storage import is_file
-from cyclelens.sources.stored_table import StoredTable, day_number
+from cyclelens.sources.stored_table import StoredTable
 from cyclelens.sources.tables import nulls_for_non_finite
 
 
@@ -57,7 +57,7 @@ def admit_readings(readings: DataFrame, ledger: StoredTable, batch_no: int, per:
     distinct = readings.select(ledger.columns).dropDuplicates(identity).persist()
     try:
         extremes = (end(name) for name in ("reading_at", "reading_id") for end in (F.min, F.max))
-        days, first, last, *ids = distinct.agg(F.collect_set(day_number(F.col("reading_at"))), *extremes).first()
+        days, first, last, *ids = distinct.agg(F.collect_set(F.to_date("reading_at")), *extremes).first()
         nearby = None
         if days:
             nearby = F.col("reading_at").between(*map(time_literal, (first, last))) & F.col("reading_id").between(*ids)

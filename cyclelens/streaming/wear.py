@@ -42,7 +42,7 @@ def update_wear(cycles: DataFrame, batch_no: int, output: str) -> None:
     merged = (
         totals.join(newest, "station_id")
         .alias("new")
-        .join(stations.matching(totals, ["station_id"], batch_no, parts=[0]).alias("old"), "station_id", "left")
+        .join(stations.matching(totals, ["station_id"], batch_no).alias("old"), "station_id", "left")
         .selectExpr(
             "station_id",
             *(f"new.{name} + coalesce(old.{name}, 0) as {name}" for name in _SUMS),

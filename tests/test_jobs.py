@@ -4,7 +4,7 @@ import json
 import random
 import subprocess
 import sys
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -16,16 +16,17 @@ from cyclelens.operators.indicators import INDICATORS
 from cyclelens.operators.milling import match_runs
 from cyclelens.operators.readings import flatten_sensors, leading_readings, untimed_readings
 from cyclelens.plans import curation, end_to_end, ingest
-from cyclelens.plans.deliveries import apply_deliveries, delivered_cycles, undeliverable_readings
+from cyclelens.plans.deliveries import apply_deliveries, delivered_cycles, received_on, undeliverable_readings
 from cyclelens.plans.merging import merge_cycles
+from cyclelens.queries import telemetry
 from cyclelens.queries.labels import check_label_batches
 from cyclelens.queries.labels_sql import MERGE_LABEL_REVIEWS
 from cyclelens.queries.machining import cnc_param_stats
 from cyclelens.queries.telemetry_sql import UPSERT_LATE_CYCLES
 from cyclelens.sources import stored_table
 from cyclelens.sources.tables import history_path, load, table_path, write_table
-from tests.awkward_tables import START, write_rows
-from tests.helpers import assert_matches_sql, assert_same_rows, report
+from tests.awkward_tables import START, write_rows, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan, report
 
 
 def write_files(folder, texts):
@@ -84,6 +85,24 @@ def test_deliveries_resume_and_apply_each_day_once(spark, awkward_dir, tmp_path)
     assert set_aside.count() == untimed_readings(spark.read.parquet(readings)).count()
 
 
+def test_changed_days_reach_the_scan_as_ranges_of_the_arrival_time(spark, small_dir):
+    readings = spark.read.parquet(table_path(small_dir, "telemetry_readings"))
+    days = {date(2025, 3, day) for day in (3, 4, 7)}
+    chosen = readings.where(received_on(days))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(received_at,2025-03-03" in physical_plan(chosen)
+    assert 0 < chosen.count() == readings.where(readings.received_at.cast("date").isin(days)).count()
+
+
+def test_joint_health_in_a_worked_example(spark, tmp_path):
+    def reading(number, *angles):
+        sensors = [(f"M_R01_{joint}JointAngle_Degree", angle) for joint, angle in zip("SL", angles)]
+        return number, 1, START.isoformat(), START, sensors, None
+
+    # The joints' means, deviations and maxima are 2, 1, 3 and 6, none, 6, whose variance is 5.3.
+    folder = write_tables(tmp_path, telemetry_readings=[reading(1, "1", "6"), reading(2, "2", "ERR"), reading(3, "3")])
+    assert telemetry.telemetry_joint_health(spark, folder).first() == pytest.approx((1, 0, 2, 5.3, 1 / 6.3))
+
+
 def test_days_delivered_in_parts_and_a_stop_in_between_lose_no_reading(spark, awkward_dir, tmp_path, monkeypatch):
     readings, output = table_path(awkward_dir, "telemetry_readings"), str(tmp_path / "output")
     halves = [str(tmp_path / name) for name in ("morning", "evening")]
@@ -91,7 +110,7 @@ def test_days_delivered_in_parts_and_a_stop_in_between_lose_no_reading(spark, aw
         write_table(spark.read.parquet(readings).where(f"int(minute(received_at) != 58) = {parity}"), half)
 
     def stop_at_the_second_day(session, folder, finish=stored_table.mark_finished):
-        if Path(folder).parts[-2:] == ("cycles", "batch-00000001"):
+        if Path(folder).parts[-2:] == ("cycles", "batch_no=1"):
             raise OSError("stopped for the test")
         finish(session, folder)
 

@@ -1,8 +1,8 @@
 """Tables on disk: formats, upserts and the shared folder."""
 
-from datetime import datetime
+import re
+from datetime import date, datetime
 from itertools import product
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +13,7 @@ from cyclelens.sources.cycle_tables import read_cycles
 from cyclelens.sources.storage import LOCAL_SCRATCH, checkpoint, scratch_folder, shared_folder
 from cyclelens.sources.stored_table import StoredTable
 from cyclelens.sources.tables import literal_table, read_table, write_table
+from tests.helpers import physical_plan
 
 
 @pytest.mark.parametrize("name", ["table.csv", "table.json", "table"])
@@ -75,10 +76,6 @@ def stock(spark, tmp_path):
     return StoredTable(spark, str(tmp_path / "stock"), "part string, amount int", ("part",))
 
 
-def folders_of(rows):
-    return {Path(file).parents[1].name for file in rows.inputFiles()}
-
-
 def amounts(table, **by_part):
     return literal_table(table.spark, by_part.items(), table.schema)
 
@@ -95,30 +92,20 @@ def test_the_newest_version_of_each_key_counts(stock):
 def test_a_finished_batch_is_final_and_a_half_written_one_is_ignored(stock):
     stock.write(0, amounts(stock, a=1))
     stock.write(0, amounts(stock, a=99))
-    amounts(stock, a=98).write.parquet(f"{stock.path}/batch-00000001")
+    amounts(stock, a=98).write.parquet(f"{stock.path}/batch_no=1")
     assert dict(stock.read().collect()) == {"a": 1}
     stock.write(1, amounts(stock, b=2))
     assert dict(stock.read().collect()) == {"a": 1, "b": 2}
 
 
-def test_reads_after_compaction_skip_the_covered_batches(stock):
-    stock.write(0, amounts(stock, a=1, b=2))
-    stock.write(1, amounts(stock, a=5, c=3), removed=amounts(stock, b=2))
-    stock.compact()
-    stock.write(2, amounts(stock, c=7))
-    assert dict(stock.read().collect()) == {"a": 5, "c": 7}
-    assert folders_of(stock.read()) == {"snapshot-00000001", "batch-00000002"}
-    assert dict(stock.read(before=1).collect()) == {"a": 1, "b": 2}
-
-
-def test_a_table_compacts_its_changed_days_into_time_order(spark, tmp_path):
-    log = StoredTable(spark, str(tmp_path), "at timestamp_ntz", time_column="at", compact_every=2)
-    for batch_no, times in enumerate([[(1, 5), (2, 9)], [(1, 3), (1, 4)], [(2, 0)]]):
+def test_the_table_is_plain_parquet_that_spark_prunes_by_batch_and_day(spark, tmp_path):
+    log = StoredTable(spark, str(tmp_path), "at timestamp_ntz", time_column="at")
+    for batch_no, times in enumerate([[(1, 5), (2, 9)], [], [(1, 3), (1, 4)], [(2, 0)]]):
         log.write(batch_no, literal_table(spark, [(datetime(2025, 1, *time),) for time in times], log.schema))
-    assert log.batches() == range(3) and folders_of(log.read()) == {"snapshot-00000001", "snapshot-00000002"}
-    first_day = log.read(parts=[(datetime(2025, 1, 1) - datetime(1970, 1, 1)).days])
-    assert folders_of(first_day) == {"snapshot-00000001"} and [row.at.hour for row in first_day.collect()] == [3, 4, 5]
-    assert log.read().count() == 5
+    first_day = log.read(days=[date(2025, 1, 1)])
+    assert log.batches() == range(4) and sorted(row.at.hour for row in first_day.collect()) == [3, 4, 5]
+    assert re.search(r"PartitionFilters: \[[^]]*batch_no[^]]*stored_day", physical_plan(first_day))
+    assert spark.read.parquet(str(tmp_path)).where("stored_day = '2025-01-02' and batch_no = 3").count() == 1
 
 
 def test_a_large_csv_file_without_quoted_line_breaks_is_read_in_blocks(spark, tmp_path):

@@ -44,7 +44,7 @@ def test_shuffled_batches_and_a_stop_in_mid_batch_change_nothing(spark, tmp_path
     arguments = (spark, str(tmp_path / "arrivals"), str(tmp_path / "output"))
 
     def stop_before_second_commit(session, folder, finish=stored_table.mark_finished):
-        if Path(folder).parts[-2:] == (result, "batch-00000001"):
+        if Path(folder).parts[-2:] == (result, "batch_no=1"):
             raise OSError("stopped for the test")
         finish(session, folder)
 
@@ -91,9 +91,8 @@ def test_a_newer_upload_replaces_the_readings_of_its_path(spark, tmp_path):
     assert [(row.file_id, row.reason) for row in dumps.broken_files(spark, str(tmp_path)).read().collect()] == [
         (5, "malformed_json")
     ]
-    dumps.compact_readings(spark, str(tmp_path))
-    files = dumps.stored_entries(spark, str(tmp_path)).read().inputFiles()
-    assert {row.file_id for row in spark.read.parquet(*files, recursiveFileLookup=True).collect()} == {4, 5}
+    dumps.compact_readings(spark, str(tmp_path), str(tmp_path / "compact"))
+    assert [row.file_id for row in spark.read.parquet(str(tmp_path / "compact")).collect()] == [4, 4]
 
 
 @pytest.mark.parametrize("result", ["minutes", "episodes"])
@@ -103,15 +102,16 @@ def test_a_very_late_reading_opens_only_the_days_that_its_batch_touches(spark, t
     def hot(reading_id, day):
         return reading_id, 1, (START + timedelta(days=day)).isoformat(), START, [("Q_VFD1_Temperature", "70")], None
 
-    def record(self, folders, scan=stored_table.StoredTable._scan):
-        opened.update(Path(folder).name for folder in folders if "part=" in folder)
-        return scan(self, folders)
-
-    opened = set()
     deliver(spark, start, tmp_path, table, [hot(day, day) for day in range(6)])
-    monkeypatch.setattr(stored_table.StoredTable, "_scan", record)
+    # The files of the days in between are spoiled for the test, so opening one would fail the batch.
+    between = (tmp_path.glob(f"*/*/stored_day={START.date() + timedelta(day)}/*.parquet") for day in (1, 2, 3, 4))
+    contents = {file: file.read_bytes() for files in between for file in files}
+    assert len(contents) >= 6
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
     deliver(spark, start, tmp_path, table, [hot(10, 0), hot(5, 5), hot(11, 5)])
-    assert opened == {f"_part={(START - datetime(1970, 1, 1)).days + day}" for day in (0, 5)}
+    for file, content in contents.items():
+        file.write_bytes(content)
     assert stored(spark, str(tmp_path)).read().count() == 6
 
 
@@ -121,7 +121,6 @@ def test_an_episode_grows_across_midnight_from_either_day(spark, tmp_path):
         times = {second: (midnight + timedelta(seconds=second)).isoformat() for second in seconds}
         rows = [(second, 1, time, START, [("Q_VFD1_Temperature", "60")], None) for second, time in times.items()]
         deliver(spark, alerts.start_limit_alerts, tmp_path, "telemetry_readings", rows)
-        alerts.alert_episodes(spark, str(tmp_path)).compact()
     (episode,) = alerts.alert_episodes(spark, str(tmp_path)).read().collect()
     assert (episode.ended_at - episode.started_at, episode.breaches) == (timedelta(seconds=200), 5)
 
