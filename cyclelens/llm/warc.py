@@ -2,9 +2,11 @@
 
 Such a file has no index, but it can still be read in parallel. A task looks through its byte range for the gzip
 magic, and takes a hit for a record only if it inflates to a WARC header. It owns the records that start in
-its range, and reads on beyond the range to finish the last one.
+its range, and any stray bytes after them, and reads on beyond the range to finish those.
 
-Tasks open files through ``pyarrow.fs``, so folders may be local, on HDFS or in an object store.
+Folders are listed through the session's file systems, but tasks need byte ranges and open files through ``pyarrow.fs``.
+That knows local folders, HDFS and the common object stores, and none of the session's credentials. Where it needs any,
+pass a ``file_system``.
 """
 
 from __future__ import annotations
@@ -18,23 +20,27 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from posixpath import dirname
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclelens.llm.batches import Batches, as_batches, as_rows, bucket_count, in_tasks, settle
 from cyclelens.operators.skew import lookup
-from cyclelens.sources.files import locate
-from cyclelens.sources.storage import create_folder, exists, qualified_path
+from cyclelens.sources.files import has_suffix, list_files
+from cyclelens.sources.storage import create_folder, entries_of, exists, is_file, resolved_path
+from cyclelens.sources.tables import literal_table
 
 PAGE_ID_PREFIX = "urn:page:"
 _GZIP_MAGIC, _GZIP_FORMAT = b"\x1f\x8b\x08", 31
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_NO_RECORD, _NO_ARCHIVE = "these bytes form no record", "the file is not named *.warc.gz"
 _MANDATORY = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _READ_BYTES, _FEED_BYTES, _LONGEST_HEADER, _BATCH_BYTES = 1 << 20, 1 << 13, 1 << 20, 4 << 20
 _RECORDS = pa.schema(
@@ -57,6 +63,25 @@ _RECORDS = pa.schema(
 _RANGES = pa.schema({"path": pa.string(), "start": pa.int64(), "stop": pa.int64(), "reach": pa.int64()})
 
 
+class _Folder(NamedTuple):
+    """A folder as tasks open it."""
+
+    files: FileSystem
+    location: str
+
+    @classmethod
+    def find(cls, spark: SparkSession, path: str, file_system: FileSystem | None) -> _Folder:
+        """Fails here, and not in every task, if the folder is out of their reach."""
+        uri = quote(re.sub("^s3[an]:", "s3:", resolved_path(spark, path)), safe="/:@")
+        try:
+            if file_system is None:
+                return cls(*FileSystem.from_uri(uri))
+            _, bucket, location, *_ = urlsplit(uri)
+            return cls(file_system, unquote(location if file_system.type_name == "hdfs" else bucket + location))
+        except (OSError, pa.ArrowException) as error:
+            raise ValueError(f"tasks can't open {path}; pass a pyarrow file_system that can") from error
+
+
 def _record(page_id: int | None, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if original is None else b"")
@@ -75,12 +100,12 @@ def _record(page_id: int | None, url: str | None, payload: bytes, original: int
     return header.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def _write_archive(folder: str, date: str, level: int, batches: Batches) -> Batches:
+def _write_archive(folder: _Folder, date: str, level: int, batches: Batches) -> Batches:
     """Write a task's rows under a hidden name, and publish the file by renaming it when it is complete."""
     rows, task = as_rows(batches), TaskContext.get()
     if (first := next(rows, None)) is None:
         return
-    files, location = locate(folder)
+    files, location = folder
     name, count = f"part-{task.partitionId():05d}.warc.gz", 0
     unfinished = f"{location}/.{name}.attempt-{task.taskAttemptId()}"
     with files.open_output_stream(unfinished, compression=None, buffer_size=_READ_BYTES) as archive:
@@ -91,7 +116,12 @@ def _write_archive(folder: str, date: str, level: int, batches: Batches) -> Batc
 
 
 def write_warc(
-    pages: DataFrame, folder: str, revisit_from: int = 1000, date: datetime | None = None, level: int = 3
+    pages: DataFrame,
+    folder: str,
+    revisit_from: int = 1000,
+    date: datetime | None = None,
+    level: int = 3,
+    file_system: FileSystem | None = None,
 ) -> int:
     """Write pages (``page_id``, ``url``, ``html``) to a new folder, an archive per partition, and count them.
 
@@ -115,12 +145,12 @@ def write_warc(
 
     create_folder(spark, folder)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    written = records.mapInArrow(partial(_write_archive, qualified_path(spark, folder), stamp, level), "records long")
-    return written.agg(F.sum("records")).first()[0] or 0
+    write = partial(_write_archive, _Folder.find(spark, folder, file_system), stamp, level)
+    return records.mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0
 
 
 class _Member(NamedTuple):
-    """A gzip member with a WARC header. Its ``length`` is unknown, and it has no ``block``, if it is damaged."""
+    """A gzip member with a WARC header. A damaged one has no ``block``, and stray bytes no ``fields`` either."""
 
     offset: int
     length: int | None
@@ -190,22 +220,34 @@ class _Archive:
                 break
         return data
 
-    def members(self, start: int, stop: int) -> Iterator[_Member]:
-        """The records that start from ``start`` on and before ``stop``."""
+    def _first_member(self, start: int, stop: int) -> _Member | None:
         while start < min(stop, self.size):
             chunk = self._read(start)
             if (found := chunk.find(_GZIP_MAGIC)) < 0:
                 start += max(len(chunk) - len(_GZIP_MAGIC) + 1, 1)
             elif start + found < stop and (member := self._member_at(start + found)):
-                yield member
-                start = member.offset + (member.length or 1)
+                return member
             else:
                 start += found + 1
+        return None
 
-
-def _members(path: str, start: int, stop: int) -> Iterator[_Member]:
-    files, location = locate(path)
-    with files.open_input_file(location) as file:
+    def members(self, start: int, stop: int) -> Iterator[_Member]:
+        """The records that start in the range, and the stray bytes after them. A damaged one reaches to the next."""
+        member = self._first_member(start, stop if start else 1)
+        if member is None and not start:
+            member = _Member(0, None, {}, None, _NO_RECORD)
+        while member and member.offset < stop:
+            end = member.offset + (member.length or 1)
+            following = self._first_member(end, self.size)
+            resumed = following.offset if following else self.size
+            yield member._replace(length=member.length or resumed - member.offset)
+            if member.length and resumed > end:
+                yield _Member(end, resumed - end, {}, None, _NO_RECORD)
+            member = following
+
+
+def _members(folder: _Folder, path: str, start: int, stop: int) -> Iterator[_Member]:
+    with folder.files.open_input_file(f"{folder.location}/{path}") as file:
         yield from _Archive(file).members(start, stop)
 
 
@@ -222,7 +264,7 @@ def _record_row(path: str, member: _Member) -> tuple:
     if payload is not None and fields.get("content-type", "").lower().startswith("application/http"):
         header, _, payload = payload.partition(_BLANK_LINE)
         http = header.decode(errors="replace")
-    if fields["warc-type"] == "revisit":
+    if fields.get("warc-type") == "revisit":
         declared = re.search(r"(?im)^content-length: *([0-9]{1,18})\s*$", http or "")
         payload, size = None, declared and int(declared[1])
     elif payload is not None:
@@ -234,10 +276,10 @@ def _record_row(path: str, member: _Member) -> tuple:
     return path, member.offset, member.length, *bare, http, payload, size, digest, error
 
 
-def _read_ranges(batches: Batches) -> Batches:
+def _read_ranges(folder: _Folder, batches: Batches) -> Batches:
     rows, held = [], 0
     for path, start, stop in as_rows(batches):
-        for member in _members(path, start, stop):
+        for member in _members(folder, path, start, stop):
             rows.append(_record_row(path, member))
             held += len(member.block or b"") + 500
             if held >= _BATCH_BYTES:
@@ -246,30 +288,40 @@ def _read_ranges(batches: Batches) -> Batches:
     yield from as_batches(rows, _RECORDS)
 
 
-def _measure_reach(batches: Batches) -> Batches:
+def _measure_reach(folder: _Folder, batches: Batches) -> Batches:
     """For each range but a file's last, where the last record that starts in it ends."""
 
     def reach(path: str, start: int, stop: int, size: int) -> int:
-        members = _members(path, start, stop) if stop < size else ()
-        return max((member.offset + (member.length or 0) for member in members), default=0)
+        members = _members(folder, path, start, stop) if stop < size else ()
+        return max((member.offset + member.length for member in members), default=0)
 
     return as_batches(((*row[:3], reach(*row)) for row in as_rows(batches)), _RANGES)
 
 
-def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20, nested_archives: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    split_bytes: int = 32 << 20,
+    nested_archives: bool = True,
+    file_system: FileSystem | None = None,
+) -> DataFrame:
     """Read the ``*.warc.gz`` files under a path, a task for every ``split_bytes``, as one row per record.
 
     Columns: ``path``, ``offset`` and ``length`` of the gzip member; ``record_type``, ``record_id``,
     ``target_uri``, ``date`` and ``refers_to``; ``http_headers`` and ``payload``; ``payload_bytes`` and
     ``payload_digest`` (hexadecimal SHA-1), which a revisit gives for the payload that it stands for; and ``error``.
-    A damaged record whose header can be read gets a row with its ``error``, and reading goes on behind it. Bytes
-    that form no record are skipped, and empty files and folders give no rows.
+    Every byte of every file lies in one row: a damaged record, bytes that form no record and a file of another kind
+    each get one with their ``error``. Hidden files are read too, and empty files and folders give no rows.
 
     A payload may itself be an archive, whose members look like records to a task that starts inside it. So a
     first pass finds how far each range's last record reaches. Turn ``nested_archives`` off to save that pass.
     """
-    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    files = reader.load(path, "binaryFile").where("length > 0")
+    if is_file(spark, path):
+        listed, path = literal_table(spark, entries_of(spark, path), "path string, bytes long"), dirname(path) or "."
+    else:
+        listed = list_files(spark, path)
+    folder, listed = _Folder.find(spark, path, file_system), listed.toDF("path", "length").where("length > 0")
+    files, unread = (listed.where(has_suffix(".warc.gz") == wanted) for wanted in (True, False))
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start")
     stops = (F.col("start") + split_bytes).alias("stop")
     ranges = files.select("path", starts, "length").select("path", "start", stops, "length")
@@ -278,6 +330,9 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20, neste
     ranges = ranges.repartition(tasks)
     if nested_archives and inner:
         before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-        measured = settle(in_tasks(ranges, _measure_reach, _RANGES))
+        measured = settle(in_tasks(ranges, partial(_measure_reach, folder), _RANGES))
         ranges = measured.withColumn("start", F.greatest("start", F.max("reach").over(before))).repartition(tasks)
-    return in_tasks(ranges.select("path", "start", "stop"), _read_ranges, _RECORDS)
+    records = in_tasks(ranges.select("path", "start", "stop"), partial(_read_ranges, folder), _RECORDS)
+    unread = unread.withColumns({"offset": F.lit(0), "error": F.lit(_NO_ARCHIVE)})
+    rows = records.unionByName(unread, allowMissingColumns=True)
+    return rows.withColumn("path", F.concat(F.lit(path.rstrip("/") + "/"), "path"))

@@ -6,8 +6,9 @@ import random
 from datetime import UTC, datetime
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
-from cyclelens.llm import queries, queries_sql
+from cyclelens.llm import queries, queries_sql, warc
 from cyclelens.llm.warc import read_warc, write_warc
 from cyclelens.sources.tables import literal_table
 from tests.helpers import assert_matches_sql, assert_same_rows
@@ -67,8 +68,8 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     noise = random.Random(18).randbytes(30_000)
     members = [
         member("good", noise),
-        member("checksum", b"abc")[:-8] + b"\0" * 8,
         b"stray bytes",
+        member("checksum", b"abc")[:-8] + b"\0" * 8 + b"more of them",
         member("digest", b"abc", extra=f"WARC-Payload-Digest: sha1:{'A' * 32}\r\n"),
         gzip.compress(gzip.decompress(member("double", b"abc")) * 2),
         member("after", b"abc"),
@@ -76,16 +77,42 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     ]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
     (tmp_path / "empty.warc.gz").touch()
-    assert sorted(read_warc(spark, str(tmp_path), 10_000).select("record_id", "error").collect()) == [
-        ("urn:x:after", None),
+    records = read_warc(spark, str(tmp_path), 10_000).orderBy("offset").collect()
+    assert [row.length for row in records] == list(map(len, members))
+    assert [(row.record_id, row.error) for row in records] == [
+        ("urn:x:good", None),
+        (None, "these bytes form no record"),
         ("urn:x:checksum", "the compressed data is damaged"),
-        ("urn:x:cut", "the file ends inside the record"),
         ("urn:x:digest", "the payload digest differs"),
         ("urn:x:double", "the gzip member holds more than one record"),
-        ("urn:x:good", None),
+        ("urn:x:after", None),
+        ("urn:x:cut", "the file ends inside the record"),
     ]
 
 
+@pytest.mark.parametrize("nested_archives", [True, False])
+def test_damaged_headers_hidden_archives_and_other_files_all_get_rows(spark, tmp_path, nested_archives):
+    good, headless = member("good", b"abc"), gzip.compress(b"WARD" + gzip.decompress(member("bad", b"x" * 99))[4:])
+    (tmp_path / "_b.warc.gz").write_bytes(headless + good + headless)
+    (tmp_path / "c.warc").write_bytes(b"WARC/1.1")
+    records = read_warc(spark, str(tmp_path), 50, nested_archives).orderBy("path", "offset").collect()
+    assert [(row.path, row.offset, row.length, row.error) for row in records] == [
+        (f"{tmp_path}/_b.warc.gz", 0, len(headless), "these bytes form no record"),
+        (f"{tmp_path}/_b.warc.gz", len(headless), len(good), None),
+        (f"{tmp_path}/_b.warc.gz", len(headless + good), len(headless), "these bytes form no record"),
+        (f"{tmp_path}/c.warc", 0, 8, "the file is not named *.warc.gz"),
+    ]
+
+
+def test_a_mount_is_resolved_and_a_folder_out_of_reach_fails_at_once(spark, mount, monkeypatch):
+    assert write_warc(literal_table(spark, [(1, None, "a")], PAGES).coalesce(1), f"{mount}/out") == 1
+    archive = read_warc(spark, f"{mount}/out/part-00000.warc.gz", file_system=LocalFileSystem())
+    assert [row.payload for row in archive.collect()] == [b"a"]
+    monkeypatch.setattr(warc, "resolved_path", lambda *_: "tape://library/out")
+    with pytest.raises(ValueError, match="file_system"):
+        read_warc(spark, f"{mount}/out")
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_warc(literal_table(spark, [], PAGES), str(tmp_path / "none")) == 0
     assert read_warc(spark, str(tmp_path / "none")).collect() == []
