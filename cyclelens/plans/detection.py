@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 from cyclelens.functions.draws import DEFAULT_SEED, Draws
 from cyclelens.functions.numeric import constant
 from cyclelens.functions.rowwise import row_count
-from cyclelens.ml.detector import Detector, DetectorSettings, TrainingSet, fit_detector, labelled_examples, saved_splits
+from cyclelens.ml.detector import (
+    Detector,
+    DetectorSettings,
+    TrainingSet,
+    fit_detector,
+    labelled_examples,
+    saved_examples,
+)
 from cyclelens.operators import metrics
 from cyclelens.operators.augment import synthesize_anomalies
 from cyclelens.operators.columns import label_column, model_inputs, present
 from cyclelens.operators.cycles import CYCLE_KEY
+from cyclelens.operators.drift import input_drift
 from cyclelens.operators.reviews import check_labels, latest_verdicts, screen_reviews
 from cyclelens.operators.rollups import ParsedReadings
 from cyclelens.operators.skew import lookup
@@ -156,6 +164,13 @@ def score_cycles(spark: SparkSession, detector: str, cycles: str, output: str) -
     return _write_scored(Detector.load(spark, detector), read_cycles(spark, cycles), output)
 
 
+def _new_cycles(spark: SparkSession, readings: str) -> tuple[DataFrame, DataFrame]:
+    """The cycles of new readings, with the history's measures, and the readings without a valid time."""
+    parsed = ParsedReadings.of(read_table(spark, readings, SCHEMAS["telemetry_readings"]), USUAL_SENSORS)
+    rolled = parsed.rollup(USUAL_SENSORS)
+    return rolled.select(*CYCLE_KEY, "started_at", "readings", *present(rolled, CYCLE_MEASURES)), parsed.untimed()
+
+
 def score_readings(spark: SparkSession, detector: str, readings: str, output: str) -> DataFrame:
     """Roll new readings up to the measures of the cycle history, and apply a saved detector to them.
 
@@ -163,13 +178,32 @@ def score_readings(spark: SparkSession, detector: str, readings: str, output: st
     ``report`` names the trained inputs that readings can't supply, such as tool wear; they take their medians.
     """
     model = Detector.load(spark, detector)
-    parsed = ParsedReadings.of(read_table(spark, readings, SCHEMAS["telemetry_readings"]), USUAL_SENSORS)
-    rolled = parsed.rollup(USUAL_SENSORS)
-    cycles = rolled.select(*CYCLE_KEY, "started_at", "readings", *present(rolled, CYCLE_MEASURES))
-    quarantine = partial(write_table, parsed.untimed(), f"{output}/quarantine")
+    cycles, untimed = _new_cycles(spark, readings)
+    quarantine = partial(write_table, untimed, f"{output}/quarantine")
     return run_together(spark, partial(_write_scored, model, cycles, output, CYCLE_MEASURES), quarantine)[0]
 
 
+def check_input_drift(
+    spark: SparkSession, detector: str, readings: str, output: str, least_distance: float = 0.1
+) -> DataFrame:
+    """Compare the cycles of new readings with those that a saved detector was trained on, to tell when to retrain.
+
+    Writes the ``quarantine`` of readings without a valid time. The ``report`` has the ``drift`` of every trained
+    input, which is returned, and names the inputs that readings can't supply.
+    """
+    training = saved_examples(spark, detector).where("split_name = 'train'")
+    inputs = Detector.load(spark, detector).scaler.columns
+    cycles, untimed = _new_cycles(spark, readings)
+    drift, _ = run_together(
+        spark,
+        lambda: checkpoint(input_drift(training, cycles, inputs, least_distance)),
+        partial(write_table, untimed, f"{output}/quarantine"),
+    )
+    absent = literal_table(spark, [(name,) for name in inputs if name not in cycles.columns], "feature string")
+    write_report({"drift": drift, "absent_features": absent}, f"{output}/report")
+    return drift
+
+
 def diagnose_detector(
     spark: SparkSession, detector: str, cycles: str, output: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -182,7 +216,7 @@ def diagnose_detector(
     model, table = Detector.load(spark, detector), read_cycles(spark, cycles)
     examples = labelled_examples(table, present(table, model.scaler.columns), label_column(table))
     if_new = F.when(Draws(seed, ("cycle_id",)).uniform("diagnosis") < 0.5, "validation").otherwise("test")
-    placed = lookup(examples, saved_splits(spark, detector), ["cycle_id"], "left")
+    placed = lookup(examples, saved_examples(spark, detector).select("cycle_id", "split_name"), ["cycle_id"], "left")
     unseen = placed.withColumn("split_name", F.coalesce("split_name", if_new)).where("split_name != 'train'")
     scored = model.score(unseen).selectExpr("cycle_id", "split_name", "label", "probability as score", "threshold")
     scored = store(scored, f"{output}/scored")

@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cyclelens.functions.rowwise import row_max
 from cyclelens.ml import clustering, detector
 from cyclelens.ml.components import PrincipalComponents
-from cyclelens.ml.supervised import Ridge, rank_anomaly_features, urgency_target
-from cyclelens.plans.detection import diagnose_detector, retrain_detector, score_cycles, score_readings, train_detector
+from cyclelens.ml.supervised import maintenance_regressor, rank_anomaly_features, urgency_target
+from cyclelens.operators.series import Series
+from cyclelens.plans.detection import (
+    check_input_drift,
+    diagnose_detector,
+    retrain_detector,
+    score_cycles,
+    score_readings,
+    train_detector,
+)
 from cyclelens.plans.engineering import extract_components
-from cyclelens.plans.training import CLASSIFIER, WASTE_REGRESSOR, model_metrics, train_models
+from cyclelens.plans.training import CLASSIFIER, WASTE_REGRESSOR, apply_models, model_metrics, train_models
 from cyclelens.sources.schemas import CYCLE_MEASURES
 from cyclelens.sources.storage import scratch_folder
-from cyclelens.sources.tables import history_path, literal_table, load_history, table_path
+from cyclelens.sources.tables import history_path, literal_table, load_history, table_path, write_table
 
 
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +73,26 @@ def baseline_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_metrics(spark, output)
 
 
+def apply_saved_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cycle's three estimates, from saved and reloaded models that never saw the newest quarter."""
+    cycles, folder, one = load_history(spark, data_dir), scratch_folder(spark, "baseline"), F.lit(1)
+    placed = Series(["cycle_id"], descending=True).scan(cycles.select("cycle_id"), {"place": one}, {"cycles": one})
+    (first_new,) = placed.where("4 * (place - 1) < cycles").agg(F.min("cycle_id")).first()
+    is_new = F.col("cycle_id") >= F.lit(first_new)
+    write_table(cycles.where(~is_new), f"{folder}/past")
+    train_models(spark, f"{folder}/past", f"{folder}/training", test_share=0.0)
+    scored = apply_models(spark, f"{folder}/training/models", history_path(data_dir), folder)
+    estimates = ("anomaly_probability", "threshold", "flagged", "waste_estimate", "maintenance_estimate")
+    return scored.select("cycle_id", is_new.alias("is_new"), *estimates)
+
+
 def fit_maintenance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of every measure, and the intercept, in a ridge model of maintenance urgency."""
-    cycles = load_history(spark, data_dir)
-    ridge = Ridge.fit(cycles.withColumn("target", urgency_target(cycles, "urgency_label")), CYCLE_MEASURES)
-    terms = [*zip(CYCLE_MEASURES, ridge.weights), ("intercept", ridge.intercept)] if ridge else []
+    cycles, terms = load_history(spark, data_dir), []
+    if not cycles.isEmpty():
+        labelled = cycles.withColumn("label", urgency_target(cycles, "urgency_label"))
+        ridge = maintenance_regressor(CYCLE_MEASURES).fit(labelled).stages[-1]
+        terms = [*zip(CYCLE_MEASURES, ridge.value("weights")), ("intercept", ridge.value("intercept"))]
     return literal_table(spark, terms, "term string, weight double")
 
 
@@ -138,3 +162,10 @@ def score_new_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_readings(spark, f"{folder}/training/detector", table_path(data_dir, "telemetry_readings"), folder)
     restless = row_max([f"gripper{robot}_load_std" for robot in (1, 2, 3, 4)]).alias("highest_load_std")
     return scored.select("station_id", "cycle_no", "filled_inputs", restless, "probability", "threshold", "flagged")
+
+
+def detector_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each measure of the new readings' cycles has moved from what a saved detector learned."""
+    folder = scratch_folder(spark, "drift")
+    train_detector(spark, history_path(data_dir), f"{folder}/training", test_share=0.0)
+    return check_input_drift(spark, f"{folder}/training/detector", table_path(data_dir, "telemetry_readings"), folder)

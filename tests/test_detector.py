@@ -10,12 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclelens.ml.detector import Detector, DetectorSettings, fit_detector, labelled_examples, out_of_fold_scores
-from cyclelens.plans.detection import diagnose_detector, retrain_detector, score_cycles, train_detector
-from cyclelens.queries import labels, live, models, telemetry
+from cyclelens.plans.detection import check_input_drift, diagnose_detector, retrain_detector, score_cycles, train_detector
+from cyclelens.queries import labels, live, models, models_sql, telemetry
 from cyclelens.session import run_together
 from cyclelens.sources.tables import history_path, load_history, table_path, write_table
 from cyclelens.streaming.scoring import live_scores, start_anomaly_scoring
-from tests.helpers import MEASURES, assert_share_per_class, by_cycle, f1_score, history, inspected, report, roc_area
+from tests.helpers import (
+    MEASURES,
+    assert_matches_sql,
+    assert_share_per_class,
+    by_cycle,
+    f1_score,
+    history,
+    inspected,
+    report,
+    roc_area,
+)
 
 QUICK = DetectorSettings(trees=10, max_depth=6, folds=3)
 
@@ -161,6 +171,19 @@ def test_new_telemetry_with_restless_grippers_scores_higher(spark, answers, medi
     assert (rows.flagged == (rows.probability >= rows.threshold)).all()
 
 
+def test_the_drift_of_new_telemetry_matches_its_sql(spark, small_dir):
+    assert_matches_sql(models.detector_input_drift(spark, small_dir), models_sql.DETECTOR_INPUT_DRIFT, small_dir)
+
+
+def test_drift_is_measured_against_the_training_rows_that_were_saved(spark, training, saved, awkward_dir, tmp_path):
+    drift = check_input_drift(spark, saved, table_path(awkward_dir, "telemetry_readings"), str(tmp_path)).toPandas()
+    assert 0.9 < drift.train_values.max() / (training[0].split_name == "train").sum() <= 1
+    absent = {row["feature"] for row in report(tmp_path, "absent_features")}
+    assert absent == {"cnc_param_mean", "tool_wear", "vibration_level", "peak_operation_force"}
+    assert drift[drift.measure.isin(absent)].ks_distance.isna().all() and len(report(tmp_path, "drift")) == len(MEASURES)
+    assert len(pd.read_parquet(tmp_path / "quarantine"))
+
+
 def test_a_half_saved_version_is_never_used(spark, saved, tmp_path):
     path = shutil.copytree(saved, tmp_path / "detector")
     (path / "version-00000002").mkdir()
