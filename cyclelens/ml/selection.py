@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -75,13 +76,31 @@ def mutual_information(
     return [max(0.0, round(sums[no], 12)) for no in range(len(columns))]
 
 
-def select_features(
-    df: DataFrame, columns: Sequence[str], target: str, count: int = 20, exact: bool = False
+def rank_features(
+    df: DataFrame,
+    columns: Sequence[str],
+    target: str,
+    count: int = 20,
+    exclude: Iterable[str] = (),
+    estimate: Callable[[DataFrame, Sequence[str], str], list[float]] = mutual_information,
 ) -> DataFrame:
-    """The ``count`` most informative columns, ranked by information and numbered in column order."""
-    columns = [name for name in columns if name != target]
-    information = mutual_information(df, columns, target, exact=exact)
-    ranking = sorted(range(len(columns)), key=lambda no: -information[no])[:count]
-    rows = [(columns[no], information[no], ranking.index(no) + 1, place) for place, no in enumerate(sorted(ranking), 1)]
+    """Every column but the target and those to ``exclude``, with its information and rank; ties go to the earlier.
+
+    The best ``count`` are numbered in column order in ``list_no``, which is null for the others.
+    """
+    barred = {target, *exclude}
+    columns = [name for name in columns if name not in barred]
+    information = estimate(df, columns, target)
+    ranking = sorted(range(len(columns)), key=lambda no: -information[no])
+    places = {no: place for place, no in enumerate(sorted(ranking[:count]), 1)}
+    rows = [(name, information[no], ranking.index(no) + 1, places.get(no)) for no, name in enumerate(columns)]
     schema = "measure string, mutual_information double, information_rank int, list_no int"
     return literal_table(df.sparkSession, rows, schema)
+
+
+def select_features(
+    df: DataFrame, columns: Sequence[str], target: str, count: int = 20, exact: bool = False
+) -> DataFrame:
+    """The ``count`` most informative columns by quantile bins, ranked by information and numbered in column order."""
+    ranked = rank_features(df, columns, target, count, estimate=partial(mutual_information, exact=exact))
+    return ranked.where("list_no is not null")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from cyclelens.functions.draws import DEFAULT_SEED
 from cyclelens.ml.clustering import equipment_clusters, operating_regimes
 from cyclelens.ml.components import PrincipalComponents
+from cyclelens.ml.neighbour_information import neighbour_information
 from cyclelens.ml.outliers import ANOMALY_SEVERITY, anomaly_labels
 from cyclelens.ml.scaling import Moments
-from cyclelens.ml.selection import select_features
-from cyclelens.operators.columns import LABEL_FAMILIES, select_columns, sensor_columns
+from cyclelens.ml.selection import mutual_information, rank_features
+from cyclelens.operators.columns import LABEL_FAMILIES, require_columns, select_columns, sensor_columns
 from cyclelens.operators.features import formula_features
+from cyclelens.operators.indicators import with_indicators
 from cyclelens.operators.labels import FLAG_LABELS, LABEL_BINS, rule_labels, with_absent_labels
 from cyclelens.operators.profiling import column_families, column_kinds
 from cyclelens.operators.reports import MATERIAL_WASTE, class_distribution, flag_rates, production_overview
@@ -53,10 +56,43 @@ def all_labels(cycles: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def write_feature_list(selected: DataFrame, path: str) -> None:
     """Write the names of the selected features, one per line, in column order."""
-    names = (row.measure for row in selected.orderBy("list_no").collect())
+    names = (row.measure for row in selected.where("list_no is not null").orderBy("list_no").collect())
     write_text(selected.sparkSession, path, "".join(f"{name}\n" for name in names))
 
 
+def _rank_and_list(
+    table: DataFrame, candidates: Sequence[str], output: str, neighbours: bool, seed: int, **choice
+) -> DataFrame:
+    estimate = partial(neighbour_information, seed=seed) if neighbours else mutual_information
+    ranked = rank_features(table, sorted(candidates, key=table.columns.index), estimate=estimate, **choice)
+    write_feature_list(ranked, f"{output}/selected_features.txt")
+    return ranked
+
+
+def choose_features(
+    spark: SparkSession,
+    cycles: str,
+    output: str,
+    target: str = MATERIAL_WASTE,
+    exclude: Sequence[str] = (),
+    count: int = 20,
+    neighbours: bool = True,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Rank a table's numeric columns by what they tell about ``target``, which is a column or an indicator.
+
+    ``exclude`` is for columns that the target was computed from. The estimate is by nearest ``neighbours``, or else by
+    the faster quantile bins. Writes the best names to ``selected_features.txt``, and the returned ranking as ``report``.
+    """
+    table = read_cycles(spark, cycles)
+    with_target = table if target in table.columns else with_indicators(table)
+    require_columns(with_target, target)
+    choice = {"target": target, "exclude": exclude, "count": count}
+    ranked = _rank_and_list(with_target, select_columns(table), output, neighbours, seed, **choice)
+    write_report({"information": ranked}, f"{output}/report")
+    return ranked
+
+
 def engineer_features(
     spark: SparkSession,
     cycles: str,
@@ -64,10 +100,13 @@ def engineer_features(
     target: str = MATERIAL_WASTE,
     seed: int = DEFAULT_SEED,
     normalize: bool = False,
+    exclude: Sequence[str] = (),
+    neighbours: bool = False,
 ) -> DataFrame:
     """Write the ``features`` table, the names that tell most about ``target`` and a ``report``.
 
     The names go to ``selected_features.txt``; if the target is absent, the first numeric column stands in.
+    ``exclude`` and ``neighbours`` are as in ``choose_features``.
     ``normalize`` scales wear in the waste score, which otherwise often exceeds 1. Returns the feature table.
     """
     features = store(all_features(read_cycles(spark, cycles), seed, normalize), f"{output}/features")
@@ -77,7 +116,7 @@ def engineer_features(
     sections = {"families": families.agg(F.count("*").alias("features")), "completeness": production_overview(features)}
     run_together(
         spark,
-        lambda: write_feature_list(select_features(features, candidates, target), f"{output}/selected_features.txt"),
+        partial(_rank_and_list, features, candidates, output, neighbours, seed, target=target, exclude=exclude),
         partial(write_report, sections, f"{output}/report"),
     )
     return features
