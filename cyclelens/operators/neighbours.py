@@ -5,6 +5,9 @@ k-means tree (Muja and Lowe 2014) whose levels are DataFrames. A query searches
 nearest to it, so its work doesn't grow with the table. How many that must be is measured for each search, by
 holding some of its queries against all points. Every task works on a bounded batch of queries and one cell.
 
+The exact search starts from such an answer, whose distance is the query's ``reach``. It then visits every cell that
+geometry can't rule out, and how many those are depends on how well the points cluster.
+
 Points have a unique ``id`` and ``features``, an array of doubles without nulls. A query on its way is a
 visitor, with its ``cell`` and its squared distance ``to_centre``.
 """
@@ -30,6 +33,7 @@ from cyclelens.session import ship_with_tasks
 from cyclelens.sources.storage import checkpoint
 
 _VISITOR = "id bigint, features array<double>, cell bigint, branch bigint, to_centre double"
+_SEEKER = "id bigint, features array<double>, cell bigint, reach double, branch bigint"
 _FOUND = "id bigint, found array<struct<distance: double, neighbour_id: bigint, cell: bigint>>"
 _MAX_BRANCHES = 1024
 # Centres are trained on this many drawn points each. All points are then placed.
@@ -42,6 +46,8 @@ _QUERIES_PER_TASK = 8192
 _QUERIES_PER_PRODUCT = 128
 # The relative error to allow for in squared distances that come from a matrix product.
 _PRODUCT_ERROR = 1e-12
+# The same for plain distances, generously: a cell is only skipped when it is clearly out of reach.
+_SLACK = 1e-5
 
 
 def _squared_distances(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -89,6 +95,26 @@ def _choose_branches(visitors: pa.Table, centres: np.ndarray, probes: int) -> pa
     return repeated.append_column("to_centre", pa.array(np.concatenate(distances).ravel()))
 
 
+def _branches_in_reach(seekers: pa.Table, centres: np.ndarray, radii: np.ndarray) -> pa.Table:
+    """Repeat each query for the centres whose cells may hold a point within its ``reach``.
+
+    By the triangle inequality no point of a cell is nearer than its centre less its radius. Nor is one nearer than the
+    plane halfway between that centre and the query's nearest, since every point went to its own nearest centre.
+    """
+    reach, rows, branches = seekers["reach"].to_numpy()[:, None], [], []
+    between = np.sqrt(np.concatenate([squares for _, squares, _ in _squared_distances(centres, centres)]).clip(min=0))
+    for start, squares, to_middle in _squared_distances(to_matrix(seekers["features"]), centres):
+        distances = np.sqrt(squares.clip(min=0))
+        slack = _SLACK * (2 * np.sqrt(to_middle) + distances + radii) + np.finfo(float).tiny
+        limit, gaps = reach[start : start + len(squares)] + slack, between[squares.argmin(axis=1)] + slack
+        to_plane = (squares - squares.min(axis=1, keepdims=True)) / (2 * gaps)
+        row, branch = np.nonzero(np.maximum(distances - radii, to_plane) <= limit)
+        rows.append(row + start)
+        branches.append(branch)
+    repeated = seekers.select(["id", "features", "cell", "reach"]).take(np.concatenate(rows))
+    return repeated.append_column("branch", pa.array(np.concatenate(branches)))
+
+
 def _nearest_in_cell(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:
     """Each visitor's k nearest other residents; ties go to the lower id.
 
@@ -117,10 +143,14 @@ def _nearest_in_cell(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Tabl
 
 
 def _meet(
-    visitors: DataFrame, residents: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    visitors: DataFrame,
+    residents: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    batch_size: int = _QUERIES_PER_TASK,
 ) -> DataFrame:
     """Run ``work`` on every cell's visitors and residents; a busy cell's visitors are dealt into batches."""
-    loads = visitors.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("batches"))
+    loads = visitors.groupBy("cell").agg(F.ceil(F.count("*") / batch_size).alias("batches"))
     busy = checkpoint(loads.where("batches > 1"))
     # Both sides may stem from one table, and a cogroup needs columns that it can tell apart.
     sides = (visitors, residents.toDF(*residents.columns))
@@ -142,6 +172,11 @@ def _follow(branched: DataFrame) -> DataFrame:
     return branched.withColumn("cell", F.xxhash64("cell", "branch")).drop("branch")
 
 
+def _with_radius(branches: DataFrame, radii: DataFrame) -> DataFrame:
+    children = branches.withColumn("child", F.xxhash64("cell", "branch"))
+    return checkpoint(children.join(radii.toDF("child", "radius"), "child", "left").fillna({"radius": 0}).drop("child"))
+
+
 def _enter(points: DataFrame, root: np.ndarray, probes: int) -> DataFrame:
     """Send points to the first level's cells. Its few centres travel with the task, so nothing is shuffled."""
 
@@ -186,13 +221,17 @@ def _nearest(found: DataFrame, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Points arranged in ``cell_count`` cells, ready for searches of their ``k`` nearest."""
+    """Points arranged in ``cell_count`` cells, ready for searches of their ``k`` nearest.
+
+    ``radii`` has, for the root and for each further level, the ``radius`` of every ``cell`` around its centre.
+    """
 
     k: int
     root: np.ndarray
     levels: tuple[DataFrame, ...]
     cells: DataFrame
     cell_count: int
+    radii: tuple[DataFrame, ...]
 
     @classmethod
     def build(cls, points: DataFrame, k: int, cell_size: int = 128, seed: int = DEFAULT_SEED) -> NeighbourIndex:
@@ -207,7 +246,9 @@ class NeighbourIndex:
 
         placed, settled, levels, cell_count, largest = checkpoint(_enter(points, root, 1)), [], [], 0, math.inf
         is_crowded = F.col("count") > _CROWDING * max(cell_size, k + 1)
+        radii, radius = [], F.sqrt(F.greatest(F.max("to_centre"), F.lit(0.0))).alias("radius")
         while True:
+            radii.append(placed.groupBy("cell").agg(radius))
             sizes, before = placed.groupBy("cell").count(), largest
             bounded, largest = sizes.agg(F.count_if(~is_crowded), F.max(F.when(is_crowded, F.col("count")))).first()
             cell_count += bounded
@@ -219,7 +260,7 @@ class NeighbourIndex:
             staying, placed = _descend(placed, levels[-1], 1)
             settled.append(staying)
         cells = reduce(DataFrame.unionByName, settled, placed).select("cell", "id", "features")
-        return cls(k, root, tuple(levels), checkpoint(cells) if levels else cells, cell_count)
+        return cls(k, root, tuple(levels), checkpoint(cells) if levels else cells, cell_count, tuple(radii))
 
     def probes_for(self, queries: DataFrame, recall: float = 0.99) -> int:
         """How many cells the queries must search to find this share of their true neighbours.
@@ -253,7 +294,43 @@ class NeighbourIndex:
         Each query searches ``probes`` cells, by default as many as find 99% of the true neighbours. With
         ``cell_count`` probes the result is exact. The queries are read several times.
         """
-        visits = self.visits(queries, probes or self.probes_for(queries))
+        return self._compare(self.visits(queries, probes or self.probes_for(queries)))
+
+    def search_exactly(self, queries: DataFrame) -> DataFrame:
+        """As ``search``, but with the true neighbours of every query."""
+        return self._compare(self.cells_in_reach(queries))
+
+    def cells_in_reach(self, queries: DataFrame) -> DataFrame:
+        """A row per query and undivided ``cell`` that may hold one of its nearest points."""
+        guessed = self.search(queries, self.k + 1).where(F.col("rank") == self.k).selectExpr("id", "distance as reach")
+        seekers = queries.join(guessed, "id", "left").fillna({"reach": math.inf})
+        branches = queries.sparkSession.range(len(self.root)).selectExpr("0L as cell", "id as branch")
+        root, radii = self.root, _with_radius(branches, self.radii[0]).toArrow().sort_by("branch")["radius"].to_numpy()
+
+        def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for some in pa.table(batch).to_batches(_QUERIES_PER_PRODUCT):
+                    yield from _branches_in_reach(pa.table(some), root, radii).to_batches()
+
+        def route(batch: pa.Table, own: pa.Table) -> pa.Table:
+            own = own.sort_by("branch")
+            return _branches_in_reach(batch, to_matrix(own["features"]), own["radius"].to_numpy())
+
+        seekers = _follow(seekers.selectExpr("id", "features", "0L as cell", "reach").mapInArrow(enter, _SEEKER))
+        arrived = []
+        for centres, extents in zip(self.levels, self.radii[1:]):
+            seekers, divided = checkpoint(seekers), checkpoint(centres.select("cell").distinct())
+            arrived.append(lookup(seekers, divided, ["cell"], "left_anti"))
+            passing = lookup(seekers, divided, ["cell"], "left_semi")
+            seekers = _follow(_meet(passing, _with_radius(centres, extents), route, _SEEKER, _QUERIES_PER_PRODUCT))
+        return checkpoint(reduce(DataFrame.unionByName, arrived, seekers))
+
+    def comparisons(self, visits: DataFrame) -> int:
+        """How many distances between a query and a point these visits take."""
+        sizes = self.cells.groupBy("cell").count()
+        return lookup(visits.select("cell"), sizes, ["cell"]).agg(F.sum("count")).first()[0] or 0
+
+    def _compare(self, visits: DataFrame) -> DataFrame:
         found = _meet(visits, self.cells, partial(_nearest_in_cell, k=self.k), _FOUND)
         return _nearest(found, self.k).select("id", "rank", "neighbour_id", "distance")
 

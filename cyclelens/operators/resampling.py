@@ -16,6 +16,8 @@ from cyclelens.operators.skew import lookup
 from cyclelens.sources.storage import checkpoint
 
 _MIN_ANOMALIES_TO_CLEAN = 6
+# An exact query travels to many cells, so fewer and larger ones keep the shuffle small.
+_EXACT_CELL_SIZE = 512
 
 
 def interpolate_points(points: DataFrame, count: int, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -58,32 +60,34 @@ def with_new_points(points: DataFrame, made: DataFrame) -> DataFrame:
     return points.unionByName(made.withColumn("id", unused_id(points, "id")), allowMissingColumns=True)
 
 
-def tomek_links(points: DataFrame) -> DataFrame:
+def tomek_links(points: DataFrame, exact: bool = False) -> DataFrame:
     """Both ends, as ``id, partner_id``, of each pair of differently labelled mutual nearest neighbours.
 
     Every link has an end in the smaller class, so only that class is searched in full. Of the larger
-    class, just the points that it names are asked back.
+    class, just the points that it names are asked back. The usual search finds 99% of the nearest neighbours at a
+    fixed cost per query; the ``exact`` one finds all, and may have to compare a query with most points.
     """
     normal, anomalous = class_sizes(points)
     if not (normal and anomalous):
         return points.selectExpr("id", "id as partner_id").limit(0)
     is_minority = F.col("label") == int(anomalous <= normal)
-    index = NeighbourIndex.build(points, 1)
-    named = checkpoint(index.search(points.where(is_minority)).selectExpr("neighbour_id as id", "id as partner_id"))
+    index = NeighbourIndex.build(points, 1, _EXACT_CELL_SIZE) if exact else NeighbourIndex.build(points, 1)
+    search = index.search_exactly if exact else index.search
+    named = checkpoint(search(points.where(is_minority)).selectExpr("neighbour_id as id", "id as partner_id"))
     asked = points.where(~is_minority).join(named.select("id").distinct(), "id")
-    answers = index.search(asked).selectExpr("id", "neighbour_id as partner_id")
+    answers = search(asked).selectExpr("id", "neighbour_id as partner_id")
     return answers.join(named, ["id", "partner_id"], "left_semi").selectExpr(
         "inline(array(struct(id, partner_id), struct(partner_id as id, id as partner_id)))"
     )
 
 
-def mark_tomek_links(points: DataFrame) -> DataFrame:
+def mark_tomek_links(points: DataFrame, exact: bool = False) -> DataFrame:
     """Add ``partner_id`` and ``removed`` for the points on the class border (Tomek 1976)."""
-    linked = lookup(points, tomek_links(points), ["id"], "left")
+    linked = lookup(points, tomek_links(points, exact), ["id"], "left")
     return linked.withColumn("removed", F.col("partner_id").isNotNull())
 
 
-def rebalance(points: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+def rebalance(points: DataFrame, k: int = 5, seed: int = DEFAULT_SEED, exact: bool = False) -> DataFrame:
     """The points plus enough new anomalies to match the normal ones, with ``removed`` on the class border.
 
     One anomaly is replicated and a few are interpolated. From six on, the border is cleaned as well.
@@ -95,4 +99,4 @@ def rebalance(points: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFr
     balanced = checkpoint(with_new_points(points, made.withColumn("label", F.lit(1))))
     if anomalous < _MIN_ANOMALIES_TO_CLEAN:
         return balanced.withColumn("removed", F.lit(False))
-    return mark_tomek_links(balanced).drop("partner_id")
+    return mark_tomek_links(balanced, exact).drop("partner_id")

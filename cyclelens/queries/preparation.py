@@ -18,13 +18,20 @@ from cyclelens.operators.profiling import screen_features
 from cyclelens.operators.reports import MATERIAL_WASTE
 from cyclelens.operators.reviews import check_synthetic
 from cyclelens.operators.sampling import split_with_folds
-from cyclelens.plans.augmentation import add_anomalies, audit_synthetic, labelled_points, rebalance_cycles
-from cyclelens.plans.engineering import write_feature_list
+from cyclelens.plans.augmentation import (
+    add_anomalies,
+    audit_synthetic,
+    clean_class_border,
+    labelled_points,
+    rebalance_cycles,
+)
+from cyclelens.plans.engineering import choose_features, write_feature_list
 from cyclelens.sources.schemas import CYCLE_MEASURES
 from cyclelens.sources.storage import scratch_folder
 from cyclelens.sources.tables import history_path, load_history
 
 _INSPECTED = "(anomaly_label in (0, 1)) is true"
+_WASTE_INPUTS = ("tool_wear", "vibration_level", "gripper_load_imbalance_mean")
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +95,12 @@ def remove_tomek_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.selectExpr("id as cycle_id", "label as anomaly_label", "removed", "partner_id as partner_cycle_id")
 
 
+def exact_tomek_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same marks from the exact search, which misses no link and reports no false one."""
+    marked = clean_class_border(spark, history_path(data_dir), scratch_folder(spark, "border"), exact=True)
+    return marked.withColumnRenamed("label", "anomaly_label")
+
+
 def rebalance_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real and new rows of a balanced training set, marked where border cleaning removed them."""
     return rebalance_cycles(spark, history_path(data_dir), scratch_folder(spark, "rebalance")).selectExpr(
@@ -144,3 +157,9 @@ def select_informative_features(spark: SparkSession, data_dir: str) -> DataFrame
     selected = select_features(with_indicators(load_history(spark, data_dir)), CYCLE_MEASURES, MATERIAL_WASTE)
     write_feature_list(selected, f"{scratch_folder(spark, 'selection')}/selected_features.txt")
     return selected
+
+
+def knn_feature_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest-neighbour estimate of each measure's information on estimated waste, without the formula's inputs."""
+    ranked = choose_features(spark, history_path(data_dir), scratch_folder(spark, "selection"), exclude=_WASTE_INPUTS)
+    return ranked.withColumn("selected", F.col("list_no").isNotNull()).drop("list_no")

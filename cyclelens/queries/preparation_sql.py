@@ -64,3 +64,13 @@ FROM (
             count(*) FILTER (anomaly_label IS DISTINCT FROM 1), count(*) FILTER (is_synthetic IS NOT TRUE)
         ]) AS violations
     FROM cycle_history)"""
+
+EXACT_TOMEK_LINKS = f"""
+WITH points AS (FROM ({ROBUST_SCALE_MEASURES}) JOIN cycle_history USING (cycle_id) WHERE is_training),
+nearest AS (
+    SELECT a.cycle_id, a.anomaly_label,
+        arg_min(b.cycle_id, (list_distance(a.features, b.features), b.cycle_id)) AS partner
+    FROM points a LEFT JOIN points b ON a.cycle_id <> b.cycle_id GROUP BY ALL)
+SELECT a.cycle_id, a.anomaly_label, b.cycle_id IS NOT NULL AS removed, b.cycle_id AS partner_cycle_id
+FROM nearest a
+LEFT JOIN nearest b ON a.partner = b.cycle_id AND b.partner = a.cycle_id AND a.anomaly_label <> b.anomaly_label"""
