@@ -17,6 +17,7 @@ from cyclelens.plans import (
     end_to_end,
     engineering,
     ingest,
+    maintenance,
     merging,
     training,
 )
@@ -25,6 +26,7 @@ from cyclelens.streaming import alerts, dumps, minutes, scoring, wear
 
 JOBS = (
     ingest.ingest_dumps,
+    ingest.ingest_log,
     ingest.flatten_readings,
     ingest.clean_workbooks,
     ingest.load_run_files,
@@ -33,6 +35,7 @@ JOBS = (
     merging.rate_joint_health,
     deliveries.apply_deliveries,
     engineering.engineer_features,
+    engineering.choose_features,
     engineering.extract_components,
     engineering.define_labels,
     engineering.engineer_and_label,
@@ -41,12 +44,16 @@ JOBS = (
     curation.merge_reviews,
     augmentation.add_anomalies,
     augmentation.audit_synthetic,
+    augmentation.clean_class_border,
     augmentation.rebalance_cycles,
+    maintenance.estimate_tool_life,
     training.train_models,
+    training.apply_models,
     detection.train_detector,
     detection.retrain_detector,
     detection.score_cycles,
     detection.score_readings,
+    detection.check_input_drift,
     detection.diagnose_detector,
     end_to_end.raw_to_detector,
     dumps.start_dump_loader,

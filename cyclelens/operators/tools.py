@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,21 +12,25 @@ from cyclelens.operators.features import station_history
 from cyclelens.operators.indicators import material_waste
 from cyclelens.operators.reports import split_real_synthetic
 from cyclelens.operators.series import Lookback
+from cyclelens.operators.skew import lookup
+from cyclelens.operators.survival import kaplan_meier, lifetimes_at_levels, mean_survival
 from cyclelens.sources.storage import checkpoint
 
 
 def number_tools(cycles: DataFrame) -> DataFrame:
-    """Add ``tool_no``, from 1 in each station, and whether that tool was ``replaced`` later.
+    """Add ``tool_no`` and the cycle's ``place``, both from 1 in each station, and whether the tool was ``replaced``.
 
-    A cycle without a wear measurement stays with the tool before it.
+    A cycle without a wear measurement stays with the tool before it. One with a measurement also gets the tool's
+    ``previous_wear``, which is null for its first.
     """
-    history, wear, changed = station_history(cycles), F.col("tool_wear"), F.col("_changed")
-    drops = Lookback(lambda window: {"_changed": flag(wear < F.lag(wear).over(window))}, 1, ["tool_wear"])
-    measured = history.scan(cycles.where(wear.isNotNull()), lookback=drops)
-    marked = checkpoint(measured.unionByName(cycles.where(wear.isNull()).withColumn("_changed", F.lit(0))))
-    counted = history.scan(marked, running={"_so_far": changed}, totals={"_in_all": changed})
+    history, wear, previous = station_history(cycles), F.col("tool_wear"), F.col("previous_wear")
+    before = Lookback(lambda window: {"previous_wear": F.lag(wear).over(window)}, 1, ["tool_wear"])
+    measured = history.scan(cycles.where(wear.isNotNull()), lookback=before)
+    marked = checkpoint(measured.unionByName(cycles.where(wear.isNull()), allowMissingColumns=True))
+    changed = flag(wear < previous)
+    counted = history.scan(marked, running={"_so_far": changed, "place": F.lit(1)}, totals={"_in_all": changed})
     tool = {"tool_no": F.col("_so_far") + 1, "replaced": F.col("_so_far") < F.col("_in_all")}
-    return counted.withColumns(tool).drop("_changed", "_so_far", "_in_all")
+    return counted.withColumns({**tool, "previous_wear": F.when(previous <= wear, previous)}).drop("_so_far", "_in_all")
 
 
 def tool_life_spans(cycles: DataFrame) -> DataFrame:
@@ -44,3 +50,57 @@ def tool_life_spans(cycles: DataFrame) -> DataFrame:
             F.bool_or("replaced").alias("replaced"),
         )
     )
+
+
+@dataclass(frozen=True)
+class ToolHistory:
+    """Each station's ``current`` tool, and the ``steps`` by which every tool's wear rose.
+
+    A step is the cycle in which a tool first reached any wear ``above`` one value and ``through`` the next. Its
+    ``lifetime`` is the number of cycles that the tool ran after it, and ``is_censored`` while the tool is in use.
+    """
+
+    current: DataFrame
+    steps: DataFrame
+
+    @classmethod
+    def of(cls, cycles: DataFrame) -> ToolHistory:
+        """Trace the tools of the real cycles."""
+        real, _ = split_real_synthetic(cycles)
+        tool = ["station_id", "tool_no", "replaced"]
+        numbered = checkpoint(number_tools(real.select("station_id", "cycle_id", "tool_wear")))
+        spans = map(F.expr, ("max(place) as last_place", "count(*) as cycles_run", "max(tool_wear) as current_wear"))
+        tools = checkpoint(numbered.groupBy(*tool).agg(*spans))
+        rises = numbered.where("tool_wear is not null and previous_wear is distinct from tool_wear")
+        steps = lookup(rises, tools, tool).selectExpr(
+            "station_id",
+            "previous_wear as above",
+            "tool_wear as through",
+            "last_place - place as lifetime",
+            "not replaced as is_censored",
+        )
+        return cls(tools.where("not replaced").select("station_id", "cycles_run", "current_wear"), checkpoint(steps))
+
+    def survival_curves(self) -> DataFrame:
+        """For each ``current_wear``, the Kaplan-Meier curve of the cycles that tools ran on from that wear.
+
+        All of the plant's tools count that were measured at or below it and at or above it, those in use included.
+        """
+        levels = self.current.selectExpr("current_wear as level").where("level is not null")
+        counts = lifetimes_at_levels(self.steps, levels).withColumnRenamed("level", "current_wear")
+        return kaplan_meier(counts, ["current_wear"])
+
+    def remaining_life(self, curves: DataFrame) -> DataFrame:
+        """A row per station, with the cycles left by the plant's curve and by the station's own earlier tools.
+
+        ``cycles_left`` is the mean of the ``own_tools``, or the plant's estimate if there are none. A tool without a
+        wear measurement has no comparable tools and no estimates.
+        """
+        plant = mean_survival(curves, ["current_wear"]).toDF("current_wear", "plant_tools", "plant_cycles_left")
+        earlier = lookup(self.steps.where("not is_censored"), self.current, ["station_id"])
+        comparable = earlier.where("current_wear = through or above < current_wear and current_wear < through")
+        own = comparable.groupBy("station_id").agg(F.count("*").alias("own_tools"), F.avg("lifetime").alias("own_mean"))
+        stations = lookup(self.current, plant, ["current_wear"], "left").join(own, "station_id", "left")
+        cycles_left = F.coalesce("own_mean", "plant_cycles_left").alias("cycles_left")
+        estimates = stations.select(*self.current.columns, *plant.columns[1:], "own_tools", cycles_left)
+        return estimates.fillna(0, ["plant_tools", "own_tools"])

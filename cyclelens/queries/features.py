@@ -10,6 +10,7 @@ from cyclelens.operators.columns import INSPECTOR_LABELS
 from cyclelens.operators.indicators import with_indicators
 from cyclelens.plans.engineering import all_features, all_labels, engineer_features
 from cyclelens.plans.ingest import convert_table
+from cyclelens.plans.maintenance import estimate_tool_life
 from cyclelens.sources.cycle_tables import read_cycles
 from cyclelens.sources.schemas import CYCLE_MEASURES, ROLLUP_STATISTICS
 from cyclelens.sources.storage import scratch_folder
@@ -142,3 +143,8 @@ def features_for_any_sensor_set(spark: SparkSession, data_dir: str) -> DataFrame
     """Every feature and label that the cycle table's own columns allow, whichever sensors it has."""
     cycles = read_cycles(spark, history_path(data_dir))
     return _added(all_labels(store(all_features(cycles))), cycles)
+
+
+def remaining_tool_life(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cycles each station's current tool has left, by its own earlier tools or else by the plant's."""
+    return estimate_tool_life(spark, history_path(data_dir), scratch_folder(spark, "tool-life"))

@@ -133,13 +133,40 @@ SELECT cycle_id, shift_type, list_max(temperatures) AS max_vfd_temperature,
     maintenance_urgency, material_waste_risk, waste_prediction_score
 FROM cycles JOIN ({WASTE_RISK_SCORES}) USING (cycle_id) {_STATION}"""
 
-TOOL_LIFE_SPANS = f"""
-WITH {CYCLES},
+# numbered: the real cycles with their tool.
+_TOOLS = f"""{CYCLES},
 marked AS (
     SELECT *, {flag("tool_wear < lag(tool_wear IGNORE NULLS) OVER station")} AS changed
     FROM cycles WHERE is_synthetic IS NOT TRUE {_STATION}),
-numbered AS (SELECT *, CAST(1 + sum(changed) OVER station AS BIGINT) AS tool_no FROM marked {_STATION})
+numbered AS (SELECT *, CAST(1 + sum(changed) OVER station AS BIGINT) AS tool_no FROM marked {_STATION})"""
+
+TOOL_LIFE_SPANS = f"""
+WITH {_TOOLS}
 SELECT station_id, tool_no, min(cycle_id) AS first_cycle_id, max(cycle_id) AS last_cycle_id, count(*) AS cycles,
     arg_max(tool_wear, cycle_id) AS final_wear, avg(w) AS mean_waste, avg(waste_label) AS mean_measured_waste,
     tool_no < max(tool_no) OVER (PARTITION BY station_id) AS replaced
 FROM numbered GROUP BY station_id, tool_no"""
+
+REMAINING_TOOL_LIFE = f"""
+WITH {_TOOLS},
+lives AS (
+    SELECT station_id, tool_no, tool_wear, tool_no = max(tool_no) OVER (PARTITION BY station_id) AS in_use,
+        row_number() OVER (PARTITION BY station_id, tool_no ORDER BY cycle_id DESC) - 1 AS cycles_after
+    FROM numbered),
+stations AS (SELECT station_id AS asker, count(*) AS cycles_run, max(tool_wear) AS wear FROM lives WHERE in_use GROUP BY 1),
+comparable AS (
+    SELECT asker, station_id, tool_no, in_use, max(cycles_after) FILTER (tool_wear >= wear) AS remainder
+    FROM stations, lives GROUP BY asker, wear, station_id, tool_no, in_use
+    HAVING wear BETWEEN min(tool_wear) AND max(tool_wear)),
+hazards AS (
+    SELECT asker, t, count_if(remainder = t AND NOT in_use) / count_if(remainder >= t) AS hazard
+    FROM (SELECT asker, unnest(range(max(remainder))) AS t FROM comparable GROUP BY asker)
+    JOIN comparable USING (asker) GROUP BY asker, t),
+areas AS (
+    SELECT asker, sum(chance) AS area
+    FROM (SELECT asker, product(1 - hazard) OVER (PARTITION BY asker ORDER BY t) AS chance FROM hazards) GROUP BY asker)
+SELECT asker AS station_id, cycles_run, wear AS current_wear, count(remainder) AS plant_tools,
+    CASE WHEN wear IS NOT NULL THEN coalesce(area, 0) END AS plant_cycles_left,
+    count(remainder) FILTER (comparable.station_id = asker AND NOT in_use) AS own_tools,
+    coalesce(avg(remainder) FILTER (comparable.station_id = asker AND NOT in_use), plant_cycles_left) AS cycles_left
+FROM stations LEFT JOIN comparable USING (asker) LEFT JOIN areas USING (asker) GROUP BY asker, cycles_run, wear, area"""
