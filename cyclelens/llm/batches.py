@@ -55,18 +55,22 @@ def in_tasks(
 
 
 def with_text_columns(
-    docs: DataFrame, start: Callable[[], Callable[..., Sequence]], added: pa.Schema, also: Sequence[str] = ()
+    docs: DataFrame,
+    start: Callable[[], Callable[..., Sequence]],
+    added: pa.Schema,
+    also: Sequence[str] = (),
+    text_bytes: int = _PIECE_BYTES,
 ) -> DataFrame:
     """Add the columns that a function derives from texts, which are never null for it.
 
     ``start`` makes that function once per task. After the texts, it is given the columns named in ``also``.
-    Columns named like the added ones are replaced.
+    It gets about ``text_bytes`` at a time, but a longer text whole. Columns named like the added ones are replaced.
     """
     kept = docs.drop(*added.names)
 
     def extend(batches: Batches) -> Batches:
         derive = start()
-        for piece in pieces(batches):
+        for piece in pieces(batches, text_bytes):
             results = pa.record_batch(list(derive(piece["text"].fill_null(""), *(piece[name] for name in also))), added)
             yield pa.record_batch(piece.columns + results.columns, piece.schema.names + added.names)
 

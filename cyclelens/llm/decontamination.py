@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
 from itertools import chain, pairwise
 
 import ahocorasick
@@ -27,7 +27,11 @@ from cyclelens.operators.skew import lookup
 _WORD_BITS = 64
 _HITS_AT_ONCE = 8192
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_MATCHES = pa.schema({"matches": pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))})
+# With several blocks of items, each block's automaton is built anew for this much text, and then dropped.
+_TEXT_PER_BUILD = 16 << 20
+_TEXT_PER_SEARCH = 1 << 20
+_MATCH = pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "item_chars": pa.int32()})
+_MATCHES = pa.schema({"matches": pa.list_(_MATCH)})
 
 
 def normalize(text: str) -> str:
@@ -120,9 +124,8 @@ class _Searcher:
             found += zip((ends[hits[fitting]] + 1).tolist(), *self._uses[uses[fitting], :2].T.tolist())
         return found
 
-    def search(self, texts: pa.StringArray) -> list[list[list]]:
-        """One column, with the (item id, fewest edits) of each text's matches."""
-        plain = [normalize(text) for text in texts.to_pylist()]
+    def search(self, plain: Sequence[str]) -> list[list[tuple]]:
+        """The (item id, fewest edits, item length) of each normalized text's matches."""
         starts = np.cumsum([0, *(len(text) + 1 for text in plain)])
         alignments = defaultdict(set)
         for end, item, lead in self._promising_hits("\n".join(plain)) if self._items else ():
@@ -134,44 +137,67 @@ class _Searcher:
             stretches = {plain[row][max(begin - budget, 0) : begin + len(pattern) + budget] for begin in begins}
             edits = 0 if pattern in plain[row] else min(fewest_edits(pattern, stretch) for stretch in stretches)
             if edits <= budget:
-                matches[row].append((item_id, edits))
-        return [matches]
+                matches[row].append((item_id, edits, len(pattern)))
+        return matches
+
 
+def _in_parts(values: Sequence, lengths: Sequence[int], limit: int) -> list[Sequence]:
+    """Cut a list into runs whose lengths add up to about ``limit``."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // limit)) + 1
+    return [values[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(values)])]
 
-def _start_search(items: Broadcast, error_rate: float):
-    return _Searcher(items.value, error_rate).search
+
+def _start_search(blocks: Broadcast, error_rate: float) -> Callable[[pa.StringArray], list]:
+    searcher = lru_cache(1)(lambda number: _Searcher(blocks.value[number], error_rate))
+
+    def search(texts: pa.StringArray) -> list:
+        plain = [normalize(text) for text in texts.to_pylist()]
+        parts, matches = _in_parts(plain, list(map(len, plain)), _TEXT_PER_SEARCH), [[] for _ in plain]
+        for number in range(len(blocks.value)):
+            for earlier, found in zip(matches, chain.from_iterable(map(searcher(number).search, parts))):
+                earlier += found
+        return [matches]
+
+    return search
 
 
 def flag_contamination(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 20, block_chars: int = 1_000_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = 0.1,
+    block_chars: int = 1_000_000,
+    broadcast_chars: int = 128_000_000,
 ) -> DataFrame:
-    """Add ``matches``, the ``item_id`` and fewest ``edits`` of each benchmark item in a text, and ``contaminated``.
+    """Add ``matches`` (``item_id``, fewest ``edits`` and ``item_chars`` of each item in a text) and ``contaminated``.
 
     Texts and items (``item_id``, ``text``) are compared in lower case, ignoring ASCII punctuation and spacing.
-    An item matches if some stretch of the text is at most ``error_rate`` edits per character away from it. Null
-    items and those under ``min_chars`` characters, which any text might hold by chance, match nothing. Repeated
-    items count once, and ids may be null. A benchmark is sent to the tasks in blocks of about ``block_chars``
-    characters, with one pass over the documents for each.
+    An item matches if some stretch of the text is at most ``error_rate`` edits per character away from it. That holds
+    for the shortest item too, which a text may have by chance; ``item_chars`` lets a caller discount it. Null and
+    blank items match nothing, repeated ones count once, and ids may be null. A task holds a very long text whole.
+
+    The documents are scanned once, and a task holds one automaton of about ``block_chars`` characters at a time.
+    Only a benchmark of more than ``broadcast_chars`` is sent in parts, with a scan for each.
     """
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and below 0.5")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
-    blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars))
+    scans = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // broadcast_chars))
 
-    def search(rows: DataFrame, block: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).collect()
-        plain = [(item_id, normalize(text)) for item_id, text in chosen]
-        shared = docs.sparkSession.sparkContext.broadcast([item for item in plain if len(item[1]) >= max(min_chars, 1)])
-        return with_text_columns(rows, partial(_start_search, shared, error_rate), _MATCHES)
+    def search(rows: DataFrame, scan: int) -> DataFrame:
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), scans) == scan).collect()
+        plain = [(item_id, pattern) for item_id, text in chosen if (pattern := normalize(text))]
+        blocks = _in_parts(plain, [len(pattern) for _, pattern in plain], block_chars)
+        start = partial(_start_search, docs.sparkSession.sparkContext.broadcast(blocks), error_rate)
+        return with_text_columns(rows, start, _MATCHES, text_bytes=_TEXT_PER_BUILD if blocks[1:] else _TEXT_PER_SEARCH)
 
-    if blocks == 1:
+    if scans == 1:
         flagged = search(docs, 0)
     else:
         # The texts' digests serve as the key, under the name of a column that is replaced anyway.
         keyed = docs.drop("matches").withColumn("contaminated", F.sha2("text", 256))
         found = None
-        for block in range(blocks):
-            searched = search(keyed.select("contaminated", "text"), block)
+        for scan in range(scans):
+            searched = search(keyed.select("contaminated", "text"), scan)
             some = settle(searched.select("contaminated", F.explode("matches")))
             found = some if found is None else found.union(some)
         by_text = found.groupBy("contaminated").agg(F.collect_set("col").alias("matches"))

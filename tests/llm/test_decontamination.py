@@ -9,6 +9,7 @@ import pytest
 from cyclelens.llm import queries
 from cyclelens.llm.decontamination import fewest_edits, flag_contamination, normalize
 from cyclelens.sources.tables import literal_table
+from tests.helpers import physical_plan
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 
 
@@ -32,8 +33,8 @@ def test_the_bit_parallel_distance_equals_the_table():
         assert fewest_edits(pattern, text) == by_table(pattern, text)
 
 
-@pytest.mark.parametrize(("percent", "block_chars"), [(10, 10**6), (25, 300), (0, 10**6)])
-def test_exactly_the_items_within_their_budget_are_found(spark, percent, block_chars):
+@pytest.mark.parametrize(("percent", "limits"), [(10, ()), (25, (100, 300)), (0, ())])
+def test_exactly_the_items_within_their_budget_are_found(spark, percent, limits):
     # The letters a and š agree in their low byte.
     rng, letters = random.Random(percent), "abšé 語"
     items = list(enumerate("".join(rng.choices(letters, k=size)) for size in (24, 40, 66, 71, 130, 300)))
@@ -46,12 +47,12 @@ def test_exactly_the_items_within_their_budget_are_found(spark, percent, block_c
 
     texts = [quoting() for _ in range(160)] + [items[5][1][:150], items[5][1][150:], quoting() + quoting()]
     docs = documents(spark, texts, partitions=1)
-    found = flag_contamination(docs, benchmark(spark, items), percent / 100, block_chars=block_chars)
+    found = flag_contamination(docs, benchmark(spark, items), percent / 100, *limits)
     rows = found.collect()
     for row in rows:
         plain = ((number, normalize(item)) for number, item in items)
         distances = [(number, by_table(item, normalize(row.text)), len(item)) for number, item in plain]
-        assert row.matches == [(number, edits) for number, edits, size in distances if edits <= size * percent // 100]
+        assert row.matches == [match for match in distances if match[1] <= match[2] * percent // 100]
         assert row.contaminated == bool(row.matches)
     assert len(rows) == len(texts) and 40 < sum(row.contaminated for row in rows) < 150
 
@@ -63,18 +64,34 @@ def test_odd_rows_on_both_sides(spark):
     docs = with_clashing_columns(documents(spark, rows), "matches", "contaminated", "item_id")
     items = benchmark(spark, [(7, question), (7, question), (None, question), (8, None), (9, ""), (10, "Yes")])
     found = flag_contamination(docs, items).orderBy("doc_id").collect()
-    assert [row.matches for row in found] == [[(None, 0), (7, 0)]] * 2 + [[]] * 3 + [[(None, 1), (7, 1)]]
+    exact, edited_once = ([(None, edits, 38), (7, edits, 38)] for edits in (0, 1))
+    assert [row.matches for row in found] == [exact, exact, [], [], [(10, 0, 3)], edited_once]
     assert {row.item_id for row in found} == {"mine"}
     assert [row.contaminated for row in flag_contamination(docs, items.limit(0)).collect()] == [False] * 6
     assert flag_contamination(docs.limit(0), items).collect() == []
 
 
-def test_the_query_flags_the_quoting_documents_and_no_others(spark, medium_dir):
-    docs, items = (pd.read_parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "benchmark"))
-    plain = [normalize(item) for item in items.text]
-    texts = zip(docs.doc_id, map(normalize, docs.text))
-    quoting = {doc_id for doc_id, text in texts if any(item in text for item in plain)}
-    rows = queries.benchmark_contamination(spark, medium_dir).collect()
-    assert len(rows) == len(docs)
-    assert quoting == {row.doc_id for row in rows if any(not edits for _, edits in row.matches)}
-    assert 0 < len(quoting) <= sum(row.contaminated for row in rows) <= len(quoting) + 3
+def test_short_items_are_found_and_many_blocks_take_one_scan(spark):
+    questions = ["Who wrote Hamlet?", "请问哪一条河流穿过这座古老的城市中心", "?!"]
+    docs = documents(spark, [f"Quiz: {question}" for question in questions])
+    found = flag_contamination(docs, benchmark(spark, enumerate(questions)), block_chars=10)
+    assert physical_plan(found).count("MapInArrow") == 1
+    assert [row.matches for row in sorted(found.collect())] == [[(0, 0, 16)], [(1, 0, 18)], []]
+
+
+def test_the_query_equals_the_table_of_every_item_with_every_document(spark, small_dir):
+    docs, items = (pd.read_parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    patterns = sorted(zip(items.item_id, map(normalize, items.text)))
+
+    def matches(text):
+        # An edit spoils at most six of an item's 6-grams, so with fewer of them in the text there can be no match.
+        grams = {text[at : at + 6] for at in range(len(text))}
+        for item_id, pattern in patterns:
+            budget = len(pattern) // 10
+            if sum(pattern[at : at + 6] not in grams for at in range(len(pattern) - 5)) <= 6 * budget:
+                if (edits := by_table(pattern, text)) <= budget:
+                    yield item_id, edits, len(pattern)
+
+    expected = {doc_id: list(matches(normalize(text))) for doc_id, text in zip(docs.doc_id, docs.text)}
+    rows = queries.benchmark_contamination(spark, small_dir).collect()
+    assert any(expected.values()) and {row.doc_id: row.matches for row in rows} == expected
