@@ -4,10 +4,11 @@ The minimiser of a window of words is the smallest hash among its shingles, so e
 minimisers. Consecutive windows mostly share theirs, and such a run travels as one string to the minimiser's
 bucket. There its windows are sorted by their actual words, which tells exactly who had each one first.
 
-Two things keep the shuffle small and even. A run whose minimiser no other document has stays at home.
-And common shingles rank last, so that a line which millions of documents share doesn't draw the differing text
+Three things keep the shuffle small and even. A run whose minimiser no other document has stays at home.
+Common shingles rank last, so that a line which millions of documents share doesn't draw the differing text
 around it into one bucket: only runs that consist of common text get a common minimiser, and each task sends
-just one copy of those.
+just one copy of those. And a bucket that may be crowded all the same, as in logs of few distinct words, is split:
+its runs travel as single windows, each to the bucket of its own hash.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ _LAST_RANK = np.uint64(1 << 63)
 _REMEMBERED_BYTES = 32 << 20
 # Rows that share an id are told apart by a hash of their text.
 _ROW_KEY = ["doc_id", "text_hash"]
-_MINIMISERS = pa.schema({"minimiser": pa.int64(), "doc_id": pa.int64()})
+_MINIMISERS = pa.schema({"minimiser": pa.int64(), "doc_id": pa.int64(), "windows": pa.int64()})
 _SPANS = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.int64(), "stop": pa.int64()})
 _RUNS = pa.schema([("minimiser", pa.int64()), ("packed", pa.binary()), *_SPANS])
 _WORD_RANGES = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
@@ -80,21 +82,31 @@ def _common_shingles(texts: DataFrame, window: int, least: int) -> Broadcast:
     return broadcast_common(in_tasks(texts.select("text"), report, schema), least)
 
 
-def _shared_minimisers(texts: DataFrame, window: int, common: Broadcast) -> DataFrame:
-    """Per document, the minimisers that another document has too, or that are common."""
+def _shared_minimisers(texts: DataFrame, window: int, common: Broadcast, bucket_windows: int) -> DataFrame:
+    """Per document, the minimisers that are ``shared`` with another one or common, and of those the ``crowded``."""
 
     def list_minimisers(batches: Batches) -> Batches:
         listed = HashIndex(common.value[0])
         for piece in pieces(batches):
             runs = _runs(Words.of(piece["text"]), window, listed)
-            pairs = pa.table([runs.minimisers, piece["doc_id"].take(runs.owners)], schema=_MINIMISERS)
-            yield from pairs.group_by(_MINIMISERS.names, use_threads=False).aggregate([]).to_batches()
+            columns = [runs.minimisers, piece["doc_id"].take(runs.owners), runs.stops - runs.starts - window + 1]
+            pairs = pa.table(columns, schema=_MINIMISERS).group_by(["minimiser", "doc_id"], use_threads=False)
+            yield from pairs.aggregate([("windows", "sum")]).rename_columns(_MINIMISERS.names).to_batches()
 
     pairs = in_tasks(texts.select("doc_id", "text"), list_minimisers, _MINIMISERS)
     is_common = F.col("minimiser") < 0
-    holders = F.count("*").over(Window.partitionBy("minimiser", F.when(is_common, F.col("doc_id"))))
-    shared = pairs.withColumn("holders", holders).where(is_common | (F.col("holders") > 1))
-    return shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("minimiser").alias("shared"))
+    bucket = Window.partitionBy("minimiser", F.when(is_common, F.col("doc_id")))
+    is_crowded = is_common | (F.sum("windows").over(bucket) > bucket_windows)
+    counted = pairs.withColumns({"holders": F.count("*").over(bucket), "crowded": F.when(is_crowded, pairs.minimiser)})
+    shared = counted.where(is_common | (F.col("holders") > 1)).repartition("doc_id").groupBy("doc_id")
+    return shared.agg(F.collect_set("minimiser").alias("shared"), F.collect_set("crowded").alias("crowded"))
+
+
+def _single_windows(words: list[bytes], start: int, window: int) -> Iterator[tuple]:
+    """A run as runs of one window each, with that window's hash in place of the minimiser."""
+    for offset in range(len(words) - window + 1):
+        packed = b" ".join(words[offset : offset + window])
+        yield xxhash.xxh3_64_intdigest(packed) - (1 << 63), packed, start + offset, start + offset + window
 
 
 def _travelling_runs(window: int, common: Broadcast, batches: Batches) -> Iterator[tuple]:
@@ -112,15 +124,21 @@ def _travelling_runs(window: int, common: Broadcast, batches: Batches) -> Iterat
         begins, ends = words.starts[words.bounds[owners] + starts], words.ends[words.bounds[owners] + stops - 1]
         keys = (piece[name].to_numpy()[owners] for name in _ROW_KEY)
         data = words.data.tobytes()
-        columns = (values.tolist() for values in (minimisers, begins, ends, *keys, starts, stops))
-        for minimiser, begin, end, doc_id, *rest in zip(*columns):
-            packed = b" ".join(data[begin:end].split())
-            if first_with.get(packed, doc_id) < doc_id:
-                yield doc_id, None, doc_id, *rest
-            else:
-                first_with[packed] = doc_id
-                remembered += len(packed) + 100
-                yield minimiser, packed, doc_id, *rest
+        crowded = np.isin(minimisers, piece["crowded"].flatten().to_numpy())
+        columns = (values.tolist() for values in (minimisers, crowded, begins, ends, *keys, starts, stops))
+        for minimiser, is_crowded, begin, end, doc_id, text_hash, start, stop in zip(*columns):
+            run = data[begin:end].split()
+            parts = [(minimiser, whole := b" ".join(run), start, stop)]
+            if is_crowded and first_with.get(whole, doc_id) >= doc_id:
+                parts, first_with[whole] = _single_windows(run, start, window), doc_id
+                remembered += len(whole) + 100
+            for key, packed, *span in parts:
+                if first_with.get(packed, doc_id) < doc_id:
+                    yield doc_id, None, doc_id, text_hash, *span
+                else:
+                    first_with[packed] = doc_id
+                    remembered += len(packed) + 100
+                    yield key, packed, doc_id, text_hash, *span
 
 
 def _judge_bucket(window: int, runs: Iterable[tuple]) -> Iterator[tuple]:
@@ -166,11 +184,11 @@ def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
-def _repeated_spans(docs: DataFrame, window: int, common_from: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, window: int, common_from: int, bucket_windows: int) -> DataFrame:
     """Per row that has any, the ranges of words to remove, packed as pairs of numbers. They may overlap."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text_hash", "text")
     common = _common_shingles(texts, window, common_from)
-    sharing = lookup(texts, _shared_minimisers(texts, window, common), ["doc_id"])
+    sharing = lookup(texts, _shared_minimisers(texts, window, common, bucket_windows), ["doc_id"])
     runs = in_tasks(sharing, lambda batches: as_batches(_travelling_runs(window, common, batches), _RUNS), _RUNS)
     dealt = runs.repartition(task_count(docs.sparkSession), "minimiser")
 
@@ -202,17 +220,20 @@ def _cut(batches: Batches) -> Batches:
         yield pa.record_batch(kept + outcome.columns, names + _OUTCOME.names)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, common_from: int = 500) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 50, common_from: int = 500, bucket_windows: int = 50_000
+) -> DataFrame:
     """Cut out every word inside ``window`` consecutive words that a document with a smaller id also has.
 
     Words are compared unchanged, and always against the input. ``text`` becomes what is left, with its own
     spacing; a text that loses nothing is untouched, null included. Adds ``n_words``, ``n_removed``,
     ``removed_spans`` (half-open ranges of word positions) and ``text_hash`` (of the input text).
     Repeats within one document stay, also between rows that share an id. Rows without an id neither lose nor
-    cause anything. Shingles that occur ``common_from`` times or more are avoided as minimisers.
+    cause anything. Shingles that occur ``common_from`` times or more are avoided as minimisers, and no bucket sorts
+    more than ``bucket_windows``; neither changes the result. A task holds a very long text whole.
     """
     if window < 1:
         raise ValueError("window must be positive")
     keyed = docs.drop(*_OUTCOME.names).withColumn("text_hash", F.xxhash64("text"))
-    marked = lookup(keyed, _repeated_spans(keyed, window, common_from), _ROW_KEY, "left")
+    marked = lookup(keyed, _repeated_spans(keyed, window, common_from, bucket_windows), _ROW_KEY, "left")
     return in_tasks(marked.select(*map(quoted, keyed.columns), "removed_spans"), _cut, _OUTCOME, keyed.schema)

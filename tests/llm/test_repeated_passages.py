@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from cyclelens.llm import queries, queries_sql
+from cyclelens.llm import queries, queries_sql, repeated_passages
 from cyclelens.llm.repeated_passages import remove_repeated_passages
 from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import documents, edited, random_words, with_clashing_columns, words_of
@@ -73,3 +73,18 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_matches_its_sql(spark, small_dir):
     result = queries.repeated_passage_removal(spark, small_dir)
     assert_matches_sql(result, queries_sql.REPEATED_PASSAGE_REMOVAL, small_dir)
+
+
+@pytest.mark.parametrize("common_from", [500, 10**9])
+def test_texts_of_two_words_are_spread_over_many_buckets(spark, monkeypatch, common_from):
+    def bounded(window, runs, judge=repeated_passages._judge_bucket):
+        runs = list(runs)
+        assert sum(stop - start - window + 1 for _, packed, *_, start, stop in runs if packed) <= 400
+        return judge(window, runs)
+
+    monkeypatch.setattr(repeated_passages, "_judge_bucket", bounded)
+    rng = random.Random(9)
+    logs = [rng.choices(["ok", "fail"], k=300) for _ in range(60)]
+    rows = list(enumerate(map(" ".join, [*logs, logs[0][:120] + logs[1][100:]])))
+    found = assert_as_by_dictionary(documents(spark, rows), rows, 50, common_from=common_from, bucket_windows=400)
+    assert sum(row.n_removed for row in found) == 320
