@@ -100,7 +100,8 @@ def _rarest_signatures(sets: DataFrame, threshold: float) -> DataFrame:
     spare = F.array_size("spots") - F.ceil(F.col("size") * threshold - 1e-9).cast("int")
     return ranked.where(spare >= 0).select(
         "doc_id",
-        length_partition(F.col("size"), threshold).alias("partition"),
+        "size",
+        F.array_size("spots").alias("n_shared"),
         F.slice("spots.spot", 1, spare + 1).alias("rarest"),
         F.array_min("spots.spot").alias("home"),
         (F.array_size("spots") / F.col("size")).alias("shared"),
@@ -112,16 +113,31 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return compared.where(are_alike(F.col("signatures"), F.col("others"), threshold)).select("doc_id", "other_id")
 
 
-def _unconnected_candidates(labelled: DataFrame) -> DataFrame:
-    """Pairs with different labels that share a rare signature and lie in the same or neighbouring partitions."""
-    cell = ["spot", "partition", "label"]
-    entries = labelled.select(F.explode("rarest").alias("spot"), "partition", "label", "doc_id")
-    cells = entries.select(*cell).distinct()
-    reach = F.explode(F.sequence(F.col("other_partition") - 1, F.col("other_partition") + 1))
-    others = cells.toDF("spot", "other_partition", "other_label").withColumn("partition", reach)
-    meetings = cells.join(others, ["spot", "partition"]).where("label > other_label")
-    partners = entries.toDF("spot", "other_partition", "other_label", "other_id")
-    return meetings.join(entries, cell).join(partners, partners.columns[:3]).select("doc_id", "other_id").distinct()
+def _unconnected_candidates(labelled: DataFrame, threshold: float) -> DataFrame:
+    """Pairs with different labels that could reach the threshold if a rare signature is the first that they share.
+
+    From there on, both sets must have the overlap left that their sizes call for (Xiao et al., WWW 2008). That is
+    decided between cells, the sets of one size with one signature at one place, so near misses are never paired.
+    """
+    cell = ["spot", "size", "rest"]
+    entries = labelled.select("*", F.posexplode("rarest").alias("place", "spot"))
+    entries = entries.selectExpr("spot", "size", "n_shared - place as rest", "label", "doc_id")
+    cells = entries.groupBy(*cell).agg(F.expr("if(min(label) = max(label), min(label), null) as sole"))
+    share = threshold / (1 + threshold) - 1e-9
+    smaller = cells.where(F.col("rest") >= 2 * share * F.col("size"))
+    smaller = smaller.toDF("spot", "other_size", "other_rest", "other_sole")
+    lowest = length_partition(F.col("other_size"), threshold)
+    near = cells.withColumn("partition", length_partition(F.col("size"), threshold)).join(
+        smaller.withColumn("partition", F.explode(F.array(lowest, lowest + 1))), ["spot", "partition"]
+    )
+    in_reach = F.least("rest", "other_rest") >= share * (F.col("size") + F.col("other_size"))
+    promising = near.where(in_reach & F.expr("size >= other_size and (sole = other_sole) is not true"))
+
+    partners = entries.toDF("spot", "other_size", "other_rest", "other_label", "other_id")
+    labels, other_labels = (side.select(side.columns[:4]).distinct() for side in (entries, partners))
+    meetings = promising.join(labels, cell).join(other_labels, partners.columns[:3]).where("label != other_label")
+    pairs = meetings.join(entries, entries.columns[:4]).join(partners, partners.columns[:4])
+    return pairs.where("size > other_size or doc_id > other_id").select("doc_id", "other_id").distinct()
 
 
 def group_by_spot_signatures(docs: DataFrame, threshold: float = 0.75, **signature_options) -> DataFrame:
@@ -149,7 +165,7 @@ def group_by_spot_signatures(docs: DataFrame, threshold: float = 0.75, **signatu
     followers = lookup(rarest, leaders, ["home"]).select("doc_id", "other_id").where("doc_id != other_id")
     known = connected_components(_verified(followers, sets, threshold))
     labelled = settle(rarest.join(known, "doc_id", "left").withColumn("label", F.coalesce("component_id", "doc_id")))
-    remaining = _verified(_unconnected_candidates(labelled), sets, threshold)
+    remaining = _verified(_unconnected_candidates(labelled, threshold), sets, threshold)
     groups = connected_components(remaining.union(known).union(copies))
     sizes = rows.select(F.col("id").alias("doc_id"), F.array_size("signatures").cast("long").alias("n_signatures"))
     group_id = F.coalesce("component_id", "doc_id").alias("group_id")

@@ -4,10 +4,12 @@ import random
 import re
 from itertools import combinations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cyclelens.llm import spot_signatures as spots
+from cyclelens.llm.queries import spot_signature_groups
 from cyclelens.llm.stop_words import STOP_WORDS
 from cyclelens.sources.tables import literal_table
 from tests.helpers import assert_same_rows, physical_plan
@@ -58,14 +60,36 @@ def test_a_page_frame_without_prose_leaves_the_fingerprint_unchanged(spark):
     assert pages.select(spots.fingerprint(spots.spot_signatures(F.col("text")))).distinct().count() == 1
 
 
-def test_groups_equal_those_of_all_pairs(spark, texts):
+def groups_of_all_pairs(texts):
     sets = list(map(signatures, texts))
     links = [(a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] and jaccard(sets[a], sets[b]) >= 0.75]
-    expected = [(number, len(sets[number]), low) for number, low in smallest_reachable(range(len(sets)), links).items()]
+    return [(number, len(sets[number]), low) for number, low in smallest_reachable(range(len(sets)), links).items()]
+
+
+def test_groups_equal_those_of_all_pairs(spark, texts):
+    expected = groups_of_all_pairs(texts)
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])]), "id", "digest")
     found = spots.group_by_spot_signatures(docs).collect()
-    assert_same_rows(found, [*expected, (None, len(sets[0]), None)])
+    assert_same_rows(found, [*expected, (None, expected[0][1], None)])
 
 
 def test_an_empty_table_has_no_groups(spark):
     assert spots.group_by_spot_signatures(documents(spark, [])).collect() == []
+
+
+def test_pages_that_share_most_of_their_text_are_not_all_paired(spark, monkeypatch):
+    def counting(pairs, *others, verified=spots._verified):
+        counts.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(spots, "_verified", counting)
+    rng, counts = random.Random(7), []
+    frame = prose(rng, 32)
+    pages = [f"{frame} {prose(rng, 8)}" for _ in range(600)]
+    assert_same_rows(spots.group_by_spot_signatures(documents(spark, pages)).collect(), groups_of_all_pairs(pages))
+    assert sum(counts) < 3 * len(pages)
+
+
+def test_the_query_equals_all_pairs(spark, small_dir):
+    texts = pd.read_parquet(f"{small_dir}/documents.parquet").sort_values("doc_id").text
+    assert_same_rows(spot_signature_groups(spark, small_dir).collect(), groups_of_all_pairs(texts))
