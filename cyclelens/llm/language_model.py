@@ -7,13 +7,14 @@ from counts out of which each training document is deleted in turn.
 The model has about as many entries as the corpus has tokens, so it is never gathered or pruned. The corpus
 is stored as blocks of word numbers. Each block sends its distinct n-grams, as 64-bit hashes with their counts, to
 the tasks that own their ranges, and gets the corpus-wide counts back in the same order. However frequent an
-n-gram is, it travels once per block.
+n-gram is, it travels once per block. Where there are more owners than a block may write to, relays merge the requests
+of many blocks for a range of owners and ask on their behalf, so that rows stay large for any corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -58,6 +59,7 @@ _SCORES = pa.schema(
         "train_tokens": pa.int64(),
         "base_score": pa.float64(),
         "score": pa.float64(),
+        "leave_one_out_score": pa.float64(),
     }
 )
 
@@ -129,20 +131,19 @@ class _Block:
             keys = extend_hashes(self.shifted(keys, _START), self._tokens)
             yield keys
 
-    def counts(self, order: int, deleted: bool) -> list[np.ndarray]:
-        """The training count of each token's n-gram per length; if ``deleted``, without its own document."""
-        replies, found = self.row["replies"][0].as_py(), []
+    def counts(self, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The training count of each token's n-gram per length, with and without the token's own document."""
+        replies, whole, deleted = self.row["replies"][0].as_py(), [], []
         owners = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
         for length, keys in enumerate(self.ngrams(order), 1):
             totals = np.concatenate([_unpack(reply["counts"]) for reply in replies if reply["length"] == length])
             positions, bounds = _sort_with_positions(keys)
-            if deleted:
-                begins = np.zeros(len(keys) + 1, bool)
-                begins[bounds] = begins[run_bounds(owners[positions])] = True
-                own = np.flatnonzero(begins)
-                totals, bounds = np.repeat(totals, np.diff(bounds))[own[:-1]] - np.diff(own), own
-            found.append(_spread(totals, positions, bounds))
-        return found
+            begins = np.zeros(len(keys) + 1, bool)
+            begins[bounds] = begins[run_bounds(owners[positions])] = True
+            own = np.flatnonzero(begins)
+            whole.append(_spread(totals, positions, bounds))
+            deleted.append(whole[-1] - _spread(np.diff(own), positions, own) * self.in_training)
+        return whole, deleted
 
     def estimates(self, counts: list[np.ndarray], tokens: np.ndarray, documents: int) -> tuple[np.ndarray, list]:
         """Each token's bucket, by its longest seen context and that one's count, and its estimate per length."""
@@ -172,43 +173,92 @@ def _encode_blocks(block_bytes: int, batches: Batches) -> Batches:
         yield from as_batches([row], _BLOCKS)
 
 
-def _ask(length: int, buckets: int, batches: Batches) -> Batches:
-    for block in _blocks_of(batches):
-        *_, keys = block.ngrams(length)
-        positions, bounds = _sort_with_positions(keys)
-        distinct = keys[positions[bounds[:-1]]]
-        counts = np.diff(np.cumsum(block.in_training[positions])[bounds[1:] - 1], prepend=0)
-        targets, number = bucket_of(distinct, buckets), block.row["block"][0].as_py()
-        cuts, steps = run_bounds(targets), np.diff(distinct, prepend=np.uint64(0))
-        steps[cuts[:-1]] = distinct[cuts[:-1]]
-        rows = ((int(targets[a]), number, _pack(steps[a:b]), _pack(counts[a:b])) for a, b in pairwise(cuts.tolist()))
-        yield from as_batches(rows, _REQUESTS)
+def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys' sorted order, the bounds of its runs of equal keys, and each run's summed counts."""
+    positions, bounds = _sort_with_positions(keys)
+    return positions, bounds, np.diff(np.cumsum(counts[positions])[bounds[1:] - 1], prepend=0)
 
 
-def _answer(batches: Batches) -> Batches:
-    """Sum the counts of one range of n-grams. The first reply also tells how many of them training has."""
-    senders, keys, counts = [], [], []
-    for batch in batches:
-        senders += zip(batch["bucket"].to_pylist(), batch["block"].to_pylist())
-        keys += [np.cumsum(_unpack(steps.as_py())) for steps in batch["key_steps"]]
-        counts += [_unpack(packed.as_py()) for packed in batch["counts"]]
-    if not senders:
-        return
-    cuts = np.cumsum([0, *map(len, keys)]).tolist()
-    keys, counts = np.concatenate(keys).view(np.uint64), np.concatenate(counts)
-    # The hashes of one range agree in their leading bits, so the trailing ones are sorted first.
-    positions, bounds = _sort_with_positions(keys.byteswap(inplace=True))
-    totals = np.diff(np.cumsum(counts[positions])[bounds[1:] - 1], prepend=0)
-    answers, seen = _spread(totals, positions, bounds), np.count_nonzero(totals)
+def _unpack_requests(requests: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    keys = [np.cumsum(_unpack(steps.as_py())) for steps in requests["key_steps"]]
+    counts = np.concatenate([_unpack(packed.as_py()) for packed in requests["counts"]])
+    return np.concatenate(keys).view(np.uint64), counts, np.cumsum([0, *map(len, keys)]).tolist()
+
+
+def _replies(requests: pa.Table | pa.RecordBatch, cuts: list[int], answers: np.ndarray, seen: int) -> Batches:
+    """Each request's answers. The first reply also tells how many distinct n-grams training has among them all."""
+    senders = zip(requests["bucket"].to_pylist(), requests["block"].to_pylist())
     rows = ((*sender, _pack(answers[a:b]), 0 if a else seen) for sender, (a, b) in zip(senders, pairwise(cuts)))
-    yield from as_batches(rows, _REPLIES)
+    return as_batches(rows, _REPLIES)
+
+
+def _answer(batches: Batches) -> Batches:
+    """Sum the counts of one range of n-grams."""
+    if batches := list(filter(len, batches)):
+        keys, counts, cuts = _unpack_requests(requests := pa.Table.from_batches(batches))
+        # The hashes of one range agree in their leading bits, so the trailing ones are sorted first.
+        positions, bounds, totals = _merge(keys.byteswap(inplace=True), counts)
+        yield from _replies(requests, cuts, _spread(totals, positions, bounds), np.count_nonzero(totals))
+
+
+def _relays_of(batches: Batches) -> Iterator[tuple[pa.StructScalar, pa.RecordBatch]]:
+    relays = (relay for batch in batches for relay in batch.to_struct_array())
+    return ((relay, pa.RecordBatch.from_struct_array(relay["requests"].values)) for relay in relays)
+
+
+def _hand_back(batches: Batches) -> Batches:
+    for relay, requests in _relays_of(batches):
+        keys, _, cuts = _unpack_requests(requests)
+        totals = np.concatenate([_unpack(packed) for packed in relay["replies"].as_py()])
+        yield from _replies(requests, cuts, _spread(totals, *_sort_with_positions(keys)), relay["n_seen"].as_py())
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One step towards the ``owners`` of the hash ranges. A request goes to ``span`` neighbouring owners at once."""
+
+    owners: int
+    span: int
+    fan_out: int
+
+    def ask(self, length: int, batches: Batches) -> Batches:
+        for block in _blocks_of(batches):
+            *_, keys = block.ngrams(length)
+            yield from self._requests(block.row["block"][0].as_py(), keys, block.in_training)
+
+    def resolve(self, requests: DataFrame) -> DataFrame:
+        """The replies to this hop's requests, from the owners themselves or through as many relays."""
+        if self.span == 1:
+            return settle(in_tasks(requests.repartitionById(self.owners, "bucket"), _answer, _REPLIES))
+        relay = F.col("bucket").cast("long") * self.span + F.pmod(F.xxhash64("block"), self.span)
+        by_relay = requests.select(relay.alias("block"), F.struct("*").alias("request")).repartition(self.owners, "block")
+        relays = settle(by_relay.groupBy("block").agg(F.collect_list("request").alias("requests")))
+        onward = replace(self, span=self.span // self.fan_out)
+        replies = onward.resolve(in_tasks(relays, onward._forward, _REQUESTS)).repartition(self.owners, "block")
+        in_order = F.sort_array(F.collect_list(F.struct("bucket", "counts")))["counts"]
+        gathered = replies.groupBy("block").agg(in_order.alias("replies"), F.sum("n_seen").alias("n_seen"))
+        answered = relays.repartition(self.owners, "block").join(gathered.hint("merge"), "block")
+        return settle(in_tasks(answered, _hand_back, _REPLIES))
+
+    def _forward(self, batches: Batches) -> Batches:
+        for relay, requests in _relays_of(batches):
+            yield from self._requests(relay["block"].as_py(), *_unpack_requests(requests)[:2])
+
+    def _requests(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> Batches:
+        positions, bounds, counts = _merge(keys, counts)
+        distinct = keys[positions[bounds[:-1]]]
+        targets = bucket_of(distinct, self.owners) // self.span
+        cuts, steps = run_bounds(targets), np.diff(distinct, prepend=np.uint64(0))
+        steps[cuts[:-1]] = distinct[cuts[:-1]]
+        rows = ((int(targets[a]), sender, _pack(steps[a:b]), _pack(counts[a:b])) for a, b in pairwise(cuts.tolist()))
+        return as_batches(rows, _REQUESTS)
 
 
 def _tally_held_out(order: int, corpus: _Corpus, batches: Batches) -> Batches:
     """Count training tokens by bucket and rounded estimates, each judged without its own document."""
     for block in _blocks_of(batches):
         others = np.repeat(corpus.tokens - block.lengths, block.lengths)
-        buckets, estimates = block.estimates(block.counts(order, deleted=True), others, corpus.documents - 1)
+        buckets, estimates = block.estimates(block.counts(order)[1], others, corpus.documents - 1)
         cells = buckets[block.in_training].astype(np.int64)
         for estimate in estimates:
             with np.errstate(divide="ignore"):
@@ -252,10 +302,15 @@ def _learn_weights(counted: DataFrame, order: int, corpus: _Corpus) -> np.ndarra
 
 
 def _score(weights: np.ndarray, corpus: _Corpus, batches: Batches) -> Batches:
-    for block in _blocks_of(batches):
-        counts = block.counts(len(weights) - 1, deleted=False)
-        buckets, estimates = block.estimates(counts, np.full(len(counts[0]), corpus.tokens), corpus.documents)
+    def log_probability(block: _Block, counts: list[np.ndarray], tokens: np.ndarray, documents: int) -> np.ndarray:
+        buckets, estimates = block.estimates(counts, np.repeat(tokens, block.lengths), documents)
         mixed = sum(weight[buckets] * part for weight, part in zip(weights, [1 / (corpus.distinct + 1), *estimates]))
+        return np.add.reduceat(np.log10(mixed), block.firsts)
+
+    for block in _blocks_of(batches):
+        counts, deleted = block.counts(len(weights) - 1)
+        score = log_probability(block, counts, np.full(len(block.lengths), corpus.tokens), corpus.documents)
+        left_out = log_probability(block, deleted, corpus.tokens - block.lengths, corpus.documents - 1)
         added_one = (counts[0] + 1) / (corpus.tokens + corpus.distinct + 1)
         yield pa.record_batch(
             [
@@ -265,7 +320,8 @@ def _score(weights: np.ndarray, corpus: _Corpus, batches: Batches) -> Batches:
                 np.add.reduceat(counts[0] > 0, block.firsts, dtype=np.int64),
                 np.full(len(block.lengths), corpus.tokens),
                 np.add.reduceat(np.log10(added_one), block.firsts),
-                np.add.reduceat(np.log10(mixed), block.firsts),
+                score,
+                np.where(block.in_training[block.firsts], left_out, score),
             ],
             _SCORES,
         )
@@ -284,28 +340,34 @@ class ScoredCorpus:
 
 
 def score_by_deleted_interpolation(
-    docs: DataFrame, held_out: Column, order: int = 3, block_bytes: int = 4 << 20
+    docs: DataFrame, held_out: Column, order: int = 3, block_bytes: int = 4 << 20, fan_out: int = 1024
 ) -> ScoredCorpus:
     """Learn from the rows for which ``held_out`` isn't true, and score all rows.
 
     Tokens are the words, with A to Z in lower case, and one end token, which is all that a null or blank text
     has. Each row gets ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that training has),
-    ``train_tokens``, ``base_score`` (log10 probability under add-one unigrams), ``score`` (under the model) and
-    ``perplexity``. Repeated rows count as often as they occur, and ids may be null. Without training rows the
-    only token is the unknown one, so all scores are 0. ``block_bytes`` of text bound a task's memory.
+    ``train_tokens``, ``base_score`` (log10 probability under add-one unigrams), ``score`` (under the model),
+    ``leave_one_out_score`` and ``perplexity``. A training text finds all its own n-grams in the model, so the last two
+    are taken without its own counts. They are the ones to rank documents by.
+
+    Repeated rows count as often as they occur, and ids may be null. Without training rows the only token is the
+    unknown one, so all scores are 0. ``block_bytes`` of text bound a task's memory, but a longer text is held whole.
+    No block or relay sends more than ``fan_out`` rows per length.
     """
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"order must be between 1 and {MAX_ORDER}")
+    if not 1 <= order <= MAX_ORDER or fan_out < 2:
+        raise ValueError(f"order must be between 1 and {MAX_ORDER}, and fan_out at least 2")
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks = in_tasks(texts, partial(_encode_blocks, block_bytes), _BLOCKS)
     blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()))
     sums = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_tokens", "train_tokens", "train_docs"))
     block_count, tokens, train_tokens, train_docs = blocks.agg(F.count("*"), *sums).first()
-    buckets = bucket_count(docs.sparkSession, tokens, _KEYS_PER_TASK)
+    first = _Hop(bucket_count(docs.sparkSession, tokens, _KEYS_PER_TASK), 1, fan_out)
+    while first.span * fan_out < first.owners:
+        first = replace(first, span=first.span * fan_out)
 
     def count_ngrams(length: int) -> DataFrame:
-        requests = in_tasks(blocks, partial(_ask, length, buckets), _REQUESTS).repartitionById(buckets, "bucket")
-        return settle(in_tasks(requests, _answer, _REPLIES)).withColumn("length", F.lit(length))
+        requests = in_tasks(blocks, partial(first.ask, length), _REQUESTS)
+        return first.resolve(requests).withColumn("length", F.lit(length))
 
     replies = [count_ngrams(length) for length in range(1, order + 1)]
     corpus = _Corpus(train_tokens, train_docs, replies[0].agg(F.sum("n_seen")).first()[0] or 0)
@@ -316,5 +378,5 @@ def score_by_deleted_interpolation(
 
     weights = _learn_weights(counted, order, corpus)
     scores = in_tasks(counted, partial(_score, weights, corpus), _SCORES)
-    scores = scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+    scores = scores.withColumn("perplexity", F.pow(10.0, -F.col("leave_one_out_score") / F.col("n_tokens")))
     return ScoredCorpus(scores, weights.reshape(order + 1, order + 1, _FREQUENCY_BUCKETS))

@@ -37,13 +37,17 @@ class Counts:
         shares = [(self.grams[gram] - without.grams[gram]) / max(count, 1) for gram, count in zip(token, contexts)]
         return (len(seen), (seen or [1])[-1].bit_length() - 1), [1 / (self.distinct + 1), *shares]
 
-    def summary(self, text, weights):
+    def summary(self, text, weights, is_held_out=True):
         tokens = ngrams(text, len(weights) - 1)
         counts = [self.grams[token[0]] for token in tokens]
         base = sum(math.log10((count + 1) / (self.tokens + self.distinct + 1)) for count in counts)
-        cases = (self.estimates(token, NOTHING) for token in tokens)
-        score = sum(math.log10(weights[:, *bucket] @ estimates) for bucket, estimates in cases)
-        return len(tokens), np.count_nonzero(counts), self.tokens, base, score
+
+        def score(without):
+            cases = (self.estimates(token, without) for token in tokens)
+            return sum(math.log10(weights[:, *bucket] @ estimates) for bucket, estimates in cases)
+
+        own = NOTHING if is_held_out else Counts([text], len(weights) - 1)
+        return len(tokens), np.count_nonzero(counts), self.tokens, base, score(NOTHING), score(own)
 
 
 NOTHING = Counts([], 1)
@@ -63,15 +67,16 @@ def chain_texts():
     return texts
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_scores_and_weights_equal_those_from_dictionaries(spark, chain_texts, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 2), (2, 3), (3, 1024)])
+def test_scores_and_weights_equal_those_from_dictionaries(spark, chain_texts, order, fan_out):
     rows = [*enumerate(chain_texts), (1, chain_texts[1]), (201, None), (205, " "), (None, "É é")]
     docs = with_clashing_columns(documents(spark, rows), "held_out", "block", "score")
-    scored = score_by_deleted_interpolation(docs, F.col("doc_id") % 5 == 0, order, block_bytes=4000)
+    scored = score_by_deleted_interpolation(docs, F.col("doc_id") % 5 == 0, order, block_bytes=4000, fan_out=fan_out)
     held_out = {doc_id: doc_id is not None and doc_id % 5 == 0 for doc_id, _ in rows}
     training = [text for doc_id, text in rows if not held_out[doc_id]]
     counts, scores = Counts(training, order), scored.scores.drop("perplexity").collect()
-    assert_same_rows(scores, [(key, held_out[key], *counts.summary(text, scored.weights)) for key, text in rows])
+    expected = [(key, held_out[key], *counts.summary(text, scored.weights, held_out[key])) for key, text in rows]
+    assert_same_rows(scores, expected)
 
     deleted = ((ngrams(text, order), Counts([text], order)) for text in training)
     cases = [counts.estimates(token, own) for tokens, own in deleted for token in tokens]
@@ -96,7 +101,7 @@ def test_expectation_maximisation_recovers_the_weights_of_each_bucket():
 @pytest.mark.parametrize("texts", [[], ["word " * 400_000, None]], ids=["empty", "long"])
 def test_without_training_rows_all_scores_are_zero(spark, texts):
     scores = score_by_deleted_interpolation(documents(spark, texts), F.lit(True), order=2).scores
-    expected = [(number, True, len(words_of(text)) + 1, 0, 0, 0.0, 0.0, 1.0) for number, text in enumerate(texts)]
+    expected = [(number, True, len(words_of(text)) + 1, 0, 0, 0, 0, 0, 1) for number, text in enumerate(texts)]
     assert sorted(scores.collect()) == expected
 
 
@@ -108,3 +113,13 @@ def test_the_query_counts_all_training_documents_and_beats_its_base_on_the_other
     expected = [(key, held_out[key], *counts.summary(text, np.ones((2, 2, 64)))[:4]) for key, text in texts.items()]
     assert_same_rows([row[:6] for row in scores], expected)
     assert sum(row.score - row.base_score for row in scores if row.held_out) > 0
+
+
+def test_perplexity_sets_doubles_apart_and_treats_training_texts_like_others(spark, chain_texts):
+    texts = [*(text for text in chain_texts if len(text) > 200), "word " * 400_000]
+    docs = documents(spark, [*texts, texts[1]])
+    scores = score_by_deleted_interpolation(docs, F.expr(f"doc_id % 5 = 0 and doc_id < {len(texts) - 1}")).scores
+    scores = scores.toPandas().set_index("doc_id")
+    usual = scores.groupby("held_out").perplexity.median()
+    assert usual[False] == pytest.approx(usual[True], rel=0.2) and scores.perplexity[1] < usual[False]
+    assert scores.n_known[len(texts) - 1] == 400_001 and scores.perplexity.idxmax() == len(texts) - 1
