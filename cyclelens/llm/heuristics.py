@@ -12,11 +12,14 @@ import pyarrow as pa
 
 from cyclelens.llm.batches import run_bounds
 from cyclelens.llm.stop_words import STOP_WORDS
-from cyclelens.llm.words import ALPHANUMERIC, HashIndex, Words, byte_class, extend_hashes
+from cyclelens.llm.words import ALPHANUMERIC, HashIndex, Words, byte_class, eight_bytes_from, extend_hashes, mix, sliding_min
 
 GOOD, BAD = 1, -1
 _LETTER, _CAPITAL = byte_class(ALPHANUMERIC), byte_class(string.ascii_uppercase)
 _OPENING, _CLOSING, _FULL_STOP = byte_class("\"'(["), byte_class(".,;:!?\"')]"), byte_class(".!?")
+_CONSONANT = byte_class("bcdfghjklmnpqrstvwxz")
+# Beyond these, a word is unlikely in any language that is written in Latin letters.
+_MOST_CONSONANTS, _MOST_WITHOUT_VOWEL, _MOST_EQUAL_LETTERS, _MOST_LETTERS = 6, 3, 3, 40
 _TO_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
@@ -45,6 +48,8 @@ LABELLERS = (
     Labeller("stutters", BAD, "doubled_words", at_least=0.25),
     Labeller("repeats_phrases", BAD, "distinct_triples", at_most=0.5),
     Labeller("small_vocabulary", BAD, "vocabulary_growth", at_most=0.78, min_words=20),
+    Labeller("unlikely_spelling", BAD, "unlikely_letters", at_least=0.7, min_words=1),
+    Labeller("overlong_words", BAD, "overlong_letters", at_least=0.7, min_words=1),
     Labeller("varied_plain_words", GOOD, "distinct_plain_pairs", at_least=0.65, min_words=1),
     Labeller("stop_words_in_many_contexts", GOOD, "stop_word_contexts", at_least=0.15, min_words=1),
     Labeller("has_sentences", GOOD, "sentence_breaks", at_least=0.035, at_most=0.35),
@@ -75,6 +80,29 @@ class Profile:
         self.capitalised = _CAPITAL[first] | (first > 127)
         self.shouted = (_CAPITAL[inner] | _CAPITAL[final]) & (ends - starts > 1)
         self.ends_sentence = _FULL_STOP[last] & ~self.symbolic
+        self.lengths = ends - starts
+        # Scripts without spaces have long runs by nature, so only words in ASCII can be too long.
+        self.overlong = (self.lengths > _MOST_LETTERS) & ((first | inner | final) < 128)
+        self.unlikely = self._unlikely_words() | self.overlong
+
+    def _unlikely_words(self) -> np.ndarray:
+        """Which words pile up consonants, hold one letter down, or go on without any vowel."""
+        data, starts, ends = self.bare_words.data, self.bare_words.starts, self.bare_words.ends
+
+        def runs(flags: np.ndarray, letters: int, per_flag: int = 1) -> np.ndarray:
+            found = np.flatnonzero(sliding_min(flags, letters - per_flag + 1))
+            words = np.searchsorted(starts, found, side="right") - 1
+            return np.bincount(words[found + letters <= ends[words]], minlength=len(starts))
+
+        consonants, held = _CONSONANT.take(data), (data[1:] == data[:-1]) & (data[1:] - np.uint8(ord("a")) < 26)
+        without_vowel = runs(consonants, _MOST_WITHOUT_VOWEL + 1) == (self.lengths - _MOST_WITHOUT_VOWEL).clip(1)
+        return without_vowel | (runs(consonants, _MOST_CONSONANTS + 1) + runs(held, _MOST_EQUAL_LETTERS + 1, 2) > 0)
+
+    def edges(self) -> list[np.ndarray]:
+        """Hashes of the first three and of the last three bytes of each bare word."""
+        sizes, loads = np.minimum(self.lengths, 3), eight_bytes_from(self.bare_words.data)
+        masks, places = ((1 << 8 * sizes) - 1).view(np.uint64), (self.bare_words.starts, self.bare_words.ends - sizes)
+        return [mix(loads[at] & masks | np.uint64(side + 1 << 32)) for side, at in enumerate(places)]
 
     def _count(self, flags: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(flags), self._bounds))
@@ -96,7 +124,7 @@ class Profile:
 
     def measures(self) -> dict[str, np.ndarray]:
         """Each text's measures, all between 0 and 1. Most are counts per word."""
-        plain = ~(self.symbolic | self.shouted)
+        plain = ~(self.symbolic | self.shouted | self.unlikely)
         plain_pair = plain & self._next(plain, True)
         is_stop = np.zeros(len(plain), bool)
         is_stop[HashIndex(hash_words(STOP_WORDS)).find(self.bare)[0]] = True
@@ -121,7 +149,12 @@ class Profile:
         vocabulary = np.bincount(owners, minlength=len(self.n_words))
         growth = np.log1p(vocabulary) / np.log1p(np.maximum(self.n_words, 1))
         shares = {name: count / np.maximum(self.n_words, 1) for name, count in counts.items()}
-        return shares | {"vocabulary_growth": growth}
+        letters, unlikely, overlong = (
+            np.bincount(self.owners[chosen], self.lengths[chosen], len(self.n_words))
+            for chosen in (slice(None), self.unlikely, self.overlong)
+        )
+        spelling = {"unlikely_letters": unlikely / letters.clip(1), "overlong_letters": overlong / letters.clip(1)}
+        return shares | spelling | {"vocabulary_growth": growth}
 
 
 def cast_votes(labellers: Sequence[Labeller], measures: Mapping[str, np.ndarray], n_words: np.ndarray) -> np.ndarray:

@@ -29,15 +29,16 @@ from cyclelens.llm.batches import (
     run_bounds,
     with_text_columns,
 )
-from cyclelens.llm.heuristics import LABELLERS, Labeller, Profile, cast_votes, hash_words
+from cyclelens.llm.heuristics import BAD, GOOD, LABELLERS, Labeller, Profile, cast_votes, hash_words
+from cyclelens.llm.jaccard_join import jaccard_components
 from cyclelens.llm.words import HashIndex, Words, mix
-from cyclelens.operators.skew import lookup
+from cyclelens.operators.skew import fits_broadcast, lookup
 from cyclelens.sources.storage import checkpoint
 
 # There are at most 2 ** labellers patterns of votes, which bounds what is gathered from the corpus.
 MAX_LABELLERS = 18
 _FEATURE_BITS = 16
-_MEASURE_STEPS = 20
+_MEASURE_STEPS, _VOTES_TO_CONVINCE = 20, 2
 # Every rule starts as if it had been right 8 times out of 10.
 _PRIOR_RIGHT, _PRIOR_VOTES = 8, 10
 _EXAMPLES_PER_TASK = 2500
@@ -79,21 +80,23 @@ class LabelModel:
         return _sigmoid(votes @ np.log(self.accuracies / (1 - self.accuracies)))
 
 
-def _features(profile: Profile, measures: Mapping[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, slot and value of the hashed features: word frequencies, and each step that a measure has reached.
+def _features(profile: Profile, labellers: Sequence[Labeller]) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """The labellers' votes, and the row, slot and value of the hashed features.
 
-    Every text reaches step 0, which serves as the intercept.
+    These are the frequencies of words and of their first and last three letters, and each step that a measure has
+    reached. The numbers of votes for and against are measures too, which carries what the scorer learns from the
+    corpus's junk over to kinds that it never saw. Every text reaches step 0, which serves as the intercept.
     """
-    rows, hashes, counts = profile.tally(profile.bare)
-    levels = np.column_stack([*measures.values(), np.log2(profile.n_words + 1) / _MEASURE_STEPS])
+    measures = profile.measures()
+    votes = cast_votes(labellers, measures, profile.n_words)
+    tallies = ((votes == side).sum(axis=1) / _VOTES_TO_CONVINCE for side in (GOOD, BAD))
+    levels = np.column_stack([*measures.values(), *tallies, np.log2(profile.n_words + 1) / _MEASURE_STEPS])
     reached = levels[:, :, None] * _MEASURE_STEPS >= np.arange(_MEASURE_STEPS)
     step_rows, steps = np.nonzero(reached.reshape(len(levels), -1))
-    step_slots = (mix(steps.astype(np.uint64) + 1) >> 64 - _FEATURE_BITS).view(np.int64)
-    return (
-        np.concatenate([rows, step_rows]),
-        np.concatenate([hashes >> 32 - _FEATURE_BITS, step_slots]),
-        np.concatenate([counts / profile.n_words[rows], np.ones(len(steps))]),
-    )
+    parts = [(step_rows, (mix(steps.astype(np.uint64) + 1) >> 64 - _FEATURE_BITS).view(np.int64), np.ones(len(steps)))]
+    for rows, hashes, counts in map(profile.tally, (profile.bare, *profile.edges())):
+        parts.append((rows, hashes >> 32 - _FEATURE_BITS, counts / profile.n_words[rows]))
+    return votes, tuple(map(np.concatenate, zip(*parts)))
 
 
 def _fit_label_model(texts: DataFrame, labellers: Sequence[Labeller]) -> tuple[LabelModel, int]:
@@ -117,11 +120,9 @@ def _fit_scorer(labellers: Sequence[Labeller], labels: LabelModel, batches: Batc
     """The logistic regression of one task's texts on their soft labels, by accelerated gradient descent."""
     features, targets = [], np.zeros(0)
     for piece in pieces(batches):
-        profile = Profile(piece["text"])
-        measures = profile.measures()
-        rows, slots, values = _features(profile, measures)
+        votes, (rows, slots, values) = _features(Profile(piece["text"]), labellers)
         features.append((rows + len(targets), slots, values))
-        targets = np.append(targets, labels.posterior(cast_votes(labellers, measures, profile.n_words)))
+        targets = np.append(targets, labels.posterior(votes))
     if not features:
         return
     rows, slots, values = map(np.concatenate, zip(*features))
@@ -235,9 +236,11 @@ class QualityClassifier:
 
         A document is kept if its score reaches the threshold and it has at most ``max_blocked`` blocked words, for
         abuse can be perfectly good prose. Its ``lang``, if there is that column, tells which part of the blocklist
-        holds; a plain list of words holds in every language. A null text, or one without words, scores 0.
+        holds; a plain list of words holds in every language. A null text, or one without words, scores 0. A task
+        holds a very long text whole.
         """
-        weights, blocked = self.weights, blocklist if isinstance(blocklist, Blocklist) else Blocklist(blocklist)
+        weights, labellers = self.weights, self.labellers
+        blocked = blocklist if isinstance(blocklist, Blocklist) else Blocklist(blocklist)
         # Entries with digits or hyphens are no runs of letters, so they are looked up among the spaced words.
         spelled = hash_words([word for word in blocked.everywhere if not word.isalpha()])
 
@@ -246,7 +249,7 @@ class QualityClassifier:
 
             def judge(texts: pa.StringArray, langs: pa.Array | None = None) -> list[np.ndarray]:
                 profile = Profile(texts)
-                rows, slots, values = _features(profile, profile.measures())
+                _, (rows, slots, values) = _features(profile, labellers)
                 margins = np.bincount(rows, weights[slots] * values, len(texts))
                 scores = np.where(profile.n_words > 0, _sigmoid(margins), 0.0)
                 uses = np.bincount(profile.owners[index.find(profile.bare)[0]], minlength=len(texts))
@@ -267,21 +270,22 @@ def language_column(docs: DataFrame) -> list[str]:
 def _count_labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """How many toxic and clean texts of each language have each word. Every text has the empty word.
 
-    ``first`` and ``last`` are the lowest and the highest fingerprint of the toxic ones.
+    ``first`` and ``last`` are the lowest and the highest id of the toxic ones. One text stands for its near copies.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy(F.expr("bigint(doc_id) as doc_id"))
     known = known.agg(F.max("toxic").alias("toxic"))
     lang = F.expr("coalesce(string(lang), '')" if language_column(docs) else "''").alias("lang")
     texts = lookup(docs.select(F.col("doc_id").cast("long"), "text", lang), known, ["doc_id"])
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), 0))
-    sketch = F.xxhash64(F.slice(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), 1, 3))
-    examples = texts.withColumn("sketch", sketch).groupBy("lang", "toxic", "sketch").agg(F.max("text").alias("text"))
-    uses = examples.select("lang", "toxic", "sketch", F.explode(F.array_append(words, "")).alias("word"))
+    grouped = lookup(texts, jaccard_components(texts).where("doc_id != component_id"), ["doc_id"], "left")
+    original = F.coalesce("component_id", "doc_id").alias("original")
+    examples = grouped.groupBy("lang", "toxic", original).agg(F.max("text").alias("text"))
+    uses = examples.select("lang", "toxic", "original", F.explode(F.array_append(words, "")).alias("word"))
     return uses.groupBy("lang", "word").agg(
         F.expr("count_if(toxic = 1) as in_toxic"),
         F.expr("count_if(toxic = 0) as in_clean"),
-        F.expr("min(if(toxic = 1, sketch, null)) as first"),
-        F.expr("max(if(toxic = 1, sketch, null)) as last"),
+        F.expr("min(if(toxic = 1, original, null)) as first"),
+        F.expr("max(if(toxic = 1, original, null)) as last"),
     )
 
 
@@ -331,9 +335,10 @@ def learn_blocklist(docs: DataFrame, labels: DataFrame, *, min_texts: int = 5) -
     judged on its own texts: there a word must be 20 times as common, by more than chance explains. Few labels show
     each form of an inflected word only once or twice, so stems are judged in that way too.
 
-    All labels are used. Near copies count once, or every rare word of a much copied text would be listed. Rows with
-    a null id or label are left out, a document with several labels is toxic if any says so, texts without a language
-    are judged together, and without both classes no word is listed.
+    Equally labelled near copies, by the Jaccard join's usual measure, count once, or every rare word of a much copied
+    text would be listed. All other labels are used. Rows with a null id or label are left out, a document with several
+    labels is toxic if any says so, texts without a language are judged together, and without both classes no word is
+    listed. A list that is too large to send to the tasks is an error.
     """
     counts = checkpoint(_count_labelled_words(docs, labels))
     toxic, clean = counts.where("word = ''").agg(*_class_sums()).first()
@@ -342,10 +347,16 @@ def learn_blocklist(docs: DataFrame, labels: DataFrame, *, min_texts: int = 5) -
     pooled = counts.where("word != ''").groupBy("word").agg(*_class_sums())
     telling = pooled.where(F.col("in_toxic") >= max(min_texts, toxic / 300))
     telling = telling.where(F.col("in_toxic") / toxic >= 200 * F.col("in_clean") / clean)
-    words, stems = {}, {}
-    for row in sorted(_telling_within_languages(counts).select("lang", "word", "is_stem", "min_share").collect()):
-        if row.is_stem:
+    by_language = _telling_within_languages(counts).select("word", "lang", "is_stem", "min_share")
+    entries = checkpoint(by_language.unionByName(telling.select("word"), allowMissingColumns=True))
+    if not fits_broadcast(entries):
+        raise ValueError("the blocklist exceeds spark.cyclelens.maxBroadcastBytes; is lang really a language?")
+    everywhere, words, stems = [], {}, {}
+    for row in sorted(entries.collect(), key=lambda row: row.word):
+        if row.lang is None:
+            everywhere.append(row.word)
+        elif row.is_stem:
             stems.setdefault(row.lang, {})[row.word] = row.min_share
         else:
             words.setdefault(row.lang, []).append(row.word)
-    return Blocklist(sorted(row.word for row in telling.collect()), words, stems)
+    return Blocklist(everywhere, words, stems)

@@ -1,5 +1,6 @@
 """The label model against planted accuracies, and the classifier against labels that it never saw."""
 
+import math
 import random
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from cyclelens.llm import queries
+from cyclelens.llm import quality, queries
 from cyclelens.llm.heuristics import LABELLERS, Profile, cast_votes
 from cyclelens.llm.quality import LabelModel, QualityClassifier, learn_blocklist
 from cyclelens.sources.tables import literal_table
@@ -116,3 +117,52 @@ def test_given_words_may_have_digits_and_hyphens(spark, classifier):
     # The insults are made up for the test.
     docs = documents(spark, ["You n1tw1t, you wug-face!"])
     assert classifier.apply(docs, blocklist=["n1tw1t", "wug-face"]).first().n_blocked == 2
+
+
+def test_gibberish_is_rejected_although_the_corpus_has_none(spark, classifier):
+    rng = random.Random(25)
+    consonants = " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=rng.randint(3, 9))) for _ in range(200))
+    prose_of_all_kinds = ["The strengths of the twelfth night.", "Angstschweiß ist ein Wort.", "这座城市的河流很长。" * 3]
+    judged = classifier.apply(documents(spark, [consonants, "a" * 5000, "asdfghjkl", *prose_of_all_kinds]))
+    assert [row.keep for row in sorted(judged.collect())] == [False] * 3 + [True] * 3
+
+
+def test_only_true_near_copies_share_a_label(spark):
+    # The insults are made up for the test. The first six texts have the same words, but in unrelated orders.
+    rng = random.Random(26)
+    words, copied = f"{prose(rng, 20)} snollygoster".split(), f"{prose(rng, 20)} wug"
+    toxic = [" ".join(rng.sample(words, len(words))) for _ in range(6)] + [f"{copied} {no}" for no in range(6)]
+    docs = documents(spark, toxic + [prose(rng, 20) for _ in range(6)])
+    blocklist = learn_blocklist(docs, docs.selectExpr("doc_id", "int(doc_id < 12) as toxic"))
+    assert "snollygoster" in blocklist and "wug" not in blocklist
+
+
+def test_expectation_maximisation_equals_a_plain_loop_over_the_documents():
+    rng = random.Random(27)
+    votes = [[side * rng.choices([1, -1, 0], [right, 1, 2])[0] for right in (9, 4, 2)] for side in [1, 1, -1] * 60]
+    accuracies = [0.8] * 3
+    for _ in range(1000):
+        right = [8.0] * 3
+        for row in votes:
+            good, bad = (math.prod(a if v == side else 1 - a for v, a in zip(row, accuracies) if v) for side in (1, -1))
+            right = [total + {1: good, -1: bad, 0: 0}[vote] / (good + bad) for total, vote in zip(right, row)]
+        accuracies = [total / (10 + sum(map(abs, cast))) for total, cast in zip(right, zip(*votes))]
+    fitted = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    np.testing.assert_allclose(fitted.accuracies, accuracies, atol=1e-5)
+
+
+def test_the_scorer_equals_a_dense_logistic_regression(spark):
+    rng = random.Random(28)
+    texts = [prose(rng, 5) for _ in range(20)] + [prose(rng, 5).upper() for _ in range(4)] + ["buy now " * 30]
+    fitted = QualityClassifier.fit(docs := documents(spark, texts))
+    votes, (rows, slots, values) = quality._features(Profile(pa.array(texts)), LABELLERS)
+    dense, targets = np.zeros((len(texts), len(fitted.weights))), fitted.label_model.posterior(votes)
+    np.add.at(dense, (rows, slots), values)
+    weights = ahead = np.zeros(dense.shape[1])
+    for step in range(150):
+        slope = (1 / (1 + np.exp(-dense @ ahead)) - targets) @ dense / len(texts) + 1e-4 * ahead
+        previous, weights = weights, ahead - slope / ((values**2).sum() / len(texts) / 4 + 1e-4)
+        ahead = weights + step / (step + 3) * (weights - previous)
+    scores = [row.quality_score for row in sorted(fitted.apply(docs).collect())]
+    np.testing.assert_allclose(scores, 1 / (1 + np.exp(-dense @ weights)), atol=1e-9)
+    np.testing.assert_allclose(scores, targets, atol=0.02)
