@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence. ``key_words`` tell it from its relatives, so a match must have them all."""
+    """One wording of a licence. ``key_words`` tell it from its relatives: a match has them all, and parts none."""
 
     license: str
     category: str
@@ -56,16 +58,38 @@ _GNU_LICENSES = {
     "LGPL-3.0": ("Lesser General Public License", "3"),
     "AGPL-3.0": ("Affero General Public License", "3"),
 }
-_CREATIVE_COMMONS = {
-    "BY": ("Attribution", "permissive"),
-    "BY-SA": ("Attribution-ShareAlike", "copyleft"),
-    "BY-ND": ("Attribution-NoDerivatives", "restricted"),
-    "BY-NC": ("Attribution-NonCommercial", "restricted"),
-    "BY-NC-SA": ("Attribution-NonCommercial-ShareAlike", "restricted"),
-    "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "restricted"),
+_GNU_WORDINGS = (
+    _GNU_HEADER,
+    "under the terms of the GNU {name} as published by the Free Software Foundation; version {version}",
+    "licensed under the GNU {name}, version {version}",
+    "GNU {name} Version {version}",
+)
+# The elements of Creative Commons licences with their spellings, and the combinations and versions that exist.
+_ELEMENTS = {
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "No Derivatives", "NoDerivs", "No Derivs", "No Derivative Works"),
+    "SA": ("ShareAlike", "Share Alike"),
 }
+_COMBINATIONS = {"BY": "permissive", "BY-SA": "copyleft"} | dict.fromkeys(
+    ("BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"), "restricted"
+)
+_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+# Words that make another licence, or none, of a wording that they are put into.
+QUALIFIERS = frozenset(b"not no non nc nd sa noncommercial noderivs noderivatives sharealike lesser affero".split())
+ALL_RIGHTS_RESERVED = "All-Rights-Reserved"
+
+
+def _creative_commons() -> Iterator[Template]:
+    for (terms, category), version in product(_COMBINATIONS.items(), _VERSIONS):
+        spelled = ("-".join(words) for words in product(*map(_ELEMENTS.get, terms.split("-"))))
+        for name in (f"CC {terms}", *(f"Creative Commons {words}" for words in spelled)):
+            yield Template(f"CC-{terms}-{version}", category, f"{name} {version}", f"{name} {version}")
+        link = f"creativecommons.org/licenses/{terms}/{version}"
+        yield Template(f"CC-{terms}-{version}", category, link, link)
 
-TEMPLATES = (
+
+_NOTICES = (
     Template("MIT", "permissive", _MIT_GRANT),
     Template("MIT", "permissive", "Released under the MIT License", "MIT"),
     Template("MIT", "permissive", "Licensed under the MIT License", "MIT"),
@@ -78,17 +102,14 @@ TEMPLATES = (
     Template("CC0-1.0", "permissive", "CC0 1.0 Universal Public Domain Dedication", "CC0"),
     Template("MPL-2.0", "copyleft", _MOZILLA_HEADER, "Mozilla 2"),
     *(
-        Template(code, "copyleft", wording.format(name=name, version=version), f"{name} {version}")
+        Template(code, "copyleft", wording.format(name=name, version=version), f"GNU {name} version {version}")
         for code, (name, version) in _GNU_LICENSES.items()
-        for wording in (_GNU_HEADER, "licensed under the GNU {name}, version {version}")
-    ),
-    *(
-        Template(f"CC-{terms}-4.0", category, wording, key_words)
-        for terms, (name, category) in _CREATIVE_COMMONS.items()
-        for wording, key_words in (
-            (f"Licensed under CC {terms} 4.0", f"CC {terms} 4"),
-            (f"licensed under a Creative Commons {name} 4.0 International License", f"{name} 4"),
-        )
+        for wording in _GNU_WORDINGS
     ),
-    Template("All-Rights-Reserved", "restricted", "All rights reserved"),
+    *_creative_commons(),
+)
+_SPDX_TAGS = (
+    Template(code, category, f"SPDX-License-Identifier: {code}", f"Identifier {code}")
+    for code, category in dict(template[:2] for template in _NOTICES).items()
 )
+TEMPLATES = (*_NOTICES, *_SPDX_TAGS, Template(ALL_RIGHTS_RESERVED, "restricted", "All rights reserved"))

@@ -3,7 +3,8 @@
 Winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003) keeps the smallest hash of every few consecutive
 8-letter stretches, so any 15 letters that a document shares with a template give a common fingerprint. An
 inverted index of the templates' fingerprints tells which template may lie where, and a word alignment within
-a band around that place measures how much of it is there.
+a band around that place measures how much of it is there. A notice too short for a fingerprint, like a bare
+abbreviation, is its own.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cyclelens.llm.batches import run_bounds, with_text_columns
-from cyclelens.llm.license_templates import TEMPLATES, Template
+from cyclelens.llm.license_templates import ALL_RIGHTS_RESERVED, QUALIFIERS, TEMPLATES, Template
 from cyclelens.llm.words import ALPHANUMERIC, HashIndex, eight_bytes_from, mix, sliding_min
 
 _WINDOW = 8
@@ -79,6 +81,20 @@ def align_in_band(template: Sequence, words: Sequence, lowest: int, highest: int
     return Alignment(best[0], pairs[::-1])
 
 
+def coverage_of(pairs: Sequence[tuple[int, int]], template: Sequence, words: Sequence, key_words: set) -> float:
+    """The matched share of the template or of the stretch of text, whichever is longer; 0 if the meaning changed.
+
+    It has if a key word is missing, if a word stands between two neighbouring ones, or if a qualifier was put in.
+    """
+    if not pairs or not key_words <= {template[row] for row, _ in pairs}:
+        return 0.0
+    for (row, column), (next_row, next_column) in pairwise(pairs):
+        added = words[column + 1 : next_column]
+        if added and (next_row == row + 1 and {template[row], template[next_row]} <= key_words or QUALIFIERS & {*added}):
+            return 0.0
+    return len(pairs) / max(len(template), pairs[-1][1] - pairs[0][1] + 1)
+
+
 class _Wording:
     """The words of a lower-case text, and where each begins among its letters."""
 
@@ -106,12 +122,22 @@ class _Scanner:
         self._index = HashIndex(hashes[order][self._bounds[:-1]])
         # Back-to-back copies of a short notice must not pass for one place.
         self._gaps = np.array([min(_DIAGONAL_GAP, len(b"".join(wording.words)) // 2) for wording in self._wordings])
+        self._short = defaultdict(list)
+        for number in np.flatnonzero([not len(found) for found, _ in prints]).tolist():
+            self._short[b"".join(self._wordings[number].words)].append(number)
+
+    def _short_candidates(self, letters: bytes, starts: np.ndarray) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
+        pattern = b"|".join(map(re.escape, sorted(self._short, key=len, reverse=True)))
+        for found in re.finditer(pattern, letters) if pattern else ():
+            row = bisect_right(starts, found.start()) - 1
+            yield from ((row, number, [(found.start() - starts[row], 0)]) for number in self._short[found[0]])
 
     def _candidates(self, texts: list[bytes]) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
         """Text, template, and the letter positions in both of fingerprints that lie on nearby diagonals."""
         letters = [text.translate(None, _SEPARATORS) for text in texts]
         starts = np.cumsum([0, *(len(some) + 1 for some in letters)])
-        hashes, places = winnow(b" ".join(letters))
+        yield from self._short_candidates(joined := b" ".join(letters), starts)
+        hashes, places = winnow(joined)
         hits, entries = self._index.find(hashes)
         counts = np.diff(self._bounds)[entries]
         postings = np.arange(counts.sum()) + np.repeat(self._bounds[entries] - np.cumsum(counts) + counts, counts)
@@ -129,8 +155,8 @@ class _Scanner:
             if len({place for _, place in found}) >= self._needed[templates[members[0]]]:
                 yield int(rows[members[0]]), int(templates[members[0]]), found
 
-    def _alignments(self, text: _Wording, number: int, hits: list[tuple[int, int]]) -> Iterator[Alignment]:
-        """The alignments around the hits' diagonals that cover enough of the template, and all its key words."""
+    def _alignments(self, text: _Wording, number: int, hits: list[tuple[int, int]]) -> Iterator[tuple]:
+        """The score, pairs and coverage of the alignments around the hits' diagonals that cover enough."""
         template = self._wordings[number]
         diagonals = [text.word_at(in_text) - template.word_at(in_template) for in_text, in_template in hits]
         lowest, highest = min(diagonals), max(diagonals)
@@ -139,18 +165,18 @@ class _Scanner:
         edges = [*range(lowest, highest + 1, max(len(template.words) // 2, 1)), highest + 1]
         for low, high in pairwise(edges):
             alignment = align_in_band(template.words, text.words, low - reach, high - 1 + reach)
-            matched = [template.words[row] for row, _ in alignment.pairs]
-            if len(matched) / len(template.words) >= self._min_coverage and self._key_words[number] <= set(matched):
-                yield alignment
+            coverage = coverage_of(alignment.pairs, template.words, text.words, self._key_words[number])
+            if coverage >= self._min_coverage:
+                yield *alignment, coverage
 
     def _findings(self, text: bytes, candidates: list[tuple[int, list]]) -> list[tuple]:
         wording = _Wording(text)
         present = set(wording.words)
         aligned = [
-            (-score, -len(pairs) / len(self._wordings[number].words), number, pairs[0][1], pairs[-1][1])
+            (-score, -coverage, number, pairs[0][1], pairs[-1][1])
             for number, hits in candidates
             if self._key_words[number] <= present
-            for score, pairs in self._alignments(wording, number, hits)
+            for score, pairs, coverage in self._alignments(wording, number, hits)
         ]
         if not aligned:
             return []
@@ -178,16 +204,30 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses``: the ``start``, ``stop``, ``license``, ``category`` and ``coverage`` of each wording found.
 
-    Spans are half-open ranges of code points, in rising order. Coverage is the share of the template's words
-    that were matched, in any ASCII case and with any punctuation; the alignment may stray ``band`` words from
-    the fingerprints. Of overlapping matches the best scoring stays, then the most complete, then the template
-    listed first. Null and empty texts have no findings. Nothing is shuffled.
+    Spans are half-open ranges of code points, in rising order. Words match in any ASCII case and with any punctuation,
+    and both missing and added ones lower the coverage; the alignment may stray ``band`` words from the fingerprints.
+    Of overlapping matches the best scoring stays, then the most complete, then the template listed first. Null and
+    empty texts have no findings, and a task holds a very long text whole. Nothing is shuffled.
     """
     templates = tuple(templates)
     if not templates or not 0 < min_coverage <= 1:
         raise ValueError("there must be a template, and min_coverage must be above 0 and at most 1")
     for template in templates:
-        if len(template.text.encode().translate(None, _SEPARATORS)) < _WINDOW + 7:
-            raise ValueError(f"a template of {template.license} is too short to have a fingerprint")
+        if not template.text.encode().translate(None, _SEPARATORS):
+            raise ValueError(f"a template of {template.license} has no words")
     added = pa.schema({"licenses": pa.list_(_FINDING)})
     return with_text_columns(docs, lambda: _Scanner(templates, min_coverage, band).scan, added)
+
+
+def is_restricted(licenses: Column, reach: int = 500) -> Column:
+    """Whether any finding restricts reuse. "All rights reserved" doesn't within ``reach`` characters of a grant."""
+
+    def restricts(notice: Column) -> Column:
+        def is_grant_beside(other: Column) -> Column:
+            gap = F.greatest(other["start"] - notice["stop"], notice["start"] - other["stop"])
+            return (other["category"] != "restricted") & (gap <= reach)
+
+        overruled = (notice["license"] == ALL_RIGHTS_RESERVED) & F.exists(licenses, is_grant_beside)
+        return (notice["category"] == "restricted") & ~overruled
+
+    return F.exists(licenses, restricts)

@@ -6,10 +6,11 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cyclelens.llm import queries
 from cyclelens.llm.license_templates import TEMPLATES, Template
-from cyclelens.llm.licenses import align_in_band, scan_licenses, winnow
+from cyclelens.llm.licenses import align_in_band, coverage_of, is_restricted, scan_licenses, winnow
 from tests.helpers import physical_plan
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 
@@ -70,8 +71,10 @@ def test_odd_rows_repeats_and_own_templates(spark):
     assert scan_licenses(docs.limit(0)).collect() == []
     own = [Template("House", "restricted", "For use on the shop floor only")]
     assert findings(spark, ["(for use on the shop floor only)"], templates=own) == [[(1, 31, "House", "restricted", 1)]]
-    with pytest.raises(ValueError, match="too short"):
-        scan_licenses(docs, [Template("Tiny", "permissive", "Do as you like")])
+    tiny = [Template("Tiny", "permissive", "Do as you like")]
+    assert findings(spark, ["Do as you like!", "Undo as you like"], templates=tiny) == [[(0, 14, *tiny[0][:2], 1)], []]
+    with pytest.raises(ValueError, match="no words"):
+        scan_licenses(docs, [Template("Blank", "permissive", " - ")])
 
 
 def test_the_query_finds_the_notices_that_a_plain_search_finds_without_a_shuffle(spark, medium_dir):
@@ -87,3 +90,46 @@ def test_the_query_finds_the_notices_that_a_plain_search_finds_without_a_shuffle
     expected = {(doc_id, name) for doc_id, text in plain.items() for name, notice in notices.items() if notice in text}
     assert expected and {(row.doc_id, hit.license) for row in result.collect() for hit in row.licenses} == expected
     assert "Exchange" not in physical_plan(result)
+
+
+def test_notices_get_their_true_licence_and_flag(spark):
+    bsd = next(template.text for template in TEMPLATES if template.license == "BSD-3-Clause")
+    commons, reserved = "licensed under a Creative Commons Attribution-{} 4.0 International License", "All rights reserved."
+    notices = {
+        commons.format("Non-Commercial"): (["CC-BY-NC-4.0"], True),
+        commons.format("NoDerivs"): (["CC-BY-ND-4.0"], True),
+        commons.format("Educational"): ([], False),
+        "Photo: CC BY-NC 3.0": (["CC-BY-NC-3.0"], True),
+        "https://creativecommons.org/licenses/by-sa/2.5/": (["CC-BY-SA-2.5"], False),
+        "// SPDX-License-Identifier: GPL-3.0-only": (["GPL-3.0"], False),
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": (["GPL-3.0"], False),
+        "the GNU General Public License version 2 as published by the Free Software Foundation": (["GPL-2.0"], False),
+        TEMPLATES[0].text.replace("to deal in", "for non-commercial use, to deal in"): ([], False),
+        f"Copyright (c) 2020. {reserved}{bsd}": (["All-Rights-Reserved", "BSD-3-Clause"], False),
+        f"{reserved} {prose(random.Random(1), 20)}{bsd}": (["All-Rights-Reserved", "BSD-3-Clause"], True),
+        "Licensed under the MIT License; pictures CC BY-ND 4.0": (["MIT", "CC-BY-ND-4.0"], True),
+    }
+    scanned = scan_licenses(documents(spark, notices)).select("text", "licenses.license", is_restricted(F.col("licenses")))
+    assert {text: tuple(found) for text, *found in scanned.collect()} == notices
+
+
+def test_the_scan_equals_the_full_alignment_of_every_template_with_every_text(spark):
+    def split(text):
+        return re.findall(rb"\w+", text.lower().encode())
+
+    def best_licence(text):
+        words, found = split(text), []
+        for number, (name, _, wording, key_words) in enumerate(TEMPLATES):
+            score, pairs = align_in_band(template := split(wording), words, -len(template), len(words))
+            if (coverage := coverage_of(pairs, template, words, set(split(key_words)))) >= 0.8:
+                found.append((score, coverage, -number, name))
+        return max(found)[3::-2] if found else None
+
+    rng, texts = random.Random(24), []
+    for template in [*TEMPLATES[:31], *rng.sample(TEMPLATES[31:], 20)]:
+        words = re.findall(r"\w+", template.text)
+        altered = edited(rng, words, rng.randint(0, 1 + len(words) // 8), ["also", "this", "free"])
+        texts.append(" ".join([prose(rng, 1), *altered, prose(rng, 1)]))
+    expected = list(map(best_licence, texts))
+    assert [(hits[0].license, hits[0].coverage) if hits else None for hits in findings(spark, texts)] == expected
+    assert 30 < sum(map(bool, expected)) < len(texts)
