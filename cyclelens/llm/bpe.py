@@ -303,7 +303,7 @@ class BytePairCodec:
         return cls(spark, json.loads(read_text(spark, f"{location}/{name}")))
 
     def encode(self, docs: DataFrame, packed: bool = False, decode: bool = False) -> DataFrame:
-        """Add ``token_ids`` and ``n_tokens``; a null text has no tokens.
+        """Add ``token_ids`` and ``n_tokens``; a null text has no tokens, and a task holds a very long text whole.
 
         Args:
             packed: give the ids as one binary value of little-endian 32-bit integers, as training loaders map

@@ -7,10 +7,12 @@ of the texts, so that no message can pose as a turn or an attachment.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from cyclelens.operators.series import Series
 
@@ -18,6 +20,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 PART_TYPE = "struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
 _LINE_BREAK_IN_ROLE = "<|newline|>"
 _LAST_TURN = 2**63 - 1
+_ATTACHED = ("image", "audio", "document", "file")
+_MOST_FRAMES = 2**31
 
 
 def escape(text: Column) -> Column:
@@ -34,7 +38,7 @@ def unescape(text: Column) -> Column:
 class PartVisitor:
     """Tells for each type of part how many tokens it expands to in the model. Subclass it for another model.
 
-    A count is null where the part lacks the size that it needs.
+    A count is null where the part lacks the size that it needs, or has an impossible length.
     """
 
     patch_pixels: int = 28
@@ -47,7 +51,8 @@ class PartVisitor:
 
     def visit_audio(self, part: Column) -> Column:
         """A token for every frame that the recording begins."""
-        return F.ceil(F.nanvl(part["seconds"], F.lit(None)) * self.audio_tokens_per_second)
+        frames = part["seconds"] * self.audio_tokens_per_second
+        return F.when(frames.between(0, _MOST_FRAMES), F.ceil(frames))
 
     def visit_document(self, part: Column) -> Column:
         """A fixed number of tokens per page."""
@@ -72,30 +77,54 @@ def _piece(kind: str, text: Column | None = None, uri: Column | None = None, n_t
     )
 
 
+def _as_part(element: DataType) -> Callable[[Column], Column] | None:
+    """How an element of ``parts`` becomes a ``PART_TYPE``; None if it is nothing like a part."""
+    if isinstance(element, StringType):
+        return lambda text: F.struct(F.lit("text"), text, *[F.lit(None)] * 5).cast(PART_TYPE)
+    fields = StructType.fromDDL(PART_TYPE)
+    if isinstance(element, MapType):
+        given = dict.fromkeys(fields.names, element.valueType)
+    elif isinstance(element, StructType):
+        given = {field.name.lower(): field.dataType for field in element if field.name.lower() in fields.names}
+    else:
+        return None
+    nested = (ArrayType, MapType, StructType)
+    if not given.keys() & {"text", "uri"} or any(isinstance(dtype, nested) for dtype in given.values()):
+        raise ValueError(f"parts of {element.simpleString()} can't be read as {PART_TYPE}")
+
+    def field_of(part: Column, field: StructField) -> Column:
+        return (part[field.name] if field.name in given else F.lit(None)).try_cast(field.dataType).alias(field.name)
+
+    return lambda part: F.struct(*(field_of(part, field) for field in fields))
+
+
 def _parts(turns: DataFrame) -> Column:
-    text = F.col("text") if "text" in turns.columns else F.lit("")
-    plain = F.array(F.struct(F.lit("text"), text, *[F.lit(None)] * 5).cast(PART_TYPE))
-    has_parts = dict(turns.dtypes).get("parts") == f"array<{PART_TYPE}>"
-    if not has_parts and "text" not in turns.columns:
-        raise ValueError(f"turns need a column text, or a column parts of type array<{PART_TYPE}>")
-    return F.coalesce("parts", plain) if has_parts else plain
+    plain = F.array(_as_part(StringType())(F.col("text") if "text" in turns.columns else F.lit("")))
+    listed = turns.schema["parts"].dataType if "parts" in turns.columns else None
+    as_part = _as_part(listed.elementType) if isinstance(listed, ArrayType) else None
+    if as_part is None and "text" not in turns.columns:
+        raise ValueError(f"turns need a column text, or a column parts like array<{PART_TYPE}>")
+    return F.coalesce(F.transform("parts", as_part), plain) if as_part else plain
 
 
 def _pieces(turns: DataFrame, visitor: PartVisitor, turns_per_segment: int) -> DataFrame:
-    """A row for each marker, text and attachment, with its segment and its place there."""
+    """A row for each marker, text and attachment, with its segment, its place there and the ``earlier`` of its kind."""
     plain = turns.select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.transform(_parts(turns), visitor.visit).alias("body"),
     )
-    numbered = Series(["turn", "role", "body"], ["conv_id"]).number(plain, "position")
+    counts = {kind: F.array_size("body") - F.array_size(F.array_remove("body.kind", kind)) for kind in _ATTACHED}
+    numbered = Series(["turn", "role", "body"], ["conv_id"]).scan(plain, {"position": F.lit(1), **counts})
+    numbered = numbered.withColumns({kind: F.col(kind) - own for kind, own in counts.items()})
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(_LINE_BREAK_IN_ROLE))
     opening = _piece("marker", F.concat(F.lit(TURN_START), role, F.lit("\n")))
     framed = F.concat(F.array(opening), "body", F.array(_piece("marker", F.lit(TURN_END + "\n"))))
-    segment = F.expr(f"position div {turns_per_segment}").alias("segment")
-    exploded = numbered.select("conv_id", segment, "position", "role", F.posexplode(framed).alias("index", "piece"))
-    return exploded.select("conv_id", "segment", "position", "index", "role", "piece.*")
+    segment = F.expr(f"(position - 1) div {turns_per_segment}").alias("segment")
+    exploded = numbered.select("*", F.posexplode(framed).alias("index", "piece"))
+    earlier = F.coalesce(*(F.when(F.col("piece.kind") == kind, F.col(kind)) for kind in _ATTACHED))
+    return exploded.select("conv_id", segment, "position", "index", "role", "piece.*", earlier.alias("earlier"))
 
 
 def format_conversations(
@@ -109,19 +138,25 @@ def format_conversations(
     A conversation of more than ``turns_per_segment`` turns goes on in further rows, so that no task has to hold
     all of it. Each row has ``conv_id``, ``segment`` (from 0), ``n_turns``, ``formatted``, ``loss_spans`` (the
     texts of ``trained_role``), ``attachments`` (in the order of their placeholders) and ``attachment_tokens``.
-    Positions count code points from 0.
+    Positions count code points from 0. Placeholders are numbered through the conversation, so its segments join
+    to the undivided text.
 
-    ``parts`` is an array of ``PART_TYPE``; where it is null or of another type, the turn is its ``text``. Null
-    texts and roles are empty, turns without a number come last, ties are ordered by role and content, and
-    repeated rows are repeated turns. Rows without an id form one conversation. Other columns are ignored.
+    ``parts`` is an array of texts, or of structs or maps with any fields of ``PART_TYPE``, which are taken by name and
+    cast. Structs with neither ``text`` nor ``uri`` are an error. Where ``parts`` is null or no such array, the turn is
+    its ``text``. Null texts and roles are empty, turns without a number come last, ties are ordered by role and
+    content, and repeated rows are repeated turns. Rows without an id form one conversation. Other columns are ignored.
     """
     if turns_per_segment < 1:
         raise ValueError("turns_per_segment must be positive")
     in_order = Window.partitionBy("conv_id", "segment").orderBy("position", "index")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     kind = F.col("kind")
-    attached = ("image", "audio", "document", "file")
-    number = F.coalesce(*(F.when(kind == name, F.count_if(kind == name).over(so_far)) for name in attached))
+
+    def number_among(is_like: Column) -> Column:
+        before_segment = F.min(F.when(is_like, F.col("earlier"))).over(so_far)
+        return F.when(is_like, before_segment + F.count_if(is_like).over(so_far))
+
+    number = F.coalesce(*(number_among(kind == name) for name in _ATTACHED))
     pieces = _pieces(turns, visitor, turns_per_segment)
     pieces = pieces.withColumn("text", F.coalesce("text", F.format_string("<|%s_%d|>", kind, number)))
     pieces = pieces.withColumn("length", F.length("text"))
@@ -135,8 +170,8 @@ def format_conversations(
         F.count_if(F.col("index") == 0).alias("n_turns"),
         F.array_join(listed(has_text, "text")["text"], "").alias("formatted"),
         listed(has_text & (kind == "text") & (F.col("role") == trained_role), "length").alias("loss_spans"),
-        listed(kind.isin(*attached), F.expr("text as placeholder"), "kind", "uri", "n_tokens").alias("attachments"),
-        F.coalesce(F.try_sum("n_tokens"), F.lit(0)).alias("attachment_tokens"),
+        listed(kind.isin(*_ATTACHED), F.expr("text as placeholder"), "kind", "uri", "n_tokens").alias("attachments"),
+        F.try_sum(F.coalesce("n_tokens", F.lit(0))).alias("attachment_tokens"),
     )
 
 

@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclelens.llm.bpe import BytePairCodec
 from cyclelens.llm.centroids import cluster_embeddings
+from cyclelens.llm.chat import format_conversations, parse_turns, trained_text
 from cyclelens.llm.decontamination import flag_contamination
 from cyclelens.llm.jaccard_join import jaccard_components
 from cyclelens.llm.language_model import score_by_deleted_interpolation
-from cyclelens.llm.licenses import scan_licenses
+from cyclelens.llm.licenses import is_restricted, scan_licenses
 from cyclelens.llm.merkle import MerkleManifest, proof_digest
 from cyclelens.llm.quality import QualityClassifier, language_column, learn_blocklist
 from cyclelens.llm.repeated_bytes import remove_repeated_bytes
 from cyclelens.llm.repeated_passages import remove_repeated_passages
-from cyclelens.llm.spot_signatures import group_by_spot_signatures
+from cyclelens.llm.spot_signatures import (
+    are_alike,
+    fingerprint,
+    group_by_spot_signatures,
+    length_partition,
+    likeness,
+    spot_signatures,
+)
+from cyclelens.llm.successors import with_successors
 from cyclelens.llm.warc import PAGE_ID_PREFIX, read_warc, write_warc
 from cyclelens.llm.words import single_spaced
 from cyclelens.sources.storage import scratch_folder
@@ -34,6 +45,53 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return QualityClassifier.fit(docs).apply(docs, blocklist=learn_blocklist(docs, labels))
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest their turns and the text under their loss mask as read back from the result."""
+    segments = format_conversations(turns)
+    parsed, line_break = parse_turns(F.col("formatted")), F.lit("\n")
+    said = F.transform(parsed, lambda turn: F.concat(turn["role"], line_break, turn["text"], line_break))
+    read_back = F.struct(
+        "segment",
+        F.array_join(said, "").alias("said"),
+        trained_text(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+    )
+    whole = segments.groupBy("conv_id").agg(
+        F.sum(F.array_size(parsed)).alias("n_turns"),
+        F.sort_array(F.collect_list(read_back)).alias("segments"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+    )
+    trained = F.array_join("segments.trained", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("segments.said", ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def edit_resistance(docs: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
+    """How alike each document's fingerprint stays after ``edit(text, next_text)``, and how alike the next one's is."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    own = {"n_chars": F.length("text"), "own": spot_signatures(F.col("text"))}
+    paired = with_successors(texts, lambda rows: rows.withColumns(own), ["text", "own"])
+    compared = paired.withColumn("edited_text", edit(F.col("text"), F.col("next_text")))
+    compared = compared.withColumn("edited", spot_signatures(F.col("edited_text")))
+    return compared.select(
+        "doc_id",
+        F.col("n_chars").cast("long"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        fingerprint(F.col("own")).alias("fingerprint"),
+        fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next_own")).alias("near_next"),
+        F.array_size("own").alias("n_signatures"),
+        length_partition(F.array_size("own"), 0.75).alias("length_partition"),
+        are_alike(F.col("own"), F.col("next_own")).alias("duplicates_next"),
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model that never saw a seventh of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
@@ -65,7 +123,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence wordings in every document, and whether any of them restricts reuse."""
     scanned = scan_licenses(corpus_table(spark, data_dir).select("doc_id", "text"))
-    return scanned.select("doc_id", "licenses", F.array_contains("licenses.category", "restricted").alias("restricted"))
+    return scanned.select("doc_id", "licenses", is_restricted(F.col("licenses")).alias("restricted"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,3 +53,18 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
     if(record_type = 'revisit', latest, NULL) AS refers_to
 FROM payloads
 """
+
+CONVERSATION_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS said,
+        coalesce(string_agg(text, '' ORDER BY turn NULLS LAST, text) FILTER (role = 'assistant'), '') AS trained,
+        sum(24 + length(role) + length(text) + len(regexp_extract_all(text, '<([|\\\\]|$)'))) AS formatted_chars
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(trained) AS loss_chars,
+    sha256(trained) AS loss_sha256, formatted_chars::BIGINT AS formatted_chars
+FROM joined
+"""

@@ -4,11 +4,13 @@ import re
 from dataclasses import dataclass
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
+from cyclelens.llm import queries, queries_sql
 from cyclelens.llm.chat import PART_TYPE, PartVisitor, format_conversations, parse_turns, trained_text
 from cyclelens.sources.tables import literal_table
-from tests.helpers import physical_plan
+from tests.helpers import assert_matches_sql, physical_plan
 from tests.llm.corpora import with_clashing_columns
 
 PLAIN = "conv_id bigint, turn bigint, role string, text string"
@@ -90,3 +92,28 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
         None: ([("assistant", "x")] * 2, "xx"),
     }
     assert format_conversations(turns.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("part_type", ["struct<height:bigint,note:int,text:string,type:string,width:bigint>", "map<string,string>"])
+def test_parts_are_read_by_name_whatever_their_exact_type(spark, part_type):
+    parts = F.lit('[{"type": "text", "text": "See "}, {"type": "image", "width": 56, "height": 28, "note": 1}]')
+    turn = literal_table(spark, [(1, 0, "user", None)], PLAIN)
+    (result,) = format_conversations(turn.withColumn("parts", F.from_json(parts, f"array<{part_type}>"))).collect()
+    assert (result.formatted, result.attachment_tokens) == ("<|im_start|>user\nSee <|image_1|><|im_end|>\n", 2)
+    with pytest.raises(ValueError, match="can't be read"):
+        format_conversations(turn.selectExpr("*", "array(named_struct('type', 'text', 'content', 'lost')) as parts"))
+
+
+def test_placeholders_are_numbered_through_all_segments(spark, as_if_huge):
+    sounds = [{"type": "audio", "seconds": seconds} for seconds in (float("inf"), 2.0, float("nan"), 1e300)]
+    turns = literal_table(spark, [(1, no, "user", None, [{"type": "image"}] * (no % 3) + sounds) for no in range(300)], TYPED)
+    (whole,) = format_conversations(turns, turns_per_segment=300).collect()
+    segments = format_conversations(turns).orderBy("segment").collect()
+    assert "".join(row.formatted for row in segments) == whole.formatted
+    assert re.findall(r"image_(\d+)", whole.formatted) == [str(no) for no in range(1, 301)]
+    assert [row.attachment_tokens for row in segments] == [50 * 128, 50 * 128, 50 * 44]
+
+
+def test_the_conversations_of_a_table_read_back_as_they_were(spark, small_dir):
+    digests = queries.conversation_digests(queries.corpus_table(spark, small_dir, "conversations"))
+    assert_matches_sql(digests, queries_sql.CONVERSATION_DIGESTS, small_dir)
