@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder also holds the ``labels`` and ``benchmark`` tables.
 All but the last return the columns that they were given. Rows without an id and repeated rows pass through as
-the operators define, and an empty table stays empty.
+the operators define, and an empty table stays empty. In every stage, a task holds a very long text whole.
 """
 
 from __future__ import annotations
@@ -57,7 +57,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and ``decoded``, the text as the model will see it."""
+    """Add ``token_ids``, ``n_tokens`` and ``decoded``, the text as the model will see it.
+
+    Unlike the other stages, this one replaces columns of those three names.
+    """
     return BytePairCodec.load(spark, TOKENIZER_FILE).encode(docs, decode=True)
 
 
