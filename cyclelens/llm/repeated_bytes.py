@@ -7,6 +7,7 @@ independent shards, and all that is asked of them is that equal windows meet:
 - A window's anchor is its place with the smallest hash, and its key is a hash of the bytes that follow there.
   Neighbouring windows mostly share their anchor, and such a run travels to its key's shard as one piece of text.
 - Keys are counted first. A run whose key occurs nowhere else has no match, and stays at home.
+- Equal pieces would only repeat each other's suffixes, so the earliest stands for them all in the array.
 - A key with too many windows is salted over several shards. Each finds the later copies among its own suffixes, and
   only its first copies meet again, under longer keys. In the end a key spans the whole window, and every further
   round leaves one suffix per shard.
@@ -38,7 +39,7 @@ from cyclelens.session import task_count
 # A text is known by its id and, among rows that share one, by its hash; a stretch of it also by its first byte.
 _ROW, _PLACE = ["row_id", "row_hash"], ["row_id", "row_hash", "start"]
 _STRETCH_WINDOWS = 1 << 15
-_HASHED_AT_ONCE = 1 << 17
+_HASHED_AT_ONCE = 1 << 18
 # The share of a window that a key covers in the first rounds; later ones cover all of it.
 _KEY_SHARES = (1 / 3, 3 / 4)
 _SCRAMBLE, _LOW_HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFFFFFFFF)
@@ -98,7 +99,7 @@ class _Round:
             "text",
         )
         dealt = salted.repartition(task_count(stretches.sparkSession), "shard").sortWithinPartitions("shard")
-        return settle(in_tasks(dealt, lambda batches: map(self._judge, self._whole_shards(batches)), _FINDINGS))
+        return settle(in_tasks(dealt, self._judge_shards, _FINDINGS))
 
     def _census(self, stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Per stretch, bit masks of the runs whose key occurs once; per heavy key, its number of shards.
@@ -129,7 +130,10 @@ class _Round:
         ranks = loads * _SCRAMBLE & ~_LOW_HALF | np.arange(len(data), dtype=np.uint64)
         lowest = sliding_min(ranks, self.min_bytes - key_bytes + 1)
         ends = offsets[1:] - self.min_bytes + 1
-        cuts = np.unique(np.concatenate([run_bounds(lowest), offsets[:-1], ends]))
+        begins = np.ones(len(lowest) + 1, bool)
+        np.not_equal(lowest[1:], lowest[:-1], out=begins[1:-1])
+        begins[offsets[:-1]] = begins[ends] = True
+        cuts = np.flatnonzero(begins)
         owners = np.searchsorted(offsets, cuts[:-1], side="right") - 1
         inside = np.flatnonzero(cuts[:-1] < ends[owners])
         owners, starts, stops = owners[inside], cuts[inside], cuts[inside + 1]
@@ -138,7 +142,7 @@ class _Round:
         for step in range(0, key_bytes, 8):
             keys = extend_hashes(keys, loads[anchors + min(step, max(key_bytes - 8, 0))])
         # In periodic text the anchor moves on while the key stays, and that is still one run.
-        bounds = np.union1d(run_bounds(keys), run_bounds(owners))
+        bounds = np.flatnonzero(np.concatenate([[True], (np.diff(keys) != 0) | (np.diff(owners) != 0), [True]]))
         first, windows = bounds[:-1], stops[bounds[1:] - 1] - starts[bounds[:-1]]
         return _Runs(keys[first].view(np.int64), owners[first], starts[first], windows, np.diff(bounds))
 
@@ -164,7 +168,7 @@ class _Round:
     def _whole_shards(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Regroup pieces that are sorted by shard, so that small shards share a suffix array and none is cut."""
         held = []
-        for rows in pieces(batches, self.shard_suffixes):
+        for rows in pieces(batches, 2 * self.shard_suffixes):
             last_shard = int(run_bounds(rows["shard"].to_numpy())[-2])
             if last_shard or held and held[-1]["shard"][-1] != rows["shard"][0]:
                 yield pa.concat_batches([*held, rows.slice(0, last_shard)])
@@ -173,15 +177,27 @@ class _Round:
         if held:
             yield pa.concat_batches(held)
 
-    def _judge(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """The findings among the suffixes of some pieces."""
+    def _judge_shards(self, batches: Batches) -> Batches:
+        for rows in self._whole_shards(batches):
+            row_ids, row_hashes, starts = (rows[name].to_numpy() for name in _PLACE)
+            _, row_ranks = np.unique(np.rec.fromarrays([row_ids, row_hashes]), return_inverse=True)
+            positions, kinds = (row_ranks << 32) + starts, rows["text"].dictionary_encode().indices.to_numpy()
+            by_kind = np.lexsort([positions, kinds])
+            earliest = by_kind[run_bounds(kinds[by_kind])[:-1]]
+            copies = np.flatnonzero(positions > positions[earliest][kinds])
+            if not self.keep_first:
+                copies = np.flatnonzero(np.isin(kinds, kinds[copies]))
+            stops = (starts + pc.binary_length(rows["text"]).to_numpy())[copies]
+            whole = pa.record_batch([*_places(rows, copies), stops, pa.nulls(len(copies), pa.binary())], _FINDINGS)
+            yield pa.concat_batches([whole, *self._judge_suffixes(rows.take(earliest), positions[earliest])])
+
+    def _judge_suffixes(self, rows: pa.RecordBatch, positions: np.ndarray) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        """The spans to remove and the stretches that go on, among pieces that start at ``positions`` in the corpus."""
         data, offsets = flat_bytes(rows["text"])
         windows = np.diff(offsets) - self.min_bytes + 1
         starts, owners = _ranges(offsets[:-1], windows), np.repeat(np.arange(len(rows)), windows)
         order, shared = sort_suffixes(data, starts, self.min_bytes)
-        _, row_ranks = np.unique(np.rec.fromarrays([rows[name].to_numpy() for name in _ROW]), return_inverse=True)
-        positions = ((row_ranks << 32) + rows["start"].to_numpy() - offsets[:-1])[owners] + starts
-        factors, earlier = longest_previous_factors(positions[order], shared)
+        factors, earlier = longest_previous_factors(_ranges(positions, windows)[order], shared)
 
         is_later, is_removed = np.zeros((2, len(starts)), bool)
         is_later[order] = is_removed[order] = repeats = factors == self.min_bytes
@@ -197,8 +213,7 @@ class _Round:
             texts = _excerpts(data, starts[first], lengths) if with_text else pa.nulls(len(first), pa.binary())
             return pa.record_batch([*row, begins, begins + lengths, texts], _FINDINGS)
 
-        spans, stretches = as_findings(np.flatnonzero(is_removed), False), as_findings(np.flatnonzero(goes_on), True)
-        return pa.concat_batches([spans, stretches])
+        return as_findings(np.flatnonzero(is_removed), False), as_findings(np.flatnonzero(goes_on), True)
 
 
 def _spans_by_row(texts: DataFrame, min_bytes: int, shard_suffixes: int, keep_first: bool) -> DataFrame:
