@@ -12,7 +12,16 @@ import pyarrow as pa
 
 from cyclelens.llm.batches import run_bounds
 from cyclelens.llm.stop_words import STOP_WORDS
-from cyclelens.llm.words import ALPHANUMERIC, HashIndex, Words, byte_class, eight_bytes_from, extend_hashes, mix, sliding_min
+from cyclelens.llm.words import (
+    ALPHANUMERIC,
+    HashIndex,
+    Words,
+    byte_class,
+    eight_bytes_from,
+    extend_hashes,
+    mix,
+    sliding_min,
+)
 
 GOOD, BAD = 1, -1
 _LETTER, _CAPITAL = byte_class(ALPHANUMERIC), byte_class(string.ascii_uppercase)

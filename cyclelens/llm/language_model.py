@@ -231,8 +231,9 @@ class _Hop:
         if self.span == 1:
             return settle(in_tasks(requests.repartitionById(self.owners, "bucket"), _answer, _REPLIES))
         relay = F.col("bucket").cast("long") * self.span + F.pmod(F.xxhash64("block"), self.span)
-        by_relay = requests.select(relay.alias("block"), F.struct("*").alias("request")).repartition(self.owners, "block")
-        relays = settle(by_relay.groupBy("block").agg(F.collect_list("request").alias("requests")))
+        addressed = requests.select(relay.alias("block"), F.struct("*").alias("request"))
+        by_relay = addressed.repartition(self.owners, "block").groupBy("block")
+        relays = settle(by_relay.agg(F.collect_list("request").alias("requests")))
         onward = replace(self, span=self.span // self.fan_out)
         replies = onward.resolve(in_tasks(relays, onward._forward, _REQUESTS)).repartition(self.owners, "block")
         in_order = F.sort_array(F.collect_list(F.struct("bucket", "counts")))["counts"]

@@ -89,8 +89,9 @@ def coverage_of(pairs: Sequence[tuple[int, int]], template: Sequence, words: Seq
     if not pairs or not key_words <= {template[row] for row, _ in pairs}:
         return 0.0
     for (row, column), (next_row, next_column) in pairwise(pairs):
-        added = words[column + 1 : next_column]
-        if added and (next_row == row + 1 and {template[row], template[next_row]} <= key_words or QUALIFIERS & {*added}):
+        added = set(words[column + 1 : next_column])
+        parts_key_words = next_row == row + 1 and {template[row], template[next_row]} <= key_words
+        if added & QUALIFIERS or added and parts_key_words:
             return 0.0
     return len(pairs) / max(len(template), pairs[-1][1] - pairs[0][1] + 1)
 

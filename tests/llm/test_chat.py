@@ -94,7 +94,9 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert format_conversations(turns.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("part_type", ["struct<height:bigint,note:int,text:string,type:string,width:bigint>", "map<string,string>"])
+@pytest.mark.parametrize(
+    "part_type", ["struct<height:bigint,note:int,text:string,type:string,width:bigint>", "map<string,string>"]
+)
 def test_parts_are_read_by_name_whatever_their_exact_type(spark, part_type):
     parts = F.lit('[{"type": "text", "text": "See "}, {"type": "image", "width": 56, "height": 28, "note": 1}]')
     turn = literal_table(spark, [(1, 0, "user", None)], PLAIN)
@@ -106,7 +108,8 @@ def test_parts_are_read_by_name_whatever_their_exact_type(spark, part_type):
 
 def test_placeholders_are_numbered_through_all_segments(spark, as_if_huge):
     sounds = [{"type": "audio", "seconds": seconds} for seconds in (float("inf"), 2.0, float("nan"), 1e300)]
-    turns = literal_table(spark, [(1, no, "user", None, [{"type": "image"}] * (no % 3) + sounds) for no in range(300)], TYPED)
+    rows = [(1, no, "user", None, [{"type": "image"}] * (no % 3) + sounds) for no in range(300)]
+    turns = literal_table(spark, rows, TYPED)
     (whole,) = format_conversations(turns, turns_per_segment=300).collect()
     segments = format_conversations(turns).orderBy("segment").collect()
     assert "".join(row.formatted for row in segments) == whole.formatted

@@ -94,7 +94,8 @@ def test_the_query_finds_the_notices_that_a_plain_search_finds_without_a_shuffle
 
 def test_notices_get_their_true_licence_and_flag(spark):
     bsd = next(template.text for template in TEMPLATES if template.license == "BSD-3-Clause")
-    commons, reserved = "licensed under a Creative Commons Attribution-{} 4.0 International License", "All rights reserved."
+    commons = "licensed under a Creative Commons Attribution-{} 4.0 International License"
+    reserved = "All rights reserved."
     notices = {
         commons.format("Non-Commercial"): (["CC-BY-NC-4.0"], True),
         commons.format("NoDerivs"): (["CC-BY-ND-4.0"], True),
@@ -109,8 +110,9 @@ def test_notices_get_their_true_licence_and_flag(spark):
         f"{reserved} {prose(random.Random(1), 20)}{bsd}": (["All-Rights-Reserved", "BSD-3-Clause"], True),
         "Licensed under the MIT License; pictures CC BY-ND 4.0": (["MIT", "CC-BY-ND-4.0"], True),
     }
-    scanned = scan_licenses(documents(spark, notices)).select("text", "licenses.license", is_restricted(F.col("licenses")))
-    assert {text: tuple(found) for text, *found in scanned.collect()} == notices
+    scanned = scan_licenses(documents(spark, notices))
+    rows = scanned.select("text", "licenses.license", is_restricted(F.col("licenses"))).collect()
+    assert {text: tuple(found) for text, *found in rows} == notices
 
 
 def test_the_scan_equals_the_full_alignment_of_every_template_with_every_text(spark):

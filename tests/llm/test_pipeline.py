@@ -18,7 +18,8 @@ def planted(spark, tmp_path_factory):
     texts |= {300: f"{prose(rng, 15)} {passage}", 301: f"{passage} {prose(rng, 15)}", 302: passage}
     texts |= {400: f"{prose(rng, 9)} {question}", 500: prose(rng, 15_000), None: prose(rng, 15)}
     docs = documents(spark, [*texts.items(), (5, texts[5])]).selectExpr("*", "bigint(length(text)) as n_chars")
-    store(with_clashing_columns(docs, "keep", "others", "n_removed", "n_tokens", "a.b"), table_path(folder, "documents"))
+    docs = with_clashing_columns(docs, "keep", "others", "n_removed", "n_tokens", "a.b")
+    store(docs, table_path(folder, "documents"))
     store(literal_table(spark, [(0, question)], "item_id bigint, text string"), table_path(folder, "benchmark"))
     store(literal_table(spark, [], "doc_id bigint, quality int, toxic int"), table_path(folder, "labels"))
     return folder, texts, passage
