@@ -152,7 +152,8 @@ def _with_radii(placed: DataFrame, cuts: Broadcast, k: int) -> DataFrame:
     if unsettled.isEmpty():
         return settled
     reached = F.explode(F.array_remove(F.sequence("first", "last"), F.col("y_strip")))
-    visits = unsettled.select(*point, "radius", reached.alias("y_strip")).groupBy(*strip).cogroup(placed.groupBy(*strip))
+    visitors = unsettled.select(*point, "radius", reached.alias("y_strip"))
+    visits = visitors.groupBy(*strip).cogroup(placed.groupBy(*strip))
     closer = visits.applyInArrow(lambda guests, hosts: _search_abroad(k, guests, hosts), f"{_POINT}, radius bigint")
     candidates = unsettled.select(*point, F.explode("distances").alias("radius")).union(closer)
     return settled.union(top_per_group(candidates, point, ["radius"], k, "rank").where(f"rank = {k}").drop("rank"))
@@ -168,7 +169,8 @@ def _intervals(cuts: Broadcast, below: Broadcast, batches: Iterator[pa.RecordBat
         for side, name in enumerate("xy"):
             axes, centres = 2 * batch["column_no"].to_numpy().astype(np.int64) + side, batch[name].to_numpy()
             first, home, last = (_strips_of(cuts.value, axes, centres + sign * radii) for sign in (-1, 0, 1))
-            spans = (below.value[axes, high] - below.value[axes, low + 1] for low, high in ((first, home), (home, last)))
+            sides = (first, home), (home, last)
+            spans = (below.value[axes, high] - below.value[axes, low + 1] for low, high in sides)
             known = sum(span.clip(min=0) for span in spans) - (radii > 0)
             for strips, at_home in ((home, True), (first, False), (last, False)):
                 fields = {"axis": axes, "strip": strips, "id": pa.array(ids, mask=first == last), "centre": centres}

@@ -38,8 +38,9 @@ def lifetimes_at_levels(ranges: DataFrame, levels: DataFrame) -> DataFrame:
     sums = {f"{name}_after": F.col(name) for name in _COUNTS}
     scanned = Series(["passed"], ["lifetime"]).scan(checkpoint(steps), sums, lookback=since)
     # What a step changes has held for the levels numbered from ``since`` to ``passed``.
-    held = scanned.withColumns({name: F.expr(f"{name}_after - {name}") for name in _COUNTS}).where("ended + censored > 0")
-    blocks = held.withColumn("since", F.explode(F.sequence("since", "passed", F.lit(_LEVELS_PER_BLOCK))))
+    held = scanned.withColumns({name: F.expr(f"{name}_after - {name}") for name in _COUNTS})
+    firsts = F.sequence("since", "passed", F.lit(_LEVELS_PER_BLOCK))
+    blocks = held.where("ended + censored > 0").withColumn("since", F.explode(firsts))
     numbers = F.sequence("since", F.least("passed", F.col("since") + _LEVELS_PER_BLOCK - 1))
     dealt = blocks.repartition(task_count(ranges.sparkSession), "since", "lifetime")
     counts = dealt.select(F.explode(numbers).alias("passed"), "lifetime", *_COUNTS)

@@ -82,7 +82,7 @@ def choose_features(
     """Rank a table's numeric columns by what they tell about ``target``, which is a column or an indicator.
 
     ``exclude`` is for columns that the target was computed from. The estimate is by nearest ``neighbours``, or else by
-    the faster quantile bins. Writes the best names to ``selected_features.txt``, and the returned ranking as ``report``.
+    the faster quantile bins. Writes the best names to ``selected_features.txt``; reports and returns the ranking.
     """
     table = read_cycles(spark, cycles)
     with_target = table if target in table.columns else with_indicators(table)

@@ -153,7 +153,8 @@ lives AS (
     SELECT station_id, tool_no, tool_wear, tool_no = max(tool_no) OVER (PARTITION BY station_id) AS in_use,
         row_number() OVER (PARTITION BY station_id, tool_no ORDER BY cycle_id DESC) - 1 AS cycles_after
     FROM numbered),
-stations AS (SELECT station_id AS asker, count(*) AS cycles_run, max(tool_wear) AS wear FROM lives WHERE in_use GROUP BY 1),
+stations AS (
+    SELECT station_id AS asker, count(*) AS cycles_run, max(tool_wear) AS wear FROM lives WHERE in_use GROUP BY 1),
 comparable AS (
     SELECT asker, station_id, tool_no, in_use, max(cycles_after) FILTER (tool_wear >= wear) AS remainder
     FROM stations, lives GROUP BY asker, wear, station_id, tool_no, in_use

@@ -24,7 +24,8 @@ def read_sheet_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     station, number, name = (F.regexp_extract("path", _SHEET_PATH, group) for group in (1, 2, 3))
     place = {"station_id": station.try_cast("bigint"), "sheet_no": number.try_cast("int"), "sheet_name": name}
     is_misnamed = place["station_id"].isNull() | place["sheet_no"].isNull()
-    reason = F.when(~has_suffix(".csv"), "not_csv").when(is_misnamed, "misnamed").when(F.col("bytes") == 0, "empty_file")
+    is_empty = F.col("bytes") == 0
+    reason = F.when(~has_suffix(".csv"), "not_csv").when(is_misnamed, "misnamed").when(is_empty, "empty_file")
     files = list_files(spark, folder)
     records = join_records(read_texts(files, folder, ".csv", whole_files=False).where(~is_misnamed))
     rows = checkpoint(records.withColumns({**place, "cells": split_cells(F.col("text"))}).drop("text"))

@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclelens.ml.detector import Detector, DetectorSettings, fit_detector, labelled_examples, out_of_fold_scores
-from cyclelens.plans.detection import check_input_drift, diagnose_detector, retrain_detector, score_cycles, train_detector
+from cyclelens.plans.detection import (
+    check_input_drift,
+    diagnose_detector,
+    retrain_detector,
+    score_cycles,
+    train_detector,
+)
 from cyclelens.queries import labels, live, models, models_sql, telemetry
 from cyclelens.session import run_together
 from cyclelens.sources.tables import history_path, load_history, table_path, write_table
@@ -180,8 +186,8 @@ def test_drift_is_measured_against_the_training_rows_that_were_saved(spark, trai
     assert 0.9 < drift.train_values.max() / (training[0].split_name == "train").sum() <= 1
     absent = {row["feature"] for row in report(tmp_path, "absent_features")}
     assert absent == {"cnc_param_mean", "tool_wear", "vibration_level", "peak_operation_force"}
-    assert drift[drift.measure.isin(absent)].ks_distance.isna().all() and len(report(tmp_path, "drift")) == len(MEASURES)
-    assert len(pd.read_parquet(tmp_path / "quarantine"))
+    assert drift[drift.measure.isin(absent)].ks_distance.isna().all()
+    assert len(report(tmp_path, "drift")) == len(MEASURES) and len(pd.read_parquet(tmp_path / "quarantine"))
 
 
 def test_a_half_saved_version_is_never_used(spark, saved, tmp_path):

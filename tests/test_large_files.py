@@ -75,13 +75,15 @@ def test_one_log_is_numbered_in_file_order_across_blocks(spark, tmp_path, small_
         else:
             moment, station = start + timedelta(seconds=no * 37 % 600), no % 3
             key = "soon" if no % 11 == 1 else moment.isoformat()
-            lines.append(json.dumps({key: {"station_id": station, "Sensor_values": {"é": no}, "Images": [None]}}) + "\r")
+            body = {"station_id": station, "Sensor_values": {"é": no}, "Images": [None]}
+            lines.append(json.dumps({key: body}) + "\r")
             expected.append([no, len(expected), station, None if key == "soon" else moment, {"é": str(no)}, [None]])
     origins = {row[2]: row[3] for row in reversed(expected) if row[3]}
     expected = [[*row, row[3] and (row[3] - origins[row[2]]) // timedelta(minutes=1)] for row in expected]
     write_files(tmp_path, {"log.jsonl": "\n".join(lines)})
     log, output = str(tmp_path / "log.jsonl"), str(tmp_path / "out")
-    assert read_lines(spark, log).rdd.getNumPartitions() > 20 and "Exchange hash" not in physical_plan(read_log(spark, log))
+    assert read_lines(spark, log).rdd.getNumPartitions() > 20
+    assert "Exchange hash" not in physical_plan(read_log(spark, log))
 
     for _ in range(2):
         readings = ingest_log(spark, log, output)
@@ -104,7 +106,8 @@ def test_dumps_on_a_mount_are_all_accounted_for(spark, tmp_path, mount):
     dump = '{"2025-03-03T08:00:00": {}}'
     names = ["a b.json", "_hidden.json", ".dot.json", "_old/deep/c.JSON"]
     write_files(tmp_path / "in", dict.fromkeys(names, dump) | {"empty.json": "", "_notes.txt": "x", "_SUCCESS": ""})
-    assert sorted(row.file_path for row in ingest_dumps(spark, f"{mount}/in", f"{mount}/out").collect()) == sorted(names)
+    readings = ingest_dumps(spark, f"{mount}/in", f"{mount}/out")
+    assert sorted(row.file_path for row in readings.collect()) == sorted(names)
     quarantine = spark.read.parquet(f"{mount}/out/quarantine").select("file_path", "reason").collect()
     assert dict(quarantine) == {"empty.json": "empty_file", "_notes.txt": "not_json"}
 
@@ -117,7 +120,8 @@ def test_runs_and_sheets_on_a_mount_are_all_accounted_for(spark, tmp_path, mount
     assert sorted(samples.select("filename", "peak_vibration").collect()) == [("_b.csv", 3), ("a.csv", 1), ("a.csv", 2)]
     assert [row.filename for row in spark.read.parquet(f"{mount}/out/skipped_runs").collect()] == ["c.csv"]
 
-    write_files(tmp_path / "sheets", {"7/0_a/_1.csv": '1,"x\ny"\n\n', "7/0_a/b.csv": "2", "7/1_b.csv": "", "x.csv": "3"})
+    sheets = {"7/0_a/_1.csv": '1,"x\ny"\n\n', "7/0_a/b.csv": "2", "7/1_b.csv": "", "x.csv": "3"}
+    write_files(tmp_path / "sheets", sheets)
     rows, skipped = read_sheet_files(spark, f"{mount}/sheets")
     assert [row.cells for row in sorted(rows.collect())] == [["1", "x\ny"], [], ["2"]]
     assert dict(skipped.collect()) == {"7/1_b.csv": "empty_file", "x.csv": "misnamed"}

@@ -84,7 +84,7 @@ def test_too_few_rows_or_a_constant_target_tell_nothing(table):
 def test_the_query_agrees_with_another_draw_of_the_noise(spark, medium_dir):
     cycles, rng = history(medium_dir), np.random.default_rng(0)
     terms = {"tool_wear": (50, 160, 0.6), "vibration_level": (1, 2, 0.25), "gripper_load_imbalance_mean": (0, 30, 0.15)}
-    waste = sum(weight * (cycles[name].fillna(usual) / top).clip(upper=1) for name, (usual, top, weight) in terms.items())
+    waste = sum(share * (cycles[name].fillna(gap) / top).clip(upper=1) for name, (gap, top, share) in terms.items())
 
     def prepared(values):
         scaled = values.fillna(values.mean()).to_numpy() / values.fillna(values.mean()).std(ddof=0)

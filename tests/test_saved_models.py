@@ -53,7 +53,8 @@ def test_estimates_equal_those_before_saving(spark, applied):
     rows, folder = applied
     before = spark.read.parquet(f"{folder}/training/predictions").toPandas()
     before = before.pivot(index="cycle_id", columns="model_name", values="prediction")
-    assert (before[["anomaly_detection", "waste_severity", "maintenance"]].values == rows[~rows.is_new][ESTIMATES]).all(None)
+    in_order = before[["anomaly_detection", "waste_severity", "maintenance"]]
+    np.testing.assert_array_equal(in_order, rows[~rows.is_new][ESTIMATES])
 
 
 def test_scoring_needs_no_labels_and_takes_absent_columns_as_null(spark, applied, small_dir, tmp_path):
@@ -72,7 +73,8 @@ def test_scoring_needs_no_labels_and_takes_absent_columns_as_null(spark, applied
 
 def test_models_without_anything_to_learn_are_not_saved_and_give_nulls(spark, small_dir, tmp_path):
     unlabelled = ("0 as anomaly_label", "double(null) as waste_label", "urgency_label")
-    write_table(load_history(spark, small_dir).selectExpr("cycle_id", *MEASURES[:3], *unlabelled), str(tmp_path / "past"))
+    cycles = load_history(spark, small_dir).selectExpr("cycle_id", *MEASURES[:3], *unlabelled)
+    write_table(cycles, str(tmp_path / "past"))
     train_models(spark, str(tmp_path / "past"), str(tmp_path), test_share=0.0)
     (tmp_path / "models" / "version-00000002").mkdir()
     assert list(load_models(spark, str(tmp_path / "models"))) == [MAINTENANCE_REGRESSOR]
@@ -88,7 +90,8 @@ def test_the_detector_is_an_estimator_whose_model_survives_a_reload(spark, small
     AnomalyDetector(columns=MEASURES[-6:], trees=50, folds=2).save(str(tmp_path / "estimator"))
     estimator = AnomalyDetector.load(str(tmp_path / "estimator"))
     model = estimator.fit(load_history(spark, small_dir), {estimator.trees: 5})
-    assert isinstance(model, PipelineModel) and model.stages[2].getNumTrees == 5 and model.stages[3].value("calibration")
+    assert isinstance(model, PipelineModel) and model.stages[2].getNumTrees == 5
+    assert model.stages[3].value("calibration")
     model.save(str(tmp_path / "model"))
     unseen = load_history(spark, medium_dir).select("cycle_id", *MEASURES[-6:])
     before, after = (by_cycle(one.transform(unseen)) for one in (model, PipelineModel.load(str(tmp_path / "model"))))

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from cyclelens.operators import survival
 from cyclelens.operators.tools import ToolHistory, tool_life_spans
@@ -13,8 +12,9 @@ from tests.helpers import assert_same_rows, history
 
 def cycles_of(spark, wear_by_station):
     rows = [(station, wear) for station, wears in wear_by_station.items() for wear in wears]
-    table = literal_table(spark, [(no, *row) for no, row in enumerate(rows)], "cycle_id long, station_id long, w double")
-    return table.selectExpr("cycle_id", "station_id", "w as tool_wear", "w = 999 as is_synthetic", "w / 100 waste_label")
+    schema = "cycle_id bigint, station_id bigint, tool_wear double"
+    table = literal_table(spark, [(no, *row) for no, row in enumerate(rows)], schema)
+    return table.selectExpr("*", "tool_wear = 999 as is_synthetic", "tool_wear / 100 as waste_label")
 
 
 def remaining(cycles):
@@ -52,9 +52,9 @@ def test_every_curve_equals_a_plain_kaplan_meier_estimate(spark, as_if_huge, mon
 
     stations = {no: [tool(rng.integers(12)) for _ in range(40 if no == 0 else rng.integers(1, 4))] for no in range(30)}
     wear = {no: np.concatenate(tools).tolist() for no, tools in stations.items()}
-    expected = []
+    expected, all_tools = [], [(own, own is tools[-1]) for tools in stations.values() for own in tools]
     for level in {tools[-1][-1] for tools in stations.values()}:
-        comparable = [(own, own is tools[-1]) for tools in stations.values() for own in tools if own[0] <= level <= own[-1]]
+        comparable = [(own, is_last) for own, is_last in all_tools if own[0] <= level <= own[-1]]
         lives, in_use = np.array([((own >= level).sum() - 1, is_last) for own, is_last in comparable]).T
         chance = 1.0
         for life in np.unique(lives):
@@ -79,7 +79,8 @@ def test_the_estimate_beats_the_mean_life_on_held_out_tools(spark, medium_dir, t
     estimates = estimate_tool_life(spark, str(tmp_path / "cycles.parquet"), str(tmp_path)).toPandas()
     estimates = estimates.query("station_id < 0").dropna()
     truth = [len(stops[-1 - station][0]) for station in estimates.station_id] - estimates.cycles_run
-    by_mean_life = (np.mean([len(tool) for no, tool in enumerate(tools) if no % 3]) - estimates.cycles_run).clip(lower=0)
+    mean_life = np.mean([len(tool) for no, tool in enumerate(tools) if no % 3])
+    by_mean_life = (mean_life - estimates.cycles_run).clip(lower=0)
     errors = (estimates.cycles_left - truth).abs().mean(), (by_mean_life - truth).abs().mean()
     assert len(estimates) >= 12 and errors[0] < errors[1], errors
     assert pd.read_parquet(tmp_path / "survival_curves").survival.between(0, 1).all()
