@@ -100,7 +100,8 @@ def test_joint_health_in_a_worked_example(spark, tmp_path):
 
     # The joints' means, deviations and maxima are 2, 1, 3 and 6, none, 6, whose variance is 5.3.
     folder = write_tables(tmp_path, telemetry_readings=[reading(1, "1", "6"), reading(2, "2", "ERR"), reading(3, "3")])
-    assert telemetry.telemetry_joint_health(spark, folder).first() == pytest.approx((1, 0, 2, 5.3, 1 / 6.3))
+    expected = (1, 0, 2, 5.3, 1 / 6.3, 1 / (1 + 5.3**0.5), 0)
+    assert telemetry.telemetry_joint_health(spark, folder).first() == pytest.approx(expected)
 
 
 def test_days_delivered_in_parts_and_a_stop_in_between_lose_no_reading(spark, awkward_dir, tmp_path, monkeypatch):
