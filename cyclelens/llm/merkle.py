@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cyclelens.functions.sql_text import quoted
 from cyclelens.llm.batches import session_setting, settle
 from cyclelens.operators.skew import lookup
-from cyclelens.sources.storage import read_text, scratch_folder, write_text
+from cyclelens.sources.storage import exists, read_text, scratch_folder, write_text
 from cyclelens.sources.tables import store
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -132,7 +132,7 @@ class MerkleManifest:
     def build(
         cls, docs: DataFrame, folder: str | None = None, arity: int = 16, fields: Sequence[str] = DOCUMENT_FIELDS
     ) -> MerkleManifest:
-        """Hash the ``fields`` of every row and write the manifest, by default to a scratch folder.
+        """Hash the ``fields`` of every row and write the manifest to a new folder, by default a scratch folder.
 
         Within a ``source`` leaves ascend by ``doc_id``, null first, and then by digest; a repeated row is a leaf each
         time. Sources ascend by their bytes, null first. A short last run is hashed like any other, even a run of
@@ -142,6 +142,8 @@ class MerkleManifest:
             raise ValueError("the arity must be at least 2, and the fields must include doc_id and source")
         spark = docs.sparkSession
         folder = folder or scratch_folder(spark, "manifest")
+        if exists(spark, f"{folder}/sources"):
+            raise FileExistsError(f"{folder} holds a manifest already")
         tree = F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit(""))
         leaves = docs.select(tree.alias("tree"), "doc_id", leaf_digest(fields).alias("digest"))
         source_levels, subroots = _grow(_numbered(leaves, "doc_id", "digest"), arity, f"{folder}/sources")

@@ -104,6 +104,8 @@ def test_a_stored_manifest_finds_altered_missing_and_added_rows(spark, tmp_path)
     assert {number for number, row in checked.items() if not row.verified} == {0, 1, 2, None}
     assert {number for number, row in checked.items() if row.folded_root is None} == {0}
     assert_same_rows(manifest.unlisted(with_clashing_columns(copy, "digest")).drop("digest").collect(), strangers)
+    with pytest.raises(FileExistsError):
+        MerkleManifest.build(copy, str(tmp_path))
 
 
 def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
