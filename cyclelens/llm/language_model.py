@@ -29,6 +29,7 @@ from cyclelens.llm.words import Words, extend_hashes
 
 _START, _END = np.uint64(1), np.uint64(2)
 _KEYS_PER_TASK = 1_500_000
+_TOKENS_AT_ONCE = 1 << 15
 # Context counts are bucketed by their bit length; the last bucket takes all larger ones.
 _FREQUENCY_BUCKETS = 24
 # Held-out estimates are tallied on a logarithmic grid, as one byte each; the last step stands for zero. Models of
@@ -107,6 +108,13 @@ class _Corpus:
     distinct: int
 
 
+def _shifted(values: np.ndarray, firsts: np.ndarray, at_start: int) -> np.ndarray:
+    """Each token's predecessor in ``values``, or ``at_start`` for the first token of a document."""
+    previous = np.roll(values, 1)
+    previous[firsts] = at_start
+    return previous
+
+
 class _Block:
     """Some documents as one sequence of token hashes; each document ends with the end token."""
 
@@ -114,40 +122,56 @@ class _Block:
         self.row = row
         self.lengths = _unpack(row["lengths"][0].as_py())
         self.firsts = np.cumsum(self.lengths) - self.lengths
-        self.in_training = np.repeat(~row["held_out"][0].values.to_numpy(zero_copy_only=False), self.lengths)
+        self.held_out = row["held_out"][0].values.to_numpy(zero_copy_only=False)
+        self.in_training = np.repeat(~self.held_out, self.lengths)
         self._tokens = _unpack(row["vocabulary"][0].as_py()).view(np.uint64)[_unpack(row["tokens"][0].as_py())]
 
-    def shifted(self, values: np.ndarray, at_start: int) -> np.ndarray:
-        """Each token's predecessor in ``values``, or ``at_start`` for the first token of a document."""
-        previous = np.roll(values, 1)
-        previous[self.firsts] = at_start
-        return previous
-
-    def ngrams(self, order: int) -> Iterator[np.ndarray]:
-        """For each length up to ``order``, the hash of the n-gram that ends with each token."""
+    def ngrams(self, length: int) -> np.ndarray:
+        """The hash of the n-gram of that length that ends with each token."""
         keys = self._tokens
-        yield keys
-        for _ in range(1, order):
-            keys = extend_hashes(self.shifted(keys, _START), self._tokens)
-            yield keys
-
-    def counts(self, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """The training count of each token's n-gram per length, with and without the token's own document."""
-        replies, whole, deleted = self.row["replies"][0].as_py(), [], []
-        owners = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
-        for length, keys in enumerate(self.ngrams(order), 1):
-            totals = np.concatenate([_unpack(reply["counts"]) for reply in replies if reply["length"] == length])
-            positions, bounds = _sort_with_positions(keys)
-            begins = np.zeros(len(keys) + 1, bool)
-            begins[bounds] = begins[run_bounds(owners[positions])] = True
-            own = np.flatnonzero(begins)
-            whole.append(_spread(totals, positions, bounds))
-            deleted.append(whole[-1] - _spread(np.diff(own), positions, own) * self.in_training)
-        return whole, deleted
-
-    def estimates(self, counts: list[np.ndarray], tokens: np.ndarray, documents: int) -> tuple[np.ndarray, list]:
+        for _ in range(1, length):
+            keys = extend_hashes(_shifted(keys, self.firsts, _START), self._tokens)
+        return keys
+
+    def _counts(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The training count of each token's n-gram with and without its own document, in the narrowest type."""
+        positions, bounds = _sort_with_positions(self.ngrams(length))
+        replies = (reply for reply in self.row["replies"][0] if reply["length"].as_py() == length)
+        totals = np.concatenate([_unpack(reply["counts"].as_py()) for reply in replies])
+        totals = totals.astype(np.min_scalar_type(totals.max()))
+        whole = _spread(totals, positions, bounds)
+        owners = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)[positions]
+        begins = np.concatenate([[True], owners[1:] != owners[:-1], [True]])
+        begins[bounds] = True
+        bounds = np.flatnonzero(begins)
+        # Only a held-out document's own count can exceed the type, and that one isn't taken off.
+        return whole, whole - _spread(np.diff(bounds).astype(whole.dtype), positions, bounds) * self.in_training
+
+    def counted(self, order: int) -> Iterator[_Counted]:
+        """The documents with their counts, a few at a time, as estimates take many times the room of counts."""
+        whole, deleted = zip(*(self._counts(length) for length in range(1, order + 1)))
+        edges, doc_ids = np.append(self.firsts, len(self._tokens)), self.row["doc_ids"][0].values
+        for a, b in pairwise(run_bounds(self.firsts // _TOKENS_AT_ONCE).tolist()):
+            counts = ([column[edges[a] : edges[b]].astype(np.int64) for column in kind] for kind in (whole, deleted))
+            yield _Counted(doc_ids[a:b], self.held_out[a:b], self.lengths[a:b], edges[a:b] - edges[a], *counts)
+
+
+@dataclass(frozen=True)
+class _Counted:
+    """Whole documents, and per length each token's n-gram count with (``whole``) and without (``deleted``) its own."""
+
+    doc_ids: pa.Array
+    held_out: np.ndarray
+    lengths: np.ndarray
+    firsts: np.ndarray
+    whole: list[np.ndarray]
+    deleted: list[np.ndarray]
+
+    def estimates(self, corpus: _Corpus, left_out: bool) -> tuple[np.ndarray, list[np.ndarray]]:
         """Each token's bucket, by its longest seen context and that one's count, and its estimate per length."""
-        contexts = [tokens, *(self.shifted(shorter, documents) for shorter in counts[:-1])]
+        counts = self.deleted if left_out else self.whole
+        tokens = np.repeat(corpus.tokens - left_out * self.lengths, self.lengths)
+        contexts = [tokens, *(_shifted(shorter, self.firsts, corpus.documents - left_out) for shorter in counts[:-1])]
         longest, frequency = np.zeros(len(tokens), np.int16), np.ones(len(tokens))
         for context in contexts:
             longest += context > 0
@@ -160,6 +184,10 @@ def _blocks_of(batches: Batches) -> Iterator[_Block]:
     return (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
 
+def _counted_documents(order: int, batches: Batches) -> Iterator[_Counted]:
+    return (some for block in _blocks_of(batches) for some in block.counted(order))
+
+
 def _encode_blocks(block_bytes: int, batches: Batches) -> Batches:
     for piece in pieces(batches, block_bytes):
         parts = [Words.of(part["text"], lower=True) for part in pieces([piece])]
@@ -223,8 +251,7 @@ class _Hop:
 
     def ask(self, length: int, batches: Batches) -> Batches:
         for block in _blocks_of(batches):
-            *_, keys = block.ngrams(length)
-            yield from self._requests(block.row["block"][0].as_py(), keys, block.in_training)
+            yield from self._requests(block.row["block"][0].as_py(), block.ngrams(length), block.in_training)
 
     def resolve(self, requests: DataFrame) -> DataFrame:
         """The replies to this hop's requests, from the owners themselves or through as many relays."""
@@ -257,15 +284,20 @@ class _Hop:
 
 def _tally_held_out(order: int, corpus: _Corpus, batches: Batches) -> Batches:
     """Count training tokens by bucket and rounded estimates, each judged without its own document."""
-    for block in _blocks_of(batches):
-        others = np.repeat(corpus.tokens - block.lengths, block.lengths)
-        buckets, estimates = block.estimates(block.counts(order)[1], others, corpus.documents - 1)
-        cells = buckets[block.in_training].astype(np.int64)
+
+    def cells_of(some: _Counted) -> np.ndarray:
+        buckets, estimates = some.estimates(corpus, left_out=True)
+        in_training = np.repeat(~some.held_out, some.lengths)
+        cells = buckets[in_training].astype(np.int64)
         for estimate in estimates:
             with np.errstate(divide="ignore"):
-                steps = np.rint(-_STEPS_PER_BIT[order] * np.log2(estimate[block.in_training].astype(np.float32)))
+                steps = np.rint(-_STEPS_PER_BIT[order] * np.log2(estimate[in_training].astype(np.float32)))
             cells = cells << 8 | np.minimum(steps, _ZERO_STEP).astype(np.uint8)
-        yield pa.record_batch(list(np.unique(cells, return_counts=True)), _TALLY)
+        return cells
+
+    for block in _blocks_of(batches):
+        tally = np.unique(np.concatenate([cells_of(some) for some in block.counted(order)]), return_counts=True)
+        yield pa.record_batch(list(tally), _TALLY)
 
 
 def fit_mixture_weights(
@@ -303,31 +335,38 @@ def _learn_weights(counted: DataFrame, order: int, corpus: _Corpus) -> np.ndarra
 
 
 def _score(weights: np.ndarray, corpus: _Corpus, batches: Batches) -> Batches:
-    def log_probability(block: _Block, counts: list[np.ndarray], tokens: np.ndarray, documents: int) -> np.ndarray:
-        buckets, estimates = block.estimates(counts, np.repeat(tokens, block.lengths), documents)
+    def log_probability(some: _Counted, left_out: bool) -> np.ndarray:
+        buckets, estimates = some.estimates(corpus, left_out)
         mixed = sum(weight[buckets] * part for weight, part in zip(weights, [1 / (corpus.distinct + 1), *estimates]))
-        return np.add.reduceat(np.log10(mixed), block.firsts)
+        return np.add.reduceat(np.log10(mixed), some.firsts)
 
-    for block in _blocks_of(batches):
-        counts, deleted = block.counts(len(weights) - 1)
-        score = log_probability(block, counts, np.full(len(block.lengths), corpus.tokens), corpus.documents)
-        left_out = log_probability(block, deleted, corpus.tokens - block.lengths, corpus.documents - 1)
-        added_one = (counts[0] + 1) / (corpus.tokens + corpus.distinct + 1)
+    for some in _counted_documents(len(weights) - 1, batches):
+        score, unigrams = log_probability(some, left_out=False), some.whole[0]
+        added_one = (unigrams + 1) / (corpus.tokens + corpus.distinct + 1)
         yield pa.record_batch(
             [
-                block.row["doc_ids"][0].values,
-                block.row["held_out"][0].values,
-                block.lengths,
-                np.add.reduceat(counts[0] > 0, block.firsts, dtype=np.int64),
-                np.full(len(block.lengths), corpus.tokens),
-                np.add.reduceat(np.log10(added_one), block.firsts),
+                some.doc_ids,
+                some.held_out,
+                some.lengths,
+                np.add.reduceat(unigrams > 0, some.firsts, dtype=np.int64),
+                np.full(len(some.lengths), corpus.tokens),
+                np.add.reduceat(np.log10(added_one), some.firsts),
                 score,
-                np.where(block.in_training[block.firsts], left_out, score),
+                np.where(some.held_out, score, log_probability(some, left_out=True)),
             ],
             _SCORES,
         )
 
 
+def _with_replies(blocks: DataFrame, replies: DataFrame, tasks: int) -> DataFrame:
+    """Each block with its ``replies`` in order. They meet in one aggregation, as a join would sort these large rows."""
+    own = blocks.select("block", F.struct(*_BLOCKS.names).alias("own"))
+    sent = replies.select("block", F.struct("length", "bucket", "counts").alias("reply"))
+    by_block = own.unionByName(sent, allowMissingColumns=True).repartition(tasks, "block").groupBy("block")
+    met = by_block.agg(F.first("own", True).alias("own"), F.sort_array(F.collect_list("reply")).alias("replies"))
+    return met.select("own.*", "replies")
+
+
 @dataclass(frozen=True)
 class ScoredCorpus:
     """The documents' ``scores``, and the learned ``weights[component, seen orders, context count's bits - 1]``.
@@ -373,9 +412,7 @@ def score_by_deleted_interpolation(
     replies = [count_ngrams(length) for length in range(1, order + 1)]
     corpus = _Corpus(train_tokens, train_docs, replies[0].agg(F.sum("n_seen")).first()[0] or 0)
     tasks = bucket_count(docs.sparkSession, block_count, 4)
-    by_block = reduce(DataFrame.unionByName, replies).repartition(tasks, "block").groupBy("block")
-    gathered = by_block.agg(F.sort_array(F.collect_list(F.struct("length", "bucket", "counts"))).alias("replies"))
-    counted = settle(blocks.repartition(tasks, "block").join(gathered.hint("merge"), "block"))
+    counted = settle(_with_replies(blocks, reduce(DataFrame.unionByName, replies), tasks))
 
     weights = _learn_weights(counted, order, corpus)
     scores = in_tasks(counted, partial(_score, weights, corpus), _SCORES)

@@ -123,3 +123,11 @@ def test_perplexity_sets_doubles_apart_and_treats_training_texts_like_others(spa
     usual = scores.groupby("held_out").perplexity.median()
     assert usual[False] == pytest.approx(usual[True], rel=0.2) and scores.perplexity[1] < usual[False]
     assert scores.n_known[len(texts) - 1] == 400_001 and scores.perplexity.idxmax() == len(texts) - 1
+
+
+def test_scores_do_not_depend_on_how_many_documents_share_a_block(spark, chain_texts):
+    # The first text is held out, and repeats a pair far more often than training has any.
+    texts = ["p q " * 70_000, *chain_texts, "r s t " * 15_000, *chain_texts]
+    docs, held_out = documents(spark, texts).coalesce(1), F.col("doc_id") % 5 == 0
+    together, apart = (score_by_deleted_interpolation(docs, held_out, block_bytes=size) for size in (4 << 20, 4000))
+    assert_same_rows(together.scores.collect(), apart.scores.collect())
