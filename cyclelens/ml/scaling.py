@@ -36,9 +36,17 @@ class Scaler:
     @classmethod
     def robust(cls, df: DataFrame, columns: Sequence[str]) -> Scaler:
         """Medians, and interquartile ranges of the median-filled columns; 0 and 1 where there are none."""
-        ordered = order_statistics(df, columns, _robust_ranks)
-        fitted = [_median_and_range(column) if column.value_count else (0.0, 0.0) for column in ordered.values()]
-        return cls(columns, [median for median, _ in fitted], [spread or 1.0 for _, spread in fitted])
+        return cls.robust_per_subset(df, columns, [F.lit(True)])[0]
+
+    @classmethod
+    def robust_per_subset(cls, df: DataFrame, columns: Sequence[str], subsets: Sequence[Column]) -> list[Scaler]:
+        """A ``robust`` scaler for the rows that meet each condition, all from the same two scans."""
+
+        def scaler(ordered: dict[str, SortedColumn]) -> Scaler:
+            fitted = [_median_and_range(column) if column.value_count else (0.0, 0.0) for column in ordered.values()]
+            return cls(columns, [median for median, _ in fitted], [spread or 1.0 for _, spread in fitted])
+
+        return [scaler(ordered) for ordered in order_statistics(df, columns, _robust_ranks, subsets)]
 
     @classmethod
     def medians(cls, df: DataFrame, columns: Sequence[str]) -> Scaler:

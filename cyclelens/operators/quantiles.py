@@ -4,6 +4,7 @@ Spark's exact ``percentile`` gathers every distinct value of a column in one tas
 a sketch with a guaranteed rank error, which brackets each wanted rank. The second scan counts the values
 inside the brackets one by one, about 1% of the column per rank, and those between brackets in bulk. The
 ranks are then read off a running count. In both scans, tasks reduce their batches with NumPy first.
+The same two scans can serve several overlapping subsets of the rows, such as those of a cross-validation.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclelens.functions.sql_text import double_array, quoted
@@ -75,32 +76,45 @@ def interpolate(value_at: Callable[[int], float], count: int, share: float) -> f
     return lower + (upper - lower) * float(Fraction(str(share)) * (count - 1) % 1)
 
 
-def _reduce_batches(
-    df: DataFrame, columns: Sequence[str], reduce: Callable[[int, np.ndarray], dict], fields: str
-) -> DataFrame:
-    """A row per batch and column: ``column_no``, the batch's ``rows`` and what ``reduce`` makes of its values."""
-
-    def reduce_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"column_no": no, "rows": len(batch), **reduce(no, column.drop_null().to_numpy())}
-                    for no, column in enumerate(batch.columns)
+@dataclass(frozen=True)
+class _Scan:
+    """A table of ``width`` columns of doubles, and then a flag per subset. Columns are numbered through all subsets."""
+
+    table: DataFrame
+    width: int
+
+    @classmethod
+    def of(cls, df: DataFrame, columns: Sequence[str], subsets: Sequence[Column]) -> _Scan:
+        flags = {f"_in_subset_{no}": subset for no, subset in enumerate(subsets)}
+        doubles = (f"double({quoted(name)}) as _{no}" for no, name in enumerate(columns))
+        return cls(df.withColumns(flags).selectExpr(*doubles, *flags), len(columns))
+
+    def reduced(self, reduce: Callable[[int, np.ndarray], dict], fields: str) -> DataFrame:
+        """A row per batch and column: ``column_no``, its ``rows`` there and what ``reduce`` makes of its values."""
+        width = self.width
+
+        def reduce_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                reduced = [
+                    {"column_no": no, "rows": len(rows), **reduce(no, column.drop_null().to_numpy())}
+                    for subset_no, rows in enumerate(map(batch.filter, batch.columns[width:]))
+                    if len(rows)
+                    for no, column in enumerate(rows.columns[:width], subset_no * width)
                 ]
-            )
+                if reduced:
+                    yield pa.RecordBatch.from_pylist(reduced)
 
-    doubles = df.selectExpr(*(f"double({quoted(name)}) as _{no}" for no, name in enumerate(columns)))
-    return in_long_tasks(doubles.mapInArrow(reduce_all, f"column_no bigint, rows bigint, {fields}"))
+        return in_long_tasks(self.table.mapInArrow(reduce_all, f"column_no bigint, rows bigint, {fields}"))
 
 
-def _sketch_columns(df: DataFrame, columns: Sequence[str]) -> dict[int, _Sketch]:
+def _sketch_columns(scan: _Scan) -> dict[int, _Sketch]:
     def thin(_: int, values: np.ndarray) -> dict:
         ordered = np.sort(values)
         return {"value_count": len(values), "kept": np.concatenate([ordered[:-1:_STRIDE], ordered[-1:]])}
 
     shares = double_array(step / _GRID_STEPS for step in range(_GRID_STEPS + 1))
     sketches = (
-        _reduce_batches(df, columns, thin, "value_count bigint, kept array<double>")
+        scan.reduced(thin, "value_count bigint, kept array<double>")
         .select("column_no", "rows", "value_count", F.posexplode_outer("kept").alias("place", "value"))
         .groupBy("column_no")
         .agg(
@@ -114,7 +128,7 @@ def _sketch_columns(df: DataFrame, columns: Sequence[str]) -> dict[int, _Sketch]
 
 
 def _values_at_ranks(
-    df: DataFrame, columns: Sequence[str], sketches: Mapping[int, _Sketch], ranks: Mapping[int, Sequence[int]]
+    scan: _Scan, sketches: Mapping[int, _Sketch], ranks: Mapping[int, Sequence[int]]
 ) -> list[tuple[int, int, float]]:
     """The column, rank and value of every wanted rank."""
     spans = {no: sketches[no].brackets(own) for no, own in ranks.items()}
@@ -128,7 +142,7 @@ def _values_at_ranks(
         return {"value": distinct, "copies": copies}
 
     counted = (
-        _reduce_batches(df, columns, count, "value array<double>, copies array<bigint>")
+        scan.reduced(count, "value array<double>, copies array<bigint>")
         .select("column_no", F.inline(F.arrays_zip("value", "copies")))
         .groupBy("column_no", "value")
         .agg(F.sum("copies").alias("copies"))
@@ -138,30 +152,31 @@ def _values_at_ranks(
     if slices > 1:
         counted, slices = checkpoint(counted), slices * len(ranks)
     ranked = Series(["value"], ["column_no"], slices=slices).scan(counted, {"through": F.col("copies")})
-    wanted = literal_table(
-        df.sparkSession, [(no, rank) for no, own in ranks.items() for rank in own], "column_no bigint, rank bigint"
-    )
+    pairs = [(no, rank) for no, own in ranks.items() for rank in own]
+    wanted = literal_table(counted.sparkSession, pairs, "column_no bigint, rank bigint")
     hits = ranked.join(F.broadcast(wanted), "column_no").where("through - copies <= rank and rank < through")
     return hits.select("column_no", "rank", "value").collect()
 
 
 def order_statistics(
-    df: DataFrame, columns: Sequence[str], ranks_of: Callable[[int, int], Iterable[int]]
-) -> dict[str, SortedColumn]:
-    """The exact values of each column at the ranks that ``ranks_of(rows, value_count)`` names."""
-    sketches = _sketch_columns(df, columns) if columns else {}
+    df: DataFrame, columns: Sequence[str], ranks_of: Callable[[int, int], Iterable[int]], subsets: Sequence[Column]
+) -> list[dict[str, SortedColumn]]:
+    """Per subset of the rows, each column's exact values at the ranks that ``ranks_of(rows, value_count)`` names."""
+    scan = _Scan.of(df, columns, subsets)
+    sketches = _sketch_columns(scan) if columns and subsets else {}
     sizes = {no: (sketch.rows, sketch.value_count) for no, sketch in sketches.items()}
     ranks = {no: sorted(set(ranks_of(rows, count))) for no, (rows, count) in sizes.items() if count}
-    found: list[dict[int, float]] = [{} for _ in columns]
-    for column_no, rank, value in _values_at_ranks(df, columns, sketches, ranks) if ranks else ():
+    found: list[dict[int, float]] = [{} for _ in range(len(subsets) * len(columns))]
+    for column_no, rank, value in _values_at_ranks(scan, sketches, ranks) if ranks else ():
         found[column_no][rank] = value
-    return {name: SortedColumn(*sizes.get(no, (0, 0)), found[no]) for no, name in enumerate(columns)}
+    ordered = [SortedColumn(*sizes.get(no, (0, 0)), values) for no, values in enumerate(found)]
+    return [dict(zip(columns, ordered[subset_no * len(columns) :])) for subset_no in range(len(subsets))]
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles of each column's non-null values; None if it has none."""
-    ordered = order_statistics(
-        df, columns, lambda _, count: (rank for share in shares for rank in quantile_ranks(count, share))
+    (ordered,) = order_statistics(
+        df, columns, lambda _, count: (rank for share in shares for rank in quantile_ranks(count, share)), [F.lit(True)]
     )
     return {
         name: [

@@ -138,3 +138,16 @@ def test_robust_scales_are_those_of_the_filled_columns(spark, size):
     table = nulls_for_non_finite(spark.createDataFrame(frame))
     scaled = [row[0] for row in table.select(Scaler.robust(table, list(frame)).scaled()).collect()]
     np.testing.assert_allclose(scaled, robustly_scaled(frame), atol=1e-12)
+
+
+def test_scalers_that_share_their_scans_equal_those_of_their_own_rows(spark):
+    # Sorted folds differ as much as folds can, and most batches lack some of them.
+    frame = odd_columns(3000)
+    table = nulls_for_non_finite(spark.createDataFrame(frame))
+    conditions = ["sorted >= 0", "sorted >= 1000", "sorted < 1000 or sorted >= 2000", "sorted < 3", "gappy > 0"]
+    *scalers, of_none = Scaler.robust_per_subset(table, list(frame), [*map(F.expr, conditions), F.lit(False)])
+    for condition, scaler in zip(conditions, scalers):
+        rows = frame.query(condition)
+        scaled = ((rows - scaler.centres) / scaler.scales).fillna(0)
+        np.testing.assert_allclose(scaled, robustly_scaled(rows), atol=1e-12)
+    assert set(of_none.centres) == {0} and set(of_none.scales) == {1}
