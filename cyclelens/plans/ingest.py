@@ -10,7 +10,6 @@ from cyclelens.operators import milling
 from cyclelens.operators.cycles import assign_cycles, cycle_origins
 from cyclelens.operators.readings import flatten_sensors
 from cyclelens.operators.sheets import clean_sheets, with_parameter_columns
-from cyclelens.operators.skew import lookup
 from cyclelens.session import run_together
 from cyclelens.sources.files import list_files
 from cyclelens.sources.run_files import read_manifest, read_run_lines, run_name
@@ -18,7 +17,7 @@ from cyclelens.sources.schemas import SCHEMAS
 from cyclelens.sources.sheet_files import read_sheet_files
 from cyclelens.sources.storage import checkpoint
 from cyclelens.sources.tables import has_line_breaks, is_csv, read_table, store, write_table
-from cyclelens.sources.telemetry_dumps import current_uploads, parse_dumps, read_dump_texts
+from cyclelens.sources.telemetry_dumps import WHOLE_BYTES, current_uploads, read_uploads
 from cyclelens.sources.telemetry_log import read_log
 
 
@@ -27,16 +26,16 @@ def ingested_readings(spark: SparkSession, output: str) -> DataFrame:
     return read_table(spark, f"{output}/entries").where("entry_no is not null").drop("stored_as", "reason")
 
 
-def ingest_dumps(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def ingest_dumps(spark: SparkSession, folder: str, output: str, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
     """Read a folder of JSON dumps into ``entries``, and list every unusable file in ``quarantine``.
 
     Only the latest upload of each path counts. ``entries`` has a row per reading, and one for each dump
-    without any, so that every dump is read and parsed just once. Returns the readings.
+    without any, so that every dump is read and parsed just once. A dump of more than ``whole_bytes`` is read by many
+    tasks, even if it is all on one line. Returns the readings.
     """
     files = list_files(spark, folder)
     uploads = current_uploads(files, folder)
-    dumps = lookup(read_dump_texts(files, folder), uploads, ["stored_as"]).where("reason is null").drop("reason")
-    entries = store(parse_dumps(dumps), f"{output}/entries")
+    entries = store(read_uploads(files, uploads, folder, whole_bytes), f"{output}/entries")
     write_table(uploads.union(entries.select(uploads.columns)).where("reason is not null"), f"{output}/quarantine")
     return ingested_readings(spark, output)
 

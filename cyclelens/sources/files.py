@@ -54,21 +54,25 @@ def has_suffix(suffix: str, path: str = "path") -> Column:
     return F.lower(path).endswith(suffix)
 
 
-def _read_copies(spark: SparkSession, folder: str, paths: list[str], whole_files: bool) -> DataFrame:
+def _read_copies(spark: SparkSession, folder: str, paths: list[str], **options) -> DataFrame:
     copies = scratch_folder(spark, "hidden")
     with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
         list(pool.map(lambda no: copy_file(spark, f"{folder}/{paths[no]}", f"{copies}/{no}"), range(len(paths))))
     original = F.from_json(F.lit(json.dumps(paths)), "array<string>")[F.substring_index("path", "/", -1).cast("int")]
-    return read_lines(spark, copies, wholetext=whole_files).withColumn("path", original)
+    return read_lines(spark, copies, **options).withColumn("path", original)
 
 
-def read_texts(files: DataFrame, folder: str, suffix: str, whole_files: bool) -> DataFrame:
-    """The relative ``path, block, text`` of the folder's non-empty ``files`` with a suffix, per file or per line."""
+def read_texts(files: DataFrame, folder: str, suffix: str, whole_files: bool, **options) -> DataFrame:
+    """The relative ``path, block, text`` of the folder's non-empty ``files`` with a suffix, per file or per line.
+
+    ``options`` are those of ``read_lines``.
+    """
+    options["wholetext"] = whole_files
     spark, is_hidden = files.sparkSession, F.col("path").rlike(_HIDDEN)
     pattern = "*" + "".join(f"[{letter}{letter.upper()}]" if letter.isalpha() else letter for letter in suffix)
-    rows = read_lines(spark, folder, recursiveFileLookup=True, pathGlobFilter=pattern, wholetext=whole_files)
+    rows = read_lines(spark, folder, recursiveFileLookup=True, pathGlobFilter=pattern, **options)
     texts = rows.withColumn("path", _relative_path(spark, folder))
     hidden = files.where(is_hidden & has_suffix(suffix) & (F.col("bytes") > 0)).select("path").collect()
     if not hidden:
         return texts
-    return texts.where(~is_hidden).union(_read_copies(spark, folder, [path for (path,) in hidden], whole_files))
+    return texts.where(~is_hidden).union(_read_copies(spark, folder, [path for (path,) in hidden], **options))

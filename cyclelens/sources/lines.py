@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
-def read_lines(spark: SparkSession, path: str, **options) -> DataFrame:
-    """The ``text`` of each line, with its file's ``path`` and the byte at which its ``block`` of that file begins."""
-    lines = spark.read.schema("text string").options(lineSep="\n", **options).format("text").load(path)
+def read_lines(spark: SparkSession, path: str, only: Column | None = None, **options) -> DataFrame:
+    """The ``text`` of each line, with its file's ``path`` and the byte at which its ``block`` of that file begins.
+
+    ``only`` is a condition on a file's ``_metadata``; files that fail it are not opened.
+    """
+    lines = spark.read.schema("text string").option("lineSep", "\n").options(**options).format("text").load(path)
+    if only is not None:
+        lines = lines.where(only)
     return lines.selectExpr("_metadata.file_path as path", "_metadata.file_block_start as block", "text")

@@ -1,6 +1,6 @@
 """Telemetry dumps: JSON objects from a time to ``{"Sensor_values": {...}, "Images": [...]}``.
 
-A dump can't be split, so the work spreads over files. One too large for a task belongs in a log (``telemetry_log``).
+A small dump is parsed by one task, without a shuffle. A large one is first cut into small ones by many tasks.
 """
 
 from __future__ import annotations
@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from cyclelens.functions.times import parse_time
 from cyclelens.operators.series import Series, number_across_parts
+from cyclelens.operators.skew import lookup
 from cyclelens.sources.files import has_suffix, read_texts
+from cyclelens.sources.json_chunks import PIECE_END, cut_objects
 from cyclelens.sources.storage import checkpoint, exists
-from cyclelens.sources.tables import read_table
+from cyclelens.sources.tables import read_table, store
 
+# The largest dump that one task parses. That takes many times the room of its text.
+WHOLE_BYTES = 16 << 20
 UPLOAD_LOG = "uploads.parquet"
 UPLOAD_SCHEMA = "file_id bigint, station_id bigint, file_path string, stored_as string"
 _ENTRY_SCHEMA = "Sensor_values map<string,string>, Images array<string>"
@@ -22,9 +26,43 @@ _OBJECT_IN_STRING = r':\s*+"(?:\s|\\[nrt]|\\u00(?:20|0[9aAdD]))*+(?:\{|\\u007[bB
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_dump_texts(files: DataFrame, folder: str) -> DataFrame:
-    """The ``json_text`` of each non-empty dump among the folder's ``files``, by the name it is ``stored_as``."""
-    return read_texts(files, folder, ".json", whole_files=True).selectExpr("path as stored_as", "text as json_text")
+def read_dump_texts(files: DataFrame, folder: str, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
+    """The ``json_text`` of each dump of 1 to ``whole_bytes`` among the ``files``, by the name it is ``stored_as``."""
+    small, only = files.where(F.col("bytes") <= whole_bytes), F.col("_metadata.file_size") <= whole_bytes
+    texts = read_texts(small, folder, ".json", whole_files=True, only=only)
+    return texts.selectExpr("path as stored_as", "text as json_text")
+
+
+def read_large_dumps(files: DataFrame, folder: str, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
+    """What ``parse_dumps`` gives for the dumps of more than ``whole_bytes``, without any task holding one of them.
+
+    Damage anywhere in a dump leaves nothing of it but the row with the reason.
+    """
+    large, only = files.where(F.col("bytes") > whole_bytes), F.col("_metadata.file_size") > whole_bytes
+    pieces = read_texts(large, folder, ".json", whole_files=False, only=only, lineSep=PIECE_END)
+    parsed = store(parse_dumps(cut_objects(pieces, large)).where("chunk = 0 or entry_no is distinct from 0"))
+    figures = map(F.expr, ("count(entry_no) as members", "max(entry_no) as last", "max(reason) as reason"))
+    chunks = checkpoint(parsed.groupBy("path", "chunk").agg(*figures))
+    broken = chunks.where("reason is not null").groupBy("path").agg(F.min_by("reason", "chunk").alias("reason"))
+    damage = {"damaged": F.col("reason").isNotNull().cast("int")}
+    counted = Series(["chunk"], ["path"]).scan(chunks, {"through": F.col("members")}, damage)
+    shifts = counted.where("damaged = 0").selectExpr("path", "chunk", "through - 1 - last as shift")
+    entries = lookup(parsed, shifts, ["path", "chunk"]).withColumn("entry_no", F.expr("int(entry_no + shift)"))
+    rows = entries.drop("chunk", "shift").unionByName(broken, allowMissingColumns=True)
+    return rows.withColumnRenamed("path", "stored_as")
+
+
+def read_uploads(files: DataFrame, uploads: DataFrame, folder: str, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
+    """The parsed members of the readable ``uploads``. ``whole_bytes`` decides how a dump is read, not what it gives."""
+
+    def of_uploads(rows: DataFrame) -> DataFrame:
+        return lookup(rows, readable, ["stored_as"])
+
+    readable = checkpoint(uploads.where("reason is null").drop("reason"))
+    entries = parse_dumps(of_uploads(read_dump_texts(files, folder, whole_bytes)))
+    if files.where(has_suffix(".json") & (F.col("bytes") > whole_bytes)).isEmpty():
+        return entries
+    return entries.unionByName(of_uploads(read_large_dumps(files, folder, whole_bytes)))
 
 
 def current_uploads(files: DataFrame, folder: str) -> DataFrame:
