@@ -363,7 +363,8 @@ def _with_replies(blocks: DataFrame, replies: DataFrame, tasks: int) -> DataFram
     own = blocks.select("block", F.struct(*_BLOCKS.names).alias("own"))
     sent = replies.select("block", F.struct("length", "bucket", "counts").alias("reply"))
     by_block = own.unionByName(sent, allowMissingColumns=True).repartition(tasks, "block").groupBy("block")
-    met = by_block.agg(F.first("own", True).alias("own"), F.sort_array(F.collect_list("reply")).alias("replies"))
+    # A list of one is copied once, where ``first`` would copy the block again for every reply.
+    met = by_block.agg(F.collect_list("own")[0].alias("own"), F.sort_array(F.collect_list("reply")).alias("replies"))
     return met.select("own.*", "replies")
 
 
