@@ -4,54 +4,31 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
 from statistics import fmean
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclelens.functions.draws import DEFAULT_SEED
 from cyclelens.functions.sql_text import double_array
+from cyclelens.ml.kmeans import fit_centres, nearest_centre, squared_distance
 from cyclelens.ml.scaling import Moments
-from cyclelens.ml.vectors import VECTOR, training_vectors, with_vector
 from cyclelens.operators.columns import select_columns, sensor_columns
 from cyclelens.operators.labels import EFFICIENCY, STABILITY, WASTE_SCORE
-from cyclelens.session import run_together
 
 _EQUIPMENT_WORDS = ("vfd", "conv", "gripper", "joint")
 _REGIME_WORDS = ("efficiency", "stability", "wear", "vibration", "temperature")
 _MIN_EQUIPMENT_INPUTS, _MIN_REGIME_INPUTS = 4, 3
-# A single start sometimes settles on a poor optimum.
-_STARTS = 3
 # A fit ends when no centre moves by more than this share of a typical column's deviation.
 _TOLERANCE = 0.01
 
 
 def with_clusters(
-    df: DataFrame,
-    features: Column,
-    count: int,
-    name: str,
-    tolerance: float = _TOLERANCE,
-    seed: int = DEFAULT_SEED,
-    row_count: int | None = None,
+    df: DataFrame, features: Column, count: int, name: str, tolerance: float = _TOLERANCE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add each cycle's cluster from the best of several starts, numbered in the order of their centres."""
-    row_count = df.count() if row_count is None else row_count
-    if not row_count:
-        return df.withColumn(name, F.lit(0))
-    # MLlib's block solver fails if there are fewer distinct points than clusters.
-    learner = partial(KMeans, k=count, initSteps=count, maxIter=100, tol=tolerance, solver="row", featuresCol=VECTOR)
-    starts = [learner(seed=seed + start) for start in range(_STARTS)]
     points = df.select(F.col("cycle_id").alias("id"), features.alias("features"))
-    with training_vectors(points, row_count) as vectors:
-        fits = run_together(df.sparkSession, *(partial(start.fit, vectors) for start in starts))
-    best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
-    centres = [tuple(centre) for centre in best.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    assigned = best.setPredictionCol("_cluster").transform(with_vector(df.withColumn("_inputs", features), "_inputs"))
-    return assigned.withColumn(name, F.get(numbers, "_cluster")).drop("_inputs", VECTOR, "_cluster")
+    return df.withColumn(name, nearest_centre(features, fit_centres(points, count, tolerance, seed)))
 
 
 def _distance_to_cluster_mean(df: DataFrame, features: Column, cluster: str) -> Column:
@@ -60,8 +37,7 @@ def _distance_to_cluster_mean(df: DataFrame, features: Column, cluster: str) ->
     for number, _, mean in sorted(cells.groupBy(cluster, "column_no").agg(F.avg("value")).collect()):
         centres.setdefault(number, []).append(mean)
     own = F.get(F.array(*(double_array(centres.get(no, ())) for no in range(max(centres, default=0) + 1))), cluster)
-    squares = F.zip_with(features, own, lambda value, centre: (value - centre) * (value - centre))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return F.sqrt(squared_distance(features, own))
 
 
 def equipment_clusters(
@@ -78,7 +54,7 @@ def equipment_clusters(
     moments = moments.only(columns) if moments else Moments.of(df, columns)
     scaler = moments.scaler
     tolerance = _TOLERANCE * math.sqrt(fmean(scale**2 for scale in scaler.scales))
-    clustered = with_clusters(df, scaler.filled(), count, "equipment_cluster", tolerance, seed, moments.rows)
+    clustered = with_clusters(df, scaler.filled(), count, "equipment_cluster", tolerance, seed)
     if not with_distance:
         return clustered
     distance = _distance_to_cluster_mean(clustered, scaler.filled(), "equipment_cluster")
@@ -123,7 +99,5 @@ def operating_regimes(
     columns = regime_inputs(df) if columns is None else columns
     if len(columns) < _MIN_REGIME_INPUTS:
         return df
-    moments = Moments.of(df, columns)
-    features = moments.scaler.scaled()
-    clustered = with_clusters(df, features, count, "operational_regime", seed=seed, row_count=moments.rows)
+    clustered = with_clusters(df, Moments.of(df, columns).scaler.scaled(), count, "operational_regime", seed=seed)
     return name_regimes(clustered, stability, waste)
