@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclelens.functions.numeric import flag
+from cyclelens.functions.numeric import constant, flag
 from cyclelens.operators.features import station_history
 from cyclelens.operators.indicators import material_waste
 from cyclelens.operators.reports import split_real_synthetic
@@ -104,3 +104,40 @@ class ToolHistory:
         cycles_left = F.coalesce("own_mean", "plant_cycles_left").alias("cycles_left")
         estimates = stations.select(*self.current.columns, *plant.columns[1:], "own_tools", cycles_left)
         return estimates.fillna(0, ["plant_tools", "own_tools"])
+
+
+def backtest_remaining_life(cycles: DataFrame, last_known_cycle: int) -> DataFrame:
+    """Estimate remaining lives as they stood at one ``cycle_id``, beside what the tools then did.
+
+    A row per station with a real cycle by then; no later cycle enters an estimate. ``by_mean_life`` is the simple rule
+    to beat: the mean life of the tools replaced by then, less the ``cycles_run``, at least 0 and null without such
+    tools. ``cycles_since`` is the true remainder if the tool was ``replaced``, and otherwise a lower bound.
+    """
+    real, _ = split_real_synthetic(cycles)
+    is_known = F.col("cycle_id") <= last_known_cycle
+    then = ToolHistory.of(real.where(is_known))
+    estimates = then.remaining_life(then.survival_curves())
+
+    counts = F.count_if(is_known).alias("known"), F.count_if(~is_known).alias("cycles_since")
+    numbered = number_tools(real.select("station_id", "cycle_id", "tool_wear"))
+    begun = numbered.groupBy("station_id", "tool_no", "replaced").agg(*counts).where("known > 0")
+    latest = F.max(F.struct("tool_no", "known", "cycles_since", "replaced")).alias("tool")
+    outcomes = checkpoint(begun.groupBy("station_id").agg(latest, F.sum("known").alias("known")))
+    (mean_life,) = outcomes.selectExpr("try_divide(sum(known - tool.known), sum(tool.tool_no - 1))").first()
+    short_of_mean = constant(mean_life) - F.col("cycles_run")
+    return estimates.join(outcomes, "station_id").select(
+        *then.current.columns,
+        "cycles_left",
+        F.when(short_of_mean < 0, 0.0).otherwise(short_of_mean).alias("by_mean_life"),
+        "tool.cycles_since",
+        "tool.replaced",
+    )
+
+
+def backtest_errors(backtest: DataFrame) -> DataFrame:
+    """Each ``estimate``'s mean absolute error and bias, over the replaced tools that have both estimates."""
+    judged = backtest.where("replaced and cycles_left is not null and by_mean_life is not null")
+    estimates = judged.unpivot("cycles_since", ["cycles_left", "by_mean_life"], "estimate", "value")
+    error = F.col("value") - F.col("cycles_since")
+    figures = F.count("*").alias("tools"), F.avg(F.abs(error)).alias("mean_error"), F.avg(error).alias("bias")
+    return estimates.groupBy("estimate").agg(*figures)

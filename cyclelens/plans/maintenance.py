@@ -1,13 +1,17 @@
-"""The job that plans tool changes."""
+"""The jobs that plan tool changes, and tell how far such a plan can be trusted."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclelens.operators.columns import require_columns
-from cyclelens.operators.tools import ToolHistory
+from cyclelens.operators.quantiles import exact_quantiles
+from cyclelens.operators.reports import split_real_synthetic
+from cyclelens.operators.tools import ToolHistory, backtest_errors, backtest_remaining_life
 from cyclelens.sources.cycle_tables import read_cycles
-from cyclelens.sources.tables import store
+from cyclelens.sources.tables import store, write_report
 
 
 def estimate_tool_life(spark: SparkSession, cycles: str, output: str) -> DataFrame:
@@ -20,3 +24,20 @@ def estimate_tool_life(spark: SparkSession, cycles: str, output: str) -> DataFra
     tools = ToolHistory.of(table)
     curves = store(tools.survival_curves(), f"{output}/survival_curves")
     return store(tools.remaining_life(curves), f"{output}/tool_life")
+
+
+def backtest_tool_life(spark: SparkSession, cycles: str, output: str, known_share: float = 0.5) -> DataFrame:
+    """Go back in the history, estimate the tools' remaining lives from what was known, and compare with what followed.
+
+    The earliest ``known_share`` of the real cycles is known. Writes and returns the ``backtest``; the ``report`` has
+    the estimate's error beside that of going by the mean life. Tools that were never replaced can't be judged, so a
+    share near 1 leaves mostly short remainders to judge by.
+    """
+    if not 0 <= known_share <= 1:
+        raise ValueError("the known share must lie between 0 and 1")
+    real, _ = split_real_synthetic(read_cycles(spark, cycles))
+    require_columns(real, "station_id", "tool_wear")
+    (cut,) = exact_quantiles(real, ["cycle_id"], [known_share])["cycle_id"]
+    backtest = store(backtest_remaining_life(real, math.floor(cut or 0)), f"{output}/backtest")
+    write_report({"errors": backtest_errors(backtest)}, f"{output}/report")
+    return backtest

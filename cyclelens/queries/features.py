@@ -10,7 +10,7 @@ from cyclelens.operators.columns import INSPECTOR_LABELS
 from cyclelens.operators.indicators import with_indicators
 from cyclelens.plans.engineering import all_features, all_labels, engineer_features
 from cyclelens.plans.ingest import convert_table
-from cyclelens.plans.maintenance import estimate_tool_life
+from cyclelens.plans.maintenance import backtest_tool_life, estimate_tool_life
 from cyclelens.sources.cycle_tables import read_cycles
 from cyclelens.sources.schemas import CYCLE_MEASURES, ROLLUP_STATISTICS
 from cyclelens.sources.storage import scratch_folder
@@ -148,3 +148,8 @@ def features_for_any_sensor_set(spark: SparkSession, data_dir: str) -> DataFrame
 def remaining_tool_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cycles each station's current tool has left, by its own earlier tools or else by the plant's."""
     return estimate_tool_life(spark, history_path(data_dir), scratch_folder(spark, "tool-life"))
+
+
+def tool_life_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each station's tool was expected to have left halfway through the history, and how long it then ran."""
+    return backtest_tool_life(spark, history_path(data_dir), scratch_folder(spark, "tool-backtest"))

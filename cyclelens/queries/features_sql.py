@@ -147,12 +147,11 @@ SELECT station_id, tool_no, min(cycle_id) AS first_cycle_id, max(cycle_id) AS la
     tool_no < max(tool_no) OVER (PARTITION BY station_id) AS replaced
 FROM numbered GROUP BY station_id, tool_no"""
 
-REMAINING_TOOL_LIFE = f"""
-WITH {_TOOLS},
-lives AS (
+# The estimates from the ``known`` ones among the numbered cycles.
+_ESTIMATES = """lives AS (
     SELECT station_id, tool_no, tool_wear, tool_no = max(tool_no) OVER (PARTITION BY station_id) AS in_use,
         row_number() OVER (PARTITION BY station_id, tool_no ORDER BY cycle_id DESC) - 1 AS cycles_after
-    FROM numbered),
+    FROM known),
 stations AS (
     SELECT station_id AS asker, count(*) AS cycles_run, max(tool_wear) AS wear FROM lives WHERE in_use GROUP BY 1),
 comparable AS (
@@ -171,3 +170,20 @@ SELECT asker AS station_id, cycles_run, wear AS current_wear, count(remainder) A
     count(remainder) FILTER (comparable.station_id = asker AND NOT in_use) AS own_tools,
     coalesce(avg(remainder) FILTER (comparable.station_id = asker AND NOT in_use), plant_cycles_left) AS cycles_left
 FROM stations LEFT JOIN comparable USING (asker) LEFT JOIN areas USING (asker) GROUP BY asker, cycles_run, wear, area"""
+
+REMAINING_TOOL_LIFE = f"WITH {_TOOLS}, known AS (FROM numbered), {_ESTIMATES}"
+
+TOOL_LIFE_BACKTEST = f"""
+WITH {_TOOLS},
+known AS (FROM numbered WHERE cycle_id <= (SELECT floor(median(cycle_id::DOUBLE))::HUGEINT FROM numbered)),
+in_use_then AS (SELECT station_id, max(tool_no) AS tool_no FROM known GROUP BY station_id),
+finished AS (
+    SELECT count(*) AS life FROM known ANTI JOIN in_use_then USING (station_id, tool_no) GROUP BY station_id, tool_no),
+outcomes AS (
+    SELECT station_id, tool_no, count(*) AS life, tool_no < max(tool_no) OVER (PARTITION BY station_id) AS replaced
+    FROM numbered GROUP BY station_id, tool_no)
+SELECT station_id, cycles_run, current_wear, cycles_left,
+    CASE WHEN mean_life IS NOT NULL THEN greatest(mean_life - cycles_run, 0) END AS by_mean_life,
+    life - cycles_run AS cycles_since, replaced
+FROM (SELECT *, (SELECT avg(life) FROM finished) AS mean_life FROM (WITH {_ESTIMATES}))
+JOIN in_use_then USING (station_id) JOIN outcomes USING (station_id, tool_no)"""

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 
 from cyclelens.operators import survival
-from cyclelens.operators.tools import ToolHistory, tool_life_spans
+from cyclelens.operators.tools import ToolHistory, backtest_errors, backtest_remaining_life, tool_life_spans
 from cyclelens.plans.maintenance import estimate_tool_life
 from cyclelens.sources.tables import literal_table
 from tests.helpers import assert_same_rows, history
@@ -84,3 +84,17 @@ def test_the_estimate_beats_the_mean_life_on_held_out_tools(spark, medium_dir, t
     errors = (estimates.cycles_left - truth).abs().mean(), (by_mean_life - truth).abs().mean()
     assert len(estimates) >= 12 and errors[0] < errors[1], errors
     assert pd.read_parquet(tmp_path / "survival_curves").survival.between(0, 1).all()
+
+
+def test_a_backtest_learns_nothing_from_later_cycles(spark):
+    # By cycle 8 two tools have ended, after 4 and 2 cycles. The long tool of station 3 comes later.
+    wear = {1: [10, 20, 30, 40, 5], 2: [20, 50, 10, 20, 30, 40, 50, 60, 1], 3: [20] * 30 + [1]}
+    backtest = backtest_remaining_life(cycles_of(spark, wear), 8)
+    assert_same_rows(backtest.collect(), [(1, 1, 5.0, 0.0, 2.0, 0, False), (2, 2, 20.0, 1.0, 1.0, 4, True)])
+
+
+def test_a_backtest_judges_only_replaced_tools_with_both_estimates(spark):
+    rows = [(5.0, 2.0, 4, True), (7.0, 4.0, 10, True), (1.0, 1.0, 99, False), (None, 1.0, 99, True)]
+    schema = "cycles_left double, by_mean_life double, cycles_since bigint, replaced boolean"
+    errors = backtest_errors(literal_table(spark, rows, schema)).collect()
+    assert_same_rows(errors, [("cycles_left", 2, 2.0, -1.0), ("by_mean_life", 2, 4.0, -4.0)])
