@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cyclelens.functions.numeric import constant, ratio
 from cyclelens.operators.series import Series
+from cyclelens.operators.skew import lookup
 from cyclelens.operators.statistics import melt, with_column_names
 from cyclelens.sources.storage import checkpoint
 
@@ -23,40 +25,68 @@ def _median(side: str) -> Column:
     return F.min(F.when(twice >= total, value)) / 2 + F.min(F.when(twice > total, value)) / 2
 
 
-def compare_distributions(train: DataFrame, new: DataFrame, columns: Sequence[str], decimals: int = 6) -> DataFrame:
+def compare_distributions(
+    train: DataFrame, new: DataFrame, columns: Sequence[str], decimals: int = 6, keys: Sequence[str] = ()
+) -> DataFrame:
     """Per ``measure``: both sides' numbers of values and exact medians, and their Kolmogorov-Smirnov ``ks_distance``.
 
     That is the largest gap between the two shares of values at or below any number; null if a side has none. Values are
     rounded, so that the last digits of a sum don't count as a difference, and a column that a table lacks is empty.
     Equal values are counted before the shuffle, and a long column's running counts are taken in slices.
+    With ``keys``, each group is compared on its own, and has a row for every measure with a value on either side.
     """
 
     def cells(table: DataFrame, side: str) -> DataFrame:
         aligned = table.withColumns({name: constant(None) for name in columns if name not in table.columns})
-        values = melt(aligned, columns).where(F.abs("value") < float("inf"))
-        return values.select("column_no", F.round("value", decimals).alias("value"), F.lit(side).alias("side"))
+        values = melt(aligned, columns, keys).where(F.abs("value") < float("inf"))
+        return values.select(*keys, "column_no", F.round("value", decimals).alias("value"), F.lit(side).alias("side"))
 
-    by_value = cells(train, "train").union(cells(new, "new")).groupBy("column_no", "value")
+    by_value = cells(train, "train").union(cells(new, "new")).groupBy(*keys, "column_no", "value")
     counted = checkpoint(by_value.agg(*(F.count_if(F.col("side") == side).alias(side) for side in _SIDES)))
     running, totals = ({f"{side}_{ending}": F.col(side) for side in _SIDES} for ending in ("so_far", "values"))
     train_share, new_share = (ratio(F.col(so_far), F.col(total)) for so_far, total in zip(running, totals))
-    steps = Series(["value"], ["column_no"]).scan(counted, running, totals)
-    summary = steps.groupBy("column_no").agg(
+    steps = Series(["value"], [*keys, "column_no"]).scan(counted, running, totals)
+    summary = steps.groupBy(*keys, "column_no").agg(
         *(F.max(name).alias(name) for name in totals),
         *(_median(side).alias(f"{side}_median") for side in _SIDES),
         F.max(F.abs(train_share - new_share)).alias("ks_distance"),
     )
+    if keys:
+        measure = F.get(F.lit(list(columns)), "column_no").cast("string").alias("measure")
+        return summary.select(*keys, measure, *summary.columns[len(keys) + 1 :])
     return with_column_names(summary, columns).drop("column_no").fillna(0, list(totals))
 
 
+def _has_drifted(least_distance: float, critical: float) -> Column:
+    # A difference of two shares can miss an exact tenth by its last digit.
+    distance = F.round("ks_distance", 12)
+    significant = critical * F.sqrt(ratio(1, F.col("train_values")) + ratio(1, F.col("new_values")))
+    return (distance > least_distance) & (distance > significant)
+
+
 def input_drift(train: DataFrame, new: DataFrame, columns: Sequence[str], least_distance: float = 0.1) -> DataFrame:
     """The compared distributions, whether each measure has ``drifted``, and on all rows whether to ``retrain``.
 
     A drift must be both significant and larger than ``least_distance``, as with many values any gap is significant.
     """
-    # A difference of two shares can miss an exact tenth by its last digit.
-    distance = F.round("ks_distance", 12)
-    significant = _CRITICAL * F.sqrt(ratio(1, F.col("train_values")) + ratio(1, F.col("new_values")))
     compared = compare_distributions(train, new, columns)
-    judged = compared.withColumn("drifted", (distance > least_distance) & (distance > significant))
+    judged = compared.withColumn("drifted", _has_drifted(least_distance, _CRITICAL))
     return judged.withColumn("retrain", F.count_if("drifted").over(Window.partitionBy()) > 0)
+
+
+def station_drift(
+    history: DataFrame, new: DataFrame, columns: Sequence[str], least_distance: float = 0.1, false_alarms: float = 0.05
+) -> DataFrame:
+    """Compare each station's new cycles with its own history, which shows a fault that the plant's total would hide.
+
+    A measure has ``drifted`` as in ``input_drift``, but ``false_alarms`` is the chance that any measure of an unchanged
+    station does, given independent cycles. One that had values and has none now is ``silent``. Stations without new
+    cycles, and cycles without a station, are left out.
+    """
+    if not 0 < false_alarms < 1:
+        raise ValueError("the chance of a false alarm must lie between 0 and 1")
+    placed = new.where("station_id is not null")
+    own = lookup(history, placed.select("station_id").distinct(), ["station_id"], "left_semi")
+    critical = math.sqrt(math.log(2 * max(len(columns), 1) / false_alarms) / 2)
+    verdicts = {"drifted": _has_drifted(least_distance, critical), "silent": F.col("new_values") == 0}
+    return compare_distributions(own, placed, columns, keys=["station_id"]).withColumns(verdicts)

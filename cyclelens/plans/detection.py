@@ -23,9 +23,10 @@ from cyclelens.ml.detector import (
 )
 from cyclelens.operators import metrics
 from cyclelens.operators.augment import synthesize_anomalies
-from cyclelens.operators.columns import label_column, model_inputs, present
+from cyclelens.operators.columns import label_column, model_inputs, present, require_columns
 from cyclelens.operators.cycles import CYCLE_KEY
-from cyclelens.operators.drift import input_drift
+from cyclelens.operators.drift import input_drift, station_drift
+from cyclelens.operators.reports import split_real_synthetic
 from cyclelens.operators.reviews import check_labels, latest_verdicts, screen_reviews
 from cyclelens.operators.rollups import ParsedReadings
 from cyclelens.operators.skew import lookup
@@ -204,6 +205,27 @@ def check_input_drift(
     return drift
 
 
+def check_station_drift(
+    spark: SparkSession, cycles: str, readings: str, output: str, least_distance: float = 0.1
+) -> DataFrame:
+    """Compare each station's new readings with its own real cycles, to find a bad sensor before retraining on it.
+
+    Writes and returns the ``drift`` of every measure that both have as a column. The ``report`` lists each station's
+    drifted and silent measures, and the ``quarantine`` has the readings without a valid time.
+    """
+    history, _ = split_real_synthetic(read_cycles(spark, cycles))
+    require_columns(history, "station_id")
+    rolled, untimed = _new_cycles(spark, readings)
+    measures = present(history, present(rolled, CYCLE_MEASURES))
+    # A mean of few readings can lie exactly on a rounding half, where the order of its sum must not tip it.
+    settled = rolled.select("station_id", *(F.round(name, 9).alias(name) for name in measures))
+    new, _ = run_together(spark, partial(store, settled), partial(write_table, untimed, f"{output}/quarantine"))
+    drift = store(station_drift(history, new, measures, least_distance), f"{output}/drift")
+    lists = (F.expr(f"sort_array(collect_list(if({name}, measure, null))) as {name}") for name in ("drifted", "silent"))
+    write_report({"stations": drift.groupBy("station_id").agg(*lists)}, f"{output}/report")
+    return drift
+
+
 def diagnose_detector(
     spark: SparkSession, detector: str, cycles: str, output: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:

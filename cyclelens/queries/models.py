@@ -12,6 +12,7 @@ from cyclelens.ml.supervised import maintenance_regressor, rank_anomaly_features
 from cyclelens.operators.series import Series
 from cyclelens.plans.detection import (
     check_input_drift,
+    check_station_drift,
     diagnose_detector,
     retrain_detector,
     score_cycles,
@@ -169,3 +170,9 @@ def detector_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "drift")
     train_detector(spark, history_path(data_dir), f"{folder}/training", test_share=0.0)
     return check_input_drift(spark, f"{folder}/training/detector", table_path(data_dir, "telemetry_readings"), folder)
+
+
+def station_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measures of each station's new readings have moved away from its own history, or have fallen silent."""
+    readings, folder = table_path(data_dir, "telemetry_readings"), scratch_folder(spark, "station-drift")
+    return check_station_drift(spark, history_path(data_dir), readings, folder)

@@ -27,3 +27,34 @@ compared AS (
         round(ks_distance, 12) > greatest(0.1, 1.36 * sqrt(1 / train_values + 1 / new_values)) AS drifted
     FROM (SELECT unnest({list(CYCLE_MEASURES)}) AS measure) LEFT JOIN shares USING (measure) GROUP BY measure)
 SELECT *, coalesce(bool_or(drifted) OVER (), false) AS retrain FROM compared"""
+
+
+_SUPPLIED = [name for name in CYCLE_MEASURES if name.startswith((*USUAL_SENSORS.values(), *EQUIPMENT_STATISTICS))]
+
+STATION_INPUT_DRIFT = f"""
+WITH {CYCLES}, {READINGS},
+stems AS (SELECT unnest({list(USUAL_SENSORS)}) AS sensor, unnest({list(USUAL_SENSORS.values())}) AS stem),
+sides AS (
+    SELECT station_id, unnest({_SUPPLIED}) AS measure, unnest([{", ".join(_SUPPLIED)}]) AS x, true AS past
+    FROM cycles WHERE is_synthetic IS NOT TRUE AND station_id IN (SELECT station_id FROM placed)
+    UNION ALL
+    SELECT station_id, stem || unnest(['_mean', '_std', '_max']), unnest([avg(x), stddev_samp(x), max(x)]), false
+    FROM placed JOIN (SELECT reading_id, sensor, x FROM entries) USING (reading_id) JOIN stems USING (sensor)
+    GROUP BY station_id, cycle_no, stem
+    UNION ALL
+    SELECT station_id, unnest({list(EQUIPMENT_STATISTICS)}) || '_mean',
+        unnest([{", ".join(f"avg({name})" for name in EQUIPMENT_STATISTICS)}]), false
+    FROM placed JOIN equipment USING (reading_id) GROUP BY station_id, cycle_no),
+shares AS (
+    SELECT *, count_if(past) OVER upto / nullif(count_if(past) OVER whole, 0)
+        - count_if(NOT past) OVER upto / nullif(count_if(NOT past) OVER whole, 0) AS gap
+    FROM (
+        SELECT *, if(past, round(x, 6), coalesce(round(try_cast(x AS DECIMAL(18, 9)), 6)::DOUBLE, round(x, 6))) AS v
+        FROM sides WHERE isfinite(x))
+    WINDOW whole AS (PARTITION BY station_id, measure), upto AS (PARTITION BY station_id, measure ORDER BY v))
+SELECT station_id, measure, count(v) FILTER (past) AS train_values, count(v) FILTER (NOT past) AS new_values,
+    median(v) FILTER (past) AS train_median, median(v) FILTER (NOT past) AS new_median, max(abs(gap)) AS ks_distance,
+    round(ks_distance, 12)
+        > greatest(0.1, sqrt(-ln(0.025 / {len(_SUPPLIED)}) / 2 * (1 / train_values + 1 / new_values))) AS drifted,
+    new_values = 0 AS silent
+FROM shares GROUP BY station_id, measure"""

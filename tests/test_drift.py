@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cyclelens.operators.drift import input_drift
+from cyclelens.operators.drift import input_drift, station_drift
+from cyclelens.queries import models, models_sql
 from cyclelens.sources.tables import literal_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows
 
 
 def test_a_worked_example_with_ties_gaps_and_last_digits(spark):
@@ -39,3 +40,31 @@ def test_planted_changes_are_found_and_nothing_else(spark, as_if_huge):
         expected = train[name].median(), new[name].median(), np.abs(shares[0] - shares[1]).max()
         assert found.loc[name, ["train_median", "new_median", "ks_distance"]].tolist() == pytest.approx(expected)
     assert set(found.index[found.drifted]) == {"shifted", "spread"} and found.retrain.all()
+
+
+def test_a_fault_at_one_small_station_is_found_and_the_others_are_left_alone(spark, as_if_huge):
+    rng = np.random.default_rng(4)
+
+    def draw(sizes):
+        stations = np.repeat(list(sizes), list(sizes.values()))
+        levels = {name: (stations + rng.normal(size=len(stations))).round(2) for name in ("heat", "load")}
+        return pd.DataFrame({"station_id": stations, **levels})
+
+    past, new = draw({1: 3000, 2: 200, 3: 200, 4: 50}), draw({1: 1500, 2: 80, 3: 80, 5: 10})
+    new.loc[new.station_id == 2, "heat"] = 2.0
+    new.loc[new.station_id == 3, "load"] = np.nan
+    found = station_drift(*map(spark.createDataFrame, (past, new)), ["heat", "load"]).collect()
+    assert sorted(row.station_id for row in found) == [1, 1, 2, 2, 3, 3, 5, 5]
+    assert [row[:2] for row in found if row.drifted] == [(2, "heat")]
+    assert [row[:2] for row in found if row.silent] == [(3, "load")]
+    for row in found:
+        sides = [np.sort(side[side.station_id == row.station_id][row.measure].dropna()) for side in (past, new)]
+        assert [row.train_values, row.new_values] == list(map(len, sides))
+        shares = [np.searchsorted(side, np.union1d(*sides), side="right") / len(side) for side in sides if len(side)]
+        assert row.ks_distance == (pytest.approx(np.ptp(shares, axis=0).max()) if len(shares) == 2 else None)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+def test_the_drift_of_stations_matches_its_sql(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(models.station_input_drift(spark, data_dir), models_sql.STATION_INPUT_DRIFT, data_dir)
