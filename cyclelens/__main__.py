@@ -47,6 +47,7 @@ JOBS = (
     augmentation.clean_class_border,
     augmentation.rebalance_cycles,
     maintenance.estimate_tool_life,
+    maintenance.backtest_tool_life,
     training.train_models,
     training.apply_models,
     detection.train_detector,
@@ -54,6 +55,7 @@ JOBS = (
     detection.score_cycles,
     detection.score_readings,
     detection.check_input_drift,
+    detection.check_station_drift,
     detection.diagnose_detector,
     end_to_end.raw_to_detector,
     dumps.start_dump_loader,
