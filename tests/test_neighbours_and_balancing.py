@@ -152,3 +152,11 @@ def test_rebalanced_history_has_equal_classes(spark, small_dir):
     assert sorted(rows.row_key[~is_new]) == sorted(map(str, inspected(history(small_dir)).index))
     assert set(rows.row_key[is_new]) == {f"new_{no}" for no in range(is_new.sum())}
     assert rows.anomaly_label.mean() == 0.5 and (rows.gap.notna() == is_new).all()
+
+
+def test_a_query_travels_to_few_districts_however_many_cells_it_searches(spark):
+    matrix = np.random.default_rng(6).normal(size=(1200, 8))
+    index = NeighbourIndex.build(points := as_points(spark, matrix), 1, cell_size=8)
+    visits = index.visits(points.where("id < 5"), index.cell_count).toPandas()
+    per_query = visits.assign(district=index.districts[visits.cell]).groupby("id").nunique()
+    assert per_query.cell.min() > 100 and per_query.district.max() <= 16
