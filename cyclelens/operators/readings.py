@@ -22,7 +22,7 @@ from cyclelens.functions.text import (
 )
 from cyclelens.functions.times import parse_time
 from cyclelens.operators.series import Series
-from cyclelens.operators.skew import top_per_group
+from cyclelens.operators.skew import lookup, top_per_group
 from cyclelens.operators.statistics import table_stats
 from cyclelens.sources.schemas import USUAL_SENSORS
 from cyclelens.sources.storage import checkpoint
@@ -39,6 +39,16 @@ def once_per_reading(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["reading_id"])
 
 
+def split_repeated(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings that came just once, and all deliveries of the others. ``readings`` is read three times.
+
+    Only ids are counted, so a wide table is rid of its repeats without sorting the sensor values of every reading.
+    """
+    hashed = readings.withColumn("_id_hash", F.xxhash64("reading_id"))
+    repeated = checkpoint(hashed.groupBy("_id_hash").count().where("count > 1").drop("count"))
+    return tuple(lookup(hashed, repeated, ["_id_hash"], how).drop("_id_hash") for how in ("left_anti", "left_semi"))
+
+
 def with_reading_time(readings: DataFrame) -> DataFrame:
     """Add ``reading_at``, the station's clock in UTC; null where it is no valid time."""
     return readings.withColumn("reading_at", parse_time(F.col("reading_time")))
