@@ -20,6 +20,15 @@ def constant(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
+def rounded(value: Column, decimals: int) -> Column:
+    """Spark's ``round`` of a double. Its slow decimal arithmetic is used only near a half and for huge values."""
+    if not 0 <= decimals <= 22:
+        return F.round(value, decimals)
+    scaled = value * 10.0**decimals
+    is_clear = (F.abs(scaled) < 2.0**44) & (F.abs(scaled - F.rint(scaled)) < 0.49)
+    return F.when(is_clear, F.rint(scaled) / 10.0**decimals + 0.0).otherwise(F.round(value, decimals))
+
+
 def ratio(numerator: Column | float, divisor: Column | float | None) -> Column:
     """The quotient, or null if the divisor is zero or missing."""
     return F.try_divide(F.lit(numerator), divisor if isinstance(divisor, Column) else constant(divisor))

@@ -5,18 +5,29 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from cyclelens.functions.numeric import constant, ratio
+from cyclelens.functions.numeric import constant, ratio, rounded
+from cyclelens.functions.sql_text import pack, quoted
 from cyclelens.operators.series import Series
-from cyclelens.operators.skew import lookup
-from cyclelens.operators.statistics import melt, with_column_names
+from cyclelens.operators.skew import among_heavy_keys, lookup
+from cyclelens.operators.statistics import in_long_tasks, melt, with_column_names
+from cyclelens.session import ship_with_tasks
 from cyclelens.sources.storage import checkpoint
 
 _SIDES = ("train", "new")
 # Kolmogorov's critical value at a significance of 5%.
 _CRITICAL = 1.36
+# A task sorts so many columns of a group with up to so many times the rows of a heavy key: 128 MB by default.
+_COLUMNS_PER_TASK, _SORTED_ROWS_SCALE = 8, 400
+_COMPARED = (
+    "column_no int, train_values bigint, new_values bigint, train_median double, new_median double, ks_distance double"
+)
 
 
 def _median(side: str) -> Column:
@@ -25,6 +36,53 @@ def _median(side: str) -> Column:
     return F.min(F.when(twice >= total, value)) / 2 + F.min(F.when(twice > total, value)) / 2
 
 
+def _compare_in_slices(rows: DataFrame, columns: Sequence[str], decimals: int, keys: Sequence[str]) -> DataFrame:
+    """For groups of any size: equal values are counted before the shuffle, and running counts are taken in slices."""
+    cells = melt(rows, columns, [*keys, "is_new"]).where(F.abs("value") < math.inf)
+    by_value = cells.withColumn("value", rounded(F.col("value"), decimals)).groupBy(*keys, "column_no", "value")
+    counted = checkpoint(by_value.agg(F.count_if(~F.col("is_new")).alias("train"), F.count_if("is_new").alias("new")))
+    running, totals = ({f"{side}_{ending}": F.col(side) for side in _SIDES} for ending in ("so_far", "values"))
+    train_share, new_share = (ratio(F.col(so_far), F.col(total)) for so_far, total in zip(running, totals))
+    steps = Series(["value"], [*keys, "column_no"]).scan(counted, running, totals)
+    return steps.groupBy(*keys, "column_no").agg(
+        *(F.max(name).alias(name) for name in totals),
+        *(_median(side).alias(f"{side}_median") for side in _SIDES),
+        F.max(F.abs(train_share - new_share)).alias("ks_distance"),
+    )
+
+
+def _compare_sorted(train: np.ndarray, new: np.ndarray) -> dict:
+    figures = {"train_values": len(train), "new_values": len(new)}
+    for side, values in zip(_SIDES, (train, new)):
+        if len(values):
+            figures[f"{side}_median"] = values[(len(values) - 1) // 2] / 2 + values[len(values) // 2] / 2
+    if len(train) and len(new):
+        shares = (np.searchsorted(values, np.append(train, new), side="right") / len(values) for values in (train, new))
+        figures["ks_distance"] = np.abs(np.subtract(*shares)).max()
+    return figures
+
+
+def _compare_in_tasks(rows: DataFrame, columns: Sequence[str], decimals: int, keys: Sequence[str]) -> DataFrame:
+    """For bounded groups: a task sorts a few columns of one group, so the values are shuffled just once."""
+    packed = rows.select(*keys, "is_new", pack(columns).alias("cells"))
+    first = F.explode(F.lit(list(range(0, len(columns), _COLUMNS_PER_TASK)))).alias("first")
+    values = (rounded(F.get("cells", F.col("first") + no), decimals).alias(f"_{no}") for no in range(_COLUMNS_PER_TASK))
+    parts = in_long_tasks(packed).select("*", first).select(*keys, "first", "is_new", *values)
+    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(_COMPARED)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def compare(part: pa.Table) -> pa.Table:
+        group, is_new, compared = {key: part[key][0].as_py() for key in keys}, part["is_new"].to_numpy(), []
+        for column_no, column in enumerate(part.columns[-_COLUMNS_PER_TASK:], part["first"][0].as_py()):
+            is_finite = np.isfinite(cells := column.to_numpy())
+            if is_finite.any():
+                sides = (np.sort(cells[is_finite & is_side]) for is_side in (~is_new, is_new))
+                compared.append({**group, "column_no": column_no, **_compare_sorted(*sides)})
+        return pa.Table.from_pylist(compared, arrow_schema)
+
+    return parts.groupBy(*keys, "first").applyInArrow(compare, schema)
+
+
 def compare_distributions(
     train: DataFrame, new: DataFrame, columns: Sequence[str], decimals: int = 6, keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -32,29 +90,28 @@ def compare_distributions(
 
     That is the largest gap between the two shares of values at or below any number; null if a side has none. Values are
     rounded, so that the last digits of a sum don't count as a difference, and a column that a table lacks is empty.
-    Equal values are counted before the shuffle, and a long column's running counts are taken in slices.
     With ``keys``, each group is compared on its own, and has a row for every measure with a value on either side.
+    A whole table, or a group that is too large for a task, is compared in slices.
     """
 
-    def cells(table: DataFrame, side: str) -> DataFrame:
-        aligned = table.withColumns({name: constant(None) for name in columns if name not in table.columns})
-        values = melt(aligned, columns, keys).where(F.abs("value") < float("inf"))
-        return values.select(*keys, "column_no", F.round("value", decimals).alias("value"), F.lit(side).alias("side"))
-
-    by_value = cells(train, "train").union(cells(new, "new")).groupBy(*keys, "column_no", "value")
-    counted = checkpoint(by_value.agg(*(F.count_if(F.col("side") == side).alias(side) for side in _SIDES)))
-    running, totals = ({f"{side}_{ending}": F.col(side) for side in _SIDES} for ending in ("so_far", "values"))
-    train_share, new_share = (ratio(F.col(so_far), F.col(total)) for so_far, total in zip(running, totals))
-    steps = Series(["value"], [*keys, "column_no"]).scan(counted, running, totals)
-    summary = steps.groupBy(*keys, "column_no").agg(
-        *(F.max(name).alias(name) for name in totals),
-        *(_median(side).alias(f"{side}_median") for side in _SIDES),
-        F.max(F.abs(train_share - new_share)).alias("ks_distance"),
-    )
-    if keys:
-        measure = F.get(F.lit(list(columns)), "column_no").cast("string").alias("measure")
-        return summary.select(*keys, measure, *summary.columns[len(keys) + 1 :])
-    return with_column_names(summary, columns).drop("column_no").fillna(0, list(totals))
+    def aligned(table: DataFrame, is_new: bool) -> DataFrame:
+        cells = (F.col(quoted(name)).cast("double") if name in table.columns else constant(None) for name in columns)
+        return table.select(*keys, F.lit(is_new), *cells).toDF(*keys, "is_new", *numbered)
+
+    numbered = [f"_{no}" for no in range(len(columns))]
+    rows = aligned(train, False).union(aligned(new, True))
+    if not keys:
+        summary = _compare_in_slices(rows, numbered, decimals, keys)
+        return with_column_names(summary, columns).drop("column_no").fillna(0, ["train_values", "new_values"])
+    if not columns:
+        summary = _compare_in_slices(rows, numbered, decimals, keys)
+    elif (is_heavy := among_heavy_keys(rows, keys, scale=_SORTED_ROWS_SCALE)) is None:
+        summary = _compare_in_tasks(rows, numbered, decimals, keys)
+    else:
+        summary = _compare_in_tasks(rows.where(~is_heavy), numbered, decimals, keys)
+        summary = summary.unionByName(_compare_in_slices(rows.where(is_heavy), numbered, decimals, keys))
+    measure = F.get(F.lit(list(columns)), "column_no").cast("string").alias("measure")
+    return summary.select(*keys, measure, *summary.columns[len(keys) + 1 :])
 
 
 def _has_drifted(least_distance: float, critical: float) -> Column:
@@ -90,3 +147,6 @@ def station_drift(
     critical = math.sqrt(math.log(2 * max(len(columns), 1) / false_alarms) / 2)
     verdicts = {"drifted": _has_drifted(least_distance, critical), "silent": F.col("new_values") == 0}
     return compare_distributions(own, placed, columns, keys=["station_id"]).withColumns(verdicts)
+
+
+ship_with_tasks(__name__)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclelens.functions.draws import DEFAULT_SEED, Draws
-from cyclelens.functions.numeric import constant
+from cyclelens.functions.numeric import constant, rounded
 from cyclelens.functions.rowwise import row_count
 from cyclelens.ml.detector import (
     Detector,
@@ -218,7 +218,7 @@ def check_station_drift(
     rolled, untimed = _new_cycles(spark, readings)
     measures = present(history, present(rolled, CYCLE_MEASURES))
     # A mean of few readings can lie exactly on a rounding half, where the order of its sum must not tip it.
-    settled = rolled.select("station_id", *(F.round(name, 9).alias(name) for name in measures))
+    settled = rolled.select("station_id", *(rounded(F.col(name), 9).alias(name) for name in measures))
     new, _ = run_together(spark, partial(store, settled), partial(write_table, untimed, f"{output}/quarantine"))
     drift = store(station_drift(history, new, measures, least_distance), f"{output}/drift")
     lists = (F.expr(f"sort_array(collect_list(if({name}, measure, null))) as {name}") for name in ("drifted", "silent"))

@@ -3,11 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from cyclelens.operators.drift import input_drift, station_drift
+from cyclelens.functions.numeric import rounded
+from cyclelens.operators.drift import compare_distributions, input_drift, station_drift
 from cyclelens.queries import models, models_sql
 from cyclelens.sources.tables import literal_table
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, paths_for_large_data, physical_plan
 
 
 def test_a_worked_example_with_ties_gaps_and_last_digits(spark):
@@ -68,3 +70,23 @@ def test_a_fault_at_one_small_station_is_found_and_the_others_are_left_alone(spa
 def test_the_drift_of_stations_matches_its_sql(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(models.station_input_drift(spark, data_dir), models_sql.STATION_INPUT_DRIFT, data_dir)
+
+
+def test_small_groups_need_no_running_counts_and_give_the_figures_of_large_ones(spark):
+    columns = [f"m{no}" for no in range(10)]
+    cells = (f"if(id % 11 = {no}, null, pmod(xxhash64(id, {no}), 40) / 7D) as m{no}" for no in range(9))
+    rows = spark.range(400).selectExpr("id", "nullif(id % 4, 3) as station_id", *cells, "double('inf') as m9")
+    train, new = rows.where("id < 250"), rows.where("id >= 250 and id % 4 > 0").drop("m2")
+    small = compare_distributions(train, new, columns, keys=["station_id"])
+    assert "Window" not in physical_plan(small)
+    with paths_for_large_data(spark):
+        large = compare_distributions(train, new, columns, keys=["station_id"]).collect()
+    assert len(large) == 4 * 9 and sorted(small.collect(), key=str) == sorted(large, key=str)
+
+
+@pytest.mark.parametrize("decimals", [6, 9])
+def test_fast_rounding_equals_that_of_spark(spark, decimals):
+    halves, any_size = f"(id - 9999.5D) / 1e{decimals}", "xxhash64(id) / pow(10, id % 32)"
+    values = spark.range(20_000).selectExpr(f"explode(array({halves}, {any_size}, 1e308, double('nan'), null)) as x")
+    fast, plain = (function(F.col("x"), decimals).cast("string") for function in (rounded, F.round))
+    assert values.where(~fast.eqNullSafe(plain)).isEmpty()
