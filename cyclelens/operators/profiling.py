@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +21,9 @@ from cyclelens.sources.tables import literal_table
 # The quantiles behind scaling, the high-waste cohort and the maintenance limits, in percent.
 ALARM_PERCENTILES = (25, 50, 75, 80, 85)
 _FLOATS, _INTEGERS = ("double", "float"), ("bigint", "int", "smallint", "tinyint")
+_VALUES_PER_BUCKET = 500_000
+# An odd factor whose products spread evenly: 2 ** 64 over the golden ratio.
+_MIXER = 0x9E3779B97F4A7C15
 
 
 def _kind() -> Column:
@@ -29,6 +36,36 @@ def _kind() -> Column:
     )
 
 
+def _profile_doubles(df: DataFrame, cells: dict[int, str]) -> DataFrame:
+    """The counts of columns whose values mostly differ. These travel as lists, dealt into buckets by their bits."""
+    buckets = max(1, math.ceil(df.count() / _VALUES_PER_BUCKET))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_first = np.arange(buckets) == 0
+        for batch in batches:
+            for no, column in zip(cells, batch.columns):
+                # As in Spark's own grouping, both zeros are one value, and so are all NaNs.
+                values = np.unique(column.drop_null().to_numpy() + 0.0)
+                values[np.isnan(values)] = np.nan
+                bucket = ((values.view(np.uint64) * _MIXER >> 32) % buckets).astype(np.min_scalar_type(buckets))
+                offsets = np.append(0, np.bincount(bucket, minlength=buckets).cumsum()).astype(np.int32)
+                dealt = {"column_no": np.full(buckets, no, np.int32), "bucket": np.arange(buckets)}
+                dealt |= {"n_rows": is_first * len(column), "n_missing": is_first * column.null_count}
+                dealt["cells"] = pa.ListArray.from_arrays(offsets, values[np.argsort(bucket, kind="stable")])
+                yield pa.record_batch(dealt)
+
+    def count(lists: pa.Table) -> pa.Table:
+        sums = {name: [pc.sum(lists[name]).as_py()] for name in ("n_rows", "n_missing")}
+        distinct = len(np.unique(pc.list_flatten(lists["cells"]).to_numpy()))
+        return pa.table({"column_no": lists["column_no"][:1], **sums, "n_values": [distinct]})
+
+    sizes, doubles = "n_rows bigint, n_missing bigint", df.selectExpr(*(f"{x} as _{no}" for no, x in cells.items()))
+    dealt = doubles.mapInArrow(deal, f"column_no int, bucket bigint, {sizes}, cells array<double>")
+    counted = dealt.groupBy("column_no", "bucket").applyInArrow(count, f"column_no int, {sizes}, n_values bigint")
+    totals = counted.groupBy("column_no").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
+    return totals.withColumn("n_unique", F.expr("n_values + int(n_missing > 0)"))
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """A row per column: type, kind, missing values, and exact distinct values with missing as one of them.
 
@@ -51,7 +88,8 @@ def column_profile(df: DataFrame) -> DataFrame:
             numbers[no] = f"double({quoted(name)})"
         else:
             texts[no] = f"string({quoted(name)})"
-    counts = reduce(DataFrame.union, (profile(cells) for cells in (numbers, texts) if cells))
+    parts = ([_profile_doubles(df, numbers)] if numbers else []) + ([profile(texts)] if texts else [])
+    counts = reduce(DataFrame.unionByName, parts)
     columns = literal_table(
         df.sparkSession,
         [(no, name, dtype) for no, (name, dtype) in enumerate(df.dtypes)],
