@@ -113,9 +113,9 @@ def _first_seen() -> tuple[Column, Column]:
 
 def sensor_catalog(readings: DataFrame) -> DataFrame:
     """A row per sensor name: when it was first seen, who sends it, and whether it is worth rolling up."""
-    distinct = once_per_reading(readings.select("reading_id", "station_id", "sensor_values"))
+    single, repeated = split_repeated(readings.select("reading_id", "station_id", "sensor_values"))
     per_station = (
-        _sensor_entries(distinct)
+        _sensor_entries(single.union(once_per_reading(repeated)))
         .groupBy("sensor", "station_id")
         .agg(
             *_first_seen(),

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from cyclelens.operators import readings
 from cyclelens.operators.rollups import rollup_cycles
 from cyclelens.queries import evaluation, features, labels, machining, reports, telemetry
 from cyclelens.sources.tables import load
@@ -41,6 +42,14 @@ def test_dropping_repeats_and_rolling_up_share_a_shuffle(spark, small_dir):
     assert shuffles(rollup_cycles(load(spark, small_dir, "telemetry_readings"), {"Q_Cell_CycleCount": "pieces"})) == 1
 
 
+def test_the_sensor_catalog_sorts_only_the_readings_that_were_repeated(spark, monkeypatch):
+    ids = spark.range(100).union(spark.range(3)).union(spark.range(2).selectExpr("bigint(null)"))
+    table, sorted_rows = ids.selectExpr("id as reading_id", "1L as station_id", "map('load', '1') as sensor_values"), []
+    drop_repeats = readings.once_per_reading
+    monkeypatch.setattr(readings, "once_per_reading", lambda df: sorted_rows.append(df.count()) or drop_repeats(df))
+    assert readings.sensor_catalog(table).first().readings == 101 and sorted_rows == [8]
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, small_dir):
     calendar = physical_plan(features.calendar_features(spark, small_dir))
     assert "ReadSchema: struct<cycle_id:bigint,started_at:timestamp_ntz>" in calendar
