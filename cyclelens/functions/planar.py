@@ -33,6 +33,11 @@ class PlanarIndex:
         blocks = (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(limits), _QUERIES_AT_ONCE))
         return np.concatenate([self._search(queries[:, block], limits[block]) for block in blocks])
 
+    def ceilings(self) -> np.ndarray:
+        """For each of its ``points``, a distance that the k-th nearest doesn't exceed: the size of the point's leaf."""
+        (low, high), sizes = self.boxes[-1], np.diff(self.bounds)
+        return np.where(sizes < self.k, FAR, (high - low).max(axis=0)).repeat(sizes)
+
     def _search(self, queries: np.ndarray, limits: np.ndarray) -> np.ndarray:
         owners = np.arange(len(limits))
         nodes = closest = np.zeros_like(owners)

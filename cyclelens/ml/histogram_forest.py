@@ -5,6 +5,8 @@ the square root of the columns, as in MLlib. MLlib takes each row through all tr
 any processor cache, and holds over a kilobyte per row. Here a row is a byte per column, and a task takes a block of
 rows through one tree at a time. A level is one scan, whose counts are summed by tree. They are whole numbers, so the
 forest depends neither on the order of the rows nor on the cluster.
+
+A node with many of a task's rows reads its columns directly. Only the rows of small nodes each look up their own.
 """
 
 from __future__ import annotations
@@ -18,11 +20,12 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclelens.functions.draws import Draws
-from cyclelens.functions.matrices import to_matrix
+from cyclelens.functions.matrices import step_down, summed_leaves, to_matrix, tree_levels
 from cyclelens.operators.statistics import in_long_tasks
 from cyclelens.session import ship_with_tasks
 from cyclelens.sources.storage import checkpoint
@@ -30,11 +33,12 @@ from cyclelens.sources.storage import checkpoint
 # As in MLlib, the edges of the bins are quantiles of this many drawn rows. All rows are then counted.
 _BINS, _EDGE_DRAWS = 32, 10_000
 _BLOCK_ROWS, _TASK_ROWS, _TASK_TREES = 32_768, 1_000_000, 25
+# A task counts several blocks at once. A node that has so many of their rows is a crowd, and is counted on its own.
+_BLOCKS_AT_ONCE, _CROWD_ROWS = 8, 4096
 _NO_CUT = sys.float_info.max
-# How often a bootstrap holds a row, for each of 65,536 equally likely draws: Poisson with a mean of 1.
-_COPIES = np.searchsorted(
-    np.cumsum([1 / math.e / math.factorial(times) for times in range(12)]), (np.arange(1 << 16) + 0.5) / (1 << 16)
-).astype(np.uint8)
+# A row gets one of 65,536 equally likely draws, and is held once per step that this reaches: Poisson with a mean of 1.
+_COPY_STEPS = np.round(np.cumsum([65_536 / math.e / math.factorial(times) for times in range(8)])).astype(np.uint16)
+_EACH_BIN = np.ones(_BINS)
 
 
 def _column_edges(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -80,16 +84,58 @@ def _blocks(points: DataFrame, edges: np.ndarray, row_count: int, seed: int) ->
     return in_long_tasks(checkpoint(dealt.mapInArrow(_pack_blocks, schema)))
 
 
-def _reached(cells: np.ndarray, rows: np.ndarray, columns: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """The node, counted from the left, that each row reaches below a heap-ordered tree. ``cells`` is by column."""
-    flat, starts, node = cells.ravel(), columns * cells.shape[1], np.zeros(len(rows), np.intp)
-    for level in range(len(columns).bit_length()):
-        places = starts[2**level - 1 :].take(node)
+def _bootstrap(tree: int, ticket: int, size: int) -> np.ndarray:
+    """How often a tree counts each row of a block."""
+    draws = np.random.PCG64([tree, ticket % 2**64]).random_raw(math.ceil(size / 4)).view(np.uint16)[:size]
+    return (draws >= _COPY_STEPS[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+
+def _place_rows(
+    cells: np.ndarray, drawn: np.ndarray, columns: np.ndarray, bins: np.ndarray
+) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]:
+    """Take the drawn rows to the foot of a tree. Returns the rows of each crowd, and all others with their nodes."""
+    crowds, rows, node = {0: drawn}, np.zeros(0, np.intp), np.zeros(0, np.intp)
+    for own_columns, own_bins in tree_levels(columns, bins):
+        step_down(cells, rows, node, own_columns, own_bins)
+        parents, crowds, few = crowds, {}, {}
+        for parent, members in parents.items():
+            is_above = cells[own_columns[parent]].take(members) > own_bins[parent]
+            for child, own in enumerate((members.compress(~is_above), members.compress(is_above)), 2 * parent):
+                (crowds if len(own) >= _CROWD_ROWS else few)[child] = own
+        if few:
+            rows = np.concatenate([rows, *few.values()])
+            node = np.append(node, np.repeat(list(few), list(map(len, few.values()))))
+    return crowds, rows, node
+
+
+def _count_crowd(cells: np.ndarray, rows: np.ndarray, copies: np.ndarray, columns: np.ndarray) -> list[np.ndarray]:
+    """One node's counts by column, class and bin. Two columns share a pass, as the margins of their joint counts."""
+    weights, classes, counts = copies.take(rows).astype(float), cells[-1].take(rows) * np.uint8(_BINS), []
+    for first, *second in batched(columns, 2):
+        slots = cells[first].take(rows) + classes
+        if second:
+            slots = slots * np.uint16(_BINS) + cells[second[0]].take(rows)
+            joint = np.bincount(slots, weights, 2 * _BINS**2).reshape(2, _BINS, _BINS)
+            counts += [joint @ _EACH_BIN, _EACH_BIN @ joint]
+        else:
+            counts.append(np.bincount(slots, weights, 2 * _BINS).reshape(2, _BINS))
+    return counts
+
+
+def _count_tree(
+    cells: np.ndarray, copies: np.ndarray, columns: np.ndarray, bins: np.ndarray, candidates: np.ndarray
+) -> np.ndarray:
+    """A bootstrap's rows at the foot of a tree, by candidate, node, class and bin."""
+    crowds, rows, node = _place_rows(cells, np.flatnonzero(copies > 0), columns, bins)
+    counts = np.zeros((*candidates.shape, 2, _BINS), np.uint32)
+    first_slots, weights = (2 * node + cells[-1].take(rows)) * _BINS, copies.take(rows).astype(np.uint32)
+    for starts, histogram in zip(candidates * cells.shape[1], counts):
+        places = starts.take(node)
         places += rows
-        is_above = flat.take(places) > cuts[2**level - 1 :].take(node)
-        node += node
-        node += is_above
-    return node
+        np.add.at(histogram.ravel(), np.add(first_slots, cells.take(places), out=places), weights)
+    for crowd, members in crowds.items():
+        counts[:, crowd] = _count_crowd(cells, members, copies, candidates[:, crowd])
+    return counts
 
 
 @dataclass(frozen=True)
@@ -109,44 +155,43 @@ class _Saplings:
         return tickets.argsort(axis=1)[:, : math.ceil(math.sqrt(self.width))].T.copy()
 
     def count(self, trees: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per tree, the rows of its bootstrap by candidate, node, class and bin."""
+        """Per tree, the ``nodes`` that its bootstrap reaches, and their rows by candidate, node, class and bin."""
         candidates = [self.candidates(tree) for tree in trees]
-        counts = np.zeros((len(trees), len(candidates[0]), candidates[0].shape[1] * 2 * _BINS))
-        left_out = np.count_nonzero(_COPIES == 0)
-        for ticket, packed in (block for batch in batches for block in zip(*batch.columns)):
-            cells = np.frombuffer(packed.as_buffer(), np.uint8).reshape(self.width + 1, -1)
-            flat, size = cells.ravel(), cells.shape[1]
+        counts = np.zeros((len(trees), *candidates[0].shape, 2, _BINS), np.uint32)
+        for blocks in batched((block for batch in batches for block in zip(*batch.columns)), _BLOCKS_AT_ONCE):
+            parts = [np.frombuffer(packed.as_buffer(), np.uint8).reshape(self.width + 1, -1) for _, packed in blocks]
+            cells, sizes = np.hstack(parts), [(block[0].as_py(), part.shape[1]) for block, part in zip(blocks, parts)]
             for tree, own_candidates, own_counts in zip(trees, candidates, counts):
-                draws = np.random.default_rng([tree, ticket.as_py() % 2**64]).integers(0, 1 << 16, size, np.uint16)
-                rows = np.flatnonzero(draws >= int(left_out))
-                copies = _COPIES.take(draws.take(rows)).astype(float)
-                node = _reached(cells, rows, self.columns[tree].astype(np.intp), self.bins[tree])
-                first_slots = (2 * node + cells[-1].take(rows)) * _BINS
-                for starts, histogram in zip(own_candidates * size, own_counts):
-                    places = starts.take(node)
-                    places += rows
-                    np.add.at(histogram, np.add(first_slots, flat.take(places), out=places), copies)
+                copies = np.concatenate([_bootstrap(tree, *block) for block in sizes])
+                own_counts += _count_tree(cells, copies, np.intp(self.columns[tree]), self.bins[tree], own_candidates)
         for tree, own_counts in zip(trees, counts):
-            yield pa.record_batch({"tree": [tree], "counts": [own_counts.astype(np.uint32).tobytes()]})
+            nodes = np.flatnonzero(own_counts[0].any(axis=(1, 2)))
+            yield pa.record_batch({"tree": [tree], "nodes": [nodes], "counts": [own_counts[:, nodes].tobytes()]})
 
     def choose(self, parts: pa.Table) -> pa.Table:
         """A tree's next level, and the share of class 1 in the nodes below it. An uncut node sends all to the left."""
         candidates = self.candidates(tree := parts["tree"][0].as_py())
-        counts = sum(np.frombuffer(part.as_buffer(), np.uint32).astype(np.int64) for part in parts["counts"])
-        nodes = np.arange(candidates.shape[1])
-        left = counts.reshape(*candidates.shape, 2, _BINS).transpose(2, 1, 0, 3).cumsum(axis=-1)
-        sides = np.stack([left, left[..., -1:] - left], axis=1).reshape(2, 2, len(nodes), -1)
+        reached = np.unique(pc.list_flatten(parts["nodes"]).to_numpy())
+        counts = np.zeros((len(candidates), len(reached), 2, _BINS), np.int64)
+        for own_nodes, packed in zip(parts["nodes"], parts["counts"]):
+            own = np.searchsorted(reached, own_nodes.values.to_numpy())
+            counts[:, own] += np.frombuffer(packed.as_buffer(), np.uint32).reshape(len(counts), len(own), 2, _BINS)
+        left = counts.transpose(2, 1, 0, 3).cumsum(axis=-1)
+        sides = np.stack([left, left[..., -1:] - left], axis=1).reshape(2, 2, len(reached), len(counts) * _BINS)
         normal, anomalous = sides * self.class_weights[:, None, None, None]
         shares = anomalous / np.maximum(normal + anomalous, np.finfo(float).tiny)
         impurity, uncut = (normal * shares).sum(axis=0), _BINS - 1
-        best = np.where(impurity.min(axis=1) < impurity[:, uncut], impurity.argmin(axis=1), uncut)
-        level = {"columns": candidates[best // _BINS, nodes], "bins": best % _BINS, "shares": shares[:, nodes, best].T}
+        nodes = np.arange(candidates.shape[1])
+        best, below = np.full(len(nodes), uncut), np.zeros((len(nodes), 2))
+        best[reached] = np.where(impurity.min(axis=1) < impurity[:, uncut], impurity.argmin(axis=1), uncut)
+        below[reached] = shares[:, np.arange(len(reached)), best[reached]].T
+        level = {"columns": candidates[best // _BINS, nodes], "bins": best % _BINS, "shares": below}
         return pa.table({"tree": [tree], **{name: [values.ravel()] for name, values in level.items()}})
 
     def grow(self, blocks: DataFrame) -> tuple[_Saplings, np.ndarray]:
         """The trees with one more level, and the share of class 1 in each of their leaves."""
-        groups = batched(range(len(self.columns)), _TASK_TREES)
-        counted = (blocks.mapInArrow(partial(self.count, trees), "tree bigint, counts binary") for trees in groups)
+        groups, part = batched(range(len(self.columns)), _TASK_TREES), "tree bigint, nodes array<bigint>, counts binary"
+        counted = (blocks.mapInArrow(partial(self.count, trees), part) for trees in groups)
         schema = "tree bigint, columns array<bigint>, bins array<bigint>, shares array<double>"
         chosen = reduce(DataFrame.union, counted).groupBy("tree").applyInArrow(lambda parts: self.choose(parts), schema)
         columns, bins, shares = map(to_matrix, chosen.toArrow().sort_by("tree").columns[1:])
@@ -181,9 +226,7 @@ class HistogramForest:
 
         @F.arrow_udf("double")
         def forest_vote(vectors: pa.Array) -> pa.Array:
-            cells, rows = np.ascontiguousarray(to_matrix(vectors).T), np.arange(len(vectors))
-            votes = (leaves.take(_reached(cells, rows, *tree)) for leaves, *tree in zip(shares, columns, cuts))
-            return pa.array(sum(votes) / len(shares))
+            return pa.array(summed_leaves(to_matrix(vectors), columns, cuts, shares) / len(shares))
 
         return forest_vote(features)
 

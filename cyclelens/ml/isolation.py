@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclelens.functions.draws import DEFAULT_SEED, Draws
-from cyclelens.functions.matrices import to_matrix
+from cyclelens.functions.matrices import summed_leaves, to_matrix
 from cyclelens.session import ship_with_tasks
 
 # Rows are dealt to trees by chance. With this surplus, no tree runs short in practice.
@@ -102,20 +102,11 @@ class IsolationForest:
         if self.sample_size < 2:
             return F.lit(0.5)
         columns, cuts, lengths = np.array(self.columns), np.array(self.cuts), np.array(self.lengths)
-        inner = columns.shape[1]
         usual_total = len(columns) * _expected_depth(self.sample_size)
 
         @F.arrow_udf("double")
         def isolation_score(vectors: pa.Array) -> pa.Array:
-            points = to_matrix(vectors)
-            cells, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
-            total = np.zeros(len(points))
-            for tree_columns, tree_cuts, tree_lengths in zip(columns, cuts, lengths):
-                node = np.zeros(len(points), np.intp)
-                for _ in range(inner.bit_length()):
-                    node = 2 * node + 1 + (cells[row_starts + tree_columns[node]] > tree_cuts[node])
-                total += tree_lengths[node - inner]
-            return pa.array(2 ** (-total / usual_total))
+            return pa.array(2 ** (-summed_leaves(to_matrix(vectors), columns, cuts, lengths) / usual_total))
 
         return isolation_score(features)
 

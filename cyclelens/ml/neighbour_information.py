@@ -8,38 +8,41 @@ into strips of about equally many points, and a task holds one strip of one colu
 - An interval is counted in the strips where it ends. Those in between add their known sizes, so a value that a third
   of the rows share costs no more than any other.
 
+Points and intervals travel in pieces, many to a row. The points are shuffled once, and nothing is stored.
+
 Coordinates are whole numbers of a tiny unit, so that "strictly within" is never a matter of rounding.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from cyclelens.functions.draws import DEFAULT_SEED, Draws
 from cyclelens.functions.planar import FAR, PlanarIndex
 from cyclelens.functions.sql_text import double_array, quoted
-from cyclelens.operators.skew import top_per_group
 from cyclelens.operators.statistics import melt
 from cyclelens.session import ship_with_tasks, task_count
-from cyclelens.sources.tables import store
 
 # The noise that separates ties, relative to a column's mean size in deviations.
 _NOISE = 1e-10
 # With this many strips at most, the cuts and sizes that tasks are sent take half a megabyte per column.
 _MOST_STRIPS = 1 << 14
 _DRAWS_PER_STRIP = 32
-_POINT = "column_no int, id bigint, x bigint, y bigint"
-_INTERVAL = "axis bigint, strip bigint, id bigint, centre bigint, radius bigint, at_home boolean, known bigint"
+_POINTS_AT_ONCE, _TASK_POINTS = 2_000_000, 4_000_000
+_ADDRESS = ("axis", "strip")
+_PIECE = pa.schema({"axis": "int64", "strip": "int64", "kind": "string", "size": "int64", "cells": "binary"})
 
 
 def digamma(number: Column) -> Column:
@@ -101,113 +104,180 @@ def _cuts(plane: Plane, strips: int) -> np.ndarray:
     return cuts.reshape(2 * len(plane.columns), strips - 1)
 
 
-def _strips_of(cuts: np.ndarray, axes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """A binary search of each value among the cuts of its own axis."""
-    strips = np.zeros(len(values), np.int64)
-    for bit in reversed(range(cuts.shape[1].bit_length())):
-        further = np.minimum(strips + (1 << bit), cuts.shape[1])
-        strips = np.where(cuts[axes, further - 1] <= values, further, strips)
-    return strips
+def _piece(axis: int, strip: int, kind: str, fields: np.ndarray) -> dict:
+    """Records for one strip, given as a row per field. Bytes of equal weight lie together, where they compress."""
+    cells = np.ascontiguousarray(fields, np.int64).view(np.uint8).reshape(*fields.shape, 8).transpose(0, 2, 1)
+    return {"axis": axis, "strip": strip, "kind": kind, "size": fields.shape[1], "cells": cells.tobytes()}
 
 
-def _place(cuts: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for side, name in enumerate("xy"):
-            strips = _strips_of(cuts.value, 2 * batch["column_no"].to_numpy() + side, batch[name].to_numpy())
-            batch = batch.append_column(f"{name}_strip", pa.array(strips))
-        yield batch
-
-
-def _coordinates(points: pa.Table) -> np.ndarray:
-    return np.stack([points[name].to_numpy() for name in "xy"])
-
-
-def _search_at_home(cuts: Broadcast, k: int, strip: pa.Table) -> pa.Table:
-    """Each point's ``radius`` within its strip and the strips that this reaches; if several, its distances too."""
-    points, edges = _coordinates(strip), cuts.value[2 * strip["column_no"][0].as_py() + 1]
-    nearest = PlanarIndex(points, k + 1).distances(points, np.full(len(strip), FAR))[:, 1:]
-    first, last = (np.searchsorted(edges, points[1] + sign * nearest[:, -1], side="right") for sign in (-1, 1))
-    offsets = np.append(0, k * np.cumsum(first < last)).astype(np.int32)
-    found = {"radius": nearest[:, -1].copy(), "first": first, "last": last}
-    found["distances"] = pa.ListArray.from_arrays(offsets, nearest[first < last].ravel())
-    return pa.table({name: strip[name] for name in ("column_no", "id", "x", "y", "y_strip")} | found)
-
-
-def _search_abroad(k: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """The distances below a visitor's radius, at most ``k`` of them, to the points of another strip."""
-    radii, nearest = visitors["radius"].to_numpy(), np.zeros((len(visitors), 0), np.int64)
-    if len(visitors) and len(residents):
-        nearest = PlanarIndex(_coordinates(residents), k).distances(_coordinates(visitors), radii)
-    rows, places = np.nonzero(nearest < radii[:, None])
-    return visitors.select(["column_no", "id", "x", "y"]).take(rows).append_column("radius", [nearest[rows, places]])
-
-
-def _with_radii(placed: DataFrame, cuts: Broadcast, k: int) -> DataFrame:
-    """The points with the distance to their k-th nearest other one."""
-    strip, point = ["column_no", "y_strip"], ["column_no", "id", "x", "y"]
-    schema = f"{_POINT}, y_strip bigint, radius bigint, first bigint, last bigint, distances array<bigint>"
-    strips = placed.repartition(task_count(placed.sparkSession), *strip).groupBy(*strip)
-    searched = store(strips.applyInArrow(lambda rows: _search_at_home(cuts, k, rows), schema))
-    settled, unsettled = searched.where("first = last").select(*point, "radius"), searched.where("first < last")
-    if unsettled.isEmpty():
-        return settled
-    reached = F.explode(F.array_remove(F.sequence("first", "last"), F.col("y_strip")))
-    visitors = unsettled.select(*point, "radius", reached.alias("y_strip"))
-    visits = visitors.groupBy(*strip).cogroup(placed.groupBy(*strip))
-    closer = visits.applyInArrow(lambda guests, hosts: _search_abroad(k, guests, hosts), f"{_POINT}, radius bigint")
-    candidates = unsettled.select(*point, F.explode("distances").alias("radius")).union(closer)
-    return settled.union(top_per_group(candidates, point, ["radius"], k, "rank").where(f"rank = {k}").drop("rank"))
-
-
-def _intervals(cuts: Broadcast, below: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Address each interval to its point's strip and to those of its ends; only one that is divided needs its id.
-
-    The row at home brings what is ``known``: the sizes of the strips that lie wholly inside, less the point itself.
-    """
+def _dealt(axis: int, strips: np.ndarray, kind: str, fields: Sequence[np.ndarray]) -> list[dict]:
+    """A piece for each strip that records are addressed to."""
+    order = np.argsort(strips.astype(np.uint16), kind="stable")
+    starts = np.flatnonzero(np.diff(strips[order], prepend=-1))
+    parts = np.split(np.take(fields, order, axis=1), starts[1:], axis=1)
+    return [_piece(axis, strip, kind, part) for strip, part in zip(strips[order[starts]].tolist(), parts)]
+
+
+def _as_table(pieces: Sequence[dict]) -> pa.Table:
+    return pa.Table.from_pylist(pieces, _PIECE)
+
+
+def _records(pieces: pa.Table, kind: str, width: int) -> np.ndarray:
+    """The records of one kind, as a row for each of their ``width`` fields."""
+    packed = pieces["cells"].filter(pc.equal(pieces["kind"], kind)).to_pylist()
+    parts = [np.frombuffer(cells, np.uint8).reshape(width, 8, -1) for cells in packed or [b""]]
+    return np.frombuffer(np.dstack(parts).transpose(0, 2, 1).tobytes(), np.int64).reshape(width, -1)
+
+
+def _address(pieces: pa.Table) -> tuple[int, int]:
+    return pieces["axis"][0].as_py(), pieces["strip"][0].as_py()
+
+
+def _holds_points(residents: pa.Table) -> bool:
+    return residents["kind"][0].as_py() == "points"
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Enough points at a time for each strip's piece to have many."""
+    held, size = [], 0
     for batch in batches:
-        ids, radii = batch["id"].to_numpy(), batch["radius"].to_numpy()
-        for side, name in enumerate("xy"):
-            axes, centres = 2 * batch["column_no"].to_numpy().astype(np.int64) + side, batch[name].to_numpy()
-            first, home, last = (_strips_of(cuts.value, axes, centres + sign * radii) for sign in (-1, 0, 1))
-            sides = (first, home), (home, last)
-            spans = (below.value[axes, high] - below.value[axes, low + 1] for low, high in sides)
-            known = sum(span.clip(min=0) for span in spans) - (radii > 0)
-            for strips, at_home in ((home, True), (first, False), (last, False)):
-                fields = {"axis": axes, "strip": strips, "id": pa.array(ids, mask=first == last), "centre": centres}
-                fields |= {"radius": radii, "at_home": np.full(len(ids), at_home), "known": known * at_home}
-                yield pa.record_batch(fields).filter(pa.array((strips != home) | at_home))
-
-
-def _count_in_strip(intervals: pa.Table) -> pa.Table:
-    """The parts of divided intervals by ``id``, and how many ``times`` each count occurs among the others."""
-    centres, radii, at_home, known = (intervals[name].to_numpy() for name in ("centre", "radius", "at_home", "known"))
-    residents, is_part = np.sort(centres[at_home]), intervals["id"].is_valid().to_numpy()
-    inside = np.searchsorted(residents, centres + radii) - np.searchsorted(residents, centres - radii, side="right")
-    counts = inside.clip(min=0) + known
-    wholes, times = np.unique(counts[~is_part], return_counts=True)
-    ids = pa.chunked_array([*intervals["id"].drop_null().chunks, pa.nulls(len(wholes), pa.int64())])
-    figures = {"within": np.append(counts[is_part], wholes), "times": np.append(np.ones_like(counts[is_part]), times)}
-    return pa.table({"axis": pa.repeat(intervals["axis"][0], len(ids)), "id": ids} | figures)
-
-
-def _summed_digammas(plane: Plane, k: int, strips: int) -> dict[int, float]:
+        held.append(batch)
+        if (size := size + len(batch)) >= _POINTS_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def _tally(axis: int, strip: int, counts: np.ndarray) -> dict:
+    return _piece(axis, strip, "tally", np.stack(np.unique(counts, return_counts=True)))
+
+
+def _sorted_values(residents: pa.Table) -> np.ndarray:
+    """A strip's coordinates along its own axis."""
+    return np.sort(np.append(_records(residents, "values", 1), _records(residents, "points", 2)[1]))
+
+
+@dataclass(frozen=True)
+class _Strips:
+    """The steps of the estimate, in order. A step gets the pieces that the last one sent a strip, and its residents."""
+
+    k: int
+    cuts: Broadcast
+    below: Broadcast | None = None
+
+    def of(self, axis: int, values: np.ndarray) -> np.ndarray:
+        """The strip of each value."""
+        return np.searchsorted(self.cuts.value[axis], values, side="right")
+
+    def index(self, residents: pa.Table) -> PlanarIndex:
+        """A strip's points, whose places don't depend on the order in which they arrived."""
+        points = _records(residents, "points", 2)
+        return PlanarIndex(points.take(np.lexsort(points), axis=1), self.k + 1)
+
+    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The residents: a strip of ``x`` gets its values, and a strip of ``y`` its whole points."""
+        for table in _gathered(batches):
+            numbers, points = table["column_no"].to_numpy(), np.stack([table[name].to_numpy() for name in "xy"])
+            for number in np.flatnonzero(np.bincount(numbers)).tolist():
+                axis, (x, y) = 2 * number, points.compress(numbers == number, axis=1)
+                pieces = _dealt(axis, self.of(axis, x), "values", [x])
+                pieces += _dealt(axis + 1, self.of(axis + 1, y), "points", [x, y])
+                yield from _as_table(pieces).to_batches()
+
+    def send_visitors(self, residents: pa.Table) -> pa.Table:
+        """Send each point to the other strips that its radius at home reaches."""
+        if not _holds_points(residents):
+            return _as_table([])
+        (axis, home), index = _address(residents), self.index(residents)
+        first, last = (self.of(axis, index.points[1] + sign * index.ceilings()) for sign in (-1, 1))
+        if not len(places := np.flatnonzero(first < last)):
+            return _as_table([])
+        points = index.points[:, places]
+        radii = index.distances(points, np.full(len(places), FAR))[:, -1]
+        first, last = (self.of(axis, points[1] + sign * radii) for sign in (-1, 1))
+        rows = np.arange(len(places)).repeat(last - first)
+        strips = first[rows] + np.arange(len(rows)) - np.searchsorted(rows, rows)
+        visitors = np.stack([np.full(len(places), home), places, radii, *points])
+        return _as_table(_dealt(axis, strips + (strips >= home), "visitors", visitors[:, rows]))
+
+    def search_abroad(self, pieces: pa.Table, residents: pa.Table) -> pa.Table:
+        """Send home the distances below a visitor's radius, at most ``k`` of them."""
+        if not (len(pieces) and len(residents)):
+            return _as_table([])
+        homes, places, radii, *points = _records(pieces, "visitors", 5)
+        nearest = PlanarIndex(_records(residents, "points", 2), self.k).distances(np.stack(points), radii)
+        rows, ranks = np.nonzero(nearest < radii[:, None])
+        return _as_table(_dealt(_address(pieces)[0], homes[rows], "closer", [places[rows], nearest[rows, ranks]]))
+
+    def send_intervals(self, pieces: pa.Table, residents: pa.Table) -> pa.Table:
+        """Settle the radii, and send each interval to the strip where it starts, unless it lies wholly in this one."""
+        if not _holds_points(residents):
+            return _as_table([])
+        (axis, home), index = _address(residents), self.index(residents)
+        nearest = index.distances(index.points, np.full(index.points.shape[1], FAR))[:, 1:]
+        places, closer = _records(pieces, "closer", 2)
+        radii, travelled = nearest[:, -1].copy(), np.unique(places)
+        owners, distances = np.append(travelled.repeat(self.k), places), np.append(nearest[travelled], closer)
+        order = np.lexsort((distances, owners))
+        radii[travelled] = distances[order[np.searchsorted(owners[order], travelled) + self.k - 1]]
+
+        (x_starts, y_starts), lengths = index.points - radii + 1, (2 * radii - 1).clip(min=0)
+        y_ends = np.stack([y_starts, y_starts + lengths])
+        strips = self.of(axis, y_ends)
+        leaves = (strips != home).any(axis=0)
+        before, through = np.searchsorted(np.sort(index.points[1]), y_ends[:, ~leaves])
+        sent = _dealt(axis - 1, self.of(axis - 1, x_starts), "intervals", [x_starts, lengths])
+        sent += _dealt(axis, strips[0, leaves], "intervals", [y_starts[leaves], lengths[leaves]])
+        return _as_table([*sent, _tally(axis, home, through - before)])
+
+    def open_intervals(self, pieces: pa.Table, residents: pa.Table) -> pa.Table:
+        """Count the intervals that also end here. The others go on to their end, with the rank of their start."""
+        if not len(pieces):
+            return _as_table([])
+        (axis, strip), values = _address(pieces), _sorted_values(residents)
+        starts, lengths = _records(pieces, "intervals", 2)
+        ends, before = starts + lengths, np.searchsorted(values, starts)
+        leaves = (strips := self.of(axis, ends)) != strip
+        sent = _dealt(axis, strips[leaves], "ends", [ends[leaves], before[leaves] + self.below.value[axis, strip]])
+        sent.append(_tally(axis, strip, np.searchsorted(values, ends[~leaves]) - before[~leaves]))
+        return _as_table([*sent, _piece(axis, strip, "tally", _records(pieces, "tally", 2))])
+
+    def close_intervals(self, pieces: pa.Table, residents: pa.Table) -> pa.Table:
+        """Count the intervals that are left, and tell how many ``times`` each count occurs among all."""
+        axis, strip = _address(pieces or residents)
+        ends, before = _records(pieces, "ends", 2)
+        counts = np.searchsorted(_sorted_values(residents), ends) + self.below.value[axis, strip] - before
+        within, times = np.hstack([np.unique(counts, return_counts=True), _records(pieces, "tally", 2)])
+        return pa.table({"axis": np.full(len(within), axis), "within": within, "times": times})
+
+
+def _meet(pieces: DataFrame, residents: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
+    # Both sides stem from one table, and a cogroup needs columns that it can tell apart.
+    hosts = residents.toDF(*residents.columns).groupBy(*_ADDRESS)
+    return pieces.groupBy(*_ADDRESS).cogroup(hosts).applyInArrow(lambda sent, own: step(sent, own), schema)
+
+
+def _summed_digammas(plane: Plane, k: int, count: int) -> dict[int, float]:
     """Per column, the sum over points and axes of the digamma of one more than the others within the radius."""
-    spark = plane.points.sparkSession
-    cuts = spark.sparkContext.broadcast(_cuts(plane, strips))
-    placed = store(plane.points.mapInArrow(partial(_place, cuts), f"{_POINT}, x_strip bigint, y_strip bigint"))
-    sizes = np.zeros((2 * len(plane.columns), strips + 1), np.int64)
-    by_axis = placed.selectExpr("stack(2, 2 * column_no, x_strip, 2 * column_no + 1, y_strip) as (axis, strip)")
-    axes, numbers, counts = (part.to_numpy() for part in by_axis.groupBy("axis", "strip").count().toArrow().columns)
-    sizes[axes, numbers + 1] = counts
-    below = spark.sparkContext.broadcast(sizes.cumsum(axis=1))
-
-    intervals = _with_radii(placed, cuts, k).mapInArrow(partial(_intervals, cuts, below), _INTERVAL)
-    by_strip = intervals.repartition(task_count(spark), "axis", "strip").groupBy("axis", "strip")
-    counted = by_strip.applyInArrow(_count_in_strip, "axis bigint, id bigint, within bigint, times bigint")
-    joined = counted.groupBy("axis", "id", F.expr("if(id is null, within, null) as whole")).sum("within", "times")
-    term = digamma(F.coalesce("whole", "sum(within)") + 1) * F.expr("if(id is null, `sum(times)`, 1)")
+    spark, piece = plane.points.sparkSession, from_arrow_schema(_PIECE)
+    strips = _Strips(k, spark.sparkContext.broadcast(_cuts(plane, count)))
+    placed = plane.points.drop("id").mapInArrow(strips.place, piece)
+    sizes = np.zeros((2 * len(plane.columns), count + 1), np.int64)
+    axes, numbers, totals = (part.to_numpy() for part in placed.groupBy(*_ADDRESS).sum("size").toArrow().columns)
+    sizes[axes, numbers + 1] = totals
+    strips = replace(strips, below=spark.sparkContext.broadcast(sizes.cumsum(axis=1)))
+
+    # All steps are one query, so Spark writes this shuffle once and reads it for each of them.
+    residents = placed.repartition(max(task_count(spark), int(sizes[::2].sum()) // _TASK_POINTS), *_ADDRESS)
+    pieces = residents.groupBy(*_ADDRESS).applyInArrow(lambda own: strips.send_visitors(own), piece)
+    for step in (strips.search_abroad, strips.send_intervals, strips.open_intervals):
+        pieces = _meet(pieces, residents, step, piece)
+    counted = _meet(pieces, residents, strips.close_intervals, "axis bigint, within bigint, times bigint")
+    # An interval holds its own point, unless its radius is 0.
+    term = digamma(F.greatest("within", F.lit(1))) * F.col("times")
     # Decimals add up to the same total in any order.
-    sums = joined.groupBy(F.expr("axis div 2")).agg(F.sum(term.cast("decimal(28, 12)")))
+    sums = counted.groupBy(F.expr("axis div 2")).agg(F.sum(term.cast("decimal(28, 12)")))
     return {column_no: float(total) for column_no, total in sums.collect()}
 
 

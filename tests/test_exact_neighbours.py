@@ -6,6 +6,7 @@ from cyclelens.operators import neighbours
 from cyclelens.operators.neighbours import NeighbourIndex
 from cyclelens.plans.augmentation import rebalance_cycles
 from cyclelens.queries.preparation import exact_tomek_links
+from cyclelens.sources.storage import checkpoint
 from cyclelens.sources.tables import history_path, literal_table
 from tests.helpers import MEASURES, by_cycle, distance_matrix, history, inspected, robustly_scaled
 
@@ -27,6 +28,21 @@ def test_a_deep_tree_skips_most_cells_and_loses_no_neighbour(spark, monkeypatch)
     assert index.comparisons(index.cells_in_reach(table)) < 0.1 * len(points) ** 2
 
 
+def test_what_is_stored_does_not_grow_with_the_cells_in_reach(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(neighbours, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    monkeypatch.setattr(neighbours, "_EXACT_QUERIES_PER_TASK", 150, raising=False)
+    # Among points without structure, hardly a cell can be ruled out.
+    points = np.random.default_rng(3).normal(size=(400, 30))
+    table = literal_table(spark, enumerate(points.tolist()), "id bigint, features array<double>")
+    index = NeighbourIndex.build(table, 1, cell_size=16)
+    found = index.search_exactly(table).toPandas().sort_values("id")
+    assert (found.neighbour_id == distance_matrix(points).argmin(axis=1)).all()
+    visits = [rows.selectExpr("explode(flatten(stops.cells))").count() for rows in stored if "stops" in rows.columns]
+    assert sum(visits) <= 2 * len(points)
+    assert index.search_exactly(table.limit(0)).isEmpty()
+
+
 def test_exact_links_equal_those_from_all_distances(spark, medium_dir):
     cycles, marked = inspected(history(medium_dir)), by_cycle(exact_tomek_links(spark, medium_dir))
     removed, nearest = linked(robustly_scaled(cycles[MEASURES]), cycles.anomaly_label.to_numpy())

@@ -1,6 +1,7 @@
 """The forest for large tables, held against MLlib's."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cyclelens.ml import histogram_forest
@@ -45,6 +46,28 @@ def test_trees_from_many_tasks_and_blocks_ignore_row_order(spark, monkeypatch):
     assert all(cuts[0] == 6.5 and shares[2] == 1 for cuts, shares in zip(first.cuts, first.shares))
 
 
+@pytest.mark.parametrize("crowd_rows", [1, 60, 10_000])
+def test_crowded_and_small_nodes_are_counted_alike_and_empty_ones_are_not_sent(monkeypatch, crowd_rows):
+    monkeypatch.setattr(histogram_forest, "_CROWD_ROWS", crowd_rows)
+    monkeypatch.setattr(histogram_forest, "_BLOCKS_AT_ONCE", 2)
+    rng = np.random.default_rng(4)
+    blocks = {-size: rng.integers([[32]] * 7 + [[2]], size=(8, size), dtype=np.uint8) for size in (301, 250, 9)}
+    columns, bins = np.array([[3, 0, 5, 1, 6, 2, 4]], np.uint8), np.array([[27, 15, 31, 2, 20, 9, 9]], np.uint8)
+    saplings = histogram_forest._Saplings(42, 7, np.ones(2), columns, bins)
+    candidates, expected = saplings.candidates(0), np.zeros((3, 8, 2, 32), np.uint32)
+    for ticket, cells in blocks.items():
+        for row, copies in zip(cells.T, histogram_forest._bootstrap(0, ticket, cells.shape[1])):
+            node = 0
+            while node < 7:
+                node = 2 * node + 1 + int(row[columns[0, node]] > bins[0, node])
+            expected[range(3), node - 7, row[-1], row[candidates[:, node - 7]]] += copies
+
+    batch = pa.record_batch({"ticket": list(blocks), "cells": [cells.tobytes() for cells in blocks.values()]})
+    (sent,) = next(saplings.count([0], [batch])).to_pylist()
+
+    assert sent["nodes"] == [0, 1, 2, 3, 4, 5] and sent["counts"] == expected[:, :6].tobytes()
+
+
 def test_a_detector_of_a_large_table_survives_a_reload(spark, cycles, no_table_is_small, tmp_path):
     examples = cycles.selectExpr("cycle_id", "label", "features[0] as a", "features[1] as b")
     detector, scores = fit_detector(examples, ["a", "b"], DetectorSettings(trees=5, max_depth=3, folds=2))

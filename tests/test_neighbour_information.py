@@ -11,6 +11,7 @@ from cyclelens.functions.planar import FAR, PlanarIndex
 from cyclelens.ml.neighbour_information import Plane, digamma, neighbour_information
 from cyclelens.plans.engineering import choose_features
 from cyclelens.queries.preparation import knn_feature_information
+from cyclelens.sources.storage import names_in, shared_folder
 from cyclelens.sources.tables import history_path, nulls_for_non_finite
 from tests.helpers import MEASURES, history, report
 
@@ -76,6 +77,21 @@ def test_strips_with_fewer_points_than_neighbours(table):
     assert expected > 0 and neighbour_information(few, ["folded"], "y", strip_rows=1) == pytest.approx([expected])
 
 
+def test_points_travel_in_pieces_and_are_never_stored(spark, table, monkeypatch):
+    monkeypatch.setattr("cyclelens.ml.neighbour_information._POINTS_AT_ONCE", 1)
+    # Four equal rows share their noise too, and so have a radius of 0.
+    repeated = table.withColumn("copy", F.expr("explode(sequence(1, if(cycle_id < 2e16, 4, 1)))"))
+    points = Plane.of(repeated, ["stepped"], "y", "cycle_id", 42).points.toPandas()
+    gaps = np.abs([points[name].to_numpy()[:, None] - points[name].to_numpy() for name in "xy"])
+    gaps[:, *np.diag_indices(len(points))] = FAR
+    others = (gaps < np.partition(gaps.max(axis=0), 2)[:, [2]]).sum(axis=2)
+    expected = DIGAMMA[len(points)] + DIGAMMA[3] - DIGAMMA[others + 1].mean(axis=1).sum()
+    before = set(names_in(spark, shared_folder(spark), "table-*"))
+    found = neighbour_information(repeated, ["stepped"], "y", strip_rows=40)
+    assert found == pytest.approx([expected], abs=1e-9)
+    assert set(names_in(spark, shared_folder(spark), "table-*")) == before
+
+
 def test_too_few_rows_or_a_constant_target_tell_nothing(table):
     assert neighbour_information(table, ["folded"], "constant") == [0]
     assert [neighbour_information(table.limit(rows), ["folded"], "y") for rows in (0, 3)] == [[0], [0]]
