@@ -7,6 +7,7 @@ rows through one tree at a time. A level is one scan, whose counts are summed by
 forest depends neither on the order of the rows nor on the cluster.
 
 A node with many of a task's rows reads its columns directly. Only the rows of small nodes each look up their own.
+Where one class is rare, most rows stay together on the way down, and are then marked in a mask instead of listed.
 """
 
 from __future__ import annotations
@@ -32,9 +33,11 @@ from cyclelens.sources.storage import checkpoint
 
 # As in MLlib, the edges of the bins are quantiles of this many drawn rows. All rows are then counted.
 _BINS, _EDGE_DRAWS = 32, 10_000
-_BLOCK_ROWS, _TASK_ROWS, _TASK_TREES = 32_768, 1_000_000, 25
+_BLOCK_ROWS, _TASK_ROWS, _TASK_TREES = 32_768, 1_000_000, 50
 # A task counts several blocks at once. A node that has so many of their rows is a crowd, and is counted on its own.
 _BLOCKS_AT_ONCE, _CROWD_ROWS = 8, 4096
+# From this share of the rows, comparing a whole column is cheaper than looking a node's rows up.
+_MASK_SHARE = 0.06
 _NO_CUT = sys.float_info.max
 # A row gets one of 65,536 equally likely draws, and is held once per step that this reaches: Poisson with a mean of 1.
 _COPY_STEPS = np.round(np.cumsum([65_536 / math.e / math.factorial(times) for times in range(8)])).astype(np.uint16)
@@ -90,22 +93,34 @@ def _bootstrap(tree: int, ticket: int, size: int) -> np.ndarray:
     return (draws >= _COPY_STEPS[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
 
 
+def _listed(members: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(members) if members.dtype == bool else members
+
+
+def _children(members: np.ndarray, column: np.ndarray, last_bin: int) -> list[np.ndarray]:
+    """The rows on either side of a cut. Rows are a mask as long as they are many, and else a list."""
+    if members.dtype != bool:
+        is_above = column.take(members) > last_bin
+        return [members.compress(~is_above), members.compress(is_above)]
+    above, many = members & (column > last_bin), max(_CROWD_ROWS, _MASK_SHARE * len(column))
+    return [own if np.count_nonzero(own) >= many else _listed(own) for own in (members ^ above, above)]
+
+
 def _place_rows(
-    cells: np.ndarray, drawn: np.ndarray, columns: np.ndarray, bins: np.ndarray
+    cells: np.ndarray, is_drawn: np.ndarray, columns: np.ndarray, bins: np.ndarray
 ) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]:
     """Take the drawn rows to the foot of a tree. Returns the rows of each crowd, and all others with their nodes."""
-    crowds, rows, node = {0: drawn}, np.zeros(0, np.intp), np.zeros(0, np.intp)
+    crowds, rows, node = {0: is_drawn}, np.zeros(0, np.intp), np.zeros(0, np.intp)
     for own_columns, own_bins in tree_levels(columns, bins):
         step_down(cells, rows, node, own_columns, own_bins)
         parents, crowds, few = crowds, {}, {}
         for parent, members in parents.items():
-            is_above = cells[own_columns[parent]].take(members) > own_bins[parent]
-            for child, own in enumerate((members.compress(~is_above), members.compress(is_above)), 2 * parent):
+            for child, own in enumerate(_children(members, cells[own_columns[parent]], own_bins[parent]), 2 * parent):
                 (crowds if len(own) >= _CROWD_ROWS else few)[child] = own
         if few:
             rows = np.concatenate([rows, *few.values()])
             node = np.append(node, np.repeat(list(few), list(map(len, few.values()))))
-    return crowds, rows, node
+    return {crowd: _listed(members) for crowd, members in crowds.items()}, rows, node
 
 
 def _count_crowd(cells: np.ndarray, rows: np.ndarray, copies: np.ndarray, columns: np.ndarray) -> list[np.ndarray]:
@@ -126,7 +141,7 @@ def _count_tree(
     cells: np.ndarray, copies: np.ndarray, columns: np.ndarray, bins: np.ndarray, candidates: np.ndarray
 ) -> np.ndarray:
     """A bootstrap's rows at the foot of a tree, by candidate, node, class and bin."""
-    crowds, rows, node = _place_rows(cells, np.flatnonzero(copies > 0), columns, bins)
+    crowds, rows, node = _place_rows(cells, copies > 0, columns, bins)
     counts = np.zeros((*candidates.shape, 2, _BINS), np.uint32)
     first_slots, weights = (2 * node + cells[-1].take(rows)) * _BINS, copies.take(rows).astype(np.uint32)
     for starts, histogram in zip(candidates * cells.shape[1], counts):

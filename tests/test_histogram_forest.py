@@ -5,12 +5,12 @@ import pyarrow as pa
 import pytest
 
 from cyclelens.ml import histogram_forest
-from cyclelens.ml.detector import Detector, DetectorSettings, fit_detector
+from cyclelens.ml.detector import Detector, DetectorSettings, TrainingSet, fit_detector
 from cyclelens.ml.histogram_forest import HistogramForest
 from cyclelens.ml.stages import Alarm, BalancedForest, DeepForest, HistogramForestModel
 from cyclelens.ml.vectors import with_vector
 from cyclelens.sources.tables import literal_table
-from tests.helpers import by_cycle, roc_area
+from tests.helpers import by_cycle, physical_plan, roc_area
 
 
 @pytest.fixture
@@ -68,6 +68,21 @@ def test_crowded_and_small_nodes_are_counted_alike_and_empty_ones_are_not_sent(m
     assert sent["nodes"] == [0, 1, 2, 3, 4, 5] and sent["counts"] == expected[:, :6].tobytes()
 
 
+def test_the_rows_that_stay_together_are_never_listed_on_the_way_down():
+    column = np.tile(np.arange(32, dtype=np.uint8), 1000)
+    is_drawn = np.arange(len(column)) % 3 > 0
+    most, few = histogram_forest._children(is_drawn, column, 30)
+    assert most.dtype == bool and (most == is_drawn & (column <= 30)).all()
+    assert few.tolist() == np.flatnonzero(is_drawn & (column > 30)).tolist()
+
+
+def test_a_scan_of_the_training_rows_reads_only_the_columns_that_it_needs(cycles):
+    examples = cycles.selectExpr("cycle_id", "label", "features[0] as wear")
+    rows, sizes = TrainingSet.deal(examples, {"test": 0.2}, DetectorSettings()).without_fold(0)
+    plan = physical_plan(rows.select("label"))
+    assert "wear" not in plan and "PushedFilters" in plan and rows.count() == sum(sizes)
+
+
 def test_a_detector_of_a_large_table_survives_a_reload(spark, cycles, no_table_is_small, tmp_path):
     examples = cycles.selectExpr("cycle_id", "label", "features[0] as a", "features[1] as b")
     detector, scores = fit_detector(examples, ["a", "b"], DetectorSettings(trees=5, max_depth=3, folds=2))
