@@ -13,7 +13,6 @@ Where one class is rare, most rows stay together on the way down, and are then m
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -27,9 +26,9 @@ from pyspark.sql import functions as F
 
 from cyclelens.functions.draws import Draws
 from cyclelens.functions.matrices import step_down, summed_leaves, to_matrix, tree_levels
+from cyclelens.ml.binning import bin_edges, binned_blocks
 from cyclelens.operators.statistics import in_long_tasks
 from cyclelens.session import ship_with_tasks
-from cyclelens.sources.storage import checkpoint
 
 # As in MLlib, the edges of the bins are quantiles of this many drawn rows. All rows are then counted.
 _BINS, _EDGE_DRAWS = 32, 10_000
@@ -38,53 +37,15 @@ _BLOCK_ROWS, _TASK_ROWS, _TASK_TREES = 32_768, 1_000_000, 50
 _BLOCKS_AT_ONCE, _CROWD_ROWS = 8, 4096
 # From this share of the rows, comparing a whole column is cheaper than looking a node's rows up.
 _MASK_SHARE = 0.06
-_NO_CUT = sys.float_info.max
 # A row gets one of 65,536 equally likely draws, and is held once per step that this reaches: Poisson with a mean of 1.
 _COPY_STEPS = np.round(np.cumsum([65_536 / math.e / math.factorial(times) for times in range(8)])).astype(np.uint16)
 _EACH_BIN = np.ones(_BINS)
 
 
-def _column_edges(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The upper edges of bins of about equal weight, halfway between two values. The last bin is open."""
-    distinct, places = np.unique(values, return_inverse=True)
-    halfway = distinct[:-1] / 2 + distinct[1:] / 2
-    if len(distinct) > _BINS:
-        so_far = np.bincount(places, weights).cumsum()
-        ends = np.searchsorted((so_far[:-2] + so_far[1:-1]) / 2, so_far[-1] * np.arange(1, _BINS) / _BINS)
-        halfway = halfway[np.unique(ends)]
-    return np.pad(halfway, (0, _BINS - len(halfway)), constant_values=_NO_CUT)
-
-
 def _edges(points: DataFrame, row_count: int, class_weights: np.ndarray, seed: int) -> np.ndarray:
     is_drawn = Draws(seed, ("id",)).uniform("edges") < _EDGE_DRAWS / row_count
     drawn = points.where(is_drawn).select("label", "features").toArrow()
-    weights = class_weights[drawn["label"].to_numpy()]
-    return np.array([_column_edges(values, weights) for values in to_matrix(drawn["features"]).T])
-
-
-def _bin_rows(edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row as its ``cells``: a byte for the bin of each column, and one for the label."""
-    for batch in filter(len, batches):
-        bins = map(np.searchsorted, edges[:, :-1], to_matrix(batch["features"]).T)
-        cells = np.array([*bins, batch["label"].to_numpy()], np.uint8)
-        rows = pa.Array.from_buffers(pa.binary(len(cells)), len(batch), [None, pa.py_buffer(cells.T.tobytes())])
-        yield pa.record_batch({"ticket": batch["ticket"], "cells": rows.cast(pa.binary())})
-
-
-def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of rows as one row each, with their cells column by column and the ticket of the first."""
-    rows = (row for batch in batches for row in zip(*(part.to_numpy(zero_copy_only=False) for part in batch.columns)))
-    for block in batched(rows, _BLOCK_ROWS):
-        cells = np.frombuffer(b"".join(row for _, row in block), np.uint8).reshape(len(block), -1)
-        yield pa.record_batch({"ticket": [block[0][0]], "cells": [cells.T.tobytes()]})
-
-
-def _blocks(points: DataFrame, edges: np.ndarray, row_count: int, seed: int) -> DataFrame:
-    """The binned rows, in blocks that depend on their ids alone."""
-    schema, ticket = "ticket bigint, cells binary", Draws(seed, ("id",)).ticket("block").alias("ticket")
-    rows = points.select(ticket, "label", "features").mapInArrow(partial(_bin_rows, edges), schema)
-    dealt = rows.repartition(math.ceil(row_count / _TASK_ROWS), "ticket").sortWithinPartitions("ticket", "cells")
-    return in_long_tasks(checkpoint(dealt.mapInArrow(_pack_blocks, schema)))
+    return bin_edges(drawn["features"], _BINS, class_weights[drawn["label"].to_numpy()])
 
 
 def _bootstrap(tree: int, ticket: int, size: int) -> np.ndarray:
@@ -227,9 +188,10 @@ class HistogramForest:
         cls, points: DataFrame, trees: int, depth: int, class_weights: Sequence[float], row_count: int, seed: int
     ) -> HistogramForest:
         """Grow the trees from ``row_count`` points (``id``, 0/1 ``label``, ``features``), in a scan per level."""
-        points, weights = points.withColumn("label", F.col("label").cast("int")), np.array(class_weights, float)
+        points, weights = points.withColumn("label", F.col("label").cast("byte")), np.array(class_weights, float)
         edges = _edges(points, row_count, weights, seed)
-        blocks, bare = _blocks(points, edges, row_count, seed), np.zeros((trees, 0), np.uint8)
+        blocks = in_long_tasks(binned_blocks(points, edges, math.ceil(row_count / _TASK_ROWS), _BLOCK_ROWS, seed))
+        bare = np.zeros((trees, 0), np.uint8)
         grown = _Saplings(seed, len(edges), weights, bare.astype(np.min_scalar_type(len(edges))), bare)
         for _ in range(depth):
             grown, shares = grown.grow(blocks)
