@@ -8,13 +8,16 @@ forest depends neither on the order of the rows nor on the cluster.
 
 A node with many of a task's rows reads its columns directly. Only the rows of small nodes each look up their own.
 Where one class is rare, most rows stay together on the way down, and are then marked in a mask instead of listed.
+
+Such a node, the tree's bulk, isn't counted at all. A first scan counts each whole bootstrap in every column, for many
+trees at once. From then on a level only reads the rows outside the bulk, and the bulk is what they leave of the whole.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 from itertools import batched
 
@@ -25,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclelens.functions.draws import Draws
-from cyclelens.functions.matrices import step_down, summed_leaves, to_matrix, tree_levels
+from cyclelens.functions.matrices import pick, step_down, summed_leaves, to_matrix, transposed, tree_levels
 from cyclelens.ml.binning import bin_edges, binned_blocks
 from cyclelens.operators.statistics import in_long_tasks
 from cyclelens.session import ship_with_tasks
@@ -39,7 +42,12 @@ _BLOCKS_AT_ONCE, _CROWD_ROWS = 8, 4096
 _MASK_SHARE = 0.06
 # A row gets one of 65,536 equally likely draws, and is held once per step that this reaches: Poisson with a mean of 1.
 _COPY_STEPS = np.round(np.cumsum([65_536 / math.e / math.factorial(times) for times in range(8)])).astype(np.uint16)
+_COPIES = _COPY_STEPS.searchsorted(np.arange(65_536), side="right").astype(np.uint8)
 _EACH_BIN = np.ones(_BINS)
+# From this share of a bootstrap in one node, it is cheaper to count all other rows twice than to count that node's.
+_BULK_SHARE = 0.3
+# So many whole rows stay in the processor's cache, and their copies add up to less than 65,536.
+_CACHED_ROWS = 6000
 
 
 def _edges(points: DataFrame, row_count: int, class_weights: np.ndarray, seed: int) -> np.ndarray:
@@ -48,10 +56,14 @@ def _edges(points: DataFrame, row_count: int, class_weights: np.ndarray, seed: i
     return bin_edges(drawn["features"], _BINS, class_weights[drawn["label"].to_numpy()])
 
 
+def _draws(tree: int, ticket: int, size: int) -> np.ndarray:
+    """A tree's draw for each row of a block."""
+    return np.random.PCG64([tree, ticket % 2**64]).random_raw(math.ceil(size / 4)).view(np.uint16)[:size]
+
+
 def _bootstrap(tree: int, ticket: int, size: int) -> np.ndarray:
     """How often a tree counts each row of a block."""
-    draws = np.random.PCG64([tree, ticket % 2**64]).random_raw(math.ceil(size / 4)).view(np.uint16)[:size]
-    return (draws >= _COPY_STEPS[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+    return pick(_COPIES, _draws(tree, ticket, size))
 
 
 def _listed(members: np.ndarray) -> np.ndarray:
@@ -73,7 +85,7 @@ def _place_rows(
     """Take the drawn rows to the foot of a tree. Returns the rows of each crowd, and all others with their nodes."""
     crowds, rows, node = {0: is_drawn}, np.zeros(0, np.intp), np.zeros(0, np.intp)
     for own_columns, own_bins in tree_levels(columns, bins):
-        step_down(cells, rows, node, own_columns, own_bins)
+        step_down(cells, rows, node, own_columns * cells.shape[1], own_bins)
         parents, crowds, few = crowds, {}, {}
         for parent, members in parents.items():
             for child, own in enumerate(_children(members, cells[own_columns[parent]], own_bins[parent]), 2 * parent):
@@ -84,18 +96,18 @@ def _place_rows(
     return {crowd: _listed(members) for crowd, members in crowds.items()}, rows, node
 
 
-def _count_crowd(cells: np.ndarray, rows: np.ndarray, copies: np.ndarray, columns: np.ndarray) -> list[np.ndarray]:
-    """One node's counts by column, class and bin. Two columns share a pass, as the margins of their joint counts."""
-    weights, classes, counts = copies.take(rows).astype(float), cells[-1].take(rows) * np.uint8(_BINS), []
+def _count_crowd(cells: np.ndarray, rows: np.ndarray, copies: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Some rows' copies by column, class and bin. Two columns share a pass, as the margins of their joint counts."""
+    weights, classes, counts = copies.astype(float), pick(cells[-1], rows) * np.uint8(_BINS), []
     for first, *second in batched(columns, 2):
-        slots = cells[first].take(rows) + classes
+        slots = pick(cells[first], rows) + classes
         if second:
-            slots = slots * np.uint16(_BINS) + cells[second[0]].take(rows)
+            slots = slots * np.uint16(_BINS) + pick(cells[second[0]], rows)
             joint = np.bincount(slots, weights, 2 * _BINS**2).reshape(2, _BINS, _BINS)
             counts += [joint @ _EACH_BIN, _EACH_BIN @ joint]
         else:
             counts.append(np.bincount(slots, weights, 2 * _BINS).reshape(2, _BINS))
-    return counts
+    return np.array(counts, np.uint32)
 
 
 def _count_tree(
@@ -110,48 +122,126 @@ def _count_tree(
         places += rows
         np.add.at(histogram.ravel(), np.add(first_slots, cells.take(places), out=places), weights)
     for crowd, members in crowds.items():
-        counts[:, crowd] = _count_crowd(cells, members, copies, candidates[:, crowd])
+        counts[:, crowd] = _count_crowd(cells, members, pick(copies, members), candidates[:, crowd])
     return counts
 
 
+def _runs(size: int) -> Iterator[slice]:
+    return (slice(start, start + _CACHED_ROWS) for start in range(0, size, _CACHED_ROWS))
+
+
+def _count_bootstraps(cells: np.ndarray, bootstraps: np.ndarray) -> np.ndarray:
+    """Whole bootstraps of a block, by column, class and bin, and then by tree."""
+    # Four trees share a word of 64 bits, so that one addition serves them all.
+    bootstraps = np.pad(bootstraps, ((0, -(trees := len(bootstraps)) % 4), (0, 0)))
+    counts = np.zeros((len(cells) - 1, 2 * _BINS, len(bootstraps)), np.uint32)
+    for rows in _runs(cells.shape[1]):
+        words = bootstraps[:, rows].T.astype(np.uint16, order="C").view(np.uint64)
+        for slots, histogram in zip(cells[:-1, rows] + cells[-1, rows] * np.uint8(_BINS), counts):
+            order = slots.argsort(kind="stable")
+            bounds = pick(slots, order).searchsorted(np.arange(2 * _BINS + 1, dtype=np.uint8))
+            (filled,) = (bounds[:-1] < bounds[1:]).nonzero()
+            histogram[filled] += np.add.reduceat(words.take(order, axis=0), bounds[filled]).view(np.uint16)
+    return counts[..., :trees]
+
+
+def _is_outside(cells: np.ndarray, columns: np.ndarray, bins: np.ndarray, node: int) -> np.ndarray:
+    """Whether each row leaves the path to one node at the foot of a tree."""
+    is_outside, place = np.zeros(cells.shape[1], bool), len(columns) + node
+    while place:
+        place, is_right = divmod(place - 1, 2)
+        is_outside |= (np.less_equal if is_right else np.greater)(cells[columns[place]], bins[place])
+    return is_outside
+
+
+def _count_scattered(
+    rows: np.ndarray, copies: np.ndarray, levels: Sequence[tuple], candidates: np.ndarray, counts: np.ndarray
+) -> None:
+    """Take a few whole ``rows`` through a tree's levels, and add their copies to the ``counts`` of their nodes."""
+    starts, node = np.arange(0, rows.size, rows.shape[1]), np.zeros(len(rows), np.intp)
+    for level in levels:
+        step_down(rows, starts, node, *level)
+    first_slots, weights = (2 * node + rows[:, -1]) * _BINS, copies.astype(np.uint32)
+    for columns, histogram in zip(candidates, counts):
+        places = pick(columns, node)
+        places += starts
+        np.add.at(histogram.ravel(), np.add(first_slots, pick(rows, places), out=places), weights)
+
+
 @dataclass(frozen=True)
 class _Saplings:
-    """The levels grown so far: per tree and node, its column and the last bin that goes to the left."""
+    """The levels grown so far: per tree and node, its column and the last bin that goes to the left.
+
+    ``bulks`` has the node at the foot of a tree that holds a large share of its bootstrap, if there is one.
+    """
 
     seed: int
     width: int
     class_weights: np.ndarray
     columns: np.ndarray
     bins: np.ndarray
+    bulks: Mapping[int, int] = field(default_factory=dict)
 
-    def candidates(self, tree: int) -> np.ndarray:
-        """The columns that the nodes of a tree's next level may cut, with a row per draw."""
+    def candidates(self, tree: int, among: np.ndarray | slice | int = slice(None)) -> np.ndarray:
+        """The columns that all or some nodes of a tree's next level may cut, with a row per draw."""
         nodes = self.columns.shape[1] + 1
         tickets = np.random.default_rng([self.seed % 2**64, tree, nodes]).random((nodes, self.width))
-        return tickets.argsort(axis=1)[:, : math.ceil(math.sqrt(self.width))].T.copy()
+        return tickets[among].argsort()[..., : math.ceil(math.sqrt(self.width))].T.copy()
+
+    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each block's ticket, and its cells by column."""
+        for ticket, packed in (block for batch in batches for block in zip(*batch.columns)):
+            yield ticket.as_py(), np.frombuffer(packed.as_buffer(), np.uint8).reshape(self.width + 1, -1)
+
+    def count_whole(self, trees: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per tree, the rows of its root by column, class and bin."""
+        counts = np.zeros((self.width, 2 * _BINS, len(trees)), np.uint32)
+        for ticket, cells in self.blocks(batches):
+            counts += _count_bootstraps(cells, np.array([_bootstrap(tree, ticket, cells.shape[1]) for tree in trees]))
+        for place, tree in enumerate(trees):
+            yield pa.record_batch({"tree": [tree], "nodes": [[0]], "counts": [counts[..., place].tobytes()]})
 
     def count(self, trees: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per tree, the ``nodes`` that its bootstrap reaches, and their rows by candidate, node, class and bin."""
+        """Per tree, the ``nodes`` that its bootstrap reaches, and their rows by candidate, node, class and bin.
+
+        In the place of a bulk's own rows stand all others.
+        """
         candidates = [self.candidates(tree) for tree in trees]
         counts = np.zeros((len(trees), *candidates[0].shape, 2, _BINS), np.uint32)
-        for blocks in batched((block for batch in batches for block in zip(*batch.columns)), _BLOCKS_AT_ONCE):
-            parts = [np.frombuffer(packed.as_buffer(), np.uint8).reshape(self.width + 1, -1) for _, packed in blocks]
-            cells, sizes = np.hstack(parts), [(block[0].as_py(), part.shape[1]) for block, part in zip(blocks, parts)]
+        for blocks in batched(self.blocks(batches), _BLOCKS_AT_ONCE):
+            cells = np.hstack([part for _, part in blocks])
+            by_row = transposed(cells) if self.bulks else None
             for tree, own_candidates, own_counts in zip(trees, candidates, counts):
-                copies = np.concatenate([_bootstrap(tree, *block) for block in sizes])
-                own_counts += _count_tree(cells, copies, np.intp(self.columns[tree]), self.bins[tree], own_candidates)
+                draws = np.concatenate([_draws(tree, ticket, part.shape[1]) for ticket, part in blocks])
+                columns, bins, bulk = np.intp(self.columns[tree]), self.bins[tree], self.bulks.get(tree)
+                if bulk is None:
+                    own_counts += _count_tree(cells, pick(_COPIES, draws), columns, bins, own_candidates)
+                    continue
+                outside = np.flatnonzero(_is_outside(cells, columns, bins, bulk) & (draws >= _COPY_STEPS[0]))
+                copies, levels = pick(_COPIES, pick(draws, outside)), tree_levels(columns, bins)
+                own_counts[:, bulk] += _count_crowd(cells, outside, copies, own_candidates[:, bulk])
+                for run in _runs(len(outside)):
+                    _count_scattered(by_row.take(outside[run], axis=0), copies[run], levels, own_candidates, own_counts)
         for tree, own_counts in zip(trees, counts):
             nodes = np.flatnonzero(own_counts[0].any(axis=(1, 2)))
             yield pa.record_batch({"tree": [tree], "nodes": [nodes], "counts": [own_counts[:, nodes].tobytes()]})
 
-    def choose(self, parts: pa.Table) -> pa.Table:
-        """A tree's next level, and the share of class 1 in the nodes below it. An uncut node sends all to the left."""
+    def choose(self, wholes: Mapping[int, np.ndarray], parts: pa.Table) -> pa.Table:
+        """A tree's next level, the share of class 1 in the nodes below it, and the ``bulk`` among them.
+
+        An uncut node sends all to the left. ``wholes`` has each bootstrap's counts in the candidates of its bulk.
+        """
         candidates = self.candidates(tree := parts["tree"][0].as_py())
         reached = np.unique(pc.list_flatten(parts["nodes"]).to_numpy())
+        if tree in self.bulks:
+            reached = np.union1d(reached, [self.bulks[tree]])
         counts = np.zeros((len(candidates), len(reached), 2, _BINS), np.int64)
         for own_nodes, packed in zip(parts["nodes"], parts["counts"]):
             own = np.searchsorted(reached, own_nodes.values.to_numpy())
             counts[:, own] += np.frombuffer(packed.as_buffer(), np.uint32).reshape(len(counts), len(own), 2, _BINS)
+        if tree in self.bulks:
+            own = np.searchsorted(reached, self.bulks[tree])
+            counts[:, own] = wholes[tree] - counts[:, own]
         left = counts.transpose(2, 1, 0, 3).cumsum(axis=-1)
         sides = np.stack([left, left[..., -1:] - left], axis=1).reshape(2, 2, len(reached), len(counts) * _BINS)
         normal, anomalous = sides * self.class_weights[:, None, None, None]
@@ -162,17 +252,37 @@ class _Saplings:
         best[reached] = np.where(impurity.min(axis=1) < impurity[:, uncut], impurity.argmin(axis=1), uncut)
         below[reached] = shares[:, np.arange(len(reached)), best[reached]].T
         level = {"columns": candidates[best // _BINS, nodes], "bins": best % _BINS, "shares": below}
-        return pa.table({"tree": [tree], **{name: [values.ravel()] for name, values in level.items()}})
+        sizes = sides[:, :, np.arange(len(reached)), best[reached]].sum(axis=0)
+        side, parent = divmod(sizes.argmax(), len(reached))
+        bulk = pa.array([2 * reached[parent] + side if sizes.max() >= _BULK_SHARE * sizes.sum() else None], pa.int64())
+        return pa.table({"tree": [tree], "bulk": bulk, **{name: [values.ravel()] for name, values in level.items()}})
 
-    def grow(self, blocks: DataFrame) -> tuple[_Saplings, np.ndarray]:
-        """The trees with one more level, and the share of class 1 in each of their leaves."""
+    def scan(self, blocks: DataFrame, count: Callable, merge: Callable, fields: str) -> pa.Table:
+        """A row per tree, with the ``fields`` that ``merge`` makes of what the tasks ``count`` for it."""
         groups, part = batched(range(len(self.columns)), _TASK_TREES), "tree bigint, nodes array<bigint>, counts binary"
-        counted = (blocks.mapInArrow(partial(self.count, trees), part) for trees in groups)
-        schema = "tree bigint, columns array<bigint>, bins array<bigint>, shares array<double>"
-        chosen = reduce(DataFrame.union, counted).groupBy("tree").applyInArrow(lambda parts: self.choose(parts), schema)
-        columns, bins, shares = map(to_matrix, chosen.toArrow().sort_by("tree").columns[1:])
+        counted = reduce(DataFrame.union, (blocks.mapInArrow(partial(count, trees), part) for trees in groups))
+        merged = counted.groupBy("tree").applyInArrow(lambda parts: merge(parts), f"tree bigint, {fields}")
+        return merged.toArrow().sort_by("tree").drop_columns("tree")
+
+    def wholes(self, blocks: DataFrame) -> np.ndarray:
+        """The rows of all bootstraps, by tree, column, class and bin."""
+
+        def add_up(parts: pa.Table) -> pa.Table:
+            counts = sum(np.frombuffer(packed.as_buffer(), np.uint32).astype(np.int64) for packed in parts["counts"])
+            return pa.table({"tree": parts["tree"][:1], "counts": [counts]})
+
+        (counts,) = self.scan(blocks, self.count_whole, add_up, "counts array<bigint>").columns
+        return to_matrix(counts).reshape(-1, self.width, 2, _BINS)
+
+    def grow(self, blocks: DataFrame, wholes: np.ndarray) -> tuple[_Saplings, np.ndarray]:
+        """The trees with one more level, and the share of class 1 in each of their leaves."""
+        choose = partial(self.choose, {no: wholes[no, self.candidates(no, bulk)] for no, bulk in self.bulks.items()})
+        fields = "bulk bigint, columns array<bigint>, bins array<bigint>, shares array<double>"
+        largest, *level = self.scan(blocks, self.count, choose, fields).columns
+        bulks = {tree: bulk for tree, bulk in enumerate(largest.to_pylist()) if bulk is not None}
+        columns, bins, shares = map(to_matrix, level)
         columns = np.hstack([self.columns, columns.astype(self.columns.dtype)])
-        return replace(self, columns=columns, bins=np.hstack([self.bins, bins.astype(np.uint8)])), shares
+        return replace(self, columns=columns, bins=np.hstack([self.bins, bins.astype(np.uint8)]), bulks=bulks), shares
 
 
 @dataclass(frozen=True)
@@ -191,10 +301,11 @@ class HistogramForest:
         points, weights = points.withColumn("label", F.col("label").cast("byte")), np.array(class_weights, float)
         edges = _edges(points, row_count, weights, seed)
         blocks = in_long_tasks(binned_blocks(points, edges, math.ceil(row_count / _TASK_ROWS), _BLOCK_ROWS, seed))
-        bare = np.zeros((trees, 0), np.uint8)
-        grown = _Saplings(seed, len(edges), weights, bare.astype(np.min_scalar_type(len(edges))), bare)
+        bare, roots = np.zeros((trees, 0), np.uint8), dict.fromkeys(range(trees), 0)
+        grown = _Saplings(seed, len(edges), weights, bare.astype(np.min_scalar_type(len(edges))), bare, roots)
+        wholes = grown.wholes(blocks)
         for _ in range(depth):
-            grown, shares = grown.grow(blocks)
+            grown, shares = grown.grow(blocks, wholes)
         return cls(grown.columns.tolist(), edges[grown.columns, grown.bins].tolist(), shares.tolist())
 
     def vote(self, features: Column | str) -> Column:

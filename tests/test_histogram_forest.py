@@ -68,6 +68,30 @@ def test_crowded_and_small_nodes_are_counted_alike_and_empty_ones_are_not_sent(m
     assert sent["nodes"] == [0, 1, 2, 3, 4, 5] and sent["counts"] == expected[:, :6].tobytes()
 
 
+def test_a_bulk_is_sent_as_the_rows_around_it():
+    cells = np.array([[0] * 990 + [9] * 10, [0] * 990 + [1] * 10], np.uint8)
+    saplings = histogram_forest._Saplings(42, 1, np.ones(2), np.uint8([[0]]), np.uint8([[4]]), bulks={0: 0})
+    expected = np.zeros((1, 2, 2, 32), np.uint32)
+    expected[0, :, 1, 9] = histogram_forest._bootstrap(0, 7, 1000)[990:].sum()
+    (sent,) = next(saplings.count([0], [pa.record_batch({"ticket": [7], "cells": [cells.tobytes()]})])).to_pylist()
+    assert sent["nodes"] == [0, 1] and sent["counts"] == expected.tobytes()
+
+
+def test_trees_are_the_same_whether_their_bulks_are_counted_or_derived(cycles, monkeypatch):
+    for name, size in {"_BLOCK_ROWS": 700, "_TASK_ROWS": 2000, "_CACHED_ROWS": 300}.items():
+        monkeypatch.setattr(histogram_forest, name, size)
+    points = cycles.selectExpr("cycle_id as id", "label", "features")
+    derived = HistogramForest.fit(points, 7, 4, [0.6, 4.0], 4000, 42)
+    monkeypatch.setattr(histogram_forest, "_BULK_SHARE", 2)
+    assert derived == HistogramForest.fit(points, 7, 4, [0.6, 4.0], 4000, 42)
+
+
+def test_trees_that_share_a_word_never_carry_into_each_other():
+    bootstraps = np.uint8([8, 0, 1, 8, 3])[:, None].repeat(32_768, axis=1)
+    counts = histogram_forest._count_bootstraps(np.ones((2, 32_768), np.uint8), bootstraps)
+    assert counts[0, 33].tolist() == bootstraps.sum(axis=1).tolist() and counts.sum() == bootstraps.sum()
+
+
 def test_the_rows_that_stay_together_are_never_listed_on_the_way_down():
     column = np.tile(np.arange(32, dtype=np.uint8), 1000)
     is_drawn = np.arange(len(column)) % 3 > 0
