@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from cyclelens.functions.draws import DEFAULT_SEED, Draws
 from cyclelens.functions.matrices import summed_leaves, to_matrix
 from cyclelens.session import ship_with_tasks
+from cyclelens.sources.storage import checkpoint
 
+_TREES, _SAMPLE_SIZE = 100, 256
 # Rows are dealt to trees by chance. With this surplus, no tree runs short in practice.
 _SURPLUS = 1.6
 _NO_CUT = sys.float_info.max
@@ -27,6 +29,21 @@ def _expected_depth(points: int) -> float:
     return 2 * (math.log(points - 1) + np.euler_gamma) - 2 * (points - 1) / points
 
 
+def _rows_dealt(sample_size: int) -> float:
+    return _SURPLUS * sample_size + 16
+
+
+def shared_pool(rows: DataFrame, key: Column, least_rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """All that forests of the default size draw from any subset of the rows that has ``least_rows`` or more.
+
+    A forest that is given the subset's ``row_count`` and its part of this pool is the one that the whole subset gives.
+    """
+    pool_size = _rows_dealt(_SAMPLE_SIZE) * _TREES
+    if least_rows <= pool_size:
+        return rows
+    return checkpoint(rows.where(Draws(seed, (key,)).uniform("pool") < pool_size / least_rows))
+
+
 def _grow_tree(sample: np.ndarray, depth: int, rng: np.random.Generator) -> dict[str, np.ndarray]:
     """One tree as heap-ordered arrays. Below an early leaf nothing is cut, so its points keep to the left."""
     inner = 2**depth - 1
@@ -59,8 +76,8 @@ class IsolationForest:
     def fit(
         cls,
         points: DataFrame,
-        trees: int = 100,
-        sample_size: int = 256,
+        trees: int = _TREES,
+        sample_size: int = _SAMPLE_SIZE,
         seed: int = DEFAULT_SEED,
         row_count: int | None = None,
     ) -> IsolationForest:
@@ -72,7 +89,7 @@ class IsolationForest:
         row_count = points.count() if row_count is None else row_count
         if not row_count:
             return cls(0, [], [], [])
-        wanted, sample_size = _SURPLUS * sample_size + 16, min(sample_size, row_count)
+        wanted, sample_size = _rows_dealt(sample_size), min(sample_size, row_count)
         depth = max(1, math.ceil(math.log2(sample_size)))
         pool_size = min(row_count, wanted * trees)
         draws = Draws(seed, ("id",))
