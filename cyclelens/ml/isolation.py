@@ -44,6 +44,16 @@ def shared_pool(rows: DataFrame, key: Column, least_rows: int, seed: int = DEFAU
     return checkpoint(rows.where(Draws(seed, (key,)).uniform("pool") < pool_size / least_rows))
 
 
+def _deal(points: DataFrame, trees: int, pool_share: float, tree_share: float, seed: int) -> DataFrame:
+    """Draw a pool from the points, and from that each ``tree``'s rows, with a ``ticket`` that orders them."""
+    draws = Draws(seed, ("id",))
+    pool = points.where(draws.uniform("pool") < pool_share)
+    # Spark compiles a filter over exploded rows, whereas it interprets one over an array, element by element.
+    pairs = pool.select("id", "features", F.explode(F.expr(f"sequence(0, {trees - 1})")).alias("tree"))
+    ticket = draws.within(F.col("tree")).uniform("tree").alias("ticket")
+    return pairs.select("tree", "features", ticket).where(F.col("ticket") < tree_share)
+
+
 def _grow_tree(sample: np.ndarray, depth: int, rng: np.random.Generator) -> dict[str, np.ndarray]:
     """One tree as heap-ordered arrays. Below an early leaf nothing is cut, so its points keep to the left."""
     inner = 2**depth - 1
@@ -92,17 +102,7 @@ class IsolationForest:
         wanted, sample_size = _rows_dealt(sample_size), min(sample_size, row_count)
         depth = max(1, math.ceil(math.log2(sample_size)))
         pool_size = min(row_count, wanted * trees)
-        draws = Draws(seed, ("id",))
-
-        def ticket(tree: Column) -> Column:
-            return draws.within(tree).uniform("tree")
-
-        own_trees = F.filter(F.expr(f"sequence(0, {trees - 1})"), lambda tree: ticket(tree) < wanted / pool_size)
-        dealt = (
-            points.where(draws.uniform("pool") < pool_size / row_count)
-            .select("id", "features", F.explode(own_trees).alias("tree"))
-            .select("tree", "features", ticket(F.col("tree")).alias("ticket"))
-        )
+        dealt = _deal(points, trees, pool_size / row_count, wanted / pool_size, seed)
 
         def grow(rows: pa.Table) -> pa.Table:
             tree = rows["tree"][0].as_py()

@@ -2,8 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from cyclelens.functions.draws import Draws
+from cyclelens.ml import isolation
 from cyclelens.ml.detector import TrainingSet
 from cyclelens.ml.stages import IsolationScorer
+from tests.helpers import physical_plan
 
 
 def test_a_fold_gets_the_same_forest_from_the_pool_as_from_all_its_rows(spark):
@@ -19,3 +22,12 @@ def test_a_fold_gets_the_same_forest_from_the_pool_as_from_all_its_rows(spark):
     scorer = IsolationScorer(seed=7, row_count=sum(sizes))
     assert data.pool.count() < 55_000
     assert scorer.fit(data.pool.where(F.col("fold_no") != 2)).forest == scorer.fit(rows).forest
+
+
+def test_rows_are_dealt_to_their_trees_without_an_interpreted_function(spark):
+    points, draws = spark.range(300).selectExpr("id", "array(double(id)) as features"), Draws(7, ("id",))
+    own_trees = F.filter(F.expr("sequence(0, 9)"), lambda tree: draws.within(tree).uniform("tree") < 0.2)
+    expected = points.where(draws.uniform("pool") < 0.5).select(F.explode(own_trees), "features").collect()
+    dealt = isolation._deal(points, 10, 0.5, 0.2, 7)
+    assert "lambdafunction" not in physical_plan(dealt)
+    assert expected and sorted(dealt.select("tree", "features").collect()) == sorted(expected)
