@@ -11,6 +11,8 @@ Where one class is rare, most rows stay together on the way down, and are then m
 
 Such a node, the tree's bulk, isn't counted at all. A first scan counts each whole bootstrap in every column, for many
 trees at once. From then on a level only reads the rows outside the bulk, and the bulk is what they leave of the whole.
+
+Forests over overlapping rows, such as those of a cross-validation, share the two scans that bin the table.
 """
 
 from __future__ import annotations
@@ -29,9 +31,10 @@ from pyspark.sql import functions as F
 
 from cyclelens.functions.draws import Draws
 from cyclelens.functions.matrices import pick, step_down, summed_leaves, to_matrix, transposed, tree_levels
-from cyclelens.ml.binning import bin_edges, binned_blocks
+from cyclelens.ml.binning import PIECE, bin_edges, binned_pieces, blocks_of_pieces, with_tickets
 from cyclelens.operators.statistics import in_long_tasks
-from cyclelens.session import ship_with_tasks
+from cyclelens.session import run_together, ship_with_tasks
+from cyclelens.sources.storage import checkpoint
 
 # As in MLlib, the edges of the bins are quantiles of this many drawn rows. All rows are then counted.
 _BINS, _EDGE_DRAWS = 32, 10_000
@@ -50,10 +53,29 @@ _BULK_SHARE = 0.3
 _CACHED_ROWS = 6000
 
 
-def _edges(points: DataFrame, row_count: int, class_weights: np.ndarray, seed: int) -> np.ndarray:
-    is_drawn = Draws(seed, ("id",)).uniform("edges") < _EDGE_DRAWS / row_count
-    drawn = points.where(is_drawn).select("label", "features").toArrow()
-    return bin_edges(drawn["features"], _BINS, class_weights[drawn["label"].to_numpy()])
+@dataclass(frozen=True)
+class Subset:
+    """The ``row_count`` rows that one of several forests learns from.
+
+    ``rows_of`` finds them in a batch of the table, and ``points_of`` gives their features as a matrix.
+    """
+
+    rows_of: Callable[[pa.RecordBatch], pa.RecordBatch]
+    points_of: Callable[[pa.RecordBatch], np.ndarray]
+    class_weights: Sequence[float]
+    row_count: int
+
+
+def _edges(rows: DataFrame, subsets: Sequence[Subset], seed: int) -> list[np.ndarray]:
+    """The edges of each subset's bins. The draw for the smallest subset holds those for all others."""
+    shares = [_EDGE_DRAWS / subset.row_count for subset in subsets]
+    pool = rows.withColumn("draw", Draws(seed, ("id",)).uniform("edges")).where(F.col("draw") < max(shares))
+    (drawn,), edges = pool.toArrow().combine_chunks().to_batches(), []
+    for subset, share in zip(subsets, shares):
+        own = subset.rows_of(drawn.filter(pc.less(drawn["draw"], share)))
+        points, weights = subset.points_of(own), np.take(np.array(subset.class_weights, float), own["label"])
+        edges.append(bin_edges(pa.FixedSizeListArray.from_arrays(points.ravel(), points.shape[1]), _BINS, weights))
+    return edges
 
 
 def _draws(tree: int, ticket: int, size: int) -> np.ndarray:
@@ -298,23 +320,51 @@ class HistogramForest:
         cls, points: DataFrame, trees: int, depth: int, class_weights: Sequence[float], row_count: int, seed: int
     ) -> HistogramForest:
         """Grow the trees from ``row_count`` points (``id``, 0/1 ``label``, ``features``), in a scan per level."""
-        points, weights = points.withColumn("label", F.col("label").cast("byte")), np.array(class_weights, float)
-        edges = _edges(points, row_count, weights, seed)
-        blocks = in_long_tasks(binned_blocks(points, edges, math.ceil(row_count / _TASK_ROWS), _BLOCK_ROWS, seed))
-        bare, roots = np.zeros((trees, 0), np.uint8), dict.fromkeys(range(trees), 0)
-        grown = _Saplings(seed, len(edges), weights, bare.astype(np.min_scalar_type(len(edges))), bare, roots)
-        wholes = grown.wholes(blocks)
-        for _ in range(depth):
-            grown, shares = grown.grow(blocks, wholes)
-        return cls(grown.columns.tolist(), edges[grown.columns, grown.bins].tolist(), shares.tolist())
+        whole = Subset(lambda batch: batch, lambda batch: to_matrix(batch["features"]), class_weights, row_count)
+        return cls.fit_together(points.select("id", "label", "features"), [whole], trees, depth, seed)[0]
+
+    @classmethod
+    def fit_together(
+        cls, rows: DataFrame, subsets: Sequence[Subset], trees: int, depth: int, seed: int
+    ) -> list[HistogramForest]:
+        """A forest for each subset of the rows (``id``, 0/1 ``label`` and more): the one that it would give alone."""
+        rows = rows.withColumn("label", F.col("label").cast("byte"))
+        edges, partitions = _edges(rows, subsets, seed), [math.ceil(own.row_count / _TASK_ROWS) for own in subsets]
+
+        def bin_for_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for no, subset in enumerate(subsets):
+                    if len(own := subset.rows_of(batch)):
+                        binned = binned_pieces(own, subset.points_of(own), edges[no], partitions[no])
+                        yield binned.append_column("subset_no", pa.array([no] * len(binned)))
+
+        pieces = with_tickets(rows, seed).mapInArrow(bin_for_all, f"{PIECE}, subset_no bigint")
+        pieces = checkpoint(pieces) if len(subsets) > 1 else pieces
+
+        def grow(no: int) -> HistogramForest:
+            blocks = in_long_tasks(blocks_of_pieces(pieces.where(f"subset_no = {no}"), partitions[no], _BLOCK_ROWS))
+            width, weights = len(edges[no]), np.array(subsets[no].class_weights, float)
+            bare, roots = np.zeros((trees, 0), np.uint8), dict.fromkeys(range(trees), 0)
+            grown = _Saplings(seed, width, weights, bare.astype(np.min_scalar_type(width)), bare, roots)
+            wholes = grown.wholes(blocks)
+            for _ in range(depth):
+                grown, shares = grown.grow(blocks, wholes)
+            return cls(grown.columns.tolist(), edges[no][grown.columns, grown.bins].tolist(), shares.tolist())
+
+        return run_together(rows.sparkSession, *(partial(grow, no) for no in range(len(subsets))))
+
+    def voter(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function for tasks, from a matrix of points to their votes."""
+        columns, cuts, shares = np.array(self.columns, np.intp), np.array(self.cuts), np.array(self.shares)
+        return lambda points: summed_leaves(points, columns, cuts, shares) / len(shares)
 
     def vote(self, features: Column | str) -> Column:
         """The trees' mean share of class 1."""
-        columns, cuts, shares = np.array(self.columns, np.intp), np.array(self.cuts), np.array(self.shares)
+        votes_of = self.voter()
 
         @F.arrow_udf("double")
         def forest_vote(vectors: pa.Array) -> pa.Array:
-            return pa.array(summed_leaves(to_matrix(vectors), columns, cuts, shares) / len(shares))
+            return pa.array(votes_of(to_matrix(vectors)))
 
         return forest_vote(features)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -114,16 +115,23 @@ class IsolationForest:
         grown = dealt.groupBy("tree").applyInArrow(grow, schema).toArrow().sort_by("tree")
         return cls(sample_size, **grown.drop_columns("tree").to_pydict())
 
+    def scorer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function for tasks, from a matrix of points to their scores."""
+        if self.sample_size < 2:
+            return lambda points: np.full(len(points), 0.5)
+        columns, cuts, lengths = np.array(self.columns), np.array(self.cuts), np.array(self.lengths)
+        usual_total = len(columns) * _expected_depth(self.sample_size)
+        return lambda points: 2 ** (-summed_leaves(points, columns, cuts, lengths) / usual_total)
+
     def score(self, features: Column | str) -> Column:
         """A score in (0, 1]: about 0.5 for ordinary points, towards 1 for isolated ones."""
         if self.sample_size < 2:
             return F.lit(0.5)
-        columns, cuts, lengths = np.array(self.columns), np.array(self.cuts), np.array(self.lengths)
-        usual_total = len(columns) * _expected_depth(self.sample_size)
+        scores_of = self.scorer()
 
         @F.arrow_udf("double")
         def isolation_score(vectors: pa.Array) -> pa.Array:
-            return pa.array(2 ** (-summed_leaves(to_matrix(vectors), columns, cuts, lengths) / usual_total))
+            return pa.array(scores_of(to_matrix(vectors)))
 
         return isolation_score(features)
 

@@ -15,3 +15,17 @@ def test_batches_are_joined_up_to_a_bound_and_ranks_stay_exact(spark, monkeypatc
     for columns, ordered in zip(found, (np.sort(values), np.sort(values[90_000:]))):
         assert columns["a"].at_rank == {rank: ordered[rank] for rank in (0, len(ordered) // 3, len(ordered) - 1)}
         assert columns["b"] == quantiles.SortedColumn(len(ordered), 0, {})
+
+
+def test_no_task_sketches_so_many_columns_that_spark_would_sort_their_values(spark):
+    names = [f"m{no}" for no in range(40)]
+    rows = spark.range(0, 200, 1, 2).selectExpr("id", *(f"double(id + {no}) as m{no}" for no in range(40)))
+    subsets = [F.col("id") >= first for first in range(7)]
+    thinned = spark.range(2 * 280).selectExpr("id % 280 as column_no")
+    dealt = quantiles._in_few_columns_per_task(thinned, quantiles._Scan.of(rows, names, subsets).column_count)
+    per_task = dealt.groupBy(F.spark_partition_id()).agg(F.count_distinct("column_no")).collect()
+    assert sum(count for _, count in per_task) == 280 and max(count for _, count in per_task) < 128
+    found = quantiles.order_statistics(rows, names, lambda _, count: (0, 50), subsets)
+    for first, columns in enumerate(found):
+        expected = [{0: first + no, 50: first + no + 50} for no in range(40)]
+        assert [column.at_rank for column in columns.values()] == expected
