@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclelens.functions.sql_text import quoted
@@ -99,26 +99,31 @@ def rollup_cycles(readings: DataFrame, sensors: Mapping[str, str], seconds: int
 class ParsedReadings:
     """Readings whose times and numbers were parsed once and stored, for jobs that go over them several times.
 
-    Finding sensors, origins, heavy cycles and rejected readings then reads just a narrow column or two.
+    Finding sensors, origins, heavy cycles and rejected readings then reads just a few narrow columns. The ``usual``
+    sensors have a column each, and only the others are kept in lists, which have to be searched by name.
     """
 
     rows: DataFrame
+    usual: Mapping[str, str]
 
     @classmethod
     def of(cls, readings: DataFrame, words: Iterable[str] = KEY_SENSOR_WORDS) -> ParsedReadings:
         """Scan the readings, keeping the sensors whose names contain one of the words."""
-        chosen = F.map_filter("sensor_values", lambda name, _: contains_any(name, words))
-        measured = with_equipment_stats(with_reading_time(readings)).withColumn("_chosen", chosen)
+        words = list(words)
+        usual = {sensor: f"_{stem}" for sensor, stem in USUAL_SENSORS.items() if any(word in sensor for word in words)}
+        chosen = F.map_filter("sensor_values", lambda name, _: ~name.isin(*USUAL_SENSORS) & contains_any(name, words))
+        measured = with_sensors(with_equipment_stats(with_reading_time(readings)), usual).withColumn("_chosen", chosen)
         parsed = measured.withColumn("_texts", F.map_values("_chosen")).select(
             "reading_id",
             "station_id",
             "reading_at",
             *EQUIPMENT_STATISTICS,
+            *usual.values(),
             F.map_keys("_chosen").alias("_sensors"),
             parse_numbers("_texts").alias("_numbers"),
             F.when(F.col("reading_at").isNull(), F.struct(*map(quoted, readings.columns))).alias("_rejected"),
         )
-        return cls(store(parsed))
+        return cls(store(parsed), usual)
 
     def untimed(self) -> DataFrame:
         """The readings without a valid time as they came, each once and with a ``reason``."""
@@ -127,14 +132,19 @@ class ParsedReadings:
     def sensors(self) -> dict[str, str]:
         """Every kept sensor that sends numbers, with its column stem: the usual ones, then the others by name."""
         values = self.rows.selectExpr("inline(arrays_zip(_sensors, _numbers))").where("_numbers is not null")
-        found = {sensor for (sensor,) in values.select("_sensors").distinct().collect()}
-        extras = sorted(found - USUAL_SENSORS.keys())
+        extras = sorted(sensor for (sensor,) in values.select("_sensors").distinct().collect())
+        counts = self.rows.agg(*map(F.count, self.usual.values())).first() if self.usual else ()
+        found = {sensor for sensor, count in zip(self.usual, counts) if count}
         stems = column_names(extras, [*USUAL_SENSORS.values(), *CYCLE_KEY, *self.rows.columns])
         return {sensor: stem for sensor, stem in USUAL_SENSORS.items() if sensor in found} | dict(zip(extras, stems))
 
     def rollup(self, sensors: Mapping[str, str]) -> DataFrame:
         """As ``rollup_cycles``, for sensors that were kept."""
-        places = {stem: F.array_position("_sensors", sensor).cast("int") for sensor, stem in sensors.items()}
         placed = assign_cycles(self.rows.where("reading_at is not null"))
-        values = {stem: F.get("_numbers", place - 1) for stem, place in places.items()}
+        values = {stem: self._number(sensor) for sensor, stem in sensors.items()}
         return _wide_rollup(placed.withColumns(values), values)
+
+    def _number(self, sensor: str) -> Column:
+        if sensor in self.usual:
+            return F.col(self.usual[sensor])
+        return F.get("_numbers", F.array_position("_sensors", sensor).cast("int") - 1)
